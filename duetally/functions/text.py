@@ -104,7 +104,7 @@ def folds_to(text: ColumnOrName, *words: str) -> Column:
 
 
 def matches_pattern(text: ColumnOrName, pattern: str, mode: str = "whole") -> Column:
-    """True if a Java regular expression matches at the start, wholly or anywhere; false for null."""
+    """True if a Java regular expression matches at the start, wholly or anywhere; never null."""
     require_choice("pattern mode", mode, PATTERN_MODES)
     return holds(as_column(text).rlike(PATTERN_MODES[mode].format(pattern)))
 

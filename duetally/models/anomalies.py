@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.functions.dates import parse_date
-from duetally.functions.money import amount_band
+from duetally.functions.money import amount_band, or_zero
 from duetally.functions.text import folded, or_empty, or_null, trimmed
-from duetally.operators.joins import lookup
+from duetally.operators.joins import lookup, with_key_facts
 from duetally.operators.ordering import with_position
 from duetally.operators.summaries import as_rows
 from duetally.plans import builder
@@ -38,7 +38,7 @@ def traits(treated: DataFrame) -> DataFrame:
         parse_date("data_cadastro").alias("entered"),
         F.log2("valor").alias("level"),
     )
-    usual = titles.groupBy("contrato", "kind").agg(F.avg("level").alias("usual_level"))
+    titles = with_key_facts(titles, ["contrato", "kind"], "chave", {"usual_level": F.avg("level")})
     everyone, kind = F.lit(""), F.col("kind")
     values = {
         "kind": (everyone, kind),
@@ -51,7 +51,7 @@ def traits(treated: DataFrame) -> DataFrame:
         {"trait": F.lit(trait), "peers": peers, "value": or_empty(value.cast("string"))}
         for trait, (peers, value) in values.items()
     ]
-    return lookup(titles, usual, ["contrato", "kind"]).select("chave", as_rows(*cells))
+    return titles.select("chave", as_rows(*cells))
 
 
 def fit(title_traits: DataFrame) -> DataFrame:
@@ -63,7 +63,11 @@ def fit(title_traits: DataFrame) -> DataFrame:
 
 
 def score(title_traits: DataFrame, histograms: DataFrame) -> DataFrame:
-    """Per title its score and most surprising trait. A value never seen is enough for review."""
+    """Per title its score, its most surprising trait, and whether it is up for review.
+
+    A value that no other title shares is enough for review, since a small ledger cannot show any
+    value to be very rare.
+    """
     surprise = F.coalesce("surprise", F.log(F.lit(REVIEW_RARITY)))
     return (
         lookup(title_traits, histograms, CELL)
@@ -72,7 +76,10 @@ def score(title_traits: DataFrame, histograms: DataFrame) -> DataFrame:
         .agg(
             F.sum("surprise").cast("double").alias("score"),
             F.max(F.struct("surprise", "trait"))["trait"].alias("main_cause"),
+            F.min(or_zero("titles")).alias("fewest_alike"),
         )
+        .withColumn("review", (F.exp("score") >= REVIEW_RARITY) | (F.col("fewest_alike") <= 1))
+        .drop("fewest_alike")
     )
 
 
@@ -86,5 +93,4 @@ def title_anomaly_scores(spark: SparkSession, data_dir: str, **options) -> DataF
         # Many titles share a score. The key's hash breaks ties, so no range of ranks is hot.
         order = F.expr("pmod(xxhash64(chave), 1L << 32) - (bigint(score * 10000) << 32)")
         scored = out.cached(score(title_traits, histograms).withColumn("order", order))
-        ranked = with_position(scored, [], "order", "rank").drop("order")
-        return out.store(ranked.withColumn("review", F.exp("score") >= REVIEW_RARITY))
+        return out.store(with_position(scored, [], "order", "rank").drop("order"))

@@ -8,25 +8,24 @@ passes grows with the logarithm of the longest chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duetally.operators.dedupe import repeated_keys
+from duetally.operators.dedupe import with_copies
 from duetally.operators.joins import lookup
 from duetally.operators.overlap import memberships
 from duetally.session import materialised
 
 
-def with_group_id(rows: DataFrame, member: str, key: str) -> DataFrame:
-    """Add group_id, the smallest member of the row's group.
+def linked_groups(rows: DataFrame, member: str, key: str) -> DataFrame:
+    """Every member that is linked to a smaller one, with group_id: the smallest in its group.
 
     The members of a key are tied to its smallest member only, so a key gives as many edges as it
-    has members, not one per pair. The input is read three times; materialise it if it is costly.
+    has members, not one per pair.
     """
-    anchors = repeated_keys(rows, key, low=F.min(member)).drop("copies")
-    edges = lookup(rows, anchors, key, "inner").select(F.col(member).alias("high"), "low")
+    anchored = with_copies(rows, key, member, how="inner", low=F.min(member))
+    edges = anchored.select(F.col(member).alias("high"), "low")
     edges = materialised(edges.where("high != low").distinct())
     while not _only_stars(edges):
         edges = materialised(_small_star(_large_star(edges)))
-    grouped = lookup(rows, edges.toDF(member, "group_id"), member)
-    return grouped.withColumn("group_id", F.coalesce("group_id", member))
+    return edges.toDF(member, "group_id")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duetally.functions.identity import has_length
 from duetally.functions.text import digits, or_empty, trimmed
 from duetally.operators.dedupe import first_per_key
+from duetally.operators.summaries import as_rows
 
 
 def contact_offers(
@@ -25,12 +26,12 @@ def contact_offers(
     """
     cells = [(True, digits(column)) for column in phones]
     cells += [(False, or_empty(trimmed(column))) for column in emails]
-    offers = [F.struct(F.lit(kind).alias("is_phone"), cell.alias("contact")) for kind, cell in cells]
+    offers = as_rows(*[{"is_phone": F.lit(is_phone), "contact": cell} for is_phone, cell in cells])
     contact = F.col("contact")
     dialable = contact != "" if phone_lengths is None else has_length(contact, phone_lengths)
-    return rows.select(
-        debtor, "row_id", or_empty(trimmed(name)).alias("nome"), F.inline(F.array(*offers))
-    ).withColumn("usable", F.when(F.col("is_phone"), dialable).otherwise(contact.contains("@")))
+    usable = F.when(F.col("is_phone"), dialable).otherwise(contact.contains("@"))
+    offered = rows.select(debtor, "row_id", or_empty(trimmed(name)).alias("nome"), offers)
+    return offered.withColumn("usable", usable)
 
 
 def distinct_contacts(offers: DataFrame, debtor: str) -> DataFrame:
@@ -60,7 +61,7 @@ def phones_first(contact_rows: DataFrame) -> DataFrame:
 
 def contact_counts() -> dict[str, Column]:
     """Aggregates over contact rows: the phones and the e-mails among them."""
-    return {"phones": F.count_if(F.col("telefone") != ""), "emails": F.count_if(F.col("email") != "")}
+    return {"phones": F.expr("count_if(telefone != '')"), "emails": F.expr("count_if(email != '')")}
 
 
 def offer_counts(debtor: str) -> dict[str, Column]:

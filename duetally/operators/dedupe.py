@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duetally.functions.logic import ColumnOrName, holds
 from duetally.operators.columns import named
-from duetally.operators.joins import lookup
+from duetally.operators.joins import with_key_facts
 
 
 def first_per_key(
@@ -51,24 +51,42 @@ def reversed_id(row_id: ColumnOrName) -> Column:
     return F.bitwise_not(row_id)
 
 
-def repeated_keys(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row per key that occurs more than once, with its number of copies."""
-    extra = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(key).agg(F.count("*").alias("copies"), *extra).where("copies > 1")
+    return rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def flag_all_copies(rows: DataFrame, key: str, flag: str, among: Column | None = None) -> DataFrame:
-    """Flag every row whose key is repeated, counting only the rows that meet among."""
-    among = F.lit(True) if among is None else among
-    repeated = repeated_keys(rows.where(among), key).select(key, F.lit(True).alias(flag))
-    return lookup(rows, repeated, key).withColumn(flag, holds(among & F.col(flag)))
+def with_copies(
+    rows: DataFrame,
+    key: str,
+    row_id: str,
+    among: Column | None = None,
+    how: str = "left",
+    **aggregates: Column,
+) -> DataFrame:
+    """Give the rows of each repeated key their number of `copies` and further aggregates.
 
+    Only rows that meet among count as copies. The rows of other keys get nulls, or are left out if
+    how is 'inner'.
+    """
+    copies = {"copies": F.count("*") if among is None else F.count_if(among)}
+    return with_key_facts(
+        rows, [key], row_id, copies | aggregates, lambda keys: keys.where("copies > 1"), how
+    )
 
-def flag_later_copies(
+
+def flag_all_copies(
     rows: DataFrame, key: str, row_id: str, flag: str, among: Column | None = None
 ) -> DataFrame:
-    """Flag all but the lowest id of each key, counting only the rows that meet among."""
-    among = F.lit(True) if among is None else among
-    firsts = repeated_keys(rows.where(among), key, _first=F.min(row_id)).drop("copies")
-    later = holds(among & (F.col(row_id) > F.col("_first")))
-    return lookup(rows, firsts, key).withColumn(flag, later).drop("_first")
+    """Of the rows that meet among, by default all, flag every copy of a repeated key."""
+    repeated = F.isnotnull("copies") if among is None else holds(among) & F.isnotnull("copies")
+    return with_copies(rows, key, row_id, among).withColumn(flag, repeated).drop("copies")
+
+
+def flag_later_copies(
+    rows: DataFrame, key: str, row_id: str, flag: str, among: Column
+) -> DataFrame:
+    """Of the rows that meet the condition, flag all but the lowest id of each key."""
+    own_id = F.when(among, F.col(row_id))
+    counted = with_copies(rows, key, row_id, among, _first=F.min(own_id))
+    return counted.withColumn(flag, holds(own_id > F.col("_first"))).drop("copies", "_first")

@@ -5,28 +5,71 @@ broadcast by hint. Spark broadcasts a side whose size it finds small, and otherw
 hot partitions of the ledger side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetally.functions.logic import ColumnOrName, all_of, as_column
+from duetally.functions.logic import ColumnOrName, as_column
+
+
+def _same_key(ours: Sequence[str], theirs: Sequence[str]) -> Column:
+    """The condition of an equi-join, led by the key's hash.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate joined on just its grouping key would keep its partitioning and forfeit that.
+    """
+    ours, theirs = ([f"`{name}`" for name in side] for side in (ours, theirs))
+    pairs = [(f"xxhash64({', '.join(ours)})", f"xxhash64({', '.join(theirs)})"), *zip(ours, theirs)]
+    return F.expr(" AND ".join(f"{left} = {right}" for left, right in pairs))
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Attach the other columns of table to the rows with the same key. Null matches nothing.
+    """Attach the other columns of table to the rows with the same key. Null matches nothing."""
+    keys = [on] if isinstance(on, str) else list(on)
+    theirs = [f"_their_{key}" for key in keys]
+    table = table.withColumnsRenamed(dict(zip(keys, theirs)))
+    return rows.join(table, _same_key(keys, theirs), how).drop(*theirs)
+
 
-    The key's hash leads the condition. Adaptive execution splits a skewed join only if both sides
-    come straight from a shuffle, and an aggregate joined on just its grouping key would not.
+def with_key_facts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    aggregates: Mapping[str, Column],
+    refine: Callable[[DataFrame], DataFrame] = lambda facts: facts,
+    how: str = "left",
+) -> DataFrame:
+    """Attach aggregates over a key's rows to each of them, like a window but without its hot task.
+
+    refine may filter or extend the one row per key first; the fewer remain, the cheaper the join.
+    Rows are salted 64 ways by their id. The aggregate notes in a bit mask which salts a key has,
+    and its facts are copied to just those. Copies of one key compress too well to leave the split
+    to adaptive execution alone, which goes by bytes.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    theirs = {key: f"_their_{key}" for key in keys}
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
-    same_key = all_of(F.col(key) == F.col(their) for key, their in theirs.items())
-    joined = rows.join(table.withColumnsRenamed(theirs), same_hash & same_key, how)
-    return joined.drop(*theirs.values())
+    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(`{row_id}`), 64))"))
+    facts = salted.groupBy(*keys).agg(
+        F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
+        *[aggregate.alias(name) for name, aggregate in aggregates.items()],
+    )
+    each_salt = F.expr("explode(filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1))")
+    spread = refine(facts).withColumn("_salt", each_salt)
+    return lookup(salted, spread, [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
+def _probe(
+    rows: DataFrame, other: DataFrame, key: ColumnOrName, other_key: ColumnOrName | None, how: str
+) -> DataFrame:
+    """The rows with _match, the equal one among the other table's distinct keys.
+
+    Catalyst would move a semi or anti join below the projection that cleans the key and then clean
+    it again for each comparison of a sort. An inner or left join keeps that to once per row.
+    """
+    known = other.select(key if other_key is None else other_key).toDF("_match").distinct()
+    keyed = rows.withColumn("_key", as_column(key))
+    return keyed.join(known, _same_key(["_key"], ["_match"]), how)
 
 
 def flag_matches(
@@ -40,10 +83,8 @@ def flag_matches(
 
     Repeats in the other table never repeat a row.
     """
-    their_key = as_column(key if other_key is None else other_key)
-    known = other.select(their_key.alias("_key")).distinct().withColumn("_known", F.lit(True))
-    flagged = lookup(rows.withColumn("_key", as_column(key)), known, "_key")
-    return flagged.withColumn(flag, F.isnotnull("_known")).drop("_key", "_known")
+    probed = _probe(rows, other, key, other_key, "left")
+    return probed.withColumn(flag, F.expr("_match IS NOT NULL")).drop("_key", "_match")
 
 
 def minus(
@@ -52,13 +93,9 @@ def minus(
     key: ColumnOrName = "chave",
     other_key: ColumnOrName | None = None,
 ) -> DataFrame:
-    """The rows, repeats included, whose key does not occur in the other table.
-
-    Catalyst would move a left_anti join below the projection that cleans the key and then clean
-    it again for each comparison of a sort; a flag keeps that to once per row.
-    """
-    flagged = flag_matches(rows, other, "_matched", key, other_key)
-    return flagged.where(~F.col("_matched")).drop("_matched")
+    """The rows, repeats included, whose key does not occur in the other table."""
+    probed = _probe(rows, other, key, other_key, "left")
+    return probed.where("_match IS NULL").drop("_key", "_match")
 
 
 def intersect(
@@ -68,7 +105,7 @@ def intersect(
     other_key: ColumnOrName | None = None,
 ) -> DataFrame:
     """The rows, repeats included, whose key occurs in the other table."""
-    return flag_matches(rows, other, "_matched", key, other_key).where("_matched").drop("_matched")
+    return _probe(rows, other, key, other_key, "inner").drop("_key", "_match")
 
 
 def fan_out(rows: DataFrame, details: DataFrame, on: str = "chave") -> DataFrame:

@@ -208,9 +208,10 @@ class Unique(Rule):
     """No other row has the same value: every copy fails."""
 
     column: str
+    row_id: str = "row_id"
 
     def judge(self, rows, verdict, among=None):
-        repeated = flag_all_copies(rows, self.column, verdict, among)
+        repeated = flag_all_copies(rows, self.column, self.row_id, verdict, among)
         return repeated.withColumn(verdict, ~F.col(verdict))
 
 

@@ -89,10 +89,15 @@ def extract_stage(
 EXTRACTS = {c: extract_stage([c], f"{c.name}/agency_extract") for c in CREDITORS}
 
 
+def _keyed(titles: DataFrame) -> DataFrame:
+    require_columns(titles, TITLE_COLUMNS, "the agency's ledger")
+    keyed = titles.withColumn("chave", title_key("parcela"))
+    return flag_all_copies(keyed, "chave", "movimentacoes_id", "_repeated")
+
+
 def treat_for_builder(titles: DataFrame) -> DataFrame:
     """Reject titles with an empty or malformed key, and every copy of a repeated key."""
-    require_columns(titles, TITLE_COLUMNS, "the agency's ledger")
-    keyed = flag_all_copies(titles.withColumn("chave", title_key("parcela")), "chave", "_repeated")
+    keyed = _keyed(titles)
     reason = first_label(
         {
             "CHAVE_VAZIA;": F.col("chave") == "",
@@ -106,8 +111,7 @@ def treat_for_builder(titles: DataFrame) -> DataFrame:
 
 def treat_for_realty(titles: DataFrame) -> DataFrame:
     """Reject titles without a strictly numeric key or a required field, and all repeated keys."""
-    require_columns(titles, TITLE_COLUMNS, "the agency's ledger")
-    keyed = flag_all_copies(titles.withColumn("chave", title_key("parcela")), "chave", "_repeated")
+    keyed = _keyed(titles)
     required = Required(["numero_contrato", "vencimento", "valor", "cpfcnpj_cliente"])
     faults = {
         "CHAVE_FORMATO_INVALIDO": ~matches_pattern("chave", NUMERIC_KEY),

@@ -38,6 +38,7 @@ RETURN_RULES = (
     "VENCIMENTO",
 )
 ORIGINS = ("BOTH", "CREDITOR_ONLY", "AGENCY_ONLY")
+AMOUNT_BANDS = {"ate_1000": 1_000, "1000_a_5000": 5_000, "5000_a_10000": 10_000}
 SEVERITIES = ("CRITICA", "ALTA", "MEDIA", "BAIXA", "INFO")
 NEEDS_ACTION = SEVERITIES[:3]
 
@@ -165,7 +166,8 @@ def _store_without_returns(out: Output, compared: DataFrame, columns: list[str])
 def return_analysis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Test the titles that both sides hold against the return rules, with reason and priority."""
     run = Run(spark, data_dir, **options)
-    shown = ["chave", "valor_credor", "valor_agencia", "diferenca", "regra_falha", "motivo", "prioridade"]
+    amounts = ["valor_credor", "valor_agencia", "diferenca"]
+    shown = ["chave", *amounts, "regra_falha", "motivo", "prioridade"]
     documents = ["documento_credor", "documento_agencia"]
     with run.output("audit/return_analysis") as out:
         rows = out.store(compared_titles(run, "inner").select(*shown, *documents))
@@ -184,10 +186,10 @@ def return_financials(spark: SparkSession, data_dir: str, **options) -> DataFram
     """Sum up the money in accepted returns, overall and by campaign, priority and amount band."""
     returns = compared_titles(Run(spark, data_dir, **options), "inner").where("regra_falha IS NULL")
     amount = F.col("valor_credor")
-    bands = {"ate_1000": amount <= 1000, "1000_a_5000": amount <= 5000, "5000_a_10000": amount <= 10_000}
+    band = first_label({name: amount <= top for name, top in AMOUNT_BANDS.items()}, "acima_10000")
     groups = breakdown(
         returns,
-        {"campanha": "cod_campanha", "prioridade": "prioridade", "faixa": first_label(bands, "acima_10000")},
+        {"campanha": "cod_campanha", "prioridade": "prioridade", "faixa": band},
         titles=F.count("*"),
         total_credor=total("valor_credor"),
         total_agencia=total("valor_agencia"),
@@ -201,7 +203,8 @@ def ledger_divergences(spark: SparkSession, data_dir: str, **options) -> DataFra
     run = Run(spark, data_dir, **options)
     shown = ["chave", "origem", "valor_credor", "valor_agencia", "diferenca", "tipo_divergencia"]
     with run.output("audit/divergences") as out:
-        return _store_without_returns(out, classify_divergences(compared_titles(run, "full")), shown)
+        classified = classify_divergences(compared_titles(run, "full"))
+        return _store_without_returns(out, classified, shown)
 
 
 def ledger_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -245,3 +248,22 @@ def audit_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     )
     share = F.col("titles") * 100 / F.sum("titles").over(Window.partitionBy("dimension"))
     return groups.select(*groups.columns[:3], share.alias("share_pct"), *groups.columns[3:])
+
+
+def debtor_mismatches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """List the pairs of documents under which the builder and the agency hold the same open titles.
+
+    Each pair is a person whom the agency may be charging for somebody else's debt.
+    """
+    run = Run(spark, data_dir, **options)
+    being_charged = builder.held_open(builder.held_titles(run))
+    return (
+        pair_titles(builder.treated_ledger(run), being_charged, "inner")
+        .where(_documents_differ())
+        .groupBy("documento_credor", "documento_agencia")
+        .agg(
+            F.count("*").alias("titles"),
+            total("valor_agencia").alias("total_charged"),
+            F.min("chave").alias("first_chave"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from duetally.functions.values_sql import overdue
 from duetally.plans.agency_sql import HELD_FOR_BUILDER
-from duetally.plans.builder_sql import TREATED_ROWS
+from duetally.plans.builder_sql import HELD_OPEN, TREATED_ROWS
 
 _PAIRS = f"""
 SELECT *, CASE
@@ -87,7 +87,8 @@ AUDIT_COVERAGE = f"""
 WITH audit AS ({LEDGER_AUDIT})
 SELECT dimension, item, count(*) AS titles,
     100 * count(*) / (SELECT count(*) FROM audit) AS share_pct,
-    sum(coalesce(valor_credor, 0)) AS total_credor, sum(coalesce(valor_agencia, 0)) AS total_agencia,
+    sum(coalesce(valor_credor, 0)) AS total_credor,
+    sum(coalesce(valor_agencia, 0)) AS total_agencia,
     sum(diferenca) AS total_diferenca, max(abs(diferenca)) AS maior_diferenca
 FROM (
     SELECT *, unnest(['total', 'origem', 'tipo_divergencia', 'severidade']) AS dimension,
@@ -96,3 +97,10 @@ FROM (
 )
 GROUP BY dimension, item
 """
+
+DEBTOR_MISMATCHES = f"""
+SELECT c.doc AS documento_credor, a.doc AS documento_agencia, count(*) AS titles,
+    sum(coalesce(a.money, 0)) AS total_charged, min(chave) AS first_chave
+FROM ({TREATED_ROWS}) c JOIN ({HELD_OPEN}) a USING (chave)
+WHERE nullif(c.doc, '') <> nullif(a.doc, '') GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from duetally.operators.joins import lookup
 from duetally.operators.summaries import as_rows
 from duetally.plans import builder
 from duetally.plans.runs import Run
+from duetally.session import materialised
 
 
 def overdue_audit(
@@ -39,7 +40,8 @@ def delivery_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame
     """
     drops = Run(spark, data_dir, **options).table("builder_drops").where(builder.has_whole_key())
     by_day = Window.partitionBy("filial").orderBy("data_base")
-    calendar = (
+    # Once the calendar is stored, Spark sees how small it is and need not shuffle the rows to it.
+    calendar = materialised(
         drops.select("filial", "data_base")
         .distinct()
         .withColumns(
@@ -56,7 +58,9 @@ def delivery_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame
         builder.ledger_key().alias("chave"),
         F.struct("received_at", "row_id", state.alias("state")).alias("arrival"),
     )
-    roles = as_rows({"day": "own_day", "is_new": F.lit(True)}, {"day": "next_day", "is_new": F.lit(False)})
+    roles = as_rows(
+        {"day": "own_day", "is_new": F.lit(True)}, {"day": "next_day", "is_new": F.lit(False)}
+    )
     is_new, arrival = F.col("is_new"), F.col("arrival")
     compared = (
         lookup(titles, calendar, ["filial", "data_base"], "inner")

@@ -48,6 +48,17 @@ PHONE_COLUMNS = ("tel_residencial", "tel_comercial", "tel_celular")
 FILTERS = ("status", "kind", "overdue", "blocked")
 REPEATED_KEY = "CHAVE_DUPLICADA"
 
+# What the filters and every import layout need of a treated row.
+TITLE_COLUMNS = (
+    "chave",
+    "cpfcnpj_cliente",
+    "nome_razao_social",
+    "vencimento",
+    "valor",
+    "status_titulo",
+    "tipo_parcela",
+)
+
 ADDITIONS_LAYOUT = {
     "CPFCNPJ CLIENTE": "cpfcnpj_cliente",
     "NOME / RAZAO SOCIAL": "nome_razao_social",
@@ -103,9 +114,9 @@ def treat(ledger: DataFrame, run_day: date) -> DataFrame:
     return retyped(cleaned.drop("_copy"), vencimento=parse_date, valor=parse_amount)
 
 
-def ledger_label(treated: DataFrame) -> Column:
-    """The label that tells the agency's staff which day's ledger a row came from."""
-    base_day = treated.select("data_base").limit(1).scalar()
+def ledger_label(rows: DataFrame) -> Column:
+    """The label that tells the agency's staff which day's ledger a treatment's rows came from."""
+    base_day = rows.select("data_base").limit(1).scalar()
     return F.concat(F.lit("Base Construtora - "), date_text(base_day))
 
 
@@ -156,7 +167,7 @@ def find_additions(eligible: DataFrame, held: DataFrame, litigation: DataFrame)
     )
 
 
-def find_contacts(additions: DataFrame, treated: DataFrame) -> DataFrame:
+def find_contacts(additions: DataFrame, treated: DataFrame, note: Column) -> DataFrame:
     """Every distinct phone and e-mail on any title of the debtors who have an addition.
 
     Contacts are made distinct per document before they meet the document's spellings, so a debtor
@@ -164,12 +175,13 @@ def find_contacts(additions: DataFrame, treated: DataFrame) -> DataFrame:
     """
     debtors = additions.select("cpfcnpj_cliente").distinct()
     debtors = debtors.withColumn("cpfcnpj_limpo", or_null(digits("cpfcnpj_cliente")))
+    sources = intersect(treated, debtors, "cpfcnpj_limpo")
     offers = contacts.contact_offers(
-        treated, "cpfcnpj_limpo", "nome_razao_social", PHONE_COLUMNS, ["email"], PHONE_DIGITS
+        sources, "cpfcnpj_limpo", "nome_razao_social", PHONE_COLUMNS, ["email"], PHONE_DIGITS
     )
-    known = contacts.distinct_contacts(intersect(offers, debtors, "cpfcnpj_limpo"), "cpfcnpj_limpo")
+    known = contacts.distinct_contacts(offers, "cpfcnpj_limpo")
     spelled = lookup(known, debtors, "cpfcnpj_limpo", "inner")
-    return contacts.as_contact_rows(spelled, ledger_label(treated))
+    return contacts.as_contact_rows(spelled, note)
 
 
 def find_settlements(
@@ -224,24 +236,27 @@ def treat_stage(run: Run, out: Output) -> DataFrame:
 @stage("builder_additions", "builder/additions", amount="valor")
 def additions_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to import, per portfolio, and verify that the agency has none of them."""
-    treated, held = treated_ledger(run), held_titles(run)
     chain = inclusion_chain(run.table("blocked_docs"), run.day)
-    eligible = rules.keep(treated, chain)
-    additions = out.store(find_additions(eligible, held, run.rows(LITIGATION[BUILDER])))
-    if out.folder:
-        out.require_none(repeated_keys(treated, "chave"), "chave", "the ledger repeats keys")
-        already_held = intersect(additions, held, "parcela", "chave")
-        out.require_none(already_held, "parcela", "additions are already at the agency")
-        out.export("import", additions, ADDITIONS_LAYOUT, split_by="carteira")
-        out.record(rules.screen(treated, chain), **rules.step_counts(chain))
-        out.record(additions, **counts_by("carteira", PORTFOLIOS))
-    return additions
+    imported = (*TITLE_COLUMNS, "numero_contrato", "parcela", "empreendimento")
+    titles = treated_ledger(run).select(*imported)
+    screened = out.cached(rules.screen(titles, chain))
+    held = out.cached(held_titles(run).select("chave"))
+    eligible = rules.survivors(screened, chain)
+    rows = out.store(find_additions(eligible, held, run.rows(LITIGATION[BUILDER])))
+    out.require_none(repeated_keys(screened, "chave"), "the treated ledger repeats keys")
+    out.require_absent(rows.select("parcela"), held, "additions are already at the agency")
+    out.export("import", rows, ADDITIONS_LAYOUT, split_by="carteira")
+    out.record(screened, **rules.step_counts(chain))
+    out.record(rows, **counts_by("carteira", PORTFOLIOS))
+    return rows
 
 
 @stage("builder_contacts", "builder/contacts")
 def contacts_stage(run: Run, out: Output) -> DataFrame:
     """Write the contacts of the debtors with additions in either portfolio."""
-    rows = out.store(find_contacts(run.rows(additions_stage), treated_ledger(run)))
+    debtors = out.cached(run.rows(additions_stage).select("cpfcnpj_cliente").distinct())
+    note = ledger_label(run.rows(treat_stage))
+    rows = out.store(find_contacts(debtors, treated_ledger(run), note))
     out.export("import", contacts.phones_first(rows), CONTACTS_LAYOUT)
     out.record(rows, **contacts.contact_counts())
     return rows
@@ -251,14 +266,17 @@ def contacts_stage(run: Run, out: Output) -> DataFrame:
 def settlements_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to settle, per portfolio and all together."""
     treated, chain = treated_ledger(run), settlement_chain(run.table("blocked_docs"))
-    litigation = None if litigation_marks(treated) else run.rows(LITIGATION[BUILDER])
-    rows = out.store(find_settlements(rules.keep(treated, chain), held_titles(run), litigation))
-    if out.folder:
-        out.export("import", rows, SETTLEMENTS_LAYOUT, split_by="carteira")
-        out.export("import_all", rows, SETTLEMENTS_LAYOUT)
-        screened = rules.screen(treated, chain).withColumn("label", ledger_label(treated))
-        out.record(screened, label=F.max("label"), **rules.step_counts(chain))
-        out.record(rows, **counts_by("carteira", PORTFOLIOS))
+    marks = litigation_marks(treated)
+    payment = ("cnpj_credor", "data_baixa", "valor_recebido")
+    titles = treated.select(*TITLE_COLUMNS, *marks, *payment, "data_base")
+    screened = out.cached(rules.screen(titles, chain))
+    litigation = None if marks else run.rows(LITIGATION[BUILDER])
+    paid = rules.survivors(screened, chain)
+    rows = out.store(find_settlements(paid, held_titles(run), litigation))
+    out.export("import", rows, SETTLEMENTS_LAYOUT, split_by="carteira")
+    out.export("import_all", rows, SETTLEMENTS_LAYOUT)
+    out.record(screened, label=ledger_label(screened), **rules.step_counts(chain))
+    out.record(rows, **counts_by("carteira", PORTFOLIOS))
     return rows
 
 
@@ -287,14 +305,14 @@ def hybrid_returns_stage(run: Run, out: Output) -> DataFrame:
 
 
 EXTRACTION = (EXTRACTS[BUILDER], LITIGATION[BUILDER])
-PROCESSING = (
-    treat_stage,
-    builder_titles_stage,
-    additions_stage,
-    contacts_stage,
-    settlements_stage,
-    returns_stage,
+TREATMENT = (treat_stage, builder_titles_stage)
+STEPS = (
+    EXTRACTION,
+    TREATMENT,
+    (additions_stage, settlements_stage),
+    (contacts_stage, returns_stage),
 )
+SUMMARISED = (*TREATMENT, additions_stage, contacts_stage, settlements_stage, returns_stage)
 
 
 def builder_treat(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -319,7 +337,8 @@ def builder_eligible_titles(
     """Select the collectable titles: open, of a valid kind, of a long-overdue, unblocked debtor."""
     run = Run(spark, data_dir, **options)
     days = days_overdue("vencimento", run.day).alias("dias_atraso")
-    return eligible_titles(run, skip).select("chave", "cpfcnpj_cliente", "vencimento", "valor", days)
+    titles = eligible_titles(run, skip)
+    return titles.select("chave", "cpfcnpj_cliente", "vencimento", "valor", days)
 
 
 def builder_additions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -345,8 +364,8 @@ def builder_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def builder_full_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish all the builder's stages and summarise them; ok is false for a stage without rows."""
     run = Run(spark, data_dir, **options)
-    run.publish_all(EXTRACTION + PROCESSING)
-    return run.summary(PROCESSING).withColumn("ok", F.col("rows_out") > 0)
+    run.publish_all(*STEPS)
+    return run.summary(SUMMARISED).withColumn("ok", F.col("rows_out") > 0)
 
 
 def builder_two_version_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -356,7 +375,8 @@ def builder_two_version_run(spark: SparkSession, data_dir: str, **options) -> Da
     """
     run = Run(spark, data_dir, **options)
     actions = {"inclusao": additions_stage, "devolucao": hybrid_returns_stage}
-    run.publish_all(actions.values())
+    run.publish_all(TREATMENT, actions.values())
     shown = ["carteira", "cpfcnpj_cliente", "valor"]
-    titles = labelled({a: run.rows(s).select("parcela", *shown) for a, s in actions.items()}, "acao")
+    outputs = {action: run.rows(s).select("parcela", *shown) for action, s in actions.items()}
+    titles = labelled(outputs, "acao")
     return titles.select(F.col("parcela").alias("chave"), "acao", *shown)

@@ -91,7 +91,7 @@ FROM offers
 QUALIFY row_number() OVER (PARTITION BY cpfcnpj_cliente, telefone, lower(email) ORDER BY row_id) = 1
 """
 
-_HELD_OPEN = f"""
+HELD_OPEN = f"""
 SELECT * FROM ({HELD_FOR_BUILDER}) WHERE {fold("status_titulo")} IN ('ABERTO', 'EM ABERTO')
 """
 
@@ -101,7 +101,7 @@ SELECT chave AS numero_doc, {FLAGGED_PORTFOLIO} AS carteira,
     if({blank("cnpj_credor")}, '99.999.991/0001-00', {trim("cnpj_credor")}) AS cnpj_credor,
     money AS valor_parcela, due AS dt_vencimento, '2' AS status_acordo,
     {day("data_baixa")} AS dt_pagamento, {amount("valor_recebido")} AS valor_recebido
-FROM ({TREATED_ROWS}) t SEMI JOIN ({_HELD_OPEN}) h USING (chave)
+FROM ({TREATED_ROWS}) t SEMI JOIN ({HELD_OPEN}) h USING (chave)
 WHERE state = 'BAIXADO' AND {VALID_KIND} AND {NOT_BLOCKED}
 """
 
@@ -109,7 +109,7 @@ BUILDER_RETURNS = f"""
 SELECT chave AS parcela, {portfolio(1)} AS carteira, '99.999.991/0001-00' AS cnpj_credor,
     debtor AS cpfcnpj_cliente, nome_razao_social, due AS vencimento, money AS valor,
     {fold("tipo_parcela")} AS tipo_parcela, {RUN_DAY} AS data_devolucao, '98' AS status
-FROM ({_HELD_OPEN}) h
+FROM ({HELD_OPEN}) h
 ANTI JOIN ({ELIGIBLE_ROWS}) e USING (chave)
 ANTI JOIN ({BUILDER_SETTLEMENTS}) s ON h.chave = s.numero_doc
 """
@@ -126,7 +126,8 @@ WHERE parcela NOT IN (SELECT chave FROM ({_OPEN_ROWS}) WHERE {NOT_BLOCKED})
 BUILDER_FULL_RUN = f"""
 SELECT *, rows_out > 0 AS ok FROM (
     {summary_line("builder_treat", BUILDER_TREAT, "valor", "motivo IS NULL")}
-    UNION ALL {summary_line("agency_treat_builder", AGENCY_TREAT_BUILDER, "valor", "motivo IS NULL")}
+    UNION ALL
+    {summary_line("agency_treat_builder", AGENCY_TREAT_BUILDER, "valor", "motivo IS NULL")}
     UNION ALL {summary_line("builder_additions", BUILDER_ADDITIONS, "valor")}
     UNION ALL {summary_line("builder_contacts", BUILDER_CONTACTS, "0")}
     UNION ALL {summary_line("builder_settlements", BUILDER_SETTLEMENTS, "valor_parcela")}

@@ -20,6 +20,11 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where("motivo IS NULL")
 
 
+def rejected(rows: DataFrame) -> DataFrame:
+    """The rows that a treatment gave a reason to reject."""
+    return rows.where("motivo IS NOT NULL")
+
+
 def store_treatment(out: Output, rows: DataFrame, **counts: Column) -> DataFrame:
     """Store treated and rejected rows apart in one pass, reason first, and record their counts."""
     outcome = first_label({"treated": F.isnull("motivo")}, "rejected")

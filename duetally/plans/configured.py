@@ -108,7 +108,7 @@ def _reconcile(spec: RunSpec, hooks: Hooks, run: Run, out: Output) -> DataFrame:
         "agency_only": minus(agency, creditor),
         "both": intersect(creditor, agency),
     }
-    titles = labelled({action: found[presence] for action, presence in spec.actions.items()}, "acao")
+    titles = labelled({action: found[where] for action, where in spec.actions.items()}, "acao")
     export = spec.export
     rows = out.store(
         titles.select(
@@ -116,11 +116,12 @@ def _reconcile(spec: RunSpec, hooks: Hooks, run: Run, out: Output) -> DataFrame:
             "acao",
             *export.columns,
             *[F.lit(text).alias(name) for name, text in export.constants.items()],
-            *[F.date_format(F.lit(run.day), form).alias(name) for name, form in export.dates.items()],
+            *[F.date_format(F.lit(run.day), f).alias(name) for name, f in export.dates.items()],
         )
     )
     for action in spec.actions:
-        out.export(f"import/{action}", rows.where(F.col("acao") == action), split_by=export.split_by)
+        own_rows = rows.where(F.col("acao") == action)
+        out.export(f"import/{action}", own_rows, split_by=export.split_by)
     out.record(rows, **counts_by("acao", spec.actions))
     return rows
 

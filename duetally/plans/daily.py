@@ -1,6 +1,6 @@
 """The day's work across creditors, and its hand-over to the agency's system."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -14,7 +14,7 @@ from duetally.operators.dedupe import repeated_keys
 from duetally.operators.summaries import stacked
 from duetally.plans import builder, notary, realty
 from duetally.plans.outputs import stored_rows
-from duetally.plans.runs import Run
+from duetally.plans.runs import Run, Stage
 from duetally.session import concurrently
 from duetally.sinks.layouts import RETURNS_LAYOUT
 from duetally.sinks.writers import read_import_files
@@ -40,18 +40,33 @@ ACTIONS = {
 MIRROR_FOLDER = "builder/agency_ledger"
 
 
-def all_creditors_run(
-    spark: SparkSession, data_dir: str, creditors: Sequence[str] = tuple(RUNS), **options
-) -> DataFrame:
-    """Run one, several or all creditors side by side and sum up their actions by segment.
+def run_creditors(
+    run: Run, creditors: Collection[str], only: str | None = None, skip_extraction: bool = False
+) -> list[Stage]:
+    """Publish the creditors' daily runs side by side, and return the stages to report on.
 
-    A creditor whose run fails does not stop the others from being published.
+    A creditor whose run fails does not stop the others. `only` names a single stage to run.
     """
-    for creditor in creditors:
-        require_choice("a creditor", creditor, RUNS)
+    for name in creditors:
+        require_choice("a creditor", name, RUNS)
+    plans = [RUNS[name] for name in dict.fromkeys(creditors)]
+    stages = [stage for plan in plans for step in plan.STEPS for stage in step]
+    if only:
+        require_choice("a stage", only, dict.fromkeys(stage.name for stage in stages))
+        chosen = [stage for stage in stages if stage.name == only]
+        run.publish_all(chosen)
+        return chosen
+    steps = [[s for s in p.STEPS if not (skip_extraction and s is p.EXTRACTION)] for p in plans]
+    concurrently(run.spark, [partial(run.publish_all, *own_steps) for own_steps in steps])
+    return [stage for plan in plans for stage in plan.SUMMARISED]
+
+
+def all_creditors_run(
+    spark: SparkSession, data_dir: str, creditors: Collection[str] = tuple(RUNS), **options
+) -> DataFrame:
+    """Run one, several or all creditors and sum up the day's actions by segment."""
     run = Run(spark, data_dir, **options)
-    whole_runs = [RUNS[name].EXTRACTION + RUNS[name].PROCESSING for name in creditors]
-    concurrently(spark, [partial(run.publish_all, stages) for stages in whole_runs])
+    run_creditors(run, creditors)
     debtor = or_null(digits("cpfcnpj_cliente"))
     titles = stacked(
         run.rows(stage)
@@ -104,12 +119,13 @@ def merge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def agency_ledger_merge(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Apply the builder's additions, settlements and returns to a stored copy of the agency's ledger.
+    """Apply the builder's additions, settlements and returns to a copy of the agency's ledger.
 
     The copy starts as the agency's treated titles. Each merge is a new version of it, so a stop
     midway leaves the old ledger or the new one, never a mix.
     """
     run = Run(spark, data_dir, **options)
+    run.publish_all(builder.TREATMENT)
     if run.latest(MIRROR_FOLDER) is None:
         with run.output(MIRROR_FOLDER) as out:
             out.store(
@@ -126,5 +142,5 @@ def agency_ledger_merge(spark: SparkSession, data_dir: str, **options) -> DataFr
     changes = ledger_changes(*map(run.rows, outputs), run.day)
     with run.output(MIRROR_FOLDER) as out:
         merged = out.store(merge_changes(stored_rows(spark, run.latest(MIRROR_FOLDER)), changes))
-        out.require_none(repeated_keys(merged, "chave"), "chave", "titles have several changes")
+        out.require_none(repeated_keys(merged, "chave"), "titles have several changes")
     return merged

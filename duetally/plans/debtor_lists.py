@@ -43,7 +43,7 @@ def debtors_in_litigation(
         .groupBy("cod_credor", "documento")
         .agg(
             first_label({"COURT": F.max(in_court)}, "AGENCY").alias("origem"),
-            F.coalesce(F.min(F.when(in_court, F.col("cpf_cnpj"))), F.min("cpf_cnpj")).alias("cpf_cnpj"),
+            F.expr("coalesce(min(cpf_cnpj) FILTER (WHERE in_court), min(cpf_cnpj)) AS cpf_cnpj"),
             F.count_if(in_court).alias("court_rows"),
             F.count_if(~in_court).alias("agency_rows"),
         )

@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.functions.dates import subject_date
-from duetally.functions.logic import first_label
+from duetally.functions.logic import first_label, holds
 from duetally.functions.money import or_zero, parse_amount, total
-from duetally.functions.text import digits, or_empty, or_null, trimmed
+from duetally.functions.text import digits, or_empty, or_null, single_spaced, trimmed
+from duetally.operators import contacts
 from duetally.operators.joins import intersect
 from duetally.operators.rules import Listed
+from duetally.plans import builder, notary_files
 from duetally.plans.common import counts_by
 from duetally.plans.creditors import PORTFOLIOS
 from duetally.plans.runs import Run
+from duetally.sinks.layouts import CONTACTS_LAYOUT
 from duetally.sources import archives
 from duetally.sources.files import read_folder
 from duetally.sources.tables import COLUMN_SYNONYMS
@@ -41,13 +44,13 @@ REFUSAL_COLUMNS = ("attachment_id", "received_at", "sender", "file_name", "size_
 
 
 def judge_deliveries(files: DataFrame, min_bytes: int = MIN_LEDGER_BYTES) -> DataFrame:
-    """The mailed ledgers with their size_bytes, a verdict, and `picks` for reading the good ones."""
+    """The mailed ledgers with size_bytes, a verdict, and `picks` for reading the good ones."""
     spellings = [
         [name.upper().replace("_", " ") for name in (column, *COLUMN_SYNONYMS.get(column, ()))]
         for column in LEDGER_COLUMNS
     ]
     ledger, positions = F.col("ledger"), F.col("positions")
-    required = [F.get(positions, i) for i, c in enumerate(LEDGER_COLUMNS) if c not in OPTIONAL_COLUMNS]
+    required = [positions[i] for i, c in enumerate(LEDGER_COLUMNS) if c not in OPTIONAL_COLUMNS]
     faults = {
         "too_small": F.col("size_bytes") < min_bytes,
         "unreadable": ledger["header"].isNull(),
@@ -81,10 +84,6 @@ def _attachments(run: Run, folder: str | None) -> DataFrame:
     return read_folder(run.spark, folder) if folder else run.table("mail_files")
 
 
-def _decodable(members: Column) -> Column:
-    return F.filter(members, lambda member: member["header"].isNotNull())
-
-
 def delivery_gate(
     spark: SparkSession,
     data_dir: str,
@@ -152,45 +151,69 @@ def latest_delivery(
     )
 
 
-def archive_portfolio_read(
-    spark: SparkSession, data_dir: str, folder: str | None = None, **options
-) -> DataFrame:
-    """Read archived import batches back, taking each row's portfolio from its member's name."""
-    run = Run(spark, data_dir, **options)
+def _import_batches(files: DataFrame) -> DataFrame:
+    return archives.with_members(archives.files_named(files, "inclusao_", ".zip"))
+
+
+def batch_records(batches: DataFrame) -> DataFrame:
+    """The rows of every readable CSV member of import batches, with the portfolio in its name."""
     headers = {"cpfcnpj_cliente": ["CPFCNPJ CLIENTE"], "parcela": ["PARCELA"], "valor": ["VALOR"]}
     picks = F.transform(
-        _decodable(archives.csv_members()),
+        F.filter(archives.csv_members(), lambda m: m["header"].isNotNull()),
         lambda m: archives.pick(m, archives.positions_by_name(m["header"], headers.values())),
     )
     name = F.lower("member")
     in_court = name.contains("judicial") & ~name.contains("extrajudicial")
-    with run.output("mailbox/import_batches") as out:
-        batches = archives.files_named(_attachments(run, folder), "inclusao_", ".zip")
-        batches = out.cached(archives.with_members(batches))
-        records = archives.read_records(batches, picks, ["attachment_id"], list(headers))
-        rows = out.store(
-            records.where("record_no IS NOT NULL").select(
-                "attachment_id",
-                "member",
-                "record_no",
-                first_label({"judicial": in_court}, "extrajudicial").alias("carteira"),
-                or_empty("cpfcnpj_cliente").alias("cpfcnpj_cliente"),
-                or_empty("parcela").alias("parcela"),
-                parse_amount("valor").alias("valor"),
-            )
-        )
-        problems = {
+    records = archives.read_records(batches, picks, ["attachment_id"], list(headers))
+    return records.where("record_no IS NOT NULL").select(
+        "attachment_id",
+        "member",
+        "record_no",
+        first_label({"judicial": in_court}, "extrajudicial").alias("carteira"),
+        or_empty("cpfcnpj_cliente").alias("cpfcnpj_cliente"),
+        or_empty("parcela").alias("parcela"),
+        parse_amount("valor").alias("valor"),
+    )
+
+
+def archive_portfolio_read(
+    spark: SparkSession, data_dir: str, folder: str | None = None, **options
+) -> DataFrame:
+    """Read archived import batches back by portfolio, and report the archives that are damaged."""
+    run = Run(spark, data_dir, **options)
+    problem = first_label(
+        {
             "broken_archive": F.isnull("members"),
             "member_not_utf8": F.exists(archives.csv_members(), lambda m: m["header"].isNull()),
         }
-        faulty = batches.select("attachment_id", "file_name", first_label(problems).alias("problem"))
-        out.export("unreadable", faulty.where("problem IS NOT NULL"))
+    )
+    with run.output("mailbox/import_batches") as out:
+        batches = out.cached(_import_batches(_attachments(run, folder)))
+        rows = out.store(batch_records(batches))
+        problems = batches.select("attachment_id", "file_name", problem.alias("problem"))
+        out.export("unreadable", problems.where("problem IS NOT NULL"))
         out.record(rows, **counts_by("carteira", PORTFOLIOS))
     return rows
 
 
-def notary_data_member(keyword: str = "cartorio") -> Column:
-    """Of an archive's members the data file: .txt before .csv, then names with the keyword."""
+def archived_batch_contacts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, **options
+) -> DataFrame:
+    """Refresh, from the builder's current ledger, the contacts of debtors in archived batches."""
+    run = Run(spark, data_dir, **options)
+    imported = batch_records(_import_batches(_attachments(run, folder)))
+    note = builder.ledger_label(run.rows(builder.treat_stage))
+    with run.output("mailbox/batch_contacts") as out:
+        debtors = imported.select(trimmed("cpfcnpj_cliente").alias("cpfcnpj_cliente")).distinct()
+        found = builder.find_contacts(out.cached(debtors), builder.treated_ledger(run), note)
+        rows = out.store(found)
+        out.export("import", contacts.phones_first(rows), CONTACTS_LAYOUT)
+        out.record(rows, **contacts.contact_counts())
+    return rows
+
+
+def notary_archives(files: DataFrame, keyword: str = "cartorio") -> DataFrame:
+    """The notary's archives with their `chosen` member: .txt before .csv, then by the keyword."""
 
     def ranked(member: Column) -> Column:
         name = F.lower(member["member"])
@@ -202,7 +225,8 @@ def notary_data_member(keyword: str = "cartorio") -> Column:
         )
 
     candidates = F.filter("members", lambda m: archives.has_extension(m["member"], ".txt", ".csv"))
-    return F.array_min(F.transform(candidates, ranked))["chosen"]
+    listed = archives.with_members(archives.files_named(files, "cobranca_", ".zip"))
+    return listed.withColumn("chosen", F.array_min(F.transform(candidates, ranked))["chosen"])
 
 
 def archive_member_choice(
@@ -210,9 +234,7 @@ def archive_member_choice(
 ) -> DataFrame:
     """Choose the data file in each notary archive and count its records, null if unreadable."""
     run = Run(spark, data_dir, **options)
-    files = archives.files_named(_attachments(run, folder), "cobranca_", ".zip")
-    chosen = archives.with_members(files).withColumn("chosen", notary_data_member())
-    described = chosen.withColumns(
+    described = notary_archives(_attachments(run, folder)).withColumns(
         {"name": F.col("chosen.member"), "readable": F.isnotnull("chosen.header")}
     )
     picks = F.when(F.col("readable"), F.array(archives.pick(F.col("chosen"))))
@@ -225,6 +247,35 @@ def archive_member_choice(
     )
 
 
+def notary_archive_ledger(
+    spark: SparkSession, data_dir: str, folder: str | None = None, **options
+) -> DataFrame:
+    """Read the data file of each notary archive into ledger rows dated by the mail's subject.
+
+    Archives without a date, or without a readable ';'-separated file of protests, are reported.
+    """
+    run = Run(spark, data_dir, **options)
+    chosen, positions = F.col("chosen"), F.col("positions")
+    spellings = [[name.upper()] for name in notary_files.FIELDS]
+    problems = {"no_protests": ~holds(F.get(positions, 0) > 0), "no_date": F.isnull("dataextracao")}
+    judged = (
+        notary_archives(_attachments(run, folder))
+        .withColumn("dataextracao", subject_date("subject"))
+        .withColumn("positions", archives.positions_by_name(chosen["header"], spellings))
+        .withColumn("problem", first_label(problems))
+    )
+    with run.output("mailbox/notary_ledgers") as out:
+        usable = out.cached(judged).where("problem IS NULL")
+        picks = F.array(archives.pick(chosen, positions))
+        carried = ["attachment_id", "dataextracao"]
+        records = archives.read_records(usable, picks, carried, notary_files.FIELDS)
+        fields = {name: single_spaced(or_empty(name)) for name in notary_files.FIELDS}
+        protests = records.withColumns(fields).where("protocolo != ''").drop("member")
+        refused = judged.where("problem IS NOT NULL").select("attachment_id", "subject", "problem")
+        out.export("refused", refused)
+        return out.store(notary_files.standardise(notary_files.recover_stray_values(protests)))
+
+
 def _document_position(header: Column) -> Column:
     names = F.transform(header, lambda h: F.regexp_replace(F.upper(h), r"[^\p{L}\p{N}]+", ""))
     debtors = archives.position_of(names, lambda name: name.rlike("^CPFCNPJ|CPFCNPJCLIENTE"))

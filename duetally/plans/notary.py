@@ -6,13 +6,13 @@ imported as its principal and the others enrich it. Protests that have left the
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.functions.dates import days_overdue, parse_date
 from duetally.functions.identity import DOCUMENT_DIGITS, document_kind, has_length, masked_document
 from duetally.functions.keys import title_key
-from duetally.functions.logic import all_labels, first_label
+from duetally.functions.logic import all_labels, first_label, holds
 from duetally.functions.money import MONEY, parse_amount, parse_fee
 from duetally.functions.text import (
     digits,
@@ -23,8 +23,8 @@ from duetally.functions.text import (
     word_characters,
 )
 from duetally.operators.columns import column_with_words, retyped
-from duetally.operators.dedupe import last_per_key, reversed_id
-from duetally.operators.joins import fan_out, flag_matches, intersect, lookup, minus
+from duetally.operators.dedupe import last_per_key, reversed_id, with_copies
+from duetally.operators.joins import fan_out, flag_matches, minus, with_key_facts
 from duetally.operators.summaries import first_value
 from duetally.plans.agency import EARLIEST_PLAUSIBLE_DAY, EXTRACTS, notary_titles_stage
 from duetally.plans.common import accepted, counts_by, store_treatment
@@ -102,21 +102,18 @@ def with_campaign(rows: DataFrame) -> DataFrame:
 
     Rows without an aging have no campaign and no say in their protocol's.
     """
-    mixed = (
-        rows.groupBy("chave")
-        .agg(F.min("aging").alias("newest"), F.max("aging").alias("oldest"))
-        .where((F.col("newest") <= MAX_RECENT_DAYS) & (F.col("oldest") > MAX_RECENT_DAYS))
-    )
-    recent = F.col("misto") | (F.col("aging") <= MAX_RECENT_DAYS)
-    campaign = F.when(F.isnotnull("aging"), first_label({RECENT_CAMPAIGN: recent}, OLD_CAMPAIGN))
-    return flag_matches(rows, mixed, "misto").withColumn("campanha", campaign)
+    is_recent = F.col("aging") <= MAX_RECENT_DAYS
+    mixed = {"misto": F.min(is_recent) != F.max(is_recent)}
+    marked = with_key_facts(rows, ["chave"], "row_id", mixed, lambda keys: keys.where("misto"))
+    by_age = first_label({RECENT_CAMPAIGN: is_recent | F.col("misto")}, OLD_CAMPAIGN)
+    campaign = F.when(F.isnotnull("aging"), by_age)
+    return marked.withColumns({"misto": holds("misto"), "campanha": campaign})
 
 
-def principal_rows(pending: DataFrame) -> DataFrame:
-    """Each protocol's principal debtor: a company before a person, then the latest consent."""
+def _precedence() -> list[Column]:
+    """A protocol's principal debtor sorts last: a company beats a person, then a later consent."""
     kind = document_kind("cpfcnpj")
-    order = [kind == "CNPJ", kind == "CPF", "dtanuencia", reversed_id("row_id")]
-    return last_per_key(pending, ["chave"], order)
+    return [kind == "CNPJ", kind == "CPF", F.col("dtanuencia"), reversed_id("row_id")]
 
 
 def find_additions(pending: DataFrame, extract: DataFrame) -> DataFrame:
@@ -132,7 +129,7 @@ def find_additions(pending: DataFrame, extract: DataFrame) -> DataFrame:
         & has_length(document, DOCUMENT_DIGITS)
     )
     needed = ["chave", "row_id", "cpfcnpj", "dtanuencia", "campanha", "devedor", "custas", "credor"]
-    principals = principal_rows(pending.select(needed))
+    principals = last_per_key(pending.select(needed), ["chave"], _precedence())
     moved = flag_matches(principals, reopened, "reopened", digits("cpfcnpj"), document)
     return moved.select(
         F.col("chave").alias("parcela"),
@@ -150,16 +147,15 @@ def find_additions(pending: DataFrame, extract: DataFrame) -> DataFrame:
 
 def find_codebtors(pending: DataFrame) -> DataFrame:
     """The pending rows other than the principals, each with its principal's document."""
-    principals = principal_rows(pending.select("chave", "row_id", "cpfcnpj", "dtanuencia"))
-    principals = principals.selectExpr(
-        "chave", "row_id AS principal_id", "cpfcnpj AS documento_referencia"
-    )
+    principal = F.max_by(F.struct("row_id", "cpfcnpj"), F.struct(*_precedence()))
+    shared = with_copies(pending, "chave", "row_id", how="inner", principal=principal)
     kind = document_kind("cpfcnpj")
     role = first_label(
         {"CNPJ_DUPLICADO": kind == "CNPJ", "CPF_ADICIONAL": kind == "CPF"}, "DOCUMENTO_ADICIONAL"
     )
-    others = lookup(pending, principals, "chave", "inner").where("row_id != principal_id")
-    return others.withColumn("tipo_enriquecimento", role).drop("principal_id", "motivo", "outcome")
+    links = {"documento_referencia": F.col("principal.cpfcnpj"), "tipo_enriquecimento": role}
+    others = shared.where("row_id != principal.row_id").withColumns(links)
+    return others.drop("principal", "copies", "motivo", "outcome")
 
 
 def vanished_protests(held: DataFrame, treated: DataFrame) -> DataFrame:
@@ -225,12 +221,11 @@ def treat_stage(run: Run, out: Output) -> DataFrame:
 @stage("notary_additions", "notary/additions", amount="valor")
 def additions_stage(run: Run, out: Output) -> DataFrame:
     """Write the protests to import, per campaign, and verify them against both ledgers."""
-    treated, held = treated_ledger(run), out.cached(held_titles(run).select("chave"))
+    treated, held = treated_ledger(run), held_titles(run).select("chave")
     rows = out.store(find_additions(minus(treated, held), run.rows(EXTRACTS[NOTARY])))
-    unknown = minus(rows, treated, "parcela", "chave")
-    already_held = intersect(rows, held, "parcela", "chave")
-    out.require_none(unknown, "parcela", "additions are not at the notary")
-    out.require_none(already_held, "parcela", "additions are already at the agency")
+    keys = rows.select("parcela")
+    out.require_present(keys, treated.select("chave"), "additions are not at the notary")
+    out.require_absent(keys, held, "additions are already at the agency")
     out.export("import", rows, ADDITIONS_LAYOUT, split_by="campanha")
     out.record(
         rows,
@@ -243,9 +238,9 @@ def additions_stage(run: Run, out: Output) -> DataFrame:
 @stage("notary_codebtors", "notary/codebtors", amount="custas")
 def codebtors_stage(run: Run, out: Output) -> DataFrame:
     """Write the enrichment table of further debtors, with all source columns."""
-    held = out.cached(held_titles(run).select("chave"))
+    held = held_titles(run).select("chave")
     rows = out.store(find_codebtors(out.cached(minus(treated_ledger(run), held))))
-    out.require_none(intersect(rows, held), "chave", "co-debtors' protests are at the agency")
+    out.require_absent(rows.select("chave"), held, "co-debtors' protests are at the agency")
     out.export("import", rows)
     out.record(rows, rows_out=F.count("*"))
     return rows
@@ -257,10 +252,9 @@ def settlements_stage(run: Run, out: Output) -> DataFrame:
     treated = out.cached(treated_ledger(run).select("row_id", "chave", "dataextracao"))
     vanished = out.cached(vanished_protests(held_titles(run), treated))
     rows = out.store(settle(vanished, run.rows(costs_stage), treated))
-    still_listed = intersect(rows, treated, "numero_doc", "chave")
-    undated = rows.where("dt_pagamento IS NULL")
-    out.require_none(still_listed, "numero_doc", "settlements are still at the notary")
-    out.require_none(undated, "numero_doc", "the ledger has no extraction date to settle on")
+    keys, undated = rows.select("numero_doc"), rows.where("dt_pagamento IS NULL")
+    out.require_absent(keys, treated.select("chave"), "settlements are still at the notary")
+    out.require_none(undated.select("numero_doc"), "the ledger has no extraction date to settle on")
     out.export("import", accepted(rows), SETTLEMENTS_LAYOUT)
     out.export("to_check", rows.where("motivo IS NOT NULL"))
     out.record(rows, rows_out=F.count_if(F.isnull("motivo")), to_check=F.count("motivo"))
@@ -268,7 +262,10 @@ def settlements_stage(run: Run, out: Output) -> DataFrame:
 
 
 EXTRACTION = (EXTRACTS[NOTARY], costs_stage)
-PROCESSING = (notary_titles_stage, treat_stage, additions_stage, codebtors_stage, settlements_stage)
+TREATMENT = (notary_titles_stage, treat_stage)
+ACTIONS = (additions_stage, codebtors_stage, settlements_stage)
+STEPS = (EXTRACTION, TREATMENT, ACTIONS)
+SUMMARISED = (costs_stage, *TREATMENT, *ACTIONS)
 
 
 def notary_costs_extract(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -312,5 +309,5 @@ def notary_settlements(spark: SparkSession, data_dir: str, **options) -> DataFra
 def notary_full_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish all the notary's stages and summarise them."""
     run = Run(spark, data_dir, **options)
-    run.publish_all(EXTRACTION + PROCESSING)
-    return run.summary([costs_stage, *PROCESSING])
+    run.publish_all(*STEPS)
+    return run.summary(SUMMARISED)

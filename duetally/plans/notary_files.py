@@ -67,7 +67,9 @@ def recover_stray_values(parsed: DataFrame) -> DataFrame:
 def standardise(parsed: DataFrame) -> DataFrame:
     """Give flags, fees, postcodes and consent times one spelling each, where they are readable."""
     flag, postcode, consent = F.lower("intimado"), digits("cep"), F.col("dtanuencia")
-    spelled = first_label({"True": flag.isin("true", "verdadeiro"), "False": flag.isin("false", "falso")})
+    spelled = first_label(
+        {"True": flag.isin("true", "verdadeiro"), "False": flag.isin("false", "falso")}
+    )
     padding = {
         " 00:00:00": matches_pattern(consent, r"\d{2}/\d{2}/\d{4}"),
         ":00": matches_pattern(consent, r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}"),

@@ -50,7 +50,8 @@ SELECT file_id, line_no, protocolo, vrtitulo,
     dtanuencia || CASE regexp_replace(dtanuencia, '\d', '9', 'g')
         WHEN '99/99/9999' THEN ' 00:00:00' WHEN '99/99/9999 99:99' THEN ':00' ELSE '' END
         AS dtanuencia,
-    devedor, endereco, cidade, if(length({digits("cep")}) = 8, {digits("cep")}, cep) AS cep, cpfcnpj,
+    devedor, endereco, cidade,
+    if(length({digits("cep")}) = 8, {digits("cep")}, cep) AS cep, cpfcnpj,
     CASE WHEN upper(intimado) IN ('TRUE', 'VERDADEIRO') THEN 'True'
         WHEN upper(intimado) IN ('FALSE', 'FALSO') THEN 'False' ELSE intimado END AS intimado,
     replace(replace(upper(custas), 'R$', ''), ' ', '') AS custas, {squeeze("credor")} AS credor,

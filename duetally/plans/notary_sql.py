@@ -24,7 +24,8 @@ def _fee(column: str) -> str:
     number = f"""CASE
         WHEN {text} LIKE '%,%,%' THEN replace(replace({text}, ',', ''), '.', '')
         WHEN {text} LIKE '%,%'
-            THEN replace(split_part({text}, ',', 1), '.', '') || '.' || split_part({text}, ',', 2)[:2]
+            THEN replace(split_part({text}, ',', 1), '.', '')
+                || '.' || split_part({text}, ',', 2)[:2]
         WHEN {text} LIKE '%.%.%' OR {text} LIKE '%.___%' THEN replace({text}, '.', '')
         ELSE {text} END"""
     return rf"coalesce(TRY_CAST(regexp_extract({number}, '^-?\d+\.?\d*$') AS DECIMAL(18, 2)), 0)"

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duetally.errors import CheckFailedError
+from duetally.operators.overlap import memberships
 from duetally.operators.summaries import aliased
 from duetally.session import concurrently
 from duetally.sinks.layouts import Layout
 from duetally.sinks.versions import Version
-from duetally.sinks.writers import SEGMENT_FOLDER, write_import_files, write_table
+from duetally.sinks.writers import read_written_table, write_import_files, write_table
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ class Output:
             return rows
         self.schema = rows.schema
         write_table(rows, f"{self.folder}/rows", split_by)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows").drop(SEGMENT_FOLDER)
+        return read_written_table(self.spark, f"{self.folder}/rows", self.schema)
 
     def table(self, name: str, rows: DataFrame) -> None:
         """Write a further Parquet table beside the result."""
@@ -66,15 +67,21 @@ class Output:
 
         self._actions.append(measure)
 
-    def require_none(self, offenders: DataFrame, column: str, problem: str) -> None:
-        """Fail the stage, showing some values of the column, if there is any offending row."""
+    def require_none(self, offenders: DataFrame, problem: str) -> None:
+        """Fail the stage if there is any offending row, showing some of their first column."""
+        self._actions.append(lambda: _fail_on_any(offenders, problem))
 
-        def check() -> None:
-            found = offenders.select(column).distinct().orderBy(column).take(EXAMPLES_SHOWN)
-            if found:
-                raise CheckFailedError(f"{problem}: {', '.join(str(row[0]) for row in found)}")
+    def require_absent(self, keys: DataFrame, others: DataFrame, problem: str) -> None:
+        """Fail the stage if a value of one single-column table is also in the other."""
+        self._require_no_key(keys, others, "ours > 0 AND theirs > 0", problem)
 
-        self._actions.append(check)
+    def require_present(self, keys: DataFrame, others: DataFrame, problem: str) -> None:
+        """Fail the stage if a value of one single-column table is not in the other."""
+        self._require_no_key(keys, others, "theirs = 0", problem)
+
+    def _require_no_key(self, keys: DataFrame, others: DataFrame, fault: str, problem: str) -> None:
+        sides = {"ours": keys, "theirs": others}
+        self._actions.append(lambda: _fail_on_any(memberships(sides).where(fault), problem))
 
     def expect_rows(self, rows: DataFrame, problem: str) -> None:
         """Report an error, without failing the stage, if there are no rows."""
@@ -103,4 +110,10 @@ class Output:
 
 def stored_rows(spark: SparkSession, version: Version) -> DataFrame:
     """The result that a stage stored in a committed version."""
-    return spark.read.schema(version.facts["schema"]).parquet(f"{version.folder}/rows").drop(SEGMENT_FOLDER)
+    return read_written_table(spark, f"{version.folder}/rows", version.facts["schema"])
+
+
+def _fail_on_any(offenders: DataFrame, problem: str) -> None:
+    column = offenders.columns[0]
+    if found := offenders.select(column).orderBy(column).take(EXAMPLES_SHOWN):
+        raise CheckFailedError(f"{problem}: {', '.join(str(row[0]) for row in found)}")

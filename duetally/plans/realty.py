@@ -112,17 +112,21 @@ def treat(ledger: DataFrame) -> DataFrame:
         "DOCUMENTO_VAZIO": is_blank("cpf_cnpj"),
     }
     judged = (
-        flag_all_copies(keyed, "chave", "_repeated")
+        flag_all_copies(keyed, "chave", "row_id", "_repeated")
         .withColumn("motivo", or_null(all_labels(faults, ";")))
         .drop("_repeated")
     )
     return retyped(judged, data_vencimento=parse_date, valor_parcela=parse_amount)
 
 
+def collectable(treated: DataFrame) -> DataFrame:
+    """The treated rows other than barters and fixed financing, which the agency never collects."""
+    return treated.where(~folds_to("tipo_pagto", *UNCOLLECTED_KINDS))
+
+
 def find_additions(treated: DataFrame, held: DataFrame, litigation: DataFrame) -> DataFrame:
-    """The instalments that the agency lacks, barters and fixed financing aside."""
-    collectable = treated.where(~folds_to("tipo_pagto", *UNCOLLECTED_KINDS))
-    titles = portfolio_by_list(minus(collectable, held), litigation, None, "cpf_cnpj")
+    """The collectable instalments that the agency lacks, whatever their status and age."""
+    titles = portfolio_by_list(minus(collectable(treated), held), litigation, None, "cpf_cnpj")
     return titles.select(
         F.col("chave").alias("parcela"),
         "carteira",
@@ -172,12 +176,12 @@ def open_instalments(treated: DataFrame) -> DataFrame:
     return treated.where(folds_to("dsc_sit_venda", *OPEN_STATUSES))
 
 
-def return_chain(treated: DataFrame, payments: DataFrame) -> rules.Chain:
+def return_chain(still_open: DataFrame, payments: DataFrame) -> rules.Chain:
     """The filters that an agency title must pass to be returned."""
     return {
         "status": rules.Terms("status_titulo", OPEN_STATUSES),
         "campaign": rules.Terms("campanha", [REALTY.group], mode="contains", ignore_accents=True),
-        "ledger": rules.Listed("chave", open_instalments(treated), "chave", compare="exact"),
+        "ledger": rules.Listed("chave", still_open, "chave", compare="exact"),
         "payments": rules.Listed("chave", payments, "chave", compare="exact"),
     }
 
@@ -244,15 +248,14 @@ def settlements_stage(run: Run, out: Output) -> DataFrame:
 @stage("realty_returns", "realty/returns", amount="valor")
 def returns_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to return, per portfolio, and verify them against both ledgers."""
-    treated = out.cached(treated_ledger(run).select("chave", "dsc_sit_venda"))
-    chain = return_chain(treated, run.rows(payments_stage))
+    still_open = out.cached(open_instalments(treated_ledger(run)).select("chave"))
+    chain = return_chain(still_open, run.rows(payments_stage))
     screened = out.cached(rules.screen(held_titles(run), chain))
     titles = portfolio_by_list(rules.survivors(screened, chain), run.rows(LITIGATION[REALTY]))
     rows = out.store(as_returns(titles, REALTY, run.day))
-    unknown = minus(rows, screened, "parcela", "chave")
-    still_open = intersect(rows, open_instalments(treated), "parcela", "chave")
-    out.require_none(unknown, "parcela", "returns are not at the agency")
-    out.require_none(still_open, "parcela", "returns are still open at the realty")
+    keys = rows.select("parcela")
+    out.require_present(keys, screened.select("chave"), "returns are not at the agency")
+    out.require_absent(keys, still_open, "returns are still open at the realty")
     out.export("import", rows, RETURNS_LAYOUT, split_by="carteira")
     paid = F.count_if(rules.failed_step(chain) == "payments")
     out.record(screened, removed_as_paid=paid, **rules.step_counts(chain))
@@ -279,14 +282,10 @@ def contacts_stage(run: Run, out: Output) -> DataFrame:
 
 
 EXTRACTION = (EXTRACTS[REALTY], LITIGATION[REALTY], payments_stage, agreements_stage)
-PROCESSING = (
-    treat_stage,
-    realty_titles_stage,
-    additions_stage,
-    settlements_stage,
-    returns_stage,
-    contacts_stage,
-)
+TREATMENT = (treat_stage, realty_titles_stage)
+ACTIONS = (additions_stage, settlements_stage, returns_stage)
+STEPS = (EXTRACTION, TREATMENT, ACTIONS, (contacts_stage,))
+SUMMARISED = (payments_stage, agreements_stage, *TREATMENT, *ACTIONS, contacts_stage)
 
 
 def realty_api_extract(
@@ -367,5 +366,5 @@ def realty_contacts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def realty_full_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish all the realty's stages and summarise them."""
     run = Run(spark, data_dir, **options)
-    run.publish_all(EXTRACTION + PROCESSING)
-    return run.summary([payments_stage, agreements_stage, *PROCESSING])
+    run.publish_all(*STEPS)
+    return run.summary(SUMMARISED)

@@ -37,7 +37,8 @@ SELECT * FROM fields WHERE vencimento BETWEEN DATE '2022-01-01' AND {RUN_DAY} -
 
 FEE_EARNING = f"""
 SELECT {TITLE_KEY} AS chave, {day("data_recebimento")} AS data_recebimento,
-    TRY_CAST(regexp_extract({trim("valor_recebido")}, {_PLAIN}) AS DECIMAL(18, 2)) AS valor_recebido,
+    TRY_CAST(regexp_extract({trim("valor_recebido")}, {_PLAIN}) AS DECIMAL(18, 2))
+        AS valor_recebido,
     TRY_CAST({trim("honorario_baixado")} AS DECIMAL(18, 2)) AS honorario_baixado
 FROM feed WHERE TRY_CAST(regexp_extract({trim("feed.honorario_baixado")}, {_PLAIN}) AS DOUBLE) <> 0
 """

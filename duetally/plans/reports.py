@@ -8,10 +8,11 @@ from duetally.functions.identity import DOCUMENT_DIGITS, has_length
 from duetally.functions.money import parse_amount, total
 from duetally.functions.text import digits, folded, folds_to, or_empty, trimmed
 from duetally.operators.columns import named
-from duetally.operators.components import with_group_id
+from duetally.operators.components import linked_groups
 from duetally.operators.dedupe import first_per_key
-from duetally.operators.joins import flag_matches, lookup
+from duetally.operators.joins import flag_matches, lookup, with_key_facts
 from duetally.operators.ordering import exact_median
+from duetally.operators.overlap import memberships
 from duetally.operators.summaries import aliased, labelled
 from duetally.plans import agency, builder, notary, realty
 from duetally.plans.debtor_lists import LITIGANTS, debtors_in_litigation
@@ -40,7 +41,7 @@ def reject_reason_counts(spark: SparkSession, data_dir: str, **options) -> DataF
         .groupBy("stage", "reason", "stage_rows")
         .agg(F.sum("count").alias("row_count"))
     )
-    return counts.selectExpr("stage", "reason", "row_count", "100 * row_count / stage_rows AS share_pct")
+    return counts.withColumn("share_pct", F.expr("100 * row_count / stage_rows")).drop("stage_rows")
 
 
 def quality_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -156,7 +157,11 @@ def debtor_exposure(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         open_debts(run)
         .where(has_length("documento", DOCUMENT_DIGITS))
         .groupBy("documento", "creditor")
-        .agg(F.count("*").alias("titles"), F.sum("valor").alias("owed"), F.min("vencimento").alias("since"))
+        .agg(
+            F.count("*").alias("titles"),
+            F.sum("valor").alias("owed"),
+            F.min("vencimento").alias("since"),
+        )
     )
     debtors = per_creditor.groupBy("documento").agg(
         F.count("*").cast("int").alias("creditors"),
@@ -166,17 +171,20 @@ def debtor_exposure(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     )
     sued = debtors_in_litigation(run.table("court_cases"), run.table("agency_titles"), LITIGANTS)
     flagged = flag_matches(debtors, sued, "in_litigation", "documento")
-    return flag_matches(flagged, run.table("blocked_docs"), "blocked", "documento", digits("documento"))
+    blocked = run.table("blocked_docs")
+    return flag_matches(flagged, blocked, "blocked", "documento", digits("documento"))
 
 
 def codebtor_groups(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Group the debtors who are tied by shared protests, so that one negotiator can take them all."""
+    """Group the debtors who are tied by shared protests, so that one negotiator takes them all."""
     treated = notary.treated_ledger(Run(spark, data_dir, **options))
     named_on = treated.select("chave", digits("cpfcnpj").alias("documento"))
     named_on = materialised(named_on.where(has_length("documento", DOCUMENT_DIGITS)))
-    grouped = with_group_id(named_on, "documento", "chave")
-    sizes = grouped.groupBy("group_id").agg(
-        F.count_distinct("documento").alias("group_size"),
-        F.count_distinct("chave").alias("group_protocols"),
-    )
-    return lookup(grouped.select("documento", "group_id").distinct(), sizes, "group_id", "inner")
+    # A protocol is counted once, at its smallest debtor.
+    anchors = named_on.groupBy("chave").agg(F.min("documento")).drop("chave")
+    debtors = memberships({"mentions": named_on.select("documento"), "protocols": anchors})
+    groups = linked_groups(named_on, "documento", "chave")
+    grouped = lookup(debtors.withColumnRenamed("key", "documento"), groups, "documento")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "documento"))
+    sizes = {"group_size": F.count("*"), "group_protocols": F.sum("protocols")}
+    return with_key_facts(grouped, ["group_id"], "documento", sizes).drop("mentions", "protocols")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from duetally.errors import MissingInputError, StageFailedError
 from duetally.functions.money import TOTAL, total
 from duetally.operators.summaries import labelled
 from duetally.plans.outputs import Output, stored_rows
-from duetally.session import enable_skew_splitting, scratch_folder
+from duetally.session import apply_plan_settings, concurrently, scratch_folder
 from duetally.sinks.versions import Version, VersionedFolder
 from duetally.sources.tables import conform, read_table
 
@@ -71,7 +72,7 @@ class Run:
         reuse_outputs: bool = False,
         tables: Mapping[str, DataFrame] | None = None,
     ):
-        enable_skew_splitting(spark)
+        apply_plan_settings(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.output_dir = str(output_dir or scratch_folder(spark))
@@ -92,7 +93,7 @@ class Run:
         if stage.folder not in self._results:
             version = self.latest(stage.folder)
             if version and (self._reuse_outputs or self._is_own(version)):
-                log.info("%s: reading %s of %s", stage.name, version.folder, version.facts["run_day"])
+                log.info("reading %s, published for %s", version.folder, version.facts["run_day"])
                 self._results[stage.folder] = stored_rows(self.spark, version)
             else:
                 self._results[stage.folder] = stage.build(self, Output(self.spark))
@@ -113,10 +114,13 @@ class Run:
         self._results[stage.folder] = rows
         return rows
 
-    def publish_all(self, stages: Iterable[Stage]) -> None:
-        """Publish stages in order, each on its predecessors' stored results."""
-        for stage in stages:
-            self.publish(stage)
+    def publish_all(self, *steps: Iterable[Stage]) -> None:
+        """Publish step after step, each on the stored results of those before it.
+
+        The stages of one step do not depend on each other and run side by side.
+        """
+        for stages in steps:
+            concurrently(self.spark, [partial(self.publish, stage) for stage in stages])
 
     @contextmanager
     def output(self, folder: str) -> Iterator[Output]:

@@ -19,7 +19,9 @@ from duetally.plans.runs import Run
 IDENTIFYING_COLUMNS = ("cpfcnpj_cliente", "numero_contrato", "parcela")
 
 WORKABLE_TITLES: rules.Chain = {
-    "campaign": rules.Terms("campanha", ["COB", "RECUPERA", "IMOBILIARIA"], ["DE OBRA"], "contains"),
+    "campaign": rules.Terms(
+        "campanha", ["COB", "RECUPERA", "IMOBILIARIA"], exclude=["DE OBRA"], mode="contains"
+    ),
     "status_excluded": rules.Terms(
         "status_titulo", exclude=["EM NEGOCIACAO", "CANCELADO"], ignore_accents=True
     ),
@@ -137,7 +139,7 @@ def listed_document_rules(spark: SparkSession, data_dir: str, **options) -> Data
 def range_lookup_phone_rules(
     spark: SparkSession, data_dir: str, amounts: tuple[str, str] = ("0.01", "50000.00"), **options
 ) -> DataFrame:
-    """List the realty's rows with a repeated key, an odd amount, an unknown debtor or a bad phone."""
+    """List the realty's rows with a repeated key, odd amount, unknown debtor or bad phone."""
     run = Run(spark, data_dir, **options)
     ledger = run.table("realty_ledger").withColumn("chave", realty.ledger_key())
     checks = {
@@ -179,5 +181,5 @@ def filter_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         "inclusion": builder.inclusion_chain(blocked, run.day),
         "settlement": builder.settlement_chain(blocked),
     }
-    funnels = {name: rules.funnel(treated, chain, builder.FILTERS) for name, chain in chains.items()}
+    funnels = {name: rules.funnel(treated, chains[name], builder.FILTERS) for name in chains}
     return labelled(funnels, "chain")

@@ -147,7 +147,9 @@ def _fallback_key(preferred: str, groups: Sequence[Sequence[str]]) -> Key:
 
 
 def _custom_key(expression: str | Key) -> Key:
-    return lambda rows: keys.title_key(expression(rows) if callable(expression) else F.expr(expression))
+    if callable(expression):
+        return lambda rows: keys.title_key(expression(rows))
+    return lambda rows: keys.title_key(F.expr(expression))
 
 
 KEYS = {
@@ -247,7 +249,9 @@ def _split_by_value(
 
 def _split_by_list(column: str, source: Mapping) -> Step:
     load = _typed("source", SOURCES, source)
-    return lambda rows, run: segments.portfolio_by_list(rows, load(run), document=column, into="segment")
+    return lambda rows, run: segments.portfolio_by_list(
+        rows, load(run), document=column, into="segment"
+    )
 
 
 def _custom_step(function: Callable[[DataFrame], DataFrame]) -> Step:
@@ -319,7 +323,10 @@ def _run_spec(
             raise SpecError(f"{folder!r} names a folder, so it must be a plain word")
     for action, presence in actions.items():
         require_choice(f"action {action}", presence, PRESENCES)
-    sides = {"creditor": _call("creditor", _side, creditor), "agency": _call("agency", _side, agency)}
+    sides = {
+        "creditor": _call("creditor", _side, creditor),
+        "agency": _call("agency", _side, agency),
+    }
     return RunSpec(name, sides, actions, _call("export", Export, export or {}))
 
 

@@ -71,7 +71,7 @@ def split_by_development(
 def agency_working_sets(
     spark: SparkSession, data_dir: str, min_amount: Decimal = Decimal("0.01"), **options
 ) -> DataFrame:
-    """Cut the agency's builder titles into a set for reconciliation and a narrower one for returns."""
+    """Cut the agency's builder titles into a set to reconcile and a narrower one for returns."""
     run = Run(spark, data_dir, **options)
     live = builder.held_titles(run).where(
         folds_to("status_titulo", *realty.OPEN_STATUSES) & (F.col("valor") > min_amount)
@@ -79,7 +79,8 @@ def agency_working_sets(
     is_open = folds_to("status_titulo", *builder.OPEN_AT_AGENCY)
     for_returns = is_open & matches_any("campanha", [BUILDER.group], "contains")
     with run.output("splits/working_sets") as out:
-        rows = out.store(live.select("chave", "movimentacoes_id", "valor", for_returns.alias("for_returns")))
+        titles = live.select("chave", "movimentacoes_id", "valor", for_returns.alias("for_returns"))
+        rows = out.store(titles)
         out.table("returns_set", rows.where("for_returns"))
     return rows
 

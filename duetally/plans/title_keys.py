@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from duetally.functions.dates import days_overdue, parse_date
 from duetally.functions.keys import HYPHENATED_KEY, column_key, composite_key, title_key
 from duetally.functions.logic import first_label
-from duetally.functions.money import parse_amount
+from duetally.functions.money import or_zero, parse_amount
 from duetally.functions.text import folds_to, is_blank, matches_pattern, or_empty, or_null, trimmed
 from duetally.operators.cleaning import fallback_key
-from duetally.operators.dedupe import first_per_key, last_per_key, repeated_keys, reversed_id
-from duetally.operators.joins import flag_matches, lookup
+from duetally.operators.dedupe import first_per_key, last_per_key, reversed_id, with_copies
+from duetally.operators.joins import flag_matches, lookup, with_key_facts
 from duetally.operators.ordering import with_position
-from duetally.operators.overlap import estimated_overlap, one_sided_keys, overlap
+from duetally.operators.overlap import estimated_overlap, memberships, one_sided_keys, overlap
 from duetally.operators.summaries import labelled
 from duetally.plans import builder, realty
 from duetally.plans.creditors import BUILDER, NOTARY, REALTY, Creditor
@@ -46,8 +46,12 @@ def normalised_keys(
         composite_key(*columns, separator=separator).alias("chave_normal"),
     )
     held = _movements_of(run, BUILDER).where(~is_blank("parcela"))
-    exact = flag_matches(keys, held, "exact_match", "chave", title_key("parcela"))
-    return flag_matches(exact, held, "normal_match", "chave_normal", column_key("parcela"))
+
+    def match(spellings: DataFrame) -> DataFrame:
+        exact = flag_matches(spellings, held, "exact_match", "chave", title_key("parcela"))
+        return flag_matches(exact, held, "normal_match", "chave_normal", column_key("parcela"))
+
+    return with_key_facts(keys, ["chave", "chave_normal"], "row_id", {}, match)
 
 
 def fallback_keys(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -66,7 +70,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str, **options) -> DataF
     faultless = run.table("builder_ledger").where(builder.row_faults().isNull())
     keyed = faultless.withColumn("chave", builder.ledger_key())
     with run.output("keys/duplicates") as out:
-        copies = lookup(keyed, repeated_keys(keyed, "chave"), "chave", "inner").select(
+        copies = with_copies(keyed, "chave", "row_id", how="inner").select(
             "row_id", "chave", "copies", "cpfcnpj_cliente", "valor", "status_titulo"
         )
         rows = out.store(
@@ -134,28 +138,55 @@ def _usable(key: Column) -> Column:
     return F.when(~key.isin("", "-"), key)
 
 
-def _overlap_per_creditor(run: Run, measure: Callable[..., DataFrame]) -> DataFrame:
-    keys = {BUILDER: builder.ledger_key(), REALTY: realty.ledger_key(), NOTARY: title_key("protocolo")}
+def _raw_keys(run: Run) -> dict[int, tuple[DataFrame, DataFrame]]:
+    """Per creditor code, the key of every raw row at the creditor and at the agency, or null."""
+    keys = {
+        BUILDER: builder.ledger_key(),
+        REALTY: realty.ledger_key(),
+        NOTARY: title_key("protocolo"),
+    }
     agency_key = _usable(title_key("parcela"))
-    lines = {
-        creditor.code: measure(
+    return {
+        creditor.code: (
             run.table(f"{creditor.name}_ledger").select(_usable(key)),
             _movements_of(run, creditor).select(agency_key),
-            "creditor",
-            "agency",
         )
         for creditor, key in keys.items()
     }
+
+
+def _overlap_per_creditor(run: Run, measure: Callable[..., DataFrame]) -> DataFrame:
+    lines = {code: measure(*sides, "creditor", "agency") for code, sides in _raw_keys(run).items()}
     return labelled(lines, "cod_credor")
 
 
+def ledger_integrity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Check that each of the six raw ledgers has rows, and count its missing and repeated keys."""
+    keyed, size = F.isnotnull("key"), F.col("size")
+    measures = [
+        or_zero(F.sum(size)).alias("row_count"),
+        or_zero(F.sum(F.when(~keyed, size))).alias("unkeyed_rows"),
+        F.count_if(keyed & (size > 1)).alias("repeated_keys"),
+        or_zero(F.sum(F.when(keyed, size - 1))).alias("surplus_rows"),
+        or_zero(F.max(F.when(keyed, size))).alias("most_copies"),
+    ]
+
+    def profile(sides: tuple[DataFrame, DataFrame]) -> DataFrame:
+        lines = [memberships({"size": keys}).agg(*measures) for keys in sides]
+        return labelled(dict(zip(("creditor", "agency"), lines)), "side")
+
+    ledgers = _raw_keys(Run(spark, data_dir, **options))
+    report = labelled({code: profile(sides) for code, sides in ledgers.items()}, "cod_credor")
+    return report.withColumn("sound", F.expr("row_count > 0 AND unkeyed_rows + surplus_rows = 0"))
+
+
 def key_overlap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Count the keys that each creditor's raw ledger shares with the agency, and those it does not."""
+    """Count the keys that each creditor's raw ledger does and does not share with the agency."""
     return _overlap_per_creditor(Run(spark, data_dir, **options), overlap)
 
 
 def approx_key_overlap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Estimate the key overlap without shuffling keys, to catch a changed key format before a run."""
+    """Estimate the key overlap without shuffling keys, to catch a changed format before a run."""
     return _overlap_per_creditor(Run(spark, data_dir, **options), estimated_overlap)
 
 

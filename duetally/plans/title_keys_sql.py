@@ -5,7 +5,7 @@ from duetally.plans import realty_sql
 from duetally.plans.builder_sql import JUDGED_ROWS, TITLE_KEY, TREATED_ROWS
 
 NORMALISED_KEYS = f"""
-WITH held AS (SELECT parcela AS k FROM agency_titles WHERE cod_credor = 1 AND NOT {blank("parcela")})
+WITH held(k) AS (SELECT parcela FROM agency_titles WHERE cod_credor = 1 AND NOT {blank("parcela")})
 SELECT *, chave IN (SELECT {trim("k")} FROM held) AS exact_match,
     chave_normal IN (SELECT upper({word("k", "-")}) FROM held) AS normal_match
 FROM (
@@ -54,13 +54,29 @@ LEFT JOIN agency_titles a ON a.cod_credor = 1 AND {trim("a.parcela")} = chave
 QUALIFY row_number() OVER (PARTITION BY chave ORDER BY movimentacoes_id) = 1
 """
 
-KEY_OVERLAP = f"""
-WITH entries(cod_credor, k, at_creditor) AS (
+_RAW_KEYS = f"""
     SELECT 1, {TITLE_KEY}, true FROM builder_ledger
     UNION ALL SELECT 2, {realty_sql.TITLE_KEY}, true FROM realty_ledger
     UNION ALL SELECT 3, {key("protocolo")}, true FROM notary_ledger
     UNION ALL SELECT cod_credor, {key("parcela")}, false FROM agency_titles
-    UNION ALL SELECT unnest([1, 2, 3]), '', NULL
+"""
+
+LEDGER_INTEGRITY = f"""
+WITH entries(cod_credor, k, at_creditor) AS ({_RAW_KEYS}), tallies AS (
+    SELECT *, count(*) AS n FROM entries GROUP BY ALL
+    UNION ALL SELECT code, '', unnest([true, false]), 0 FROM range(1, 4) codes(code)
+)
+SELECT cod_credor, if(at_creditor, 'creditor', 'agency') AS side, sum(n)::BIGINT AS row_count,
+    sum(n - copies)::BIGINT AS unkeyed_rows, count(*) FILTER (copies > 1) AS repeated_keys,
+    sum(greatest(copies - 1, 0))::BIGINT AS surplus_rows, max(copies) AS most_copies,
+    unkeyed_rows = 0 AND most_copies = 1 AS sound
+FROM (SELECT *, if(k IN ('', '-'), 0, n) AS copies FROM tallies)
+WHERE cod_credor IN (1, 2, 3) GROUP BY cod_credor, side
+"""
+
+KEY_OVERLAP = f"""
+WITH entries(cod_credor, k, at_creditor) AS (
+    {_RAW_KEYS} UNION ALL SELECT unnest([1, 2, 3]), '', NULL
 )
 SELECT cod_credor, count(*) FILTER (at_creditor) AS creditor_rows,
     count(*) FILTER (NOT at_creditor) AS agency_rows,

@@ -10,22 +10,33 @@ from duetally.functions.text import digits, or_null, tick
 from duetally.operators.overlap import memberships, overlap
 from duetally.operators.rules import Listed
 from duetally.operators.summaries import aliased, as_rows, labelled
-from duetally.plans import builder
-from duetally.plans.agency import builder_titles_stage
+from duetally.plans import builder, realty
+from duetally.plans.agency import builder_titles_stage, realty_titles_stage
+from duetally.plans.common import rejected
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage, published
 
 EXAMPLES = 10
 
 # Per check: the set of keys that it tests, and what flags one, in terms of rows per key and set.
-BUILDER_INVARIANTS = {
+ADDITION_CHECKS = {
     "addition_not_at_creditor": ("added", "listed = 0"),
     "addition_at_agency": ("added", "held > 0"),
     "addition_among_agency_rejects": ("added", "rejected > 0"),
     "eligible_unaccounted": ("eligible", "added = 0 AND held = 0"),
+}
+RETURN_CHECKS = {
     "return_not_at_agency": ("returned", "held = 0"),
     "return_at_creditor": ("returned", "listed > 0"),
 }
+REALTY_CHECKS = {
+    **ADDITION_CHECKS,
+    **RETURN_CHECKS,
+    "return_open_at_creditor": ("returned", "still_open > 0"),
+    "return_also_settled": ("returned", "settled > 0"),
+    "settlement_at_creditor": ("settled", "listed > 0"),
+    "settlement_among_creditor_rejects": ("settled", "refused > 0"),
+}
 
 
 def check_invariants(
@@ -66,17 +77,42 @@ def reconcile_invariants(spark: SparkSession, data_dir: str, **options) -> DataF
         "listed": builder.treated_ledger(run).select("chave"),
         "eligible": builder.eligible_titles(run).select("chave"),
         "held": builder.held_titles(run).select("chave"),
-        "rejected": run.rows(builder_titles_stage).where("motivo IS NOT NULL").select("chave"),
+        "rejected": rejected(run.rows(builder_titles_stage)).select("chave"),
         "added": run.rows(builder.additions_stage).select("parcela"),
         "returned": run.rows(builder.returns_stage).select("parcela"),
     }
     with run.output("verification/builder_invariants") as out:
-        return out.store(check_invariants(out, key_sets, BUILDER_INVARIANTS))
+        return out.store(check_invariants(out, key_sets, ADDITION_CHECKS | RETURN_CHECKS))
+
+
+def realty_invariants(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Verify the realty's additions, returns and settlements against both ledgers and each other.
+
+    Two findings need a person before the files are imported: a title that is both returned and
+    settled, and one that is settled only because its row in the realty's ledger was rejected.
+    """
+    run = Run(spark, data_dir, **options)
+    treated = realty.treated_ledger(run)
+    key_sets = {
+        "listed": treated.select("chave"),
+        "eligible": realty.collectable(treated).select("chave"),
+        "still_open": realty.open_instalments(treated).select("chave"),
+        "refused": rejected(run.rows(realty.treat_stage)).select("chave"),
+        "held": realty.held_titles(run).select("chave"),
+        "rejected": rejected(run.rows(realty_titles_stage)).select("chave"),
+        "added": run.rows(realty.additions_stage).select("parcela"),
+        "returned": run.rows(realty.returns_stage).select("parcela"),
+        "settled": run.rows(realty.settlements_stage).select("numero_doc"),
+    }
+    with run.output("verification/realty_invariants") as out:
+        return out.store(check_invariants(out, key_sets, REALTY_CHECKS))
 
 
-def compare_datasets(current: Mapping[str, DataFrame], legacy: Mapping[str, DataFrame]) -> DataFrame:
+def compare_datasets(
+    current: Mapping[str, DataFrame], legacy: Mapping[str, DataFrame]
+) -> DataFrame:
     """Per dataset of two runs, given as one-column tables of keys: row counts and key overlap."""
-    lines = {name: overlap(keys, legacy[name], "current", "legacy") for name, keys in current.items()}
+    lines = {name: overlap(current[name], legacy[name], "current", "legacy") for name in current}
     return labelled(lines, "dataset").select(
         "dataset",
         "current_rows",
@@ -119,7 +155,7 @@ def run_comparison(
 
 
 def blocklist_incidence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Count each blocked debtor's rows in both raw ledgers and in the additions, which need none."""
+    """Count each blocked debtor's rows in both raw ledgers and, where none may be, in additions."""
     run = Run(spark, data_dir, **options)
     sources = {
         "builder_ledger": run.table("builder_ledger"),
@@ -133,7 +169,7 @@ def blocklist_incidence(spark: SparkSession, data_dir: str, **options) -> DataFr
         sizes = tally.agg(F.struct(*[or_zero(F.sum(name)).alias(name) for name in sources]))
         blocked = tally.where("blocked > 0 AND key IS NOT NULL").withColumn("sizes", sizes.scalar())
         lines = [
-            {"source": F.lit(name), "documento": "key", "hits": name, "source_rows": f"sizes.{name}"}
+            dict(source=F.lit(name), documento="key", hits=name, source_rows=f"sizes.{name}")
             for name in sources
         ]
         return out.store(blocked.select(as_rows(*lines)))

@@ -10,16 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duetally.errors import SpecError
 
-SPLIT_CHAINED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Settings that the jobs' plans count on. A run applies them to whatever session it is given.
+PLAN_SETTINGS = {
+    # Split a hot join partition even if the next join must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Do so in plans that end in a cache too, and already at twice the usual partition's bytes.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Cleaning a wide ledger can generate a method too long for the JVM to compile to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    SPLIT_CHAINED_JOINS: "true",
     # Most joins probe wide rows against narrow keys. Where the measured key partitions are
     # this small, a hash join saves sorting the wide side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A full run generates several hundred classes, and later stages share many with earlier ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression costs more than running a small stage.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,9 +41,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("duetally").config(map=chosen).getOrCreate()
 
 
-def enable_skew_splitting(spark: SparkSession) -> None:
-    """Have Spark split a hot join partition even if the next join must then shuffle again."""
-    spark.conf.set(SPLIT_CHAINED_JOINS, "true")
+def apply_plan_settings(spark: SparkSession) -> None:
+    """Set those of PLAN_SETTINGS that the session's owner has not chosen a value for."""
+    for name, value in PLAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -49,7 +49,7 @@ def read_import_files(
 
 
 def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> None:
-    """Write rows as Parquet with all their columns, in a lote=<value> folder per value of split_by."""
+    """Write rows as Parquet with all columns, in a lote=<value> folder per value of split_by."""
     if split_by is None:
         rows.write.parquet(path)
     else:
@@ -57,8 +57,13 @@ def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> None
         in_folders.write.partitionBy(SEGMENT_FOLDER).parquet(path)
 
 
+def read_written_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read back what write_table wrote, even if that was no row at all."""
+    return spark.read.schema(schema).parquet(path).drop(SEGMENT_FOLDER)
+
+
 def folder_name(segment: str) -> Column:
-    """A segment as a name that any file system takes; an altered name gains a hash to stay apart."""
+    """A segment as a name that any file system takes; a hash keeps altered names apart."""
     value = or_empty(F.col(segment).cast("string"))
     slug = F.substring(F.regexp_replace(unaccented(value), "[^A-Za-z0-9_ -]+", "_"), 1, 80)
     altered = F.concat_ws("-", slug, F.hex(F.xxhash64(value)))

@@ -45,10 +45,9 @@ def stream_drop_treat(spark: SparkSession, data_dir: str, **options) -> DataFram
         rejected.append(batch_id, treated.where("motivo IS NOT NULL"))
 
     feed.drain(feed.rows, handle)
-    return (
-        valid.read()
-        .unionByName(rejected.read())
-        .select("row_id", "filial", "data_base", "chave", "motivo", "cpfcnpj_limpo", "vencimento", "valor")
+    lines = valid.read().unionByName(rejected.read())
+    return lines.select(
+        "row_id", "filial", "data_base", "chave", "motivo", "cpfcnpj_limpo", "vencimento", "valor"
     )
 
 

@@ -25,7 +25,8 @@ QUALIFY row_number() OVER (PARTITION BY chave, data_base ORDER BY received_at, r
 """
 
 STREAM_LEDGER_UPSERT = f"""
-SELECT chave, row_id, filial, data_base, min(data_base) OVER (PARTITION BY chave) AS first_data_base,
+SELECT chave, row_id, filial, data_base,
+    min(data_base) OVER (PARTITION BY chave) AS first_data_base,
     state AS status_titulo, due AS vencimento, money AS valor
 FROM ({KEYED_LINES})
 QUALIFY row_number() OVER (

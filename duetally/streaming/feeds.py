@@ -36,7 +36,8 @@ class Feed:
     def drain(self, rows: DataFrame, handle: Callable[[int, DataFrame], None]) -> None:
         """Hand each micro-batch of the rows, with its id, to the handler until the job ends."""
         writer = rows.writeStream.foreachBatch(lambda batch, batch_id: handle(batch_id, batch))
-        query = writer.trigger(**self._trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        query = writer.trigger(**self._trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -34,13 +34,13 @@ def stream_mail_ingest(
     feed = Feed(spark, data_dir, "mail_files", "mail_ingest", **options)
     deliveries = mailbox.judge_deliveries(feed.rows, min_bytes)
     shapes = _sorted_out(deliveries, treat_lines(mailbox.ledger_records(deliveries)))
-    tables = {n: AppendTable(spark, f"{feed.folder}/{n}", rows.schema) for n, rows in shapes.items()}
+    tables = {n: AppendTable(spark, f"{feed.folder}/{n}", shapes[n].schema) for n in shapes}
 
     def handle(batch_id: int, judged: DataFrame) -> None:
         records = treat_lines(mailbox.ledger_records(judged.persist())).persist()
         try:
             additions = _sorted_out(judged, records).items()
-            concurrently(spark, [partial(tables[n].append, batch_id, rows) for n, rows in additions])
+            concurrently(spark, [partial(tables[n].append, batch_id, new) for n, new in additions])
         finally:
             records.unpersist()
             judged.unpersist()
