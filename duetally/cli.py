@@ -15,11 +15,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from duetally.catalog import jobs
-from duetally.errors import LedgerError, MissingInputError, SpecError, require_choice
+from duetally.errors import LedgerError, MissingInputError, require_choice
 from duetally.plans.configured import configured_run
 from duetally.plans.daily import RUNS, run_creditors
 from duetally.plans.runs import Run
-from duetally.plans.specs import check_spec
+from duetally.plans.specs import read_spec
 from duetally.session import build_session
 from duetally.sinks.versions import VersionedFolder
 from duetally.sources.files import newest_file, read_ledger_files
@@ -107,23 +107,13 @@ def _run_options(spark: SparkSession, given: argparse.Namespace) -> dict:
     }
 
 
-def _read_spec(path: Path) -> dict:
-    try:
-        spec = json.loads(path.read_text(encoding="utf-8"))
-    except (OSError, ValueError) as error:
-        raise SpecError(f"cannot read {path}: {error}") from error
-    check_spec(spec)
-    return spec
-
-
 def _run(given: argparse.Namespace) -> int:
     """run the daily reconciliation of one, several or all creditors"""
     spark = build_session()
-    reuse_outputs = bool(given.stage) or given.skip_extraction
-    run = Run(spark, given.input, reuse_outputs=reuse_outputs, **_run_options(spark, given))
+    run = Run(spark, given.input, **_run_options(spark, given))
     log.info("run %s of %s", run.id, run.day)
-    stages = run_creditors(run, given.creditors or RUNS, given.stage, given.skip_extraction)
-    summary = run.summary(stages).collect()
+    creditors = given.creditors or RUNS
+    summary = run_creditors(run, creditors, given.stage, given.skip_extraction).collect()
     for line in summary:
         print(f"{line.stage}: {line.rows_out} rows, {line.rows_rejected} rejected, {line.total}")
     empty = [line.stage for line in summary if not line.rows_out]
@@ -147,16 +137,16 @@ def _job(given: argparse.Namespace) -> int:
 
 
 def _configured(given: argparse.Namespace) -> int:
-    """run the reconciliation that a JSON specification describes"""
-    spec = _read_spec(given.spec)
+    """run the reconciliation that a JSON or YAML specification describes"""
+    spec = read_spec(given.spec)
     spark = build_session()
     configured_run(spark, given.input, spec, **_run_options(spark, given))
     return SUCCEEDED
 
 
 def _check_spec(given: argparse.Namespace) -> int:
-    """check a JSON specification without starting Spark"""
-    print(f"{_read_spec(given.spec)['name']}: valid")
+    """check a JSON or YAML specification without starting Spark"""
+    print(f"{read_spec(given.spec)['name']}: valid")
     return SUCCEEDED
 
 

@@ -47,6 +47,11 @@ def column_with_words(rows: DataFrame, *alternatives: Iterable[str]) -> str:
     raise MissingInputError(f"no column is named with {wanted}")
 
 
+def phone_columns(rows: DataFrame) -> list[str]:
+    """The columns that are named like a phone, in table order, without their cleaned copies."""
+    return [c for c in rows.columns if re.search("^tel|telefone", c) and not c.endswith("_limpo")]
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     """The names of the string columns, in table order."""
     return [name for name, kind in rows.dtypes if kind == "string"]

@@ -26,7 +26,7 @@ from duetally.functions.text import (
     trimmed,
 )
 from duetally.operators import contacts, rules
-from duetally.operators.columns import retyped
+from duetally.operators.columns import phone_columns, retyped
 from duetally.operators.dedupe import flag_later_copies, repeated_keys
 from duetally.operators.joins import flag_matches, intersect, lookup, minus
 from duetally.operators.segments import litigation_marks, portfolio_by_list, portfolio_by_precedence
@@ -36,7 +36,7 @@ from duetally.plans.common import accepted, as_returns, counts_by, store_treatme
 from duetally.plans.creditors import BUILDER, PORTFOLIOS, SETTLED_STATUS
 from duetally.plans.debtor_lists import LITIGATION
 from duetally.plans.outputs import Output
-from duetally.plans.runs import Run, stage
+from duetally.plans.runs import DailyRun, Run, stage
 from duetally.sinks.layouts import CONTACTS_LAYOUT, RETURNS_LAYOUT, SETTLEMENTS_LAYOUT
 
 OPEN = "EM ABERTO"
@@ -44,7 +44,7 @@ PAID = "BAIXADO"
 OPEN_AT_AGENCY = ("ABERTO", "EM ABERTO")
 COLLECTABLE_KINDS = ("PROSOLUTO", "ITBI", "EVOLUCAO DE OBRA")
 MIN_DAYS_OVERDUE = 90
-PHONE_COLUMNS = ("tel_residencial", "tel_comercial", "tel_celular")
+PREFERRED_PHONES = ("tel_residencial", "tel_comercial", "tel_celular")
 FILTERS = ("status", "kind", "overdue", "blocked")
 REPEATED_KEY = "CHAVE_DUPLICADA"
 
@@ -101,7 +101,7 @@ def treat(ledger: DataFrame, run_day: date) -> DataFrame:
     base_day = stated.select(F.coalesce(parse_date("data_base"), F.lit(run_day))).scalar()
     keyed = ledger.withColumns({"chave": ledger_key(), "motivo": row_faults()})
     marked = flag_later_copies(keyed, "chave", "row_id", "_copy", among=F.isnull("motivo"))
-    phones = {f"{column}_limpo": digits(column) for column in PHONE_COLUMNS}
+    phones = {f"{c}_limpo": digits(c) for c in (*PREFERRED_PHONES, *phone_columns(ledger))}
     cleaned = marked.withColumns(
         {
             "motivo": F.when(F.col("_copy"), REPEATED_KEY).otherwise(F.col("motivo")),
@@ -176,8 +176,9 @@ def find_contacts(additions: DataFrame, treated: DataFrame, note: Column) -> Dat
     debtors = additions.select("cpfcnpj_cliente").distinct()
     debtors = debtors.withColumn("cpfcnpj_limpo", or_null(digits("cpfcnpj_cliente")))
     sources = intersect(treated, debtors, "cpfcnpj_limpo")
+    phones = phone_columns(treated)
     offers = contacts.contact_offers(
-        sources, "cpfcnpj_limpo", "nome_razao_social", PHONE_COLUMNS, ["email"], PHONE_DIGITS
+        sources, "cpfcnpj_limpo", "nome_razao_social", phones, ["email"], PHONE_DIGITS
     )
     known = contacts.distinct_contacts(offers, "cpfcnpj_limpo")
     spelled = lookup(known, debtors, "cpfcnpj_limpo", "inner")
@@ -304,15 +305,12 @@ def hybrid_returns_stage(run: Run, out: Output) -> DataFrame:
     return _returns(run, out, skip=["overdue"])
 
 
-EXTRACTION = (EXTRACTS[BUILDER], LITIGATION[BUILDER])
 TREATMENT = (treat_stage, builder_titles_stage)
-STEPS = (
-    EXTRACTION,
-    TREATMENT,
-    (additions_stage, settlements_stage),
-    (contacts_stage, returns_stage),
+DAILY_RUN = DailyRun(
+    extraction=(EXTRACTS[BUILDER], LITIGATION[BUILDER]),
+    steps=(TREATMENT, (additions_stage, settlements_stage), (contacts_stage, returns_stage)),
+    reported=(*TREATMENT, additions_stage, contacts_stage, settlements_stage, returns_stage),
 )
-SUMMARISED = (*TREATMENT, additions_stage, contacts_stage, settlements_stage, returns_stage)
 
 
 def builder_treat(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -361,11 +359,16 @@ def builder_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return Run(spark, data_dir, **options).publish(returns_stage)
 
 
-def builder_full_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish all the builder's stages and summarise them; ok is false for a stage without rows."""
-    run = Run(spark, data_dir, **options)
-    run.publish_all(*STEPS)
-    return run.summary(SUMMARISED).withColumn("ok", F.col("rows_out") > 0)
+def builder_full_run(
+    spark: SparkSession,
+    data_dir: str,
+    only: str | None = None,
+    skip_extraction: bool = False,
+    **options,
+) -> DataFrame:
+    """Publish the builder's stages and summarise them; ok is false for a stage without rows."""
+    summary = DAILY_RUN.publish(Run(spark, data_dir, **options), only, skip_extraction)
+    return summary.withColumn("ok", F.col("rows_out") > 0)
 
 
 def builder_two_version_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -160,7 +160,7 @@ def configured_treat(
 ) -> DataFrame:
     """Clean a ledger by the declared roles of its columns, keeping the first row of each key."""
     described = ColumnRoles(**roles)
-    ledger = without_empty_rows(Run(spark, data_dir, **options).table(table))
+    ledger = without_empty_rows(Run(spark, data_dir, **options).delivered(table))
     cleaned = clean(ledger.withColumn("chave", composite_key(*key)), described)
     shown = [column for column in described.columns if column in cleaned.columns]
     return first_per_key(cleaned.select("chave", "row_id", *shown), ["chave"], ["row_id"])

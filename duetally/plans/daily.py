@@ -14,12 +14,12 @@ from duetally.operators.dedupe import repeated_keys
 from duetally.operators.summaries import stacked
 from duetally.plans import builder, notary, realty
 from duetally.plans.outputs import stored_rows
-from duetally.plans.runs import Run, Stage
+from duetally.plans.runs import Run
 from duetally.session import concurrently
 from duetally.sinks.layouts import RETURNS_LAYOUT
 from duetally.sinks.writers import read_import_files
 
-RUNS = {"builder": builder, "realty": realty, "notary": notary}
+RUNS = {"builder": builder.DAILY_RUN, "realty": realty.DAILY_RUN, "notary": notary.DAILY_RUN}
 
 # Per creditor and action: its stage, the SQL expression of a row's segment, and its amount.
 ACTIONS = {
@@ -42,23 +42,16 @@ MIRROR_FOLDER = "builder/agency_ledger"
 
 def run_creditors(
     run: Run, creditors: Collection[str], only: str | None = None, skip_extraction: bool = False
-) -> list[Stage]:
-    """Publish the creditors' daily runs side by side, and return the stages to report on.
+) -> DataFrame:
+    """Publish the creditors' daily runs side by side and summarise their stages.
 
-    A creditor whose run fails does not stop the others. `only` names a single stage to run.
+    A creditor whose run fails does not keep the others from being published.
     """
     for name in creditors:
         require_choice("a creditor", name, RUNS)
-    plans = [RUNS[name] for name in dict.fromkeys(creditors)]
-    stages = [stage for plan in plans for step in plan.STEPS for stage in step]
-    if only:
-        require_choice("a stage", only, dict.fromkeys(stage.name for stage in stages))
-        chosen = [stage for stage in stages if stage.name == only]
-        run.publish_all(chosen)
-        return chosen
-    steps = [[s for s in p.STEPS if not (skip_extraction and s is p.EXTRACTION)] for p in plans]
-    concurrently(run.spark, [partial(run.publish_all, *own_steps) for own_steps in steps])
-    return [stage for plan in plans for stage in plan.SUMMARISED]
+    chosen = [daily for name, daily in RUNS.items() if name in creditors]
+    actions = [partial(daily.publish, run, only, skip_extraction) for daily in chosen]
+    return stacked(concurrently(run.spark, actions))
 
 
 def all_creditors_run(

@@ -13,6 +13,7 @@ from duetally.plans.agency import CANCELLED
 from duetally.plans.creditors import BUILDER, REALTY, Creditor
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage
+from duetally.sources.files import read_document_sheets
 
 LITIGATION_CAMPAIGN = 4
 LITIGANTS = (BUILDER, REALTY)
@@ -90,15 +91,23 @@ def litigation_list(
 
 
 def blocklist_union(
-    spark: SparkSession, data_dir: str, inline: Sequence[str] = ALWAYS_BLOCKED, **options
+    spark: SparkSession,
+    data_dir: str,
+    inline: Sequence[str] = ALWAYS_BLOCKED,
+    folder: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Unite the blocked documents of an inline list, the hand-kept sheets and cancelled titles."""
+    """Unite the blocked documents of an inline list, the hand-kept sheets and cancelled titles.
+
+    The sheets are the blocked_docs table, or the CSV files under `folder` if one is given.
+    """
     run = Run(spark, data_dir, **options)
+    sheets = read_document_sheets(spark, folder) if folder else run.table("blocked_docs")
     cancelled = run.table("agency_titles").where(F.col("cod_status") == CANCELLED)
     return united_documents(
         {
             "inline": spark.tvf.explode(F.lit(list(inline)).cast("array<string>")),
-            "sheets": run.table("blocked_docs").select("documento"),
+            "sheets": sheets.select("documento"),
             "query": cancelled.select("cpfcnpj_cliente"),
         }
     )

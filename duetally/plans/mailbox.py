@@ -1,25 +1,20 @@
-"""Jobs on mail attachments: gate and ingest mailed ledgers, and look inside stored archives.
+"""Gate and ingest the ledgers that the builder sends by mail.
 
 Each job reads the mail_files table, or the files under `folder` if one is given.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.functions.dates import subject_date
-from duetally.functions.logic import first_label, holds
+from duetally.functions.logic import first_label
 from duetally.functions.money import or_zero, parse_amount, total
-from duetally.functions.text import digits, or_empty, or_null, single_spaced, trimmed
-from duetally.operators import contacts
+from duetally.functions.text import or_null, trimmed
 from duetally.operators.joins import intersect
-from duetally.operators.rules import Listed
-from duetally.plans import builder, notary_files
 from duetally.plans.common import counts_by
-from duetally.plans.creditors import PORTFOLIOS
 from duetally.plans.runs import Run
-from duetally.sinks.layouts import CONTACTS_LAYOUT
 from duetally.sources import archives
 from duetally.sources.files import read_folder
 from duetally.sources.tables import COLUMN_SYNONYMS
@@ -80,7 +75,8 @@ def ledger_records(judged: DataFrame) -> DataFrame:
     return records.where("record_no IS NOT NULL").select("attachment_id", "record_no", *values)
 
 
-def _attachments(run: Run, folder: str | None) -> DataFrame:
+def attachments(run: Run, folder: str | None) -> DataFrame:
+    """The files under the folder, or without one the run's mail_files table."""
     return read_folder(run.spark, folder) if folder else run.table("mail_files")
 
 
@@ -97,7 +93,7 @@ def delivery_gate(
     """
     run = Run(spark, data_dir, **options)
     with run.output("mailbox/delivery_gate") as out:
-        judged = judge_deliveries(_attachments(run, folder), min_bytes)
+        judged = judge_deliveries(attachments(run, folder), min_bytes)
         snapshot_date = subject_date("subject").alias("snapshot_date")
         rows = out.store(judged.select(*REFUSAL_COLUMNS, snapshot_date))
         out.export("refused", rows.where("verdict != 'ok'"))
@@ -115,7 +111,7 @@ def mailed_ledger_ingest(
     """Read ledgers with differing headers into one table, setting the refused files aside."""
     run = Run(spark, data_dir, **options)
     with run.output("mailbox/ledgers") as out:
-        judged = out.cached(judge_deliveries(_attachments(run, folder), min_bytes))
+        judged = out.cached(judge_deliveries(attachments(run, folder), min_bytes))
         rows = out.store(ledger_records(judged))
         out.table("refused", judged.where("verdict != 'ok'").select(*REFUSAL_COLUMNS, "content"))
     return rows
@@ -136,7 +132,7 @@ def latest_delivery(
     run = Run(spark, data_dir, **options)
     since = F.lit(run.day - timedelta(days_back)).cast("timestamp_ntz")
     recent = (
-        mailed_ledgers(_attachments(run, folder))
+        mailed_ledgers(attachments(run, folder))
         .where(F.col("received_at") >= since)
         .withColumn("sender", F.lower(trimmed("sender")))
     )
@@ -149,166 +145,3 @@ def latest_delivery(
         .groupBy(shown)
         .agg(F.count("record_no").alias("records"), total(parse_amount("valor")).alias("total"))
     )
-
-
-def _import_batches(files: DataFrame) -> DataFrame:
-    return archives.with_members(archives.files_named(files, "inclusao_", ".zip"))
-
-
-def batch_records(batches: DataFrame) -> DataFrame:
-    """The rows of every readable CSV member of import batches, with the portfolio in its name."""
-    headers = {"cpfcnpj_cliente": ["CPFCNPJ CLIENTE"], "parcela": ["PARCELA"], "valor": ["VALOR"]}
-    picks = F.transform(
-        F.filter(archives.csv_members(), lambda m: m["header"].isNotNull()),
-        lambda m: archives.pick(m, archives.positions_by_name(m["header"], headers.values())),
-    )
-    name = F.lower("member")
-    in_court = name.contains("judicial") & ~name.contains("extrajudicial")
-    records = archives.read_records(batches, picks, ["attachment_id"], list(headers))
-    return records.where("record_no IS NOT NULL").select(
-        "attachment_id",
-        "member",
-        "record_no",
-        first_label({"judicial": in_court}, "extrajudicial").alias("carteira"),
-        or_empty("cpfcnpj_cliente").alias("cpfcnpj_cliente"),
-        or_empty("parcela").alias("parcela"),
-        parse_amount("valor").alias("valor"),
-    )
-
-
-def archive_portfolio_read(
-    spark: SparkSession, data_dir: str, folder: str | None = None, **options
-) -> DataFrame:
-    """Read archived import batches back by portfolio, and report the archives that are damaged."""
-    run = Run(spark, data_dir, **options)
-    problem = first_label(
-        {
-            "broken_archive": F.isnull("members"),
-            "member_not_utf8": F.exists(archives.csv_members(), lambda m: m["header"].isNull()),
-        }
-    )
-    with run.output("mailbox/import_batches") as out:
-        batches = out.cached(_import_batches(_attachments(run, folder)))
-        rows = out.store(batch_records(batches))
-        problems = batches.select("attachment_id", "file_name", problem.alias("problem"))
-        out.export("unreadable", problems.where("problem IS NOT NULL"))
-        out.record(rows, **counts_by("carteira", PORTFOLIOS))
-    return rows
-
-
-def archived_batch_contacts(
-    spark: SparkSession, data_dir: str, folder: str | None = None, **options
-) -> DataFrame:
-    """Refresh, from the builder's current ledger, the contacts of debtors in archived batches."""
-    run = Run(spark, data_dir, **options)
-    imported = batch_records(_import_batches(_attachments(run, folder)))
-    note = builder.ledger_label(run.rows(builder.treat_stage))
-    with run.output("mailbox/batch_contacts") as out:
-        debtors = imported.select(trimmed("cpfcnpj_cliente").alias("cpfcnpj_cliente")).distinct()
-        found = builder.find_contacts(out.cached(debtors), builder.treated_ledger(run), note)
-        rows = out.store(found)
-        out.export("import", contacts.phones_first(rows), CONTACTS_LAYOUT)
-        out.record(rows, **contacts.contact_counts())
-    return rows
-
-
-def notary_archives(files: DataFrame, keyword: str = "cartorio") -> DataFrame:
-    """The notary's archives with their `chosen` member: .txt before .csv, then by the keyword."""
-
-    def ranked(member: Column) -> Column:
-        name = F.lower(member["member"])
-        return F.struct(
-            name.endswith(".csv").alias("is_csv"),
-            (~name.contains(keyword)).alias("lacks_keyword"),
-            name.alias("name"),
-            member.alias("chosen"),
-        )
-
-    candidates = F.filter("members", lambda m: archives.has_extension(m["member"], ".txt", ".csv"))
-    listed = archives.with_members(archives.files_named(files, "cobranca_", ".zip"))
-    return listed.withColumn("chosen", F.array_min(F.transform(candidates, ranked))["chosen"])
-
-
-def archive_member_choice(
-    spark: SparkSession, data_dir: str, folder: str | None = None, **options
-) -> DataFrame:
-    """Choose the data file in each notary archive and count its records, null if unreadable."""
-    run = Run(spark, data_dir, **options)
-    described = notary_archives(_attachments(run, folder)).withColumns(
-        {"name": F.col("chosen.member"), "readable": F.isnotnull("chosen.header")}
-    )
-    picks = F.when(F.col("readable"), F.array(archives.pick(F.col("chosen"))))
-    carried = ["attachment_id", "name", "readable"]
-    return (
-        archives.read_records(described, picks, carried)
-        .groupBy(carried)
-        .agg(F.when(F.col("readable"), F.count("record_no")).alias("records"))
-        .select("attachment_id", F.col("name").alias("member"), "records")
-    )
-
-
-def notary_archive_ledger(
-    spark: SparkSession, data_dir: str, folder: str | None = None, **options
-) -> DataFrame:
-    """Read the data file of each notary archive into ledger rows dated by the mail's subject.
-
-    Archives without a date, or without a readable ';'-separated file of protests, are reported.
-    """
-    run = Run(spark, data_dir, **options)
-    chosen, positions = F.col("chosen"), F.col("positions")
-    spellings = [[name.upper()] for name in notary_files.FIELDS]
-    problems = {"no_protests": ~holds(F.get(positions, 0) > 0), "no_date": F.isnull("dataextracao")}
-    judged = (
-        notary_archives(_attachments(run, folder))
-        .withColumn("dataextracao", subject_date("subject"))
-        .withColumn("positions", archives.positions_by_name(chosen["header"], spellings))
-        .withColumn("problem", first_label(problems))
-    )
-    with run.output("mailbox/notary_ledgers") as out:
-        usable = out.cached(judged).where("problem IS NULL")
-        picks = F.array(archives.pick(chosen, positions))
-        carried = ["attachment_id", "dataextracao"]
-        records = archives.read_records(usable, picks, carried, notary_files.FIELDS)
-        fields = {name: single_spaced(or_empty(name)) for name in notary_files.FIELDS}
-        protests = records.withColumns(fields).where("protocolo != ''").drop("member")
-        refused = judged.where("problem IS NOT NULL").select("attachment_id", "subject", "problem")
-        out.export("refused", refused)
-        return out.store(notary_files.standardise(notary_files.recover_stray_values(protests)))
-
-
-def _document_position(header: Column) -> Column:
-    names = F.transform(header, lambda h: F.regexp_replace(F.upper(h), r"[^\p{L}\p{N}]+", ""))
-    debtors = archives.position_of(names, lambda name: name.rlike("^CPFCNPJ|CPFCNPJCLIENTE"))
-    anyones = archives.position_of(names, lambda name: name.contains("CPF"))
-    return F.when(debtors > 0, debtors).otherwise(anyones)
-
-
-def archive_blocklist_scan(
-    spark: SparkSession, data_dir: str, folder: str | None = None, **options
-) -> DataFrame:
-    """Count, per stored attachment with a document column, the records of blocked debtors."""
-    run = Run(spark, data_dir, **options)
-    files = archives.files_named(_attachments(run, folder), "", ".zip", ".csv")
-    located = F.transform(
-        archives.csv_members(), lambda m: archives.pick(m, F.array(_document_position(m["header"])))
-    )
-    scannable = (
-        archives.with_members(files)
-        .withColumn("picks", F.filter(located, lambda pick: pick["positions"][0] > 0))
-        .where(F.size("picks") > 0)
-    )
-    per_debtor = (
-        archives.read_records(scannable, F.col("picks"), ["attachment_id"], ["document"])
-        .groupBy("attachment_id", digits("document").alias("document"))
-        .agg(F.count("record_no").alias("records"))
-    )
-    is_blocked = Listed("document", run.table("blocked_docs"), mode="include")
-    return (
-        is_blocked.judge(per_debtor, "blocked")
-        .groupBy("attachment_id")
-        .agg(
-            F.sum("records").alias("records"),
-            F.sum(F.when(F.col("blocked"), F.col("records")).otherwise(0)).alias("blocked_records"),
-            F.count_if("blocked").alias("blocked_debtors"),
-        )
-    )

@@ -27,10 +27,10 @@ from duetally.operators.dedupe import last_per_key, reversed_id, with_copies
 from duetally.operators.joins import fan_out, flag_matches, minus, with_key_facts
 from duetally.operators.summaries import first_value
 from duetally.plans.agency import EARLIEST_PLAUSIBLE_DAY, EXTRACTS, notary_titles_stage
-from duetally.plans.common import accepted, counts_by, store_treatment
+from duetally.plans.common import accepted, counts_by, rejected, store_treatment
 from duetally.plans.creditors import NOTARY, SETTLED_STATUS
 from duetally.plans.outputs import Output
-from duetally.plans.runs import Run, stage
+from duetally.plans.runs import DailyRun, Run, stage
 from duetally.sinks.layouts import SETTLEMENTS_LAYOUT
 
 RECENT_CAMPAIGN, REOPENED_CAMPAIGN, OLD_CAMPAIGN = "Campanha 58", "Campanha 78", "Campanha 94"
@@ -256,16 +256,18 @@ def settlements_stage(run: Run, out: Output) -> DataFrame:
     out.require_absent(keys, treated.select("chave"), "settlements are still at the notary")
     out.require_none(undated.select("numero_doc"), "the ledger has no extraction date to settle on")
     out.export("import", accepted(rows), SETTLEMENTS_LAYOUT)
-    out.export("to_check", rows.where("motivo IS NOT NULL"))
+    out.export("to_check", rejected(rows))
     out.record(rows, rows_out=F.count_if(F.isnull("motivo")), to_check=F.count("motivo"))
     return rows
 
 
-EXTRACTION = (EXTRACTS[NOTARY], costs_stage)
 TREATMENT = (notary_titles_stage, treat_stage)
 ACTIONS = (additions_stage, codebtors_stage, settlements_stage)
-STEPS = (EXTRACTION, TREATMENT, ACTIONS)
-SUMMARISED = (costs_stage, *TREATMENT, *ACTIONS)
+DAILY_RUN = DailyRun(
+    extraction=(EXTRACTS[NOTARY], costs_stage),
+    steps=(TREATMENT, ACTIONS),
+    reported=(costs_stage, *TREATMENT, *ACTIONS),
+)
 
 
 def notary_costs_extract(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -306,8 +308,12 @@ def notary_settlements(spark: SparkSession, data_dir: str, **options) -> DataFra
     return Run(spark, data_dir, **options).publish(settlements_stage)
 
 
-def notary_full_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish all the notary's stages and summarise them."""
-    run = Run(spark, data_dir, **options)
-    run.publish_all(*STEPS)
-    return run.summary(SUMMARISED)
+def notary_full_run(
+    spark: SparkSession,
+    data_dir: str,
+    only: str | None = None,
+    skip_extraction: bool = False,
+    **options,
+) -> DataFrame:
+    """Publish the notary's stages, from paid fees to settlements, and summarise them."""
+    return DAILY_RUN.publish(Run(spark, data_dir, **options), only, skip_extraction)

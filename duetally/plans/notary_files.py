@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duetally.functions.dates import subject_date
 from duetally.functions.logic import first_label
 from duetally.functions.text import digits, is_blank, matches_pattern, single_spaced
-from duetally.plans.common import accepted
+from duetally.plans.common import accepted, rejected
 from duetally.plans.runs import Run
 from duetally.sources.text_lines import with_fields
 
@@ -25,6 +25,7 @@ FIELD_NAMES = (
 )
 FIELDS = tuple(name.lower() for name in FIELD_NAMES)
 LEDGER_LAYOUT = {name: name.lower() for name in (*FIELD_NAMES, "DataExtracao")}
+REJECTS_LAYOUT = {name: name for name in ("motivo", "file_id", "line_no", "line_text")}
 
 # What a value looks like when it has slid out of its own field into the last one.
 STRAY_VALUES = {
@@ -84,6 +85,13 @@ def standardise(parsed: DataFrame) -> DataFrame:
     )
 
 
+def as_ledger(parsed: DataFrame) -> DataFrame:
+    """The good lines whose mail subject has a date, repaired and dated on that day."""
+    dated = accepted(parsed).withColumn("dataextracao", subject_date("subject"))
+    ledger = standardise(recover_stray_values(dated.where("dataextracao IS NOT NULL")))
+    return ledger.select("file_id", "line_no", *FIELDS, "dataextracao")
+
+
 def notary_text_parse(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Split fixed-width or ';'-separated notary files into fields, keeping bad lines for review."""
     run = Run(spark, data_dir, **options)
@@ -92,8 +100,7 @@ def notary_text_parse(spark: SparkSession, data_dir: str, **options) -> DataFram
         parsed = parse_lines(lines.drop("subject"))
         rejected_text = F.when(F.isnotnull("motivo"), F.col("line_text"))
         rows = out.store(parsed.withColumn("line_text", rejected_text))
-        rejected = rows.where("motivo IS NOT NULL")
-        out.export("rejected", rejected.select("motivo", "file_id", "line_no", "line_text"))
+        out.export("rejected", rejected(rows), REJECTS_LAYOUT)
         out.record(lines, lines_read=F.count("*"))
         out.record(rows, lines_parsed=F.count("protocolo"), lines_ignored=F.count("motivo"))
     return rows.select("file_id", "line_no", "motivo", *FIELDS)
@@ -107,9 +114,7 @@ def notary_extract(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     run = Run(spark, data_dir, **options)
     lines = run.table("notary_lines")
     with run.output("notary/extract") as out:
-        parsed = accepted(parse_lines(lines)).withColumn("dataextracao", subject_date("subject"))
-        ledger = standardise(recover_stray_values(parsed.where("dataextracao IS NOT NULL")))
-        rows = out.store(ledger.select("file_id", "line_no", *FIELDS, "dataextracao"))
+        rows = out.store(as_ledger(parse_lines(lines)))
         files = lines.groupBy("file_id", "subject").agg(F.count("*").alias("lines"))
         out.export("refused_files", files.where(subject_date("subject").isNull()))
         out.export("ledger", rows, LEDGER_LAYOUT)

@@ -30,7 +30,7 @@ from duetally.plans.common import accepted, as_returns, counts_by, store_treatme
 from duetally.plans.creditors import PORTFOLIOS, REALTY, SETTLED_STATUS
 from duetally.plans.debtor_lists import LITIGATION
 from duetally.plans.outputs import Output
-from duetally.plans.runs import Run, stage
+from duetally.plans.runs import DailyRun, Run, stage
 from duetally.sinks.layouts import CONTACTS_LAYOUT, RETURNS_LAYOUT
 from duetally.sources import paged_json
 
@@ -281,11 +281,13 @@ def contacts_stage(run: Run, out: Output) -> DataFrame:
     return rows
 
 
-EXTRACTION = (EXTRACTS[REALTY], LITIGATION[REALTY], payments_stage, agreements_stage)
 TREATMENT = (treat_stage, realty_titles_stage)
 ACTIONS = (additions_stage, settlements_stage, returns_stage)
-STEPS = (EXTRACTION, TREATMENT, ACTIONS, (contacts_stage,))
-SUMMARISED = (payments_stage, agreements_stage, *TREATMENT, *ACTIONS, contacts_stage)
+DAILY_RUN = DailyRun(
+    extraction=(EXTRACTS[REALTY], LITIGATION[REALTY], payments_stage, agreements_stage),
+    steps=(TREATMENT, ACTIONS, (contacts_stage,)),
+    reported=(payments_stage, agreements_stage, *TREATMENT, *ACTIONS, contacts_stage),
+)
 
 
 def realty_api_extract(
@@ -363,8 +365,12 @@ def realty_contacts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return Run(spark, data_dir, **options).publish(contacts_stage)
 
 
-def realty_full_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish all the realty's stages and summarise them."""
-    run = Run(spark, data_dir, **options)
-    run.publish_all(*STEPS)
-    return run.summary(SUMMARISED)
+def realty_full_run(
+    spark: SparkSession,
+    data_dir: str,
+    only: str | None = None,
+    skip_extraction: bool = False,
+    **options,
+) -> DataFrame:
+    """Publish the realty's stages, from extraction to contacts, and summarise them."""
+    return DAILY_RUN.publish(Run(spark, data_dir, **options), only, skip_extraction)

@@ -2,16 +2,17 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetally.errors import MissingInputError, StageFailedError
+from duetally.errors import MissingInputError, StageFailedError, require_choice
 from duetally.functions.money import TOTAL, total
 from duetally.operators.summaries import labelled
 from duetally.plans.outputs import Output, stored_rows
@@ -78,21 +79,25 @@ class Run:
         self.output_dir = str(output_dir or scratch_folder(spark))
         self.day = run_day
         self.id = run_id or uuid.uuid4().hex
-        self._reuse_outputs = reuse_outputs
-        self._tables = {name: conform(rows, name) for name, rows in (tables or {}).items()}
+        self.reuse_outputs = reuse_outputs
+        self._tables = dict(tables or {})
         self._results: dict[str, DataFrame] = {}
 
-    def table(self, name: str) -> DataFrame:
-        """An input table, checked against its schema."""
+    def delivered(self, name: str) -> DataFrame:
+        """An input table with just the columns that it came with."""
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
+    def table(self, name: str) -> DataFrame:
+        """An input table in its declared schema. Fails if a required column is missing."""
+        return conform(self.delivered(name), name)
+
     def rows(self, stage: Stage) -> DataFrame:
         """A stage's result: what it published, or else a lazy plan that writes nothing."""
         if stage.folder not in self._results:
             version = self.latest(stage.folder)
-            if version and (self._reuse_outputs or self._is_own(version)):
+            if version and (self.reuse_outputs or self._is_own(version)):
                 log.info("reading %s, published for %s", version.folder, version.facts["run_day"])
                 self._results[stage.folder] = stored_rows(self.spark, version)
             else:
@@ -131,6 +136,9 @@ class Run:
         try:
             yield out
             out.finish()
+        except Exception as error:
+            versions.abandon(version, run_id=self.id, run_day=self.day, error=error)
+            raise
         finally:
             out.release()
         schema = out.schema.toDDL() if out.schema else None
@@ -161,3 +169,30 @@ class Run:
 
     def _is_own(self, version: Version) -> bool:
         return (version.facts["run_id"], version.facts["run_day"]) == (self.id, str(self.day))
+
+
+@dataclass(frozen=True)
+class DailyRun:
+    """A creditor's stages: those that extract, the steps after them, and those to report on."""
+
+    extraction: Sequence[Stage]
+    steps: Sequence[Sequence[Stage]]
+    reported: Sequence[Stage]
+
+    def publish(
+        self, run: Run, only: str | None = None, skip_extraction: bool = False
+    ) -> DataFrame:
+        """Publish the stages in order and summarise them.
+
+        `only` names a single stage to run. With it or skip_extraction, the stages left out are
+        read from their latest published version.
+        """
+        if only or skip_extraction:
+            run.reuse_outputs = True
+        if only:
+            stages = {stage.name: stage for stage in chain(self.extraction, *self.steps)}
+            require_choice("a stage", only, stages)
+            run.publish(stages[only])
+            return run.summary([stages[only]])
+        run.publish_all(() if skip_extraction else self.extraction, *self.steps)
+        return run.summary(self.reported)

@@ -39,7 +39,7 @@ def required_field_check(
 ) -> DataFrame:
     """Name the required fields that are blank on each row of the builder's ledger."""
     run = Run(spark, data_dir, **options)
-    ledger = run.table("builder_ledger")
+    ledger = run.delivered("builder_ledger")
     missing = all_labels(rules.Required(columns).blanks(ledger), ",")
     with run.output("screening/required_fields") as out:
         rows = out.store(ledger.select("row_id", missing.alias("missing")))

@@ -14,9 +14,11 @@ A side has a source, a key, and lists of validators and stages. Each of these is
 then the validators and then the stages run in the order listed.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,11 @@ from duetally.sources.database import read_database
 from duetally.sources.files import newest_file, read_ledger_files
 from duetally.sources.unpacking import Dialect
 
+try:
+    import yaml
+except ImportError:
+    yaml = None
+
 Source = Callable[[Run], DataFrame]
 Key = Callable[[DataFrame], Column]
 Validator = Callable[[Run], rules.Rule]
@@ -80,7 +87,7 @@ def _day(value: date | str | None) -> date | None:
 
 
 def _table_source(name: str) -> Source:
-    return lambda run: run.table(name)
+    return lambda run: run.delivered(name)
 
 
 def _agency_source(creditor: str, due_from: str | None = None, due_to: str | None = None) -> Source:
@@ -333,3 +340,17 @@ def _run_spec(
 def check_spec(spec: Mapping) -> RunSpec:
     """Check a specification without Spark. A misspelt key is an error, never ignored."""
     return _call("specification", _run_spec, spec)
+
+
+def read_spec(path: Path) -> Mapping:
+    """Load and check a specification file: JSON, or YAML if PyYAML is installed."""
+    is_json = path.suffix.lower() == ".json"
+    if yaml is None and not is_json:
+        raise SpecError(f"reading {path} needs PyYAML; a .json file does not")
+    try:
+        text = path.read_text(encoding="utf-8")
+        spec = json.loads(text) if is_json else yaml.safe_load(text)
+    except Exception as error:
+        raise SpecError(f"cannot read {path}: {error}") from error
+    check_spec(spec)
+    return spec

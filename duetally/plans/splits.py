@@ -78,11 +78,13 @@ def agency_working_sets(
     )
     is_open = folds_to("status_titulo", *builder.OPEN_AT_AGENCY)
     for_returns = is_open & matches_any("campanha", [BUILDER.group], "contains")
+    titles = live.select(
+        "movimentacoes_id", "campanha", *builder.TITLE_COLUMNS, for_returns.alias("for_returns")
+    )
     with run.output("splits/working_sets") as out:
-        titles = live.select("chave", "movimentacoes_id", "valor", for_returns.alias("for_returns"))
         rows = out.store(titles)
         out.table("returns_set", rows.where("for_returns"))
-    return rows
+    return rows.select("chave", "movimentacoes_id", "valor", "for_returns")
 
 
 def portfolio_precedence(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -57,9 +57,10 @@ def normalised_keys(
 def fallback_keys(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Key each ledger by the best columns that it has, and count its rows per key."""
     run = Run(spark, data_dir, **options)
+    ledgers = {name: run.delivered(name) for name in KEY_CHOICES}
     keys = {
-        name: run.table(name).select(fallback_key(run.table(name), *choice).alias("chave"))
-        for name, choice in KEY_CHOICES.items()
+        name: ledger.select(fallback_key(ledger, *KEY_CHOICES[name]).alias("chave"))
+        for name, ledger in ledgers.items()
     }
     return labelled(keys, "source").groupBy("source", "chave").agg(F.count("*").alias("row_count"))
 

@@ -7,8 +7,11 @@ force, and a rerun replaces it without deleting anything.
 
 import json
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from duetally.filesystem import FileSystem
@@ -55,5 +58,13 @@ class VersionedFolder:
     def commit(self, version: Version, **facts) -> None:
         """Put a fully written version in force. Fails if another writer took its number."""
         manifest = {"folder": version.folder.rpartition("/")[2], **facts}
-        text = json.dumps(manifest, indent=2, default=str, ensure_ascii=False)
-        self._files.create_text(self._commits, f"{version.number:010d}.json", text)
+        self._files.create_text(self._commits, f"{version.number:010d}.json", _json(manifest))
+
+    def abandon(self, version: Version, **facts) -> None:
+        """Leave a note on why a version was never committed, if the file system still allows."""
+        with suppress(Py4JError, PySparkException):
+            self._files.create_text(version.folder, "_FAILED.json", _json(facts))
+
+
+def _json(facts: dict) -> str:
+    return json.dumps(facts, indent=2, default=str, ensure_ascii=False)

@@ -118,3 +118,13 @@ def read_records(
     records = picked.mapInArrow(partial(unpacking.record_batches, dialect=dialect), schema)
     values = [F.get("fields", index).alias(name) for index, name in enumerate(fields)]
     return records.select(*carry, "member", "record_no", *values)
+
+
+def read_lines(
+    files: DataFrame, member: Column, carry: Sequence[str], dialect: Dialect = STANDARD_DIALECT
+) -> DataFrame:
+    """The unsplit lines of one member per file: carried columns, line_no from 1, and line_text."""
+    whole_lines = F.array(pick(member, F.lit(None).cast("array<int>")))
+    lines = read_records(files, whole_lines, carry, ["line_text"], dialect)
+    numbered = lines.withColumnRenamed("record_no", "line_no").drop("member")
+    return numbered.where("line_no IS NOT NULL")

@@ -39,13 +39,34 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def newest_file(spark: SparkSession, pattern: str) -> str:
     """The path of the most recently changed file under a folder or glob pattern."""
-    newest = F.max_by("path", F.struct("received_at", "path"))
-    path = read_folder(spark, pattern).agg(newest).first()[0]
+    return _newest(read_folder(spark, pattern), pattern)
+
+
+def _newest(files: DataFrame, pattern: str) -> str:
+    path = files.agg(F.max_by("path", F.struct("received_at", "path"))).first()[0]
     if path is None:
         raise MissingInputError(f"no file matches {pattern}")
     return path
 
 
+def read_document_sheets(
+    spark: SparkSession, path: str, dialect: Dialect = STANDARD_DIALECT
+) -> DataFrame:
+    """The documents in a folder of hand-kept CSV sheets, as arquivo and documento.
+
+    Each sheet has its own header. Its first column that is named like a document is read, and a
+    sheet without one fails the read, since skipping it would unblock its debtors.
+    """
+    sheets = archives.files_named(read_folder(spark, path), "", ".csv")
+    files = archives.with_members(sheets, dialect)
+    sheet = F.get("members", 0)
+    at = archives.position_of(sheet["header"], lambda name: name.rlike("(?i)CPF|CNPJ|DOCUMENTO"))
+    unreadable = F.raise_error(F.concat(F.lit("no readable document column in "), "path"))
+    picks = F.array(archives.pick(sheet, F.array(F.when(at > 0, at).otherwise(unreadable))))
+    records = archives.read_records(files, picks, ["file_name"], ["documento"], dialect)
+    return records.where("record_no IS NOT NULL").selectExpr("file_name AS arquivo", "documento")
+
+
 def read_ledger_files(
     spark: SparkSession, path: str, dialect: Dialect = STANDARD_DIALECT, multiline: bool = True
 ) -> DataFrame:
@@ -76,16 +97,13 @@ def read_ledger_files(
 
 
 def _read_archives(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """Each archive's first CSV member, in the columns of the first archive; fails on a bad one."""
+    """Each archive's first CSV member, in the newest archive's columns; fails on a bad one."""
     files = archives.files_named(read_folder(spark, path), "", ".zip")
     ledger = F.get(archives.csv_members(), 0)
     unreadable = F.raise_error(F.concat(F.lit("no readable CSV member in "), "path"))
     header = F.coalesce(ledger["header"], unreadable)
-    sample = archives.with_members(files.limit(1), dialect)
-    first = sample.select(F.transform(header, archives.header_name)).first()
-    if first is None:
-        raise MissingInputError(f"no archive matches {path}")
-    headers = list(dict.fromkeys(first[0]))
+    newest = archives.with_members(read_folder(spark, _newest(files, path)), dialect)
+    headers = newest.select(F.array_distinct(F.transform(header, archives.header_name))).first()[0]
     names = _column_names(headers)
     positions = archives.positions_by_name(header, [[name] for name in headers])
     records = archives.read_records(

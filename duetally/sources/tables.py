@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duetally.errors import MissingInputError
 from duetally.filesystem import FileSystem
-from duetally.operators.columns import require_columns
+from duetally.operators.columns import plain_name, renamed, require_columns
 from duetally.sources.files import read_ledger_files
 
 
@@ -109,10 +109,12 @@ COLUMN_SYNONYMS = {
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Bring delivered rows to a table's schema. Further columns stay as they are."""
+    """Bring delivered rows to a table's names and types. Further columns stay."""
     if name not in SCHEMAS:
         return rows
     schema = SCHEMAS[name]
+    if respelled := {c: plain_name(c) for c in rows.columns if c != plain_name(c)}:
+        rows = renamed(rows, respelled)
     for column in (COLUMN_SYNONYMS.keys() & schema.columns.keys()).difference(rows.columns):
         if found := [other for other in rows.columns if other in COLUMN_SYNONYMS[column]]:
             rows = rows.withColumnRenamed(found[0], column)
@@ -126,23 +128,23 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns(changes) if changes else rows
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read and check the file or folder <name>.parquet, or else <name>.csv or <name>.zip."""
-    files, stem = FileSystem(spark, data_dir), f"{data_dir}/{name}"
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the file or folder <name>.parquet, or else <name>.csv or <name>.zip, as delivered."""
+    files, stem = FileSystem(spark, folder), f"{folder}/{name}"
     if files.exists(f"{stem}.parquet"):
-        return conform(spark.read.parquet(f"{stem}.parquet"), name)
+        return spark.read.parquet(f"{stem}.parquet")
     for path in (f"{stem}.csv", f"{stem}.zip"):
         if files.exists(path):
-            return conform(read_ledger_files(spark, path), name)
-    raise MissingInputError(f"there is no table {name} in {data_dir}")
+            return read_ledger_files(spark, path)
+    raise MissingInputError(f"there is no table {name} in {folder}")
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files of a table as they land, with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name].ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream wants a folder or a pattern; as a pattern the path may also name a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -84,14 +84,19 @@ def _picked_records(batch: pa.RecordBatch, dialect: Dialect) -> Iterator[tuple]:
         members = _members(batch["content"][index].as_py(), batch["zipped"][index].as_py(), dialect)
         for pick in picks:
             name, open_text = members[pick["member_no"]]
-            positions = pick["positions"]
             with open_text() as text:
-                for number, record in enumerate(islice(_records(text, dialect), 1, None), 1):
-                    size = len(record)
-                    fields = [record[at - 1] if 0 < at <= size else None for at in positions]
+                picked = _picked_fields(text, pick["positions"], dialect)
+                for number, fields in enumerate(picked, 1):
                     yield index, name, number, fields
 
 
+def _picked_fields(text: IO[str], positions: list[int] | None, dialect: Dialect) -> Iterator[list]:
+    if positions is None:
+        return ([line.removesuffix("\n").removesuffix("\r")] for line in text)
+    records = islice(_records(text, dialect), 1, None)
+    return ([row[at - 1] if 0 < at <= len(row) else None for at in positions] for row in records)
+
+
 def _members(content: bytes, zipped: bool, dialect: Dialect) -> list[tuple[str | None, Callable]]:
     decode = partial(io.TextIOWrapper, encoding=dialect.encoding, newline="\n")
     if not zipped:

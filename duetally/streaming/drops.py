@@ -14,7 +14,7 @@ from duetally.operators.columns import retyped
 from duetally.operators.dedupe import first_per_key, last_per_key
 from duetally.operators.joins import minus
 from duetally.plans import builder
-from duetally.plans.common import accepted
+from duetally.plans.common import accepted, rejected
 from duetally.streaming.feeds import Feed
 from duetally.streaming.tables import AppendTable, FirstSightings, MergedTable
 
@@ -37,15 +37,15 @@ def stream_drop_treat(spark: SparkSession, data_dir: str, **options) -> DataFram
     landed = FirstSightings(spark, f"{feed.folder}/landed", feed.rows.schema, "received_at")
     schema = treat_lines(feed.rows).schema
     valid = AppendTable(spark, f"{feed.folder}/valid", schema)
-    rejected = AppendTable(spark, f"{feed.folder}/rejected", schema)
+    rejects = AppendTable(spark, f"{feed.folder}/rejected", schema)
 
     def handle(batch_id: int, lines: DataFrame) -> None:
         treated = treat_lines(landed.admit(batch_id, lines))
         valid.append(batch_id, accepted(treated))
-        rejected.append(batch_id, treated.where("motivo IS NOT NULL"))
+        rejects.append(batch_id, rejected(treated))
 
     feed.drain(feed.rows, handle)
-    lines = valid.read().unionByName(rejected.read())
+    lines = valid.read().unionByName(rejects.read())
     return lines.select(
         "row_id", "filial", "data_base", "chave", "motivo", "cpfcnpj_limpo", "vencimento", "valor"
     )

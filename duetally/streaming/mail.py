@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duetally.functions.money import total
 from duetally.plans import mailbox
-from duetally.plans.common import accepted
+from duetally.plans.common import accepted, rejected
 from duetally.session import concurrently
 from duetally.streaming.drops import treat_lines
 from duetally.streaming.feeds import Feed
@@ -20,7 +20,7 @@ def _sorted_out(judged: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
         "deliveries": judged.select(*mailbox.REFUSAL_COLUMNS),
         "refused": judged.where("verdict != 'ok'").select(*mailbox.REFUSAL_COLUMNS, "content"),
         "valid": accepted(records),
-        "rejected": records.where("motivo IS NOT NULL"),
+        "rejected": rejected(records),
     }
 
 

@@ -15,18 +15,19 @@ from duetally.sinks.versions import Version, VersionedFolder
 
 
 class _BatchVersions:
+    """A stream is its tables' only writer, so their manifests are read once, at its start."""
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self._spark = spark
         self._schema = schema
-        self._versions = VersionedFolder(spark, root)
-
-    def _has(self, batch_id: int) -> bool:
-        return batch_id in self._versions.numbers()
+        self._folder = VersionedFolder(spark, root)
+        self._committed = {number: self._folder.get(number) for number in self._folder.numbers()}
 
     def _commit(self, batch_id: int, rows: DataFrame, **facts) -> None:
-        version = self._versions.begin(batch_id)
+        version = self._folder.begin(batch_id)
         rows.write.parquet(version.folder)
-        self._versions.commit(version, **facts)
+        self._folder.commit(version, **facts)
+        self._committed[batch_id] = Version(batch_id, version.folder, facts)
 
     def _rows_of(self, versions: Iterable[Version]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*[v.folder for v in versions])
@@ -37,12 +38,12 @@ class AppendTable(_BatchVersions):
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless that batch was added before."""
-        if not self._has(batch_id):
+        if batch_id not in self._committed:
             self._commit(batch_id, rows)
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        return self._rows_of(map(self._versions.get, self._versions.numbers()))
+        return self._rows_of(self._committed.values())
 
 
 class FirstSightings(_BatchVersions):
@@ -58,15 +59,15 @@ class FirstSightings(_BatchVersions):
 
     def admit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store and return the batch's distinct rows that no earlier batch had."""
-        if not self._has(batch_id):
+        if batch_id not in self._committed:
             epoch = F.lit("1970-01-01").cast("timestamp_ntz")
             moment = F.timestamp_diff("SECOND", epoch, F.coalesce(self._timestamp, epoch))
             first, last = rows.agg(F.min(moment), F.max(moment)).fillna(0).first()
-            earlier = map(self._versions.get, self._versions.numbers())
+            earlier = self._committed.values()
             near = [v for v in earlier if v.facts["first"] <= last and first <= v.facts["last"]]
             fresh = rows.distinct().subtract(self._rows_of(near)) if near else rows.distinct()
             self._commit(batch_id, fresh, first=first, last=last)
-        return self._rows_of([self._versions.get(batch_id)])
+        return self._rows_of([self._committed[batch_id]])
 
 
 class MergedTable(_BatchVersions):
@@ -91,7 +92,7 @@ class MergedTable(_BatchVersions):
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge a batch's rows into the table, unless that batch was merged before."""
-        if self._has(batch_id):
+        if batch_id in self._committed:
             return
         live = self._live_versions()
         compact = len(live) >= self._compact_every
@@ -106,8 +107,8 @@ class MergedTable(_BatchVersions):
 
     def _live_versions(self) -> list[Version]:
         live = []
-        for number in reversed(self._versions.numbers()):
-            live.append(self._versions.get(number))
-            if live[-1].facts["full_copy"]:
+        for version in reversed(self._committed.values()):
+            live.append(version)
+            if version.facts["full_copy"]:
                 break
         return live

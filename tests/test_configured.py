@@ -1,13 +1,14 @@
 """Runs driven by a specification."""
 
 from copy import deepcopy
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from duetally.errors import SpecError, StageFailedError
 from duetally.plans.configured import REALTY_SPEC, Hooks, configured_run
-from duetally.plans.specs import check_spec
+from duetally.plans.specs import check_spec, read_spec
 from tests.support import csv_rows, current, frame, metrics, segments_in, tuples
 
 
@@ -131,3 +132,10 @@ def test_a_failing_run_is_reported_to_its_hook(spark, tiny):
         spec = changed("export.columns", ["absent"])
         configured_run(spark, tiny, spec, Hooks(on_error=errors.append))
     assert len(errors) == 1
+
+
+def test_the_example_specification_runs(spark, tiny):
+    pytest.importorskip("yaml")
+    spec = read_spec(Path(__file__).parents[1] / "examples/builder.yaml")
+    found = tuples(configured_run(spark, tiny, spec), "acao", "segment")
+    assert ("inclusao", "extrajudicial") in found

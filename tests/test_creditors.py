@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from duetally.errors import MissingInputError, StageFailedError
-from duetally.plans import agency, builder, daily, notary, realty, verification
+from duetally.plans import agency, builder, daily, notary, realty, screening, verification
 from duetally.plans.creditors import BUILDER
 from tests.support import (
     csv_rows,
@@ -145,6 +145,14 @@ def test_filters_can_be_switched_off(spark, builder_inputs):
     assert values(titles, "chave") == ["1-1", "1-2", "2-1", "3-1", "4-1"]
 
 
+def test_the_field_check_reports_a_missing_column_instead_of_failing(spark):
+    tables = {"builder_ledger": frame(spark, "row_id long, parcela string", [(1, "01")])}
+    checked = screening.required_field_check(spark, "", tables=tables)
+    assert tuples(checked) == [(1, "cpfcnpj_cliente,numero_contrato", False)]
+    with pytest.raises(StageFailedError, match="builder_ledger lacks required columns"):
+        builder.builder_treat(spark, "", tables=tables)
+
+
 def test_merging_the_same_outputs_again_changes_nothing(spark, builder_inputs, tmp_path):
     once = daily.agency_ledger_merge(spark, builder_inputs, output_dir=tmp_path)
     assert tuples(once, "chave", "situacao", "data_evento") == [

@@ -5,13 +5,15 @@ import io
 import re
 import unicodedata
 import zipfile
+import zlib
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from duetally.plans import mailbox
+from duetally.plans import mailbox, stored_archives
+from duetally.plans.notary_files import FIELD_NAMES
 from duetally.streaming.mail import stream_mail_ingest
 from tests.support import bag, csv_rows, current, tuples, write_inputs, zipped
 
@@ -213,7 +215,7 @@ def test_import_batches(spark, inputs, attachments):
                 texts = cells.get("CPFCNPJ CLIENTE", ""), cells.get("PARCELA", "")
                 portfolio = "judicial" if in_court else "extrajudicial"
                 expected.append((*place, portfolio, *texts, amount(cells.get("VALOR"))))
-    assert bag(mailbox.archive_portfolio_read(spark, inputs).collect()) == bag(expected)
+    assert bag(stored_archives.archive_portfolio_read(spark, inputs).collect()) == bag(expected)
 
 
 def test_member_choice(spark, inputs, attachments):
@@ -225,7 +227,7 @@ def test_member_choice(spark, inputs, attachments):
         name = min(candidates, key=lambda n: ("cartorio" not in n.lower(), n.lower()), default=None)
         table = name and parse(members[name])
         expected.append((file["attachment_id"], name, table and len(table) - 1))
-    assert bag(mailbox.archive_member_choice(spark, inputs).collect()) == bag(expected)
+    assert bag(stored_archives.archive_member_choice(spark, inputs).collect()) == bag(expected)
 
 
 def test_blocklist_scan(spark, inputs, attachments, blocked):
@@ -243,21 +245,60 @@ def test_blocklist_scan(spark, inputs, attachments, blocked):
         if columns:
             expected.append((file["attachment_id"], len(documents), len(hits), len(set(hits))))
     assert any(hits for *_, hits in expected)
-    assert bag(mailbox.archive_blocklist_scan(spark, inputs).collect()) == bag(expected)
+    assert bag(stored_archives.archive_blocklist_scan(spark, inputs).collect()) == bag(expected)
 
 
-def test_notary_archives_become_a_dated_ledger(spark, tmp_path):
-    protests = "Credor;Protocolo;Custas;Intimado\nBanco  X falso R$ 3,50; 77 ;;\nBanco Y;;1;\n"
-    sent = {"file_name": "cobranca_1.zip", "content": zipped({"base.txt": protests})}
-    dated = {"subject": "Base do dia 3/10/2025"}
-    files = [sent | dated, sent, sent | dated | {"content": zipped({"base.txt": "hello"})}]
+def test_notary_archives_of_either_form_become_a_dated_ledger(spark, tmp_path):
+    def text(join, *lines):
+        return "".join(join(line) + "\r\n" for line in [FIELD_NAMES, *lines])
+
+    protest = [" 77", *[""] * 9, "Banco  X falso R$ 3,50"]
+    separated = text(";".join, protest, ["cut", "off"])
+    fixed = text(lambda line: "".join(field.ljust(30) for field in line), protest)
+    dated = {"file_name": "cobranca_1.zip", "subject": "Base do dia 3/10/2025"}
+    files = [dated | {"content": zipped({"base.txt": form})} for form in (separated, fixed)]
+    files += [files[0] | {"subject": "Base"}, dated]
     inputs = write_inputs(tmp_path / "in", mail_files=files)
-    rows = mailbox.notary_archive_ledger(spark, inputs, output_dir=tmp_path / "out")
-    assert tuples(rows, "protocolo", "intimado", "custas", "credor", "cep", "dataextracao") == [
-        ("77", "False", "3,50", "Banco X", "", date(2025, 10, 3))
+    rows = stored_archives.notary_archive_ledger(spark, inputs, output_dir=tmp_path / "out")
+    assert tuples(rows, "file_id", "protocolo", "intimado", "custas", "credor", "dataextracao") == [
+        (file_id, "77", "False", "3,50", "Banco X", date(2025, 10, 3)) for file_id in (1, 2)
     ]
-    refused = csv_rows(current(tmp_path / "out/mailbox/notary_ledgers"))
-    assert [record["problem"] for record in refused] == ["no_date", "no_protests"]
+    published = current(tmp_path / "out/mailbox/notary_ledgers")
+    refused = csv_rows(published / "refused_files")
+    assert [record["problem"] for record in refused] == ["no_date", "unreadable"]
+    assert [record["line_text"] for record in csv_rows(published / "rejected")] == ["cut;off"]
+
+
+def locked(name: str, text: bytes, password: bytes) -> bytes:
+    """An archive of one stored member under the classic ZIP cipher, which zipfile only reads."""
+    keys = [0x12345678, 0x23456789, 0x34567890]
+
+    def absorb(byte):
+        keys[0] = zlib.crc32(bytes([byte]), keys[0] ^ 0xFFFFFFFF) ^ 0xFFFFFFFF
+        keys[1] = ((keys[1] + (keys[0] & 0xFF)) * 134775813 + 1) & 0xFFFFFFFF
+        keys[2] = zlib.crc32(bytes([keys[1] >> 24]), keys[2] ^ 0xFFFFFFFF) ^ 0xFFFFFFFF
+
+    for byte in password:
+        absorb(byte)
+    checksum, cipher = zlib.crc32(text), bytearray()
+    for byte in bytes(11) + bytes([checksum >> 24]) + text:
+        cipher.append(byte ^ ((keys[2] | 2) * ((keys[2] | 2) ^ 1) >> 8) & 0xFF)
+        absorb(byte)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr(name, cipher)
+        entry = archive.getinfo(name)
+        entry.flag_bits, entry.CRC, entry.file_size = 1, checksum, len(text)
+    return buffer.getvalue()
+
+
+def test_a_locked_archive_opens_only_with_its_password(spark, tmp_path):
+    # The password is made up for this test.
+    archive = locked("base.txt", b"h\n1\n2\n", b"open sesame")
+    inputs = write_inputs(tmp_path, mail_files=[{"file_name": "cobranca_.zip", "content": archive}])
+    choose = stored_archives.archive_member_choice
+    assert tuples(choose(spark, inputs, password="open sesame")) == [(1, "base.txt", 2)]
+    assert tuples(choose(spark, inputs)) == [(1, None, None)]
 
 
 def test_contacts_are_refreshed_for_archived_batches(spark, tmp_path):
@@ -268,5 +309,5 @@ def test_contacts_are_refreshed_for_archived_batches(spark, tmp_path):
         mail_files=[{"file_name": "inclusao_1.zip", "content": batch}],
         builder_ledger=[usual | {"parcela": who, "cpfcnpj_cliente": who} for who in ("11", "22")],
     )
-    rows = mailbox.archived_batch_contacts(spark, inputs)
+    rows = stored_archives.archived_batch_contacts(spark, inputs)
     assert tuples(rows, "cpfcnpj_cliente", "telefone") == [("1.1", "31900001111")]

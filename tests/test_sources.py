@@ -31,7 +31,7 @@ def test_missing_tables_and_required_columns_are_named(spark, tmp_path):
 
 
 def test_columns_are_cast_and_added_but_optional_ones_stay_absent(spark):
-    sheet = conform(frame(spark, "cpf long, note string", [(12, "x")]), "blocked_docs")
+    sheet = conform(frame(spark, "CPF long, Note string", [(12, "x")]), "blocked_docs")
     assert tuples(sheet, "documento", "note", "consta_credor") == [("12", "x", None)]
     assert conform(frame(spark, "protocolo string", []), "notary_costs").columns == ["protocolo"]
 
@@ -41,7 +41,7 @@ def test_a_ledger_file_stands_in_for_a_parquet_table(spark, tmp_path, suffix):
     archive = zipped({"readme.txt": "hello", "out/L.CSV": LEDGER, "old.csv": "x"})
     content = archive if suffix == "zip" else LEDGER.encode()
     (tmp_path / f"builder_ledger.{suffix}").write_bytes(content)
-    ledger = read_table(spark, str(tmp_path), "builder_ledger")
+    ledger = conform(read_table(spark, str(tmp_path), "builder_ledger"), "builder_ledger")
     shown = ["row_id", "cpfcnpj_cliente", "numero_contrato", "status_titulo", "tel_celular"]
     assert tuples(ledger, *shown) == [
         (1, "111", 'a;"b"\nc', "EM ABERTO", "3130001111"),
@@ -67,6 +67,17 @@ def test_other_dialects_and_the_newest_file(spark, tmp_path):
     assert tuples(rows) == [(1, "João", "0")]
 
 
+def test_each_hand_kept_sheet_has_its_own_document_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("nome;Cpf do cliente\nAna;1.1\n")
+    (tmp_path / "b.CSV").write_text("documento\n22\n")
+    (tmp_path / "notes.txt").write_text("ignore me")
+    sheets = files.read_document_sheets(spark, str(tmp_path))
+    assert tuples(sheets) == [("a.csv", "1.1"), ("b.CSV", "22")]
+    (tmp_path / "c.csv").write_text("nome\nBia\n")
+    with pytest.raises(Exception, match="no readable document column"):
+        files.read_document_sheets(spark, str(tmp_path)).collect()
+
+
 def test_a_damaged_ledger_archive_fails_the_read(spark, tmp_path):
     (tmp_path / "l.zip").write_bytes(zipped({"l.csv": LEDGER})[:-30])
     with pytest.raises(Exception, match="no readable CSV member"):
