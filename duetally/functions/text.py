@@ -1,5 +1,6 @@
 """Text clean-up and literal matching. Null stays null unless a function says otherwise."""
 
+import re
 import unicodedata
 from collections.abc import Iterable
 
@@ -9,11 +10,6 @@ from pyspark.sql import functions as F
 from duetally.errors import require_choice
 from duetally.functions.logic import ColumnOrName, any_of, as_column, holds
 
-# The Unicode White_Space characters. Spark's plain trim removes only the ASCII space.
-WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
-    c for c in map(chr, range(0x3001)) if unicodedata.category(c) in ("Zs", "Zl", "Zp")
-)
-
 MATCH_MODES = ("exact", "contains", "prefix", "suffix")
 PATTERN_MODES = {"start": r"\A(?:{})", "whole": r"\A(?:{})\z", "anywhere": "{}"}
 
@@ -35,8 +31,8 @@ _BASE_LETTERS = {
 
 
 def trimmed(text: ColumnOrName) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end; Spark's trim takes only spaces."""
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def folded(text: ColumnOrName) -> Column:
@@ -82,10 +78,9 @@ def word_characters(text: ColumnOrName, keep_hyphens: bool = False) -> Column:
 
 
 def is_blank(text: ColumnOrName, *null_words: str) -> Column:
-    """True for null, for white space alone, and for text that folds to one of the null words."""
-    if null_words:
-        return or_empty(folded(text)).isin("", *null_words)
-    return or_empty(trimmed(text)) == ""
+    """True for null, for white space alone, and for a null word in any case and padding."""
+    words = "|".join(map(re.escape, null_words))
+    return F.rlike(or_empty(text), F.lit(rf"(?iU)\A\s*+(?:{words})?\s*+\z"))
 
 
 def matches_any(text: ColumnOrName, terms: Iterable[str], mode: str = "exact") -> Column:

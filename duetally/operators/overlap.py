@@ -14,6 +14,9 @@ from duetally.operators.summaries import labelled
 
 SKETCH_BITS = 16
 
+# Every input partition yields a sketch. This many tasks merge them before a single one does.
+SKETCH_MERGERS = 64
+
 
 def memberships(sides: Mapping[str, DataFrame]) -> DataFrame:
     """One row per key and, under each side's name, that side's number of rows with it."""
@@ -53,12 +56,19 @@ def estimated_overlap(
     inclusion and exclusion, so their error is relative to the union.
     """
     on_left, key = F.col("is_left"), F.col("key")
-    sketches = labelled({True: left.toDF("key"), False: right.toDF("key")}, "is_left").agg(
-        F.count_if(on_left).alias(f"{left_name}_rows"),
-        F.count_if(~on_left).alias(f"{right_name}_rows"),
+    keys = labelled({True: left.toDF("key"), False: right.toDF("key")}, "is_left")
+    partial = keys.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
+        F.count_if(on_left).alias("left_rows"),
+        F.count_if(~on_left).alias("right_rows"),
         F.hll_sketch_agg(F.when(on_left, key), SKETCH_BITS).alias("left_sketch"),
         F.hll_sketch_agg(F.when(~on_left, key), SKETCH_BITS).alias("right_sketch"),
     )
+    sketches = partial.agg(
+        or_zero(F.sum("left_rows")).alias(f"{left_name}_rows"),
+        or_zero(F.sum("right_rows")).alias(f"{right_name}_rows"),
+        F.hll_union_agg("left_sketch").alias("left_sketch"),
+        F.hll_union_agg("right_sketch").alias("right_sketch"),
+    )
     left_keys, right_keys = map(F.hll_sketch_estimate, ("left_sketch", "right_sketch"))
     union_keys = F.hll_sketch_estimate(F.hll_union("left_sketch", "right_sketch"))
     shared = F.least(left_keys + right_keys - union_keys, left_keys, right_keys)

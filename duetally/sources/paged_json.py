@@ -3,6 +3,10 @@
 The input has a row per call: response_id, pull_id, page_no, page_size, http_status and body.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,19 @@ from duetally.functions.money import MONEY, parse_amount
 from duetally.operators.dedupe import first_per_key
 from duetally.operators.joins import lookup
 
+ITEM = "map<string, string>"
+
+
+def _value_at(document: Column, path: Sequence[str], kind: str) -> Column:
+    """The value at a path of field names if it has the given type, else null.
+
+    This is from_json rather than a variant, whose strings Spark decodes in the JVM's default
+    charset and so garbles on executors without a UTF-8 locale.
+    """
+    schema = "".join(f"struct<`{name}`: " for name in path) + kind + ">" * len(path)
+    parsed = F.from_json(document, schema, {"allowSingleQuotes": "false"})
+    return reduce(getitem, path, parsed)
+
 
 def answered_pages(responses: DataFrame, item_path: str = "data.items") -> DataFrame:
     """Each page's first successful answer, with `items`: its items, or null if it is not JSON.
@@ -24,19 +41,14 @@ def answered_pages(responses: DataFrame, item_path: str = "data.items") -> DataF
         ["response_id"],
     )
     # Spark's parser stops after the first value. Inside an envelope, trailing text is an error.
-    envelope = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"end":0}')))
-    path = f"$.body.{item_path}" if item_path else "$.body"
-    found = F.try_variant_get("envelope", path, "variant")
-    is_object = F.try_variant_get("envelope", path, "map<string, variant>").isNotNull()
+    envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"end":0}'))
+    path = ["body", *filter(None, item_path.split("."))]
+    lone_item = F.to_json(_value_at(envelope, path, ITEM))
     items = F.coalesce(
-        F.try_variant_get("envelope", path, "array<variant>"),
-        F.when(is_object, F.array(found)),
-        F.array().cast("array<variant>"),
-    )
-    is_json = F.try_variant_get("envelope", "$.end", "int").isNotNull()
-    return pages.withColumn("envelope", envelope).select(
-        "pull_id", "page_no", "page_size", F.when(is_json, items).alias("items")
+        _value_at(envelope, path, "array<string>"), F.array_compact(F.array(lone_item))
     )
+    is_json = _value_at(envelope, ["end"], "int").isNotNull()
+    return pages.select("pull_id", "page_no", "page_size", F.when(is_json, items).alias("items"))
 
 
 def pull_outcomes(responses: DataFrame, pages: DataFrame) -> DataFrame:
@@ -71,17 +83,16 @@ def pulled_items(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     complete = outcomes.where("failure IS NULL").select("pull_id", "last_page")
     counted = lookup(pages, complete, "pull_id", "inner").where("page_no <= last_page")
     items = counted.select("pull_id", "page_no", F.posexplode("items").alias("item_no", "item"))
-    return items.withColumn("item_no", F.col("item_no") + 1)
+    return items.withColumns({"item_no": F.col("item_no") + 1, "item": F.from_json("item", ITEM)})
 
 
 def text_field(name: str) -> Column:
     """An item's field as text; null if it is missing or null."""
-    return F.try_variant_get("item", f"$.{name}", "string")
+    return F.try_element_at("item", F.lit(name))
 
 
 def amount_field(name: str) -> Column:
     """An item's field as an amount, whether the API sent a number or formatted text."""
-    value = F.try_variant_get("item", f"$.{name}", "variant")
-    is_text = F.schema_of_variant(value) == "STRING"
     text = text_field(name)
-    return F.when(is_text, parse_amount(text)).otherwise(text.try_cast(MONEY))
+    has_exponent = text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]+\z")
+    return F.when(has_exponent, text.try_cast(MONEY)).otherwise(parse_amount(text))

@@ -6,21 +6,23 @@ from pyspark.sql import functions as F
 from duetally.functions.logic import holds
 from duetally.functions.money import total
 from duetally.functions.text import folds_to
-from duetally.operators.joins import lookup
 from duetally.plans import realty
 from duetally.streaming.feeds import Feed
 from duetally.streaming.tables import FirstSightings, MergedTable
 
 
-def matched_payments(feed_rows: DataFrame, open_titles: DataFrame) -> DataFrame:
-    """Each fee-earning payment on an open title, as a running total of one payment."""
-    payments = realty.fee_earning_payments(feed_rows).selectExpr(
-        "chave",
-        "1L AS payments",
-        "valor_recebido AS total_recebido",
-        "data_recebimento AS ultimo_recebimento",
+def matched_totals(feed_rows: DataFrame, open_titles: DataFrame) -> DataFrame:
+    """What the fee-earning payments among the rows add to each open title's running total."""
+    totals = (
+        realty.fee_earning_payments(feed_rows)
+        .groupBy("chave")
+        .agg(
+            F.count("*").alias("payments"),
+            total("valor_recebido").alias("total_recebido"),
+            F.max("data_recebimento").alias("ultimo_recebimento"),
+        )
     )
-    return lookup(payments, open_titles, "chave", "inner")
+    return totals.join(open_titles, "chave")
 
 
 def add_up(totals: DataFrame) -> DataFrame:
@@ -43,11 +45,11 @@ def stream_payment_matches(spark: SparkSession, data_dir: str, **options) -> Dat
     is_open = folds_to("status_titulo", realty.BEING_COLLECTED)
     open_titles = held.where(is_open).select("chave", "valor").persist()
     landed = FirstSightings(spark, f"{feed.folder}/landed", feed.rows.schema, "received_at")
-    schema = add_up(matched_payments(feed.rows, open_titles)).schema
+    schema = matched_totals(feed.rows, open_titles).schema
     totals = MergedTable(spark, f"{feed.folder}/totals", schema, add_up)
 
     def handle(batch_id: int, feed_rows: DataFrame) -> None:
-        totals.upsert(batch_id, matched_payments(landed.admit(batch_id, feed_rows), open_titles))
+        totals.upsert(batch_id, matched_totals(landed.admit(batch_id, feed_rows), open_titles))
 
     try:
         feed.drain(feed.rows, handle)

@@ -74,8 +74,9 @@ class MergedTable(_BatchVersions):
     """A table with one row per key, which batches insert into and update.
 
     `merge` reduces rows to one per key and must not depend on their order or grouping. A batch
-    then writes only its own merged rows, and a reader merges them with the last full copy. Every
-    compact_every batches, a new full copy is written.
+    then writes only its own merged rows, and a reader merges what the batches wrote. To keep those
+    pieces few, every fan_in-th batch folds in the ones before it, every fan_in-th of these the
+    larger pieces, and so on, so that no batch has to rewrite the whole table as a matter of course.
     """
 
     def __init__(
@@ -84,31 +85,34 @@ class MergedTable(_BatchVersions):
         root: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
+        fan_in: int = 8,
     ):
         super().__init__(spark, root, schema)
         self._merge = merge
-        self._compact_every = compact_every
+        self._fan_in = max(fan_in, 2)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge a batch's rows into the table, unless that batch was merged before."""
         if batch_id in self._committed:
             return
-        live = self._live_versions()
-        compact = len(live) >= self._compact_every
-        if compact:
-            rows = self._rows_of(live).unionByName(rows)
-        self._commit(batch_id, self._merge(rows), full_copy=compact or not live)
+        span = 1
+        while (batch_id + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        since = batch_id + 1 - span
+        if folded_in := [piece for piece in self._pieces() if piece.number >= since]:
+            rows = self._rows_of(folded_in).unionByName(rows)
+            since = folded_in[-1].facts["since"]
+        self._commit(batch_id, self._merge(rows), since=since)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live_versions()
-        return self._merge(self._rows_of(live)) if len(live) > 1 else self._rows_of(live)
+        pieces = self._pieces()
+        return self._merge(self._rows_of(pieces)) if len(pieces) > 1 else self._rows_of(pieces)
 
-    def _live_versions(self) -> list[Version]:
-        live = []
+    def _pieces(self) -> list[Version]:
+        """The versions that no later one has folded in, newest first."""
+        pieces = []
         for version in reversed(self._committed.values()):
-            live.append(version)
-            if version.facts["full_copy"]:
-                break
-        return live
+            if not pieces or version.number < pieces[-1].facts["since"]:
+                pieces.append(version)
+        return pieces

@@ -7,7 +7,7 @@ import unicodedata
 import zipfile
 import zlib
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +15,7 @@ import pytest
 from duetally.plans import mailbox, stored_archives
 from duetally.plans.notary_files import FIELD_NAMES
 from duetally.streaming.mail import stream_mail_ingest
+from tests.plain import amount
 from tests.support import bag, csv_rows, current, tuples, write_inputs, zipped
 
 HEADERS = {
@@ -84,15 +85,6 @@ def tables_of(file: dict) -> dict[str, list[list[str]] | None]:
     return {n: parse(data) for n, data in members_of(file).items() if n.lower().endswith(".csv")}
 
 
-def amount(text: str | None) -> Decimal | None:
-    kept = re.sub("[^0-9,.-]", "", text or "")
-    if "," in kept or kept.count(".") > 1:
-        kept = kept.replace(".", "").replace(",", ".")
-    if not re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", kept):
-        return None
-    return Decimal(kept).quantize(Decimal("0.01"), ROUND_HALF_UP)
-
-
 def total(records: list[dict]) -> Decimal:
     return sum(amount(record["valor"]) or 0 for record in records)
 

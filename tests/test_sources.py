@@ -120,22 +120,27 @@ def test_a_pull_ends_at_its_first_short_page_and_fails_on_a_gap_before_it(spark)
         (6, 1, '{"message": "none"}'),
         (7, 1, one + " trailing"),
         (8, 1, None),
+        (9, 1, "{'d': []}"),
+        *[(10, 1, '{"d": [null, 5, {"N": "ção", "X": {"y": []}}]}'), (10, 2, '{"d": "[1, 2]"}')],
+        (11, 1, "[1, 2]"),
     )
     assert dict(tuples(outcomes, "pull_id", "failure")) == {
-        **dict.fromkeys([1, 6]),
+        **dict.fromkeys([1, 6, 10, 11]),
         **dict.fromkeys([2, 4, 5], "missing_page"),
-        **dict.fromkeys([3, 7, 8], "invalid_json"),
+        **dict.fromkeys([3, 7, 8, 9], "invalid_json"),
     }
     items = paged_json.pulled_items(pages, outcomes)
     shown = items.select("pull_id", "page_no", "item_no", paged_json.text_field("N"))
-    assert tuples(shown) == [(1, 1, 1, "1"), (1, 1, 2, "2"), (1, 2, 1, "3")]
+    assert tuples(shown) == [
+        *[(1, 1, 1, "1"), (1, 1, 2, "2"), (1, 2, 1, "3")],
+        *[(10, 1, 1, None), (10, 1, 2, None), (10, 1, 3, "ção")],
+    ]
 
 
 def test_json_amounts_may_be_numbers_or_text(spark):
     cases = {"12345678.905": "12345678.91", "1e3": "1000", '"1.234,50"': "1234.5", "null": None}
-    items = frame(spark, "sent string", cases).select(
-        "sent", F.parse_json(F.format_string('{"V": %s}', "sent")).alias("item")
-    )
+    item = F.from_json(F.format_string('{"V": %s}', "sent"), paged_json.ITEM)
+    items = frame(spark, "sent string", cases).withColumn("item", item)
     read = dict(tuples(items.select("sent", paged_json.amount_field("V"))))
     assert read == {sent: value and Decimal(value) for sent, value in cases.items()}
 

@@ -65,9 +65,11 @@ def test_a_merged_table_compacts_and_ignores_replays(spark, tmp_path):
     def batch(number):
         return frame(spark, "k string, n long", [("all", 1), ("all", 1), (f"only {number}", 1)])
 
-    table = MergedTable(spark, str(tmp_path), batch(0).schema, add_up, compact_every=2)
-    assert tuples(table.read()) == []
-    for number in [0, 1, 1, 2, 2, 3]:
-        table.upsert(number, batch(number))
-    assert tuples(table.read()) == [("all", 8), *[(f"only {number}", 1) for number in range(4)]]
-    assert [manifest["full_copy"] for manifest in manifests(tmp_path)] == [True, False, True, False]
+    def opened():
+        return MergedTable(spark, str(tmp_path), batch(0).schema, add_up, fan_in=2)
+
+    assert tuples(opened().read()) == []
+    for number in [0, 1, 1, 2, 3, 3, 4, 5, 6]:
+        opened().upsert(number, batch(number))
+    assert tuples(opened().read()) == [("all", 14), *[(f"only {n}", 1) for n in range(7)]]
+    assert [manifest["since"] for manifest in manifests(tmp_path)] == [0, 0, 2, 0, 4, 4, 6]
