@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetally.functions.logic import ColumnOrName, as_column
+from duetally.functions.logic import ColumnOrName
 
 
 def _same_key(ours: Sequence[str], theirs: Sequence[str]) -> Column:
@@ -60,16 +60,22 @@ def with_key_facts(
 
 
 def _probe(
-    rows: DataFrame, other: DataFrame, key: ColumnOrName, other_key: ColumnOrName | None, how: str
+    rows: DataFrame,
+    other: DataFrame,
+    key: ColumnOrName,
+    other_key: ColumnOrName | None,
+    unique: bool,
+    how: str,
 ) -> DataFrame:
     """The rows with _match, the equal one among the other table's distinct keys.
 
     Catalyst would move a semi or anti join below the projection that cleans the key and then clean
     it again for each comparison of a sort. An inner or left join keeps that to once per row.
     """
-    known = other.select(key if other_key is None else other_key).toDF("_match").distinct()
-    keyed = rows.withColumn("_key", as_column(key))
-    return keyed.join(known, _same_key(["_key"], ["_match"]), how)
+    known = other.select(key if other_key is None else other_key).toDF("_match")
+    if not isinstance(key, str):
+        rows, key = rows.withColumn("_key", key), "_key"
+    return rows.join(known if unique else known.distinct(), _same_key([key], ["_match"]), how)
 
 
 def flag_matches(
@@ -78,12 +84,14 @@ def flag_matches(
     flag: str,
     key: ColumnOrName = "chave",
     other_key: ColumnOrName | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add a boolean column that tells whether a row's key occurs in the other table.
 
-    Repeats in the other table never repeat a row.
+    Repeats in the other table never repeat a row. If it is known to have none, say `unique` to
+    save the shuffle that removes them; the same goes for minus and intersect.
     """
-    probed = _probe(rows, other, key, other_key, "left")
+    probed = _probe(rows, other, key, other_key, unique, "left")
     return probed.withColumn(flag, F.expr("_match IS NOT NULL")).drop("_key", "_match")
 
 
@@ -92,9 +100,10 @@ def minus(
     other: DataFrame,
     key: ColumnOrName = "chave",
     other_key: ColumnOrName | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """The rows, repeats included, whose key does not occur in the other table."""
-    probed = _probe(rows, other, key, other_key, "left")
+    probed = _probe(rows, other, key, other_key, unique, "left")
     return probed.where("_match IS NULL").drop("_key", "_match")
 
 
@@ -103,9 +112,10 @@ def intersect(
     other: DataFrame,
     key: ColumnOrName = "chave",
     other_key: ColumnOrName | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """The rows, repeats included, whose key occurs in the other table."""
-    return _probe(rows, other, key, other_key, "inner").drop("_key", "_match")
+    return _probe(rows, other, key, other_key, unique, "inner").drop("_key", "_match")
 
 
 def fan_out(rows: DataFrame, details: DataFrame, on: str = "chave") -> DataFrame:

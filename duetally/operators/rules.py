@@ -216,7 +216,7 @@ class Unique(Rule):
 
 
 LIST_MODES = ("include", "exclude")
-LIST_COMPARISONS = {"digits": text.digits, "text": text.folded, "exact": F.col}
+LIST_COMPARISONS = {"digits": text.digits, "text": text.folded, "exact": lambda column: column}
 
 
 @dataclass(frozen=True)
@@ -224,6 +224,7 @@ class Listed(Rule):
     """The value is in an outside list (mode 'include') or is not in it (mode 'exclude').
 
     Values compare by their 'digits', as folded 'text' or in 'exact' form. Empty is in no list.
+    `unique` promises that no two entries compare equal, which saves a shuffle.
     """
 
     column: str
@@ -231,6 +232,7 @@ class Listed(Rule):
     entry_column: str = "documento"
     mode: str = "exclude"
     compare: str = "digits"
+    unique: bool = False
 
     def __post_init__(self):
         require_choice("list mode", self.mode, LIST_MODES)
@@ -238,8 +240,8 @@ class Listed(Rule):
 
     def judge(self, rows, verdict, among=None):
         clean = LIST_COMPARISONS[self.compare]
-        entry = text.or_null(clean(self.entry_column))
-        listed = flag_matches(rows, self.entries, verdict, clean(self.column), entry)
+        entries = self.entries.select(clean(self.entry_column)).toDF("entry").where("entry != ''")
+        listed = flag_matches(rows, entries, verdict, clean(self.column), "entry", self.unique)
         return listed if self.mode == "include" else listed.withColumn(verdict, ~F.col(verdict))
 
 

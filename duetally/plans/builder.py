@@ -152,7 +152,8 @@ def find_additions(eligible: DataFrame, held: DataFrame, litigation: DataFrame)
 
     Only natural persons are imported into the litigation portfolio.
     """
-    return portfolio_by_list(minus(eligible, held), litigation, [PERSON_DIGITS]).select(
+    lacking = minus(eligible, held, unique=True)
+    return portfolio_by_list(lacking, litigation, [PERSON_DIGITS]).select(
         F.col("chave").alias("parcela"),
         "carteira",
         "cpfcnpj_cliente",
@@ -189,7 +190,8 @@ def find_settlements(
     paid: DataFrame, held: DataFrame, litigation: DataFrame | None = None
 ) -> DataFrame:
     """The paid titles that the agency still holds open, with the builder's payment data."""
-    return portfolio_by_precedence(intersect(paid, held_open(held)), litigation).select(
+    still_charged = intersect(paid, held_open(held), unique=True)
+    return portfolio_by_precedence(still_charged, litigation).select(
         F.col("chave").alias("numero_doc"),
         "carteira",
         trimmed("nome_razao_social").alias("nome_cliente"),
@@ -208,7 +210,8 @@ def unwanted_titles(held: DataFrame, eligible: DataFrame, settlements: DataFrame
     titles = held_open(held).select(
         "chave", "cpfcnpj_cliente", "nome_razao_social", "vencimento", "valor", "tipo_parcela"
     )
-    return flag_matches(minus(titles, eligible), settlements, "settled", "chave", "numero_doc")
+    unwanted = minus(titles, eligible, unique=True)
+    return flag_matches(unwanted, settlements, "settled", "chave", "numero_doc", unique=True)
 
 
 def treated_ledger(run: Run) -> DataFrame:

@@ -126,8 +126,8 @@ def collectable(treated: DataFrame) -> DataFrame:
 
 def find_additions(treated: DataFrame, held: DataFrame, litigation: DataFrame) -> DataFrame:
     """The collectable instalments that the agency lacks, whatever their status and age."""
-    titles = portfolio_by_list(minus(collectable(treated), held), litigation, None, "cpf_cnpj")
-    return titles.select(
+    lacking = minus(collectable(treated), held, unique=True)
+    return portfolio_by_list(lacking, litigation, lengths=None, document="cpf_cnpj").select(
         F.col("chave").alias("parcela"),
         "carteira",
         F.col("cpf_cnpj").alias("cpfcnpj_cliente"),
@@ -148,7 +148,7 @@ def settlement_chain(treated: DataFrame, agreements: DataFrame) -> rules.Chain:
     return {
         "campaign": rules.Terms("campanha", SETTLEMENT_CAMPAIGNS),
         "status": rules.Terms("status_titulo", [BEING_COLLECTED]),
-        "ledger": rules.Listed("chave", treated, "chave", compare="exact"),
+        "ledger": rules.Listed("chave", treated, "chave", compare="exact", unique=True),
         "agreements": rules.Listed("cpfcnpj_cliente", agreements),
     }
 
@@ -181,7 +181,7 @@ def return_chain(still_open: DataFrame, payments: DataFrame) -> rules.Chain:
     return {
         "status": rules.Terms("status_titulo", OPEN_STATUSES),
         "campaign": rules.Terms("campanha", [REALTY.group], mode="contains", ignore_accents=True),
-        "ledger": rules.Listed("chave", still_open, "chave", compare="exact"),
+        "ledger": rules.Listed("chave", still_open, "chave", compare="exact", unique=True),
         "payments": rules.Listed("chave", payments, "chave", compare="exact"),
     }
 
@@ -266,7 +266,8 @@ def returns_stage(run: Run, out: Output) -> DataFrame:
 @stage("realty_contacts", "realty/contacts")
 def contacts_stage(run: Run, out: Output) -> DataFrame:
     """Write the contacts found on the added instalments themselves."""
-    added = intersect(treated_ledger(run), run.rows(additions_stage), "chave", "parcela")
+    additions = run.rows(additions_stage)
+    added = intersect(treated_ledger(run), additions, "chave", "parcela", unique=True)
     debtor = "cpfcnpj_cliente"
     sources = added.withColumnRenamed("cpf_cnpj", debtor)
     offers = contacts.contact_offers(sources, debtor, "nome_razao_social", ["telefone"], ["email"])

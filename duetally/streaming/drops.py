@@ -68,7 +68,7 @@ def stream_new_titles(spark: SparkSession, data_dir: str, **options) -> DataFram
     held = builder.held_titles(feed.run).select("chave").persist()
 
     def handle(batch_id: int, titles: DataFrame) -> None:
-        new_titles.append(batch_id, minus(landed.admit(batch_id, titles), held))
+        new_titles.append(batch_id, minus(landed.admit(batch_id, titles), held, unique=True))
 
     try:
         feed.drain(offered, handle)
