@@ -18,8 +18,9 @@ from duetally.catalog import jobs
 from duetally.errors import LedgerError, MissingInputError, require_choice
 from duetally.plans.configured import configured_run
 from duetally.plans.daily import RUNS, run_creditors
+from duetally.plans.policy import STANDARD_POLICY
 from duetally.plans.runs import Run
-from duetally.plans.specs import read_spec
+from duetally.plans.specs import read_policy, read_spec
 from duetally.session import build_session
 from duetally.sinks.versions import VersionedFolder
 from duetally.sources.files import newest_file, read_ledger_files
@@ -47,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--output", required=True, help="folder to publish in")
     shared.add_argument("--run-day", type=date.fromisoformat, default=date.today())
     shared.add_argument("--run-id", help="give a stopped run's id again to resume it")
+    shared.add_argument("--policy", type=Path, help="JSON or YAML file of business settings")
     shared.add_argument(
         "--table",
         action="append",
@@ -104,6 +106,7 @@ def _run_options(spark: SparkSession, given: argparse.Namespace) -> dict:
         "run_day": given.run_day,
         "run_id": given.run_id,
         "tables": tables,
+        "policy": read_policy(given.policy) if given.policy else STANDARD_POLICY,
     }
 
 

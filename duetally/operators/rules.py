@@ -110,17 +110,19 @@ class DateWindow(RowRule):
 
 @dataclass(frozen=True)
 class Pattern(RowRule):
-    """The text matches a Java regular expression at its start, as a whole or anywhere."""
+    """The text, or just its digits, matches a Java regular expression in the given mode."""
 
     column: str
     pattern: str
     mode: str = "whole"
+    digits_only: bool = False
 
     def __post_init__(self):
         require_choice("pattern mode", self.mode, text.PATTERN_MODES)
 
     def passes(self, rows):
-        return text.matches_pattern(self.column, self.pattern, self.mode)
+        value = text.digits(self.column) if self.digits_only else self.column
+        return text.matches_pattern(value, self.pattern, self.mode)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.functions.dates import is_bare_date, parse_date
-from duetally.functions.keys import HYPHENATED_KEY, NUMERIC_KEY, title_key
+from duetally.functions.keys import NUMERIC_KEY, title_key
 from duetally.functions.logic import all_labels, first_label
 from duetally.functions.money import parse_amount
 from duetally.functions.text import digits, is_blank, matches_pattern, or_null, trimmed
@@ -18,6 +18,7 @@ from duetally.operators.summaries import stacked
 from duetally.plans.common import counts_by, store_treatment
 from duetally.plans.creditors import BUILDER, CREDITORS, NOTARY, REALTY, Creditor
 from duetally.plans.outputs import Output
+from duetally.plans.policy import STANDARD_POLICY, Policy
 from duetally.plans.runs import Run, Stage, stage
 
 OPEN, SETTLED_BY_AGREEMENT, RETURNED, CANCELLED = range(4)
@@ -95,16 +96,17 @@ def _keyed(titles: DataFrame) -> DataFrame:
     return flag_all_copies(keyed, "chave", "movimentacoes_id", "_repeated")
 
 
-def treat_for_builder(titles: DataFrame) -> DataFrame:
+def treat_for_builder(titles: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Reject titles with an empty or malformed key, and every copy of a repeated key."""
     keyed = _keyed(titles)
-    reason = first_label(
-        {
-            "CHAVE_VAZIA;": F.col("chave") == "",
-            "CHAVE_FORMATO_INVALIDO;": ~matches_pattern("chave", HYPHENATED_KEY),
-            "PARCELA_DUPLICADA": F.col("_repeated"),
-        }
-    )
+    faults = {
+        "CHAVE_VAZIA;": F.col("chave") == "",
+        "CHAVE_FORMATO_INVALIDO;": ~matches_pattern("chave", policy.builder_key_pattern),
+        "PARCELA_DUPLICADA": F.col("_repeated"),
+    }
+    if policy.builder_needs_kind:
+        faults["TIPO_PARCELA_VAZIO"] = is_blank("tipo_parcela")
+    reason = first_label(faults)
     judged = keyed.withColumns({"motivo": reason, "cpfcnpj_cliente": trimmed("cpfcnpj_cliente")})
     return retyped(judged.drop("_repeated"), vencimento=parse_date, valor=parse_amount)
 
@@ -165,7 +167,7 @@ def open_agreements(movements: DataFrame, creditor: Creditor) -> DataFrame:
 @stage("agency_treat_builder", "builder/agency_treat", amount="valor")
 def builder_titles_stage(run: Run, out: Output) -> DataFrame:
     """Store the agency's treated and rejected titles of the builder."""
-    return store_treatment(out, treat_for_builder(run.rows(EXTRACTS[BUILDER])))
+    return store_treatment(out, treat_for_builder(run.rows(EXTRACTS[BUILDER]), run.policy))
 
 
 @stage("agency_treat_realty", "realty/agency_treat", amount="valor")

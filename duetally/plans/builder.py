@@ -32,20 +32,18 @@ from duetally.operators.joins import flag_matches, intersect, lookup, minus
 from duetally.operators.segments import litigation_marks, portfolio_by_list, portfolio_by_precedence
 from duetally.operators.summaries import first_value, labelled
 from duetally.plans.agency import EXTRACTS, builder_titles_stage
-from duetally.plans.common import accepted, as_returns, counts_by, store_treatment
+from duetally.plans.common import accepted, as_returns, counts_by, returnable, store_treatment
 from duetally.plans.creditors import BUILDER, PORTFOLIOS, SETTLED_STATUS
 from duetally.plans.debtor_lists import LITIGATION
 from duetally.plans.outputs import Output
+from duetally.plans.policy import BUILDER_FILTERS, STANDARD_POLICY, Policy
 from duetally.plans.runs import DailyRun, Run, stage
 from duetally.sinks.layouts import CONTACTS_LAYOUT, RETURNS_LAYOUT, SETTLEMENTS_LAYOUT
 
 OPEN = "EM ABERTO"
 PAID = "BAIXADO"
 OPEN_AT_AGENCY = ("ABERTO", "EM ABERTO")
-COLLECTABLE_KINDS = ("PROSOLUTO", "ITBI", "EVOLUCAO DE OBRA")
-MIN_DAYS_OVERDUE = 90
 PREFERRED_PHONES = ("tel_residencial", "tel_comercial", "tel_celular")
-FILTERS = ("status", "kind", "overdue", "blocked")
 REPEATED_KEY = "CHAVE_DUPLICADA"
 
 # What the filters and every import layout need of a treated row.
@@ -120,24 +118,28 @@ def ledger_label(rows: DataFrame) -> Column:
     return F.concat(F.lit("Base Construtora - "), date_text(base_day))
 
 
-def inclusion_chain(blocked: DataFrame, run_day: date, skip: Collection[str] = ()) -> rules.Chain:
-    """The filters that a title must pass to be collected, less those switched off in skip."""
+def inclusion_chain(
+    blocked: DataFrame, run_day: date, policy: Policy = STANDARD_POLICY, skip: Collection[str] = ()
+) -> rules.Chain:
+    """The filters that a title must pass to be collected, less those that are switched off."""
     for step in skip:
-        require_choice("a filter", step, FILTERS)
+        require_choice("a filter", step, BUILDER_FILTERS)
+    debtor = "cpfcnpj_cliente"
     chain = {
         "status": rules.Terms("status_titulo", [OPEN]),
-        "kind": rules.Terms("tipo_parcela", COLLECTABLE_KINDS),
-        "overdue": rules.OverdueDebtor("cpfcnpj_cliente", "vencimento", run_day, MIN_DAYS_OVERDUE),
-        "blocked": rules.Listed("cpfcnpj_cliente", blocked),
+        "kind": rules.Terms("tipo_parcela", policy.builder_kinds),
+        "overdue": rules.OverdueDebtor(debtor, "vencimento", run_day, policy.builder_min_days),
+        "blocked": rules.Listed(debtor, blocked),
     }
-    return {step: rule for step, rule in chain.items() if step not in skip}
+    switched_off = {*skip, *policy.builder_filters_off}
+    return {step: rule for step, rule in chain.items() if step not in switched_off}
 
 
-def settlement_chain(blocked: DataFrame) -> rules.Chain:
+def settlement_chain(blocked: DataFrame, policy: Policy = STANDARD_POLICY) -> rules.Chain:
     """The filters that a title must pass to be settled; its age does not matter."""
     return {
         "status": rules.Terms("status_titulo", [PAID]),
-        "kind": rules.Terms("tipo_parcela", COLLECTABLE_KINDS),
+        "kind": rules.Terms("tipo_parcela", policy.builder_kinds),
         "blocked": rules.Listed("cpfcnpj_cliente", blocked),
     }
 
@@ -205,9 +207,12 @@ def find_settlements(
     )
 
 
-def unwanted_titles(held: DataFrame, eligible: DataFrame, settlements: DataFrame) -> DataFrame:
+def unwanted_titles(
+    held: DataFrame, eligible: DataFrame, settlements: DataFrame, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """The agency's open titles that are not eligible, with `settled` for those being settled."""
-    titles = held_open(held).select(
+    chain = returnable(OPEN_AT_AGENCY, policy.builder_return_campaigns, policy)
+    titles = rules.keep(held, chain).select(
         "chave", "cpfcnpj_cliente", "nome_razao_social", "vencimento", "valor", "tipo_parcela"
     )
     unwanted = minus(titles, eligible, unique=True)
@@ -226,7 +231,7 @@ def held_titles(run: Run) -> DataFrame:
 
 def eligible_titles(run: Run, skip: Collection[str] = ()) -> DataFrame:
     """The treated rows of this run that pass the inclusion chain."""
-    chain = inclusion_chain(run.table("blocked_docs"), run.day, skip)
+    chain = inclusion_chain(run.table("blocked_docs"), run.day, run.policy, skip)
     return rules.keep(treated_ledger(run), chain)
 
 
@@ -240,7 +245,7 @@ def treat_stage(run: Run, out: Output) -> DataFrame:
 @stage("builder_additions", "builder/additions", amount="valor")
 def additions_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to import, per portfolio, and verify that the agency has none of them."""
-    chain = inclusion_chain(run.table("blocked_docs"), run.day)
+    chain = inclusion_chain(run.table("blocked_docs"), run.day, run.policy)
     imported = (*TITLE_COLUMNS, "numero_contrato", "parcela", "empreendimento")
     titles = treated_ledger(run).select(*imported)
     screened = out.cached(rules.screen(titles, chain))
@@ -269,7 +274,7 @@ def contacts_stage(run: Run, out: Output) -> DataFrame:
 @stage("builder_settlements", "builder/settlements", amount="valor_parcela")
 def settlements_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to settle, per portfolio and all together."""
-    treated, chain = treated_ledger(run), settlement_chain(run.table("blocked_docs"))
+    treated, chain = treated_ledger(run), settlement_chain(run.table("blocked_docs"), run.policy)
     marks = litigation_marks(treated)
     payment = ("cnpj_credor", "data_baixa", "valor_recebido")
     titles = treated.select(*TITLE_COLUMNS, *marks, *payment, "data_base")
@@ -286,7 +291,7 @@ def settlements_stage(run: Run, out: Output) -> DataFrame:
 
 def _returns(run: Run, out: Output, skip: Collection[str]) -> DataFrame:
     eligible, settlements = eligible_titles(run, skip), run.rows(settlements_stage)
-    unwanted = out.cached(unwanted_titles(held_titles(run), eligible, settlements))
+    unwanted = out.cached(unwanted_titles(held_titles(run), eligible, settlements, run.policy))
     titles = portfolio_by_list(unwanted.where("NOT settled"), run.rows(LITIGATION[BUILDER]))
     rows = out.store(as_returns(titles, BUILDER, run.day))
     out.export("import", rows, RETURNS_LAYOUT, split_by="carteira")

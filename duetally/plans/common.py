@@ -3,7 +3,7 @@
 A treatment keeps every input row and adds `motivo`: the reason it is rejected, or null.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from duetally.functions.logic import first_label
 from duetally.functions.text import folded
+from duetally.operators.rules import Chain, Terms
 from duetally.plans.creditors import RETURNED_STATUS, Creditor
 from duetally.plans.outputs import Output
+from duetally.plans.policy import Policy
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -49,6 +51,16 @@ def counts_by(column: str, values: Iterable[object]) -> dict[str, Column]:
     return {"rows_out": F.count("*")} | each
 
 
+def returnable(open_statuses: Sequence[str], campaigns: Sequence[str], policy: Policy) -> Chain:
+    """The filters on an agency title's own status and campaign that any return must pass."""
+    chain = {"status": Terms("status_titulo", open_statuses)}
+    if campaigns:
+        chain["campaign"] = Terms("campanha", campaigns, mode="contains", ignore_accents=True)
+    if spared := policy.unreturned_statuses:
+        chain["spared_status"] = Terms("status_titulo", exclude=spared, ignore_accents=True)
+    return chain
+
+
 def as_returns(titles: DataFrame, creditor: Creditor, run_day: date) -> DataFrame:
     """Agency titles that have a portfolio, in the columns of the return import."""
     return titles.select(

@@ -17,7 +17,6 @@ from duetally.operators.summaries import labelled
 from duetally.plans.common import counts_by
 from duetally.plans.creditors import REALTY
 from duetally.plans.outputs import Output
-from duetally.plans.realty import UNCOLLECTED_KINDS
 from duetally.plans.runs import Run, Stage
 from duetally.plans.specs import RunSpec, check_spec
 
@@ -44,7 +43,7 @@ REALTY_SPEC = {
         "key": {"type": "composite", "columns": REALTY_KEY},
         "validators": [
             {"type": "required", "columns": ["cpf", *REALTY_KEY, "vencimento", "valor_atualizado"]},
-            {"type": "terms", "column": "tipo_pagto", "exclude": UNCOLLECTED_KINDS},
+            {"type": "terms", "column": "tipo_pagto", "exclude": ["PERMUTA", "FINANCIAMENTO FIXO"]},
         ],
         "stages": [{"type": "clean", **REALTY_ROLES}, {"type": "dedupe"}],
     },

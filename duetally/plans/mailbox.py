@@ -3,11 +3,12 @@
 Each job reads the mail_files table, or the files under `folder` if one is given.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duetally.errors import MissingInputError
 from duetally.functions.dates import subject_date
 from duetally.functions.logic import first_label
 from duetally.functions.money import or_zero, parse_amount, total
@@ -15,6 +16,7 @@ from duetally.functions.text import or_null, trimmed
 from duetally.operators.joins import intersect
 from duetally.plans.common import counts_by
 from duetally.plans.runs import Run
+from duetally.session import materialised
 from duetally.sources import archives
 from duetally.sources.files import read_folder
 from duetally.sources.tables import COLUMN_SYNONYMS
@@ -75,6 +77,33 @@ def ledger_records(judged: DataFrame) -> DataFrame:
     return records.where("record_no IS NOT NULL").select("attachment_id", "record_no", *values)
 
 
+def recent_ledgers(files: DataFrame, run_day: date, days_back: int) -> DataFrame:
+    """The mailed ledgers received since the start of the day days_back before the run day."""
+    since = F.lit(run_day - timedelta(days_back)).cast("timestamp_ntz")
+    return mailed_ledgers(files).where(F.col("received_at") >= since)
+
+
+def _last_to_arrive() -> Column:
+    return F.max_by("attachment_id", F.struct("received_at", "attachment_id"))
+
+
+def newest_ledger(candidates: DataFrame, min_bytes: int = MIN_LEDGER_BYTES) -> DataFrame:
+    """The rows of the last of the mailed ledgers to arrive, fit to stand in for builder_ledger.
+
+    Fails if there is none or the gate refuses it; an older file is never used instead.
+    """
+    newest = candidates.agg(_last_to_arrive()).first()[0]
+    if newest is None:
+        raise MissingInputError("no ledger has been mailed")
+    judged = judge_deliveries(candidates.where(F.col("attachment_id") == newest), min_bytes)
+    name, verdict, day = judged.select("file_name", "verdict", subject_date("subject")).first()
+    if verdict != "ok":
+        raise MissingInputError(f"the newest mailed ledger, {name}, is refused as {verdict}")
+    records = ledger_records(judged).withColumnRenamed("record_no", "row_id")
+    dated = records.withColumn("data_base", F.lit(day).cast("string")).drop("attachment_id")
+    return materialised(dated.hint("rebalance"))
+
+
 def attachments(run: Run, folder: str | None) -> DataFrame:
     """The files under the folder, or without one the run's mail_files table."""
     return read_folder(run.spark, folder) if folder else run.table("mail_files")
@@ -130,14 +159,9 @@ def latest_delivery(
     The newest is chosen from the metadata, so only one file per sender is opened.
     """
     run = Run(spark, data_dir, **options)
-    since = F.lit(run.day - timedelta(days_back)).cast("timestamp_ntz")
-    recent = (
-        mailed_ledgers(attachments(run, folder))
-        .where(F.col("received_at") >= since)
-        .withColumn("sender", F.lower(trimmed("sender")))
-    )
-    last_in = F.max_by("attachment_id", F.struct("received_at", "attachment_id"))
-    newest = recent.groupBy("sender").agg(last_in.alias("attachment_id"))
+    recent = recent_ledgers(attachments(run, folder), run.day, days_back)
+    recent = recent.withColumn("sender", F.lower(trimmed("sender")))
+    newest = recent.groupBy("sender").agg(_last_to_arrive().alias("attachment_id"))
     judged = judge_deliveries(intersect(recent, newest, "attachment_id"), min_bytes)
     shown = ["sender", "attachment_id", "received_at", "verdict"]
     return (

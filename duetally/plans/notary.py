@@ -30,11 +30,11 @@ from duetally.plans.agency import EARLIEST_PLAUSIBLE_DAY, EXTRACTS, notary_title
 from duetally.plans.common import accepted, counts_by, rejected, store_treatment
 from duetally.plans.creditors import NOTARY, SETTLED_STATUS
 from duetally.plans.outputs import Output
+from duetally.plans.policy import STANDARD_POLICY, Policy
 from duetally.plans.runs import DailyRun, Run, stage
 from duetally.sinks.layouts import SETTLEMENTS_LAYOUT
 
 RECENT_CAMPAIGN, REOPENED_CAMPAIGN, OLD_CAMPAIGN = "Campanha 58", "Campanha 78", "Campanha 94"
-MAX_RECENT_DAYS = 1800
 OPEN_AT_AGENCY = ("ABERTO", "EM ABERTO", "A", "0")
 NO_FEES_FOUND = "Sem match na base custas"
 
@@ -75,7 +75,7 @@ def paid_fees(report: DataFrame) -> DataFrame:
     return lines.withColumn("valor_total_pago", F.expr("custas + cancelamento").try_cast(MONEY))
 
 
-def treat(ledger: DataFrame, run_day: date) -> DataFrame:
+def treat(ledger: DataFrame, run_day: date, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Reject protests with a bad consent date or a line break, and give the rest a campaign."""
     consent = parse_date("dtanuencia")
     date_faults = {
@@ -94,15 +94,15 @@ def treat(ledger: DataFrame, run_day: date) -> DataFrame:
     )
     typed = retyped(judged, dtanuencia=parse_date, custas=parse_amount)
     aging = F.when(F.isnull("motivo"), days_overdue("dtanuencia", run_day))
-    return with_campaign(typed.withColumn("aging", aging))
+    return with_campaign(typed.withColumn("aging", aging), policy.notary_recent_days)
 
 
-def with_campaign(rows: DataFrame) -> DataFrame:
+def with_campaign(rows: DataFrame, recent_days: int) -> DataFrame:
     """Add the campaign by age. A protocol with recent and old rows (`misto`) counts as recent.
 
     Rows without an aging have no campaign and no say in their protocol's.
     """
-    is_recent = F.col("aging") <= MAX_RECENT_DAYS
+    is_recent = F.col("aging") <= recent_days
     mixed = {"misto": F.min(is_recent) != F.max(is_recent)}
     marked = with_key_facts(rows, ["chave"], "row_id", mixed, lambda keys: keys.where("misto"))
     by_age = first_label({RECENT_CAMPAIGN: is_recent | F.col("misto")}, OLD_CAMPAIGN)
@@ -215,7 +215,7 @@ def costs_stage(run: Run, out: Output) -> DataFrame:
 @stage("notary_treat", "notary/treat", amount="custas")
 def treat_stage(run: Run, out: Output) -> DataFrame:
     """Store the notary's treated and rejected rows."""
-    return store_treatment(out, treat(run.table("notary_ledger"), run.day))
+    return store_treatment(out, treat(run.table("notary_ledger"), run.day, run.policy))
 
 
 @stage("notary_additions", "notary/additions", amount="valor")

@@ -26,18 +26,17 @@ from duetally.operators.dedupe import flag_all_copies
 from duetally.operators.joins import fan_out, intersect, minus
 from duetally.operators.segments import portfolio_by_list
 from duetally.plans.agency import EXTRACTS, agreements_stage, realty_titles_stage
-from duetally.plans.common import accepted, as_returns, counts_by, store_treatment
+from duetally.plans.common import accepted, as_returns, counts_by, returnable, store_treatment
 from duetally.plans.creditors import PORTFOLIOS, REALTY, SETTLED_STATUS
 from duetally.plans.debtor_lists import LITIGATION
 from duetally.plans.outputs import Output
+from duetally.plans.policy import STANDARD_POLICY, Policy
 from duetally.plans.runs import DailyRun, Run, stage
 from duetally.sinks.layouts import CONTACTS_LAYOUT, RETURNS_LAYOUT
 from duetally.sources import paged_json
 
 OPEN_STATUSES = ("ABERTO", "EM ABERTO", "VENCIDO", "A VENCER")
 BEING_COLLECTED = "ABERTO"
-UNCOLLECTED_KINDS = ("PERMUTA", "FINANCIAMENTO FIXO")
-SETTLEMENT_CAMPAIGNS = ("000041 - IMOBILIARIA", "000041-IMOBILIARIA", "IMOBILIARIA 41")
 WITH_PAYMENT, WITHOUT_PAYMENT = "com_recebimento", "sem_recebimento"
 FIRST_DUE_DAY = date(2022, 1, 1)
 GRACE = timedelta(days=6)
@@ -119,14 +118,16 @@ def treat(ledger: DataFrame) -> DataFrame:
     return retyped(judged, data_vencimento=parse_date, valor_parcela=parse_amount)
 
 
-def collectable(treated: DataFrame) -> DataFrame:
-    """The treated rows other than barters and fixed financing, which the agency never collects."""
-    return treated.where(~folds_to("tipo_pagto", *UNCOLLECTED_KINDS))
+def collectable(treated: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """The treated rows other than barters and the like, which the agency never collects."""
+    return rules.keep(
+        treated, {"kind": rules.Terms("tipo_pagto", exclude=policy.realty_uncollected_kinds)}
+    )
 
 
-def find_additions(treated: DataFrame, held: DataFrame, litigation: DataFrame) -> DataFrame:
+def find_additions(wanted: DataFrame, held: DataFrame, litigation: DataFrame) -> DataFrame:
     """The collectable instalments that the agency lacks, whatever their status and age."""
-    lacking = minus(collectable(treated), held, unique=True)
+    lacking = minus(wanted, held, unique=True)
     return portfolio_by_list(lacking, litigation, lengths=None, document="cpf_cnpj").select(
         F.col("chave").alias("parcela"),
         "carteira",
@@ -143,10 +144,12 @@ def find_additions(treated: DataFrame, held: DataFrame, litigation: DataFrame) -
     )
 
 
-def settlement_chain(treated: DataFrame, agreements: DataFrame) -> rules.Chain:
+def settlement_chain(
+    treated: DataFrame, agreements: DataFrame, policy: Policy = STANDARD_POLICY
+) -> rules.Chain:
     """The filters that an agency title must pass to be settled."""
     return {
-        "campaign": rules.Terms("campanha", SETTLEMENT_CAMPAIGNS),
+        "campaign": rules.Terms("campanha", policy.realty_settlement_campaigns),
         "status": rules.Terms("status_titulo", [BEING_COLLECTED]),
         "ledger": rules.Listed("chave", treated, "chave", compare="exact", unique=True),
         "agreements": rules.Listed("cpfcnpj_cliente", agreements),
@@ -176,11 +179,12 @@ def open_instalments(treated: DataFrame) -> DataFrame:
     return treated.where(folds_to("dsc_sit_venda", *OPEN_STATUSES))
 
 
-def return_chain(still_open: DataFrame, payments: DataFrame) -> rules.Chain:
+def return_chain(
+    still_open: DataFrame, payments: DataFrame, policy: Policy = STANDARD_POLICY
+) -> rules.Chain:
     """The filters that an agency title must pass to be returned."""
     return {
-        "status": rules.Terms("status_titulo", OPEN_STATUSES),
-        "campaign": rules.Terms("campanha", [REALTY.group], mode="contains", ignore_accents=True),
+        **returnable(OPEN_STATUSES, [REALTY.group], policy),
         "ledger": rules.Listed("chave", still_open, "chave", compare="exact", unique=True),
         "payments": rules.Listed("chave", payments, "chave", compare="exact"),
     }
@@ -224,7 +228,8 @@ def treat_stage(run: Run, out: Output) -> DataFrame:
 def additions_stage(run: Run, out: Output) -> DataFrame:
     """Write the instalments to import, per portfolio."""
     treated, held = treated_ledger(run), out.cached(held_titles(run).select("chave"))
-    additions = out.store(find_additions(treated, held, run.rows(LITIGATION[REALTY])))
+    wanted = collectable(treated, run.policy)
+    additions = out.store(find_additions(wanted, held, run.rows(LITIGATION[REALTY])))
     out.export("import", additions, ADDITIONS_LAYOUT, split_by="carteira")
     out.record(treated, creditor_rows=F.count("*"))
     out.record(held, agency_rows=F.count("*"))
@@ -235,7 +240,7 @@ def additions_stage(run: Run, out: Output) -> DataFrame:
 @stage("realty_settlements", "realty/settlements", amount="valor_parcela")
 def settlements_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to settle, those with a known payment apart from the others."""
-    chain = settlement_chain(treated_ledger(run), run.rows(agreements_stage))
+    chain = settlement_chain(treated_ledger(run), run.rows(agreements_stage), run.policy)
     screened = out.cached(rules.screen(held_titles(run), chain))
     rows = out.store(settle(rules.survivors(screened, chain), run.rows(payments_stage)))
     out.export("import", rows, SETTLEMENTS_LAYOUT, split_by="grupo")
@@ -249,7 +254,7 @@ def settlements_stage(run: Run, out: Output) -> DataFrame:
 def returns_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to return, per portfolio, and verify them against both ledgers."""
     still_open = out.cached(open_instalments(treated_ledger(run)).select("chave"))
-    chain = return_chain(still_open, run.rows(payments_stage))
+    chain = return_chain(still_open, run.rows(payments_stage), run.policy)
     screened = out.cached(rules.screen(held_titles(run), chain))
     titles = portfolio_by_list(rules.survivors(screened, chain), run.rows(LITIGATION[REALTY]))
     rows = out.store(as_returns(titles, REALTY, run.day))

@@ -16,6 +16,7 @@ from duetally.errors import MissingInputError, StageFailedError, require_choice
 from duetally.functions.money import TOTAL, total
 from duetally.operators.summaries import labelled
 from duetally.plans.outputs import Output, stored_rows
+from duetally.plans.policy import STANDARD_POLICY, Policy
 from duetally.session import apply_plan_settings, concurrently, scratch_folder
 from duetally.sinks.versions import Version, VersionedFolder
 from duetally.sources.tables import conform, read_table
@@ -61,6 +62,7 @@ class Run:
     reuse_outputs: take the stages that are not run from their latest published version, instead
         of evaluating them from the inputs.
     tables: DataFrames that stand in for tables of the input folder, such as a database read.
+    policy: the business settings, if they differ from the standard ones.
     """
 
     def __init__(
@@ -72,12 +74,14 @@ class Run:
         run_id: str | None = None,
         reuse_outputs: bool = False,
         tables: Mapping[str, DataFrame] | None = None,
+        policy: Policy = STANDARD_POLICY,
     ):
         apply_plan_settings(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.output_dir = str(output_dir or scratch_folder(spark))
         self.day = run_day
+        self.policy = policy
         self.id = run_id or uuid.uuid4().hex
         self.reuse_outputs = reuse_outputs
         self._tables = dict(tables or {})

@@ -14,6 +14,7 @@ from duetally.operators import rules
 from duetally.operators.summaries import aliased, labelled
 from duetally.plans import builder, realty
 from duetally.plans.common import counts_by
+from duetally.plans.policy import BUILDER_FILTERS, STANDARD_POLICY
 from duetally.plans.runs import Run
 
 IDENTIFYING_COLUMNS = ("cpfcnpj_cliente", "numero_contrato", "parcela")
@@ -26,7 +27,7 @@ WORKABLE_TITLES: rules.Chain = {
         "status_titulo", exclude=["EM NEGOCIACAO", "CANCELADO"], ignore_accents=True
     ),
     "status": rules.Terms("status_titulo", builder.OPEN_AT_AGENCY),
-    "kind_exact": rules.Terms("tipo_parcela", exclude=realty.UNCOLLECTED_KINDS),
+    "kind_exact": rules.Terms("tipo_parcela", exclude=STANDARD_POLICY.realty_uncollected_kinds),
     "kind_prefix": rules.Terms("tipo_parcela", exclude=["TAXA"], mode="prefix"),
     "kind_contains": rules.Terms(
         "tipo_parcela", ["SOLUTO", "ITBI", "OBRA", "MENSAL"], mode="contains"
@@ -53,7 +54,7 @@ def due_date_rules(
     data_dir: str,
     due_from: date = date(2022, 1, 1),
     due_to: date = date(2025, 10, 25),
-    min_age_days: int = builder.MIN_DAYS_OVERDUE,
+    min_age_days: int = 90,
     years: tuple[int, int] = (1900, 2100),
     undated_pass: Sequence[str] = ("old_enough",),
     **options,
@@ -152,9 +153,7 @@ def range_lookup_phone_rules(
     return judged.where("reasons != ''").select("row_id", "chave", "reasons")
 
 
-def overdue_debtors(
-    spark: SparkSession, data_dir: str, min_days: int = builder.MIN_DAYS_OVERDUE, **options
-) -> DataFrame:
+def overdue_debtors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show per debtor what the overdue filter keeps, and whether it removes any of their titles."""
     run = Run(spark, data_dir, **options)
     titles = run.table("builder_ledger").select(
@@ -165,7 +164,8 @@ def overdue_debtors(
         F.count_if(F.isnull("due")).alias("undated_titles"),
         days_overdue(F.min("due"), run.day).alias("max_days"),
     )
-    kept = F.when(F.col("max_days") >= min_days, F.expr("titles - undated_titles")).otherwise(0)
+    late = F.col("max_days") >= run.policy.builder_min_days
+    kept = F.when(late, F.expr("titles - undated_titles")).otherwise(0)
     return (
         debtors.where("cpfcnpj_cliente != ''")
         .withColumn("kept_titles", kept)
@@ -178,8 +178,8 @@ def filter_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     run = Run(spark, data_dir, **options)
     treated, blocked = builder.treated_ledger(run), run.table("blocked_docs")
     chains = {
-        "inclusion": builder.inclusion_chain(blocked, run.day),
-        "settlement": builder.settlement_chain(blocked),
+        "inclusion": builder.inclusion_chain(blocked, run.day, run.policy),
+        "settlement": builder.settlement_chain(blocked, run.policy),
     }
-    funnels = {name: rules.funnel(treated, chains[name], builder.FILTERS) for name in chains}
+    funnels = {name: rules.funnel(treated, chains[name], BUILDER_FILTERS) for name in chains}
     return labelled(funnels, "chain")

@@ -15,6 +15,7 @@ then the validators and then the stages run in the order listed.
 """
 
 import json
+import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -28,10 +29,14 @@ from duetally.functions import keys
 from duetally.functions.text import MATCH_MODES
 from duetally.operators import cleaning, rules, segments
 from duetally.operators.dedupe import first_per_key
+from duetally.plans import mailbox
 from duetally.plans.agency import select_titles
 from duetally.plans.creditors import CREDITORS
 from duetally.plans.debtor_lists import debtors_in_litigation
+from duetally.plans.policy import Policy
 from duetally.plans.runs import Run
+from duetally.session import materialised
+from duetally.sources import paged_json
 from duetally.sources.database import read_database
 from duetally.sources.files import newest_file, read_ledger_files
 from duetally.sources.unpacking import Dialect
@@ -128,12 +133,43 @@ def _database_source(
     return load
 
 
+def _mail_source(
+    sender: str = "",
+    subject: str = "",
+    days_back: int = 7,
+    min_bytes: int = mailbox.MIN_LEDGER_BYTES,
+) -> Source:
+    wanted = {"sender": sender, "subject": subject}
+    filters = {c: rules.Terms(c, [term], mode="contains") for c, term in wanted.items() if term}
+
+    def load(run: Run) -> DataFrame:
+        recent = mailbox.recent_ledgers(run.table("mail_files"), run.day, days_back)
+        return mailbox.newest_ledger(rules.keep(recent, filters), min_bytes)
+
+    return load
+
+
+def _pages_source(name: str, fields: Sequence[str], item_path: str = "data.items") -> Source:
+    require_list("fields", fields)
+
+    def load(run: Run) -> DataFrame:
+        responses = run.delivered(name)
+        pages = materialised(paged_json.answered_pages(responses, item_path))
+        items = paged_json.pulled_items(pages, paged_json.pull_outcomes(responses, pages))
+        place = F.struct("pull_id", "page_no", "item_no").alias("row_id")
+        return items.select(place, *[paged_json.text_field(f).alias(f.lower()) for f in fields])
+
+    return load
+
+
 SOURCES = {
     "table": _table_source,
     "agency": _agency_source,
     "litigation": _litigation_source,
     "files": _file_source,
     "database": _database_source,
+    "mail": _mail_source,
+    "pages": _pages_source,
 }
 
 
@@ -228,6 +264,11 @@ def _clean(**roles) -> Step:
     return lambda rows, run: cleaning.clean(rows, described)
 
 
+def _drop_empty(ignoring: Sequence[str] = ("row_id",)) -> Step:
+    not_data = ["chave", *require_list("ignoring", ignoring)]
+    return lambda rows, run: cleaning.without_empty_rows(rows, not_data)
+
+
 def _dedupe(order_by: str = "row_id") -> Step:
     return lambda rows, run: first_per_key(rows, ["chave"], [order_by])
 
@@ -269,6 +310,7 @@ def _custom_step(function: Callable[[DataFrame], DataFrame]) -> Step:
 
 STAGES = {
     "clean": _clean,
+    "drop_empty": _drop_empty,
     "dedupe": _dedupe,
     "line_breaks": _line_breaks,
     "split_by_terms": _split_by_terms,
@@ -343,14 +385,38 @@ def check_spec(spec: Mapping) -> RunSpec:
 
 
 def read_spec(path: Path) -> Mapping:
-    """Load and check a specification file: JSON, or YAML if PyYAML is installed."""
+    """Load and check a specification file."""
+    spec = _read_data(path)
+    check_spec(spec)
+    return spec
+
+
+def read_policy(path: Path) -> Policy:
+    """Load a file of the business settings that differ from the standard ones."""
+    return _call("policy", Policy, _read_data(path))
+
+
+def _read_data(path: Path) -> object:
+    """The content of a JSON file, or of a YAML file if PyYAML is installed."""
     is_json = path.suffix.lower() == ".json"
     if yaml is None and not is_json:
         raise SpecError(f"reading {path} needs PyYAML; a .json file does not")
     try:
         text = path.read_text(encoding="utf-8")
-        spec = json.loads(text) if is_json else yaml.safe_load(text)
+        content = json.loads(text) if is_json else yaml.safe_load(text)
     except Exception as error:
         raise SpecError(f"cannot read {path}: {error}") from error
-    check_spec(spec)
-    return spec
+    return _with_environment(content)
+
+
+def _with_environment(value: object) -> object:
+    """Replace each value of the form ${NAME} by that variable, so that files need no secrets."""
+    if isinstance(value, dict):
+        return {key: _with_environment(entry) for key, entry in value.items()}
+    if isinstance(value, list):
+        return [_with_environment(entry) for entry in value]
+    if isinstance(value, str) and value.startswith("${") and value.endswith("}"):
+        if value[2:-1] not in os.environ:
+            raise SpecError(f"the environment variable {value[2:-1]} is not set")
+        return os.environ[value[2:-1]]
+    return value

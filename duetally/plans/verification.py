@@ -95,7 +95,7 @@ def realty_invariants(spark: SparkSession, data_dir: str, **options) -> DataFram
     treated = realty.treated_ledger(run)
     key_sets = {
         "listed": treated.select("chave"),
-        "eligible": realty.collectable(treated).select("chave"),
+        "eligible": realty.collectable(treated, run.policy).select("chave"),
         "still_open": realty.open_instalments(treated).select("chave"),
         "refused": rejected(run.rows(realty.treat_stage)).select("chave"),
         "held": realty.held_titles(run).select("chave"),

@@ -13,6 +13,7 @@ from duetally.errors import MissingInputError
 from duetally.functions.text import or_null
 from duetally.operators.columns import plain_name
 from duetally.operators.joins import lookup
+from duetally.session import materialised
 from duetally.sources import archives
 from duetally.sources.archives import STANDARD_DIALECT
 from duetally.sources.unpacking import Dialect
@@ -129,10 +130,12 @@ def _column_names(headers: Sequence[str]) -> list[str]:
 def _with_row_id(rows: DataFrame, piece: Sequence[str]) -> DataFrame:
     """Number rows from 1, given a _serial that is consecutive within each ordered piece of input.
 
-    Only one row per file or file split goes through the window.
+    The parsed rows are stored first, so the files are read once however often the ledger is. Only
+    one row per file or file split goes through the window.
     """
+    rows = materialised(rows)
     if "row_id" in rows.columns:
-        return rows.drop(*piece, "_serial")
+        return rows.withColumn("row_id", F.col("row_id").cast("bigint")).drop(*piece, "_serial")
     pieces = rows.groupBy(*piece).agg(F.max("_serial").alias("last"), F.count("*").alias("size"))
     shift = F.sum("size").over(Window.orderBy(*piece)) - F.col("last")
     shifted = lookup(rows, pieces.select(*piece, shift.alias("_shift")), piece)

@@ -1,6 +1,8 @@
 """Runs driven by a specification."""
 
+import json
 from copy import deepcopy
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,16 @@ from pyspark.sql import functions as F
 from duetally.errors import SpecError, StageFailedError
 from duetally.plans.configured import REALTY_SPEC, Hooks, configured_run
 from duetally.plans.specs import check_spec, read_spec
-from tests.support import csv_rows, current, frame, metrics, segments_in, tuples
+from tests.support import (
+    csv_rows,
+    current,
+    frame,
+    metrics,
+    segments_in,
+    tuples,
+    values,
+    write_inputs,
+)
 
 
 def changed(path: str, value) -> dict:
@@ -139,3 +150,46 @@ def test_the_example_specification_runs(spark, tiny):
     spec = read_spec(Path(__file__).parents[1] / "examples/builder.yaml")
     found = tuples(configured_run(spark, tiny, spec), "acao", "segment")
     assert ("inclusao", "extrajudicial") in found
+
+
+def creditor_keys(spark, data_dir, source: dict, column: str) -> list[str]:
+    """The keys that a source yields, through a run against an agency that holds none of them."""
+    spec = changed("export", {})
+    spec["creditor"] = {
+        "source": source,
+        "key": {"type": "column", "column": column},
+        "stages": [{"type": "drop_empty"}, {"type": "dedupe"}],
+    }
+    return values(configured_run(spark, data_dir, spec), "chave")
+
+
+def test_the_mail_source_takes_the_newest_fitting_ledger_or_fails(spark, tmp_path):
+    def mailed(day, sender, contract):
+        text = f"CPFCNPJ;NUMERO CONTRATO;PARCELA;VENCIMENTO;VALOR;STATUS\n1;{contract}\n"
+        sent = {"received_at": datetime(2025, 10, day), "sender": sender}
+        return sent | {"file_name": "base_x.csv", "content": text.encode()}
+
+    files = [mailed(25, "north@x", "A"), mailed(28, "North@x", "B"), mailed(30, "south@x", "C")]
+    inputs = write_inputs(tmp_path, mail_files=files)
+    source = {"type": "mail", "sender": "north", "min_bytes": 1}
+    assert creditor_keys(spark, inputs, source, "numero_contrato") == ["B"]
+    for change, complaint in [({"min_bytes": 99}, "too_small"), ({"days_back": 1}, "no ledger")]:
+        with pytest.raises(StageFailedError, match=complaint):
+            creditor_keys(spark, inputs, source | change, "numero_contrato")
+
+
+def test_the_pages_source_reads_the_named_fields(spark, tmp_path):
+    page = {"pull_id": 1, "page_no": 1, "page_size": 9, "http_status": 200}
+    body = '{"rows": [{"ID": 7}, {"ID": 7}, {}, {"ID": "8"}]}'
+    inputs = write_inputs(tmp_path, realty_pages=[page | {"body": body}])
+    source = {"type": "pages", "name": "realty_pages", "item_path": "rows", "fields": ["ID"]}
+    assert creditor_keys(spark, inputs, source, "id") == ["7", "8"]
+
+
+def test_a_file_takes_values_from_the_environment(tmp_path, monkeypatch):
+    path = tmp_path / "spec.json"
+    path.write_text(json.dumps(changed("name", "${LEDGER_NAME}")))
+    with pytest.raises(SpecError, match="LEDGER_NAME is not set"):
+        read_spec(path)
+    monkeypatch.setenv("LEDGER_NAME", "school")
+    assert read_spec(path)["name"] == "school"

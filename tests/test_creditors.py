@@ -8,6 +8,8 @@ import pytest
 from duetally.errors import MissingInputError, StageFailedError
 from duetally.plans import agency, builder, daily, notary, realty, screening, verification
 from duetally.plans.creditors import BUILDER
+from duetally.plans.policy import BUILDER_FILTERS, Policy
+from duetally.plans.runs import Run
 from tests.support import (
     csv_rows,
     current,
@@ -63,7 +65,11 @@ def builder_inputs(spark, tmp_path_factory):
             sent("4-1", FIRM),
             sent("5-1", "nan", " "),
         ],
-        agency_titles=[held("2-1"), held("2-2"), held("3-1", CARLA), held("9-9"), held("9,8")],
+        agency_titles=[
+            *map(held, ["2-1", "2-2", "9,8"]),
+            held("3-1", CARLA),
+            held("9-9", campanha="12 - Cobrança", status_titulo="Em aberto", tipo_parcela="ITBI"),
+        ],
         court_cases=[{"grupo_empresarial": "construtora", "numero_cnj": "7", "cpf_cnpj": "1" * 11}],
         blocked_docs=[{"documento": "44.444.444/0001-44"}],
     )
@@ -98,7 +104,7 @@ def test_builder_additions_files_and_counts(builder_outputs):
         ("1-1", "01/01/2024", "1000,50"),
         ("1-2", "01/12/2025", "1000,50"),
     ]
-    assert [metrics(additions)[f"after_{step}"] for step in builder.FILTERS] == [5, 5, 4, 3]
+    assert [metrics(additions)[f"after_{step}"] for step in BUILDER_FILTERS] == [5, 5, 4, 3]
 
 
 def test_builder_contacts_come_once_each_and_phones_first(builder_outputs):
@@ -145,6 +151,22 @@ def test_filters_can_be_switched_off(spark, builder_inputs):
     assert values(titles, "chave") == ["1-1", "1-2", "2-1", "3-1", "4-1"]
 
 
+@pytest.mark.parametrize(
+    ("policy", "returned"),
+    [
+        (Policy(builder_min_days=30), ["9-9"]),
+        (Policy(builder_kinds=["SINAL"]), ["2-1", "2-2", "3-1", "9-9"]),
+        (Policy(builder_key_pattern=".+", builder_filters_off=["overdue"]), ["9,8", "9-9"]),
+        (Policy(builder_return_campaigns=["cobranca"]), ["9-9"]),
+        (Policy(unreturned_statuses=["Aberto"]), ["9-9"]),
+        (Policy(builder_needs_kind=True), ["9-9"]),
+    ],
+)
+def test_the_policy_decides_what_is_returned(spark, builder_inputs, policy, returned):
+    rows = Run(spark, builder_inputs, policy=policy).rows(builder.returns_stage)
+    assert values(rows, "parcela") == returned
+
+
 def test_the_field_check_reports_a_missing_column_instead_of_failing(spark):
     tables = {"builder_ledger": frame(spark, "row_id long, parcela string", [(1, "01")])}
     checked = screening.required_field_check(spark, "", tables=tables)

@@ -48,6 +48,7 @@ def test_amount_phone_and_custom_rules(spark):
     rows = frame(spark, "v string", ["0,01", "0", "3130001111", None])
     assert kept(rows, rules.AmountRange("v", 0.01, 100)) == ["0,01"]
     assert kept(rows, rules.Phone("v")) == ["3130001111", None]
+    assert kept(rows, rules.Pattern("v", "[0-9]{3}", digits_only=True)) == ["0,01"]
     assert kept(rows, rules.Custom("length(v) = 1")) == ["0"]
     assert kept(rows, rules.Custom(lambda table: F.length("v") > 4)) == ["3130001111"]
 
