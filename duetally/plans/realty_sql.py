@@ -7,7 +7,7 @@ from duetally.plans.runs_sql import summary_line
 
 TITLE_KEY = key("num_venda", "id_parcela")
 COLLECTED_KIND = f"coalesce({fold('tipo_pagto')}, '') NOT IN ('PERMUTA', 'FINANCIAMENTO FIXO')"
-_OPEN = "('ABERTO', 'EM ABERTO', 'VENCIDO', 'A VENCER')"
+OPEN = "('ABERTO', 'EM ABERTO', 'VENCIDO', 'A VENCER')"
 _PLAIN = r"'^-?\d+(\.\d+)?$'"
 
 REALTY_API_EXTRACT = f"""
@@ -95,8 +95,8 @@ SELECT chave AS parcela, {portfolio(2)} AS carteira, '99.999.992/0001-00' AS cnp
     cpfcnpj_cliente, nome_razao_social, due AS vencimento, money AS valor,
     {fold("tipo_parcela")} AS tipo_parcela, {RUN_DAY} AS data_devolucao, '98' AS status
 FROM ({HELD_FOR_REALTY})
-WHERE {fold("status_titulo")} IN {_OPEN} AND upper(strip_accents(campanha)) LIKE '%IMOBILIARIA%'
-  AND chave NOT IN (SELECT chave FROM ({TREATED_ROWS}) WHERE {fold("dsc_sit_venda")} IN {_OPEN})
+WHERE {fold("status_titulo")} IN {OPEN} AND upper(strip_accents(campanha)) LIKE '%IMOBILIARIA%'
+  AND chave NOT IN (SELECT chave FROM ({TREATED_ROWS}) WHERE {fold("dsc_sit_venda")} IN {OPEN})
   AND chave NOT IN (SELECT chave FROM ({REALTY_PAYMENTS_EXTRACT}))
 """
 

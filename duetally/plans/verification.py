@@ -13,8 +13,8 @@ from duetally.operators.summaries import aliased, as_rows, labelled
 from duetally.plans import builder, realty
 from duetally.plans.agency import builder_titles_stage, realty_titles_stage
 from duetally.plans.common import rejected
-from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage, published
+from duetally.session import materialised
 
 EXAMPLES = 10
 
@@ -40,13 +40,13 @@ REALTY_CHECKS = {
 
 
 def check_invariants(
-    out: Output, key_sets: Mapping[str, DataFrame], checks: Mapping[str, tuple[str, str]]
+    key_sets: Mapping[str, DataFrame], checks: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
     """One row per check: the keys checked and flagged, and the smallest flagged ones as examples.
 
     All sets are brought together in one shuffle, which every check then reads.
     """
-    keys = out.cached(memberships(key_sets))
+    keys = materialised(memberships(key_sets))
     counts, lines = [], []
     for name, (subject, fault) in checks.items():
         checked, flagged = F.expr(f"{subject} > 0"), F.expr(f"{subject} > 0 AND ({fault})")
@@ -81,8 +81,7 @@ def reconcile_invariants(spark: SparkSession, data_dir: str, **options) -> DataF
         "added": run.rows(builder.additions_stage).select("parcela"),
         "returned": run.rows(builder.returns_stage).select("parcela"),
     }
-    with run.output("verification/builder_invariants") as out:
-        return out.store(check_invariants(out, key_sets, ADDITION_CHECKS | RETURN_CHECKS))
+    return check_invariants(key_sets, ADDITION_CHECKS | RETURN_CHECKS)
 
 
 def realty_invariants(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -104,8 +103,7 @@ def realty_invariants(spark: SparkSession, data_dir: str, **options) -> DataFram
         "returned": run.rows(realty.returns_stage).select("parcela"),
         "settled": run.rows(realty.settlements_stage).select("numero_doc"),
     }
-    with run.output("verification/realty_invariants") as out:
-        return out.store(check_invariants(out, key_sets, REALTY_CHECKS))
+    return check_invariants(key_sets, REALTY_CHECKS)
 
 
 def compare_datasets(
@@ -164,15 +162,14 @@ def blocklist_incidence(spark: SparkSession, data_dir: str, **options) -> DataFr
     }
     documents = {name: rows.select(digits("cpfcnpj_cliente")) for name, rows in sources.items()}
     documents["blocked"] = run.table("blocked_docs").select(or_null(digits("documento")))
-    with run.output("verification/blocklist_incidence") as out:
-        tally = out.cached(memberships(documents))
-        sizes = tally.agg(F.struct(*[or_zero(F.sum(name)).alias(name) for name in sources]))
-        blocked = tally.where("blocked > 0 AND key IS NOT NULL").withColumn("sizes", sizes.scalar())
-        lines = [
-            dict(source=F.lit(name), documento="key", hits=name, source_rows=f"sizes.{name}")
-            for name in sources
-        ]
-        return out.store(blocked.select(as_rows(*lines)))
+    tally = materialised(memberships(documents))
+    sizes = tally.agg(F.struct(*[or_zero(F.sum(name)).alias(name) for name in sources]))
+    blocked = tally.where("blocked > 0 AND key IS NOT NULL").withColumn("sizes", sizes.scalar())
+    lines = [
+        {"source": F.lit(name), "documento": "key", "hits": name, "source_rows": f"sizes.{name}"}
+        for name in sources
+    ]
+    return blocked.select(as_rows(*lines))
 
 
 def presence_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -1,7 +1,8 @@
 """What the verification jobs return, in DuckDB SQL."""
 
-from duetally.functions.values_sql import among, digits, key
-from duetally.plans.agency_sql import BUILDER_TITLES
+from duetally.functions.values_sql import among, digits, fold, key
+from duetally.plans import realty_sql
+from duetally.plans.agency_sql import BUILDER_TITLES, REALTY_TITLES
 from duetally.plans.builder_sql import (
     BUILDER_ADDITIONS,
     BUILDER_RETURNS,
@@ -12,29 +13,58 @@ from duetally.plans.builder_sql import (
 from duetally.plans.debtor_lists_sql import BLOCKED_DOCUMENTS
 from duetally.plans.screening_sql import AGENCY_DEBTORS
 
+_COMMON_CHECKS = {
+    "addition_not_at_creditor": ("added", "k NOT IN (FROM listed)"),
+    "addition_at_agency": ("added", "k IN (FROM held)"),
+    "addition_among_agency_rejects": ("added", "k IN (FROM rejected)"),
+    "eligible_unaccounted": ("eligible", "k NOT IN (FROM added UNION FROM held)"),
+    "return_not_at_agency": ("returned", "k NOT IN (FROM held)"),
+    "return_at_creditor": ("returned", "k IN (FROM listed)"),
+}
+
+_REALTY_CHECKS = _COMMON_CHECKS | {
+    "return_open_at_creditor": ("returned", "k IN (FROM still_open)"),
+    "return_also_settled": ("returned", "k IN (FROM settled)"),
+    "settlement_at_creditor": ("settled", "k IN (FROM listed)"),
+    "settlement_among_creditor_rejects": ("settled", "k IN (FROM refused)"),
+}
+
+
+def _report(checks: dict[str, tuple[str, str]]) -> str:
+    return "UNION ALL".join(
+        f"""
+SELECT '{name}' AS check_name, count(*) AS checked, count(*) FILTER (hit) AS flagged,
+    coalesce(array_to_string((list(k ORDER BY k) FILTER (hit))[:10], ','), '') AS examples,
+    flagged = 0 AS passed
+FROM (SELECT k, {fault} AS hit FROM {keys})
+"""
+        for name, (keys, fault) in checks.items()
+    )
+
+
 RECONCILE_INVARIANTS = f"""
-WITH listed AS (SELECT chave FROM ({TREATED_ROWS})),
-titles AS ({BUILDER_TITLES}),
+WITH titles AS ({BUILDER_TITLES}),
+listed AS (SELECT chave FROM ({TREATED_ROWS})),
 held AS (SELECT chave FROM titles WHERE motivo IS NULL),
 rejected AS (SELECT chave FROM titles WHERE motivo IS NOT NULL),
+eligible(k) AS (SELECT chave FROM ({ELIGIBLE_ROWS})),
 added(k) AS (SELECT parcela FROM ({BUILDER_ADDITIONS})),
-returned(k) AS (SELECT parcela FROM ({BUILDER_RETURNS})),
-tests(number, k, hit) AS (
-    SELECT 1, k, k NOT IN (FROM listed) FROM added
-    UNION ALL SELECT 2, k, k IN (FROM held) FROM added
-    UNION ALL SELECT 3, k, k IN (FROM rejected) FROM added
-    UNION ALL SELECT 4, chave, chave NOT IN (FROM added UNION FROM held) FROM ({ELIGIBLE_ROWS})
-    UNION ALL SELECT 5, k, k NOT IN (FROM held) FROM returned
-    UNION ALL SELECT 6, k, k IN (FROM listed) FROM returned
-), checks(number, check_name) AS (
-    VALUES (1, 'addition_not_at_creditor'), (2, 'addition_at_agency'),
-        (3, 'addition_among_agency_rejects'), (4, 'eligible_unaccounted'),
-        (5, 'return_not_at_agency'), (6, 'return_at_creditor')
-)
-SELECT check_name, count(k) AS checked, count(k) FILTER (hit) AS flagged,
-    coalesce(array_to_string((list(k ORDER BY k) FILTER (hit))[:10], ','), '') AS examples,
-    flagged = 0 AS passed
-FROM checks LEFT JOIN tests USING (number) GROUP BY check_name
+returned(k) AS (SELECT parcela FROM ({BUILDER_RETURNS}))
+{_report(_COMMON_CHECKS)}
+"""
+
+REALTY_INVARIANTS = f"""
+WITH titles AS ({REALTY_TITLES}), treated AS ({realty_sql.TREATED_ROWS}),
+listed AS (SELECT chave FROM treated),
+still_open AS (SELECT chave FROM treated WHERE {fold("dsc_sit_venda")} IN {realty_sql.OPEN}),
+refused AS (SELECT chave FROM ({realty_sql.REALTY_TREAT}) WHERE NOT valido),
+held AS (SELECT chave FROM titles WHERE valido),
+rejected AS (SELECT chave FROM titles WHERE NOT valido),
+eligible(k) AS (SELECT chave FROM treated WHERE {realty_sql.COLLECTED_KIND}),
+added(k) AS (SELECT parcela FROM ({realty_sql.REALTY_ADDITIONS})),
+returned(k) AS (SELECT parcela FROM ({realty_sql.REALTY_RETURNS})),
+settled(k) AS (SELECT DISTINCT numero_doc FROM ({realty_sql.REALTY_SETTLEMENTS}))
+{_report(_REALTY_CHECKS)}
 """
 
 RUN_COMPARISON = f"""
