@@ -21,10 +21,13 @@ from duetally.plans.outputs import Output
 from duetally.plans.policy import STANDARD_POLICY, Policy
 from duetally.plans.runs import Run, Stage, stage
 
+# The agency's status codes, and its origins of typed-in and imported titles.
 OPEN, SETTLED_BY_AGREEMENT, RETURNED, CANCELLED = range(4)
 ORIGINAL_ORIGINS = ("C", "I")
+
 EARLIEST_PLAUSIBLE_DAY = date(1900, 1, 1)
 
+# What a treatment needs of an agency title.
 TITLE_COLUMNS = (
     "parcela",
     "cpfcnpj_cliente",

@@ -21,6 +21,7 @@ from duetally.plans.common import counts_by
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run
 
+# The builder's statuses, the campaigns being worked, and the limits of the rules below.
 UNPAID_STATUSES = ("EM ABERTO", "VENCIDO")
 PAID_STATUSES = ("PAGO", "BAIXADO")
 ACTIVE_CAMPAIGNS = (12, 13)
@@ -30,6 +31,7 @@ MAX_RETURN_DAYS = 90
 ONE_CENT = Decimal("0.01")
 RELATIVE_TOLERANCE = Decimal("0.001")
 
+# The labels of the audit's outputs; rules in the order applied, severities from the worst down.
 RETURN_RULES = (
     "STATUS_CREDOR",
     "STATUS_AGENCIA",

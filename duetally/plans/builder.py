@@ -40,10 +40,14 @@ from duetally.plans.policy import BUILDER_FILTERS, STANDARD_POLICY, Policy
 from duetally.plans.runs import DailyRun, Run, stage
 from duetally.sinks.layouts import CONTACTS_LAYOUT, RETURNS_LAYOUT, SETTLEMENTS_LAYOUT
 
+# Statuses as the builder and the agency spell them.
 OPEN = "EM ABERTO"
 PAID = "BAIXADO"
 OPEN_AT_AGENCY = ("ABERTO", "EM ABERTO")
+
+# The phone columns, in the order in which a debtor's main phone is chosen.
 PREFERRED_PHONES = ("tel_residencial", "tel_comercial", "tel_celular")
+
 REPEATED_KEY = "CHAVE_DUPLICADA"
 
 # What the filters and every import layout need of a treated row.
@@ -57,6 +61,7 @@ TITLE_COLUMNS = (
     "tipo_parcela",
 )
 
+# The headers that the agency's importer expects for the builder's new titles.
 ADDITIONS_LAYOUT = {
     "CPFCNPJ CLIENTE": "cpfcnpj_cliente",
     "NOME / RAZAO SOCIAL": "nome_razao_social",

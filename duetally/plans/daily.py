@@ -50,6 +50,9 @@ def run_creditors(
     for name in creditors:
         require_choice("a creditor", name, RUNS)
     chosen = [daily for name, daily in RUNS.items() if name in creditors]
+    if only:
+        require_choice("a stage", only, {name: None for daily in chosen for name in daily.stages})
+        chosen = [daily for daily in chosen if only in daily.stages]
     actions = [partial(daily.publish, run, only, skip_extraction) for daily in chosen]
     return stacked(concurrently(run.spark, actions))
 

@@ -15,8 +15,11 @@ from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage
 from duetally.sources.files import read_document_sheets
 
+# The agency's campaign for debtors in court, and the creditors that sue.
 LITIGATION_CAMPAIGN = 4
 LITIGANTS = (BUILDER, REALTY)
+
+# Documents that are blocked whatever the sheets say.
 ALWAYS_BLOCKED = ("999.999.901-00", "99999999000900")
 
 

@@ -25,6 +25,7 @@ from duetally.sources.tables import COLUMN_SYNONYMS
 MIN_LEDGER_BYTES = 500
 VERDICTS = ("ok", "too_small", "unreadable", "missing_columns")
 
+# The columns read from a mailed ledger; all but the optional ones must be there.
 LEDGER_COLUMNS = (
     "cpfcnpj_cliente",
     "nome_razao_social",

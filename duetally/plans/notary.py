@@ -34,10 +34,12 @@ from duetally.plans.policy import STANDARD_POLICY, Policy
 from duetally.plans.runs import DailyRun, Run, stage
 from duetally.sinks.layouts import SETTLEMENTS_LAYOUT
 
+# The agency's campaigns for protests, its spellings of an open one, and the note for checking.
 RECENT_CAMPAIGN, REOPENED_CAMPAIGN, OLD_CAMPAIGN = "Campanha 58", "Campanha 78", "Campanha 94"
 OPEN_AT_AGENCY = ("ABERTO", "EM ABERTO", "A", "0")
 NO_FEES_FOUND = "Sem match na base custas"
 
+# A line break in one of these means that the notary's export broke the row.
 SINGLE_LINE_COLUMNS = (
     "vrtitulo",
     "devedor",
@@ -49,6 +51,7 @@ SINGLE_LINE_COLUMNS = (
     "credor",
 )
 
+# The headers that the agency's importer expects for the notary's new titles.
 ADDITIONS_LAYOUT = {
     "Campanha": "campanha",
     "CPFCNPJ CLIENTE": "cpfcnpj_cliente",

@@ -10,6 +10,7 @@ from duetally.plans.common import accepted, rejected
 from duetally.plans.runs import Run
 from duetally.sources.text_lines import with_fields
 
+# The fields of a notary file, as its header spells and orders them.
 FIELD_NAMES = (
     "Protocolo",
     "VrTitulo",

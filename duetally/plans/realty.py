@@ -35,12 +35,18 @@ from duetally.plans.runs import DailyRun, Run, stage
 from duetally.sinks.layouts import CONTACTS_LAYOUT, RETURNS_LAYOUT
 from duetally.sources import paged_json
 
+# The statuses of an unpaid instalment, and the one of a title that the agency is charging.
 OPEN_STATUSES = ("ABERTO", "EM ABERTO", "VENCIDO", "A VENCER")
 BEING_COLLECTED = "ABERTO"
+
+# The two groups of settlements.
 WITH_PAYMENT, WITHOUT_PAYMENT = "com_recebimento", "sem_recebimento"
+
+# Instalments are handed over from this due date on, once they are this late.
 FIRST_DUE_DAY = date(2022, 1, 1)
 GRACE = timedelta(days=6)
 
+# The realty's column names and the agency's. Its id_parcela, not its parcela, is in the key.
 LEDGER_NAMES = {
     "codcoligada": "cod_coligada",
     "cliente": "nome_razao_social",
@@ -54,6 +60,7 @@ LEDGER_NAMES = {
 REQUIRED_COLUMNS = ("contrato", "parcela", "cpf_cnpj", "data_vencimento", "valor_parcela")
 PAYMENT_COLUMNS = ("chave", "data_recebimento", "valor_recebido")
 
+# The headers that the agency's importer expects for the realty's new titles.
 ADDITIONS_LAYOUT = {
     "CPFCNPJ CLIENTE": "cpfcnpj_cliente",
     "NOME / RAZAO SOCIAL": "nome_razao_social",
@@ -68,6 +75,7 @@ ADDITIONS_LAYOUT = {
     "CNPJ CREDOR": "cnpj_credor",
 }
 
+# The realty's settlements have the usual headers in an order of their own.
 SETTLEMENTS_LAYOUT = {
     "CNPJ CREDOR": "cnpj_credor",
     "CPF/CNPJ CLIENTE": "cpfcnpj_cliente",

@@ -183,6 +183,11 @@ class DailyRun:
     steps: Sequence[Sequence[Stage]]
     reported: Sequence[Stage]
 
+    @property
+    def stages(self) -> dict[str, Stage]:
+        """All the stages by name, in running order."""
+        return {stage.name: stage for stage in chain(self.extraction, *self.steps)}
+
     def publish(
         self, run: Run, only: str | None = None, skip_extraction: bool = False
     ) -> DataFrame:
@@ -194,9 +199,8 @@ class DailyRun:
         if only or skip_extraction:
             run.reuse_outputs = True
         if only:
-            stages = {stage.name: stage for stage in chain(self.extraction, *self.steps)}
-            require_choice("a stage", only, stages)
-            run.publish(stages[only])
-            return run.summary([stages[only]])
+            require_choice("a stage", only, self.stages)
+            run.publish(self.stages[only])
+            return run.summary([self.stages[only]])
         run.publish_all(() if skip_extraction else self.extraction, *self.steps)
         return run.summary(self.reported)

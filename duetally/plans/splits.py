@@ -14,8 +14,10 @@ from duetally.plans.creditors import BUILDER
 from duetally.plans.debtor_lists import LITIGATION
 from duetally.plans.runs import Run
 
+# Per segment, the words that put a campaign in it.
 CAMPAIGN_SEGMENTS = {"cobranca": ("COBRANCA", "COB"), "recuperacao": ("RECUPERACAO", "REC")}
 
+# Per region, the city names or parts of names that belong to it.
 REGIONS = {
     "capital": ("PORTO ZEFIRA", "PZ"),
     "vilas": ("VILA QUIREMA", "VILA"),

@@ -143,6 +143,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files of a table as they land, with the table's declared schema."""
+    if not FileSystem(spark, folder).exists(f"{folder}/{name}.parquet"):
+        raise MissingInputError(f"there is no {name}.parquet to follow in {folder}")
     reader = spark.readStream.schema(SCHEMAS[name].ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

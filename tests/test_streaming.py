@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from duetally.errors import MissingInputError
 from duetally.sinks.versions import VersionedFolder
 from duetally.streaming import drops, mail, payments
 from duetally.streaming.tables import MergedTable
@@ -73,3 +74,8 @@ def test_a_merged_table_compacts_and_ignores_replays(spark, tmp_path):
         opened().upsert(number, batch(number))
     assert tuples(opened().read()) == [("all", 14), *[(f"only {n}", 1) for n in range(7)]]
     assert [manifest["since"] for manifest in manifests(tmp_path)] == [0, 0, 2, 0, 4, 4, 6]
+
+
+def test_a_stream_on_a_missing_table_fails_instead_of_waiting(spark, tmp_path):
+    with pytest.raises(MissingInputError):
+        drops.stream_drop_treat(spark, str(tmp_path))
