@@ -20,7 +20,8 @@ class ColumnRoles:
     """Renames, and the role of each column under its new name. Unknown columns are ignored.
 
     Text is folded, documents become digits, phones national numbers, amounts decimals (0 if
-    unreadable) and dates real dates (null if unreadable).
+    unreadable) and dates real dates (null if unreadable). date_formats, such as 'yyyyMMdd', are
+    for a creditor whose dates are neither day-first nor ISO.
     """
 
     rename: Mapping[str, str] = field(default_factory=dict)
@@ -29,9 +30,10 @@ class ColumnRoles:
     phones: Sequence[str] = ()
     dates: Sequence[str] = ()
     amounts: Sequence[str] = ()
+    date_formats: Sequence[str] = ()
 
     def __post_init__(self):
-        for role in ("text", "documents", "phones", "dates", "amounts"):
+        for role in ("text", "documents", "phones", "dates", "amounts", "date_formats"):
             require_list(role, getattr(self, role))
 
     @property
@@ -48,7 +50,7 @@ def clean(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
         (roles.documents, digits),
         (roles.phones, national_phone),
         (roles.amounts, lambda column: or_zero(amount_in(rows, column))),
-        (roles.dates, lambda column: date_in(rows, column)),
+        (roles.dates, lambda column: date_in(rows, column, roles.date_formats)),
     )
     return rows.withColumns(
         {c: read(c) for columns, read in readers for c in columns if c in rows.columns}

@@ -75,9 +75,12 @@ def retyped(rows: DataFrame, **readers: Callable[[str], Column]) -> DataFrame:
     return rows.withColumns(originals | {column: read(column) for column, read in readers.items()})
 
 
-def date_in(rows: DataFrame, column: str) -> Column:
-    """The column as a date, parsed only if it is still text."""
-    return parse_date(column) if column in text_columns(rows) else F.col(column).cast("date")
+def date_in(rows: DataFrame, column: str, formats: Iterable[str] = ()) -> Column:
+    """The column as a date. Text is tried in the given Spark formats and then in the usual ones."""
+    if column not in text_columns(rows):
+        return F.col(column).cast("date")
+    own = [F.try_to_date(trimmed(column), form) for form in formats]
+    return F.coalesce(*own, parse_date(column))
 
 
 def amount_in(rows: DataFrame, column: str) -> Column:

@@ -16,7 +16,7 @@ from duetally.operators.dedupe import first_per_key, flag_all_copies
 from duetally.operators.rules import DateWindow, Required
 from duetally.operators.summaries import stacked
 from duetally.plans.common import counts_by, store_treatment
-from duetally.plans.creditors import BUILDER, CREDITORS, NOTARY, REALTY, Creditor
+from duetally.plans.creditors import BUILDER, CREDITORS, NOTARY, REALTY, Creditor, creditor_named
 from duetally.plans.outputs import Output
 from duetally.plans.policy import STANDARD_POLICY, Policy
 from duetally.plans.runs import Run, Stage, stage
@@ -90,7 +90,7 @@ def extract_stage(
     return Stage("agency_extract", folder, build)
 
 
-EXTRACTS = {c: extract_stage([c], f"{c.name}/agency_extract") for c in CREDITORS}
+EXTRACTS = {c: extract_stage([c], f"{c.name}/agency_extract") for c in CREDITORS.values()}
 
 
 def _keyed(titles: DataFrame) -> DataFrame:
@@ -201,13 +201,14 @@ def agreements_stage(run: Run, out: Output) -> DataFrame:
 def agency_extract(
     spark: SparkSession,
     data_dir: str,
-    creditors: Sequence[Creditor] = CREDITORS,
+    creditors: Sequence[str] = tuple(CREDITORS),
     due_from: date | None = None,
     due_to: date | None = None,
     **options,
 ) -> DataFrame:
     """Extract each creditor's ledger from the agency's movements, optionally within due dates."""
-    extract = extract_stage(creditors, "agency/extract", due_from, due_to)
+    chosen = [creditor_named(name) for name in dict.fromkeys(creditors)]
+    extract = extract_stage(chosen, "agency/extract", due_from, due_to)
     ledgers = Run(spark, data_dir, **options).publish(extract)
     return ledgers.select(
         "movimentacoes_id",

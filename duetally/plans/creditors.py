@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from duetally.errors import require_choice
+
 
 @dataclass(frozen=True)
 class Creditor:
@@ -22,8 +24,14 @@ class Creditor:
 BUILDER = Creditor("builder", 1, "CONSTRUTORA", "99.999.991/0001-00")
 REALTY = Creditor("realty", 2, "IMOBILIARIA", "99.999.992/0001-00", merges_reimports=True)
 NOTARY = Creditor("notary", 3, "CARTORIO", "99.999.993/0001-00", campaigns=(60, 80, 96))
-CREDITORS = (BUILDER, REALTY, NOTARY)
+CREDITORS = {creditor.name: creditor for creditor in (BUILDER, REALTY, NOTARY)}
 
 PORTFOLIOS = ("judicial", "extrajudicial")
 SETTLED_STATUS = "2"
 RETURNED_STATUS = "98"
+
+
+def creditor_named(name: str) -> Creditor:
+    """The creditor of that name; fails, listing the names, if there is none."""
+    require_choice("creditor", name, CREDITORS)
+    return CREDITORS[name]

@@ -10,7 +10,7 @@ from duetally.functions.money import or_zero
 from duetally.functions.text import digits, folded, is_blank
 from duetally.operators.summaries import labelled
 from duetally.plans.agency import CANCELLED
-from duetally.plans.creditors import BUILDER, REALTY, Creditor
+from duetally.plans.creditors import BUILDER, REALTY, Creditor, creditor_named
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage
 from duetally.sources.files import read_document_sheets
@@ -85,11 +85,12 @@ def united_documents(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def litigation_list(
-    spark: SparkSession, data_dir: str, creditors: Sequence[Creditor] = LITIGANTS, **options
+    spark: SparkSession, data_dir: str, creditors: Sequence[str] = ("builder", "realty"), **options
 ) -> DataFrame:
     """Build each creditor's list of debtors in litigation, which decides a title's portfolio."""
     run = Run(spark, data_dir, **options)
-    lists = run.publish(litigation_stage(creditors, "agency/litigation_list"))
+    chosen = [creditor_named(name) for name in dict.fromkeys(creditors)]
+    lists = run.publish(litigation_stage(chosen, "agency/litigation_list"))
     return lists.select("cod_credor", "documento", "origem", "cpf_cnpj")
 
 

@@ -31,7 +31,7 @@ from duetally.operators import cleaning, rules, segments
 from duetally.operators.dedupe import first_per_key
 from duetally.plans import mailbox
 from duetally.plans.agency import select_titles
-from duetally.plans.creditors import CREDITORS
+from duetally.plans.creditors import creditor_named
 from duetally.plans.debtor_lists import debtors_in_litigation
 from duetally.plans.policy import Policy
 from duetally.plans.runs import Run
@@ -52,7 +52,6 @@ Validator = Callable[[Run], rules.Rule]
 Step = Callable[[DataFrame, Run], DataFrame]
 
 PRESENCES = ("creditor_only", "agency_only", "both")
-_CREDITORS = {creditor.name: creditor for creditor in CREDITORS}
 
 
 def _call(what: str, build: Callable, parameters: object):
@@ -96,15 +95,15 @@ def _table_source(name: str) -> Source:
 
 
 def _agency_source(creditor: str, due_from: str | None = None, due_to: str | None = None) -> Source:
-    require_choice("creditor", creditor, _CREDITORS)
+    chosen = creditor_named(creditor)
     bounds = _day(due_from), _day(due_to)
-    return lambda run: select_titles(run.table("agency_titles"), _CREDITORS[creditor], *bounds)
+    return lambda run: select_titles(run.table("agency_titles"), chosen, *bounds)
 
 
 def _litigation_source(creditor: str) -> Source:
-    require_choice("creditor", creditor, _CREDITORS)
+    chosen = creditor_named(creditor)
     return lambda run: debtors_in_litigation(
-        run.table("court_cases"), run.table("agency_titles"), [_CREDITORS[creditor]]
+        run.table("court_cases"), run.table("agency_titles"), [chosen]
     )
 
 

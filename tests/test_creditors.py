@@ -7,7 +7,6 @@ import pytest
 
 from duetally.errors import MissingInputError, StageFailedError
 from duetally.plans import agency, builder, daily, notary, realty, screening, verification
-from duetally.plans.creditors import BUILDER
 from duetally.plans.policy import BUILDER_FILTERS, Policy
 from duetally.plans.runs import Run
 from tests.support import (
@@ -193,7 +192,7 @@ def test_merging_the_same_outputs_again_changes_nothing(spark, builder_inputs, t
 def test_the_extract_takes_creditors_and_due_dates(spark, tmp_path):
     titles = [held("a"), held("b", vencimento="1/6/2024"), held("c", vencimento=None)]
     inputs = write_inputs(tmp_path, agency_titles=[*titles, held("d", cod_credor=2)])
-    extract = agency.agency_extract(spark, inputs, [BUILDER], due_to=date(2024, 5, 31))
+    extract = agency.agency_extract(spark, inputs, ["builder"], due_to=date(2024, 5, 31))
     assert values(extract, "parcela") == ["a"]
 
 

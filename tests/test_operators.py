@@ -159,6 +159,13 @@ def test_cleaning_ignores_columns_that_the_table_lacks(spark):
     assert cleaning.clean(rows, roles).first().asDict() == {"nome": "ANA", "valor": Decimal(0)}
 
 
+def test_a_creditors_own_date_formats_come_first(spark):
+    rows = frame(spark, "due string", [" 02/01/2024", "20240203", "2024-02-04", "soon"])
+    roles = cleaning.ColumnRoles(dates=["due"], date_formats=["MM/dd/yyyy", "yyyyMMdd"])
+    days = [date(2024, 2, day) for day in (1, 3, 4)]
+    assert values(cleaning.clean(rows, roles), "due") == [*days, None]
+
+
 def test_names_may_swap_in_a_rename(spark):
     rows = frame(spark, "a int, b int, c int, d int", [(1, 2, 3, 4)])
     swapped = columns.renamed(rows, {"a": "b", "b": "a", "c": "d"})

@@ -172,7 +172,7 @@ def test_database_reads_are_text_and_split_over_connections(spark, tmp_path):
     frame(spark, "ID long, note string", rows).coalesce(1).write.jdbc(f"{url};create=true", "t")
     whole = read_database(spark, url, table="t", partition_column="ID", partitions=3)
     assert whole.columns == ["ID", "NOTE"]
-    assert whole.select(F.spark_partition_id()).distinct().count() == 3
+    assert len(whole.inputFiles()) == 3
     assert tuples(whole) == [("1", "a"), ("50", None), ("99", "c"), (None, "d")]
     for limit, expected in {60: [("99",)], 100: []}.items():
         query = f"SELECT ID FROM t WHERE ID > {limit}"
