@@ -248,6 +248,7 @@ def audit_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         total_diferenca=total("diferenca"),
         maior_diferenca=F.max(F.abs("diferenca")),
     )
+    # The window sees only the handful of summary rows of each dimension.
     share = F.col("titles") * 100 / F.sum("titles").over(Window.partitionBy("dimension"))
     return groups.select(*groups.columns[:3], share.alias("share_pct"), *groups.columns[3:])
 

@@ -40,7 +40,8 @@ def delivery_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame
     """
     drops = Run(spark, data_dir, **options).table("builder_drops").where(builder.has_whole_key())
     by_day = Window.partitionBy("filial").orderBy("data_base")
-    # Once the calendar is stored, Spark sees how small it is and need not shuffle the rows to it.
+    # The calendar has one row per branch and list day. Once it is stored, Spark sees how small it
+    # is and need not shuffle the titles to it.
     calendar = materialised(
         drops.select("filial", "data_base")
         .distinct()

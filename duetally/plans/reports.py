@@ -33,6 +33,7 @@ def reject_reason_counts(spark: SparkSession, data_dir: str, **options) -> DataF
     )
     verdicts = labelled({s.name: run.rows(s).select("motivo") for s in treatments}, "stage")
     reasons = F.array_remove(F.transform(F.split("motivo", ";"), trimmed), "")
+    # The window sees one row per combination of reasons, of which a treatment has few.
     counts = (
         verdicts.groupBy("stage", "motivo")
         .count()
