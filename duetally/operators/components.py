@@ -21,11 +21,17 @@ def linked_groups(rows: DataFrame, member: str, key: str) -> DataFrame:
     has members, not one per pair.
     """
     anchored = with_copies(rows, key, member, how="inner", low=F.min(member))
-    edges = anchored.select(F.col(member).alias("high"), "low")
-    edges = materialised(edges.where("high != low").distinct())
+    return connected_components(anchored.select(member, "low")).toDF(member, "group_id")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Every node of a two-column table of links that reaches a smaller one, with the smallest."""
+    ends = links.toDF("one", "other").where("one != other")
+    edges = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low")
+    edges = materialised(edges.distinct())
     while not _only_stars(edges):
         edges = materialised(_small_star(_large_star(edges)))
-    return edges.toDF(member, "group_id")
+    return edges.toDF("node", "component")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -54,9 +54,17 @@ def with_key_facts(
         F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
-    each_salt = F.expr("explode(filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1))")
-    spread = refine(facts).withColumn("_salt", each_salt)
-    return lookup(salted, spread, [*keys, "_salt"], how).drop("_salt", "_salts")
+    spread = refine(facts).withColumn("_salt", F.expr("explode(sequence(0, 63))"))
+    spread = spread.where("bit_get(_salts, _salt) = 1").drop("_salts")
+    return lookup(salted, spread, [*keys, "_salt"], how).drop("_salt")
+
+
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: str, how: str = "left"
+) -> DataFrame:
+    """A lookup whose hot keys are salted, at the price of reading the rows' keys a second time."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return with_key_facts(rows, keys, row_id, {}, lambda wanted: wanted.join(table, keys), how)
 
 
 def _probe(

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,24 @@ def apply_plan_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def borrowed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply the settings that the session's owner has left open."""
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
+
+@cache
+def _folder_of_local_session() -> str:
+    return tempfile.mkdtemp(prefix="duetally-")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under spark.checkpoint.dir, which every executor can reach."""
     context = spark.sparkContext
@@ -55,8 +75,7 @@ def scratch_folder(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise SpecError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="duetally-"))
-        root = context.getCheckpointDir()
+        root = _folder_of_local_session()
     return f"{root.rstrip('/')}/duetally-{uuid.uuid4().hex}"
 
 
