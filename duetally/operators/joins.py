@@ -54,8 +54,8 @@ def with_key_facts(
         F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
-    spread = refine(facts).withColumn("_salt", F.expr("explode(sequence(0, 63))"))
-    spread = spread.where("bit_get(_salts, _salt) = 1").drop("_salts")
+    each_salt = F.expr("explode(filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1))")
+    spread = refine(facts).withColumn("_salt", each_salt).drop("_salts")
     return lookup(salted, spread, [*keys, "_salt"], how).drop("_salt")
 
 
