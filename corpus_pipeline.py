@@ -6,15 +6,19 @@ with whatever columns it has. In every stage a null text counts as empty, nulls
 are carried along, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duetally.llm.documents import stored
 from duetally.llm.exact_dedup import drop_exact_duplicates
 from duetally.llm.jaccard_join import drop_near_duplicates
-from duetally.llm.jobs import packing_layout, quality_model
+from duetally.llm.jobs import SEQUENCE_TOKENS, checksummed_pieces, quality_model
+from duetally.llm.packing import assemble, pack
 from duetally.llm.quality_classifier import drop_low_quality
 from duetally.llm.quality_rules import calibrate, drop_rule_failures
 from duetally.llm.text_statistics import measure
+from duetally.session import build_session
 from duetally.sources.tables import read_table
 
 
@@ -40,8 +44,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 4,096 tokens."""
-    return packing_layout(docs)
+    """Tokenise every row, and give each piece with its ids a place in a 4,096-token sequence."""
+    return pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one Parquet row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    given = parser.parse_args()
+    assemble(run(build_session(), given.input)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

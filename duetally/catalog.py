@@ -1,27 +1,35 @@
 """The jobs that can be started by name.
 
-A job is any public function in the job packages whose first parameters are spark and data_dir.
+A job is any public function that takes spark and data_dir first and returns a DataFrame.
 """
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from duetally import models, plans, streaming
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that a module defines, by name."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        takes_a_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        if is_own and takes_a_folder and signature.return_annotation is DataFrame:
+            found[name] = function
+    return found
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name, in alphabetical order."""
+    """Every ledger job by its name, in alphabetical order."""
     found = {}
     for package in (plans, streaming, models):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and parameters[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(found.items()))

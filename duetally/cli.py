@@ -57,6 +57,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=PATTERN",
         help="take a table from the newest CSV or ZIP file that matches",
     )
+    shared.add_argument("--byte-order-mark", action="store_true", help="start CSV files with one")
+    shared.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no field of a CSV input holds a line break, so large files can be split",
+    )
 
     parser = argparse.ArgumentParser(prog="duetally", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -100,13 +106,19 @@ def _parameter(text: str) -> object:
 
 
 def _run_options(spark: SparkSession, given: argparse.Namespace) -> dict:
-    tables = {name: read_ledger_files(spark, newest_file(spark, at)) for name, at in given.table}
+    multiline = not given.single_line
+    tables = {
+        name: read_ledger_files(spark, newest_file(spark, pattern), multiline=multiline)
+        for name, pattern in given.table
+    }
     return {
         "output_dir": given.output,
         "run_day": given.run_day,
         "run_id": given.run_id,
         "tables": tables,
         "policy": read_policy(given.policy) if given.policy else STANDARD_POLICY,
+        "byte_order_mark": given.byte_order_mark,
+        "multiline": multiline,
     }
 
 

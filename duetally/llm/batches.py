@@ -48,24 +48,3 @@ def annotated(
     result = unused_name()
     described = rows.withColumn(result, call(source))
     return described.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
-
-
-class SliceCache:
-    """Remembers the binary result of a vectorised function for the first slices it meets.
-
-    Frequent slices turn up early, so first come, first kept serves about as well as eviction.
-    """
-
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int):
-        self._compute = compute
-        self._max_bytes = max_bytes
-        self._slices = self._results = pa.array([], pa.large_binary())
-
-    def __call__(self, wanted: pa.Array) -> pa.Array:
-        """The result for each slice. Only distinct slices that are not known yet are computed."""
-        known = len(self._slices)
-        coded = pa.concat_arrays([self._slices, wanted.cast(pa.large_binary())]).dictionary_encode()
-        results = pa.concat_arrays([self._results, self._compute(coded.dictionary[known:])])
-        if coded.dictionary.nbytes + results.nbytes <= self._max_bytes:
-            self._slices, self._results = coded.dictionary, results
-        return results.take(coded.indices[known:])

@@ -7,6 +7,7 @@ training loaders map them into memory.
 import base64
 import heapq
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetally.errors import SpecError
-from duetally.llm.batches import SliceCache, annotated
+from duetally.llm.batches import annotated
 from duetally.llm.documents import text_of
 from duetally.llm.pretokenise import Pretokeniser
 from duetally.llm.ragged import bounds_of, listed, packed, unpacked
+from duetally.llm.slice_cache import SliceCache, per_worker
 
-CACHE_BYTES = 8 << 20
+CACHED_SLICES = 1_000_000
 
 # Merging in step takes a pass per merge, so longer slices are merged one at a time with a heap.
 LONGEST_IN_STEP = 64
@@ -48,9 +50,10 @@ def encode(
     A null text counts as empty and has no tokens. Each row is encoded on its own, whatever its
     doc_id, and new columns replace those of the same name.
     """
-    codec = Codec(ranks)
+    own_codec = per_worker(docs.sparkSession, partial(Codec, ranks))
 
     def describe(texts: pa.Array) -> list:
+        codec = own_codec()
         ids, bounds = codec.encode(texts)
         columns = [np.diff(bounds), packed(ids, bounds)]
         if offsets:
@@ -65,10 +68,10 @@ def encode(
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add `decoded`, the bytes of each row's ids. Null ids give none, and an unknown id fails."""
-    codec = Codec(ranks)
+    own_codec = per_worker(rows.sparkSession, partial(Codec, ranks))
 
     def describe(cells: pa.Array) -> list:
-        return [codec.decode(*unpacked(cells, "<u4"))]
+        return [own_codec().decode(*unpacked(cells, "<u4"))]
 
     return annotated(rows, F.coalesce("ids", F.lit(b"")), describe, "decoded binary")
 
@@ -80,7 +83,7 @@ class Codec:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
         self._pretokeniser = Pretokeniser()
-        self._merged = SliceCache(PairMerger(ranks), CACHE_BYTES)
+        self._merged = SliceCache(PairMerger(ranks), CACHED_SLICES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds among them."""

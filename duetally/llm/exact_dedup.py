@@ -2,7 +2,7 @@
 
 A text's key is a 64-bit hash, and a bucket owns the range of keys that share a prefix. The
 directory maps prefixes to buckets, and doubles whenever a bucket as deep as itself is overfull.
-Each bucket goes to one task, which chains the different texts of a key and tells them apart by
+Each task owns a range of buckets. It chains the different texts of a key and tells them apart by
 their bytes, so a collision never merges two texts.
 
 Copies of one text cannot be split by any prefix. Their bucket gets overflow pages, each with an
@@ -34,7 +34,7 @@ MIN_PAGE_BYTES = 64 << 10
 PAGES_PER_TASK = 4
 ROW_OVERHEAD_BYTES = 64
 
-_PAGE = ["bucket", "page"]
+_PAGE = ["owner", "bucket", "page"]
 _CHAIN_LINK = [*_PAGE, "key", "link"]
 
 
@@ -78,15 +78,22 @@ class Directory:
     slots: DataFrame
 
     def route(self, rows: DataFrame) -> DataFrame:
-        """Give each row its bucket and page, and say whether the bucket overflows."""
-        slots = broadcast_if_small(self.slots.select("slot", "bucket", "pages"), 1 << self.depth)
+        """Send each row to the owner of its bucket and page, and say whether the bucket overflows.
+
+        Owners have equal ranges of keys, and overflow pages go to the owners that follow.
+        """
+        size = 1 << self.depth
+        owners = max(min(shuffle_partitions(rows), size), size // (4 * PAGES_PER_TASK))
+        slots = broadcast_if_small(self.slots.select("slot", "bucket", "pages"), size)
         addressed = rows.withColumn("slot", F.shiftright(_cell(), MAX_DEPTH - self.depth))
-        return addressed.join(slots, "slot").select(
+        paged = addressed.join(slots, "slot").select(
             *rows.columns,
             "bucket",
             F.pmod(F.xxhash64("row_key"), "pages").alias("page"),
             (F.col("pages") > 1).alias("overflows"),
         )
+        owner = F.expr(f"int((bucket * {owners} div {size} + page) % {owners})")
+        return paged.withColumn("owner", owner).repartitionById(owners, "owner")
 
 
 def build_directory(rows: DataFrame, page_bytes: int | None = None) -> Directory:
@@ -147,8 +154,7 @@ def _chained(routed: DataFrame) -> DataFrame:
     so_far = chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kept, link = F.col("kept"), Window.partitionBy(*_CHAIN_LINK)
     return (
-        routed.repartition(*_PAGE)
-        .withColumn("kept", ~F.col("content").eqNullSafe(F.lag("content").over(chain)))
+        routed.withColumn("kept", ~F.col("content").eqNullSafe(F.lag("content").over(chain)))
         .withColumn("link", F.count_if(kept).over(so_far))
         .withColumn("text_sha256", F.when(kept, F.sha2("content", 256)))
         .withColumn("content", F.when(kept & F.col("overflows"), F.col("content")))

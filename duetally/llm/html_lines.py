@@ -161,8 +161,8 @@ class _Reader:
         raw = "".join(text for text, _ in self._pending)
         if text := " ".join(raw.split()):
             linked = sum(len(part.strip()) for part, inside in self._pending if inside.in_link)
-            last = self._pending[-1][1]
-            self.lines.append(Line(text, linked / len(text), last.place, last.declared, last.heading))
+            share, last = linked / len(text), self._pending[-1][1]
+            self.lines.append(Line(text, share, last.place, last.declared, last.heading))
         self._pending.clear()
 
 

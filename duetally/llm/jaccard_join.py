@@ -72,7 +72,10 @@ def similar_pairs(
     join = _SelfJoin.of(docs, threshold, width)
     alone = join.nodes.withColumn("label", F.col("node"))
     links = join.verified(join.candidates_across_labels(alone)).selectExpr(
-        "least(node, other) AS left_id", "greatest(node, other) AS right_id", "intersection", "union"
+        "least(node, other) AS left_id",
+        "greatest(node, other) AS right_id",
+        "intersection",
+        "union",
     )
     members = join.members(join.nodes.select("set_digest", "node"))
     return links, members.select("doc_id", F.coalesce("node", "doc_id").alias("class_id"))
@@ -197,7 +200,8 @@ class _SelfJoin:
         This is the bitmap filter of Sandes, Teodoro and Melo (2017).
         """
         top, bottom = self.threshold.as_integer_ratio()
-        unequal = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(PARITY_WORDS))
+        words = range(PARITY_WORDS)
+        unequal = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in words)
         return F.expr(
             f"{top + bottom} * bigint(a.n_unique + b.n_unique + {unequal})"
             f" <= {bottom - top} * (a.n_shingles + b.n_shingles)"

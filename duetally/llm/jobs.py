@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder with documents, labels and pages as Parquet tables."""
+"""Each corpus operator as a job over a folder with the tables documents, labels and pages."""
 
 import os
 
@@ -50,14 +50,15 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4,096 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of the documents, with a checksum in place of their ids."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces for sequences of 4,096 tokens, with their ids and ids_crc32."""
     path = _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER_FILE)
     pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams and scripts of every whole text that has a `lang`.
 
     Each task adds up its own texts first, so the shuffle and the model have a size that depends on
-    the number of languages alone. A lang of 'und', or one whose texts have no letter, is not learnt.
+    the number of languages alone. A lang of 'und', or one without any letter, is not learnt.
     """
     lang = F.col("lang").cast("string")
     labelled = docs.where(lang != UNDETERMINED).select(lang, text_of().alias("text"))
@@ -138,7 +138,7 @@ def _counts(words: Words, is_letter: np.ndarray) -> np.ndarray:
 
 
 def _word_scores(spellings: Spellings, model: LanguageModel) -> np.ndarray:
-    """Per word and language, how far the language falls short of the word's best, in whole units."""
+    """Per word, how far each language falls short of the best one, in whole units."""
     candidates = model.written_in[spellings.scripts()]
     likelihoods = sum(
         row_sums(model.weights.take(features, axis=0), bounds)

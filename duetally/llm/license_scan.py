@@ -95,7 +95,9 @@ def _licenses(identifiers: Column) -> Column:
     """Apply the rules in order, each replacing the sentences it matches by its licence's name."""
     rules = F.array(*[F.array(*map(F.lit, _replacement(rule))) for rule in RULES])
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    matched = F.aggregate(rules, sequence, lambda rest, rule: F.regexp_replace(rest, rule[0], rule[1]))
+    matched = F.aggregate(
+        rules, sequence, lambda rest, rule: F.regexp_replace(rest, rule[0], rule[1])
+    )
     return _with(matched, _names)
 
 

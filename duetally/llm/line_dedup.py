@@ -2,7 +2,7 @@
 
 Lines are hashed and counted over the whole corpus. A document is paired with the earliest holder
 of each rare line that it shares, so pairs grow with the lines and not with the square of a group.
-The two are aligned by patience diff, and aligned blocks go from the later one.
+The two are aligned by patience diff, and their common blocks, moved ones too, go from the later.
 
 A frequent line such as "Yes." is no sign that two documents overlap. Frequent lines therefore make
 a pair only if they are long enough together to be a block, as boilerplate and mass copies are.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetally.llm.documents import row_key, stored, text_of, unused_name
-from duetally.llm.patience import patience_matches
+from duetally.llm.patience import patience_matches, with_moves
 from duetally.operators.joins import spread_lookup, with_key_facts
 
 _BLOCKS = "array<struct<first_line: int, n_lines: int>>"
@@ -131,7 +131,8 @@ def _common_blocks(later: pa.Scalar, earlier: pa.Scalar, min_chars: int) -> Iter
     """The first line and the number of lines of each long enough block that two outlines share."""
     ranks, line_numbers, hashes, checks, chars, *_ = _fields(later)
     their_ranks, _, their_hashes, their_checks, *_ = _fields(earlier)
-    matches = patience_matches([*zip(hashes, checks)], [*zip(their_hashes, their_checks)])
+    items = [*zip(hashes, checks)], [*zip(their_hashes, their_checks)]
+    matches = with_moves(*items, patience_matches(*items))
     # Within a block, a match's number and its ranks on both sides all rise by one.
     drifts = (
         ((ranks[ours] - number, their_ranks[theirs] - number), ours)

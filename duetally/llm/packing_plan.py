@@ -85,7 +85,7 @@ class _Knapsack:
         return self._trace()[0]
 
     def _values(self, room: int) -> np.ndarray:
-        """For each length from 1, the value of filling the room with it and the best of the rest."""
+        """For each length from 1, its price plus the best value of the room that it leaves."""
         return self.prices[1 : room + 1] + self._best[room - 1 :: -1]
 
     def _fill_table(self) -> None:

@@ -27,6 +27,20 @@ def patience_matches(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> li
     return sorted(matches)
 
 
+def with_moves(ours: Sequence, theirs: Sequence, matches: list[Match]) -> list[Match]:
+    """An alignment plus the common items that it had to leave out, being moved or repeated.
+
+    Such an item continues the match before it if it can, and else meets its first occurrence.
+    """
+    partners, firsts = dict(matches), _places(theirs, range(len(theirs)))
+    for position, item in enumerate(ours):
+        if position not in partners and (item, 1) in firsts:
+            onward = partners.get(position - 1, len(theirs)) + 1
+            continues = onward < len(theirs) and theirs[onward] == item
+            partners[position] = onward if continues else firsts[item, 1]
+    return sorted(partners.items())
+
+
 def _anchors(ours: Sequence, here: range, theirs: Sequence, there: range) -> list[Match]:
     """The items unique on both sides; failing that, the n-th occurrences of repeated ones."""
     our_places, their_places = _places(ours, here), _places(theirs, there)

@@ -23,7 +23,7 @@ def fit_quality(
     labels: DataFrame,
     max_texts: int = 8000,
     max_chunks: int = 8,
-    steps: int = 500,
+    steps: int = 400,
     seed: int = 0,
 ) -> Network:
     """Fit the network to the texts of labelled documents; nothing but the text is an input.

@@ -1,8 +1,10 @@
 """A small convolutional network over the bytes of a text, in numpy.
 
 A text is cut into overlapping chunks, so that every run of WIDTH bytes lies whole in one of them.
-Learned filters slide over a chunk's embedded bytes and keep their strongest response. A hidden
-layer reads these responses, and its mean over all chunks gives the text's one probability.
+Learned filters slide over a chunk's embedded bytes. Their responses are max-pooled over stretches
+of WIDTH positions, and the two strongest are kept (k-max pooling; Kalchbrenner et al., 2014).
+A hidden layer reads the strongest and how closely the second echoes it, as in repetitive text.
+That layer's mean over all chunks gives the text's one probability.
 """
 
 from typing import NamedTuple
@@ -17,9 +19,12 @@ CHUNK = 128
 WIDTH = 8
 STRIDE = CHUNK - WIDTH
 EMBEDDING = 6
-FILTERS = 32
+FILTERS = 48
 HIDDEN = 16
 
+# An echo is 1 if a filter's two peaks are equal, and fades at this rate as they differ.
+ECHO_SHARPNESS = 100
+
 # This byte never occurs in UTF-8.
 PADDING = 0xFF
 
@@ -27,7 +32,7 @@ PADDING = 0xFF
 _BLOCK = 128
 
 _BATCH_TEXTS = 32
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.015
 
 
 def chunks_of(texts: pa.Array, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +66,7 @@ class Network(NamedTuple):
         weights = (
             random.normal(0, 0.3, (256, EMBEDDING)),
             random.normal(0, (WIDTH * EMBEDDING) ** -0.5, (WIDTH * EMBEDDING, FILTERS)),
-            random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN)),
+            random.normal(0, (2 * FILTERS) ** -0.5, (2 * FILTERS, HIDDEN)),
             np.zeros(HIDDEN),
             np.zeros(HIDDEN),
             np.zeros(1),
@@ -71,25 +76,29 @@ class Network(NamedTuple):
     def probabilities(self, chunks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each text."""
         blocks = (chunks[at : at + _BLOCK] for at in range(0, len(chunks), _BLOCK))
-        pooled = np.concatenate([self._responses(block).max(0)[:, :-1].max(1) for block in blocks])
+        pooled = np.concatenate([_pooled(self._responses(block).max(0)) for block in blocks])
         return self._combined(pooled, bounds)[-1]
 
     def gradients(self, chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> "Network":
         """The gradient of the texts' mean cross-entropy."""
-        by_position = self._responses(chunks)[:, :, :-1].transpose(1, 3, 2, 0)
-        responses = by_position.reshape(len(chunks), FILTERS, STRIDE)
-        peaks = responses.argmax(2)[..., None]
-        pooled = np.take_along_axis(responses, peaks, 2)[..., 0]
+        responses = self._responses(chunks)
+        stretches = responses.max(0)
+        pooled = _pooled(stretches)
         hidden, means, probabilities = self._combined(pooled, bounds)
 
         counts = np.diff(bounds)
         d_logits = (probabilities - labels) / len(labels)
         d_hidden = np.outer(np.repeat(d_logits / counts, counts), self.output) * (1 - hidden**2)
-        d_pooled = d_hidden @ self.hidden.T
-        # Pooling passes a filter's gradient only to the bytes under its strongest response.
-        seen = chunks[np.arange(len(chunks))[:, None, None], peaks + np.arange(WIDTH)]
+        d_strongest, d_echo = np.hsplit(d_hidden @ self.hidden.T, 2)
+        d_second = d_echo * pooled[:, FILTERS:] * ECHO_SHARPNESS
+        d_peaks = np.stack([d_second, d_strongest - d_second], axis=1)
+
+        # Pooling passes a filter's gradient only to the bytes under its two peaks.
+        chunk, stretch = np.arange(len(chunks))[:, None, None], stretches.argsort(1)[:, -2:]
+        peaks = stretch * WIDTH + responses[:, chunk, stretch, np.arange(FILTERS)].argmax(0)
+        seen = chunks[chunk[..., None], peaks[..., None] + np.arange(WIDTH)]
         cells = np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH) * 256 + seen
-        d_seen = np.bincount(cells.ravel(), np.repeat(d_pooled, WIDTH), FILTERS * WIDTH * 256)
+        d_seen = np.bincount(cells.ravel(), np.repeat(d_peaks, WIDTH), FILTERS * WIDTH * 256)
         d_seen = d_seen.reshape(FILTERS * WIDTH, 256)
         return Network(
             embedding=d_seen.T @ self.filters.T.reshape(-1, EMBEDDING),
@@ -101,17 +110,17 @@ class Network(NamedTuple):
         )
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
-        """Indexed by phase, chunk, window and filter; the position is window * WIDTH + phase.
+        """Indexed by phase, chunk, stretch and filter; the position is stretch * WIDTH + phase.
 
         The windows of one phase lie end to end, so they are a matrix without being copied. A
-        chunk's last window runs into the next chunk and is not to be used.
+        chunk's last window runs into the next chunk and is left out.
         """
         embedded = self.embedding.take(np.pad(chunks.ravel(), (0, WIDTH)), axis=0)
         responses = np.empty((WIDTH, chunks.size // WIDTH, FILTERS), embedded.dtype)
         for phase in range(WIDTH):
             windows = embedded[phase : phase + chunks.size].reshape(-1, WIDTH * EMBEDDING)
             np.matmul(windows, self.filters, out=responses[phase])
-        return responses.reshape(WIDTH, len(chunks), CHUNK // WIDTH, FILTERS)
+        return responses.reshape(WIDTH, len(chunks), CHUNK // WIDTH, FILTERS)[:, :, :-1]
 
     def _combined(self, pooled: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         hidden = np.tanh(pooled @ self.hidden + self.hidden_bias).astype(np.float64)
@@ -119,6 +128,15 @@ class Network(NamedTuple):
         return hidden, means, (1 + np.tanh((means @ self.output + self.output_bias) / 2)) / 2
 
 
+def _pooled(stretches: np.ndarray) -> np.ndarray:
+    """Per chunk, the strongest response of each filter, and then the echo of each."""
+    strongest = second = np.full_like(stretches[:, 0], -np.inf)
+    for responses in stretches.swapaxes(0, 1):
+        second = np.maximum(second, np.minimum(strongest, responses))
+        strongest = np.maximum(strongest, responses)
+    return np.hstack([strongest, np.exp(ECHO_SHARPNESS * (second - strongest))])
+
+
 def trained(
     chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int, seed: int
 ) -> Network:

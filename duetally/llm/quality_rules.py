@@ -194,6 +194,12 @@ def _tally(measured: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
     )
 
 
+def _best_rung(gains: np.ndarray) -> int:
+    """The rung with the highest gain; of several, the middle one, for a margin each way."""
+    best = np.flatnonzero(gains == gains.max()) + 1 if len(gains) else [0]
+    return int(best[(len(best) - 1) // 2])
+
+
 def _chosen(counts: pa.Table, risk: float, significance: float) -> pa.Table:
     """One stratum's row of a calibration, from its tally of at most a row per rule and rung."""
     passing = np.zeros((2, len(RULES) + 1, RUNGS + 1), np.int64)
@@ -201,8 +207,7 @@ def _chosen(counts: pa.Table, risk: float, significance: float) -> pa.Table:
     good_rejected, bad_rejected = passing.cumsum(axis=2)
     n_good = int(good_rejected[0, RUNGS])
     top = certified_rung(good_rejected[0, :RUNGS], n_good, risk, significance)
-    gains = (bad_rejected - good_rejected)[1:, :top]
-    rungs = (gains.argmax(axis=1) + 1).tolist() if top else [0] * len(RULES)
+    rungs = [_best_rung(gains[:top]) for gains in (bad_rejected - good_rejected)[1:]]
     cutoffs = [rule.cutoffs[rung - 1] if rung else None for rule, rung in zip(RULES, rungs)]
     return pa.table(
         {

@@ -49,7 +49,8 @@ def _windows(texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray, np.ndar
     words = Words.of(pc.ascii_lower(texts))
     counts = np.diff(words.bounds)
     filled = np.where(counts > 0, np.maximum(counts, width), 0)
-    codes = np.insert(words.codes, np.repeat(words.bounds[1:], filled - counts), len(words.vocabulary))
+    gaps = np.repeat(words.bounds[1:], filled - counts)
+    codes = np.insert(words.codes, gaps, len(words.vocabulary))
     shingles = np.maximum(filled - width + 1, 0)
     return words.vocabulary, codes, ranges(bounds_of(filled)[:-1], shingles), bounds_of(shingles)
 

@@ -1,7 +1,7 @@
 """Tokenise documents with a `tokenizers` file and cut them into pieces that fit a sequence."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from duetally.llm.batches import SliceCache, annotated, slices
+from duetally.llm.batches import annotated, slices
 from duetally.llm.documents import text_of
 from duetally.llm.ragged import bounds_of, listed, packed, ranges, unpacked
+from duetally.llm.slice_cache import SliceCache, per_worker
 from duetally.llm.words import split_words
 
-CACHE_BYTES = 32 << 20
+CACHED_WORDS = 1_500_000
 
 # The tokenizer spends about a hundred bytes per token, so it is given this much text at once.
 TOKENIZER_BYTES = 1 << 14
@@ -36,15 +37,12 @@ def token_pieces(
     word_by_word tokenises each distinct word once, which is several times faster. It suits only
     tokenizers that drop white space and never merge across it.
     """
-    encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
-    cached = SliceCache(encoder.words, CACHE_BYTES)
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = per_worker(docs.sparkSession, partial(_Encoder, definition))
 
     def describe(texts: pa.Array) -> list:
-        if word_by_word:
-            words, word_bounds = split_words(texts)
-            ids, bounds = unpacked(cached(words), "<u4")
-            return [_cut(ids, bounds[word_bounds], capacity, end_id)]
-        return [_cut(*unpacked(encoder.texts(texts), "<u4"), capacity, end_id)]
+        ids, bounds = encoder().by_words(texts) if word_by_word else encoder().by_texts(texts)
+        return [_cut(ids, bounds, capacity, end_id)]
 
     cut = annotated(docs.select("doc_id", "text"), text_of(), describe, "pieces array<binary>")
     return cut.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
@@ -65,23 +63,21 @@ def _cut(ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.
 
 
 class _Encoder:
-    """Gives the packed ids of texts. The tokenizer is built in the task, and never cuts or pads."""
+    """Gives the ids of all texts and each text's bounds among them. It never cuts or pads."""
 
     def __init__(self, definition: str):
-        self._definition = definition
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def texts(self, texts: pa.Array) -> pa.Array:
-        return _in_parts(self._separately, texts)
-
-    def words(self, words: pa.Array) -> pa.Array:
-        return _in_parts(self._jointly, words)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._cached = SliceCache(partial(_in_parts, self._jointly), CACHED_WORDS)
+
+    def by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return unpacked(_in_parts(self._separately, texts), "<u4")
+
+    def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, word_bounds = split_words(texts)
+        ids, bounds = unpacked(self._cached(words), "<u4")
+        return ids, bounds[word_bounds]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

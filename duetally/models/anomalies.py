@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duetally.functions.dates import parse_date
 from duetally.functions.money import amount_band, or_zero
 from duetally.functions.text import folded, or_empty, or_null, trimmed
+from duetally.operators.columns import text_or_null
 from duetally.operators.joins import lookup, with_key_facts
 from duetally.operators.ordering import with_position
 from duetally.operators.summaries import as_rows
@@ -34,7 +35,7 @@ def traits(treated: DataFrame) -> DataFrame:
         "valor",
         "vencimento",
         or_null(trimmed("numero_contrato")).alias("contrato"),
-        or_empty(folded("tipo_parcela")).alias("kind"),
+        or_empty(folded(text_or_null(treated, "tipo_parcela"))).alias("kind"),
         parse_date("data_cadastro").alias("entered"),
         F.log2("valor").alias("level"),
     )
@@ -90,7 +91,7 @@ def title_anomaly_scores(spark: SparkSession, data_dir: str, **options) -> DataF
         title_traits = out.cached(traits(builder.treated_ledger(run)))
         histograms = out.cached(fit(title_traits))
         out.table("histograms", histograms)
-        # Many titles share a score. The key's hash breaks ties, so no range of ranks is hot.
+        # Many titles share a score. The key's hash spreads them, so no range of ranks is hot.
         order = F.expr("pmod(xxhash64(chave), 1L << 32) - (bigint(score * 10000) << 32)")
         scored = out.cached(score(title_traits, histograms).withColumn("order", order))
-        return out.store(with_position(scored, [], "order", "rank").drop("order"))
+        return out.store(with_position(scored, [], "order", "rank", ties=["chave"]).drop("order"))

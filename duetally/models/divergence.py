@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from duetally.errors import MissingInputError
 from duetally.functions.money import amount_band
 from duetally.functions.text import folded, or_empty
+from duetally.operators.columns import text_or_null
 from duetally.plans import builder
 from duetally.plans.audit import ONE_CENT
 from duetally.plans.runs import Run
@@ -33,7 +34,7 @@ def features(treated: DataFrame) -> DataFrame:
         "chave",
         "valor",
         "vencimento",
-        or_empty(folded("tipo_parcela")).alias("kind"),
+        or_empty(folded(text_or_null(treated, "tipo_parcela"))).alias("kind"),
         or_empty(folded("empreendimento")).alias("development"),
         amount_band("valor").alias("band"),
     )

@@ -11,6 +11,15 @@ from duetally.functions.dates import parse_date
 from duetally.functions.money import MONEY, parse_amount
 from duetally.functions.text import strip_accents, trimmed
 
+# Other names under which creditors deliver a column.
+COLUMN_SYNONYMS = {
+    "cpfcnpj_cliente": ("cpf_cnpj", "cpfcnpj"),
+    "status_titulo": ("status",),
+    "tipo_parcela": ("tipo",),
+    "empreendimento": ("coligada",),
+    "documento": ("cpfcnpj_cliente", "cpf_cnpj", "cpfcnpj", "cpf", "cnpj"),
+}
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -29,6 +38,21 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise MissingInputError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def present(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with those of the columns that they have."""
+    return rows.select([named(name) for name in dict.fromkeys(columns) if name in rows.columns])
+
+
+def text_or_null(rows: DataFrame, column: str) -> Column:
+    """A text column that decides nothing, and so may be missing."""
+    return named(column) if column in rows.columns else F.lit(None).cast("string")
+
+
+def are_synonyms(one: str, other: str) -> bool:
+    """Whether two plain names can stand for the same column."""
+    return any({one, other} <= {name, *others} for name, others in COLUMN_SYNONYMS.items())
+
+
 def first_present(rows: DataFrame, candidates: Iterable[str]) -> str:
     """The first of the candidate names that the table has."""
     candidates = list(candidates)

@@ -115,6 +115,11 @@ def minus(
     return probed.where("_match IS NULL").drop("_key", "_match")
 
 
+def spread_minus(rows: DataFrame, other: DataFrame, row_id: str, key: str = "chave") -> DataFrame:
+    """Like minus, but salted, for rows among which a key may have any number of copies."""
+    return with_key_facts(rows, [key], row_id, {}, lambda keys: minus(keys, other, key), "inner")
+
+
 def intersect(
     rows: DataFrame,
     other: DataFrame,

@@ -10,15 +10,22 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duetally.functions.logic import ColumnOrName
 from duetally.operators.joins import lookup
+from duetally.session import materialised
 
 HISTOGRAM_BINS = 8192
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], row_id: str, position: str, ranges: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    position: str,
+    ranges: int | None = None,
+    ties: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
-    """Number the rows of each key from 1 in the order of a unique numeric id.
+    """Number the rows of each key from 1 in the order of a numeric id, and then of `ties`.
 
     The ids are cut at their quantiles into ranges of about equal size, one per shuffle partition
     by default. Rows are numbered within a key and range, and each range adds the count of the
@@ -37,11 +44,28 @@ def with_position(
         .count()
         .select(*keys, "_range", (up_to_range - F.col("count")).alias("_offset"))
     )
-    within_range = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(row_id))
+    within_range = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(row_id, *ties))
     numbered = lookup(ranged, offsets, [*keys, "_range"])
     return numbered.withColumn(position, F.col("_offset") + within_range).drop("_range", "_offset")
 
 
+def with_newest_first_ids(
+    rows: DataFrame, arrival: str, delivery: str, serial: str, parts: Sequence[str] = ()
+) -> DataFrame:
+    """Lead stored rows with a row_id that any rerun repeats, ascending from the newest delivery.
+
+    Deliveries are ordered by their arrival and then their id, both descending. Within one, rows go
+    by its parts, such as pages, and their 32-bit serial. Only one row per part is ranked.
+    """
+    piece = [delivery, *parts]
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    age = F.timestamp_diff("MICROSECOND", arrival, epoch).alias("_age")
+    pieces = materialised(rows.select(*piece, age).distinct())
+    ranked = with_position(pieces, [], "_age", "_rank", ties=[F.desc(delivery), *parts])
+    row_id = F.shiftleft("_rank", 32) + F.col(serial)
+    return lookup(rows, ranked, piece).select(row_id.alias("row_id"), *rows.columns)
+
+
 def exact_median(
     tally: DataFrame, amount: str, count: str, bins: int = HISTOGRAM_BINS
 ) -> Decimal | None:

@@ -9,16 +9,17 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetally.errors import require_choice, require_list
+from duetally.errors import SpecError, require_choice, require_list
 from duetally.functions import text
 from duetally.functions.dates import days_overdue
 from duetally.functions.identity import is_phone
 from duetally.functions.logic import all_labels, any_of, first_label, holds
-from duetally.operators.columns import amount_in, date_in, named, text_columns
+from duetally.operators.columns import amount_in, date_in, named, require_columns, text_columns
 from duetally.operators.dedupe import flag_all_copies
 from duetally.operators.joins import flag_matches
 
@@ -74,6 +75,10 @@ class DateWindow(RowRule):
     latest: date | None = None
     keep_undated: bool = False
 
+    def __post_init__(self):
+        if self.earliest and self.latest and self.earliest > self.latest:
+            raise SpecError(f"there is no day from {self.earliest} to {self.latest}")
+
     @classmethod
     def of_age(
         cls,
@@ -129,7 +134,8 @@ class Pattern(RowRule):
 class Terms(RowRule):
     """The trimmed text matches an include term, if any is given, and no exclude term.
 
-    Terms are literal. Null fails an include list and passes an exclude list.
+    Terms are literal. Null fails an include list and passes an exclude list. A ledger without the
+    column is refused, since that would decide all its rows alike.
     """
 
     column: str
@@ -153,6 +159,8 @@ class Terms(RowRule):
         return text.matches_any(value, terms, self.mode)
 
     def passes(self, rows):
+        if self.include or self.exclude:
+            require_columns(rows, [self.column], "the ledger")
         included = self._matches(self.include) if self.include else F.lit(True)
         return included & ~self._matches(self.exclude) if self.exclude else included
 
@@ -165,6 +173,10 @@ class AmountRange(RowRule):
     low: Decimal | float | str
     high: Decimal | float | str
 
+    def __post_init__(self):
+        if not -inf < float(self.low) <= float(self.high) < inf:
+            raise SpecError(f"there is no amount from {self.low} to {self.high}")
+
     def passes(self, rows):
         amount = amount_in(rows, self.column)
         return holds(amount.between(Decimal(str(self.low)), Decimal(str(self.high))))

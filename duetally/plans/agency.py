@@ -83,9 +83,8 @@ def extract_stage(
     def build(run: Run, out: Output) -> DataFrame:
         movements = run.table("agency_titles")
         ledgers = stacked(select_titles(movements, c, due_from, due_to) for c in creditors)
-        stored = out.store(ledgers, split_by="cod_credor" if len(creditors) > 1 else None)
-        out.record(stored, **counts_by("cod_credor", [c.code for c in creditors]))
-        return stored
+        counts = counts_by("cod_credor", [c.code for c in creditors])
+        return out.store(ledgers, "cod_credor" if len(creditors) > 1 else None, **counts)
 
     return Stage("agency_extract", folder, build)
 
@@ -176,7 +175,9 @@ def builder_titles_stage(run: Run, out: Output) -> DataFrame:
 @stage("agency_treat_realty", "realty/agency_treat", amount="valor")
 def realty_titles_stage(run: Run, out: Output) -> DataFrame:
     """Store the agency's treated and rejected titles of the realty."""
-    return store_treatment(out, treat_for_realty(run.rows(EXTRACTS[REALTY])))
+    # The treatment reads its titles twice, and merging their reimports is a costly shuffle.
+    with run.holding({EXTRACTS[REALTY]: run.rows(EXTRACTS[REALTY]).columns}):
+        return store_treatment(out, treat_for_realty(run.rows(EXTRACTS[REALTY])))
 
 
 @stage("agency_treat_notary", "notary/agency_treat", amount="valor")
@@ -193,9 +194,7 @@ def notary_titles_stage(run: Run, out: Output) -> DataFrame:
 @stage("open_agreements_extract", "realty/open_agreements", amount="valor")
 def agreements_stage(run: Run, out: Output) -> DataFrame:
     """Store the realty debtors' open agreement instalments for the settlement stage."""
-    stored = out.store(open_agreements(run.table("agency_titles"), REALTY))
-    out.record(stored, rows_out=F.count("*"))
-    return stored
+    return out.store(open_agreements(run.table("agency_titles"), REALTY), rows_out=F.count("*"))
 
 
 def agency_extract(

@@ -157,12 +157,14 @@ def compared_titles(run: Run, how: str) -> DataFrame:
     return judge_returns(pairs, run.day)
 
 
-def _store_without_returns(out: Output, compared: DataFrame, columns: list[str]) -> DataFrame:
+def _store_without_returns(
+    out: Output, compared: DataFrame, columns: list[str], **counts: Column
+) -> DataFrame:
     """Store the audited titles, and apart from them the accepted returns with their reason."""
     compared = out.cached(compared.select(*columns, "regra_falha", "motivo"))
     returned = compared.where("regra_falha IS NULL")
     out.export("excluded_as_returns", returned.select("chave", "motivo"))
-    return out.store(compared.where("regra_falha IS NOT NULL").select(columns))
+    return out.store(compared.where("regra_falha IS NOT NULL").select(columns), **counts)
 
 
 def return_analysis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -171,16 +173,16 @@ def return_analysis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     amounts = ["valor_credor", "valor_agencia", "diferenca"]
     shown = ["chave", *amounts, "regra_falha", "motivo", "prioridade"]
     documents = ["documento_credor", "documento_agencia"]
+    survivors = {
+        f"after_{rule}": F.count_if(~holds(F.col("regra_falha").isin(*RETURN_RULES[:applied])))
+        for applied, rule in enumerate(RETURN_RULES, 1)
+    }
     with run.output("audit/return_analysis") as out:
-        rows = out.store(compared_titles(run, "inner").select(*shown, *documents))
+        pairs = compared_titles(run, "inner").select(*shown, *documents)
+        rows = out.store(pairs, pairs=F.count("*"), **survivors)
         out.export("accepted", rows.where("regra_falha IS NULL"), split_by="prioridade")
         out.export("refused", rows.where("regra_falha IS NOT NULL"))
         out.export("documents_differ", rows.where(_documents_differ()).select("chave", *documents))
-        survivors = {
-            f"after_{rule}": F.count_if(~holds(F.col("regra_falha").isin(*RETURN_RULES[:applied])))
-            for applied, rule in enumerate(RETURN_RULES, 1)
-        }
-        out.record(rows, pairs=F.count("*"), **survivors)
     return rows.select(shown)
 
 
@@ -223,16 +225,16 @@ def ledger_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         "requer_acao",
     ]
     with run.output("audit/ledger") as out:
-        graded = grade(classify_divergences(compared_titles(run, "full")))
-        rows = _store_without_returns(out, graded, shown)
-        out.export("by_severity", rows, split_by="severidade")
-        out.record(
-            rows,
+        rows = _store_without_returns(
+            out,
+            grade(classify_divergences(compared_titles(run, "full"))),
+            shown,
             needing_action=F.count_if("requer_acao"),
             total_difference=total("diferenca"),
             critical_amount=total(F.when(F.col("severidade") == "CRITICA", F.col("valor_credor"))),
             **(counts_by("origem", ORIGINS) | counts_by("severidade", SEVERITIES)),
         )
+        out.export("by_severity", rows, split_by="severidade")
     return rows
 
 

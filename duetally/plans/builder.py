@@ -26,15 +26,27 @@ from duetally.functions.text import (
     trimmed,
 )
 from duetally.operators import contacts, rules
-from duetally.operators.columns import phone_columns, retyped
+from duetally.operators.columns import phone_columns, present, retyped, text_or_null
 from duetally.operators.dedupe import flag_later_copies, repeated_keys
 from duetally.operators.joins import flag_matches, intersect, lookup, minus
-from duetally.operators.segments import litigation_marks, portfolio_by_list, portfolio_by_precedence
-from duetally.operators.summaries import first_value, labelled
+from duetally.operators.segments import (
+    LITIGATION_MARKS,
+    litigation_marks,
+    portfolio_by_list,
+    portfolio_by_precedence,
+)
+from duetally.operators.summaries import labelled
 from duetally.plans.agency import EXTRACTS, builder_titles_stage
-from duetally.plans.common import accepted, as_returns, counts_by, returnable, store_treatment
+from duetally.plans.common import (
+    accepted,
+    as_returns,
+    counts_by,
+    reference_day,
+    returnable,
+    store_treatment,
+)
 from duetally.plans.creditors import BUILDER, PORTFOLIOS, SETTLED_STATUS
-from duetally.plans.debtor_lists import LITIGATION
+from duetally.plans.debtor_lists import LITIGATION, blocked_documents
 from duetally.plans.outputs import Output
 from duetally.plans.policy import BUILDER_FILTERS, STANDARD_POLICY, Policy
 from duetally.plans.runs import DailyRun, Run, stage
@@ -60,6 +72,9 @@ TITLE_COLUMNS = (
     "status_titulo",
     "tipo_parcela",
 )
+ADDITION_COLUMNS = (*TITLE_COLUMNS, "numero_contrato", "parcela", "empreendimento")
+PAYMENT_COLUMNS = ("cnpj_credor", "data_baixa", "valor_recebido")
+SETTLEMENT_COLUMNS = (*TITLE_COLUMNS, *LITIGATION_MARKS, *PAYMENT_COLUMNS, "data_base")
 
 # The headers that the agency's importer expects for the builder's new titles.
 ADDITIONS_LAYOUT = {
@@ -95,13 +110,11 @@ def row_faults() -> Column:
     return or_null(all_labels(faults, ""))
 
 
-def treat(ledger: DataFrame, run_day: date) -> DataFrame:
+def treat(ledger: DataFrame, run_day: date, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Key and type the raw ledger, rejecting faulty rows and all but the first copy of a key.
 
-    data_base becomes the day that the file describes: its first stated one, else the run day.
+    data_base becomes the ledger's reference day, on every row.
     """
-    stated = first_value(ledger.where(~is_blank("data_base")), "data_base")
-    base_day = stated.select(F.coalesce(parse_date("data_base"), F.lit(run_day))).scalar()
     keyed = ledger.withColumns({"chave": ledger_key(), "motivo": row_faults()})
     marked = flag_later_copies(keyed, "chave", "row_id", "_copy", among=F.isnull("motivo"))
     phones = {f"{c}_limpo": digits(c) for c in (*PREFERRED_PHONES, *phone_columns(ledger))}
@@ -110,15 +123,17 @@ def treat(ledger: DataFrame, run_day: date) -> DataFrame:
             "motivo": F.when(F.col("_copy"), REPEATED_KEY).otherwise(F.col("motivo")),
             "cpfcnpj_cliente": trimmed("cpfcnpj_cliente"),
             "cpfcnpj_limpo": digits("cpfcnpj_cliente"),
-            "data_base": base_day,
+            "data_base": reference_day(ledger, run_day, policy),
             **phones,
         }
     ).withColumn("telefone_limpo", first_non_empty(*phones))
     return retyped(cleaned.drop("_copy"), vencimento=parse_date, valor=parse_amount)
 
 
-def ledger_label(rows: DataFrame) -> Column:
+def ledger_label(rows: DataFrame, policy: Policy = STANDARD_POLICY) -> Column:
     """The label that tells the agency's staff which day's ledger a treatment's rows came from."""
+    if policy.ledger_label is not None:
+        return F.lit(policy.ledger_label)
     base_day = rows.select("data_base").limit(1).scalar()
     return F.concat(F.lit("Base Construtora - "), date_text(base_day))
 
@@ -170,7 +185,7 @@ def find_additions(eligible: DataFrame, held: DataFrame, litigation: DataFrame)
         "vencimento",
         "valor",
         "empreendimento",
-        folded("tipo_parcela").alias("tipo_parcela"),
+        folded(text_or_null(eligible, "tipo_parcela")).alias("tipo_parcela"),
         F.lit(BUILDER.tax_id).alias("cnpj_credor"),
     )
 
@@ -236,73 +251,81 @@ def held_titles(run: Run) -> DataFrame:
 
 def eligible_titles(run: Run, skip: Collection[str] = ()) -> DataFrame:
     """The treated rows of this run that pass the inclusion chain."""
-    chain = inclusion_chain(run.table("blocked_docs"), run.day, run.policy, skip)
+    chain = inclusion_chain(blocked_documents(run), run.day, run.policy, skip)
     return rules.keep(treated_ledger(run), chain)
 
 
 @stage("builder_treat", "builder/treat", amount="valor")
 def treat_stage(run: Run, out: Output) -> DataFrame:
     """Store the builder's treated and rejected rows."""
-    rows = treat(run.table("builder_ledger"), run.day)
+    rows = treat(run.table("builder_ledger"), run.day, run.policy)
     return store_treatment(out, rows, duplicates=F.count_if(F.col("motivo") == REPEATED_KEY))
 
 
+# What additions, settlements and returns together read of the two treatments.
+RECONCILED = {
+    treat_stage: ("motivo", *ADDITION_COLUMNS, *SETTLEMENT_COLUMNS),
+    builder_titles_stage: ("motivo", *TITLE_COLUMNS, "campanha"),
+}
+
+
 @stage("builder_additions", "builder/additions", amount="valor")
 def additions_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to import, per portfolio, and verify that the agency has none of them."""
-    chain = inclusion_chain(run.table("blocked_docs"), run.day, run.policy)
-    imported = (*TITLE_COLUMNS, "numero_contrato", "parcela", "empreendimento")
-    titles = treated_ledger(run).select(*imported)
-    screened = out.cached(rules.screen(titles, chain))
+    chain = inclusion_chain(blocked_documents(run), run.day, run.policy)
+    screened = out.cached(rules.screen(present(treated_ledger(run), *ADDITION_COLUMNS), chain))
     held = out.cached(held_titles(run).select("chave"))
-    eligible = rules.survivors(screened, chain)
-    rows = out.store(find_additions(eligible, held, run.rows(LITIGATION[BUILDER])))
+    found = find_additions(rules.survivors(screened, chain), held, run.rows(LITIGATION[BUILDER]))
+    rows = out.store(found, **counts_by("carteira", PORTFOLIOS))
     out.require_none(repeated_keys(screened, "chave"), "the treated ledger repeats keys")
-    out.require_absent(rows.select("parcela"), held, "additions are already at the agency")
+    out.require_keys(rows.select("parcela"), outside={"additions are already at the agency": held})
     out.export("import", rows, ADDITIONS_LAYOUT, split_by="carteira")
     out.record(screened, **rules.step_counts(chain))
-    out.record(rows, **counts_by("carteira", PORTFOLIOS))
+    return rows
+
+
+def store_contacts(run: Run, out: Output, titles: DataFrame) -> DataFrame:
+    """Store and export what the builder's ledger knows of the debtors of some titles."""
+    debtors = out.cached(titles.select("cpfcnpj_cliente").distinct())
+    note = ledger_label(run.rows(treat_stage), run.policy)
+    rows = out.store(find_contacts(debtors, treated_ledger(run), note), **contacts.contact_counts())
+    out.export("import", contacts.phones_first(rows), CONTACTS_LAYOUT)
     return rows
 
 
 @stage("builder_contacts", "builder/contacts")
 def contacts_stage(run: Run, out: Output) -> DataFrame:
     """Write the contacts of the debtors with additions in either portfolio."""
-    debtors = out.cached(run.rows(additions_stage).select("cpfcnpj_cliente").distinct())
-    note = ledger_label(run.rows(treat_stage))
-    rows = out.store(find_contacts(debtors, treated_ledger(run), note))
-    out.export("import", contacts.phones_first(rows), CONTACTS_LAYOUT)
-    out.record(rows, **contacts.contact_counts())
-    return rows
+    reachable = ("row_id", "cpfcnpj_limpo", "email", *phone_columns(run.rows(treat_stage)))
+    with run.holding({treat_stage: ("motivo", *ADDITION_COLUMNS, "data_base", *reachable)}):
+        return store_contacts(run, out, run.rows(additions_stage))
 
 
 @stage("builder_settlements", "builder/settlements", amount="valor_parcela")
 def settlements_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to settle, per portfolio and all together."""
-    treated, chain = treated_ledger(run), settlement_chain(run.table("blocked_docs"), run.policy)
-    marks = litigation_marks(treated)
-    payment = ("cnpj_credor", "data_baixa", "valor_recebido")
-    titles = treated.select(*TITLE_COLUMNS, *marks, *payment, "data_base")
-    screened = out.cached(rules.screen(titles, chain))
-    litigation = None if marks else run.rows(LITIGATION[BUILDER])
-    paid = rules.survivors(screened, chain)
-    rows = out.store(find_settlements(paid, held_titles(run), litigation))
+    chain = settlement_chain(blocked_documents(run), run.policy)
+    screened = out.cached(rules.screen(present(treated_ledger(run), *SETTLEMENT_COLUMNS), chain))
+    litigation = None if litigation_marks(screened) else run.rows(LITIGATION[BUILDER])
+    found = find_settlements(rules.survivors(screened, chain), held_titles(run), litigation)
+    rows = out.store(found, **counts_by("carteira", PORTFOLIOS))
     out.export("import", rows, SETTLEMENTS_LAYOUT, split_by="carteira")
     out.export("import_all", rows, SETTLEMENTS_LAYOUT)
-    out.record(screened, label=ledger_label(screened), **rules.step_counts(chain))
-    out.record(rows, **counts_by("carteira", PORTFOLIOS))
+    out.record(screened, label=ledger_label(screened, run.policy), **rules.step_counts(chain))
     return rows
 
 
 def _returns(run: Run, out: Output, skip: Collection[str]) -> DataFrame:
-    eligible, settlements = eligible_titles(run, skip), run.rows(settlements_stage)
-    unwanted = out.cached(unwanted_titles(held_titles(run), eligible, settlements, run.policy))
+    with run.holding(RECONCILED | {treat_stage: ("motivo", *SETTLEMENT_COLUMNS)}):
+        eligible, settlements = eligible_titles(run, skip), run.rows(settlements_stage)
+        unwanted = out.cached(unwanted_titles(held_titles(run), eligible, settlements, run.policy))
+        ledger_day = run.rows(treat_stage).agg(F.coalesce(F.max("data_base"), F.lit(run.day)))
+    day = ledger_day.scalar() if run.policy.returns_on_reference_day else run.day
     titles = portfolio_by_list(unwanted.where("NOT settled"), run.rows(LITIGATION[BUILDER]))
-    rows = out.store(as_returns(titles, BUILDER, run.day))
+    rows = out.store(as_returns(titles, BUILDER, day), **counts_by("carteira", PORTFOLIOS))
     out.export("import", rows, RETURNS_LAYOUT, split_by="carteira")
     out.export("import_all", rows, RETURNS_LAYOUT)
     out.record(unwanted, before_settled=F.count("*"), removed_as_settled=F.count_if("settled"))
-    out.record(rows, **counts_by("carteira", PORTFOLIOS))
     return rows
 
 

@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duetally.functions.dates import parse_date
 from duetally.functions.logic import first_label
-from duetally.functions.text import folded
+from duetally.functions.text import folded, is_blank
 from duetally.operators.rules import Chain, Terms
 from duetally.plans.creditors import RETURNED_STATUS, Creditor
 from duetally.plans.outputs import Output
@@ -32,17 +33,31 @@ def store_treatment(out: Output, rows: DataFrame, **counts: Column) -> DataFrame
     outcome = first_label({"treated": F.isnull("motivo")}, "rejected")
     others = [f"`{column}`" for column in rows.columns if column != "motivo"]
     arranged = rows.selectExpr("motivo", *others).withColumn("outcome", outcome)
-    stored = out.store(arranged, split_by="outcome")
     treated = F.count_if(F.isnull("motivo"))
-    out.record(
-        stored,
+    return out.store(
+        arranged,
+        split_by="outcome",
         rows_in=F.count("*"),
         rows_rejected=F.count("motivo"),
         rows_out=treated,
         usage_pct=F.try_divide(treated * 100, F.count("*")),
         **counts,
     )
-    return stored
+
+
+def reference_day(ledger: DataFrame, run_day: date, policy: Policy) -> Column:
+    """The day that a ledger describes, as one value for all rows.
+
+    It is the policy's, else the first stated in the first candidate column that gives a date, else
+    the day on which the ledger's first row was received, else the run day.
+    """
+    candidates = [c for c in (*policy.reference_day_columns, "received_at") if c in ledger.columns]
+    if policy.reference_day or not candidates:
+        return F.lit(policy.reference_day or run_day)
+    texts = [F.col(column).cast("string") for column in candidates]
+    stated = [F.min_by(text, F.when(~is_blank(text), F.col("row_id"))) for text in texts]
+    firsts = ledger.agg(*stated).toDF(*candidates)
+    return firsts.select(F.coalesce(*map(parse_date, candidates), F.lit(run_day))).scalar()
 
 
 def counts_by(column: str, values: Iterable[object]) -> dict[str, Column]:
@@ -61,7 +76,7 @@ def returnable(open_statuses: Sequence[str], campaigns: Sequence[str], policy: P
     return chain
 
 
-def as_returns(titles: DataFrame, creditor: Creditor, run_day: date) -> DataFrame:
+def as_returns(titles: DataFrame, creditor: Creditor, day: date | Column) -> DataFrame:
     """Agency titles that have a portfolio, in the columns of the return import."""
     return titles.select(
         F.col("chave").alias("parcela"),
@@ -72,6 +87,6 @@ def as_returns(titles: DataFrame, creditor: Creditor, run_day: date) -> DataFram
         "vencimento",
         "valor",
         folded("tipo_parcela").alias("tipo_parcela"),
-        F.lit(run_day).alias("data_devolucao"),
+        F.lit(day).alias("data_devolucao"),
         F.lit(RETURNED_STATUS).alias("status"),
     )

@@ -2,23 +2,30 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.errors import StageFailedError
 from duetally.functions.keys import NUMERIC_KEY, composite_key
+from duetally.functions.logic import all_labels, holds
 from duetally.operators import rules
 from duetally.operators.cleaning import ColumnRoles, clean, without_empty_rows
-from duetally.operators.columns import require_columns
+from duetally.operators.columns import first_present, named, require_columns, text_or_null
 from duetally.operators.dedupe import first_per_key
-from duetally.operators.joins import intersect, minus
+from duetally.operators.joins import intersect, minus, spread_lookup
 from duetally.operators.summaries import labelled
 from duetally.plans.common import counts_by
 from duetally.plans.creditors import REALTY
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage
-from duetally.plans.specs import RunSpec, check_spec
+from duetally.plans.specs import ROW_MARK, RunSpec, Step, compile_spec, reason_of
+from duetally.session import materialised
+
+# A reject is named by the first of these that its source has, or else by a number of the run's.
+ID_COLUMNS = ("row_id", "movimentacoes_id")
+REJECT_COLUMNS = ("motivo", "missing", "source_id", "kept_id")
 
 REALTY_KEY = ("num_venda", "id_parcela")
 
@@ -43,14 +50,21 @@ REALTY_SPEC = {
         "key": {"type": "composite", "columns": REALTY_KEY},
         "validators": [
             {"type": "required", "columns": ["cpf", *REALTY_KEY, "vencimento", "valor_atualizado"]},
-            {"type": "terms", "column": "tipo_pagto", "exclude": ["PERMUTA", "FINANCIAMENTO FIXO"]},
+            {
+                "type": "terms",
+                "reason": "kind",
+                "column": "tipo_pagto",
+                "exclude": ["PERMUTA", "FINANCIAMENTO FIXO"],
+            },
         ],
-        "stages": [{"type": "clean", **REALTY_ROLES}, {"type": "dedupe"}],
+        "stages": [{"type": "clean", **REALTY_ROLES}, {"type": "dedupe", "reason": "duplicate"}],
     },
     "agency": {
         "source": {"type": "agency", "creditor": "realty"},
         "key": {"type": "column", "column": "parcela"},
-        "validators": [{"type": "pattern", "column": "chave", "pattern": NUMERIC_KEY}],
+        "validators": [
+            {"type": "pattern", "reason": "key_pattern", "column": "chave", "pattern": NUMERIC_KEY}
+        ],
         "stages": [
             {
                 "type": "clean",
@@ -58,7 +72,7 @@ REALTY_SPEC = {
                 "dates": ["vencimento"],
                 "amounts": ["valor"],
             },
-            {"type": "dedupe", "order_by": "movimentacoes_id"},
+            {"type": "dedupe", "reason": "duplicate", "order_by": "movimentacoes_id"},
         ],
     },
     "actions": {"novo": "creditor_only", "baixa": "agency_only"},
@@ -75,29 +89,100 @@ class Hooks:
     """User code around a configured run.
 
     before and after take a side's rows and its name, 'creditor' or 'agency', and return rows:
-    before as loaded, after once the stages are done. on_error is told why a run failed.
+    before as loaded, after once the stages are done. on_error is told why a run failed. Like a
+    custom stage, `after` must pass on the column specs.ROW_MARK, by which dropped rows are found.
     """
 
     before: Callable[[DataFrame, str], DataFrame] = lambda rows, side: rows
-    after: Callable[[DataFrame, str], DataFrame] = lambda rows, side: rows
+    after: Callable[[DataFrame, str], DataFrame] | None = None
     on_error: Callable[[Exception], None] = lambda error: None
 
 
+def _screened(keyed: DataFrame, chain: rules.Chain) -> DataFrame:
+    """All rows, stored with a mark, the first _step they fail and the fields it found blank."""
+    failed = rules.failed_step(chain)
+    blank_fields = [
+        F.when(failed == step, all_labels(rule.blanks(keyed), ","))
+        for step, rule in chain.items()
+        if isinstance(rule, rules.Required)
+    ]
+    return materialised(
+        rules.screen(keyed, chain).select(
+            *map(named, keyed.columns),
+            F.monotonically_increasing_id().alias(ROW_MARK),
+            failed.alias("_step"),
+            F.coalesce(*blank_fields, F.lit("")).alias("_missing"),
+        )
+    )
+
+
+def _through_steps(
+    rows: DataFrame, steps: Mapping[str, Step], run: Run
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows after the steps, and the marks that each step dropped, with the one it kept."""
+    dropped = []
+    for name, step in steps.items():
+        before, rows = rows, step.apply(rows, run)
+        if step.drops_rows:
+            require_columns(rows, [ROW_MARK], f"the result of {name}")
+            rows = materialised(rows)
+            gone = minus(before.select(ROW_MARK, "chave"), rows, ROW_MARK)
+            if step.one_per_key:
+                kept = rows.select("chave", F.col(ROW_MARK).alias("_kept"))
+                gone = spread_lookup(gone, kept, "chave", ROW_MARK)
+            dropped.append(gone.drop("chave").withColumn("_step", F.lit(name)))
+    return rows, dropped
+
+
+def _rejects(screened: DataFrame, dropped: Sequence[DataFrame]) -> DataFrame:
+    """The rows that a validator or a stage dropped, as they were loaded, behind REJECT_COLUMNS."""
+    source = screened.drop(ROW_MARK, "_step", "_missing").columns
+    id_field = screened.schema[first_present(screened, [*ID_COLUMNS, ROW_MARK])]
+    row_id, no_id = named(id_field.name), F.lit(None).cast(id_field.dataType)
+    rejects = screened.where("_step IS NOT NULL").withColumn("_kept_id", no_id)
+    for marks in dropped:
+        if "_kept" in marks.columns:
+            ids = screened.select(F.col(ROW_MARK).alias("_kept"), row_id.alias("_kept_id"))
+            marks = spread_lookup(marks, ids, "_kept", ROW_MARK)
+        gone = screened.drop("_step").join(marks, ROW_MARK)
+        rejects = rejects.unionByName(gone, allowMissingColumns=True)
+    reason = F.regexp_replace("_step", "^[0-9]+_", "")
+    leading = zip([reason, F.col("_missing"), row_id, F.col("_kept_id")], REJECT_COLUMNS)
+    return rejects.select(
+        *[value.alias(name) for value, name in leading],
+        *[named(c).alias(f"source_{c}" if c in REJECT_COLUMNS else c) for c in source],
+    )
+
+
 def _prepare(name: str, spec: RunSpec, hooks: Hooks, run: Run, out: Output) -> DataFrame:
+    """A side's rows that are to be compared. The others are written as its rejects."""
     side = spec.sides[name]
     loaded = hooks.before(side.load(run), name)
     keyed = loaded.withColumn("chave", side.key(loaded))
     chain = {step: make_rule(run) for step, make_rule in side.validators.items()}
-    rows = rules.keep(keyed, chain)
-    for step in side.stages.values():
-        rows = step(rows, run)
-    rows = hooks.after(rows, name)
+    steps = dict(side.stages)
+    if hooks.after:
+        steps["0_after_hook"] = Step(lambda rows, run: hooks.after(rows, name), drops_rows=True)
+
+    screened = _screened(keyed, chain)
+    valid = screened.where("_step IS NULL").drop("_step", "_missing")
+    rows, dropped = _through_steps(valid, steps, run)
     require_columns(rows, spec.export.columns, f"the {name} side")
-    rows = out.cached(rows.select("chave", *spec.export.columns))
-    counts = {f"{name}_{step}": count for step, count in rules.step_counts(chain).items()}
-    out.record(rules.screen(keyed, chain), **counts)
-    out.record(rows, **{f"{name}_after_stages": F.count("*")})
-    return rows
+    rejects = out.cached(_rejects(screened, dropped))
+    out.table(f"rejects/{name}", rejects)
+
+    counts = {"before_filters": F.count("*")}
+    for applied, step in enumerate(chain, 1):
+        counts[f"after_{step}"] = F.count_if(~holds(F.col("_step").isin(*list(chain)[:applied])))
+        if isinstance(chain[step], rules.Required):
+            counts |= {f"blank_{c}": F.count_if(b) for c, b in chain[step].blanks(screened).items()}
+    reasons = map(reason_of, [*chain, *(step for step in steps if steps[step].drops_rows)])
+    by_reason = {f"rejected_{r}": F.count_if(F.col("motivo") == r) for r in reasons}
+    tallies = (screened, counts), (rejects, by_reason), (rows, {"after_stages": F.count("*")})
+    for table, aggregates in tallies:
+        if aggregates:
+            out.record(table, **{f"{name}_{what}": count for what, count in aggregates.items()})
+    return rows.select("chave", *spec.export.columns)
 
 
 def _reconcile(spec: RunSpec, hooks: Hooks, run: Run, out: Output) -> DataFrame:
@@ -116,15 +201,24 @@ def _reconcile(spec: RunSpec, hooks: Hooks, run: Run, out: Output) -> DataFrame:
             *export.columns,
             *[F.lit(text).alias(name) for name, text in export.constants.items()],
             *[F.date_format(F.lit(run.day), f).alias(name) for name, f in export.dates.items()],
-        )
+        ),
+        **counts_by("acao", spec.actions),
     )
     for action in spec.actions:
         own_rows = rows.where(F.col("acao") == action)
         out.export(f"import/{action}", own_rows, split_by=export.split_by)
-    out.record(rows, **counts_by("acao", spec.actions))
     return rows
 
 
+def _publish(run: Run, spec: RunSpec, hooks: Hooks | None) -> DataFrame:
+    hooks = hooks or Hooks()
+    try:
+        return run.publish(Stage(spec.name, spec.folder, partial(_reconcile, spec, hooks)))
+    except StageFailedError as error:
+        hooks.on_error(error)
+        raise
+
+
 def configured_run(
     spark: SparkSession,
     data_dir: str,
@@ -136,17 +230,34 @@ def configured_run(
 
     See duetally.plans.specs for the format. The default reconciles the realty.
     """
-    checked, hooks = check_spec(spec), hooks or Hooks()
-    reconciliation = Stage(
-        checked.name,
-        f"configured/{checked.name}",
-        lambda run, out: _reconcile(checked, hooks, run, out),
-    )
-    try:
-        return Run(spark, data_dir, **options).publish(reconciliation)
-    except StageFailedError as error:
-        hooks.on_error(error)
-        raise
+    return _publish(Run(spark, data_dir, **options), compile_spec(spark, spec), hooks)
+
+
+def configured_rejects(
+    spark: SparkSession,
+    data_dir: str,
+    spec: Mapping = REALTY_SPEC,
+    hooks: Hooks | None = None,
+    **options,
+) -> DataFrame:
+    """Run a specification and list the rows that it sets aside, with the rule that dropped each.
+
+    The exported columns are shown as the source spelled them, so that the sender can find the row.
+    """
+    run, checked = Run(spark, data_dir, **options), compile_spec(spark, spec)
+    _publish(run, checked, hooks)
+    folder, sides = run.latest(checked.folder).folder, {}
+    for name, side in checked.sides.items():
+        rejects = spark.read.parquet(f"{folder}/rejects/{name}")
+        texts = [
+            text_or_null(rejects, side.source_name(column)).cast("string").alias(column)
+            for column in checked.export.columns
+        ]
+        sides[name] = rejects.select("source_id", "motivo", "missing", "kept_id", "chave", *texts)
+    if len({rejects.dtypes[0] for rejects in sides.values()}) > 1:
+        as_text = {column: F.col(column).cast("string") for column in ("source_id", "kept_id")}
+        sides = {name: rejects.withColumns(as_text) for name, rejects in sides.items()}
+    return labelled(sides, "side")
 
 
 def configured_treat(

@@ -40,3 +40,26 @@ SELECT chave, acao, {digits("debtor")} AS cpfcnpj_cliente, {day("due")} AS venci
     strftime({RUN_DAY}, '%d/%m/%Y') AS data_carga
 FROM actions
 """
+
+_REQUIRED = ("cpf", "num_venda", "id_parcela", "vencimento", "valor_atualizado")
+_BLANK_FIELDS = ", ".join(f"CASE WHEN {blank(column)} THEN '{column}' END" for column in _REQUIRED)
+
+CONFIGURED_REJECTS = rf"""
+WITH judged AS (
+    SELECT 'creditor' AS side, row_id AS source_id, concat_ws(',', {_BLANK_FIELDS}) AS missing,
+        {_KEY} AS chave,
+        CASE WHEN missing <> '' THEN 'required'
+            WHEN NOT ({COLLECTED_KIND}) THEN 'kind' END AS fault,
+        cpf AS cpfcnpj_cliente, vencimento, valor_atualizado AS valor
+    FROM realty_ledger
+    UNION ALL
+    SELECT 'agency', movimentacoes_id, '', {word("upper(parcela)", "-")} AS chave,
+        CASE WHEN NOT regexp_full_match(chave, '\d\d\d+-\d\d+') THEN 'key_pattern' END,
+        cpfcnpj_cliente, vencimento, valor
+    FROM ({EXTRACTED_ROWS}) WHERE cod_credor = 2
+)
+SELECT side, source_id, coalesce(fault, 'duplicate') AS motivo, missing,
+    if(fault IS NULL, min(source_id) OVER (PARTITION BY side, chave, fault), NULL) AS kept_id,
+    chave, cpfcnpj_cliente, vencimento, valor
+FROM judged QUALIFY fault IS NOT NULL OR kept_id < source_id
+"""

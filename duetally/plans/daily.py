@@ -11,6 +11,7 @@ from duetally.errors import require_choice
 from duetally.functions.money import total
 from duetally.functions.text import digits, or_null
 from duetally.operators.dedupe import repeated_keys
+from duetally.operators.joins import minus
 from duetally.operators.summaries import stacked
 from duetally.plans import builder, notary, realty
 from duetally.plans.outputs import stored_rows
@@ -103,8 +104,12 @@ def ledger_changes(
 
 
 def merge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """Insert and update by key, both sides being unique by it. Merging twice changes nothing."""
+    """Insert additions and update by key, both sides being unique by it.
+
+    Merging twice changes nothing, and a change of any other kind never makes a row.
+    """
     pairs = ledger.join(changes.select("chave", F.struct("*").alias("change")), "chave", "full")
+    pairs = pairs.where("situacao IS NOT NULL OR change.situacao = 'incluido'")
     changed = F.isnotnull("change")
     updates = {
         column: F.when(changed, F.col(f"change.{column}")).otherwise(F.col(column))
@@ -117,26 +122,29 @@ def merge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
 def agency_ledger_merge(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Apply the builder's additions, settlements and returns to a copy of the agency's ledger.
 
-    The copy starts as the agency's treated titles. Each merge is a new version of it, so a stop
-    midway leaves the old ledger or the new one, never a mix.
+    The copy starts as the agency's treated titles, and takes in those that the agency has gained
+    since. Each merge is a new version of it, so a stop midway leaves the old ledger or the new one,
+    never a mix.
     """
     run = Run(spark, data_dir, **options)
     run.publish_all(builder.TREATMENT)
-    if run.latest(MIRROR_FOLDER) is None:
+    held = builder.held_titles(run).selectExpr(
+        "chave",
+        "movimentacoes_id",
+        "'inalterado' AS situacao",
+        "CAST(NULL AS date) AS data_evento",
+        "valor",
+        "CAST(NULL AS decimal(18,2)) AS valor_recebido",
+    )
+    if version := run.latest(MIRROR_FOLDER):
+        known = stored_rows(spark, version)
+        ledger = known.unionByName(minus(held, known, unique=True))
+    else:
         with run.output(MIRROR_FOLDER) as out:
-            out.store(
-                builder.held_titles(run).selectExpr(
-                    "chave",
-                    "movimentacoes_id",
-                    "'inalterado' AS situacao",
-                    "CAST(NULL AS date) AS data_evento",
-                    "valor",
-                    "CAST(NULL AS decimal(18,2)) AS valor_recebido",
-                )
-            )
+            ledger = out.store(held)
     outputs = (builder.additions_stage, builder.settlements_stage, builder.returns_stage)
     changes = ledger_changes(*map(run.rows, outputs), run.day)
     with run.output(MIRROR_FOLDER) as out:
-        merged = out.store(merge_changes(stored_rows(spark, run.latest(MIRROR_FOLDER)), changes))
+        merged = out.store(merge_changes(ledger, changes))
         out.require_none(repeated_keys(merged, "chave"), "titles have several changes")
     return merged

@@ -12,16 +12,13 @@ from duetally.operators.summaries import labelled
 from duetally.plans.agency import CANCELLED
 from duetally.plans.creditors import BUILDER, REALTY, Creditor, creditor_named
 from duetally.plans.outputs import Output
-from duetally.plans.runs import Run, Stage
+from duetally.plans.runs import Run, Stage, stage
 from duetally.sources.files import read_document_sheets
 
 # The agency's campaign for debtors in court, and the creditors that sue.
 LITIGATION_CAMPAIGN = 4
 LITIGANTS = (BUILDER, REALTY)
 
-# Documents that are blocked whatever the sheets say.
-ALWAYS_BLOCKED = ("999.999.901-00", "99999999000900")
-
 
 def debtors_in_litigation(
     cases: DataFrame, movements: DataFrame, creditors: Sequence[Creditor]
@@ -59,16 +56,15 @@ def litigation_stage(creditors: Sequence[Creditor], folder: str) -> Stage:
 
     def build(run: Run, out: Output) -> DataFrame:
         cases, movements = run.table("court_cases"), run.table("agency_titles")
-        stored = out.store(debtors_in_litigation(cases, movements, creditors), "cod_credor")
         court, agency = or_zero(F.sum("court_rows")), or_zero(F.sum("agency_rows"))
-        out.record(
-            stored,
+        return out.store(
+            debtors_in_litigation(cases, movements, creditors),
+            split_by="cod_credor",
             court_rows=court,
             agency_rows=agency,
             repeats_removed=court + agency - F.count("*"),
             rows_out=F.count("*"),
         )
-        return stored
 
     return Stage("litigation_list", folder, build)
 
@@ -84,6 +80,30 @@ def united_documents(sources: Mapping[str, DataFrame]) -> DataFrame:
     return documents.where("documento != ''")
 
 
+def _united_block_list(run: Run, inline: Sequence[str]) -> DataFrame:
+    cancelled = run.table("agency_titles").where(F.col("cod_status") == CANCELLED)
+    return united_documents(
+        {
+            "inline": run.spark.tvf.explode(F.lit(list(inline)).cast("array<string>")),
+            "sheets": run.table("blocked_docs").select("documento"),
+            "query": cancelled.select("cpfcnpj_cliente"),
+        }
+    )
+
+
+@stage("blocklist_union", "builder/block_list")
+def block_list_stage(run: Run, out: Output) -> DataFrame:
+    """Store the documents of the inline list, the sheets and the cancelled titles."""
+    return out.store(_united_block_list(run, run.policy.always_blocked), rows_out=F.count("*"))
+
+
+def blocked_documents(run: Run) -> DataFrame:
+    """The builder's debtors who must not be charged: the sheets, or by policy the united list."""
+    if run.policy.builder_unites_block_lists:
+        return run.rows(block_list_stage)
+    return run.table("blocked_docs")
+
+
 def litigation_list(
     spark: SparkSession, data_dir: str, creditors: Sequence[str] = ("builder", "realty"), **options
 ) -> DataFrame:
@@ -97,21 +117,16 @@ def litigation_list(
 def blocklist_union(
     spark: SparkSession,
     data_dir: str,
-    inline: Sequence[str] = ALWAYS_BLOCKED,
+    inline: Sequence[str] | None = None,
     folder: str | None = None,
     **options,
 ) -> DataFrame:
     """Unite the blocked documents of an inline list, the hand-kept sheets and cancelled titles.
 
-    The sheets are the blocked_docs table, or the CSV files under `folder` if one is given.
+    The inline list is by default the policy's. The sheets are the blocked_docs table, or the CSV
+    files under `folder` if one is given.
     """
     run = Run(spark, data_dir, **options)
-    sheets = read_document_sheets(spark, folder) if folder else run.table("blocked_docs")
-    cancelled = run.table("agency_titles").where(F.col("cod_status") == CANCELLED)
-    return united_documents(
-        {
-            "inline": spark.tvf.explode(F.lit(list(inline)).cast("array<string>")),
-            "sheets": sheets.select("documento"),
-            "query": cancelled.select("cpfcnpj_cliente"),
-        }
-    )
+    if folder:
+        run.tables["blocked_docs"] = read_document_sheets(spark, folder)
+    return _united_block_list(run, run.policy.always_blocked if inline is None else inline)

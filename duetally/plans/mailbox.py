@@ -13,13 +13,15 @@ from duetally.functions.dates import subject_date
 from duetally.functions.logic import first_label
 from duetally.functions.money import or_zero, parse_amount, total
 from duetally.functions.text import or_null, trimmed
+from duetally.operators.columns import COLUMN_SYNONYMS
 from duetally.operators.joins import intersect
 from duetally.plans.common import counts_by
-from duetally.plans.runs import Run
+from duetally.plans.outputs import Output
+from duetally.plans.runs import Run, Stage
 from duetally.session import materialised
 from duetally.sources import archives
 from duetally.sources.files import read_folder
-from duetally.sources.tables import COLUMN_SYNONYMS
+from duetally.sources.unpacking import first_csv
 
 # A failed export still mails a valid but nearly empty file. For full ledgers pass about 1 MB.
 MIN_LEDGER_BYTES = 500
@@ -41,41 +43,64 @@ OPTIONAL_COLUMNS = ("nome_razao_social", "tipo_parcela", "empreendimento")
 REFUSAL_COLUMNS = ("attachment_id", "received_at", "sender", "file_name", "size_bytes", "verdict")
 
 
-def judge_deliveries(files: DataFrame, min_bytes: int = MIN_LEDGER_BYTES) -> DataFrame:
-    """The mailed ledgers with size_bytes, a verdict, and `picks` for reading the good ones."""
+def judge_deliveries(
+    files: DataFrame, min_bytes: int = MIN_LEDGER_BYTES, with_records: bool = True
+) -> DataFrame:
+    """The blocks of the mailed ledgers with their size_bytes, snapshot_date and verdict.
+
+    `positions` tells where the LEDGER_COLUMNS are. A file that is too small is not even opened.
+    """
     spellings = [
         [name.upper().replace("_", " ") for name in (column, *COLUMN_SYNONYMS.get(column, ()))]
         for column in LEDGER_COLUMNS
     ]
-    ledger, positions = F.col("ledger"), F.col("positions")
+    size, positions = or_zero(F.octet_length("content")).cast("bigint"), F.col("positions")
     required = [positions[i] for i, c in enumerate(LEDGER_COLUMNS) if c not in OPTIONAL_COLUMNS]
     faults = {
         "too_small": F.col("size_bytes") < min_bytes,
-        "unreadable": ledger["header"].isNull(),
+        "unreadable": F.isnull("header"),
         "missing_columns": F.least(*required) == 0,
     }
-    picks = F.when(F.col("verdict") == "ok", F.array(archives.pick(ledger, positions)))
+    sized = mailed_ledgers(files).withColumns(
+        {
+            "size_bytes": size,
+            "snapshot_date": subject_date("subject"),
+            "content": F.when(size >= min_bytes, F.col("content")),
+        }
+    )
+    carried = [*REFUSAL_COLUMNS[:-1], "snapshot_date"]
     return (
-        archives.with_members(mailed_ledgers(files))
-        .withColumn("size_bytes", or_zero(F.octet_length("content")).cast("bigint"))
-        .withColumn("ledger", F.get(archives.csv_members(), 0))
-        .withColumn("positions", archives.positions_by_name(ledger["header"], spellings))
+        archives.unpacked(sized, carried, first_csv, with_records=with_records)
+        .withColumn("positions", archives.positions_by_name(spellings))
         .withColumn("verdict", first_label(faults, "ok"))
-        .withColumn("picks", picks)
-        .drop("members", "ledger", "positions")
     )
 
 
+def verdicts(judged: DataFrame) -> DataFrame:
+    """One row per judged delivery."""
+    return archives.members(judged).select(*REFUSAL_COLUMNS, "snapshot_date")
+
+
+def refused_files(judged: DataFrame, files: DataFrame) -> DataFrame:
+    """The deliveries that the gate refuses, with their verdict and their bytes."""
+    refused = verdicts(judged).where("verdict != 'ok'").select(*REFUSAL_COLUMNS)
+    return refused.join(mailed_ledgers(files).select("attachment_id", "content"), "attachment_id")
+
+
 def mailed_ledgers(files: DataFrame) -> DataFrame:
     """The attachments that are named like a ledger."""
     return archives.files_named(files, "base_", ".zip", ".csv")
 
 
+def _records(judged: DataFrame, *carry: str) -> DataFrame:
+    positions = F.when(F.col("verdict") == "ok", F.col("positions"))
+    return archives.read_records(judged, positions, carry, LEDGER_COLUMNS)
+
+
 def ledger_records(judged: DataFrame) -> DataFrame:
     """The records of the good deliveries in canonical columns: unparsed text, null if empty."""
-    records = archives.read_records(judged, F.col("picks"), ["attachment_id"], LEDGER_COLUMNS)
-    values = [or_null(column).alias(column) for column in LEDGER_COLUMNS]
-    return records.where("record_no IS NOT NULL").select("attachment_id", "record_no", *values)
+    records = _records(judged, "attachment_id", "received_at").where("record_no IS NOT NULL")
+    return records.withColumns({column: or_null(column) for column in LEDGER_COLUMNS})
 
 
 def recent_ledgers(files: DataFrame, run_day: date, days_back: int) -> DataFrame:
@@ -84,7 +109,8 @@ def recent_ledgers(files: DataFrame, run_day: date, days_back: int) -> DataFrame
     return mailed_ledgers(files).where(F.col("received_at") >= since)
 
 
-def _last_to_arrive() -> Column:
+def last_to_arrive() -> Column:
+    """Aggregate: the attachment that was received last, the highest id on a tie."""
     return F.max_by("attachment_id", F.struct("received_at", "attachment_id"))
 
 
@@ -93,16 +119,19 @@ def newest_ledger(candidates: DataFrame, min_bytes: int = MIN_LEDGER_BYTES) -> D
 
     Fails if there is none or the gate refuses it; an older file is never used instead.
     """
-    newest = candidates.agg(_last_to_arrive()).first()[0]
+    newest = candidates.agg(last_to_arrive()).first()[0]
     if newest is None:
         raise MissingInputError("no ledger has been mailed")
-    judged = judge_deliveries(candidates.where(F.col("attachment_id") == newest), min_bytes)
-    name, verdict, day = judged.select("file_name", "verdict", subject_date("subject")).first()
+    delivery = candidates.where(F.col("attachment_id") == newest)
+    judged = materialised(judge_deliveries(delivery, min_bytes))
+    shown = archives.members(judged).select("file_name", "verdict", "snapshot_date", "positions")
+    name, verdict, day, positions = shown.first()
     if verdict != "ok":
         raise MissingInputError(f"the newest mailed ledger, {name}, is refused as {verdict}")
-    records = ledger_records(judged).withColumnRenamed("record_no", "row_id")
-    dated = records.withColumn("data_base", F.lit(day).cast("string")).drop("attachment_id")
-    return materialised(dated.hint("rebalance"))
+    lacking = [column for column, position in zip(LEDGER_COLUMNS, positions) if not position]
+    records = ledger_records(judged).drop("attachment_id", "received_at", *lacking)
+    dated = records.withColumn("data_base", F.lit(day).cast("string"))
+    return materialised(dated.withColumnRenamed("record_no", "row_id"))
 
 
 def attachments(run: Run, folder: str | None) -> DataFrame:
@@ -110,6 +139,20 @@ def attachments(run: Run, folder: str | None) -> DataFrame:
     return read_folder(run.spark, folder) if folder else run.table("mail_files")
 
 
+def ingest_stage(min_bytes: int = MIN_LEDGER_BYTES, folder: str | None = None) -> Stage:
+    """The stage that stores the records of the good ledgers and sets the refused files aside."""
+
+    def build(run: Run, out: Output) -> DataFrame:
+        files = attachments(run, folder)
+        judged = materialised(judge_deliveries(files, min_bytes))
+        out.table("refused", refused_files(judged, files))
+        by_verdict = {verdict: F.count_if(F.col("verdict") == verdict) for verdict in VERDICTS}
+        out.record(verdicts(judged), **{f"files_{name}": n for name, n in by_verdict.items()})
+        return out.store(ledger_records(judged), rows_out=F.count("*"))
+
+    return Stage("mailed_ledger_ingest", "mailbox/ledgers", build)
+
+
 def delivery_gate(
     spark: SparkSession,
     data_dir: str,
@@ -123,11 +166,9 @@ def delivery_gate(
     """
     run = Run(spark, data_dir, **options)
     with run.output("mailbox/delivery_gate") as out:
-        judged = judge_deliveries(attachments(run, folder), min_bytes)
-        snapshot_date = subject_date("subject").alias("snapshot_date")
-        rows = out.store(judged.select(*REFUSAL_COLUMNS, snapshot_date))
+        judged = judge_deliveries(attachments(run, folder), min_bytes, with_records=False)
+        rows = out.store(verdicts(judged), **counts_by("verdict", VERDICTS))
         out.export("refused", rows.where("verdict != 'ok'"))
-        out.record(rows, **counts_by("verdict", VERDICTS))
     return rows.select("attachment_id", "size_bytes", "verdict", "snapshot_date")
 
 
@@ -139,12 +180,8 @@ def mailed_ledger_ingest(
     **options,
 ) -> DataFrame:
     """Read ledgers with differing headers into one table, setting the refused files aside."""
-    run = Run(spark, data_dir, **options)
-    with run.output("mailbox/ledgers") as out:
-        judged = out.cached(judge_deliveries(attachments(run, folder), min_bytes))
-        rows = out.store(ledger_records(judged))
-        out.table("refused", judged.where("verdict != 'ok'").select(*REFUSAL_COLUMNS, "content"))
-    return rows
+    rows = Run(spark, data_dir, **options).publish(ingest_stage(min_bytes, folder))
+    return rows.drop("received_at")
 
 
 def latest_delivery(
@@ -162,11 +199,11 @@ def latest_delivery(
     run = Run(spark, data_dir, **options)
     recent = recent_ledgers(attachments(run, folder), run.day, days_back)
     recent = recent.withColumn("sender", F.lower(trimmed("sender")))
-    newest = recent.groupBy("sender").agg(_last_to_arrive().alias("attachment_id"))
+    newest = recent.groupBy("sender").agg(last_to_arrive().alias("attachment_id"))
     judged = judge_deliveries(intersect(recent, newest, "attachment_id"), min_bytes)
     shown = ["sender", "attachment_id", "received_at", "verdict"]
     return (
-        archives.read_records(judged, F.col("picks"), shown, LEDGER_COLUMNS)
+        _records(judged, *shown)
         .groupBy(shown)
         .agg(F.count("record_no").alias("records"), total(parse_amount("valor")).alias("total"))
     )

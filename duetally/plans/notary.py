@@ -22,9 +22,9 @@ from duetally.functions.text import (
     or_null,
     word_characters,
 )
-from duetally.operators.columns import column_with_words, retyped
+from duetally.operators.columns import column_with_words, require_columns, retyped
 from duetally.operators.dedupe import last_per_key, reversed_id, with_copies
-from duetally.operators.joins import fan_out, flag_matches, minus, with_key_facts
+from duetally.operators.joins import fan_out, flag_matches, spread_minus, with_key_facts
 from duetally.operators.summaries import first_value
 from duetally.plans.agency import EARLIEST_PLAUSIBLE_DAY, EXTRACTS, notary_titles_stage
 from duetally.plans.common import accepted, counts_by, rejected, store_treatment
@@ -51,6 +51,18 @@ SINGLE_LINE_COLUMNS = (
     "credor",
 )
 
+# What an addition needs of the row of its principal debtor.
+PRINCIPAL_COLUMNS = (
+    "chave",
+    "row_id",
+    "cpfcnpj",
+    "dtanuencia",
+    "campanha",
+    "devedor",
+    "custas",
+    "credor",
+)
+
 # The headers that the agency's importer expects for the notary's new titles.
 ADDITIONS_LAYOUT = {
     "Campanha": "campanha",
@@ -119,20 +131,25 @@ def _precedence() -> list[Column]:
     return [kind == "CNPJ", kind == "CPF", F.col("dtanuencia"), reversed_id("row_id")]
 
 
+def pending_protests(treated: DataFrame, held: DataFrame) -> DataFrame:
+    """The treated rows whose protocol the agency does not hold, in any status."""
+    return spread_minus(treated, held, "row_id")
+
+
 def find_additions(pending: DataFrame, extract: DataFrame) -> DataFrame:
     """One import row per pending protocol.
 
     A debtor whom the agency is already working in campaign 78 keeps all protests there. That is
     read from the raw extract, because a title rejected for its key is still being worked.
     """
+    require_columns(extract, ["campanha"], "the agency's ledger")
     document = digits("cpfcnpj_cliente")
     reopened = extract.where(
         F.col("campanha").contains("78")
         & folds_to("status_titulo", *OPEN_AT_AGENCY)
         & has_length(document, DOCUMENT_DIGITS)
     )
-    needed = ["chave", "row_id", "cpfcnpj", "dtanuencia", "campanha", "devedor", "custas", "credor"]
-    principals = last_per_key(pending.select(needed), ["chave"], _precedence())
+    principals = last_per_key(pending.select(*PRINCIPAL_COLUMNS), ["chave"], _precedence())
     moved = flag_matches(principals, reopened, "reopened", digits("cpfcnpj"), document)
     return moved.select(
         F.col("chave").alias("parcela"),
@@ -172,7 +189,7 @@ def vanished_protests(held: DataFrame, treated: DataFrame) -> DataFrame:
         "valor",
         "vencimento",
     )
-    return minus(titles, treated)
+    return spread_minus(titles, treated, "movimentacoes_id")
 
 
 def settle(vanished: DataFrame, fees: DataFrame, treated: DataFrame) -> DataFrame:
@@ -210,9 +227,7 @@ def held_titles(run: Run) -> DataFrame:
 @stage("notary_costs_extract", "notary/costs", amount="valor_total_pago")
 def costs_stage(run: Run, out: Output) -> DataFrame:
     """Store the cleaned report of paid fees."""
-    fees = out.store(paid_fees(run.table("notary_costs")))
-    out.record(fees, rows_out=F.count("*"))
-    return fees
+    return out.store(paid_fees(run.table("notary_costs")), rows_out=F.count("*"))
 
 
 @stage("notary_treat", "notary/treat", amount="custas")
@@ -224,17 +239,19 @@ def treat_stage(run: Run, out: Output) -> DataFrame:
 @stage("notary_additions", "notary/additions", amount="valor")
 def additions_stage(run: Run, out: Output) -> DataFrame:
     """Write the protests to import, per campaign, and verify them against both ledgers."""
-    treated, held = treated_ledger(run), held_titles(run).select("chave")
-    rows = out.store(find_additions(minus(treated, held), run.rows(EXTRACTS[NOTARY])))
-    keys = rows.select("parcela")
-    out.require_present(keys, treated.select("chave"), "additions are not at the notary")
-    out.require_absent(keys, held, "additions are already at the agency")
-    out.export("import", rows, ADDITIONS_LAYOUT, split_by="campanha")
-    out.record(
-        rows,
+    treated = out.cached(treated_ledger(run).select(*PRINCIPAL_COLUMNS))
+    held = out.cached(held_titles(run).select("chave"))
+    rows = out.store(
+        find_additions(pending_protests(treated, held), run.rows(EXTRACTS[NOTARY])),
         moved_to_campaign_78=F.count_if(F.col("campanha") == REOPENED_CAMPAIGN),
         **counts_by("campanha", [RECENT_CAMPAIGN, REOPENED_CAMPAIGN, OLD_CAMPAIGN]),
     )
+    out.require_keys(
+        rows.select("parcela"),
+        within={"additions are not at the notary": treated.select("chave")},
+        outside={"additions are already at the agency": held},
+    )
+    out.export("import", rows, ADDITIONS_LAYOUT, split_by="campanha")
     return rows
 
 
@@ -242,10 +259,10 @@ def additions_stage(run: Run, out: Output) -> DataFrame:
 def codebtors_stage(run: Run, out: Output) -> DataFrame:
     """Write the enrichment table of further debtors, with all source columns."""
     held = held_titles(run).select("chave")
-    rows = out.store(find_codebtors(out.cached(minus(treated_ledger(run), held))))
-    out.require_absent(rows.select("chave"), held, "co-debtors' protests are at the agency")
-    out.export("import", rows)
-    out.record(rows, rows_out=F.count("*"))
+    pending = out.cached(pending_protests(treated_ledger(run), held))
+    rows = out.store(find_codebtors(pending), rows_out=F.count("*"))
+    out.require_keys(rows.select("chave"), outside={"co-debtors' protests are at the agency": held})
+    out.export("import", rows, split_by="campanha")
     return rows
 
 
@@ -254,13 +271,13 @@ def settlements_stage(run: Run, out: Output) -> DataFrame:
     """Write the protests to settle, and apart from them those without paid fees."""
     treated = out.cached(treated_ledger(run).select("row_id", "chave", "dataextracao"))
     vanished = out.cached(vanished_protests(held_titles(run), treated))
-    rows = out.store(settle(vanished, run.rows(costs_stage), treated))
+    counts = {"rows_out": F.count_if(F.isnull("motivo")), "to_check": F.count("motivo")}
+    rows = out.store(settle(vanished, run.rows(costs_stage), treated), **counts)
     keys, undated = rows.select("numero_doc"), rows.where("dt_pagamento IS NULL")
-    out.require_absent(keys, treated.select("chave"), "settlements are still at the notary")
+    out.require_keys(keys, outside={"settlements are still at the notary": treated.select("chave")})
     out.require_none(undated.select("numero_doc"), "the ledger has no extraction date to settle on")
     out.export("import", accepted(rows), SETTLEMENTS_LAYOUT)
     out.export("to_check", rejected(rows))
-    out.record(rows, rows_out=F.count_if(F.isnull("motivo")), to_check=F.count("motivo"))
     return rows
 
 

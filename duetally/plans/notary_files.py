@@ -7,7 +7,8 @@ from duetally.functions.dates import subject_date
 from duetally.functions.logic import first_label
 from duetally.functions.text import digits, is_blank, matches_pattern, single_spaced
 from duetally.plans.common import accepted, rejected
-from duetally.plans.runs import Run
+from duetally.plans.outputs import Output
+from duetally.plans.runs import Run, stage
 from duetally.sources.text_lines import with_fields
 
 # The fields of a notary file, as its header spells and orders them.
@@ -86,11 +87,22 @@ def standardise(parsed: DataFrame) -> DataFrame:
     )
 
 
-def as_ledger(parsed: DataFrame) -> DataFrame:
+def as_ledger(parsed: DataFrame, *place: str) -> DataFrame:
     """The good lines whose mail subject has a date, repaired and dated on that day."""
     dated = accepted(parsed).withColumn("dataextracao", subject_date("subject"))
     ledger = standardise(recover_stray_values(dated.where("dataextracao IS NOT NULL")))
-    return ledger.select("file_id", "line_no", *FIELDS, "dataextracao")
+    return ledger.select(*place, *FIELDS, "dataextracao")
+
+
+@stage("notary_extract", "notary/extract")
+def extract_stage(run: Run, out: Output) -> DataFrame:
+    """Store and export the ledger rows of the dated text files, and report the undated ones."""
+    lines = run.table("notary_lines")
+    rows = out.store(as_ledger(parse_lines(lines), "file_id", "line_no"), rows_out=F.count("*"))
+    files = lines.groupBy("file_id", "subject").agg(F.count("*").alias("lines"))
+    out.export("refused_files", files.where(subject_date("subject").isNull()))
+    out.export("ledger", rows, LEDGER_LAYOUT)
+    return rows
 
 
 def notary_text_parse(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -100,10 +112,10 @@ def notary_text_parse(spark: SparkSession, data_dir: str, **options) -> DataFram
     with run.output("notary/text_parse") as out:
         parsed = parse_lines(lines.drop("subject"))
         rejected_text = F.when(F.isnotnull("motivo"), F.col("line_text"))
-        rows = out.store(parsed.withColumn("line_text", rejected_text))
+        counts = {"lines_parsed": F.count("protocolo"), "lines_ignored": F.count("motivo")}
+        rows = out.store(parsed.withColumn("line_text", rejected_text), **counts)
         out.export("rejected", rejected(rows), REJECTS_LAYOUT)
         out.record(lines, lines_read=F.count("*"))
-        out.record(rows, lines_parsed=F.count("protocolo"), lines_ignored=F.count("motivo"))
     return rows.select("file_id", "line_no", "motivo", *FIELDS)
 
 
@@ -112,11 +124,4 @@ def notary_extract(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
     Settlements are dated on that day, so a file without one is refused and reported.
     """
-    run = Run(spark, data_dir, **options)
-    lines = run.table("notary_lines")
-    with run.output("notary/extract") as out:
-        rows = out.store(as_ledger(parse_lines(lines)))
-        files = lines.groupBy("file_id", "subject").agg(F.count("*").alias("lines"))
-        out.export("refused_files", files.where(subject_date("subject").isNull()))
-        out.export("ledger", rows, LEDGER_LAYOUT)
-    return rows
+    return Run(spark, data_dir, **options).publish(extract_stage)

@@ -1,9 +1,10 @@
 """What a stage does with its results: store, export, count and verify them."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from duetally.errors import CheckFailedError
@@ -26,9 +27,12 @@ class Output:
     and nothing is cached, written or checked.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, byte_order_mark: bool = False
+    ):
         self.spark = spark
         self.folder = folder
+        self.byte_order_mark = byte_order_mark
         self.metrics: dict[str, object] = {}
         self.schema: StructType | None = None
         self._actions: list[Callable[[], object]] = []
@@ -40,12 +44,18 @@ class Output:
             self._cached.append(rows.persist())
         return rows
 
-    def store(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
-        """Write the stage's result as Parquet, a folder per value of split_by, and read it back."""
+    def store(self, rows: DataFrame, split_by: str | None = None, **counts: Column) -> DataFrame:
+        """Write the stage's result as Parquet, a folder per value of split_by, and read it back.
+
+        The counts are aggregates that the write works out on its way and notes among the metrics.
+        """
         if not self.folder:
             return rows
-        self.schema = rows.schema
-        write_table(rows, f"{self.folder}/rows", split_by)
+        self.schema, observation = rows.schema, Observation()
+        counted = rows.observe(observation, *aliased(counts)) if counts else rows
+        write_table(counted, f"{self.folder}/rows", split_by)
+        if counts:
+            self.metrics.update(observation.get)
         return read_written_table(self.spark, f"{self.folder}/rows", self.schema)
 
     def table(self, name: str, rows: DataFrame) -> None:
@@ -55,12 +65,12 @@ class Output:
     def export(
         self, name: str, rows: DataFrame, layout: Layout | None = None, split_by: str | None = None
     ) -> None:
-        """Write import files, or one set of them per value of split_by."""
-        path = f"{self.folder}/{name}"
-        self._actions.append(lambda: write_import_files(rows, path, layout, split_by))
+        """Write import files, by default of all columns, or one set per value of split_by."""
+        path, mark = f"{self.folder}/{name}", self.byte_order_mark
+        self._actions.append(partial(write_import_files, rows, path, layout, split_by, mark))
 
     def record(self, rows: DataFrame, /, **aggregates: Column) -> None:
-        """Note aggregates of the rows, computed in one pass, among the stage's metrics."""
+        """Note aggregates of rows other than the result, computed in one pass, as metrics."""
 
         def measure() -> None:
             self.metrics.update(rows.agg(*aliased(aggregates)).first().asDict())
@@ -71,17 +81,28 @@ class Output:
         """Fail the stage if there is any offending row, showing some of their first column."""
         self._actions.append(lambda: _fail_on_any(offenders, problem))
 
-    def require_absent(self, keys: DataFrame, others: DataFrame, problem: str) -> None:
-        """Fail the stage if a value of one single-column table is also in the other."""
-        self._require_no_key(keys, others, "ours > 0 AND theirs > 0", problem)
+    def require_keys(
+        self,
+        keys: DataFrame,
+        within: Mapping[str, DataFrame] | None = None,
+        outside: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Fail the stage unless every key is within some tables and outside others.
 
-    def require_present(self, keys: DataFrame, others: DataFrame, problem: str) -> None:
-        """Fail the stage if a value of one single-column table is not in the other."""
-        self._require_no_key(keys, others, "theirs = 0", problem)
+        All tables have a single column, and are named by the problem that they reveal. They meet in
+        one shuffle.
+        """
+        within, outside = within or {}, outside or {}
+        faults = {problem: f"`{problem}` = 0" for problem in within}
+        faults |= {problem: f"`{problem}` > 0" for problem in outside}
 
-    def _require_no_key(self, keys: DataFrame, others: DataFrame, fault: str, problem: str) -> None:
-        sides = {"ours": keys, "theirs": others}
-        self._actions.append(lambda: _fail_on_any(memberships(sides).where(fault), problem))
+        def check() -> None:
+            counted = memberships({"ours": keys, **within, **outside}).where("ours > 0")
+            if not counted.where(" OR ".join(faults.values())).isEmpty():
+                for problem, fault in faults.items():
+                    _fail_on_any(counted.where(fault), problem)
+
+        self._actions.append(check)
 
     def expect_rows(self, rows: DataFrame, problem: str) -> None:
         """Report an error, without failing the stage, if there are no rows."""

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from datetime import date
 
+from duetally import defaults
 from duetally.errors import require_choice, require_list
 from duetally.functions.keys import HYPHENATED_KEY
 
@@ -19,10 +21,17 @@ class Policy:
     builder_key_pattern: the shape that the key of an agency title must have.
     builder_needs_kind: whether an agency title without a kind is rejected.
     builder_return_campaigns: if any, only campaigns that contain one of these have returns.
+    builder_unites_block_lists: block, besides the hand-kept sheets, always_blocked and the debtors
+        of the titles that the agency has cancelled.
+    always_blocked: the inline part of the united block list.
     realty_uncollected_kinds: the payment kinds that the agency never takes on.
     realty_settlement_campaigns: the spellings of the campaign in which titles are settled.
     unreturned_statuses: agency statuses that keep any title from being returned.
     notary_recent_days: the age up to which a protest belongs to the campaign of recent ones.
+    reference_day: the day that a ledger describes, whatever it says itself.
+    reference_day_columns: where a ledger states that day; the first that gives a date counts.
+    ledger_label: the note on contacts and settlements, instead of one with the reference day.
+    returns_on_reference_day: date returns on the ledger's reference day, not on the run day.
     """
 
     builder_kinds: Sequence[str] = ("PROSOLUTO", "ITBI", "EVOLUCAO DE OBRA")
@@ -31,6 +40,8 @@ class Policy:
     builder_key_pattern: str = HYPHENATED_KEY
     builder_needs_kind: bool = False
     builder_return_campaigns: Sequence[str] = ()
+    builder_unites_block_lists: bool = False
+    always_blocked: Sequence[str] = defaults.ALWAYS_BLOCKED
     realty_uncollected_kinds: Sequence[str] = ("PERMUTA", "FINANCIAMENTO FIXO")
     realty_settlement_campaigns: Sequence[str] = (
         "000041 - IMOBILIARIA",
@@ -39,6 +50,10 @@ class Policy:
     )
     unreturned_statuses: Sequence[str] = ()
     notary_recent_days: int = 1800
+    reference_day: date | None = None
+    reference_day_columns: Sequence[str] = ("data_base", "data_referencia", "data_extracao")
+    ledger_label: str | None = None
+    returns_on_reference_day: bool = False
 
     def __post_init__(self):
         for setting in fields(self):

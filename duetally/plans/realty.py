@@ -20,18 +20,26 @@ from duetally.operators.columns import (
     renamed,
     require_columns,
     retyped,
+    text_or_null,
     with_text_trimmed,
 )
 from duetally.operators.dedupe import flag_all_copies
 from duetally.operators.joins import fan_out, intersect, minus
 from duetally.operators.segments import portfolio_by_list
 from duetally.plans.agency import EXTRACTS, agreements_stage, realty_titles_stage
-from duetally.plans.common import accepted, as_returns, counts_by, returnable, store_treatment
+from duetally.plans.common import (
+    accepted,
+    as_returns,
+    counts_by,
+    reference_day,
+    returnable,
+    store_treatment,
+)
 from duetally.plans.creditors import PORTFOLIOS, REALTY, SETTLED_STATUS
 from duetally.plans.debtor_lists import LITIGATION
 from duetally.plans.outputs import Output
 from duetally.plans.policy import STANDARD_POLICY, Policy
-from duetally.plans.runs import DailyRun, Run, stage
+from duetally.plans.runs import DailyRun, Run, Stage, stage
 from duetally.sinks.layouts import CONTACTS_LAYOUT, RETURNS_LAYOUT
 from duetally.sources import paged_json
 
@@ -147,7 +155,7 @@ def find_additions(wanted: DataFrame, held: DataFrame, litigation: DataFrame) ->
         F.col("valor_parcela").alias("valor"),
         F.col("nome_empreendimento").alias("empreendimento"),
         "cnpj_empreendimento",
-        folded("tipo_pagto").alias("tipo_parcela"),
+        folded(text_or_null(wanted, "tipo_pagto")).alias("tipo_parcela"),
         F.lit(REALTY.tax_id).alias("cnpj_credor"),
     )
 
@@ -183,7 +191,8 @@ def settle(candidates: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def open_instalments(treated: DataFrame) -> DataFrame:
-    """The treated rows that the realty lists as open."""
+    """The treated rows that the realty lists as open. Fails if the ledger does not say."""
+    require_columns(treated, ["dsc_sit_venda"], "the realty's ledger")
     return treated.where(folds_to("dsc_sit_venda", *OPEN_STATUSES))
 
 
@@ -221,9 +230,33 @@ def held_titles(run: Run) -> DataFrame:
 @stage("realty_payments_extract", "realty/payments", amount="valor_recebido")
 def payments_stage(run: Run, out: Output) -> DataFrame:
     """Store the payments that earned a fee."""
-    payments = out.store(fee_earning_payments(run.table("realty_payments")))
-    out.record(payments, rows_out=F.count("*"))
-    return payments
+    return out.store(fee_earning_payments(run.table("realty_payments")), rows_out=F.count("*"))
+
+
+def api_stage(
+    item_path: str = "data.items", due_from: date = FIRST_DUE_DAY, due_to: date | None = None
+) -> Stage:
+    """The stage that stores the instalments of the complete pulls and reports the other pulls."""
+
+    def build(run: Run, out: Output) -> DataFrame:
+        responses = run.table("realty_pages")
+        texts = ("NUM_VENDA", "ID_PARCELA", "CLIENTE", "CPF", "TIPO_PAGTO")
+        pages = out.cached(paged_json.answered_pages(responses, item_path))
+        outcomes = out.cached(paged_json.pull_outcomes(responses, pages))
+        instalments = paged_json.pulled_items(pages, outcomes).select(
+            "pull_id",
+            "page_no",
+            "item_no",
+            *[paged_json.text_field(name).alias(name.lower()) for name in texts],
+            parse_date(paged_json.text_field("VENCIMENTO")).alias("vencimento"),
+            paged_json.amount_field("VALOR_ORIGINAL").alias("valor_original"),
+        )
+        in_window = F.col("vencimento").between(due_from, due_to or run.day - GRACE)
+        out.export("failed_pulls", outcomes.where("failure IS NOT NULL"))
+        out.record(outcomes, pulls=F.count("*"), failed_pulls=F.count("failure"))
+        return out.store(instalments.where(in_window), rows_out=F.count("*"))
+
+    return Stage("realty_api_extract", "realty/api_extract", build, "valor_original")
 
 
 @stage("realty_treat", "realty/treat", amount="valor_parcela")
@@ -237,11 +270,11 @@ def additions_stage(run: Run, out: Output) -> DataFrame:
     """Write the instalments to import, per portfolio."""
     treated, held = treated_ledger(run), out.cached(held_titles(run).select("chave"))
     wanted = collectable(treated, run.policy)
-    additions = out.store(find_additions(wanted, held, run.rows(LITIGATION[REALTY])))
+    found = find_additions(wanted, held, run.rows(LITIGATION[REALTY]))
+    additions = out.store(found, **counts_by("carteira", PORTFOLIOS))
     out.export("import", additions, ADDITIONS_LAYOUT, split_by="carteira")
     out.record(treated, creditor_rows=F.count("*"))
     out.record(held, agency_rows=F.count("*"))
-    out.record(additions, **counts_by("carteira", PORTFOLIOS))
     return additions
 
 
@@ -250,11 +283,11 @@ def settlements_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to settle, those with a known payment apart from the others."""
     chain = settlement_chain(treated_ledger(run), run.rows(agreements_stage), run.policy)
     screened = out.cached(rules.screen(held_titles(run), chain))
-    rows = out.store(settle(rules.survivors(screened, chain), run.rows(payments_stage)))
+    found = settle(rules.survivors(screened, chain), run.rows(payments_stage))
+    rows = out.store(found, **counts_by("grupo", [WITH_PAYMENT, WITHOUT_PAYMENT]))
     out.export("import", rows, SETTLEMENTS_LAYOUT, split_by="grupo")
     spared = F.count_if(rules.failed_step(chain) == "agreements")
     out.record(screened, spared_by_agreements=spared, **rules.step_counts(chain))
-    out.record(rows, **counts_by("grupo", [WITH_PAYMENT, WITHOUT_PAYMENT]))
     return rows
 
 
@@ -265,14 +298,18 @@ def returns_stage(run: Run, out: Output) -> DataFrame:
     chain = return_chain(still_open, run.rows(payments_stage), run.policy)
     screened = out.cached(rules.screen(held_titles(run), chain))
     titles = portfolio_by_list(rules.survivors(screened, chain), run.rows(LITIGATION[REALTY]))
-    rows = out.store(as_returns(titles, REALTY, run.day))
-    keys = rows.select("parcela")
-    out.require_present(keys, screened.select("chave"), "returns are not at the agency")
-    out.require_absent(keys, still_open, "returns are still open at the realty")
+    day = run.day
+    if run.policy.returns_on_reference_day:
+        day = reference_day(run.rows(treat_stage), run.day, run.policy)
+    rows = out.store(as_returns(titles, REALTY, day), **counts_by("carteira", PORTFOLIOS))
+    out.require_keys(
+        rows.select("parcela"),
+        within={"returns are not at the agency": screened.select("chave")},
+        outside={"returns are still open at the realty": still_open},
+    )
     out.export("import", rows, RETURNS_LAYOUT, split_by="carteira")
     paid = F.count_if(rules.failed_step(chain) == "payments")
     out.record(screened, removed_as_paid=paid, **rules.step_counts(chain))
-    out.record(rows, **counts_by("carteira", PORTFOLIOS))
     return rows
 
 
@@ -285,13 +322,14 @@ def contacts_stage(run: Run, out: Output) -> DataFrame:
     sources = added.withColumnRenamed("cpf_cnpj", debtor)
     offers = contacts.contact_offers(sources, debtor, "nome_razao_social", ["telefone"], ["email"])
     offers = out.cached(offers)
-    note = F.lit(f"Base Imobiliaria - {run.day:%d/%m/%Y}")
-    rows = out.store(contacts.as_contact_rows(contacts.distinct_contacts(offers, debtor), note))
+    day = run.policy.reference_day or run.day
+    note = F.lit(run.policy.ledger_label or f"Base Imobiliaria - {day:%d/%m/%Y}")
+    found = contacts.as_contact_rows(contacts.distinct_contacts(offers, debtor), note)
+    rows = out.store(found, **contacts.contact_counts())
     out.expect_rows(offers, "there are no additions to find contacts for")
     out.expect_rows(rows, "the additions have no contacts")
     out.export("import", contacts.phones_first(rows), CONTACTS_LAYOUT)
     out.record(offers, **contacts.offer_counts(debtor))
-    out.record(rows, **contacts.contact_counts())
     return rows
 
 
@@ -316,25 +354,7 @@ def realty_api_extract(
 
     The due-date window ends by default six days before the run day.
     """
-    run = Run(spark, data_dir, **options)
-    responses = run.table("realty_pages")
-    texts = ("NUM_VENDA", "ID_PARCELA", "CLIENTE", "CPF", "TIPO_PAGTO")
-    with run.output("realty/api_extract") as out:
-        pages = out.cached(paged_json.answered_pages(responses, item_path))
-        outcomes = out.cached(paged_json.pull_outcomes(responses, pages))
-        instalments = paged_json.pulled_items(pages, outcomes).select(
-            "pull_id",
-            "page_no",
-            "item_no",
-            *[paged_json.text_field(name).alias(name.lower()) for name in texts],
-            parse_date(paged_json.text_field("VENCIMENTO")).alias("vencimento"),
-            paged_json.amount_field("VALOR_ORIGINAL").alias("valor_original"),
-        )
-        in_window = F.col("vencimento").between(due_from, due_to or run.day - GRACE)
-        rows = out.store(instalments.where(in_window))
-        out.export("failed_pulls", outcomes.where("failure IS NOT NULL"))
-        out.record(outcomes, pulls=F.count("*"), failed_pulls=F.count("failure"))
-    return rows
+    return Run(spark, data_dir, **options).publish(api_stage(item_path, due_from, due_to))
 
 
 def realty_payments_extract(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -3,30 +3,35 @@
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from datetime import UTC, date, datetime
+from functools import cache, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duetally import defaults
 from duetally.errors import MissingInputError, StageFailedError, require_choice
 from duetally.functions.money import TOTAL, total
+from duetally.operators.columns import present
 from duetally.operators.summaries import labelled
 from duetally.plans.outputs import Output, stored_rows
 from duetally.plans.policy import STANDARD_POLICY, Policy
-from duetally.session import apply_plan_settings, concurrently, scratch_folder
+from duetally.session import (
+    PLAN_SETTINGS,
+    borrowed_settings,
+    concurrently,
+    materialised,
+    scratch_folder,
+)
 from duetally.sinks.versions import Version, VersionedFolder
 from duetally.sources.tables import conform, read_table
 
 log = logging.getLogger(__name__)
 
-# Jobs never look at the clock, so a rerun gives the same rows. This day stands in for a caller
-# that names none.
-DEFAULT_RUN_DAY = date(2025, 10, 31)
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -44,11 +49,18 @@ def stage(name: str, folder: str, amount: str | None = None) -> Callable[[Callab
 
 
 def published(spark: SparkSession, output_dir: str, *stages: Stage) -> DataFrame:
-    """The latest result of the first of the stages that has one in an output folder."""
-    for candidate in stages:
-        if version := VersionedFolder(spark, f"{output_dir}/{candidate.folder}").latest():
-            return stored_rows(spark, version)
-    raise MissingInputError(f"{output_dir} holds no output of {stages[-1].name}")
+    """The most recent result that any of the stages has in an output folder."""
+    latest = (VersionedFolder(spark, f"{output_dir}/{s.folder}").latest() for s in stages)
+    if not (versions := list(filter(None, latest))):
+        raise MissingInputError(f"{output_dir} holds no output of {stages[-1].name}")
+    newest = max(versions, key=lambda v: (v.facts["run_day"], v.facts.get("committed_at", "")))
+    return stored_rows(spark, newest)
+
+
+@cache
+def _assumed_day() -> date:
+    log.warning("no run_day was given; days overdue are counted from %s", defaults.RUN_DAY)
+    return defaults.RUN_DAY
 
 
 class Run:
@@ -61,8 +73,10 @@ class Run:
     run_id: names the run. Started again under the same id, a run skips the stages it committed.
     reuse_outputs: take the stages that are not run from their latest published version, instead
         of evaluating them from the inputs.
-    tables: DataFrames that stand in for tables of the input folder, such as a database read.
+    tables: DataFrames, or stages, that stand in for tables of the input folder.
     policy: the business settings, if they differ from the standard ones.
+    byte_order_mark: start every CSV file that is written with one.
+    multiline: False promises that no field of a CSV input holds a line break, so large ones split.
     """
 
     def __init__(
@@ -70,84 +84,128 @@ class Run:
         spark: SparkSession,
         data_dir: str,
         output_dir: str | None = None,
-        run_day: date = DEFAULT_RUN_DAY,
+        run_day: date | None = None,
         run_id: str | None = None,
         reuse_outputs: bool = False,
-        tables: Mapping[str, DataFrame] | None = None,
+        tables: Mapping[str, DataFrame | Stage] | None = None,
         policy: Policy = STANDARD_POLICY,
+        byte_order_mark: bool = False,
+        multiline: bool = True,
     ):
-        apply_plan_settings(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.output_dir = str(output_dir or scratch_folder(spark))
-        self.day = run_day
+        self.day = run_day or _assumed_day()
         self.policy = policy
         self.id = run_id or uuid.uuid4().hex
         self.reuse_outputs = reuse_outputs
-        self._tables = dict(tables or {})
-        self._results: dict[str, DataFrame] = {}
+        self.tables = dict(tables or {})
+        self._byte_order_mark = byte_order_mark
+        self._multiline = multiline
+        self._stored: dict[str, DataFrame] = {}
+        self._planned: dict[str, DataFrame] = {}
 
     def delivered(self, name: str) -> DataFrame:
         """An input table with just the columns that it came with."""
-        if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
-        return self._tables[name]
+        if name not in self.tables:
+            self.tables[name] = read_table(self.spark, self.data_dir, name, self._multiline)
+        table = self.tables[name]
+        return self.rows(table) if isinstance(table, Stage) else table
 
     def table(self, name: str) -> DataFrame:
         """An input table in its declared schema. Fails if a required column is missing."""
         return conform(self.delivered(name), name)
 
     def rows(self, stage: Stage) -> DataFrame:
-        """A stage's result: what it published, or else a lazy plan that writes nothing."""
-        if stage.folder not in self._results:
-            version = self.latest(stage.folder)
-            if version and (self.reuse_outputs or self._is_own(version)):
-                log.info("reading %s, published for %s", version.folder, version.facts["run_day"])
-                self._results[stage.folder] = stored_rows(self.spark, version)
-            else:
-                self._results[stage.folder] = stage.build(self, Output(self.spark))
-        return self._results[stage.folder]
-
-    def publish(self, stage: Stage) -> DataFrame:
-        """Run a stage with all its outputs and checks, unless this run has already committed it."""
+        """A stage's result: what is stored of it, or else a lazy plan that publishes nothing."""
+        if (rows := (self._planned | self._stored).get(stage.folder)) is not None:
+            return rows
         version = self.latest(stage.folder)
-        if version and self._is_own(version):
-            log.info("%s: already published by run %s", stage.name, self.id)
-            rows = stored_rows(self.spark, version)
+        if version and (self.reuse_outputs or self._is_own(version)):
+            log.info("reading %s, published for %s", version.folder, version.facts["run_day"])
+            rows = self._stored[stage.folder] = stored_rows(self.spark, version)
         else:
-            try:
-                with self.output(stage.folder) as out:
-                    rows = stage.build(self, out)
-            except Exception as error:
-                raise StageFailedError(stage.name, error) from error
-        self._results[stage.folder] = rows
+            rows = self._planned[stage.folder] = stage.build(self, Output(self.spark))
         return rows
 
+    @contextmanager
+    def holding(self, needed: Mapping[Stage, Sequence[str]]) -> Iterator[None]:
+        """Evaluate unpublished stages once for a block, into scratch tables of the needed columns.
+
+        A lazy plan is worked out anew wherever it is used, so hold what several steps read.
+        """
+        plans = {stage.folder: present(self.rows(stage), *needed[stage]) for stage in needed}
+        lazy = [folder for folder in plans if folder not in self._stored]
+        with borrowed_settings(self.spark, PLAN_SETTINGS):
+            held = concurrently(self.spark, [partial(materialised, plans[f]) for f in lazy])
+        self._stored.update(zip(lazy, held))
+        try:
+            yield
+        finally:
+            for folder in lazy:
+                del self._stored[folder]
+                self._planned.clear()
+
+    def publish(self, stage: Stage) -> DataFrame:
+        """Run a stage with all its outputs and checks, unless this run has already committed it."""
+        self.publish_all([stage])
+        return self.rows(stage)
+
     def publish_all(self, *steps: Iterable[Stage]) -> None:
         """Publish step after step, each on the stored results of those before it.
 
-        The stages of one step do not depend on each other and run side by side.
+        The stages of one step do not depend on each other and are computed side by side. They
+        commit in their order, and none commits after one that failed.
         """
         for stages in steps:
-            concurrently(self.spark, [partial(self.publish, stage) for stage in stages])
+            actions, previous = [], None
+            for stage in stages:
+                outcome = Future()
+                actions.append(partial(self._publish_in_turn, stage, previous, outcome))
+                previous = outcome
+            concurrently(self.spark, actions)
+
+    def _publish_in_turn(self, stage: Stage, previous: Future | None, outcome: Future) -> None:
+        """Build a stage, but wait for the outcome of the one before it to commit."""
+        wait_for_turn = previous.result if previous else lambda: None
+        try:
+            version = self.latest(stage.folder)
+            if version and self._is_own(version):
+                log.info("%s: already published by run %s", stage.name, self.id)
+                rows = stored_rows(self.spark, version)
+                wait_for_turn()
+            else:
+                with self.output(stage.folder) as out:
+                    rows = stage.build(self, out)
+                    out.finish()
+                    wait_for_turn()
+            self._stored[stage.folder] = rows
+            outcome.set_result(None)
+        except Exception as error:
+            outcome.set_exception(StageFailedError(stage.name, error))
+            raise outcome.exception() from error
+        finally:
+            outcome.cancel()
 
     @contextmanager
     def output(self, folder: str) -> Iterator[Output]:
         """A new version of an output folder, which replaces the last only if all goes well."""
-        versions = self._versions(folder)
+        versions, facts = self._versions(folder), {"run_id": self.id, "run_day": self.day}
         version = versions.begin()
-        out = Output(self.spark, version.folder)
+        out = Output(self.spark, version.folder, self._byte_order_mark)
         try:
-            yield out
-            out.finish()
+            with borrowed_settings(self.spark, PLAN_SETTINGS):
+                yield out
+                out.finish()
         except Exception as error:
-            versions.abandon(version, run_id=self.id, run_day=self.day, error=error)
+            versions.abandon(version, **facts, error=error)
             raise
         finally:
             out.release()
-        schema = out.schema.toDDL() if out.schema else None
         metrics = dict(sorted(out.metrics.items()))
-        versions.commit(version, run_id=self.id, run_day=self.day, metrics=metrics, schema=schema)
+        schema = out.schema.toDDL() if out.schema else None
+        now = datetime.now(UTC).isoformat(timespec="microseconds")
+        versions.commit(version, **facts, committed_at=now, metrics=metrics, schema=schema)
         log.info("published %s %s", version.folder, metrics)
 
     def latest(self, folder: str) -> Version | None:

@@ -14,6 +14,7 @@ from duetally.operators import rules
 from duetally.operators.summaries import aliased, labelled
 from duetally.plans import builder, realty
 from duetally.plans.common import counts_by
+from duetally.plans.debtor_lists import blocked_documents
 from duetally.plans.policy import BUILDER_FILTERS, STANDARD_POLICY
 from duetally.plans.runs import Run
 
@@ -42,10 +43,10 @@ def required_field_check(
     run = Run(spark, data_dir, **options)
     ledger = run.delivered("builder_ledger")
     missing = all_labels(rules.Required(columns).blanks(ledger), ",")
+    names = F.split("missing", ",")
+    blanks = {f"blank_{c}": F.count_if(F.array_contains(names, c)) for c in columns}
     with run.output("screening/required_fields") as out:
-        rows = out.store(ledger.select("row_id", missing.alias("missing")))
-        names = F.split("missing", ",")
-        out.record(rows, **{f"blank_{c}": F.count_if(F.array_contains(names, c)) for c in columns})
+        rows = out.store(ledger.select("row_id", missing.alias("missing")), **blanks)
     return rows.withColumn("valid", F.col("missing") == "")
 
 
@@ -72,15 +73,13 @@ def due_date_rules(
     }
     dated = run.table("builder_ledger").select("row_id", parse_date(due).alias(due))
     judged = dated.withColumns({name: rule.passes(dated) for name, rule in windows.items()})
+    refusals = {
+        f"{name}_{reason}": F.count_if(refused)
+        for name, rule in windows.items()
+        for reason, refused in rule.refusals(judged).items()
+    }
     with run.output("screening/due_dates") as out:
-        rows = out.store(judged.withColumn("kept", all_of(map(F.col, windows))))
-        refusals = {
-            f"{name}_{reason}": F.count_if(refused)
-            for name, rule in windows.items()
-            for reason, refused in rule.refusals(rows).items()
-        }
-        out.record(rows, **refusals)
-    return rows
+        return out.store(judged.withColumn("kept", all_of(map(F.col, windows))), **refusals)
 
 
 def key_pattern_rules(
@@ -105,9 +104,8 @@ def campaign_status_kind_rules(
     screened = rules.screen(run.table("agency_titles"), chain)
     with run.output("screening/campaign_status_kind") as out:
         failed = rules.failed_step(chain).alias("failed_rule")
-        rows = out.store(screened.select("movimentacoes_id", failed))
-        out.record(rows, **counts_by("failed_rule", chain))
-    return rows
+        counts = counts_by("failed_rule", chain)
+        return out.store(screened.select("movimentacoes_id", failed), **counts)
 
 
 def line_break_rules(
@@ -176,7 +174,7 @@ def overdue_debtors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def filter_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count the builder's titles left after each filter of the inclusion and settlement chains."""
     run = Run(spark, data_dir, **options)
-    treated, blocked = builder.treated_ledger(run), run.table("blocked_docs")
+    treated, blocked = builder.treated_ledger(run), blocked_documents(run)
     chains = {
         "inclusion": builder.inclusion_chain(blocked, run.day, run.policy),
         "settlement": builder.settlement_chain(blocked, run.policy),

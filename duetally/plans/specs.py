@@ -11,28 +11,32 @@ A specification is plain data, such as a parsed JSON or YAML file:
 A side has a source, a key, and lists of validators and stages. Each of these is a mapping whose
 `type` names an entry of the tables below; its other keys are that entry's parameters, and
 `enabled: false` switches a validator or stage off. The key comes first, as the column `chave`;
-then the validators and then the stages run in the order listed.
+then the validators and then the stages run in the order listed. The rows that one of them drops are
+kept as rejects, under its `reason`, which is by default its type.
 """
 
 import json
 import os
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException, ParseException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetally.errors import SpecError, require_choice, require_list
+from duetally.errors import SpecError, require_choice
 from duetally.functions import keys
-from duetally.functions.text import MATCH_MODES
+from duetally.functions.text import MATCH_MODES, matches_pattern
 from duetally.operators import cleaning, rules, segments
 from duetally.operators.dedupe import first_per_key
 from duetally.plans import mailbox
 from duetally.plans.agency import select_titles
 from duetally.plans.creditors import creditor_named
 from duetally.plans.debtor_lists import debtors_in_litigation
+from duetally.plans.parameters import called, require_date_format, require_pattern
 from duetally.plans.policy import Policy
 from duetally.plans.runs import Run
 from duetally.session import materialised
@@ -49,16 +53,36 @@ except ImportError:
 Source = Callable[[Run], DataFrame]
 Key = Callable[[DataFrame], Column]
 Validator = Callable[[Run], rules.Rule]
-Step = Callable[[DataFrame, Run], DataFrame]
 
 PRESENCES = ("creditor_only", "agency_only", "both")
 
+# The column by which a run follows each row through the stages.
+ROW_MARK = "_row_mark"
+
+
+@dataclass(frozen=True)
+class Step:
+    """A stage of a side: what it does, whether that can drop rows, and the columns it renames.
+
+    A step that leaves one row per key names, for each row it drops, the one that stays.
+    """
+
+    apply: Callable[[DataFrame, Run], DataFrame]
+    drops_rows: bool = False
+    one_per_key: bool = False
+    renames: Mapping[str, str] = field(default_factory=dict)
+
+
+def reason_of(step_name: str) -> str:
+    """The reason in the numbered name of a validator or stage."""
+    return step_name.partition("_")[2]
+
 
 def _call(what: str, build: Callable, parameters: object):
     if not isinstance(parameters, Mapping):
         raise SpecError(f"{what} must be a mapping, not {parameters!r}")
     try:
-        return build(**parameters)
+        return called(build, parameters)
     except (TypeError, ValueError) as error:
         raise SpecError(f"{what}: {error}") from error
 
@@ -66,38 +90,38 @@ def _call(what: str, build: Callable, parameters: object):
 def _typed(what: str, kinds: Mapping[str, Callable], entry: object):
     def build(type: str, **parameters):
         require_choice("type", type, kinds)
-        return kinds[type](**parameters)
+        return called(kinds[type], parameters)
 
     return _call(what, build, entry)
 
 
-def _enabled(what: str, kinds: Mapping[str, Callable], entries: Sequence) -> dict[str, Callable]:
-    """Check all entries of a list, and return those switched on under numbered names."""
+def _enabled(what: str, kinds: Mapping[str, Callable], entries: Sequence) -> dict:
+    """Check all entries of a list, and return those switched on under their numbered reasons."""
 
-    def build(enabled: bool = True, **entry):
+    def build(enabled=True, reason: str | None = None, **entry):
         require_choice("enabled", enabled, (True, False))
-        return enabled, _typed(str(entry.get("type")), kinds, entry)
+        part = _typed(str(entry.get("type")), kinds, entry)
+        if not (reason := reason or entry["type"]).isidentifier():
+            raise SpecError(f"the reason {reason!r} must be a plain word")
+        return enabled, reason, part
 
     built = {}
-    for number, entry in enumerate(require_list(f"{what}s", entries), 1):
-        enabled, part = _call(f"{what} {number}", build, entry)
+    for number, entry in enumerate(entries, 1):
+        enabled, reason, part = _call(f"{what} {number}", build, entry)
         if enabled:
-            built[f"{number}_{entry['type']}"] = part
+            built[f"{number}_{reason}"] = part
     return built
 
 
-def _day(value: date | str | None) -> date | None:
-    return date.fromisoformat(value) if isinstance(value, str) else value
-
-
 def _table_source(name: str) -> Source:
     return lambda run: run.delivered(name)
 
 
-def _agency_source(creditor: str, due_from: str | None = None, due_to: str | None = None) -> Source:
+def _agency_source(
+    creditor: str, due_from: date | None = None, due_to: date | None = None
+) -> Source:
     chosen = creditor_named(creditor)
-    bounds = _day(due_from), _day(due_to)
-    return lambda run: select_titles(run.table("agency_titles"), chosen, *bounds)
+    return lambda run: select_titles(run.table("agency_titles"), chosen, due_from, due_to)
 
 
 def _litigation_source(creditor: str) -> Source:
@@ -108,7 +132,7 @@ def _litigation_source(creditor: str) -> Source:
 
 
 def _file_source(path: str, newest: bool = False, multiline: bool = True, **dialect) -> Source:
-    written_as = Dialect(**dialect)
+    written_as = called(Dialect, dialect)
 
     def load(run: Run) -> DataFrame:
         chosen = newest_file(run.spark, path) if newest else path
@@ -123,8 +147,13 @@ def _database_source(
     query: str | None = None,
     partition_column: str | None = None,
     partitions: int = 16,
-    options: Mapping[str, str] | None = None,
+    options: Mapping[str, str | int | bool] | None = None,
 ) -> Source:
+    if (table is None) == (query is None):
+        raise SpecError("give either a table or a query")
+    if partitions < 1:
+        raise SpecError("partitions must be at least 1")
+
     def load(run: Run) -> DataFrame:
         rows = read_database(run.spark, url, table, query, partition_column, partitions, options)
         return rows.toDF(*map(str.lower, rows.columns))
@@ -149,8 +178,6 @@ def _mail_source(
 
 
 def _pages_source(name: str, fields: Sequence[str], item_path: str = "data.items") -> Source:
-    require_list("fields", fields)
-
     def load(run: Run) -> DataFrame:
         responses = run.delivered(name)
         pages = materialised(paged_json.answered_pages(responses, item_path))
@@ -173,7 +200,8 @@ SOURCES = {
 
 
 def _composite_key(columns: Sequence[str], separator: str = "-", exact: bool = False) -> Key:
-    require_list("columns", columns)
+    if not columns:
+        raise SpecError("a key needs at least one column")
     join = keys.title_key if exact else keys.composite_key
     return lambda rows: join(*columns, separator=separator)
 
@@ -183,8 +211,6 @@ def _column_key(column: str) -> Key:
 
 
 def _fallback_key(preferred: str, groups: Sequence[Sequence[str]]) -> Key:
-    for group in require_list("groups", groups):
-        require_list("a group", group)
     return lambda rows: cleaning.fallback_key(rows, preferred, groups)
 
 
@@ -206,21 +232,23 @@ def _fixed(make_rule: Callable[..., rules.Rule]) -> Callable[..., Validator]:
     """A validator whose rule is the same in every run."""
 
     def validator(**parameters) -> Validator:
-        rule = make_rule(**parameters)
+        rule = called(make_rule, parameters)
         return lambda run: rule
 
     return validator
 
 
-def _date_window(
-    column: str, earliest: str | None = None, latest: str | None = None, keep_undated: bool = False
-) -> rules.Rule:
-    return rules.DateWindow(column, _day(earliest), _day(latest), keep_undated)
+def _pattern(**parameters) -> rules.Rule:
+    rule = called(rules.Pattern, parameters)
+    require_pattern(rule.pattern)
+    return rule
 
 
 def _age(
     column: str, min_days: int | None = None, max_days: int | None = None, keep_undated: bool = True
 ) -> Validator:
+    if None not in (min_days, max_days) and min_days > max_days:
+        raise SpecError(f"there is no age from {min_days} to {max_days} days")
     return lambda run: rules.DateWindow.of_age(column, run.day, min_days, max_days, keep_undated)
 
 
@@ -244,8 +272,8 @@ def _listed(
 VALIDATORS = {
     "required": _fixed(rules.Required),
     "terms": _fixed(rules.Terms),
-    "pattern": _fixed(rules.Pattern),
-    "date_window": _fixed(_date_window),
+    "pattern": _fixed(_pattern),
+    "date_window": _fixed(rules.DateWindow),
     "years": _fixed(rules.DateWindow.of_years),
     "amount_range": _fixed(rules.AmountRange),
     "phone": _fixed(rules.Phone),
@@ -259,52 +287,64 @@ VALIDATORS = {
 
 
 def _clean(**roles) -> Step:
-    described = cleaning.ColumnRoles(**roles)
-    return lambda rows, run: cleaning.clean(rows, described)
+    described = called(cleaning.ColumnRoles, roles)
+    for form in described.date_formats:
+        require_date_format(form)
+    return Step(lambda rows, run: cleaning.clean(rows, described), renames=described.rename)
 
 
 def _drop_empty(ignoring: Sequence[str] = ("row_id",)) -> Step:
-    not_data = ["chave", *require_list("ignoring", ignoring)]
-    return lambda rows, run: cleaning.without_empty_rows(rows, not_data)
+    not_data = ["chave", ROW_MARK, *ignoring]
+    return Step(lambda rows, run: cleaning.without_empty_rows(rows, not_data), drops_rows=True)
 
 
 def _dedupe(order_by: str = "row_id") -> Step:
-    return lambda rows, run: first_per_key(rows, ["chave"], [order_by])
+    def apply(rows: DataFrame, run: Run) -> DataFrame:
+        return first_per_key(rows, ["chave"], [order_by])
+
+    return Step(apply, drops_rows=True, one_per_key=True)
 
 
 def _line_breaks(action: str, columns: Sequence[str] | None = None) -> Step:
     require_choice("action", action, rules.LINE_BREAK_ACTIONS)
-    return lambda rows, run: rules.handle_line_breaks(rows, action, columns)
+    return Step(
+        lambda rows, run: rules.handle_line_breaks(rows, action, columns),
+        drops_rows=action == "exclude",
+    )
 
 
 def _split_by_terms(
     column: str, mappings: Mapping[str, Sequence[str]], default: str, mode: str = "exact"
 ) -> Step:
     require_choice("mode", mode, MATCH_MODES)
-    for segment, terms in dict(mappings).items():
-        require_list(segment, terms)
-    return lambda rows, run: rows.withColumn(
-        "segment", segments.segment_by_terms(column, mappings, default, mode)
-    )
+
+    def apply(rows: DataFrame, run: Run) -> DataFrame:
+        segment = segments.segment_by_terms(column, mappings, default, mode)
+        return rows.withColumn("segment", segment)
+
+    return Step(apply)
 
 
 def _split_by_value(
     column: str, order_by: str = "row_id", prefix: str = "", max_segments: int = 100
 ) -> Step:
-    return lambda rows, run: segments.split_by_value(rows, column, order_by, prefix, max_segments)
+    def apply(rows: DataFrame, run: Run) -> DataFrame:
+        return segments.split_by_value(rows, column, order_by, prefix, max_segments)
+
+    return Step(apply)
 
 
 def _split_by_list(column: str, source: Mapping) -> Step:
     load = _typed("source", SOURCES, source)
-    return lambda rows, run: segments.portfolio_by_list(
-        rows, load(run), document=column, into="segment"
-    )
+
+    def apply(rows: DataFrame, run: Run) -> DataFrame:
+        return segments.portfolio_by_list(rows, load(run), document=column, into="segment")
+
+    return Step(apply)
 
 
 def _custom_step(function: Callable[[DataFrame], DataFrame]) -> Step:
-    if not callable(function):
-        raise SpecError("function must take and return a DataFrame")
-    return lambda rows, run: function(rows)
+    return Step(lambda rows, run: function(rows), drops_rows=True)
 
 
 STAGES = {
@@ -328,6 +368,12 @@ class Side:
     validators: Mapping[str, Validator]
     stages: Mapping[str, Step]
 
+    def source_name(self, column: str) -> str:
+        """The name that a column had before the stages renamed it."""
+        for step in reversed(self.stages.values()):
+            column = next((old for old, new in step.renames.items() if new == column), column)
+        return column
+
 
 @dataclass(frozen=True)
 class Export:
@@ -339,7 +385,12 @@ class Export:
     split_by: str | None = None
 
     def __post_init__(self):
-        require_choice("split_by", self.split_by, [None, *require_list("columns", self.columns)])
+        require_choice("split_by", self.split_by, [None, *self.columns])
+        for form in self.dates.values():
+            require_date_format(form)
+        names = ["chave", "acao", *self.columns, *self.constants, *self.dates]
+        if len(set(names)) < len(names):
+            raise SpecError("the output would have two columns of one name")
 
 
 @dataclass(frozen=True)
@@ -351,6 +402,11 @@ class RunSpec:
     actions: Mapping[str, str]
     export: Export
 
+    @property
+    def folder(self) -> str:
+        """Where the run publishes, within the output folder."""
+        return f"configured/{self.name}"
+
 
 def _side(source: Mapping, key: Mapping, validators: Sequence = (), stages: Sequence = ()) -> Side:
     return Side(
@@ -364,7 +420,7 @@ def _side(source: Mapping, key: Mapping, validators: Sequence = (), stages: Sequ
 def _run_spec(
     name: str, creditor: Mapping, agency: Mapping, actions: Mapping, export: Mapping | None = None
 ) -> RunSpec:
-    if not isinstance(actions, Mapping) or not actions:
+    if not actions:
         raise SpecError("actions must map at least one name to the titles it takes")
     for folder in (name, *actions):
         if not str(folder).isidentifier():
@@ -383,6 +439,36 @@ def check_spec(spec: Mapping) -> RunSpec:
     return _call("specification", _run_spec, spec)
 
 
+def compile_spec(spark: SparkSession, spec: Mapping) -> RunSpec:
+    """Check a specification, and have Spark compile its patterns, date formats and SQL.
+
+    Each is tried on a constant, so no source is opened.
+    """
+    checked = check_spec(spec)
+    for text, trial in _trials(spec):
+        try:
+            spark.sql("VALUES ('')").select(trial).collect()
+        except (PySparkException, Py4JError) as error:
+            # SQL that only names columns which the constant lacks is well formed.
+            if isinstance(error, ParseException) or not isinstance(error, AnalysisException):
+                raise SpecError(f"Spark cannot use {text!r}: {error}") from error
+    return checked
+
+
+def _trials(spec: Mapping) -> Iterator[tuple[str, Column]]:
+    some_day = F.lit(date(2000, 1, 1))
+    for form in (spec.get("export") or {}).get("dates", {}).values():
+        yield form, F.date_format(some_day, form)
+    for side in (spec["creditor"], spec["agency"]):
+        for entry in (side["key"], *side.get("validators", ()), *side.get("stages", ())):
+            for form in entry.get("date_formats", ()):
+                yield form, F.try_to_date(F.lit(""), form)
+            if pattern := entry.get("pattern"):
+                yield pattern, matches_pattern(F.lit(""), pattern)
+            if isinstance(sql := entry.get("condition", entry.get("expression")), str):
+                yield sql, F.expr(sql)
+
+
 def read_spec(path: Path) -> Mapping:
     """Load and check a specification file."""
     spec = _read_data(path)

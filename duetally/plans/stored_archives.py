@@ -3,42 +3,51 @@
 Each job reads the mail_files table, or the files under `folder` if one is given.
 """
 
+import os
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duetally import defaults
 from duetally.functions.dates import subject_date
 from duetally.functions.logic import first_label
 from duetally.functions.money import parse_amount
 from duetally.functions.text import digits, or_empty, trimmed
-from duetally.operators import contacts
 from duetally.operators.rules import Listed
+from duetally.operators.summaries import labelled
 from duetally.plans import builder, notary_files
 from duetally.plans.common import counts_by, rejected
 from duetally.plans.creditors import PORTFOLIOS
 from duetally.plans.mailbox import attachments
-from duetally.plans.runs import Run
-from duetally.sinks.layouts import CONTACTS_LAYOUT
-from duetally.sources import archives
+from duetally.plans.outputs import Output
+from duetally.plans.runs import Run, Stage
+from duetally.session import materialised
+from duetally.sources import archives, unpacking
+from duetally.sources.files import read_folder
+from duetally.sources.text_lines import field_edges
 from duetally.sources.unpacking import Dialect
 
 BATCH_HEADERS = {"cpfcnpj_cliente": "CPFCNPJ CLIENTE", "parcela": "PARCELA", "valor": "VALOR"}
 
+# The tables in which the notary's archives arrive.
+NOTARY_SOURCES = ("mail_files", "notary_mail")
+
+_notary_member = partial(unpacking.best_text, keyword="cartorio")
+
 
 def _import_batches(files: DataFrame) -> DataFrame:
-    return archives.with_members(archives.files_named(files, "inclusao_", ".zip"))
+    batches = archives.files_named(files, "inclusao_", ".zip")
+    return archives.unpacked(batches, ["attachment_id", "file_name"], unpacking.every_csv)
 
 
 def batch_records(batches: DataFrame) -> DataFrame:
     """The rows of every readable CSV member of import batches, with the portfolio in its name."""
-
-    def pick(member: Column) -> Column:
-        positions = [F.array_position(member["header"], name) for name in BATCH_HEADERS.values()]
-        return archives.pick(member, F.array(*positions))
-
-    picks = F.transform(F.filter(archives.csv_members(), lambda m: m["header"].isNotNull()), pick)
-    name = F.lower("member")
+    header, name = archives.header_fields(), F.lower("member")
+    at = F.array(*[F.array_position(header, title).cast("int") for title in BATCH_HEADERS.values()])
     in_court = name.contains("judicial") & ~name.contains("extrajudicial")
-    records = archives.read_records(batches, picks, ["attachment_id"], list(BATCH_HEADERS))
+    records = archives.read_records(batches, at, ["attachment_id", "member"], list(BATCH_HEADERS))
     return records.where("record_no IS NOT NULL").select(
         "attachment_id",
         "member",
@@ -55,19 +64,12 @@ def archive_portfolio_read(
 ) -> DataFrame:
     """Read archived import batches back by portfolio, and report the archives that are damaged."""
     run = Run(spark, data_dir, **options)
-    problem = first_label(
-        {
-            "broken_archive": F.isnull("members"),
-            "member_not_utf8": F.exists(archives.csv_members(), lambda m: m["header"].isNull()),
-        }
-    )
+    is_damaged = F.col("problem").isin(unpacking.BROKEN, unpacking.UNDECODABLE)
     with run.output("mailbox/import_batches") as out:
-        batches = out.cached(_import_batches(attachments(run, folder)))
-        rows = out.store(batch_records(batches))
-        problems = batches.select("attachment_id", "file_name", problem.alias("problem"))
-        out.export("unreadable", problems.where("problem IS NOT NULL"))
-        out.record(rows, **counts_by("carteira", PORTFOLIOS))
-    return rows
+        batches = materialised(_import_batches(attachments(run, folder)))
+        shown = batches.select("attachment_id", "file_name", "member", "problem")
+        out.export("unreadable", shown.where(is_damaged))
+        return out.store(batch_records(batches), **counts_by("carteira", PORTFOLIOS))
 
 
 def archived_batch_contacts(
@@ -76,31 +78,14 @@ def archived_batch_contacts(
     """Refresh, from the builder's current ledger, the contacts of debtors in archived batches."""
     run = Run(spark, data_dir, **options)
     imported = batch_records(_import_batches(attachments(run, folder)))
-    note = builder.ledger_label(run.rows(builder.treat_stage))
+    debtors = imported.select(trimmed("cpfcnpj_cliente").alias("cpfcnpj_cliente"))
     with run.output("mailbox/batch_contacts") as out:
-        debtors = imported.select(trimmed("cpfcnpj_cliente").alias("cpfcnpj_cliente")).distinct()
-        found = builder.find_contacts(out.cached(debtors), builder.treated_ledger(run), note)
-        rows = out.store(found)
-        out.export("import", contacts.phones_first(rows), CONTACTS_LAYOUT)
-        out.record(rows, **contacts.contact_counts())
-    return rows
-
-
-def notary_archives(files: DataFrame, dialect: Dialect, keyword: str = "cartorio") -> DataFrame:
-    """The notary's archives with their `chosen` member: .txt before .csv, then by the keyword."""
-
-    def ranked(member: Column) -> Column:
-        name = F.lower(member["member"])
-        return F.struct(
-            name.endswith(".csv").alias("is_csv"),
-            (~name.contains(keyword)).alias("lacks_keyword"),
-            name.alias("name"),
-            member.alias("chosen"),
-        )
+        return builder.store_contacts(run, out, debtors)
+
 
-    candidates = F.filter("members", lambda m: archives.has_extension(m["member"], ".txt", ".csv"))
-    listed = archives.with_members(archives.files_named(files, "cobranca_", ".zip"), dialect)
-    return listed.withColumn("chosen", F.array_min(F.transform(candidates, ranked))["chosen"])
+def notary_archives(files: DataFrame) -> DataFrame:
+    """The attachments that are named like the notary's lists."""
+    return archives.files_named(files, "cobranca_", ".zip")
 
 
 def archive_member_choice(
@@ -111,17 +96,51 @@ def archive_member_choice(
     **options,
 ) -> DataFrame:
     """Choose the data file in each notary archive and count its records, null if unreadable."""
-    run, dialect = Run(spark, data_dir, **options), Dialect(password=password)
-    described = notary_archives(attachments(run, folder), dialect).withColumns(
-        {"name": F.col("chosen.member"), "readable": F.isnotnull("chosen.header")}
-    )
-    picks = F.when(F.col("readable"), F.array(archives.pick(F.col("chosen"))))
-    carried = ["attachment_id", "name", "readable"]
+    files = notary_archives(attachments(Run(spark, data_dir, **options), folder))
     return (
-        archives.read_records(described, picks, carried, dialect=dialect)
-        .groupBy(carried)
-        .agg(F.when(F.col("readable"), F.count("record_no")).alias("records"))
-        .select("attachment_id", F.col("name").alias("member"), "records")
+        archives.unpacked(files, ["attachment_id"], _notary_member, Dialect(password=password))
+        .groupBy("attachment_id", "member", "problem")
+        .agg(F.when(F.isnull("problem"), archives.record_count()).alias("records"))
+        .drop("problem")
+    )
+
+
+def notary_archive_stage(sources: Sequence[str], password: str | None = None) -> Stage:
+    """The stage that stores the protests in the archives of some tables of attachments."""
+    password = password or os.environ.get("NOTARY_ARCHIVE_PASSWORD", defaults.ARCHIVE_PASSWORD)
+    dialect = Dialect(password=password, fixed_width_names=notary_files.FIELD_NAMES)
+    archive = ["source", "attachment_id"]
+
+    def build(run: Run, out: Output) -> DataFrame:
+        needed = ["attachment_id", "subject", "file_name", "content"]
+        files = labelled({name: run.table(name).select(needed) for name in sources}, "source")
+        carried = [*archive, "subject"]
+        blocks = archives.unpacked(notary_archives(files), carried, _notary_member, dialect)
+        undated = first_label({"no_date": subject_date("subject").isNull()})
+        blocks = materialised(blocks.withColumn("problem", F.coalesce("problem", undated)))
+        parsed = notary_files.parse_lines(_as_lines(blocks.where("problem IS NULL"), carried))
+        refused = archives.members(blocks).where("problem IS NOT NULL")
+        out.export("refused_files", refused.select(*carried, "problem"))
+        bad_records = rejected(parsed).select("motivo", *archive, "record_no", "line_text")
+        out.export("rejected", bad_records)
+        out.record(archives.members(blocks), archives=F.count("*"), refused=F.count("problem"))
+        ledger = notary_files.as_ledger(parsed, *archive, "record_no")
+        return out.store(ledger, rows_out=F.count("*"))
+
+    return Stage("notary_archive_ledger", "mailbox/notary_ledgers", build)
+
+
+def _as_lines(blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Whole records as the lines of a text file. record_no counts from 1 after any header."""
+    header = F.col("header")
+    edges = field_edges(header, notary_files.FIELD_NAMES).alias("edges")
+    headerless = (~header.contains(notary_files.FIELD_NAMES[0])).cast("int").alias("headerless")
+    return archives.whole_records(blocks, [*carried, edges, headerless]).selectExpr(
+        *carried,
+        "edges",
+        "record_no + 1 AS line_no",
+        "record_no + headerless AS record_no",
+        "record AS line_text",
     )
 
 
@@ -130,27 +149,18 @@ def notary_archive_ledger(
     data_dir: str,
     folder: str | None = None,
     password: str | None = None,
+    sources: Sequence[str] = NOTARY_SOURCES,
     **options,
 ) -> DataFrame:
     """Read the data file of each notary archive into ledger rows dated by the mail's subject.
 
-    Unreadable and undated archives are reported, and so are bad lines. The lines of a file are
-    spread over tasks once it is inflated, so a large archive is parsed in parallel.
+    A data file is fixed-width or a CSV, whose quoted fields may run over several lines. Unreadable
+    and undated archives are reported, and so are bad records.
     """
-    run, dialect = Run(spark, data_dir, **options), Dialect(password=password)
-    problem = first_label(
-        {"unreadable": F.isnull("chosen.header"), "no_date": subject_date("subject").isNull()}
-    )
-    files = notary_archives(attachments(run, folder), dialect).withColumn("problem", problem)
-    with run.output("mailbox/notary_ledgers") as out:
-        files = out.cached(files.withColumnRenamed("attachment_id", "file_id"))
-        usable, carried = files.where("problem IS NULL"), ["file_id", "subject"]
-        lines = archives.read_lines(usable, F.col("chosen"), carried, dialect)
-        parsed = notary_files.parse_lines(out.cached(lines.hint("rebalance")))
-        rows = out.store(notary_files.as_ledger(parsed))
-        out.export("refused_files", files.where("problem IS NOT NULL").select(*carried, "problem"))
-        out.export("rejected", rejected(parsed), notary_files.REJECTS_LAYOUT)
-    return rows
+    run = Run(spark, data_dir, **options)
+    if folder:
+        sources, run.tables["folder"] = ["folder"], read_folder(spark, folder)
+    return run.publish(notary_archive_stage(sources, password))
 
 
 def _document_position(header: Column) -> Column:
@@ -166,16 +176,11 @@ def archive_blocklist_scan(
     """Count, per stored attachment with a document column, the records of blocked debtors."""
     run = Run(spark, data_dir, **options)
     files = archives.files_named(attachments(run, folder), "", ".zip", ".csv")
-    located = F.transform(
-        archives.csv_members(), lambda m: archives.pick(m, F.array(_document_position(m["header"])))
-    )
-    scannable = (
-        archives.with_members(files)
-        .withColumn("picks", F.filter(located, lambda pick: pick["positions"][0] > 0))
-        .where(F.size("picks") > 0)
-    )
+    blocks = archives.unpacked(files, ["attachment_id"], unpacking.every_csv)
+    located = blocks.withColumn("at", _document_position(archives.header_fields()))
+    scannable = located.where("at > 0")
     per_debtor = (
-        archives.read_records(scannable, F.col("picks"), ["attachment_id"], ["document"])
+        archives.read_records(scannable, F.array("at"), ["attachment_id"], ["document"])
         .groupBy("attachment_id", digits("document").alias("document"))
         .agg(F.count("record_no").alias("records"))
     )

@@ -12,7 +12,7 @@ from duetally.functions.money import or_zero, parse_amount
 from duetally.functions.text import folds_to, is_blank, matches_pattern, or_empty, or_null, trimmed
 from duetally.operators.cleaning import fallback_key
 from duetally.operators.dedupe import first_per_key, last_per_key, reversed_id, with_copies
-from duetally.operators.joins import flag_matches, lookup, with_key_facts
+from duetally.operators.joins import flag_matches, lookup, spread_lookup, with_key_facts
 from duetally.operators.ordering import with_position
 from duetally.operators.overlap import estimated_overlap, memberships, one_sided_keys, overlap
 from duetally.operators.summaries import labelled
@@ -118,7 +118,7 @@ def dedupe_most_overdue(spark: SparkSession, data_dir: str, **options) -> DataFr
     with run.output("keys/most_overdue") as out:
         rows = out.store(last_per_key(aged, ["chave"], order, removed=F.count("*") - 1))
         winners = rows.where("removed > 0").selectExpr("chave", "row_id AS kept_row_id")
-        out.table("copies", lookup(keyed, winners, "chave", "inner"))
+        out.table("copies", spread_lookup(keyed, winners, "chave", "row_id", "inner"))
     return rows
 
 

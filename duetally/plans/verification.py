@@ -1,6 +1,7 @@
 """Jobs that check results and hand-kept sheets against the ledgers they came from."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,14 +74,15 @@ def reconcile_invariants(spark: SparkSession, data_dir: str, **options) -> DataF
     the builder's ledger without being collectable.
     """
     run = Run(spark, data_dir, **options)
-    key_sets = {
-        "listed": builder.treated_ledger(run).select("chave"),
-        "eligible": builder.eligible_titles(run).select("chave"),
-        "held": builder.held_titles(run).select("chave"),
-        "rejected": rejected(run.rows(builder_titles_stage)).select("chave"),
-        "added": run.rows(builder.additions_stage).select("parcela"),
-        "returned": run.rows(builder.returns_stage).select("parcela"),
-    }
+    with run.holding(builder.RECONCILED):
+        key_sets = {
+            "listed": builder.treated_ledger(run).select("chave"),
+            "eligible": builder.eligible_titles(run).select("chave"),
+            "held": builder.held_titles(run).select("chave"),
+            "rejected": rejected(run.rows(builder_titles_stage)).select("chave"),
+            "added": run.rows(builder.additions_stage).select("parcela"),
+            "returned": run.rows(builder.returns_stage).select("parcela"),
+        }
     return check_invariants(key_sets, ADDITION_CHECKS | RETURN_CHECKS)
 
 
@@ -91,18 +93,19 @@ def realty_invariants(spark: SparkSession, data_dir: str, **options) -> DataFram
     settled, and one that is settled only because its row in the realty's ledger was rejected.
     """
     run = Run(spark, data_dir, **options)
-    treated = realty.treated_ledger(run)
-    key_sets = {
-        "listed": treated.select("chave"),
-        "eligible": realty.collectable(treated, run.policy).select("chave"),
-        "still_open": realty.open_instalments(treated).select("chave"),
-        "refused": rejected(run.rows(realty.treat_stage)).select("chave"),
-        "held": realty.held_titles(run).select("chave"),
-        "rejected": rejected(run.rows(realty_titles_stage)).select("chave"),
-        "added": run.rows(realty.additions_stage).select("parcela"),
-        "returned": run.rows(realty.returns_stage).select("parcela"),
-        "settled": run.rows(realty.settlements_stage).select("numero_doc"),
-    }
+    with run.holding({stage: run.rows(stage).columns for stage in realty.TREATMENT}):
+        treated = realty.treated_ledger(run)
+        key_sets = {
+            "listed": treated.select("chave"),
+            "eligible": realty.collectable(treated, run.policy).select("chave"),
+            "still_open": realty.open_instalments(treated).select("chave"),
+            "refused": rejected(run.rows(realty.treat_stage)).select("chave"),
+            "held": realty.held_titles(run).select("chave"),
+            "rejected": rejected(run.rows(realty_titles_stage)).select("chave"),
+            "added": run.rows(realty.additions_stage).select("parcela"),
+            "returned": run.rows(realty.returns_stage).select("parcela"),
+            "settled": run.rows(realty.settlements_stage).select("numero_doc"),
+        }
     return check_invariants(key_sets, REALTY_CHECKS)
 
 
@@ -131,7 +134,7 @@ def run_comparison(
 ) -> DataFrame:
     """Compare the builder's additions and returns of two runs before one replaces the other.
 
-    Each side is what its output folder holds, hybrid returns in preference to standard ones. A
+    Each side is what its output folder holds, with the later of its hybrid and standard returns. A
     side without a folder is computed: the hybrid run as current, the standard run as legacy.
     """
     run = Run(spark, data_dir, **options)
@@ -144,8 +147,12 @@ def run_comparison(
             added, returned = run.rows(builder.additions_stage), run.rows(returns)
         return {"inclusao": added.select("parcela"), "devolucao": returned.select("parcela")}
 
-    current = datasets(current_dir, builder.hybrid_returns_stage)
-    legacy = datasets(legacy_dir, builder.returns_stage)
+    with ExitStack() as shared:
+        if not (current_dir and legacy_dir):
+            shared.enter_context(run.holding(builder.RECONCILED))
+            shared.enter_context(run.holding({builder.additions_stage: ["parcela"]}))
+        current = datasets(current_dir, builder.hybrid_returns_stage)
+        legacy = datasets(legacy_dir, builder.returns_stage)
     with run.output("verification/run_comparison") as out:
         rows = out.store(compare_datasets(current, legacy))
         out.export("report", rows.orderBy("dataset"))

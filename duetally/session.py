@@ -1,7 +1,9 @@
 """Spark session settings, shared scratch space and concurrent job submission."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duetally.errors import SpecError
 
-# Settings that the jobs' plans count on. A run applies them to whatever session it is given.
+# Settings that the jobs' plans count on. A stage borrows them from a session that lacks them.
 PLAN_SETTINGS = {
     # Split a hot join partition even if the next join must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,6 +26,7 @@ PLAN_SETTINGS = {
 }
 
 DEFAULT_SETTINGS = {
+    **PLAN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -36,6 +39,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many blocks, in any thread, are using a borrowed setting of a session.
+_borrowers = Counter()
+_borrowing = threading.Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get a session with the library's defaults; the master comes from spark-submit or settings."""
@@ -43,24 +50,23 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("duetally").config(map=chosen).getOrCreate()
 
 
-def apply_plan_settings(spark: SparkSession) -> None:
-    """Set those of PLAN_SETTINGS that the session's owner has not chosen a value for."""
-    for name, value in PLAN_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def borrowed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply the settings that the session's owner has left open."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
+    with _borrowing:
+        names = [n for n in settings if _borrowers[spark, n] or spark.conf.get(n, None) is None]
+        for name in names:
+            spark.conf.set(name, settings[name])
+            _borrowers[spark, name] += 1
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        with _borrowing:
+            for name in names:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 @cache

@@ -59,13 +59,9 @@ SETTLEMENTS_LAYOUT: Layout = {
 }
 
 
-def layout_columns(rows: DataFrame, layout: Layout | None = None) -> list[Column]:
-    """The layout's columns as text: dd/MM/yyyy dates, decimal commas and '' for null.
-
-    Without a layout, every column is rendered under its own name.
-    """
+def layout_columns(rows: DataFrame, layout: Layout) -> list[Column]:
+    """The layout's columns as text: dd/MM/yyyy dates, decimal commas and '' for null."""
     kinds = dict(rows.dtypes)
-    layout = layout or {column: column for column in kinds}
     return [_as_text(source, kinds).alias(header) for header, source in layout.items()]
 
 

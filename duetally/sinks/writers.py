@@ -24,10 +24,20 @@ SEGMENT_FOLDER = "lote"
 
 
 def write_import_files(
-    rows: DataFrame, path: str, layout: Layout | None = None, split_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    layout: Layout | None = None,
+    split_by: str | None = None,
+    byte_order_mark: bool = False,
 ) -> None:
-    """Write rows as ';'-separated files, in a lote=<value> folder per value of split_by."""
-    columns = layout_columns(rows, layout)
+    """Write rows as ';'-separated files, in a lote=<value> folder per value of split_by.
+
+    A byte-order mark lets spreadsheets see that a file is UTF-8. It is written as the first
+    character of the header, so every part file has one.
+    """
+    (first, source), *others = (layout or {column: column for column in rows.columns}).items()
+    mark = "\N{BYTE ORDER MARK}" if byte_order_mark else ""
+    columns = layout_columns(rows, {mark + first: source, **dict(others)})
     if split_by is None:
         writer = rows.select(columns).write
     else:

@@ -1,33 +1,30 @@
 """Read CSV files, zipped or not, that arrive as rows of file_name and binary content.
 
-Reading takes two steps. with_members lists what each file holds; the caller then chooses members
-and columns with ordinary column expressions, once per file; read_records streams out the chosen
-fields. Files are spread over tasks, but one deflated member can only be read by one task.
+Reading takes two steps. unpacked turns files into blocks of records, each with its member's
+header. The caller judges headers and finds its columns with ordinary column expressions, once per
+block, and read_records splits out the wanted fields. A deflated member can be inflated by only one
+task, but its blocks are spread over many.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from duetally.functions.logic import ColumnOrName
 from duetally.functions.text import matches_any, single_spaced, unaccented
 from duetally.sources import unpacking
-from duetally.sources.unpacking import Dialect
+from duetally.sources.text_lines import split_delimited
+from duetally.sources.unpacking import Chooser, Dialect
 
 cloudpickle.register_pickle_by_value(unpacking)
 
 STANDARD_DIALECT = Dialect()
 
-_MEMBERS = "array<struct<member_no: int, member: string, header: array<string>>>"
-_MEMBERS_IN_ARROW = pa.list_(
-    pa.struct({"member_no": pa.int32(), "member": pa.string(), "header": pa.list_(pa.string())})
-)
-
 
 def has_extension(name: ColumnOrName, *extensions: str) -> Column:
     """True if the name ends in one of the lower-case extensions, in any case; false for null."""
@@ -40,28 +37,39 @@ def files_named(files: DataFrame, prefix: str, *extensions: str) -> DataFrame:
     return files.where(wanted)
 
 
-def with_members(files: DataFrame, dialect: Dialect = STANDARD_DIALECT) -> DataFrame:
-    """Add `members`: per member in stored order its member_no, name (`member`) and header.
+def unpacked(
+    files: DataFrame,
+    carry: Sequence[str],
+    choose: Chooser,
+    dialect: Dialect = STANDARD_DIALECT,
+    with_records: bool = True,
+) -> DataFrame:
+    """The carried columns with the member, problem, header, first_no and records of each block.
 
-    It is null for a damaged archive or no content. A member that does not decode has a null
-    header, and a file that is no archive is a single member without a name.
+    Each chosen member has exactly one block whose first_no is 0. So has a file that is damaged,
+    null or without such a member. With a problem, the header is null and there are no records.
     """
+    zipped = has_extension("file_name", ".zip")
+    sources = files.select(*carry, "content", zipped.alias("zipped"))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    # A scan of many files is cut into tasks by size already; a few files may hold a whole mailbox.
+    if len(files.inputFiles()) < cores:
+        sources = sources.repartition(cores, *carry)
+    schema = StructType([*sources.schema[: len(carry)], *from_arrow_schema(unpacking.BLOCK_SCHEMA)])
+    unpack = partial(
+        unpacking.block_batches, choose=choose, dialect=dialect, with_records=with_records
+    )
+    return sources.mapInArrow(unpack, schema).hint("rebalance")
 
-    def inspect(contents: pa.Array, zipped: pa.Array) -> pa.Array:
-        listings = [
-            unpacking.list_members(content.as_py(), is_zip, dialect)
-            for content, is_zip in zip(contents, zipped.to_pylist())
-        ]
-        return pa.array(listings, _MEMBERS_IN_ARROW)
 
-    # Marked non-deterministic only so that Catalyst does not copy the call into later filters.
-    members = F.arrow_udf(inspect, _MEMBERS).asNondeterministic()
-    return files.withColumn("members", members("content", has_extension("file_name", ".zip")))
+def members(blocks: DataFrame) -> DataFrame:
+    """One row per chosen member, or per file that has none."""
+    return blocks.where("first_no = 0").drop("first_no", "records")
 
 
-def csv_members() -> Column:
-    """Of a file's members, those that are CSV: named so, or the plain file itself."""
-    return F.filter("members", lambda m: m["member"].isNull() | has_extension(m["member"], ".csv"))
+def header_fields() -> Column:
+    """The names in a block's header; null if it has a problem."""
+    return split_delimited(F.col("header"), F.col("separator"))
 
 
 def position_of(names: Column, fits: Callable[[Column], Column]) -> Column:
@@ -74,13 +82,13 @@ def header_name(header: ColumnOrName) -> Column:
     return F.upper(single_spaced(F.translate(unaccented(header), "*/_", "   ")))
 
 
-def positions_by_name(header: Column, spellings: Iterable[Sequence[str]]) -> Column:
+def positions_by_name(spellings: Iterable[Sequence[str]]) -> Column:
     """Per wanted field, given as the header names it may have, its position in the header."""
     wanted = F.array(*[F.array(*map(F.lit, names)) for names in spellings])
     # A one-element array binds the compared names, so that they are worked out once per header.
     return F.flatten(
         F.transform(
-            F.array(F.transform(header, header_name)),
+            F.array(F.transform(header_fields(), header_name)),
             lambda names: F.transform(
                 wanted, lambda known: position_of(names, lambda name: F.array_contains(known, name))
             ),
@@ -88,43 +96,38 @@ def positions_by_name(header: Column, spellings: Iterable[Sequence[str]]) -> Col
     )
 
 
-def pick(member: Column, positions: Column | None = None) -> Column:
-    """An element of read_records' picks: a member and the positions of its wanted fields."""
-    wanted = F.array().cast("array<int>") if positions is None else positions
-    return F.struct(member["member_no"].alias("member_no"), wanted.alias("positions"))
+def record_count() -> Column:
+    """Aggregate: the records after the header in the blocks of one readable member."""
+    return F.greatest(F.sum(F.size("records")) - 1, F.lit(0))
 
 
-def read_records(
-    files: DataFrame,
-    picks: Column,
-    carry: Sequence[str],
-    fields: Sequence[str] = (),
-    dialect: Dialect = STANDARD_DIALECT,
-) -> DataFrame:
-    """The records of the picked members: carried columns, member, record_no and the named fields.
+def whole_records(blocks: DataFrame, carry: Sequence[ColumnOrName]) -> DataFrame:
+    """The carried columns with each unsplit `record` and its record_no, which is 0 for a header.
 
-    record_no counts from 1 after a member's header. A field is null if its position is 0 or
-    beyond the record. Every file also gives one row with a null record_no, so that files without
-    records still show in counts.
+    A block without records gives one row in which both are null, so its file still shows in counts.
     """
-    zipped = has_extension("file_name", ".zip")
-    picked = files.select(*carry, "content", zipped.alias("zipped"), picks.alias("picks"))
-    schema = (
-        StructType(picked.schema.fields[: len(carry)])
-        .add("member", StringType())
-        .add("record_no", IntegerType())
-        .add("fields", ArrayType(StringType()))
-    )
-    records = picked.mapInArrow(partial(unpacking.record_batches, dialect=dialect), schema)
-    values = [F.get("fields", index).alias(name) for index, name in enumerate(fields)]
-    return records.select(*carry, "member", "record_no", *values)
+    each = F.posexplode_outer("records").alias("record_no", "record")
+    records = blocks.select(*carry, "first_no", "records").select("*", each)
+    numbered = records.withColumn("record_no", F.expr("first_no + record_no"))
+    return numbered.drop("first_no", "records")
 
 
-def read_lines(
-    files: DataFrame, member: Column, carry: Sequence[str], dialect: Dialect = STANDARD_DIALECT
+def read_records(
+    blocks: DataFrame, positions: Column, carry: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
-    """The unsplit lines of one member per file: carried columns, line_no from 1, and line_text."""
-    whole_lines = F.array(pick(member, F.lit(None).cast("array<int>")))
-    lines = read_records(files, whole_lines, carry, ["line_text"], dialect)
-    numbered = lines.withColumnRenamed("record_no", "line_no").drop("member")
-    return numbered.where("line_no IS NOT NULL")
+    """The carried columns, record_no from 1, and the named fields from the given positions.
+
+    A field is null if its position is 0 or beyond the record, and null positions skip a block.
+    Every member also gives a row with a null record_no and no fields, so that it shows in counts.
+    """
+    wanted = blocks.withColumn("_at", positions)
+    wanted = wanted.withColumn("records", F.when(F.isnotnull("_at"), F.col("records")))
+    is_data = F.col("record_no") > 0
+    split = whole_records(wanted, [*carry, "_at", "separator"]).select(
+        *carry,
+        "_at",
+        F.when(is_data, F.col("record_no")).alias("record_no"),
+        F.when(is_data, split_delimited(F.col("record"), F.col("separator"))).alias("_fields"),
+    )
+    values = [F.get("_fields", F.get("_at", n) - 1).alias(name) for n, name in enumerate(fields)]
+    return split.select(*carry, "record_no", *values)

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from duetally.errors import MissingInputError
 from duetally.functions.text import or_null
-from duetally.operators.columns import plain_name
+from duetally.operators.columns import are_synonyms, plain_name
 from duetally.operators.joins import lookup
 from duetally.session import materialised
 from duetally.sources import archives
 from duetally.sources.archives import STANDARD_DIALECT
-from duetally.sources.unpacking import Dialect
+from duetally.sources.unpacking import Dialect, first_csv
+
+ANY_SEPARATOR = Dialect(separator=None)
+
+# More different headers than this among one ledger's archives mean that they are not one ledger.
+MAX_LAYOUTS = 1000
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -40,10 +45,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def newest_file(spark: SparkSession, pattern: str) -> str:
     """The path of the most recently changed file under a folder or glob pattern."""
-    return _newest(read_folder(spark, pattern), pattern)
-
-
-def _newest(files: DataFrame, pattern: str) -> str:
+    files = read_folder(spark, pattern)
     path = files.agg(F.max_by("path", F.struct("received_at", "path"))).first()[0]
     if path is None:
         raise MissingInputError(f"no file matches {pattern}")
@@ -51,20 +53,21 @@ def _newest(files: DataFrame, pattern: str) -> str:
 
 
 def read_document_sheets(
-    spark: SparkSession, path: str, dialect: Dialect = STANDARD_DIALECT
+    spark: SparkSession, path: str, dialect: Dialect = ANY_SEPARATOR
 ) -> DataFrame:
     """The documents in a folder of hand-kept CSV sheets, as arquivo and documento.
 
-    Each sheet has its own header. Its first column that is named like a document is read, and a
-    sheet without one fails the read, since skipping it would unblock its debtors.
+    Each sheet has its own header and separator. Its first column that is named like a document is
+    read, and a sheet without one fails the read, since skipping it would unblock its debtors.
     """
     sheets = archives.files_named(read_folder(spark, path), "", ".csv")
-    files = archives.with_members(sheets, dialect)
-    sheet = F.get("members", 0)
-    at = archives.position_of(sheet["header"], lambda name: name.rlike("(?i)CPF|CNPJ|DOCUMENTO"))
+    blocks = archives.unpacked(sheets, ["path", "file_name"], first_csv, dialect)
+    at = archives.position_of(
+        archives.header_fields(), lambda name: name.rlike("(?i)CPF|CNPJ|DOCUMENTO")
+    )
     unreadable = F.raise_error(F.concat(F.lit("no readable document column in "), "path"))
-    picks = F.array(archives.pick(sheet, F.array(F.when(at > 0, at).otherwise(unreadable))))
-    records = archives.read_records(files, picks, ["file_name"], ["documento"], dialect)
+    positions = F.array(F.when(at > 0, at).otherwise(unreadable))
+    records = archives.read_records(blocks, positions, ["file_name"], ["documento"])
     return records.where("record_no IS NOT NULL").selectExpr("file_name AS arquivo", "documento")
 
 
@@ -98,27 +101,47 @@ def read_ledger_files(
 
 
 def _read_archives(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """Each archive's first CSV member, in the newest archive's columns; fails on a bad one."""
+    """Each archive's first CSV member, with the columns of all; fails on a bad or missing one."""
     files = archives.files_named(read_folder(spark, path), "", ".zip")
-    ledger = F.get(archives.csv_members(), 0)
-    unreadable = F.raise_error(F.concat(F.lit("no readable CSV member in "), "path"))
-    header = F.coalesce(ledger["header"], unreadable)
-    newest = archives.with_members(read_folder(spark, _newest(files, path)), dialect)
-    headers = newest.select(F.array_distinct(F.transform(header, archives.header_name))).first()[0]
-    names = _column_names(headers)
-    positions = archives.positions_by_name(header, [[name] for name in headers])
-    records = archives.read_records(
-        archives.with_members(files, dialect).withColumn("_file", F.col("path")),
-        F.array(archives.pick(ledger, positions)),
-        ["_file"],
-        names,
-        dialect,
+    files = files.withColumnRenamed("path", "_file")
+    blocks = materialised(archives.unpacked(files, ["_file", "received_at"], first_csv, dialect))
+    layouts = (
+        archives.members(blocks)
+        .groupBy("header", archives.header_fields().alias("fields"))
+        .agg(F.max("received_at").alias("newest"), F.min("_file").alias("example"))
+        .orderBy(F.desc("newest"), "example")
+        .take(MAX_LAYOUTS + 1)
     )
+    if not 0 < len(layouts) <= MAX_LAYOUTS:
+        raise MissingInputError(f"{path} must match archives with 1 to {MAX_LAYOUTS} headers")
+    if unreadable := [layout.example for layout in layouts if layout.header is None]:
+        raise MissingInputError(f"no readable CSV member in {unreadable[0]}")
+    names, places = _united([_column_names(layout.fields) for layout in layouts])
+    by_header = F.map_from_arrays(F.lit([layout.header for layout in layouts]), F.lit(places))
+    records = archives.read_records(blocks, by_header[F.col("header")], ["_file"], names)
     values = [or_null(name).alias(name) for name in names]
     placed = records.select(*values, "_file", F.col("record_no").alias("_serial"))
     return _with_row_id(placed.where("_serial IS NOT NULL"), ["_file"])
 
 
+def _united(layouts: Sequence[Sequence[str]]) -> tuple[list[str], list[list[int]]]:
+    """The columns of all layouts, and per layout each column's position from 1, or else 0.
+
+    A new name joins an earlier layout's column if it is a synonym and the layout lacks that column.
+    """
+    names, placed = [], []
+    for layout in layouts:
+        positions = {}
+        for position, name in enumerate(layout, 1):
+            if name not in names:
+                vacant = (other for other in names if other not in (*layout, *positions))
+                name = next((other for other in vacant if are_synonyms(name, other)), name)
+            positions[name] = position
+        names += [name for name in positions if name not in names]
+        placed.append(positions)
+    return names, [[positions.get(name, 0) for name in names] for positions in placed]
+
+
 def _column_names(headers: Sequence[str]) -> list[str]:
     """Plain names for the headers; an empty or repeated one gains its position."""
     names = []

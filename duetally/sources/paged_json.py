@@ -17,6 +17,13 @@ from duetally.operators.joins import lookup
 
 ITEM = "map<string, string>"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Spark reads a fraction through a double, which loses digits and trailing zeros. Numbers are
+# therefore put in quotes first, behind a code point that Unicode keeps out of interchange.
+_NUMBER_MARK = chr(0xFDD0)
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+
 
 def _value_at(document: Column, path: Sequence[str], kind: str) -> Column:
     """The value at a path of field names if it has the given type, else null.
@@ -25,10 +32,21 @@ def _value_at(document: Column, path: Sequence[str], kind: str) -> Column:
     charset and so garbles on executors without a UTF-8 locale.
     """
     schema = "".join(f"struct<`{name}`: " for name in path) + kind + ">" * len(path)
-    parsed = F.from_json(document, schema, {"allowSingleQuotes": "false"})
+    parsed = F.from_json(document, schema, _STRICT)
     return reduce(getitem, path, parsed)
 
 
+def _is_json(body: Column) -> Column:
+    """Whether the text is exactly one JSON value.
+
+    Spark's parser stops after the first value. So the text must make up a list of two with its own
+    digest, which it cannot have forged.
+    """
+    seal = F.md5(body)
+    listed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+    return F.get(F.from_json(listed, "array<string>", _STRICT), 1) == seal
+
+
 def answered_pages(responses: DataFrame, item_path: str = "data.items") -> DataFrame:
     """Each page's first successful answer, with `items`: its items, or null if it is not JSON.
 
@@ -40,15 +58,16 @@ def answered_pages(responses: DataFrame, item_path: str = "data.items") -> DataF
         ["pull_id", "page_no"],
         ["response_id"],
     )
-    # Spark's parser stops after the first value. Inside an envelope, trailing text is an error.
-    envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"end":0}'))
+    exact = F.regexp_replace("body", _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    wrapped = F.when(_is_json(F.col("body")), F.concat(F.lit('{"body":'), exact, F.lit("}")))
+    pages, envelope = pages.withColumn("envelope", wrapped), F.col("envelope")
     path = ["body", *filter(None, item_path.split("."))]
     lone_item = F.to_json(_value_at(envelope, path, ITEM))
     items = F.coalesce(
         _value_at(envelope, path, "array<string>"), F.array_compact(F.array(lone_item))
     )
-    is_json = _value_at(envelope, ["end"], "int").isNotNull()
-    return pages.select("pull_id", "page_no", "page_size", F.when(is_json, items).alias("items"))
+    readable = F.when(envelope.isNotNull(), items)
+    return pages.select("pull_id", "page_no", "page_size", readable.alias("items"))
 
 
 def pull_outcomes(responses: DataFrame, pages: DataFrame) -> DataFrame:
@@ -87,12 +106,13 @@ def pulled_items(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def text_field(name: str) -> Column:
-    """An item's field as text; null if it is missing or null."""
-    return F.try_element_at("item", F.lit(name))
+    """An item's field as text, a number exactly as it was written; null if missing or null."""
+    marked_numbers = f'\\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"'
+    return F.regexp_replace(F.try_element_at("item", F.lit(name)), marked_numbers, "$1")
 
 
 def amount_field(name: str) -> Column:
     """An item's field as an amount, whether the API sent a number or formatted text."""
     text = text_field(name)
-    has_exponent = text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]+\z")
-    return F.when(has_exponent, text.try_cast(MONEY)).otherwise(parse_amount(text))
+    is_number = F.try_element_at("item", F.lit(name)).startswith(_NUMBER_MARK)
+    return F.when(is_number, text.try_cast(MONEY)).otherwise(parse_amount(text))

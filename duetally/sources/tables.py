@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duetally.errors import MissingInputError
 from duetally.filesystem import FileSystem
-from duetally.operators.columns import plain_name, renamed, require_columns
+from duetally.operators.columns import COLUMN_SYNONYMS, plain_name, renamed, require_columns
 from duetally.sources.files import read_ledger_files
 
 
@@ -16,7 +16,8 @@ class TableSchema:
     """A table's columns with their types.
 
     A required column must be delivered. Any other is added as null if it is not, except the
-    optional ones, whose absence is itself something that jobs act on.
+    optional ones, whose absence is itself something that jobs act on: a filter that needs one
+    fails, where a null would silently have decided every row.
     """
 
     columns: dict[str, str]
@@ -36,13 +37,18 @@ def _schema(columns: str, required: str, optional: str = "") -> TableSchema:
     return TableSchema(kinds, tuple(required.split()), tuple(optional.split()))
 
 
+_ATTACHMENTS = _schema(
+    "attachment_id:bigint received_at:timestamp_ntz sender subject file_name content:binary",
+    required="attachment_id received_at sender file_name content",
+)
+
 SCHEMAS = {
     "agency_titles": _schema(
         "movimentacoes_id:bigint cod_credor:int cod_campanha:int cod_status:int origem campanha"
         " credor cnpj_credor cpfcnpj_cliente nome_razao_social numero_contrato empreendimento"
         " data_cadastro parcela vencimento valor status_titulo tipo_parcela dt_baixa recebido",
         required="movimentacoes_id cod_credor cod_campanha cod_status origem",
-        optional="cpfcnpj_cliente numero_contrato parcela vencimento valor status_titulo",
+        optional="campanha cpfcnpj_cliente numero_contrato parcela vencimento valor status_titulo",
     ),
     "builder_ledger": _schema(
         "row_id:bigint numero_contrato parcela cpfcnpj_cliente nome_razao_social vencimento valor"
@@ -50,7 +56,7 @@ SCHEMAS = {
         " cnpj_credor empreendimento tel_residencial tel_comercial tel_celular email tipo_fluxo"
         " is_judicial",
         required="row_id numero_contrato parcela cpfcnpj_cliente vencimento valor status_titulo",
-        optional="tipo_fluxo is_judicial",
+        optional="tipo_parcela tipo_fluxo is_judicial",
     ),
     "builder_drops": _schema(
         "row_id:bigint received_at:timestamp_ntz filial data_base:date numero_contrato parcela"
@@ -62,6 +68,7 @@ SCHEMAS = {
         " vencimento valor_original valor_atualizado tipo_pagto dsc_sit_venda nome_empreendimento"
         " cnpj_empreendimento cnpj_credor observacao_parcela id_negociador telefone email",
         required="row_id num_venda id_parcela cpf vencimento valor_original",
+        optional="tipo_pagto dsc_sit_venda",
     ),
     "realty_payments": _schema(
         "num_venda id_parcela honorario_baixado data_recebimento valor_recebido"
@@ -92,19 +99,8 @@ SCHEMAS = {
         required="grupo_empresarial numero_cnj cpf_cnpj",
     ),
     "blocked_docs": _schema("arquivo documento consta_credor consta_agencia", required="documento"),
-    "mail_files": _schema(
-        "attachment_id:bigint received_at:timestamp_ntz sender subject file_name content:binary",
-        required="attachment_id received_at sender file_name content",
-    ),
-}
-
-# Other names under which creditors deliver a column.
-COLUMN_SYNONYMS = {
-    "cpfcnpj_cliente": ("cpf_cnpj", "cpfcnpj"),
-    "status_titulo": ("status",),
-    "tipo_parcela": ("tipo",),
-    "empreendimento": ("coligada",),
-    "documento": ("cpfcnpj_cliente", "cpf_cnpj", "cpfcnpj", "cpf", "cnpj"),
+    "mail_files": _ATTACHMENTS,
+    "notary_mail": _ATTACHMENTS,
 }
 
 
@@ -128,14 +124,17 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns(changes) if changes else rows
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the file or folder <name>.parquet, or else <name>.csv or <name>.zip, as delivered."""
+def read_table(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame:
+    """Read the file or folder <name>.parquet, or else <name>.csv or <name>.zip, as delivered.
+
+    Set multiline to False if no CSV field holds a line break; Spark then splits large files.
+    """
     files, stem = FileSystem(spark, folder), f"{folder}/{name}"
     if files.exists(f"{stem}.parquet"):
         return spark.read.parquet(f"{stem}.parquet")
     for path in (f"{stem}.csv", f"{stem}.zip"):
         if files.exists(path):
-            return read_ledger_files(spark, path)
+            return read_ledger_files(spark, path, multiline=multiline)
     raise MissingInputError(f"there is no table {name} in {folder}")
 
 

@@ -15,10 +15,11 @@ from duetally.operators.joins import lookup
 _QUOTED = '(?:[^"]++|"")*+'
 
 
-def split_delimited(line: Column) -> Column:
-    """The fields of a ';'-separated line with double-quote quoting and inner quotes doubled.
+def split_delimited(line: Column, separator: Column | str = ";") -> Column:
+    """The fields of a record with double-quote quoting and inner quotes doubled.
 
-    Unlike from_csv this keeps surplus fields, so the caller can count them.
+    The separator is one character other than a letter or digit. Unlike from_csv this keeps surplus
+    fields, so the caller can count them.
     """
 
     def unquoted(field: Column) -> Column:
@@ -27,8 +28,16 @@ def split_delimited(line: Column) -> Column:
         opened = F.concat(inside, F.regexp_extract(field, parts, 2))
         return F.when(field.startswith('"'), opened).otherwise(field)
 
-    raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(f';((?:"{_QUOTED})?[^;]*+)'), 1)
-    return F.when(line.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(line, ";"))
+    between = F.concat(F.lit("\\"), F.lit(separator))
+    next_field = F.concat(between, F.lit(f'((?:"{_QUOTED})?[^'), between, F.lit("]*+)"))
+    raw = F.regexp_extract_all(F.concat(F.lit(separator), line), next_field, 1)
+    return F.when(line.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(line, between))
+
+
+def field_edges(header: Column, names: Sequence[str]) -> Column:
+    """Where each field starts and the last ends, if the header has all the names and no ';'."""
+    edges = F.array(*[F.instr(header, name) for name in names], F.length(header) + 1)
+    return F.when(~header.contains(";") & ~F.array_contains(edges, 0), edges)
 
 
 def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -36,17 +45,13 @@ def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Line 1 is a header if it holds the first name. A header with all the names and no ';' makes
     its file fixed-width, each field starting where its name does; other files are ';'-separated.
+    Lines that bring the field_edges of their file as `edges` need no join with its header.
     """
-    line = F.col("line_text")
-    is_header = (F.col("line_no") == 1) & line.contains(names[0])
-    edges = F.array(*[F.instr(line, name) for name in names], F.length(line) + 1)
-    widths = (
-        lines.where(is_header & ~line.contains(";"))
-        .select("file_id", edges.alias("_edges"))
-        .where(~F.array_contains("_edges", 0))
-        .distinct()
-    )
-    starts, ends = F.slice("_edges", 1, len(names)), F.slice("_edges", 2, len(names))
+    line, is_first = F.col("line_text"), F.col("line_no") == 1
+    if "edges" not in lines.columns:
+        headers = lines.where(is_first).select("file_id", field_edges(line, names).alias("edges"))
+        lines = lookup(lines, headers.dropna().distinct(), "file_id")
+    starts, ends = F.slice("edges", 1, len(names)), F.slice("edges", 2, len(names))
     fixed = F.zip_with(starts, ends, lambda start, end: F.substring(line, start, end - start))
-    body = lookup(lines.where(~is_header & ~is_blank(line)), widths, "file_id")
-    return body.withColumn("fields", F.coalesce(fixed, split_delimited(line))).drop("_edges")
+    body = lines.where(~(is_first & line.contains(names[0])) & ~is_blank(line))
+    return body.withColumn("fields", F.coalesce(fixed, split_delimited(line))).drop("edges")

@@ -1,24 +1,36 @@
 """The one step that Spark has no function for: opening ZIP archives and CSV bytes in a task.
 
-Members are inflated as streams, so memory does not grow with a member's size. This module uses
-only the standard library and Arrow and is sent to executors by value.
+Only the chosen members are inflated. They leave as blocks of whole records, whose fields Spark
+splits afterwards, in other tasks. This module uses only the standard library and Arrow and is sent
+to executors by value.
 """
 
-import csv
+import codecs
 import io
 import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import islice
-from typing import IO
+from itertools import chain
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 
-RECORDS_PER_BATCH = 10_000
+BLOCK_CHARS = 1 << 20
+
+# No record may leave before its whole member is known to be sound. Members up to this size wait in
+# memory meanwhile; larger ones are streamed twice, so that memory does not grow with a member.
+BUFFERED_BYTES = 128 << 20
+
+BROKEN, NO_MEMBER, UNDECODABLE = "broken_archive", "no_data_member", "member_not_utf8"
+
+# The separators that a header is searched for when none is given, most likely first.
+USUAL_SEPARATORS = ";\t,"
+
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -29,106 +41,162 @@ _DAMAGE = (
     ValueError,
 )
 
-# The csv module ends a record at a lone carriage return. A surrogate, which no decoded text can
-# hold, stands in for it while a line is split.
-_LONE_RETURN = re.compile("\r(?!\n)")
-_STAND_IN = chr(0xD800)
+# Takes the names of an archive's members in stored order and returns the positions to read.
+Chooser = Callable[[list[str]], list[int]]
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How delivered CSV files are written, and the password of their archives if there is one."""
+    """How delivered CSV files are written, and the password of their archives if there is one.
+
+    Without a separator, each file's header tells. A file whose header has all of fixed_width_names
+    and no separator has no quoting either, so each of its lines is a record.
+    """
 
-    separator: str = ";"
+    separator: str | None = ";"
     encoding: str = "utf-8-sig"
     password: str | None = field(default=None, repr=False)
+    fixed_width_names: Sequence[str] = ()
+
+    def __post_init__(self):
+        if self.separator is not None and not re.fullmatch(r'[^\w"\r\n]', self.separator):
+            raise ValueError(f"{self.separator!r} cannot separate fields")
+        try:
+            codecs.lookup(self.encoding)
+        except LookupError as error:
+            raise ValueError(error) from error
+
+
+class Block(NamedTuple):
+    """Consecutive records of a member, the first of which has this number; the header's is 0."""
+
+    member: str | None
+    problem: str | None = None
+    separator: str | None = None
+    header: str | None = None
+    first_no: int = 0
+    records: Sequence[str] = ()
+
+
+BLOCK_SCHEMA = pa.schema(
+    zip(Block._fields, [*[pa.string()] * 4, pa.int32(), pa.list_(pa.string())], strict=True)
+)
+
+
+def every_csv(names: list[str]) -> list[int]:
+    """Choose all members that are named like a CSV file."""
+    return [number for number, name in enumerate(names) if name.lower().endswith(".csv")]
+
+
+def first_csv(names: list[str]) -> list[int]:
+    """Choose the first member that is named like a CSV file."""
+    return every_csv(names)[:1]
+
 
+def best_text(names: list[str], keyword: str) -> list[int]:
+    """Choose one member: .txt before .csv, then one with the keyword, then by name."""
+    ranked = sorted(
+        (name.endswith(".csv"), keyword not in name, name, number)
+        for number, name in enumerate(map(str.lower, names))
+        if name.endswith((".txt", ".csv"))
+    )
+    return [number for *_, number in ranked[:1]]
 
-def list_members(content: bytes | None, zipped: bool, dialect: Dialect) -> list[dict] | None:
-    """Each member's number, name and header; None for no content or a damaged archive.
 
-    A plain file is its own single member. The header is None if the member does not decode.
+def block_batches(
+    files: Iterator[pa.RecordBatch], choose: Chooser, dialect: Dialect, with_records: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace the `content` and `zipped` of files by their blocks, in batches of bounded size."""
+    for batch in files:
+        carried = batch.drop_columns(["content", "zipped"])
+        waiting, size = [], 0
+        for index, (content, zipped) in enumerate(zip(batch["content"], batch["zipped"])):
+            for block in blocks_of(content.as_py(), zipped.as_py(), choose, dialect):
+                if with_records or not block.first_no:
+                    waiting.append((index, block if with_records else block._replace(records=())))
+                size += sum(map(len, block.records))
+                if waiting and size >= BLOCK_CHARS:
+                    yield _as_batch(carried, waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield _as_batch(carried, waiting)
+
+
+def _as_batch(carried: pa.RecordBatch, waiting: list[tuple[int, Block]]) -> pa.RecordBatch:
+    indices, blocks = zip(*waiting)
+    batch = carried.take(pa.array(indices))
+    for column, values in zip(BLOCK_SCHEMA, zip(*blocks)):
+        batch = batch.append_column(column, pa.array(values, column.type))
+    return batch
+
+
+def blocks_of(
+    content: bytes | None, zipped: bool, choose: Chooser, dialect: Dialect
+) -> Iterable[Block]:
+    """At least one block per chosen member, or else a single one that names the file's problem.
+
+    A file that is no archive is its own member, without a name.
     """
     if content is None:
-        return None
+        return [Block(None, BROKEN)]
     try:
-        members = enumerate(_members(content, zipped, dialect))
-        return [
-            {"member_no": number, "member": name, "header": _checked_header(open_text, dialect)}
-            for number, (name, open_text) in members
-        ]
+        members = _members(content, zipped, choose, dialect)
+        buffered = sum(size for *_, size in members) <= BUFFERED_BYTES
+        checked = [_checked(name, opener, dialect, buffered) for name, opener, _ in members]
     except _DAMAGE:
-        return None
+        return [Block(None, BROKEN)]
+    return chain(*checked) if checked else [Block(None, NO_MEMBER)]
 
 
-def record_batches(files: Iterator[pa.RecordBatch], dialect: Dialect) -> Iterator[pa.RecordBatch]:
-    """Expand files into the picked fields of their picked members' records, in bounded batches."""
-    for batch in files:
-        carried = batch.drop_columns(["content", "zipped", "picks"])
-        records = _picked_records(batch, dialect)
-        while chunk := list(islice(records, RECORDS_PER_BATCH)):
-            indices, members, numbers, fields = zip(*chunk)
-            yield (
-                carried.take(pa.array(indices))
-                .append_column("member", pa.array(members, pa.string()))
-                .append_column("record_no", pa.array(numbers, pa.int32()))
-                .append_column("fields", pa.array(fields, pa.list_(pa.string())))
-            )
-
-
-def _picked_records(batch: pa.RecordBatch, dialect: Dialect) -> Iterator[tuple]:
-    for index, picks in enumerate(batch["picks"].to_pylist()):
-        yield index, None, None, None
-        if not picks:
-            continue
-        members = _members(batch["content"][index].as_py(), batch["zipped"][index].as_py(), dialect)
-        for pick in picks:
-            name, open_text = members[pick["member_no"]]
-            with open_text() as text:
-                picked = _picked_fields(text, pick["positions"], dialect)
-                for number, fields in enumerate(picked, 1):
-                    yield index, name, number, fields
-
-
-def _picked_fields(text: IO[str], positions: list[int] | None, dialect: Dialect) -> Iterator[list]:
-    if positions is None:
-        return ([line.removesuffix("\n").removesuffix("\r")] for line in text)
-    records = islice(_records(text, dialect), 1, None)
-    return ([row[at - 1] if 0 < at <= len(row) else None for at in positions] for row in records)
-
-
-def _members(content: bytes, zipped: bool, dialect: Dialect) -> list[tuple[str | None, Callable]]:
-    decode = partial(io.TextIOWrapper, encoding=dialect.encoding, newline="\n")
+def _members(content: bytes, zipped: bool, choose: Chooser, dialect: Dialect) -> list[tuple]:
+    """The name, opener and size of each chosen member, from the archive's directory alone."""
     if not zipped:
-        return [(None, lambda: decode(io.BytesIO(content)))]
+        return [(None, partial(io.BytesIO, content), len(content))]
     archive = zipfile.ZipFile(io.BytesIO(content))
     archive.setpassword(dialect.password.encode() if dialect.password else None)
-    return [(m.filename, lambda m=m: decode(archive.open(m))) for m in archive.infolist()]
+    chosen = [archive.infolist()[number] for number in choose(archive.namelist())]
+    return [(entry.filename, partial(archive.open, entry), entry.file_size) for entry in chosen]
 
 
-def _checked_header(open_text: Callable[[], IO[str]], dialect: Dialect) -> list[str] | None:
-    """Read the member to its end, so that a bad byte or checksum shows before any row is used."""
+def _checked(
+    name: str | None, opener: Callable[[], IO[bytes]], dialect: Dialect, buffered: bool
+) -> Iterable[Block]:
+    """A member's blocks, once a bad byte or checksum can no longer turn up."""
     try:
-        with open_text() as text:
-            header = next(_records(text, dialect), [])
-            while text.read(1 << 20):
-                continue
+        blocks = deque(_blocks(name, opener, dialect), maxlen=None if buffered else 0)
     except UnicodeError:
-        return None
-    return header
-
-
-def _records(text: IO[str], dialect: Dialect) -> Iterator[list[str]]:
-    csv.field_size_limit(2**31 - 1)
-    replaced = 0
-
-    def lines() -> Iterator[str]:
-        nonlocal replaced
-        for line in text:
-            line, count = _LONE_RETURN.subn(_STAND_IN, line)
-            replaced += count
-            yield line
-
-    for record in filter(None, csv.reader(lines(), delimiter=dialect.separator)):
-        yield [value.replace(_STAND_IN, "\r") for value in record] if replaced else record
-        replaced = 0
+        return [Block(name, UNDECODABLE)]
+    return blocks or _blocks(name, opener, dialect)
+
+
+def _blocks(name: str | None, opener: Callable[[], IO[bytes]], dialect: Dialect) -> Iterator[Block]:
+    with io.TextIOWrapper(opener(), dialect.encoding, newline="\n") as text:
+        unfinished = next((line for line in text if line not in ("\n", "\r\n")), "")
+        separator, pattern = _record_pattern(unfinished, dialect)
+        header, number = "", 0
+        while True:
+            wanted = max(BLOCK_CHARS, len(unfinished))
+            more = text.read(wanted)
+            is_last = len(more) < wanted
+            records = list(filter(None, pattern.findall(unfinished + more + text.readline())))
+            # Only a record whose quote is still open can end in a line break.
+            is_open = not is_last and records and records[-1].endswith("\n")
+            unfinished = records.pop() if is_open else ""
+            if records or is_last and not number:
+                header = header or "".join(records[:1])
+                yield Block(name, None, separator, header, number, records)
+                number += len(records)
+            if is_last:
+                return
+
+
+def _record_pattern(first_line: str, dialect: Dialect) -> tuple[str, re.Pattern]:
+    """A file's separator, and a pattern whose one group is a record without its line ending."""
+    unquoted = re.sub('"[^"]*"?', "", first_line)
+    separator = dialect.separator or next((s for s in USUAL_SEPARATORS if s in unquoted), ";")
+    names = dialect.fixed_width_names
+    if names and separator not in first_line and all(name in first_line for name in names):
+        return separator, re.compile(r"((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n|\Z)")
+    between = re.escape(separator)
+    value = rf'(?:"(?:[^"]++|"")*+)?+(?:[^{between}\r\n]++|\r(?!\n))*+'
+    return separator, re.compile(rf'([^"\r\n]*+|{value}(?:{between}{value})*+)(?:\r?\n|\Z)')

@@ -31,18 +31,24 @@ def treat_lines(lines: DataFrame) -> DataFrame:
     return retyped(judged, vencimento=parse_date, valor=parse_amount)
 
 
+def _landed_lines(feed: Feed) -> FirstSightings:
+    folder = f"{feed.folder}/landed"
+    return FirstSightings(feed.run.spark, folder, feed.rows.schema, "received_at", ["row_id"])
+
+
 def stream_drop_treat(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Treat lines as they land into a valid and a rejected table, and return the two together."""
     feed = Feed(spark, data_dir, "builder_drops", "drop_treat", **options)
-    landed = FirstSightings(spark, f"{feed.folder}/landed", feed.rows.schema, "received_at")
+    landed = _landed_lines(feed)
     schema = treat_lines(feed.rows).schema
     valid = AppendTable(spark, f"{feed.folder}/valid", schema)
     rejects = AppendTable(spark, f"{feed.folder}/rejected", schema)
 
     def handle(batch_id: int, lines: DataFrame) -> None:
-        treated = treat_lines(landed.admit(batch_id, lines))
-        valid.append(batch_id, accepted(treated))
-        rejects.append(batch_id, rejected(treated))
+        with landed.admitted(batch_id, lines) as fresh:
+            treated = treat_lines(fresh)
+            valid.append(batch_id, accepted(treated))
+            rejects.append(batch_id, rejected(treated))
 
     feed.drain(feed.rows, handle)
     lines = valid.read().unionByName(rejects.read())
@@ -63,12 +69,13 @@ def stream_new_titles(spark: SparkSession, data_dir: str, **options) -> DataFram
         trimmed("cpfcnpj_cliente").alias("cpfcnpj_cliente"),
         parse_amount("valor").alias("valor"),
     )
-    landed = FirstSightings(spark, f"{feed.folder}/landed", offered.schema, "received_at")
+    landed = _landed_lines(feed)
     new_titles = AppendTable(spark, f"{feed.folder}/titles", offered.schema)
     held = builder.held_titles(feed.run).select("chave").persist()
 
     def handle(batch_id: int, titles: DataFrame) -> None:
-        new_titles.append(batch_id, minus(landed.admit(batch_id, titles), held, unique=True))
+        with landed.admitted(batch_id, titles) as fresh:
+            new_titles.append(batch_id, minus(fresh, held, unique=True))
 
     try:
         feed.drain(offered, handle)

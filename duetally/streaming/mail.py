@@ -14,11 +14,12 @@ from duetally.streaming.feeds import Feed
 from duetally.streaming.tables import AppendTable
 
 
-def _sorted_out(judged: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
+def _sorted_out(files: DataFrame, judged: DataFrame) -> dict[str, DataFrame]:
     """What a batch adds to each of the job's tables. Refused files keep their bytes."""
+    records = treat_lines(mailbox.ledger_records(judged))
     return {
-        "deliveries": judged.select(*mailbox.REFUSAL_COLUMNS),
-        "refused": judged.where("verdict != 'ok'").select(*mailbox.REFUSAL_COLUMNS, "content"),
+        "deliveries": mailbox.verdicts(judged),
+        "refused": mailbox.refused_files(judged, files),
         "valid": accepted(records),
         "rejected": rejected(records),
     }
@@ -32,20 +33,19 @@ def stream_mail_ingest(
     A faulty file is set aside with its verdict and never stops the stream.
     """
     feed = Feed(spark, data_dir, "mail_files", "mail_ingest", **options)
-    deliveries = mailbox.judge_deliveries(feed.rows, min_bytes)
-    shapes = _sorted_out(deliveries, treat_lines(mailbox.ledger_records(deliveries)))
+    no_files = spark.createDataFrame([], feed.rows.schema)
+    shapes = _sorted_out(no_files, mailbox.judge_deliveries(no_files))
     tables = {n: AppendTable(spark, f"{feed.folder}/{n}", shapes[n].schema) for n in shapes}
 
-    def handle(batch_id: int, judged: DataFrame) -> None:
-        records = treat_lines(mailbox.ledger_records(judged.persist())).persist()
+    def handle(batch_id: int, files: DataFrame) -> None:
+        judged = mailbox.judge_deliveries(files, min_bytes).persist()
         try:
-            additions = _sorted_out(judged, records).items()
+            additions = _sorted_out(files, judged).items()
             concurrently(spark, [partial(tables[n].append, batch_id, new) for n, new in additions])
         finally:
-            records.unpersist()
             judged.unpersist()
 
-    feed.drain(deliveries, handle)
+    feed.drain(mailbox.mailed_ledgers(feed.rows), handle)
     records = tables["valid"].read().unionByName(tables["rejected"].read())
     is_valid = F.isnull("motivo")
     counts = records.groupBy("attachment_id").agg(

@@ -49,7 +49,8 @@ def stream_payment_matches(spark: SparkSession, data_dir: str, **options) -> Dat
     totals = MergedTable(spark, f"{feed.folder}/totals", schema, add_up)
 
     def handle(batch_id: int, feed_rows: DataFrame) -> None:
-        totals.upsert(batch_id, matched_totals(landed.admit(batch_id, feed_rows), open_titles))
+        with landed.admitted(batch_id, feed_rows) as fresh:
+            totals.upsert(batch_id, matched_totals(fresh, open_titles))
 
     try:
         feed.drain(feed.rows, handle)

@@ -5,78 +5,78 @@ its version there and writes nothing. What has been seen lives in these tables r
 state store: the feeds have no bound on lateness, so no watermark could ever evict such state.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duetally.filesystem import FileSystem
+from duetally.functions.logic import all_of
 from duetally.sinks.versions import Version, VersionedFolder
 
 
-class _BatchVersions:
-    """A stream is its tables' only writer, so their manifests are read once, at its start."""
+class AppendTable:
+    """A table that every batch adds rows to.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    A batch writes its rows as a piece. To keep pieces few, every fan_in-th batch folds in the ones
+    before it, every fan_in-th of these the larger pieces, and so on. The folders and manifests that
+    anyone has to open therefore grow with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, fan_in: int = 8):
         self._spark = spark
         self._schema = schema
+        self._fan_in = max(fan_in, 2)
         self._folder = VersionedFolder(spark, root)
-        self._committed = {number: self._folder.get(number) for number in self._folder.numbers()}
-
-    def _commit(self, batch_id: int, rows: DataFrame, **facts) -> None:
-        version = self._folder.begin(batch_id)
-        rows.write.parquet(version.folder)
-        self._folder.commit(version, **facts)
-        self._committed[batch_id] = Version(batch_id, version.folder, facts)
-
-    def _rows_of(self, versions: Iterable[Version]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*[v.folder for v in versions])
-
-
-class AppendTable(_BatchVersions):
-    """A table that every batch adds rows to."""
+        self._last = max(self._folder.numbers(), default=-1)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch's rows, unless that batch was added before."""
-        if batch_id not in self._committed:
-            self._commit(batch_id, rows)
+        """Add a batch's rows, unless that batch was added before. Ids ascend from 0."""
+        if batch_id <= self._last:
+            return
+        span = 1
+        while (batch_id + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        folded_in = [piece for piece in self._pieces(self._last) if piece.number > batch_id - span]
+        if folded_in:
+            rows = self._rows_of(folded_in).unionByName(rows)
+        version = self._folder.begin(batch_id)
+        facts = self._write(rows, version.folder)
+        since = folded_in[-1].facts["since"] if folded_in else self._last + 1
+        self._folder.commit(version, since=since, **facts)
+        self._last = batch_id
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        return self._rows_of(self._committed.values())
-
+        return self._rows_of(self._pieces(self._last))
 
-class FirstSightings(_BatchVersions):
-    """The distinct rows of a feed that may deliver the same row again at any later time.
+    def _write(self, rows: DataFrame, folder: str) -> dict:
+        """Write a piece, and return what its manifest should note."""
+        rows.write.parquet(folder)
+        return {}
 
-    A repeat carries its original's timestamp. Each version notes the span of its timestamps, and a
-    batch is compared only with the versions whose span meets its own, not with the whole history.
-    """
+    def _pieces(self, last: int) -> list[Version]:
+        """The pieces that made up the table after a batch, newest first."""
+        pieces = []
+        while last >= 0:
+            pieces.append(self._folder.get(last))
+            last = pieces[-1].facts["since"] - 1
+        return pieces
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, timestamp: str):
-        super().__init__(spark, root, schema)
-        self._timestamp = timestamp
+    def _rows_of(self, pieces: Sequence[Version]) -> DataFrame:
+        return self._rows_in([piece.folder for piece in pieces])
 
-    def admit(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store and return the batch's distinct rows that no earlier batch had."""
-        if batch_id not in self._committed:
-            epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-            moment = F.timestamp_diff("SECOND", epoch, F.coalesce(self._timestamp, epoch))
-            first, last = rows.agg(F.min(moment), F.max(moment)).fillna(0).first()
-            earlier = self._committed.values()
-            near = [v for v in earlier if v.facts["first"] <= last and first <= v.facts["last"]]
-            fresh = rows.distinct().subtract(self._rows_of(near)) if near else rows.distinct()
-            self._commit(batch_id, fresh, first=first, last=last)
-        return self._rows_of([self._committed[batch_id]])
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
 
-class MergedTable(_BatchVersions):
+class MergedTable(AppendTable):
     """A table with one row per key, which batches insert into and update.
 
     `merge` reduces rows to one per key and must not depend on their order or grouping. A batch
-    then writes only its own merged rows, and a reader merges what the batches wrote. To keep those
-    pieces few, every fan_in-th batch folds in the ones before it, every fan_in-th of these the
-    larger pieces, and so on, so that no batch has to rewrite the whole table as a matter of course.
+    then writes only its own merged rows, and a reader merges the pieces.
     """
 
     def __init__(
@@ -87,32 +87,68 @@ class MergedTable(_BatchVersions):
         merge: Callable[[DataFrame], DataFrame],
         fan_in: int = 8,
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, fan_in)
         self._merge = merge
-        self._fan_in = max(fan_in, 2)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge a batch's rows into the table, unless that batch was merged before."""
-        if batch_id in self._committed:
-            return
-        span = 1
-        while (batch_id + 1) % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        since = batch_id + 1 - span
-        if folded_in := [piece for piece in self._pieces() if piece.number >= since]:
-            rows = self._rows_of(folded_in).unionByName(rows)
-            since = folded_in[-1].facts["since"]
-        self._commit(batch_id, self._merge(rows), since=since)
+        self.append(batch_id, rows)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        pieces = self._pieces()
+        pieces = self._pieces(self._last)
         return self._merge(self._rows_of(pieces)) if len(pieces) > 1 else self._rows_of(pieces)
 
-    def _pieces(self) -> list[Version]:
-        """The versions that no later one has folded in, newest first."""
-        pieces = []
-        for version in reversed(self._committed.values()):
-            if not pieces or version.number < pieces[-1].facts["since"]:
-                pieces.append(version)
-        return pieces
+    def _write(self, rows: DataFrame, folder: str) -> dict:
+        return super()._write(self._merge(rows), folder)
+
+
+class FirstSightings(AppendTable):
+    """Remembers the rows of a feed that may deliver the same row again at any later time.
+
+    Only the columns that identify a row are kept, by default all. A repeat carries its original's
+    timestamp, so they are filed by its day, and a batch reads just the days that it holds itself.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        timestamp: str,
+        identity: Sequence[str] | None = None,
+        fan_in: int = 8,
+    ):
+        self._identity = list(identity or schema.names)
+        self._day = F.coalesce(F.to_date(timestamp).cast("string"), F.lit("undated"))
+        kept = StructType([schema[name] for name in self._identity]).add("_day", "string")
+        super().__init__(spark, root, kept, fan_in)
+
+    @contextmanager
+    def admitted(self, batch_id: int, rows: DataFrame) -> Iterator[DataFrame]:
+        """Note the batch's distinct rows that no earlier one had, and cache them for a block."""
+        days = [row[0] for row in rows.select(self._day).distinct().collect()]
+        seen, fresh = self.seen_before(batch_id, days), rows.dropDuplicates(self._identity)
+        same = all_of(fresh[name].eqNullSafe(seen[name]) for name in self._identity)
+        fresh = fresh.join(seen, same, "left_anti").persist()
+        try:
+            self.append(batch_id, fresh.select(*self._identity, self._day.alias("_day")))
+            yield fresh
+        finally:
+            fresh.unpersist()
+
+    def seen_before(self, batch_id: int, days: Sequence[str]) -> DataFrame:
+        """What the batches before one have noted for some days, given as ISO dates."""
+        pieces = self._pieces(min(batch_id - 1, self._last))
+        folders = (
+            f"{piece.folder}/day={day}"
+            for piece in pieces
+            for day in set(days).intersection(piece.facts["days"])
+        )
+        return self._rows_in(list(folders))
+
+    def _write(self, rows: DataFrame, folder: str) -> dict:
+        by_day = rows.withColumn("day", F.col("_day")).hint("rebalance", "day")
+        by_day.write.parquet(folder, partitionBy="day")
+        names = FileSystem(self._spark, folder).names_in(folder)
+        return {"days": [name.removeprefix("day=") for name in names if name.startswith("day=")]}

@@ -47,7 +47,7 @@ HOT_KEYS = {
 def scrambled_copy(data_dir: str, folder: Path) -> str:
     """Write the copy and return its folder. Rows that were equal stay equal."""
     tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
-    for name in tables.keys() - {"mail_files", "realty_pages"}:
+    for name in tables.keys() - {"mail_files", "notary_mail", "realty_pages"}:
         tables[name] = [_scrambled(name, row) for row in tables[name]]
     return write_inputs(folder, **tables)
 

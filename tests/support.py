@@ -25,6 +25,7 @@ _NUMBERED = ("row_id", "movimentacoes_id", "pasta_id", "response_id", "attachmen
 _DEFAULTS = {
     "agency_titles": {"cod_credor": 1, "cod_campanha": 12, "cod_status": 0, "origem": "I"},
     "mail_files": {"sender": "branch@example.test", "received_at": datetime(2025, 10, 30)},
+    "notary_mail": {"sender": "desk@example.test", "received_at": datetime(2025, 10, 30)},
 }
 
 

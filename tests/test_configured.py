@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duetally.errors import SpecError, StageFailedError
-from duetally.plans.configured import REALTY_SPEC, Hooks, configured_run
+from duetally.plans.configured import REALTY_SPEC, Hooks, configured_rejects, configured_run
 from duetally.plans.specs import check_spec, read_spec
 from tests.support import (
     csv_rows,
@@ -22,6 +22,9 @@ from tests.support import (
     write_inputs,
 )
 
+AGE = {"type": "age", "column": "vencimento"}
+AMOUNT = {"type": "amount_range", "column": "valor", "high": 9.5}
+
 
 def changed(path: str, value) -> dict:
     """The default specification with one entry, given by a dotted path, set to a value."""
@@ -48,6 +51,19 @@ def changed(path: str, value) -> dict:
         ("creditor.validators.1.mode", "fuzzy", "match mode"),
         ("creditor.stages.0.enabled", "no", "enabled must be one of"),
         ("export.split_by", "absent", "split_by"),
+        ("export.constants", ["credor"], "constants must be a mapping"),
+        ("export.constants", {"valor": "x"}, "two columns"),
+        ("export.dates.data_carga", "dd/MM/YYYY", "no date format"),
+        ("creditor.stages.0.date_formats", ["yyyy'"], "no date format"),
+        ("agency.validators.0.pattern", "[", "no regular expression"),
+        ("agency.validators.0.reason", "a b", "plain word"),
+        ("agency.source", {"type": "database", "url": "jdbc:x"}, "either a table or a query"),
+        ("agency.validators.0", {"type": "custom", "condition": 5}, "text or a function"),
+        ("agency.validators.0", AGE | {"min_days": "ninety"}, "must be a whole number"),
+        ("agency.validators.0", AGE | {"min_days": True}, "must be a whole number"),
+        ("agency.validators.0", AGE | {"min_days": 9, "max_days": 1}, "no age"),
+        ("agency.validators.0", AMOUNT | {"low": "abc"}, "abc"),
+        ("agency.validators.0", AMOUNT | {"low": 10}, "no amount"),
     ],
 )
 def test_a_faulty_specification_is_refused_without_spark(path, value, complaint):
@@ -55,6 +71,52 @@ def test_a_faulty_specification_is_refused_without_spark(path, value, complaint)
         check_spec(changed(path, value))
 
 
+def test_patterns_in_javas_own_syntax_are_accepted():
+    for pattern in (r"(?U)\p{L}++\z", r"(?<n>a)\k<n>\Q[\E", r"[a-z&&[^x]]\h(?<=a|bc)(?iU:\\)"):
+        check_spec(changed("agency.validators.0.pattern", pattern))
+
+
+@pytest.mark.parametrize(
+    ("path", "value"),
+    [
+        ("agency.validators.0.pattern", r"\p{Nonsense}"),
+        ("agency.validators.0", {"type": "custom", "condition": "valor >"}),
+        ("export.dates.data_carga", "ddd"),
+    ],
+)
+def test_what_only_spark_can_compile_is_refused_before_any_source_is_opened(spark, path, value):
+    with pytest.raises(SpecError, match="Spark cannot use"):
+        configured_run(spark, "nowhere", changed(path, value))
+
+
+def test_every_dropped_row_is_delivered_with_its_rule(spark, tmp_path):
+    whole = {"cpf": "1", "num_venda": "100", "id_parcela": "01", "vencimento": "x"}
+    whole |= {"valor_atualizado": " 5,0", "observacao_parcela": "note"}
+    inputs = write_inputs(
+        tmp_path / "in",
+        realty_ledger=[
+            whole | {"cpf": " ", "vencimento": None, "tipo_pagto": "permuta"},
+            whole | {"tipo_pagto": "permuta"},
+            whole,
+            whole | {"num_venda": "1.00"},
+        ],
+        agency_titles=[{"cod_credor": 2, "parcela": key} for key in ("1-1", "100-02", " 100-02")],
+    )
+    rows = configured_rejects(spark, inputs, output_dir=tmp_path / "out")
+    assert tuples(rows) == [
+        ("agency", 1, "key_pattern", "", None, "1-1", None, None, None),
+        ("agency", 3, "duplicate", "", 2, "100-02", None, None, None),
+        ("creditor", 1, "required", "cpf,vencimento", None, "100-01", " ", None, " 5,0"),
+        ("creditor", 2, "kind", "", None, "100-01", "1", "x", " 5,0"),
+        ("creditor", 4, "duplicate", "", 3, "100-01", "1", "x", " 5,0"),
+    ]
+    published = tmp_path / "out/configured/realty"
+    written = spark.read.parquet(str(current(published) / "rejects/creditor"))
+    assert (written.columns[0], values(written, "observacao_parcela")) == ("motivo", ["note"] * 3)
+    counted = "rejected_required rejected_kind rejected_duplicate blank_cpf after_stages".split()
+    assert [metrics(published)[f"creditor_{name}"] for name in counted] == [1] * 5
+
+
 def test_a_new_creditor_needs_only_a_specification(spark, tmp_path):
     (tmp_path / "school.csv").write_text(
         "Aluno;Mês;Vencimento;CPF;Turno\n"
@@ -111,6 +173,13 @@ def test_a_new_creditor_needs_only_a_specification(spark, tmp_path):
     assert [r["chave"] for r in csv_rows(current(published) / "import/baixa")] == ["A9/01"]
     steps = ["before_filters", "after_1_age", "after_3_listed", "after_stages"]
     assert [metrics(published)[f"creditor_{step}"] for step in steps] == [6, 5, 4, 2]
+    rejects = configured_rejects(spark, "", spec, hooks, tables=tables)
+    assert tuples(rejects, "source_id", "motivo", "kept_id") == [
+        (2, "dedupe", 1),
+        (4, "age", None),
+        (5, "listed", None),
+        (6, "after_hook", None),
+    ]
 
 
 def test_the_remaining_kinds_of_rules_and_stages_run(spark, tiny):

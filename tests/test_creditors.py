@@ -4,9 +4,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from duetally.errors import MissingInputError, StageFailedError
 from duetally.plans import agency, builder, daily, notary, realty, screening, verification
+from duetally.plans.common import reference_day
 from duetally.plans.policy import BUILDER_FILTERS, Policy
 from duetally.plans.runs import Run
 from tests.support import (
@@ -189,6 +191,122 @@ def test_merging_the_same_outputs_again_changes_nothing(spark, builder_inputs, t
     assert len(manifests(tmp_path / daily.MIRROR_FOLDER)) == 3
 
 
+def test_a_second_days_merge_takes_in_new_titles_and_inserts_no_bare_return(spark, tmp_path):
+    def merged(day: int, keys: list[str], open_keys: list[str]):
+        ledger, titles = [sent(key, ANA) for key in open_keys], map(held, keys)
+        inputs = write_inputs(tmp_path / str(day), builder_ledger=ledger, agency_titles=titles)
+        options = {"output_dir": tmp_path / "out", "run_day": date(2025, 10, day)}
+        return tuples(daily.agency_ledger_merge(spark, inputs, **options).drop("valor_recebido"))
+
+    merged(30, ["1-1"], ["1-1", "3-3"])
+    assert merged(31, ["1-1", "2-2", "3-3", "7-7"], ["1-1", "2-2", "3-3"]) == [
+        ("1-1", 1, "inalterado", None, 10),
+        ("2-2", 2, "inalterado", None, 10),
+        ("3-3", None, "incluido", date(2025, 10, 30), 1000.5),
+        ("7-7", 4, "devolvido", date(2025, 10, 31), 10),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (builder.builder_full_run, "builder_ledger", "tipo_parcela"),
+        (builder.builder_returns, "builder_ledger", "tipo_parcela"),
+        (realty.realty_full_run, "realty_ledger", "dsc_sit_venda"),
+        (realty.realty_additions, "realty_ledger", "tipo_pagto"),
+        (notary.notary_additions, "agency_titles", "campanha"),
+    ],
+)
+def test_a_missing_deciding_column_fails_by_name(spark, tiny, tmp_path, job, table, column):
+    tables = {table: Run(spark, tiny).delivered(table).drop(column)}
+    with pytest.raises(StageFailedError, match=f"lacks required columns: {column}"):
+        job(spark, tiny, tables=tables, output_dir=tmp_path)
+    assert list(tmp_path.glob("*/returns/_commits/*.json")) == []
+
+
+def test_a_column_is_not_needed_once_its_filter_is_off(spark, builder_inputs):
+    ledger = Run(spark, builder_inputs).delivered("builder_ledger").drop("tipo_parcela")
+    options = {"tables": {"builder_ledger": ledger}, "policy": Policy(builder_filters_off=["kind"])}
+    rows = builder.builder_additions(spark, builder_inputs, **options)
+    assert tuples(rows, "parcela", "tipo_parcela") == [("1-1", None), ("1-2", None)]
+
+
+@pytest.mark.parametrize(
+    ("stated", "policy", "day"),
+    [
+        ([(" ", "1/2/2025"), ("3/4/2025", None)], Policy(), date(2025, 4, 3)),
+        ([("soon", None), ("3/4/2025", "1/2/2025")], Policy(), date(2025, 2, 1)),
+        ([(None, None)], Policy(), date(2025, 10, 31)),
+        ([("3/4/2025", None)], Policy(reference_day=date(2020, 1, 1)), date(2020, 1, 1)),
+    ],
+)
+def test_the_reference_day_is_an_override_or_the_first_usable_candidate(spark, stated, policy, day):
+    rows = [(row_id, *dates) for row_id, dates in enumerate(stated)]
+    ledger = frame(spark, "row_id long, data_base string, data_extracao string", rows)
+    assert ledger.select(reference_day(ledger, date(2025, 10, 31), policy)).first()[0] == day
+
+
+def test_returns_can_be_dated_on_the_ledgers_day(spark, builder_inputs):
+    policy = Policy(returns_on_reference_day=True)
+    rows = builder.builder_returns(spark, builder_inputs, policy=policy)
+    assert set(values(rows, "data_devolucao")) == {date(2025, 10, 30)}
+
+
+def test_the_united_block_list_can_hold_back_additions_and_settlements(spark, builder_inputs):
+    policy = Policy(builder_unites_block_lists=True, always_blocked=[ANA, BRUNO])
+    for job in (builder.builder_additions, builder.builder_settlements):
+        assert job(spark, builder_inputs, policy=policy).collect() == []
+
+
+def test_the_later_of_hybrid_and_standard_returns_is_compared(spark, builder_inputs, tmp_path):
+    builder.builder_two_version_run(spark, builder_inputs, output_dir=tmp_path)
+    builder.builder_returns(spark, builder_inputs, output_dir=tmp_path)
+    report = verification.run_comparison(spark, "", str(tmp_path), str(tmp_path))
+    assert tuples(report, "dataset", "current_rows") == [("devolucao", 2), ("inclusao", 2)]
+
+
+def unfiltered(rows, *others, **options):
+    return rows
+
+
+def renamed_keys(step):
+    return lambda *inputs: step(*inputs).withColumn("parcela", F.lit("made-up"))
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "step", "broken", "complaint"),
+    [
+        (builder.builder_additions, builder, "accepted", unfiltered, "repeats keys"),
+        (builder.builder_additions, builder, "minus", unfiltered, "already at the agency"),
+        (notary.notary_additions, notary, "spread_minus", unfiltered, "already at the agency"),
+        (notary.notary_codebtors, notary, "spread_minus", unfiltered, "protests are at the agency"),
+        (notary.notary_settlements, notary, "spread_minus", unfiltered, "still at the notary"),
+        (realty.realty_returns, realty.rules, "survivors", unfiltered, "still open at the realty"),
+        (
+            realty.realty_returns,
+            realty,
+            "as_returns",
+            renamed_keys(realty.as_returns),
+            "not at the agency: made-up",
+        ),
+        (
+            notary.notary_additions,
+            notary,
+            "find_additions",
+            renamed_keys(notary.find_additions),
+            "not at the notary: made-up",
+        ),
+    ],
+)
+def test_a_stages_own_checks_catch_a_broken_step(
+    spark, tiny, tmp_path, monkeypatch, job, module, step, broken, complaint
+):
+    monkeypatch.setattr(module, step, broken)
+    with pytest.raises(StageFailedError, match=complaint):
+        job(spark, tiny, output_dir=tmp_path)
+    assert list(tmp_path.rglob("_commits/*.json")) == []
+
+
 def test_the_extract_takes_creditors_and_due_dates(spark, tmp_path):
     titles = [held("a"), held("b", vencimento="1/6/2024"), held("c", vencimento=None)]
     inputs = write_inputs(tmp_path, agency_titles=[*titles, held("d", cod_credor=2)])

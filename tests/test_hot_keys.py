@@ -1,10 +1,14 @@
 """With a third of all rows on one key and no broadcast, no task ends up with that third."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from duetally.operators import dedupe, joins, ordering
-from tests.support import settings
+from duetally.operators import dedupe, joins, ordering, rules, segments
+from duetally.plans import notary
+from duetally.sources import text_lines
+from tests.support import settings, tuples
 
 ROWS = 120_000
 
@@ -57,3 +61,44 @@ def test_copies_are_spread_even_without_adaptive_execution(spark, rows):
 
 def test_ranks_of_a_hot_key_are_computed_in_many_tasks(rows):
     assert largest_share(ordering.with_position(rows, ["chave"], "id", "n")) < 0.12
+
+
+def test_ranks_of_tied_ids_do_not_depend_on_partitioning(spark):
+    rows = spark.range(500).selectExpr("id % 7 AS score", "string(id) AS chave")
+    expected = [(*row, rank) for rank, row in enumerate(tuples(rows), 1)]
+    for tasks in (1, 5):
+        ranked = ordering.with_position(rows.repartition(tasks), [], "score", "n", ties=["chave"])
+        assert tuples(ranked) == expected
+
+
+def test_a_spread_lookup_needs_no_adaptive_execution(spark, rows):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = rows.groupBy("chave").count()
+        assert largest_share(joins.spread_lookup(rows, sizes, "chave", "id")) < 0.12
+
+
+def test_one_investors_titles_are_spread_in_every_lookup_by_document(rows):
+    titles = rows.selectExpr("id", "chave AS cpfcnpj_cliente", "DATE '2020-01-01' AS vencimento")
+    listed = rows.where("id % 2 = 0").selectExpr("chave AS documento")
+    overdue = rules.OverdueDebtor("cpfcnpj_cliente", "vencimento", date(2025, 1, 1))
+    for rule in (rules.Listed("cpfcnpj_cliente", listed), overdue):
+        assert largest_share(rule.judge(titles, "verdict")) < 0.12
+    assert largest_share(segments.portfolio_by_list(titles, listed, lengths=None)) < 0.12
+
+
+def test_the_copies_of_one_protocol_are_spread(spark, rows):
+    texts = ["nome_razao_social", "cpfcnpj_cliente", "cnpj_credor", "valor", "vencimento"]
+    protests = rows.selectExpr(
+        "id AS row_id", "id AS movimentacoes_id", "chave", "'A' AS status_titulo"
+    ).withColumns(dict.fromkeys(texts, F.lit("")))
+    others = protests.where("row_id % 3000 = 1")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(notary.pending_protests(protests, others)) < 0.12
+        assert largest_share(notary.vanished_protests(protests, others)) < 0.12
+
+
+def test_the_lines_of_one_large_file_are_spread(rows):
+    lines = rows.selectExpr(
+        "chave AS file_id", "int(id % 40) AS line_no", "concat('Id Name ', id) AS line_text"
+    ).withColumn("line_text", F.expr("if(line_no = 1, 'Id Name', line_text)"))
+    assert largest_share(text_lines.with_fields(lines, ["Id", "Name"])) < 0.12

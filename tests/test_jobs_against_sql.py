@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from duetally.catalog import jobs
+from duetally.plans import raw_runs
 from tests.scrambling import scrambled_copy
 from tests.support import assert_matches_sql, write_inputs
 
@@ -22,6 +23,12 @@ JOBS = jobs()
 STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := statement_of(job))}
 
 
+def cases(names, inputs: list[str]) -> list[tuple[str, str]]:
+    """Each job on each input. Runs from raw deliveries are meant to fail without any."""
+    raw = {name for name, job in JOBS.items() if job.__module__ == raw_runs.__name__}
+    return [(name, data) for data in inputs for name in names if data != "empty" or name not in raw]
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, small, tmp_path_factory):
     return {
@@ -45,16 +52,16 @@ def results(spark, inputs, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["sample", "scrambled", "empty"])
+@pytest.mark.parametrize(("name", "data"), cases(STATEMENTS, ["sample", "scrambled", "empty"]))
 def test_job_returns_what_its_sql_states(results, inputs, name, data):
     columns, rows = results[name, data].result()
     assert rows or data == "empty"
     assert_matches_sql(columns, rows, STATEMENTS[name], inputs[data])
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
-@pytest.mark.parametrize("data", ["scrambled", "empty"])
+@pytest.mark.parametrize(
+    ("name", "data"), cases(sorted(JOBS.keys() - STATEMENTS.keys()), ["scrambled", "empty"])
+)
 def test_job_without_sql_copes_with_awkward_tables(results, name, data):
     columns, rows = results[name, data].result()
     assert columns

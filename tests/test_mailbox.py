@@ -245,20 +245,38 @@ def test_notary_archives_of_either_form_become_a_dated_ledger(spark, tmp_path):
         return "".join(join(line) + "\r\n" for line in [FIELD_NAMES, *lines])
 
     protest = [" 77", *[""] * 9, "Banco  X falso R$ 3,50"]
-    separated = text(";".join, protest, ["cut", "off"])
-    fixed = text(lambda line: "".join(field.ljust(30) for field in line), protest)
+    broken_in_two = [" 77", *[""] * 3, '"Rua\r\nA; 1"', *[""] * 5, '"Banco\nX falso R$ 3,50"']
+    separated = text(";".join, ["cut", "off"], broken_in_two)
+    fixed = text(lambda line: "".join(field.ljust(30) for field in line), ["", '"'], protest)
     dated = {"file_name": "cobranca_1.zip", "subject": "Base do dia 3/10/2025"}
-    files = [dated | {"content": zipped({"base.txt": form})} for form in (separated, fixed)]
+    forms = (separated, fixed, "\n" + ";".join(protest))
+    files = [dated | {"content": zipped({"base.txt": form})} for form in forms]
     files += [files[0] | {"subject": "Base"}, dated]
-    inputs = write_inputs(tmp_path / "in", mail_files=files)
+    inputs = write_inputs(tmp_path / "in", mail_files=files, notary_mail=files[1:2])
     rows = stored_archives.notary_archive_ledger(spark, inputs, output_dir=tmp_path / "out")
-    assert tuples(rows, "file_id", "protocolo", "intimado", "custas", "credor", "dataextracao") == [
-        (file_id, "77", "False", "3,50", "Banco X", date(2025, 10, 3)) for file_id in (1, 2)
+    assert tuples(rows, "source", "attachment_id", "record_no", "endereco") == [
+        ("mail_files", 1, 2, "Rua A; 1"),
+        ("mail_files", 2, 2, ""),
+        ("mail_files", 3, 1, ""),
+        ("notary_mail", 1, 2, ""),
     ]
+    assert set(tuples(rows, "protocolo", "intimado", "custas", "credor", "dataextracao")) == {
+        ("77", "False", "3,50", "Banco X", date(2025, 10, 3))
+    }
     published = current(tmp_path / "out/mailbox/notary_ledgers")
     refused = csv_rows(published / "refused_files")
-    assert [record["problem"] for record in refused] == ["no_date", "unreadable"]
-    assert [record["line_text"] for record in csv_rows(published / "rejected")] == ["cut;off"]
+    assert sorted(record["problem"] for record in refused) == ["broken_archive", "no_date"]
+    bad = {record["motivo"]: record["line_text"] for record in csv_rows(published / "rejected")}
+    assert (bad["formato_nao_reconhecido"], bad["protocolo_vazio"].strip()) == ("cut;off", '"')
+
+
+def test_one_large_delivery_is_written_by_several_tasks(spark, tmp_path):
+    header = "CPFCNPJ;NUMERO CONTRATO;PARCELA;VENCIMENTO;VALOR;STATUS\n"
+    records = "".join(f'{n**7};{n};"a\n{n**5}"\n' for n in range(1, 150_001))
+    archive = {"file_name": "base_big.zip", "content": zipped({"l.csv": header + records})}
+    rows = mailbox.mailed_ledger_ingest(spark, write_inputs(tmp_path, mail_files=[archive]))
+    assert len(rows.inputFiles()) > 1
+    assert rows.where("record_no = numero_contrato").count() == rows.count() == 150_000
 
 
 def locked(name: str, text: bytes, password: bytes) -> bytes:

@@ -51,3 +51,12 @@ def test_only_committed_versions_count_and_a_number_is_taken_once(spark, tmp_pat
         versions.commit(rival)
     assert (versions.latest().folder, versions.latest().facts) == (first.folder, {"note": "ção"})
     assert versions.begin().number == 2
+
+
+def test_a_byte_order_mark_starts_every_part_file_and_is_not_read_back(spark, tmp_path):
+    rows = spark.range(6, numPartitions=3).selectExpr("id", "id % 2 AS part")
+    layout, path = {"Nº": "id"}, tmp_path / "out"
+    writers.write_import_files(rows, str(path), layout, "part", byte_order_mark=True)
+    starts = [file.read_bytes().split(b"\n")[0] for file in path.rglob("*.csv")]
+    assert starts == ["Nº".encode("utf-8-sig")] * 6
+    assert len(tuples(writers.read_import_files(spark, str(path), layout, "part"))) == 6

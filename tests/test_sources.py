@@ -1,11 +1,16 @@
 """Readers of tables, files, archives, API answers, text lines and databases."""
 
+import csv
+import io
 import os
+import zipfile
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
 from duetally.errors import MissingInputError, SpecError
 from duetally.sources import files, paged_json, text_lines, unpacking
@@ -84,18 +89,78 @@ def test_a_damaged_ledger_archive_fails_the_read(spark, tmp_path):
         files.read_ledger_files(spark, str(tmp_path / "l.zip")).collect()
 
 
+def blocks_of(content: bytes, zipped: bool = False, **dialect) -> list[unpacking.Block]:
+    return list(unpacking.blocks_of(content, zipped, unpacking.first_csv, Dialect(**dialect)))
+
+
 def test_any_damaged_byte_is_reported_and_never_raised():
     archive = zipped({"l.csv": LEDGER})
+    (sound,) = blocks_of(archive, zipped=True)
     for position in range(len(archive)):
         damaged = bytearray(archive)
         damaged[position] ^= 0x5A
-        listing = unpacking.list_members(bytes(damaged), True, Dialect())
-        assert listing is None or len(listing) <= 1
+        (block,) = blocks_of(bytes(damaged), zipped=True)
+        assert block == sound or (block.problem and not block.records)
+
+
+@pytest.mark.parametrize("buffered_bytes", [0, 10**9])
+def test_no_record_leaves_a_member_with_a_bad_byte_far_into_it(monkeypatch, buffered_bytes):
+    monkeypatch.setattr(unpacking, "BUFFERED_BYTES", buffered_bytes)
+    content = b"a;b\n" + b"1;2\n" * 500_000
+    assert sum(len(block.records) for block in blocks_of(content)) == 500_001
+    assert blocks_of(content + b"\xe3;3\n") == [unpacking.Block(None, unpacking.UNDECODABLE)]
+
+
+def test_only_the_chosen_member_is_inflated_and_only_once(monkeypatch):
+    archive, opened = zipped({"logo.txt": "x" * 99, "l.csv": LEDGER, "old.csv": "y"}), []
+
+    def spy(self, entry, open_member=zipfile.ZipFile.open):
+        opened.append(entry.filename)
+        return open_member(self, entry)
+
+    monkeypatch.setattr(zipfile.ZipFile, "open", spy)
+    damaged_logo = archive[:40] + b"??" + archive[42:]
+    assert [block.problem for block in blocks_of(damaged_logo, zipped=True)] == [None]
+    assert opened == ["l.csv"]
+
 
+@given(st.lists(st.sampled_from(["a", ";", '"', '""', "\n", "\r\n"])), st.integers(1, 9))
+@hypothesis_settings(max_examples=500, deadline=None, database=None)
+def test_records_end_where_the_csv_module_ends_them_at_any_block_size(parts, block_chars):
+    def parsed(text: str) -> list[list[str]]:
+        return list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";")))
 
-def test_a_bad_byte_far_into_a_member_makes_it_undecodable():
-    content = b"a;b\n" + b"1;2\n" * 500_000 + b"\xe3;3\n"
-    assert unpacking.list_members(content, False, Dialect())[0]["header"] is None
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(unpacking, "BLOCK_CHARS", block_chars)
+        blocks = blocks_of("".join(parts).encode())
+    numbered = [pair for block in blocks for pair in enumerate(block.records, block.first_no)]
+    expected = [(number, [fields]) for number, fields in enumerate(parsed("".join(parts)))]
+    assert [(number, parsed(record)) for number, record in numbered] == expected
+
+
+def test_archives_with_different_headers_lose_no_column(spark, tmp_path):
+    texts = {
+        "a.zip": "Parcela;STATUS;Nota\n1;pago;x",
+        "b.zip": "Status;Status Titulo;Parcela\nmine;aberto;2",
+        "c.zip": "Status Título;Parcela\nvencido;3",
+    }
+    for age, (name, text) in enumerate(texts.items()):
+        (tmp_path / name).write_bytes(zipped({"l.csv": text}))
+        os.utime(tmp_path / name, (10**9 + age, 10**9 + age))
+    assert tuples(files.read_ledger_files(spark, f"{tmp_path}/[ac].zip")) == [
+        (1, "pago", "1", "x"),
+        (2, "vencido", "3", None),
+    ]
+    both = files.read_ledger_files(spark, f"{tmp_path}/[bc].zip")
+    assert tuples(both, "status_titulo", "status") == [("aberto", "mine"), ("vencido", None)]
+
+
+def test_sheets_give_the_same_documents_whatever_their_separator(spark, tmp_path):
+    for number, separator in enumerate(";,\t"):
+        lines = [['"nome; apelido"', "CPF", "telefone"], ['"Silva, Ana"', "111.111", "3133334444"]]
+        (tmp_path / f"{number}.csv").write_text("\n".join(map(separator.join, lines)))
+    sheets = files.read_document_sheets(spark, str(tmp_path))
+    assert tuples(sheets, "documento") == [("111.111",)] * 3
 
 
 def pages_of(spark, *calls):
@@ -123,11 +188,16 @@ def test_a_pull_ends_at_its_first_short_page_and_fails_on_a_gap_before_it(spark)
         (9, 1, "{'d': []}"),
         *[(10, 1, '{"d": [null, 5, {"N": "ção", "X": {"y": []}}]}'), (10, 2, '{"d": "[1, 2]"}')],
         (11, 1, "[1, 2]"),
+        (12, 1, one + ',"x":1'),
+        (13, 1, '{"d": [{"N": NaN}]}'),
+        (14, 1, f"{one},{one}"),
+        (15, 1, '{"d": [{"N": 01}]}'),
+        (16, 1, " "),
     )
     assert dict(tuples(outcomes, "pull_id", "failure")) == {
         **dict.fromkeys([1, 6, 10, 11]),
         **dict.fromkeys([2, 4, 5], "missing_page"),
-        **dict.fromkeys([3, 7, 8, 9], "invalid_json"),
+        **dict.fromkeys([3, 7, 8, 9, 12, 13, 14, 15, 16], "invalid_json"),
     }
     items = paged_json.pulled_items(pages, outcomes)
     shown = items.select("pull_id", "page_no", "item_no", paged_json.text_field("N"))
@@ -137,12 +207,23 @@ def test_a_pull_ends_at_its_first_short_page_and_fails_on_a_gap_before_it(spark)
     ]
 
 
-def test_json_amounts_may_be_numbers_or_text(spark):
-    cases = {"12345678.905": "12345678.91", "1e3": "1000", '"1.234,50"': "1234.5", "null": None}
-    item = F.from_json(F.format_string('{"V": %s}', "sent"), paged_json.ITEM)
-    items = frame(spark, "sent string", cases).withColumn("item", item)
-    read = dict(tuples(items.select("sent", paged_json.amount_field("V"))))
-    assert read == {sent: value and Decimal(value) for sent, value in cases.items()}
+def test_json_fields_keep_their_digits_whether_numbers_or_text(spark):
+    cases = [
+        ("12345678.905", "12345678.905", "12345678.91"),
+        ("1234567890123456.78", "1234567890123456.78", "1234567890123456.78"),
+        ("-1.10", "-1.10", "-1.1"),
+        ("1e3", "1e3", "1000"),
+        ('"1e3"', "1e3", "13"),
+        ('"1.234,50"', "1.234,50", "1234.5"),
+        (r'"a \" 5 \\"', 'a " 5 \\', "5"),
+        ('{"x": 2.50}', '{"x":2.50}', "2.5"),
+        ("true", "true", None),
+        ("null", None, None),
+    ]
+    calls = [(n, 1, f'{{"d": [{{"A": 1, "V": {sent}}}]}}') for n, (sent, *_) in enumerate(cases)]
+    items = paged_json.pulled_items(*pages_of(spark, *calls))
+    read = tuples(items, "pull_id", paged_json.text_field("V"), paged_json.amount_field("V"))
+    assert read == [(n, text, value and Decimal(value)) for n, (_, text, value) in enumerate(cases)]
 
 
 def test_each_file_is_split_by_its_own_header(spark):

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from duetally.errors import MissingInputError
 from duetally.sinks.versions import VersionedFolder
 from duetally.streaming import drops, mail, payments
-from duetally.streaming.tables import MergedTable
-from tests.support import bag, frame, manifests, tuples
+from duetally.streaming.tables import AppendTable, FirstSightings, MergedTable
+from tests.support import bag, frame, manifests, settings, tuples
 
 FEEDS = {
     drops.stream_drop_treat: "builder_drops",
@@ -76,6 +77,40 @@ def test_a_merged_table_compacts_and_ignores_replays(spark, tmp_path):
     assert [manifest["since"] for manifest in manifests(tmp_path)] == [0, 0, 2, 0, 4, 4, 6]
 
 
+def test_after_fifty_batches_an_old_repeat_reads_only_its_own_day(spark, tmp_path, monkeypatch):
+    def batch(*ids):
+        rows = [(n, datetime(2025, 1, 1) + timedelta(days=n % 100), "wide") for n in ids]
+        return frame(spark, "id long, at timestamp_ntz, note string", rows)
+
+    def opened():
+        return FirstSightings(spark, str(tmp_path), batch().schema, "at", ["id"])
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for number in range(50):
+            with opened().admitted(number, batch(number)):
+                pass
+    read = []
+
+    def spy(table, folders, rows_in=AppendTable._rows_in):
+        read.extend(folder.rpartition("/")[2] for folder in folders)
+        return rows_in(table, folders)
+
+    monkeypatch.setattr(AppendTable, "_rows_in", spy)
+    for replay in range(2):
+        with opened().admitted(50, batch(3, 103, 50, 50)) as fresh:
+            assert tuples(fresh, "id") == [(50,), (103,)], replay
+    assert read == ["day=2025-01-04"] * 2
+    assert opened().read().columns == ["id", "_day"]
+
+
+def test_an_append_table_stays_a_few_pieces(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), spark.range(0).schema, fan_in=3)
+    for number in range(10):
+        table.append(number, spark.range(number, number + 1, numPartitions=1))
+    assert tuples(table.read()) == [(number,) for number in range(10)]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+
+
 def test_a_stream_on_a_missing_table_fails_instead_of_waiting(spark, tmp_path):
     with pytest.raises(MissingInputError):
         drops.stream_drop_treat(spark, str(tmp_path))
