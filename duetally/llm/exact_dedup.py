@@ -6,7 +6,7 @@ Each task owns a range of buckets. It chains the different texts of a key and te
 their bytes, so a collision never merges two texts.
 
 Copies of one text cannot be split by any prefix. Their bucket gets overflow pages, each with an
-owner of its own, and only one row per page and text meets the others. Everything here is
+owner of its own, and one row per page and text goes into an aggregate over all. Everything here is
 DataFrame operations, and the directory and the pages are Parquet tables in the scratch folder.
 """
 
@@ -25,7 +25,7 @@ from duetally.llm.documents import (
     stored,
     text_of,
 )
-from duetally.operators.joins import lookup
+from duetally.operators.joins import lookup, with_key_facts
 
 # The deepest directory: four million buckets, or 256 TB before any needs a second page.
 MAX_DEPTH = 22
@@ -150,7 +150,8 @@ def _chained(routed: DataFrame) -> DataFrame:
 
     Content stays only on the first row of a link, and only where another page may hold it too.
     """
-    chain = Window.partitionBy(*_PAGE, "key").orderBy("content", F.desc("doc_id"), "row_key")
+    best_first = F.desc("doc_id"), F.desc("row_key")
+    chain = Window.partitionBy(*_PAGE, "key").orderBy("content", *best_first)
     so_far = chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kept, link = F.col("kept"), Window.partitionBy(*_CHAIN_LINK)
     return (
@@ -170,13 +171,12 @@ def _chained(routed: DataFrame) -> DataFrame:
 
 def _across_pages(entries: DataFrame) -> DataFrame:
     """Merge the links that hold the same bytes in different pages of a bucket."""
-    same_bytes = Window.partitionBy("key", "content")
-    place = F.row_number().over(same_bytes.orderBy(F.desc("doc_id"), "row_key"))
-    links = entries.where("kept").select(
+    totals = {"winner": F.max(F.struct("doc_id", "row_key", "page")), "rows": F.sum("group_size")}
+    links = with_key_facts(entries.where("kept"), ["key", "content"], "page", totals).select(
         *_CHAIN_LINK,
-        F.max("keep_id").over(same_bytes).alias("keep_id"),
-        F.sum("group_size").over(same_bytes).alias("group_size"),
-        (place == 1).alias("link_wins"),
+        F.col("winner.doc_id").alias("keep_id"),
+        F.col("rows").alias("group_size"),
+        F.expr("page = winner.page AS link_wins"),
     )
     merged = lookup(entries.drop("content", "keep_id", "group_size"), links, _CHAIN_LINK, "inner")
     return merged.withColumn("kept", F.col("kept") & F.col("link_wins")).drop("link_wins")
