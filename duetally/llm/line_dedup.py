@@ -6,10 +6,12 @@ The two are aligned by patience diff, and their common blocks, moved ones too, g
 
 A frequent line such as "Yes." is no sign that two documents overlap. Frequent lines therefore make
 a pair only if they are long enough together to be a block, as boilerplate and mass copies are.
+
+Only the lines that a pair has in common are gathered to align it. The shorter document asks the
+longer for them, so an anthology or a word list costs each of its many partners little.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from duetally.llm.documents import row_key, stored, text_of, unused_name
 from duetally.llm.patience import patience_matches, with_moves
 from duetally.operators.joins import spread_lookup, with_key_facts
 
+_LINE = ["hash", "check"]
 _BLOCKS = "array<struct<first_line: int, n_lines: int>>"
 _BLOCKS_IN_ARROW = pa.list_(pa.struct({"first_line": pa.int32(), "n_lines": pa.int32()}))
 _SOURCED_BLOCKS = "array<struct<first_line: int, n_lines: int, source_id: bigint>>"
@@ -69,80 +72,109 @@ def drop_repeated_blocks(docs: DataFrame, min_chars: int = 30, rare_up_to: int =
 
 def repeated_blocks(docs: DataFrame, min_chars: int = 30, rare_up_to: int = 20) -> DataFrame:
     """One row per aligned block: the later document's row_key, source_id, first_line, n_lines."""
-    outlines = stored(_outlines(stored(_lines(docs)), rare_up_to))
-    shared = outlines.select("row_key", "doc_id", F.inline("lines")).where("source_id < doc_id")
-    pairs = stored(
-        shared.groupBy("row_key", "source_id")
-        .agg((F.bool_or("rare") | (F.sum("chars") >= min_chars)).alias("overlap"))
-        .where("overlap")
-    )
-    sources = outlines.selectExpr("doc_id AS source_id", "lines AS source_lines")
-    aligned = spread_lookup(pairs.join(outlines, "row_key"), sources, "source_id", "row_key")
 
-    def align(later: pa.Array, earlier: pa.Array) -> pa.Array:
-        blocks = map(partial(_common_blocks, min_chars=min_chars), later, earlier)
-        return pa.array(map(list, blocks), _BLOCKS_IN_ARROW)
+    def align(pairs: pa.Array) -> pa.Array:
+        blocks = [list(_common_blocks(pair.as_py(), min_chars)) for pair in pairs]
+        return pa.array(blocks, _BLOCKS_IN_ARROW)
 
-    blocks = F.arrow_udf(align, _BLOCKS).asNondeterministic()("lines", "source_lines")
-    return aligned.select("row_key", "source_id", blocks.alias("blocks")).select(
+    shared = stored(_shared_lines(stored(_lines(docs)), rare_up_to))
+    pairs = _with_common_lines(stored(_overlapping_pairs(shared, min_chars)), shared)
+    blocks = F.arrow_udf(align, _BLOCKS).asNondeterministic()("lines").alias("blocks")
+    return pairs.select("row_key", "source_id", blocks).select(
         "row_key", "source_id", F.inline("blocks")
     )
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row per line that is not blank: its 96-bit hash, line_no, rank among those, and chars."""
+    """A row per line that is not blank: its holder, its place there, a 96-bit hash and its chars.
+
+    A place is the line's rank among those that are not blank, and its line_no among all.
+    """
     trimmed = F.transform(
         F.split(text_of(), "\n"),
         lambda line, at: F.struct(F.btrim(line, F.lit(" \t\r\f\v")).alias("line"), at.alias("at")),
     )
     filled = F.posexplode(F.filter(trimmed, lambda entry: entry.line != ""))
-    named = docs.where("doc_id IS NOT NULL").select("doc_id", "text", row_key().alias("row_key"))
-    return named.select("doc_id", "row_key", filled.alias("rank", "entry")).selectExpr(
-        "doc_id",
-        "row_key",
-        "rank",
-        "entry.at AS line_no",
+    holder = F.struct("doc_id", row_key().alias("row_key"), F.octet_length("text").alias("size"))
+    named = docs.where("doc_id IS NOT NULL").select("text", holder.alias("holder"))
+    return named.select("holder", filled.alias("rank", "entry")).selectExpr(
+        "holder",
+        "struct(rank, entry.at AS line_no) AS place",
         "xxhash64(entry.line) AS hash",
         "hash(entry.line) AS check",
         "length(entry.line) AS chars",
     )
 
 
-def _outlines(lines: DataFrame, rare_up_to: int) -> DataFrame:
-    """Per document, in order, its lines that another document has too. No other line can align."""
+def _shared_lines(lines: DataFrame, rare_up_to: int) -> DataFrame:
+    """A row per holder of each line that several doc_ids have, with the line's places in it.
+
+    `source` is the line's earliest holder. No other lines can align.
+    """
     facts = {
-        "source_id": F.min("doc_id"),
-        "last_id": F.max("doc_id"),
+        "source": F.min("holder"),
+        "last_id": F.max("holder.doc_id"),
         "rare": F.count("*") <= rare_up_to,
     }
     shared = with_key_facts(
         lines,
-        ["hash", "check"],
-        "doc_id",
+        _LINE,
+        "holder",
         facts,
-        refine=lambda counted: counted.where("source_id < last_id"),
+        refine=lambda counted: counted.where("source.doc_id < last_id"),
         how="inner",
     )
-    line = F.struct("rank", "line_no", "hash", "check", "chars", "source_id", "rare")
-    return shared.groupBy("row_key", "doc_id").agg(F.sort_array(F.collect_set(line)).alias("lines"))
+    return shared.groupBy("holder", *_LINE, "chars", "source", "rare").agg(
+        F.collect_set("place").alias("places")
+    )
 
 
-def _common_blocks(later: pa.Scalar, earlier: pa.Scalar, min_chars: int) -> Iterator[tuple]:
-    """The first line and the number of lines of each long enough block that two outlines share."""
-    ranks, line_numbers, hashes, checks, chars, *_ = _fields(later)
-    their_ranks, _, their_hashes, their_checks, *_ = _fields(earlier)
-    items = [*zip(hashes, checks)], [*zip(their_hashes, their_checks)]
-    matches = with_moves(*items, patience_matches(*items))
+def _overlapping_pairs(shared: DataFrame, min_chars: int) -> DataFrame:
+    """The later row_key and the source_id of each pair, and the row_keys shorter and longer."""
+    chars = F.sum(F.col("chars").cast("long") * F.size("places"))
+    return (
+        shared.where("source.doc_id < holder.doc_id")
+        .groupBy("holder", "source")
+        .agg((F.bool_or("rare") | (chars >= min_chars)).alias("overlap"))
+        .where("overlap")
+        .selectExpr(
+            "holder.row_key",
+            "source.doc_id AS source_id",
+            "IF(holder.size <= source.size, holder, source).row_key AS shorter",
+            "IF(holder.size <= source.size, source, holder).row_key AS longer",
+        )
+    )
+
+
+def _with_common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each pair's `lines`: the chars of every line that both have, and its places in each."""
+    own = shared.selectExpr("holder.row_key AS shorter", *_LINE, "chars", "places")
+    asked = stored(spread_lookup(pairs, own, "shorter", "longer", "inner"))
+    held = shared.selectExpr("holder.row_key AS longer", *_LINE, "places AS found")
+    line = F.struct(
+        "chars",
+        F.expr("IF(row_key = shorter, places, found) AS ours"),
+        F.expr("IF(row_key = shorter, found, places).rank AS theirs"),
+    )
+    return (
+        spread_lookup(asked, held, ["longer", *_LINE], "shorter", "inner")
+        .groupBy(*pairs.columns)
+        .agg(F.collect_list(line).alias("lines"))
+    )
+
+
+def _common_blocks(lines: list[dict], min_chars: int) -> Iterator[tuple[int, int]]:
+    """The first line and the number of lines of each long enough block that a pair shares."""
+    ours = sorted((*place.values(), n) for n, line in enumerate(lines) for place in line["ours"])
+    theirs = sorted((rank, n) for n, line in enumerate(lines) for rank in line["theirs"])
+    (ranks, line_numbers, items), (their_ranks, their_items) = zip(*ours), zip(*theirs)
+    matches = with_moves(items, their_items, patience_matches(items, their_items))
     # Within a block, a match's number and its ranks on both sides all rise by one.
     drifts = (
-        ((ranks[ours] - number, their_ranks[theirs] - number), ours)
-        for number, (ours, theirs) in enumerate(matches)
+        ((ranks[here] - number, their_ranks[there] - number), here)
+        for number, (here, there) in enumerate(matches)
     )
     for _, run in groupby(drifts, key=lambda drift: drift[0]):
-        block = [ours for _, ours in run]
-        if sum(chars[ours] for ours in block) >= min_chars:
+        block = [here for _, here in run]
+        if sum(lines[items[here]]["chars"] for here in block) >= min_chars:
             yield line_numbers[block[0]], line_numbers[block[-1]] - line_numbers[block[0]] + 1
-
-
-def _fields(outline: pa.Scalar) -> list[list]:
-    return [field.to_numpy(zero_copy_only=False).tolist() for field in outline.values.flatten()]

@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from duetally.llm import line_dedup
 from duetally.llm.line_dedup import drop_repeated_blocks
 from duetally.llm.patience import patience_matches, with_moves
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
@@ -78,6 +80,27 @@ def test_a_passage_in_thousands_of_documents_stays_only_in_the_first(spark):
     assert cleaned(spark, *texts) == [texts[0], *[lines[:1] for lines in texts[1:]]]
 
 
+@pytest.mark.parametrize("anthology_first", [True, False])
+def test_a_long_document_costs_each_partner_only_their_common_lines(
+    spark, monkeypatch, anthology_first
+):
+    with_common_lines, gathered = line_dedup._with_common_lines, []
+
+    def counting(*tables):
+        pairs = with_common_lines(*tables)
+        gathered.append(pairs.selectExpr("sum(size(lines))").first()[0])
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_with_common_lines", counting)
+    anthology = [prose(n, 12) for n in range(3000)]
+    quoting = [[f"own {n}", line] for n, line in enumerate(anthology)]
+    if anthology_first:
+        assert cleaned(spark, anthology, *quoting) == [anthology, *[own[:1] for own in quoting]]
+    else:
+        assert cleaned(spark, *quoting, anthology) == [*quoting, [""]]
+    assert gathered == [len(anthology)]
+
+
 def test_random_documents(spark):
     dice, texts = random.Random(0), []
     for _ in range(120):
