@@ -26,7 +26,7 @@ MASS_SHARE = 0.6
 # Text that the page declares to be its article or main part counts this many times.
 DECLARED_WEIGHT = 100
 
-# A line with more than this share inside links is navigation and has no length.
+# Outside an article, a line with more than this share inside links is a menu and has no length.
 MAX_LINK_SHARE = 0.6
 
 
@@ -75,7 +75,8 @@ def surges_and_dives(lengths: list[int]) -> Iterator[slice]:
 
 
 def _length(line: Line) -> int:
-    if line.link_share > MAX_LINK_SHARE and not (line.heading and line.declared):
+    may_be_links = line.in_article or line.heading and line.declared
+    if line.link_share > MAX_LINK_SHARE and not may_be_links:
         return 0
     return len(line.text) * (DECLARED_WEIGHT if line.declared else 1)
 

@@ -87,6 +87,7 @@ class Line(NamedTuple):
     link_share: float
     place: Place
     declared: bool
+    in_article: bool
     heading: bool
 
 
@@ -161,8 +162,8 @@ class _Reader:
         raw = "".join(text for text, _ in self._pending)
         if text := " ".join(raw.split()):
             linked = sum(len(part.strip()) for part, inside in self._pending if inside.in_link)
-            share, last = linked / len(text), self._pending[-1][1]
-            self.lines.append(Line(text, share, last.place, last.declared, last.heading))
+            share, at = linked / len(text), self._pending[-1][1]
+            self.lines.append(Line(text, share, at.place, at.declared, at.in_article, at.heading))
         self._pending.clear()
 
 

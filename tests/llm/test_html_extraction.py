@@ -59,6 +59,12 @@ def test_text_within_blocks(html, text):
     assert main_text(html) == text
 
 
+def test_a_list_of_links_does_not_cut_an_article_short():
+    sources = "<ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul>"
+    page = f"<ul>{MENU}</ul><article>{ARTICLE}{sources}<p>Last words.</article>"
+    assert main_text(page).split("\n\n") == [*BLOCKS, "One", "Two", "Last words."]
+
+
 def test_a_stretch_runs_from_the_foot_of_a_surge_to_the_dive():
     lengths = [9, 0, 0, 3, 0, 200, 150, 0, 4, 0, 0, 20, 0, 0, 90]
     assert list(surges_and_dives(lengths)) == [slice(3, 9), slice(14, 15)]
