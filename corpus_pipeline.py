@@ -14,6 +14,7 @@ from duetally.llm.documents import stored
 from duetally.llm.exact_dedup import drop_exact_duplicates
 from duetally.llm.jaccard_join import drop_near_duplicates
 from duetally.llm.jobs import SEQUENCE_TOKENS, checksummed_pieces, quality_model
+from duetally.llm.labels import labelled_documents
 from duetally.llm.packing import assemble, pack
 from duetally.llm.quality_classifier import drop_low_quality
 from duetally.llm.quality_rules import calibrate, drop_rule_failures
@@ -29,8 +30,8 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what passes the rules, calibrated on the labelled ones among these very documents."""
-    calibration = calibrate(measure(docs), read_table(spark, sf_dir, "labels"))
-    return drop_rule_failures(docs, calibration)
+    labels = read_table(spark, sf_dir, "labels")
+    return drop_rule_failures(docs, calibrate(measure(labelled_documents(docs, labels)), labels))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

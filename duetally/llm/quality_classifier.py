@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from duetally.llm.batches import annotated
 from duetally.llm.documents import broadcast_if_small, text_of, unused_name
+from duetally.llm.labels import quality_labels
 from duetally.llm.quality_network import CHUNK, Network, chunks_of, trained
 from duetally.llm.ragged import packed, unpacked
 
 
-def quality_labels(labels: DataFrame) -> DataFrame:
-    """doc_id and quality for the documents that are labelled 0 or 1, and not both."""
-    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
-    judged = usable.agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
-    return judged.where("quality = best").drop("best")
-
-
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,

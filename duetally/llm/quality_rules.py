@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duetally.errors import SpecError
 from duetally.llm.documents import broadcast_if_small, stored, unused_name
-from duetally.llm.quality_classifier import quality_labels
+from duetally.llm.labels import quality_labels
 from duetally.llm.text_statistics import measure
 from duetally.operators.joins import lookup
 

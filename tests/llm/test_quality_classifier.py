@@ -4,12 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from duetally.llm.quality_classifier import (
-    drop_low_quality,
-    fit_quality,
-    quality_labels,
-    score_quality,
-)
+from duetally.llm.labels import quality_labels
+from duetally.llm.quality_classifier import drop_low_quality, fit_quality, score_quality
 from duetally.llm.quality_network import PADDING, WIDTH, Network, chunks_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, spam
 from tests.support import frame, tuples, values
