@@ -4,9 +4,10 @@ Documents with equal sets are one node. Nodes are posted under the shingles of t
 prefixes, a pair that shares as many of those as required is a candidate, and candidates are
 verified on their texts.
 
-Grouping needs no link between nodes that are already connected. So each node first tries the most
-typical node on its lists, which settles a crowd of variants with one check each, and only nodes
-that this leaves apart are paired. Long lists are cut into tiles; nothing is capped or sampled.
+Grouping needs no link between nodes that are already connected, and a crowd of n variants has about
+n * n / 2 links. So each node first tries the most typical node on its lists. While crowds remain,
+their nodes try a growing number of random ones. Then all candidates that are still apart are
+verified, so the order saves work but never loses a link.
 """
 
 from dataclasses import dataclass
@@ -14,20 +15,24 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetally.errors import SpecError
 from duetally.llm.batches import SLICE_BYTES, slices
+from duetally.llm.candidates import OpenLists, anchor_candidates
 from duetally.llm.documents import rows_named, stored
-from duetally.llm.prefixes import PARITY_WORDS, profiles
+from duetally.llm.prefixes import profiles
 from duetally.llm.shingles import overlaps
 from duetally.operators.components import connected_components
 from duetally.operators.dedupe import first_per_key
-from duetally.operators.joins import spread_lookup, with_key_facts
+from duetally.operators.joins import spread_lookup
 
-# A task compares about this many postings of a shingle with as many others at a time.
-TILE_ROWS = 512
+# Crowds remain while a posting would meet more than this many others on average.
+CROWDED_MEETINGS = 8
+
+# Each round against crowds tries this many times as many random nodes of a list as the last.
+ROUND_GROWTH = 4
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -40,17 +45,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     get the same result, other columns are ignored, and no rows give no rows.
     """
     join = _SelfJoin.of(docs, threshold, width)
-    anchored = stored(join.verified(join.anchor_candidates()).select("node", "other"))
-    labelled = join.nodes.join(anchored, "node", "left").withColumn(
-        "label", F.coalesce("other", "node")
-    )
-    links = join.verified(join.candidates_across_labels(labelled)).select("node", "other")
-    components = connected_components(stored(links).union(anchored))
-    classes = join.nodes.join(components, "node", "left").select(
-        "set_digest", F.coalesce("component", "node").alias("component")
-    )
-    return join.members(classes).select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "row_key"
+    classes = join.labelled(connected_components(join.spanning_links()))
+    return join.members(classes.select("set_digest", "label")).select(
+        "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"), "row_key"
     )
 
 
@@ -67,15 +64,12 @@ def similar_pairs(
 
     The links have left_id < right_id, intersection and union. The second table gives each doc_id
     its class_id, the smallest doc_id with the same set, by which the links name it. Odd rows count
-    as in near_duplicate_groups. A crowd of n variants has about n * n / 2 links.
+    as in near_duplicate_groups, which is the one to use where there may be crowds of variants.
     """
     join = _SelfJoin.of(docs, threshold, width)
-    alone = join.nodes.withColumn("label", F.col("node"))
-    links = join.verified(join.candidates_across_labels(alone)).selectExpr(
-        "least(node, other) AS left_id",
-        "greatest(node, other) AS right_id",
-        "intersection",
-        "union",
+    lists = OpenLists.of(join.nodes.withColumn("label", F.col("node")), join.threshold)
+    links = join.verified(lists.candidates()).selectExpr(
+        "other AS left_id", "node AS right_id", "intersection", "union"
     )
     members = join.members(join.nodes.select("set_digest", "node"))
     return links, members.select("doc_id", F.coalesce("node", "doc_id").alias("class_id"))
@@ -100,61 +94,30 @@ class _SelfJoin:
         nodes = first_per_key(linkable, ["set_digest"], ["node", "row_key"]).drop("row_key")
         return cls(exact, width, rows, stored(nodes))
 
+    def spanning_links(self) -> DataFrame:
+        """Enough links, as node and other, to connect all the nodes that any links connect."""
+
+        def links_among(candidates: DataFrame) -> DataFrame:
+            return stored(self.verified(candidates).select("node", "other"))
+
+        links = links_among(anchor_candidates(self.nodes, self.threshold))
+        lists, hosts = OpenLists.of(self.labelled(links), self.threshold), ROUND_GROWTH
+        while lists.meetings_beyond(hosts) > CROWDED_MEETINGS:
+            links = connected_components(links.union(links_among(lists.candidates(hosts))))
+            lists, hosts = OpenLists.of(self.labelled(links), self.threshold), hosts * ROUND_GROWTH
+        return links_among(lists.candidates()).union(links)
+
+    def labelled(self, links: DataFrame) -> DataFrame:
+        """The nodes with a `label`: where their one link leads, or else themselves."""
+        linked = self.nodes.join(links.toDF("node", "label"), "node", "left")
+        return linked.withColumn("label", F.coalesce("label", "node"))
+
     def members(self, classes: DataFrame) -> DataFrame:
         """All rows with what `classes` says about their set_digest, or else nulls."""
         rows = self.rows.select("row_key", "doc_id", "n_shingles", "set_digest")
         known = spread_lookup(rows.where("set_digest IS NOT NULL"), classes, "set_digest", "doc_id")
         return known.unionByName(rows.where("set_digest IS NULL"), allowMissingColumns=True)
 
-    def anchor_candidates(self) -> DataFrame:
-        """For each node at most one `other`: the most typical that heads enough of its lists."""
-        postings = self._postings(self.nodes, "commonness")
-        head = F.struct("commonness", F.col("node").alias("other"), "matches")
-        headed = with_key_facts(
-            postings,
-            ["shingle"],
-            "node",
-            {"head": F.max(head), "entries": F.count("*")},
-            refine=lambda lists: lists.where("entries > 1"),
-            how="inner",
-        )
-        return (
-            headed.where("node != head.other")
-            .groupBy("node", "matches", "head")
-            .count()
-            .where("count >= least(matches, head.matches)")
-            .groupBy("node")
-            .agg(F.max("head")["other"].alias("other"))
-        )
-
-    def candidates_across_labels(self, labelled: DataFrame) -> DataFrame:
-        """The pairs of node and other, of different labels, that share enough prefix shingles."""
-        postings = stored(_on_mixed_lists(self._postings(labelled, "label"))).join(
-            self.nodes.select("node", "n_shingles", "n_unique", "parity"), ["node", "n_shingles"]
-        )
-        # The label with the most postings on a list is compared with the others, not with itself.
-        outsiders = postings.where("label != main_label").withColumns(
-            {"tile_row": _own_tile("outsiders"), "tile_column": _every_tile("entries")}
-        )
-        everyone = postings.withColumns(
-            {"tile_row": _every_tile("outsiders"), "tile_column": _own_tile("entries")}
-        )
-        pairs = outsiders.alias("a").join(
-            everyone.alias("b"), ["shingle", "tile_row", "tile_column"]
-        )
-        return (
-            pairs.where("a.label != b.label AND (b.label = b.main_label OR a.node < b.node)")
-            .where("a.n_shingles <= b.reach AND b.n_shingles <= a.reach")
-            .where(self._parities_allow_link())
-            .groupBy(
-                F.greatest("a.node", "b.node").alias("node"),
-                F.least("a.node", "b.node").alias("other"),
-            )
-            .agg(F.expr("count(*) >= min(least(a.matches, b.matches)) AS enough"))
-            .where("enough")
-            .drop("enough")
-        )
-
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose texts are similar enough, with their intersection and union."""
         width = self.width
@@ -176,59 +139,3 @@ class _SelfJoin:
                 >= F.col("union") * self.threshold.numerator
             )
         )
-
-    def _postings(self, nodes: DataFrame, *carried: str) -> DataFrame:
-        """A row per node and prefix shingle. `reach` is the largest partner it can count for.
-
-        If the shingle is among the first matches with a partner, their overlap is at most what
-        lies behind it plus those matches, and a larger partner needs a larger overlap.
-        """
-        top, bottom = self.threshold.as_integer_ratio()
-        overlap = "least(n_shingles, n_shingles - n_unique - position + matches - 1)"
-        return nodes.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
-            "shingle",
-            "node",
-            "n_shingles",
-            "matches",
-            F.expr(f"({top + bottom} * {overlap}) div {top} - n_shingles AS reach"),
-            *carried,
-        )
-
-    def _parities_allow_link(self) -> Column:
-        """Each unique shingle, and each class of unequal parity, proves one shingle not in common.
-
-        This is the bitmap filter of Sandes, Teodoro and Melo (2017).
-        """
-        top, bottom = self.threshold.as_integer_ratio()
-        words = range(PARITY_WORDS)
-        unequal = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in words)
-        return F.expr(
-            f"{top + bottom} * bigint(a.n_unique + b.n_unique + {unequal})"
-            f" <= {bottom - top} * (a.n_shingles + b.n_shingles)"
-        )
-
-
-def _on_mixed_lists(postings: DataFrame) -> DataFrame:
-    """The postings that may meet another label, with their list's main_label and sizes."""
-    lists = (
-        postings.groupBy("shingle", "label")
-        .agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
-        .groupBy("shingle")
-        .agg(
-            F.max(F.struct("size", "label"))["label"].alias("main_label"),
-            F.sum("size").alias("entries"),
-            (F.sum("size") - F.max("size")).alias("outsiders"),
-            F.min("smallest").alias("smallest"),
-        )
-        .where("outsiders > 0")
-    )
-    mixed = spread_lookup(postings, lists, "shingle", "node", "inner")
-    return mixed.where("reach >= smallest").drop("smallest")
-
-
-def _own_tile(size: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / TILE_ROWS))
-
-
-def _every_tile(size: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / TILE_ROWS) - 1))

@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 
 from duetally.errors import SpecError
-from duetally.llm import jaccard_join, prefixes
+from duetally.llm import candidates, jaccard_join, prefixes
 from duetally.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from duetally.llm.shingles import hashed_sets, overlaps
 from tests.llm.corpus import ODD_ROWS, documents, lowered, words_of
-from tests.support import bag, tuples
+from tests.support import bag, frame, tuples
 
 
 def shingles(text: str | None, width: int = 5) -> frozenset:
@@ -74,7 +74,7 @@ def test_a_prefix_grows_while_that_saves_more_than_it_costs():
 def test_groups_over_many_blocks_and_tiles(spark, monkeypatch, seed, threshold, width):
     monkeypatch.setattr(prefixes, "MIN_BLOCK_BYTES", 2000)
     monkeypatch.setattr(prefixes, "MAX_BLOCK_BYTES", 4000)
-    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 7)
+    monkeypatch.setattr(candidates, "TILE_ROWS", 7)
     rows = variants(seed)
     found = groups_of(documents(spark, rows), threshold, width)
     assert bag(found) == bag(all_groups(rows, threshold, width))
@@ -100,18 +100,56 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     ]
 
 
-def test_a_crowd_of_variants_costs_about_one_verification_each(spark, monkeypatch):
-    verified, candidates = jaccard_join._SelfJoin.verified, []
+@pytest.fixture
+def verifications(monkeypatch) -> list[int]:
+    """The number of candidates that each round of a join verifies."""
+    verified, counts = jaccard_join._SelfJoin.verified, []
 
     def counting(join, pairs):
-        candidates.append(pairs.count())
+        counts.append(pairs.count())
         return verified(join, pairs)
 
     monkeypatch.setattr(jaccard_join._SelfJoin, "verified", counting)
+    return counts
+
+
+@pytest.fixture
+def useless_anchors(spark, monkeypatch):
+    no_pairs = frame(spark, "node long, other long", [])
+    monkeypatch.setattr(jaccard_join, "anchor_candidates", lambda *_: no_pairs)
+
+
+def crowd(size: int) -> list[tuple[int, str]]:
+    """Texts that differ from an absent original in one word each."""
     words = [f"w{n}" for n in range(150)]
-    rows = [(n, " ".join([*words[: n % 150], f"v{n}", *words[n % 150 + 1 :]])) for n in range(1500)]
-    assert {group for *_, group in groups_of(documents(spark, rows))} == {0}
-    assert sum(candidates) < 3 * len(rows)
+    return [(n, " ".join([*words[: n % 150], f"v{n}", *words[n % 150 + 1 :]])) for n in range(size)]
+
+
+def test_a_crowd_of_variants_costs_about_one_verification_each(spark, verifications):
+    assert {group for *_, group in groups_of(documents(spark, crowd(1500)))} == {0}
+    assert sum(verifications) < 3 * 1500
+
+
+def test_a_crowd_that_no_anchor_settles_is_not_paired_up(spark, verifications, useless_anchors):
+    assert {group for *_, group in groups_of(documents(spark, crowd(1500)))} == {0}
+    assert sum(verifications) < 20 * 1500
+
+
+def test_rounds_against_crowds_lose_no_link(spark, monkeypatch, verifications, useless_anchors):
+    monkeypatch.setattr(jaccard_join, "CROWDED_MEETINGS", 0)
+    rows = variants(5)
+    assert bag(groups_of(documents(spark, rows))) == bag(all_groups(rows))
+    assert len(verifications) > 2
+
+
+def test_unlinked_pages_of_one_template_are_compared_only_with_its_halves(spark):
+    template = [f"w{n}" for n in range(100)]
+    pages = [(n, " ".join([*template, *[f"p{n}.{m}" for m in range(22)]])) for n in range(500)]
+    halves = [(500, " ".join(template[:52])), (501, " ".join(template[48:]))]
+    join = jaccard_join._SelfJoin.of(documents(spark, pages + halves), 0.8, 5)
+    lists = candidates.OpenLists.of(join.nodes.selectExpr("*", "node AS label"), join.threshold)
+    comparisons = "max(guests[0] * hosts[0] + guests[1] * hosts[1])"
+    assert lists.postings.selectExpr(comparisons).first()[0] == len(pages)
 
 
 def test_odd_rows(odd_docs, no_docs):
