@@ -31,8 +31,8 @@ from duetally.operators.joins import spread_lookup
 # Crowds remain while a posting would meet more than this many others on average.
 CROWDED_MEETINGS = 8
 
-# Each round against crowds tries this many times as many random nodes of a list as the last.
-ROUND_GROWTH = 4
+# Each sweep over the crowds tries this many times as many random nodes of a list as the last.
+SWEEP_GROWTH = 4
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -101,10 +101,10 @@ class _SelfJoin:
             return stored(self.verified(candidates).select("node", "other"))
 
         links = links_among(anchor_candidates(self.nodes, self.threshold))
-        lists, hosts = OpenLists.of(self.labelled(links), self.threshold), ROUND_GROWTH
+        lists, hosts = OpenLists.of(self.labelled(links), self.threshold), SWEEP_GROWTH
         while lists.meetings_beyond(hosts) > CROWDED_MEETINGS:
             links = connected_components(links.union(links_among(lists.candidates(hosts))))
-            lists, hosts = OpenLists.of(self.labelled(links), self.threshold), hosts * ROUND_GROWTH
+            lists, hosts = OpenLists.of(self.labelled(links), self.threshold), hosts * SWEEP_GROWTH
         return links_among(lists.candidates()).union(links)
 
     def labelled(self, links: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
 
 @pytest.fixture
 def verifications(monkeypatch) -> list[int]:
-    """The number of candidates that each round of a join verifies."""
+    """The number of candidates that each sweep of a join verifies."""
     verified, counts = jaccard_join._SelfJoin.verified, []
 
     def counting(join, pairs):
@@ -135,7 +135,7 @@ def test_a_crowd_that_no_anchor_settles_is_not_paired_up(spark, verifications, u
     assert sum(verifications) < 20 * 1500
 
 
-def test_rounds_against_crowds_lose_no_link(spark, monkeypatch, verifications, useless_anchors):
+def test_sweeps_over_crowds_lose_no_link(spark, monkeypatch, verifications, useless_anchors):
     monkeypatch.setattr(jaccard_join, "CROWDED_MEETINGS", 0)
     rows = variants(5)
     assert bag(groups_of(documents(spark, rows))) == bag(all_groups(rows))
