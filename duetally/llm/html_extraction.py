@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from duetally.llm.batches import annotated
 from duetally.llm.documents import text_of
-from duetally.llm.html_lines import Line, page_lines
+from duetally.llm.html_lines import Element, Line, page_lines
 
 WINDOW_LINES = 2
 
@@ -75,17 +75,29 @@ def surges_and_dives(lengths: list[int]) -> Iterator[slice]:
 
 
 def _length(line: Line) -> int:
-    may_be_links = line.in_article or line.heading and line.declared
+    inside = line.element
+    may_be_links = inside.in_article or inside.heading and inside.declared
     if line.link_share > MAX_LINK_SHARE and not may_be_links:
         return 0
-    return len(line.text) * (DECLARED_WEIGHT if line.declared else 1)
+    return len(line.text) * (DECLARED_WEIGHT if inside.declared else 1)
 
 
 def _with_blank_lines(lines: list[Line]) -> Iterator[Line | None]:
-    """Put a blank line for each container between two lines. A heading stays with what follows."""
     for previous, line in zip([*lines[:1], *lines], lines):
-        if previous.declared != line.declared:
-            yield from [None] * WINDOW_LINES
-        elif not previous.heading:
-            yield from [None] * previous.place.distance(line.place, WINDOW_LINES)
+        yield from [None] * _blank_lines(previous.element, line.element)
         yield line
+
+
+def _blank_lines(before: Element, after: Element) -> int:
+    """The markup between two lines, as one blank line for each container that ends or begins.
+
+    A heading stays with what follows. Siblings of one kind are as good as one container if they
+    hold their text alike, as when a page wraps each of its paragraphs.
+    """
+    if before.declared != after.declared:
+        return WINDOW_LINES
+    if before.heading or before.container is after.container:
+        return 0
+    if before.place is after.place and before.bare != after.bare:
+        return WINDOW_LINES
+    return before.place.distance(after.place, WINDOW_LINES)

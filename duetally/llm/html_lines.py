@@ -80,20 +80,17 @@ class Place:
         return steps
 
 
-class Line(NamedTuple):
-    """A block's text, the share of it inside links, and whether the page declares it content."""
-
-    text: str
-    link_share: float
-    place: Place
-    declared: bool
-    in_article: bool
-    heading: bool
+class Element(NamedTuple):
+    """An open element, and what holds inside it.
 
+    `container` tells apart the siblings that share a place. `bare` is true directly inside one,
+    rather than in a paragraph or the like, and `declared` where the page says its content is.
+    """
 
-class _Element(NamedTuple):
     tag: str
     place: Place
+    container: object = None
+    bare: bool = True
     furniture: bool = False
     side_story: bool = False
     declared: bool = False
@@ -102,6 +99,14 @@ class _Element(NamedTuple):
     heading: bool = False
 
 
+class Line(NamedTuple):
+    """A block's text, the share of it inside links, and the element in which it ends."""
+
+    text: str
+    link_share: float
+    element: Element
+
+
 def page_lines(html: str) -> list[Line]:
     """The lines of a page in order. Any input is accepted, in time proportional to its length."""
     reader = _Reader()
@@ -123,9 +128,9 @@ class _Reader:
 
     def __init__(self):
         self.lines: list[Line] = []
-        self._stack = [_Element("", Place())]
+        self._stack = [Element("", Place())]
         self._open_tags = Counter()
-        self._pending: list[tuple[str, _Element]] = []
+        self._pending: list[tuple[str, Element]] = []
         self._after_break = False
 
     def text(self, text: str) -> None:
@@ -162,12 +167,11 @@ class _Reader:
         raw = "".join(text for text, _ in self._pending)
         if text := " ".join(raw.split()):
             linked = sum(len(part.strip()) for part, inside in self._pending if inside.in_link)
-            share, at = linked / len(text), self._pending[-1][1]
-            self.lines.append(Line(text, share, at.place, at.declared, at.in_article, at.heading))
+            self.lines.append(Line(text, linked / len(text), self._pending[-1][1]))
         self._pending.clear()
 
 
-def _entered(parent: _Element, tag: str, attribute_text: str) -> _Element:
+def _entered(parent: Element, tag: str, attribute_text: str) -> Element:
     """What holds inside an element, given what holds around it."""
     attributes = {
         name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)
@@ -179,12 +183,13 @@ def _entered(parent: _Element, tag: str, attribute_text: str) -> _Element:
     is_title = tag == "h1" and parent.in_article and not side_story
     furniture = parent.furniture or tag in _FURNITURE or bool(marks)
 
-    place = parent.place
-    if tag in _CONTAINERS and not parent.in_article:
-        place = place.child(tag, attributes.get("class") or attributes.get("id", ""))
-    return _Element(
+    contains = tag in _CONTAINERS and not parent.in_article
+    kind = attributes.get("class") or attributes.get("id", "")
+    return Element(
         tag,
-        place,
+        place=parent.place.child(tag, kind) if contains else parent.place,
+        container=object() if contains else parent.container,
+        bare=contains or parent.bare and tag not in _TEXT_BLOCKS,
         furniture=_is_hidden(attributes) or furniture and not (is_content or is_title),
         side_story=side_story,
         declared=parent.declared or is_content,

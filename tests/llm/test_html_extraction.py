@@ -1,7 +1,9 @@
 """The main text of pages in several styles. The pages and their comments are made up."""
 
+import re
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,6 +27,8 @@ LAYOUTS = {
     f"<div id=rightSidebar>{ASIDE * 9}</div></div>",
     "unnamed": f"<div class=a><ul>{MENU}</ul></div><div class=b>Buy now!</div>"
     f"<div class=c>{ARTICLE}</div><div class=d>{ASIDE}</div><div class=e>Contact us</div>",
+    "nothing but divs": f"<div><ul>{MENU}</ul></div><div>Buy now!</div><div>{ARTICLE}</div>"
+    "<div>Contact us</div>",
     "table": f"<table><tr><td class=l><ul>{MENU}</ul><td class=m>{ARTICLE}<td class=r>{ASIDE}",
     "wrapped blocks": "".join(f"<div class=row><div><p>{block}</div></div>" for block in BLOCKS),
     "breaks": f"<div class=post>{'<br> <br/>'.join(BLOCKS)}</div><div class=z>Thanks</div>",
@@ -65,6 +69,13 @@ def test_a_list_of_links_does_not_cut_an_article_short():
     assert main_text(page).split("\n\n") == [*BLOCKS, "One", "Two", "Last words."]
 
 
+def test_the_distribution_finds_the_sample_articles_without_any_hint(small):
+    pages = pq.read_table(f"{small}/pages.parquet")["html"].to_pylist()
+    hints = re.compile("<(/?)(?:nav|article|footer|div)[^>]*>")
+    same = [main_text(hints.sub(r"<\1div>", page)) == main_text(page) for page in pages]
+    assert sum(same) >= 0.95 * len(pages)
+
+
 def test_a_stretch_runs_from_the_foot_of_a_surge_to_the_dive():
     lengths = [9, 0, 0, 3, 0, 200, 150, 0, 4, 0, 0, 20, 0, 0, 90]
     assert list(surges_and_dives(lengths)) == [slice(3, 9), slice(14, 15)]
