@@ -4,9 +4,11 @@ from collections.abc import Callable
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,9 +22,7 @@ from duetally.llm.words import split_words
 CACHED_WORDS = 1_500_000
 
 # The tokenizer spends about a hundred bytes per token, so it is given this much text at once.
-TOKENIZER_BYTES = 1 << 14
-
-_SEPARATOR = "~"
+TOKENIZER_BYTES = 1 << 12
 
 
 def token_pieces(
@@ -35,7 +35,7 @@ def token_pieces(
     is the end_id alone. Each row counts as a document, whatever its doc_id.
 
     word_by_word tokenises each distinct word once, which is several times faster. It suits only
-    tokenizers that drop white space and never merge across it.
+    tokenizers that drop white space and merge neither across it nor a letter with a mark after it.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, partial(_Encoder, definition))
@@ -66,18 +66,38 @@ class _Encoder:
     """Gives the ids of all texts and each text's bounds among them. It never cuts or pads."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cached = SliceCache(partial(_in_parts, self._jointly), CACHED_WORDS)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._cached = SliceCache(self._uncached, CACHED_WORDS)
+
+        in_special_tokens = "".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+        self._is_letter = _byte_mask(ascii_letters)
+        self._is_mark = _byte_mask(punctuation) & ~_byte_mask(in_special_tokens)
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
     def by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return unpacked(_in_parts(self._separately, texts), "<u4")
 
     def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Letters are looked up apart from the marks after them, which leaves fewer unknown."""
         words, word_bounds = split_words(texts)
-        ids, bounds = unpacked(self._cached(words), "<u4")
-        return ids, bounds[word_bounds]
+        utf8, byte_bounds = unpacked(words)
+        is_cut = np.zeros(len(utf8) + 1, bool)
+        is_cut[1:-1] = self._is_letter.take(utf8[:-1]) & self._is_mark.take(utf8[1:])
+        is_cut[byte_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, bounds = unpacked(self._cached(packed(utf8, cuts)), "<u4")
+        return ids, bounds[np.searchsorted(cuts, byte_bounds[word_bounds])]
+
+    def _uncached(self, words: pa.Array) -> pa.Array:
+        plain = np.asarray(pc.utf8_is_alpha(words.cast(pa.large_string())))
+        others = _in_parts(self._separately, words.filter(~plain))
+        results = pa.concat_arrays([others, _in_parts(self._jointly, words.filter(plain))])
+        return results.take(np.argsort(np.argsort(plain, kind="stable")))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -88,13 +108,16 @@ class _Encoder:
         return packed(np.fromiter(chain.from_iterable(rows), "<u4"), bounds_of([*map(len, rows)]))
 
     def _jointly(self, words: list[str]) -> pa.Array:
-        """Spare the cost per call by separating the words, unless one holds the separator's id."""
-        separator, joined = self._ids([_SEPARATOR, f" {_SEPARATOR} ".join([*words, ""])])
-        ids = np.array(joined, "<u4")
-        ends = np.flatnonzero(np.isin(ids, separator))
+        """Encode words of letters as one text, if the tokens that end words tell them apart."""
+        ids = np.array(self._ids([" ".join(words)])[0], "<u4")
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
             return self._separately(words)
-        return packed(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return packed(ids, np.append(0, ends))
+
+
+def _byte_mask(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
 
 
 def _in_parts(encode: Callable[[list[str]], pa.Array], cells: pa.Array) -> pa.Array:

@@ -1,5 +1,6 @@
 """Packing: the planner on known optima, the pieces against the tokenizer, and the layout."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -75,6 +76,14 @@ def test_pieces_are_the_tokenizers_ids_cut_at_the_capacity(
     assert bag(pieces.collect()) == bag(expected)
 
 
+def test_word_by_word_gives_the_ids_of_whole_texts_whatever_marks_they_hold(spark, tokenizer_dir):
+    dice, path = random.Random(0), tokenizer_dir / "word_bpe_49k.json"
+    parts = [*"aZs1éİ'.,=~#|< \n\xa0\u0301\u0338", "'ll", "<|endoftext|>", "<|EndOfText|>"]
+    docs = documents(spark, [(n, "".join(dice.choices(parts, k=n % 30))) for n in range(3000)])
+    by_words = token_pieces(docs, path, 4096, 1, word_by_word=True)
+    assert tuples(by_words) == tuples(token_pieces(docs, path, 4096, 1))
+
+
 def test_a_document_is_cut_only_if_it_is_longer_than_a_sequence(spark, tokenizer_dir):
     docs = documents(spark, [(words, "a " * words) for words in (3, 4, 7)])
     pieces = token_pieces(docs, tokenizer_dir / "word_bpe_49k.json", 4, 1, word_by_word=True)
