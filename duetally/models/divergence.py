@@ -48,8 +48,8 @@ def examples(treated: DataFrame, held: DataFrame) -> DataFrame:
     return labelled.dropna(subset=["vencimento", "diverges"])
 
 
-def fit(training: DataFrame) -> PipelineModel | None:
-    """Learn from labelled examples; None if there are none.
+def fit(training: DataFrame, path: str) -> PipelineModel | None:
+    """Learn from labelled examples and store the model at a new path; None if there are none.
 
     Equal examples are counted first, so the optimiser passes over combinations, not titles. The
     penalty is a unit normal prior on each weight, which keeps rare developments near the average.
@@ -71,9 +71,11 @@ def fit(training: DataFrame) -> PipelineModel | None:
             maxIter=30,
             tol=1e-5,
         )
-        return Pipeline(stages=[hasher, regression]).fit(tally)
+        Pipeline(stages=[hasher, regression]).fit(tally).save(path)
     finally:
         tally.unpersist()
+    # A model fresh from fitting refers to its session, which cannot always be sent to tasks.
+    return PipelineModel.load(path)
 
 
 def with_score(titles: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -100,10 +102,8 @@ def divergence_prediction(
     with run.output(MODEL_FOLDER) as out:
         known = out.cached(examples(builder.treated_ledger(run), builder.held_titles(run)))
         is_older = F.col("vencimento") < cutoff
-        model = fit(known.where(is_older))
+        model = fit(known.where(is_older), f"{out.folder}/model")
         if model is None:
             out.report("there are no older titles to learn from")
-        else:
-            model.save(f"{out.folder}/model")
         scored = with_score(known.where(~is_older), model)
         return out.store(scored.select("chave", "diverges", "score"))

@@ -95,6 +95,11 @@ def test_divergence_model_beats_the_rate_per_kind_on_later_titles(spark, large,
     assert all(again[row.chave] == pytest.approx(row.score) for row in scored)
 
 
+def test_the_model_scores_in_a_session_that_has_published_a_stage(spark, tiny):
+    builder.builder_treat(spark, tiny)
+    assert divergence.divergence_prediction(spark, tiny).count() > 0
+
+
 def test_later_labels_do_not_influence_the_scores(spark, tmp_path):
     def scores(later_amount):
         dues = {f"{n:02}": "1/1/2020" if n < 6 else "1/1/2025" for n in range(9)}
