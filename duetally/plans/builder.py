@@ -50,6 +50,7 @@ from duetally.plans.debtor_lists import LITIGATION, blocked_documents
 from duetally.plans.outputs import Output
 from duetally.plans.policy import BUILDER_FILTERS, STANDARD_POLICY, Policy
 from duetally.plans.runs import DailyRun, Run, stage
+from duetally.session import materialised
 from duetally.sinks.layouts import CONTACTS_LAYOUT, RETURNS_LAYOUT, SETTLEMENTS_LAYOUT
 
 # Statuses as the builder and the agency spell them.
@@ -286,7 +287,7 @@ def additions_stage(run: Run, out: Output) -> DataFrame:
 
 def store_contacts(run: Run, out: Output, titles: DataFrame) -> DataFrame:
     """Store and export what the builder's ledger knows of the debtors of some titles."""
-    debtors = out.cached(titles.select("cpfcnpj_cliente").distinct())
+    debtors = materialised(titles.select("cpfcnpj_cliente").distinct())
     note = ledger_label(run.rows(treat_stage), run.policy)
     rows = out.store(find_contacts(debtors, treated_ledger(run), note), **contacts.contact_counts())
     out.export("import", contacts.phones_first(rows), CONTACTS_LAYOUT)
