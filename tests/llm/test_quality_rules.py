@@ -105,7 +105,9 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_prove(spark, calibration)
     assert strata.keys() == {"aa", "tables"}
     # Rungs 2 to 12 all tell the bars from the prose, and 7 is their middle.
     assert (strata["aa"].n_good, strata["aa"].rungs[0]) == (200, 7)
-    assert strata["tables"].cutoffs == [None] * len(RULES)
+    # A table has 59 bars in 119 words, which passes the first rung's 0.5 and no other.
+    assert strata["tables"].certified_rung == 1
+    assert strata["tables"].cutoffs == [rule.lenient for rule in RULES]
     langs = ["aa", "tables", "rare", "unseen", None]
     docs = documents(spark, [(n, spam(1001), lang) for n, lang in enumerate(langs)])
     assert tuples(judge(measure(docs), calibration), "doc_id", "failed_rules") == [
