@@ -15,7 +15,7 @@ from duetally.llm.documents import unused_name
 from duetally.llm.ragged import bounds_of, run_starts
 
 # Working arrays are tens of times as large as the text, so a task takes this much at once.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def slices(cells: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -42,6 +42,8 @@ def annotated(
                 results = zip(describe(batch[part]), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker may now lie idle while the executor needs the memory for other tasks.
+        pa.default_memory_pool().release_unused()
 
     # Marked non-deterministic only so that Catalyst does not copy the call into later filters.
     call = F.arrow_udf(describe_batches, schema).asNondeterministic()

@@ -15,8 +15,12 @@ from duetally.session import PLAN_SETTINGS, borrowed_settings, materialised
 # Tables of a few numbers per row are broadcast up to this many rows, and shuffled beyond it.
 BROADCAST_ROWS = 1 << 20
 
-# Once a step's table is written, nothing reads its shuffle files again.
-_STEP_SETTINGS = PLAN_SETTINGS | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = PLAN_SETTINGS | {
+    # Once a step's table is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the JVM's heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def text_of(column: str = "text") -> Column:

@@ -19,7 +19,7 @@ from duetally.llm.ragged import bounds_of, listed, packed, ranges, unpacked
 from duetally.llm.slice_cache import SliceCache, per_worker
 from duetally.llm.words import split_words
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_000_000
 
 # The tokenizer spends about a hundred bytes per token, so it is given this much text at once.
 TOKENIZER_BYTES = 1 << 12
@@ -38,11 +38,11 @@ def token_pieces(
     tokenizers that drop white space and merge neither across it nor a letter with a mark after it.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = per_worker(docs.sparkSession, partial(_Encoder, definition))
+    kind = _WordEncoder if word_by_word else _TextEncoder
+    own_encoder = per_worker(docs.sparkSession, partial(kind, definition))
 
     def describe(texts: pa.Array) -> list:
-        ids, bounds = encoder().by_words(texts) if word_by_word else encoder().by_texts(texts)
-        return [_cut(ids, bounds, capacity, end_id)]
+        return [_cut(*own_encoder().encode(texts), capacity, end_id)]
 
     cut = annotated(docs.select("doc_id", "text"), text_of(), describe, "pieces array<binary>")
     return cut.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
@@ -62,45 +62,31 @@ def _cut(ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.
     return listed(packed(ids, np.append(starts, len(ids))), bounds_of(counts))
 
 
-class _Encoder:
-    """Gives the ids of all texts and each text's bounds among them. It never cuts or pads."""
+class _TextEncoder:
+    """The tokenizer itself, set never to cut or pad."""
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._cached = SliceCache(self._uncached, CACHED_WORDS)
-
-        in_special_tokens = "".join(map(str, tokenizer.get_added_tokens_decoder().values()))
-        self._is_letter = _byte_mask(ascii_letters)
-        self._is_mark = _byte_mask(punctuation) & ~_byte_mask(in_special_tokens)
         vocabulary = tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and each text's bounds among them."""
         return unpacked(_in_parts(self._separately, texts), "<u4")
 
-    def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Letters are looked up apart from the marks after them, which leaves fewer unknown."""
-        words, word_bounds = split_words(texts)
-        utf8, byte_bounds = unpacked(words)
-        is_cut = np.zeros(len(utf8) + 1, bool)
-        is_cut[1:-1] = self._is_letter.take(utf8[:-1]) & self._is_mark.take(utf8[1:])
-        is_cut[byte_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        ids, bounds = unpacked(self._cached(packed(utf8, cuts)), "<u4")
-        return ids, bounds[np.searchsorted(cuts, byte_bounds[word_bounds])]
-
-    def _uncached(self, words: pa.Array) -> pa.Array:
+    def packed_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
         plain = np.asarray(pc.utf8_is_alpha(words.cast(pa.large_string())))
         others = _in_parts(self._separately, words.filter(~plain))
         results = pa.concat_arrays([others, _in_parts(self._jointly, words.filter(plain))])
         return results.take(np.argsort(np.argsort(plain, kind="stable")))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
     def _separately(self, texts: list[str]) -> pa.Array:
@@ -116,6 +102,29 @@ class _Encoder:
         return packed(ids, np.append(0, ends))
 
 
+class _WordEncoder:
+    """Asks the tokenizer only about the words that it has not met before."""
+
+    def __init__(self, definition: str):
+        uncached = _TextEncoder(definition)
+        self._cached = SliceCache(uncached.packed_words, CACHED_WORDS)
+        special_tokens = uncached.tokenizer.get_added_tokens_decoder().values()
+        self._is_letter = _byte_mask(ascii_letters)
+        self._is_mark = _byte_mask(punctuation) & ~_byte_mask("".join(map(str, special_tokens)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and each text's bounds among them."""
+        words, word_bounds = split_words(texts)
+        utf8, byte_bounds = unpacked(words)
+        # Looking letters up apart from the marks after them leaves far fewer unknown.
+        is_cut = np.zeros(len(utf8) + 1, bool)
+        is_cut[1:-1] = self._is_letter.take(utf8[:-1]) & self._is_mark.take(utf8[1:])
+        is_cut[byte_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, bounds = unpacked(self._cached(packed(utf8, cuts)), "<u4")
+        return ids, bounds[np.searchsorted(cuts, byte_bounds[word_bounds])]
+
+
 def _byte_mask(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))
 
