@@ -17,8 +17,9 @@ from duetally.llm.documents import broadcast_if_small, shuffle_partitions, store
 from duetally.llm.packing_plan import Configuration, plan_packing
 from duetally.llm.ragged import bounds_of
 
-# The pieces of one length are numbered in shards of about this many at most.
-MAX_SHARD_ROWS = 1 << 20
+# The pieces of one length are numbered in shards. They may carry their ids, so tokens are counted.
+MAX_SHARD_TOKENS = 1 << 22
+SHARDS_PER_TASK = 16
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -68,9 +69,10 @@ def _numbered(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
 
     A common length is dealt over several shards, and each shard adds the size of those before it.
     """
-    shard_rows = min(max(histogram.sum() // shuffle_partitions(pieces), 1), MAX_SHARD_ROWS)
     lengths = np.flatnonzero(histogram)
-    shards = -(-histogram[lengths] // shard_rows)
+    tokens = histogram[lengths] * lengths
+    even_share = tokens.sum() // (SHARDS_PER_TASK * shuffle_partitions(pieces))
+    shards = -(-tokens // np.maximum(min(even_share, MAX_SHARD_TOKENS), lengths))
     classes = pieces.sparkSession.createDataFrame(
         pa.table({"length": lengths, "shards": shards, "shorter": bounds_of(histogram)[lengths]})
     )

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from duetally.errors import SpecError
 from duetally.llm.packing import assemble, pack
 from duetally.llm.packing_plan import best_fit, plan_packing, solve_fractionally
 from duetally.llm.token_pieces import token_pieces
+from tests import support
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import bag, frame, tuples
 
@@ -100,6 +102,15 @@ def test_the_layout_is_gapless_and_the_same_under_any_partitioning(spark):
     assert tuples(pack(pieces.repartition(5), 64)) == tuples(placed)
 
 
+def test_full_pieces_are_spread_by_their_tokens_not_their_number(spark):
+    pieces = spark.range(20_000).selectExpr(
+        "id AS doc_id", "0 AS piece", "IF(id % 50 = 0, 512, 1 + id % 9) AS length"
+    )
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loads = pack(pieces, 512).groupBy(F.spark_partition_id()).sum("length").collect()
+    assert max(tokens for _, tokens in loads) < 0.25 * sum(tokens for _, tokens in loads)
+
+
 def test_assembled_sequences_give_the_pieces_back(spark, tokenizer_dir):
     docs = documents(spark, [(n, prose(n, n)) for n in range(40)])
     pieces = token_pieces(docs, tokenizer_dir / "word_bpe_49k.json", 64, 1)
