@@ -7,15 +7,21 @@ The two are aligned by patience diff, and their common blocks, moved ones too, g
 A frequent line such as "Yes." is no sign that two documents overlap. Frequent lines therefore make
 a pair only if they are long enough together to be a block, as boilerplate and mass copies are.
 
+The short lines of a block may each have been seen first somewhere else. So a document is also
+paired with the earliest holder of each of its seeds: the shortest runs that are long enough to be a
+block, one from each line on and one up to it. Every line of a block lies in a seed within that
+block, so the same lines go as if the document were compared with all earlier ones.
+
 Only the lines that a pair has in common are gathered to align it. The shorter document asks the
 longer for them, so an anthology or a word list costs each of its many partners little.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duetally.llm.documents import row_key, stored, text_of, unused_name
@@ -27,6 +33,9 @@ _BLOCKS = "array<struct<first_line: int, n_lines: int>>"
 _BLOCKS_IN_ARROW = pa.list_(pa.struct({"first_line": pa.int32(), "n_lines": pa.int32()}))
 _SOURCED_BLOCKS = "array<struct<first_line: int, n_lines: int, source_id: bigint>>"
 
+# A document's side of a pair: the rank and the item, a number for its text, of each common line.
+_Outline = Sequence[tuple[int, int]]
+
 
 def drop_repeated_blocks(docs: DataFrame, min_chars: int = 30, rare_up_to: int = 20) -> DataFrame:
     """Every row with the blocks cut from its text, plus removed_blocks and n_removed_lines.
@@ -34,8 +43,8 @@ def drop_repeated_blocks(docs: DataFrame, min_chars: int = 30, rare_up_to: int =
     Lines end at \\n and are compared without surrounding white space. A block is a run of lines
     that follow each other in both documents, blank lines aside, with at least min_chars characters.
     Earlier means a smaller doc_id, so the first copy of a line always stays. A line is rare if it
-    occurs at most rare_up_to times. Each block has first_line (from 0), n_lines and the source_id
-    it was aligned with; blocks of different sources may overlap.
+    occurs at most rare_up_to times, which bears on the sources named but not on the lines cut. Each
+    block has first_line (from 0), n_lines and the source_id that holds it; blocks may overlap.
 
     A null text stays null, and a whole copy becomes empty. Repeats within a document, and between
     rows of one doc_id, are left alone, as are rows without a doc_id. Repeated rows get the same
@@ -111,32 +120,56 @@ def _shared_lines(lines: DataFrame, rare_up_to: int) -> DataFrame:
 
     `source` is the line's earliest holder. No other lines can align.
     """
-    facts = {
-        "source": F.min("holder"),
-        "last_id": F.max("holder.doc_id"),
-        "rare": F.count("*") <= rare_up_to,
-    }
-    shared = with_key_facts(
-        lines,
+    shared = _with_source(lines, rare=F.count("*") <= rare_up_to)
+    return shared.groupBy("holder", *_LINE, "chars", "source", "rare").agg(
+        F.collect_set("place").alias("places")
+    )
+
+
+def _with_source(hashed: DataFrame, **facts: Column) -> DataFrame:
+    """The rows whose hash several doc_ids have, with its earliest holder and any further facts."""
+    return with_key_facts(
+        hashed,
         _LINE,
         "holder",
-        facts,
+        {"source": F.min("holder"), "last_id": F.max("holder.doc_id"), **facts},
         refine=lambda counted: counted.where("source.doc_id < last_id"),
         how="inner",
     )
-    return shared.groupBy("holder", *_LINE, "chars", "source", "rare").agg(
-        F.collect_set("place").alias("places")
+
+
+def _seeds(shared: DataFrame, min_chars: int) -> DataFrame:
+    """The holder and a 96-bit hash of each seed that consists of several shared lines.
+
+    A seed of one line needs no row, because that line makes the same pair by itself.
+    """
+    document, reach = Window.partitionBy("holder"), max(min_chars - 1, 0)
+    lines = F.collect_list(F.struct("rank", "chars", F.struct(*_LINE).alias("line")))
+    onward = lines.over(document.orderBy(F.expr("stop - chars")).rangeBetween(0, reach))
+    backward = lines.over(document.orderBy("stop").rangeBetween(-reach, 0))
+    return (
+        shared.select("holder", *_LINE, "chars", F.explode("places.rank").alias("rank"))
+        .withColumn("stop", F.sum("chars").over(document.orderBy("rank")))
+        .select("holder", F.array(onward, backward).alias("runs"))
+        .select("holder", F.explode(F.array_distinct("runs")).alias("run"))
+        .where("size(run) > 1 AND array_max(run.rank) - array_min(run.rank) + 1 = size(run)")
+        .where(F.expr("aggregate(run.chars, 0L, (total, chars) -> total + chars)") >= min_chars)
+        .selectExpr("holder", "xxhash64(run.line) AS hash", "hash(run.line) AS check")
     )
 
 
 def _overlapping_pairs(shared: DataFrame, min_chars: int) -> DataFrame:
     """The later row_key and the source_id of each pair, and the row_keys shorter and longer."""
     chars = F.sum(F.col("chars").cast("long") * F.size("places"))
+    by_seed = _with_source(stored(_seeds(shared, min_chars))).where("source.doc_id < holder.doc_id")
     return (
         shared.where("source.doc_id < holder.doc_id")
         .groupBy("holder", "source")
         .agg((F.bool_or("rare") | (chars >= min_chars)).alias("overlap"))
         .where("overlap")
+        .select("holder", "source")
+        .union(by_seed.select("holder", "source"))
+        .distinct()
         .selectExpr(
             "holder.row_key",
             "source.doc_id AS source_id",
@@ -174,7 +207,53 @@ def _common_blocks(lines: list[dict], min_chars: int) -> Iterator[tuple[int, int
         ((ranks[here] - number, their_ranks[there] - number), here)
         for number, (here, there) in enumerate(matches)
     )
-    for _, run in groupby(drifts, key=lambda drift: drift[0]):
-        block = [here for _, here in run]
-        if sum(lines[items[here]]["chars"] for here in block) >= min_chars:
-            yield line_numbers[block[0]], line_numbers[block[-1]] - line_numbers[block[0]] + 1
+    chars = [line["chars"] for line in lines]
+    runs = ([here for _, here in run] for _, run in groupby(drifts, key=lambda drift: drift[0]))
+    blocks = [run for run in runs if sum(chars[items[here]] for here in run) >= min_chars]
+    left = set(range(len(items))).difference(*blocks)
+    if left:
+        blocks += _unaligned_blocks(list(zip(ranks, items)), theirs, left, chars, min_chars)
+    for block in blocks:
+        yield line_numbers[block[0]], line_numbers[block[-1]] - line_numbers[block[0]] + 1
+
+
+def _unaligned_blocks(
+    ours: _Outline, theirs: _Outline, left: set[int], chars: list[int], min_chars: int
+) -> Iterator[range]:
+    """The common blocks that hold positions which the alignment has left.
+
+    An alignment gives a repeated line one partner, and so breaks a block that needs another.
+    """
+    seeds = [seed for seed in _seeds_in(ours, chars, min_chars) if not left.isdisjoint(seed[1])]
+    known = dict(reversed(_seeds_in(theirs, chars, min_chars))) if seeds else {}
+    stop = 0
+    for items, seed in seeds:
+        if items in known and not left.isdisjoint(range(max(seed.start, stop), seed.stop)):
+            stop, their_stop = seed.stop, known[items].stop
+            while (
+                _follows(ours, stop)
+                and _follows(theirs, their_stop)
+                and ours[stop][1] == theirs[their_stop][1]
+            ):
+                stop, their_stop = stop + 1, their_stop + 1
+            yield range(seed.start, stop)
+
+
+def _seeds_in(outline: _Outline, chars: list[int], min_chars: int) -> list[tuple[tuple, range]]:
+    """The items and the positions of each seed of one document, in order."""
+    ranks, items = zip(*outline)
+    before = list(accumulate((chars[item] for item in items), initial=0))
+    spans = set()
+    for at in range(len(items)):
+        spans.add((at, bisect_left(before, before[at] + min_chars, lo=at + 1)))
+        spans.add((bisect_right(before, before[at + 1] - min_chars, hi=at + 1) - 1, at + 1))
+    return [
+        (items[start:stop], range(start, stop))
+        for start, stop in sorted(spans)
+        if 0 <= start and stop <= len(items) and ranks[stop - 1] - ranks[start] == stop - 1 - start
+    ]
+
+
+def _follows(outline: _Outline, at: int) -> bool:
+    """Whether a line stands at this position, directly after the one before it."""
+    return at < len(outline) and outline[at][0] == outline[at - 1][0] + 1

@@ -1,7 +1,7 @@
-"""Patience alignment, and line deduplication against a plain version on whole documents."""
+"""Patience alignment, and line deduplication against a search of all earlier documents."""
 
 import random
-from collections import Counter
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from duetally.llm import line_dedup
 from duetally.llm.line_dedup import drop_repeated_blocks
-from duetally.llm.patience import patience_matches, with_moves
+from duetally.llm.patience import patience_matches
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import bag, tuples
 
@@ -22,24 +22,18 @@ def cleaned(spark, *texts: list[str], **options) -> list[list[str]]:
     return [text.split("\n") for _, text in rows]
 
 
-def plainly_cleaned(texts: list[list[str]], min_chars: int, rare_up_to: int) -> list[list[str]]:
-    """Align each text with its sources in turn, on all the lines that two texts have."""
-    counts = Counter(line for lines in texts for line in lines)
-    holders = {line: [n for n, lines in enumerate(texts) if line in lines] for line in counts}
-    shared = [[at for at, line in enumerate(lines) if holders[line][1:]] for lines in texts]
-    results = []
-    for number, lines in enumerate(texts):
-        removed = set()
-        for source in range(number):
-            own = [line for line in lines if holders[line][0] == source]
-            if any(counts[line] <= rare_up_to for line in own) or len("".join(own)) >= min_chars:
-                outlines = [[texts[n][at] for at in shared[n]] for n in (number, source)]
-                blocks = {}
-                for ours, theirs in with_moves(*outlines, patience_matches(*outlines)):
-                    here, there = shared[number][ours], shared[source][theirs]
-                    blocks[here, there] = blocks.pop((here - 1, there - 1), []) + [here]
-                for block in blocks.values():
-                    removed.update(block * (sum(len(lines[at]) for at in block) >= min_chars))
+def runs_of(lines: list[str]) -> list[tuple[range, tuple[str, ...]]]:
+    spans = combinations(range(len(lines) + 1), 2)
+    return [(range(start, stop), tuple(lines[start:stop])) for start, stop in spans]
+
+
+def exhaustively_cleaned(texts: list[list[str]], min_chars: int) -> list[list[str]]:
+    """Look for every run of lines of each text in all the earlier texts."""
+    seen, results = set(), []
+    for lines in texts:
+        runs = [(span, run) for span, run in runs_of(lines) if len("".join(run)) >= min_chars]
+        removed = {at for span, run in runs if run in seen for at in span}
+        seen.update(run for _, run in runs)
         results.append([line for at, line in enumerate(lines) if at not in removed] or [""])
     return results
 
@@ -69,6 +63,33 @@ def test_moved_and_repeated_blocks_go_too(spark):
     assert cleaned(spark, first, [B, C, D, A, "Yes.", E, A]) == [first, [D, E]]
 
 
+def test_a_block_goes_whole_though_its_lines_were_first_seen_apart(spark):
+    one, two = "Twenty letters or so.", "And as many again."
+    apart = [[one], [two], [A], [B], ["Yes."], ["No."]]
+    blocks = [[one, "", two], [A, "Yes."], ["No.", B]]
+    copies = [[f"own {n}", *block, f"end {n}"] for n, block in enumerate(blocks)]
+    assert cleaned(spark, *apart, *blocks, *copies) == [
+        *apart,
+        *[[one, "", two], ["Yes."], ["No."]],
+        *[[lines[0], lines[-1]] for lines in copies],
+    ]
+
+
+@pytest.mark.parametrize("rare_up_to", [0, 20])
+def test_few_distinct_lines_against_all_earlier_documents(spark, rare_up_to):
+    dice = random.Random(1)
+    lines = [letter * dice.choice([2, 5, 9, 14, 30]) for letter in "abcdefghij"]
+    texts = [dice.choices(lines[: dice.randint(2, 10)], k=dice.randint(1, 20)) for _ in range(200)]
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    rows = drop_repeated_blocks(docs, rare_up_to=rare_up_to).orderBy("doc_id").collect()
+    assert [row.text.split("\n") for row in rows] == exhaustively_cleaned(texts, min_chars=30)
+    for row in rows:
+        for first, count, source in row.removed_blocks:
+            block = tuple(texts[row.doc_id][first : first + count])
+            assert source < row.doc_id and len("".join(block)) >= 30
+            assert block in {run for _, run in runs_of(texts[source])}
+
+
 def test_blocks_name_their_source(spark):
     docs = documents(spark, [(7, f"{A}\n{B}"), (8, C), (9, "\n".join([C, D, A, B]))])
     row = drop_repeated_blocks(docs).where("doc_id = 9").first()
@@ -110,7 +131,7 @@ def test_random_documents(spark):
             fresh = [f"line {dice.randrange(10 ** dice.randint(1, 4))}" for _ in range(2)]
             lines += other[at : at + dice.randrange(6)] + fresh
         texts.append(lines)
-    expected = plainly_cleaned(texts, min_chars=14, rare_up_to=4)
+    expected = exhaustively_cleaned(texts, min_chars=14)
     assert cleaned(spark, *texts, min_chars=14, rare_up_to=4) == expected != texts
 
 
