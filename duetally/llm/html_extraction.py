@@ -3,6 +3,9 @@
 With the markup stripped, a page is lines of text and the blank lines where markup was. Summing the
 lengths over a sliding window of lines gives a curve that surges where the article begins and dives
 to zero where it ends. The text between the two points is kept.
+
+A list of links or a change of container makes the curve dive within an article too. The largest
+stretch therefore only locates the article, and the others are kept by where they stand to it.
 """
 
 from collections.abc import Iterator
@@ -13,14 +16,14 @@ from pyspark.sql import DataFrame
 
 from duetally.llm.batches import annotated
 from duetally.llm.documents import text_of
-from duetally.llm.html_lines import Element, Line, page_lines
+from duetally.llm.html_lines import Container, Element, Line, page_lines
 
 WINDOW_LINES = 2
 
 # The curve surges where it reaches this share of the page's peak.
 SURGE_SHARE = 0.25
 
-# A stretch is kept if it has this share of the text of the page's largest.
+# A stretch unrelated to the page's largest is kept if it surges and has this share of its text.
 MASS_SHARE = 0.6
 
 # Text that the page declares to be its article or main part counts this many times.
@@ -50,18 +53,15 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     lines = list(_with_blank_lines(page_lines(html)))
     lengths = [_length(line) if line else 0 for line in lines]
-    stretches = list(surges_and_dives(lengths))
-    masses = [sum(lengths[stretch]) for stretch in stretches]
-    least = MASS_SHARE * max(masses, default=0)
-    kept = (lines[stretch] for stretch, mass in zip(stretches, masses) if mass >= least)
+    kept = (lines[stretch] for stretch in _article_stretches(lines, lengths))
     return "\n\n".join(line.text for stretch in kept for line in stretch if line)
 
 
-def surges_and_dives(lengths: list[int]) -> Iterator[slice]:
+def surges_and_dives(lengths: list[int], share: float = SURGE_SHARE) -> Iterator[slice]:
     """The stretches of lines from the foot of a surge to the next dive."""
     before = list(accumulate([*lengths, *[0] * WINDOW_LINES], initial=0))
     curve = [after - start for start, after in zip(before, before[WINDOW_LINES:])]
-    threshold = SURGE_SHARE * max(curve)
+    threshold = share * max(curve)
     foot, surged = None, False
     for number, height in enumerate(curve):
         if not height:
@@ -74,6 +74,62 @@ def surges_and_dives(lengths: list[int]) -> Iterator[slice]:
         surged = surged or height >= threshold
 
 
+def _article_stretches(lines: list[Line | None], lengths: list[int]) -> list[slice]:
+    """The stretches that make up the main text. Each stands where its longest line does.
+
+    Those in the declared main part or in the largest one's container stay however short they are.
+    Those beside that container stay if they surge or are named as part of an article.
+    """
+    stretches = list(surges_and_dives(lengths, share=0))
+    if len(stretches) < 2:
+        return stretches
+
+    def mass(stretch: slice) -> int:
+        return sum(lengths[stretch])
+
+    def longest(stretch: slice) -> int:
+        return max(range(stretch.start, stretch.stop), key=lengths.__getitem__)
+
+    surging = {stretch.start: stretch for stretch in surges_and_dives(lengths)}
+    largest = max(surging.values(), key=mass)
+    least, core = MASS_SHARE * mass(largest), lines[longest(largest)].element
+    spans = _spans(lines)
+    home = parent = core.container
+    # A wrapper that holds nothing else does not count as the parent.
+    while not parent.layout and spans[parent] == spans[home]:
+        parent = parent.parent
+
+    def belongs(stretch: slice) -> bool:
+        at, surges = longest(stretch), stretch.start in surging
+        inside = lines[at].element
+        if surges and mass(stretch) >= least:
+            return True
+        if core.declared and not inside.declared:
+            return False
+        if at in spans[home] and not home.layout:
+            return True
+        if inside.declared:
+            # Another article that does not even surge is a teaser.
+            return surges or not inside.in_article
+        alike = inside.container is home or inside.place is core.place and inside.bare == core.bare
+        related = inside.container.named or surges and (alike or not parent.layout)
+        return at in spans[parent] and related
+
+    return list(filter(belongs, stretches))
+
+
+def _spans(lines: list[Line | None]) -> dict[Container, range]:
+    """The numbers of the lines within each container, at any depth."""
+    filled = [(at, line.element.container) for at, line in enumerate(lines) if line]
+    firsts, lasts = {}, {}
+    for ends, ordered in (firsts, filled), (lasts, reversed(filled)):
+        for at, container in ordered:
+            while container and container not in ends:
+                ends[container] = at
+                container = container.parent
+    return {container: range(first, lasts[container] + 1) for container, first in firsts.items()}
+
+
 def _length(line: Line) -> int:
     inside = line.element
     may_be_links = inside.in_article or inside.heading and inside.declared

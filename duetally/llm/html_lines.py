@@ -41,6 +41,12 @@ _FURNITURE_WORDS = _names(
 )
 _LAYOUT_WORDS = _names("has with without no")
 
+# Words in a class or id that name an article or a part of one.
+_ARTICLE_WORDS = _names("article post story entry lead lede intro standfirst summary abstract")
+
+# Containers that arrange a page, so that what stands side by side in them need not be related.
+_LAYOUT_TAGS = _names("html body table")
+
 # Furniture that may hold articles of its own, which are still not the page's content.
 _SIDE_STORIES = _names("aside footer nav complementary related recommended comment comments")
 
@@ -80,6 +86,23 @@ class Place:
         return steps
 
 
+@dataclass(eq=False)
+class Container:
+    """One container of a page. It is `named` within one whose class or id speaks of an article."""
+
+    parent: "Container | None" = None
+    layout: bool = True
+    named: bool = False
+
+    def child(self, tag: str, attributes: dict[str, str]) -> "Container":
+        """A new container inside this one."""
+        if tag in _LAYOUT_TAGS:
+            return Container(self, True, self.named)
+        words = _WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
+        named = self.named or not _ARTICLE_WORDS.isdisjoint(map(str.lower, words))
+        return Container(self, False, named)
+
+
 class Element(NamedTuple):
     """An open element, and what holds inside it.
 
@@ -89,7 +112,7 @@ class Element(NamedTuple):
 
     tag: str
     place: Place
-    container: object = None
+    container: Container
     bare: bool = True
     furniture: bool = False
     side_story: bool = False
@@ -128,7 +151,7 @@ class _Reader:
 
     def __init__(self):
         self.lines: list[Line] = []
-        self._stack = [Element("", Place())]
+        self._stack = [Element("", Place(), Container())]
         self._open_tags = Counter()
         self._pending: list[tuple[str, Element]] = []
         self._after_break = False
@@ -188,7 +211,7 @@ def _entered(parent: Element, tag: str, attribute_text: str) -> Element:
     return Element(
         tag,
         place=parent.place.child(tag, kind) if contains else parent.place,
-        container=object() if contains else parent.container,
+        container=parent.container.child(tag, attributes) if contains else parent.container,
         bare=contains or parent.bare and tag not in _TEXT_BLOCKS,
         furniture=_is_hidden(attributes) or furniture and not (is_content or is_title),
         side_story=side_story,

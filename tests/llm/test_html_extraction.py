@@ -69,6 +69,39 @@ def test_a_list_of_links_does_not_cut_an_article_short():
     assert main_text(page).split("\n\n") == [*BLOCKS, "One", "Two", "Last words."]
 
 
+@pytest.mark.parametrize("words", [2, 150])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><p>{long}</p>{links}<p>{short}</p></main>",
+        "<main><div class=a><div>{short}</div></div><div class=b><div>{long}</div></div></main>",
+        "<div class=post><p>{long}</p>{links}<p>{short}</p></div>",
+        "<div><p>{short}</p>{links}<p>{long}</p></div>",
+        "<div><p>{long}</p><div class=a><div class=b><p>{short}</div></div></div>",
+        "<div class=lead>{short}</div><div class=body><p>{long}</div>",
+        "<div class=post><div class=a>{short}</div><div class=b><div><p>{long}</div></div></div>",
+    ],
+)
+def test_a_split_article_keeps_its_smaller_part(layout, words):
+    parts = {"long": prose("long", 300), "short": prose("short", words)}
+    article = layout.format(links=f"<ul>{MENU}</ul>", **parts)
+    page = f"<ul>{MENU}</ul>{article}<div class=other><p>{prose('other', 150)}</div>"
+    assert main_text(page).split("\n\n") == sorted(parts.values(), key=article.index)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div class=a><p>{}</div><div class=b><p>{}</div><div class=c>Buy now!</div></div>",
+        f"<body><p>{{}}<ul>{MENU}</ul><p>{{}}<ul>{MENU}</ul><p>Contact us",
+        f"<div class=row><p>{{}}</div><ul>{MENU}</ul><div class=row><p>{{}}</div>",
+    ],
+)
+def test_a_part_that_surges_beside_the_largest_needs_no_name(layout):
+    parts = [prose("short", 150), prose("long", 300)]
+    assert main_text(layout.format(*parts)).split("\n\n") == parts
+
+
 def test_the_distribution_finds_the_sample_articles_without_any_hint(small):
     pages = pq.read_table(f"{small}/pages.parquet")["html"].to_pylist()
     hints = re.compile("<(/?)(?:nav|article|footer|div)[^>]*>")
