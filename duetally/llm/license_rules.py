@@ -16,10 +16,21 @@ CATEGORIES = (
     "proprietary",
 )
 
-# Every notice has one of these, and a sentence with one is a legal sentence even if it is unknown.
+# A sentence with one of these is a legal sentence even if it is unknown.
 CUES = (
     "licen", "copyright", "rights", "permission", "redistribut", "warrant", "public domain",
-    "creative commons", "creativecommons", "gpl", "cc0", "cc by", "cc-by",
+    "creative commons", "creativecommons", "gpl", "cc0", "cc by",
+)
+
+# Every known sentence that can do without a cue has one of these phrases instead.
+CUELESS_PHRASES = (
+    "cc attribution", "software is provided", "work is provided", "advertising materials",
+    "software developed by", "endorse or promote", "be misrepresented",
+    *(
+        f"{negation} {verb}"
+        for negation in ("not", "never", "no longer")
+        for verb in ("released", "distributed", "available", "covered", "placed")
+    ),
 )
 
 _GNU_VERSIONS = {"AGPL": ("3.0",), "LGPL": ("3.0", "2.1", "2.0"), "GPL": ("3.0", "2.0", "1.0")}

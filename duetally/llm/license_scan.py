@@ -8,12 +8,21 @@ it is column expressions on one row, without a shuffle.
 import re
 from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetally.llm.documents import text_of
-from duetally.llm.license_rules import CATEGORIES, CUES, QUALIFIERS, RULES, SENTENCES, LicenseRule
+from duetally.llm.license_rules import (
+    CATEGORIES,
+    CUELESS_PHRASES,
+    CUES,
+    QUALIFIERS,
+    RULES,
+    SENTENCES,
+    LicenseRule,
+)
 
 # Identifiers for a legal sentence that is not known, and for a sentence about something else.
 UNKNOWN = "UNKNOWN"
@@ -24,9 +33,6 @@ _SENTENCE_END = r"[.!?](?=\s)(?<!\b(?:[a-z]|inc|ltd|co|ver)\.)|\n\s*\n"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 _CUE = "|".join(cue.replace(" ", _NOT_A_WORD) for cue in CUES)
 
-# The words of which a text must have one to be worth cutting up; the last word of each cue.
-_CUE_WORDS = tuple(cue if cue.startswith("cc") else cue.split()[-1] for cue in CUES)
-
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Add licenses, license, license_category and license_sentences from each whole text.
@@ -64,9 +70,20 @@ def _identifiers(lower: Column) -> Column:
     normalised = F.transform(F.split(lower, _SENTENCE_END), _normalised)
     # The numbers of a list's items are cut off as if they were sentences.
     worded = F.filter(normalised, lambda sentence: sentence.rlike(r"\p{L}"))
-    has_cue = reduce(lambda one, other: one | other, map(lower.contains, _CUE_WORDS))
     identifiers = F.flatten(F.transform(worded, _sentence_identifiers))
-    return F.when(has_cue, identifiers).otherwise(F.array().cast("array<string>"))
+    return F.when(_may_be_legal(lower), identifiers).otherwise(F.array().cast("array<string>"))
+
+
+def _may_be_legal(lower: Column) -> Column:
+    """Whether a text has a cue or a phrase of a known sentence, whatever parts their words.
+
+    A plain search for a phrase's longest word spares most texts the pattern.
+    """
+    patterns = {}
+    for words in map(str.split, CUES + CUELESS_PHRASES):
+        patterns.setdefault(max(words, key=len), []).append(_NOT_A_WORD.join(words))
+    found = (lower.contains(word) & lower.rlike("|".join(patterns[word])) for word in patterns)
+    return reduce(or_, found)
 
 
 def _normalised(sentence: Column) -> Column:

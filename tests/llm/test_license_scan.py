@@ -1,7 +1,9 @@
 """Licence notices in their customary wording, around made-up holders and prose."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from duetally.llm import license_scan
 from duetally.llm.license_rules import CATEGORIES, RULES, SENTENCES
 from duetally.llm.license_scan import scan_licenses
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
@@ -88,6 +90,28 @@ def test_the_most_restrictive_licence_gives_the_category(found):
     ]
 
 
+def test_skipping_texts_without_legal_words_changes_no_result(spark, monkeypatch):
+    non_commercial = [
+        "Available under CC Attribution-NonCommercial 4.0",
+        *[f"CC{gap}BY-NC 4.0" for gap in ("\n", "\xa0", "_", "  ", "\u2011")],
+    ]
+    without_cue = [
+        "The software is provided 'as is'.",
+        "This work is\nprovided as is.",
+        "It is no longer available under these terms.",
+        "It was never released in print.",
+        *[f"Not {verb} by us." for verb in ("distributed", "covered", "placed")],
+        "The origin of this software must not be misrepresented.",
+        *ADVERTISING.splitlines(),
+        ENDORSEMENT,
+    ]
+    docs = documents(spark, enumerate([*non_commercial, *without_cue, *NOTICES, prose(0)]))
+    rows = scan_licenses(docs).orderBy("doc_id").collect()
+    assert {row.license_category for row in rows[: len(non_commercial)]} == {"non_commercial"}
+    monkeypatch.setattr(license_scan, "_may_be_legal", lambda _: F.lit(True))
+    assert scan_licenses(docs).orderBy("doc_id").collect() == rows
+
+
 def test_rules_name_only_known_sentences_and_categories():
     for rule in RULES:
         assert rule.category in CATEGORIES
