@@ -4,6 +4,7 @@ A table of documents has an integer doc_id and a text. Either may be null, rows
 other columns may have any name.
 """
 
+import json
 import uuid
 from string import ascii_lowercase, ascii_uppercase
 
@@ -59,6 +60,11 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
+def constant(value: object, kind: str) -> Column:
+    """A small lookup table of lists and dicts as one literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session wants for a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
