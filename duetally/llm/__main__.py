@@ -13,7 +13,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     known = jobs_in(jobs)
     parser = argparse.ArgumentParser(prog="python -m duetally.llm", description=__doc__)
     parser.add_argument("job", choices=known)
-    parser.add_argument("input", help="folder with the tables documents, labels and pages")
+    parser.add_argument("input", help="folder with the tables that the job reads")
     parser.add_argument("output", help="new folder for the result")
     given = parser.parse_args(arguments)
     known[given.job](build_session(), given.input).write.parquet(given.output)

@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder with the tables documents, labels and pages."""
+"""Each corpus operator as a job over a folder of documents, labels, pages and conversations."""
 
 import os
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from duetally.errors import SpecError
 from duetally.llm import bpe, quality_rules
+from duetally.llm.conversations import repaired_turns
 from duetally.llm.documents import stored
 from duetally.llm.exact_dedup import exact_duplicates
+from duetally.llm.filter_audit import audit_orders, failure_masks
 from duetally.llm.html_extraction import extract_main_text
 from duetally.llm.jaccard_join import near_duplicate_groups
 from duetally.llm.language_id import fit_languages, identify_languages
@@ -19,6 +21,7 @@ from duetally.llm.quality_classifier import fit_quality, score_quality
 from duetally.llm.quality_network import Network
 from duetally.llm.text_statistics import STATISTICS, measure
 from duetally.llm.token_pieces import token_pieces
+from duetally.llm.url_filter import UNWANTED_PATTERNS, judge_urls, rule_table
 from duetally.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -26,6 +29,15 @@ PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
+# The decisions on whole sites and their sections, which go before the general patterns.
+SITE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text, and how many they are."""
@@ -118,6 +130,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make it well formed."""
+    return repaired_turns(read_table(spark, data_dir, "conversations"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes and loses per language, in each of their 120 orders."""
+    masks = failure_masks(read_table(spark, data_dir, "documents"))
+    return audit_orders(masks, read_table(spark, data_dir, "labels"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict, by the site `rule` that fits its URL or else a general `pattern`."""
+    sites = [(site, verdict, 1) for site, verdict in SITE_RULES.items()]
+    general = [(pattern, "block", 0) for pattern in UNWANTED_PATTERNS]
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, sites + general)).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "IF(priority = 1, rule, NULL) AS rule",
+        "verdict",
+        "IF(priority = 0, rule, NULL) AS pattern",
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of the doc_id's text has this remainder; false without a doc_id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -1,7 +1,9 @@
-"""DuckDB statements of what the corpus jobs return, over a view named documents."""
+"""DuckDB statements of what the corpus jobs return, over views named like the tables."""
 
 from string import ascii_lowercase, ascii_uppercase
 
+from duetally.llm.url_filter import UNWANTED_EXTENSIONS, UNWANTED_HOST_WORDS
+
 _LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
@@ -70,3 +72,80 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM worded LEFT JOIN covered USING (doc_id)
 """
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter,
+           left(filter_order, step - 1) AS earlier
+    FROM orders, range(1, 6) numbers(step) WHERE length(filter_order) = 5
+), worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, {_WORD}) AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM worded LEFT JOIN labels USING (doc_id)
+), fates AS (
+    SELECT *, contains(failed, letter) AS fails, translate(failed, earlier, '') != failed AS gone
+    FROM judged, steps
+)
+SELECT part, filter_order, step,
+       count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed,
+       count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step, letter
+"""
+
+URL_VERDICTS = rf"""
+WITH parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)([^#]*)',
+                                   ['host', 'path', 'query']) AS found
+    FROM pages
+), urls AS (
+    SELECT page_id, translate(found.host, '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           found.path AS path, found.query AS query
+    FROM parts
+), sites(site, section, decision) AS (
+    VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'),
+           ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+), by_site AS (
+    SELECT page_id, site || section AS rule, decision FROM urls
+    JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, section)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+), general(pattern, in_host, in_path, in_query) AS (
+    SELECT '*^' || word || '^*', '(^|[^a-z0-9])' || word || '($|[^a-z0-9])', '', ''
+    FROM unnest({UNWANTED_HOST_WORDS}) words(word)
+    UNION ALL
+    SELECT '*/*.' || ending || '$', '', '\.' || ending || '$', ''
+    FROM unnest({UNWANTED_EXTENSIONS}) endings(ending)
+    UNION ALL
+    VALUES ('*/*^wp-login.php$', '', '[^A-Za-z0-9]wp-login\.php$', ''),
+           ('*/*^wp-admin/', '', '[^A-Za-z0-9]wp-admin/', ''),
+           ('*/login$', '', '^/login$', ''), ('*/cart$', '', '^/cart$', ''),
+           ('*/checkout$', '', '^/checkout$', ''),
+           ('*?*^sessionid=', '', '', '[^A-Za-z0-9]sessionid='),
+           ('*?*^PHPSESSID=', '', '', '[^A-Za-z0-9]PHPSESSID=')
+), by_pattern AS (
+    SELECT page_id, pattern FROM urls ANTI JOIN by_site USING (page_id)
+    JOIN general ON regexp_matches(host, in_host) AND regexp_matches(path, in_path)
+        AND regexp_matches(query, in_query)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(pattern) DESC, pattern DESC) = 1
+)
+SELECT page_id, host, path, rule,
+       coalesce(decision, if(pattern IS NULL, 'allow', 'block')) AS verdict, pattern
+FROM urls LEFT JOIN by_site USING (page_id) LEFT JOIN by_pattern USING (page_id)
+"""

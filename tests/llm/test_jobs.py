@@ -40,12 +40,15 @@ def fold(doc_id: int, folds: int) -> int:
         (jobs.exact_copies, jobs_sql.EXACT_COPIES),
         (jobs.near_copies, jobs_sql.NEAR_COPIES),
         (jobs.rule_verdicts, jobs_sql.BASE_STATISTICS),
+        (jobs.filter_interactions, jobs_sql.FILTER_INTERACTIONS),
+        (jobs.url_verdicts, jobs_sql.URL_VERDICTS),
     ],
-    ids=["exact_copies", "near_copies", "rule_verdicts"],
+    ids=["exact_copies", "near_copies", "rule_verdicts", "filter_interactions", "url_verdicts"],
 )
 def test_job_returns_what_its_sql_states(spark, small, job, sql):
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{small}/documents.parquet'")
+        for table in ("documents", "labels", "pages"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{small}/{table}.parquet'")
         result = database.execute(sql)
         columns, expected = [column[0] for column in result.description], result.fetchall()
     assert bag(job(spark, small).select(columns).collect()) == bag(expected)
