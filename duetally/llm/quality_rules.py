@@ -19,7 +19,7 @@ from duetally.errors import SpecError
 from duetally.llm.documents import broadcast_if_small, stored, unused_name
 from duetally.llm.labels import quality_labels
 from duetally.llm.text_statistics import measure
-from duetally.operators.joins import lookup
+from duetally.operators.columns import text_or_null
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -64,14 +64,12 @@ RULES = (
 class Calibration:
     """The rung of each rule in each stratum.
 
-    strata has stratum, n_good, certified_rung, rungs and cutoffs for each stratum that was tested
-    on its own. All others share pooled_rungs, whose guarantee holds for them taken together.
+    strata has stratum, n_good, certified_rung, rungs and cutoffs for each stratum with labels.
     """
 
     column: str
     strata: DataFrame
     n_strata: int
-    pooled_rungs: list[int]
 
 
 def base_failed() -> Column:
@@ -86,51 +84,43 @@ def calibrate(
     stratum: str = "lang",
     max_false_rejection: float = 0.05,
     confidence: float = 0.95,
-    min_good: int = 150,
 ) -> Calibration:
     """Choose cutoffs from all labelled documents that pass the base rules.
 
     With the given confidence, in all strata at once, the cutoffs reject at most
     max_false_rejection of such good documents, provided that the labelled ones are a random
-    sample. Strata that are null or have fewer than min_good good labels are pooled. Where the
-    labels are too few to prove anything, the rules stay off.
+    sample. Every stratum, null too, is tested on its own labels, and where those are too few to
+    prove anything, its rules stay off. Without the stratum column, all documents are in one.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise SpecError("max_false_rejection and confidence must lie between 0 and 1")
     tally = stored(_tally(measured, labels, stratum))
     good = tally.where("rule = 0").groupBy("stratum").agg(F.sum("good").alias("size"))
-    large = good.where(F.isnotnull("stratum") & (F.col("size") >= min_good))
-    n_strata = large.count()
-    significance = (1 - confidence) / (n_strata + 1)
+    # A stratum that would fail its test even with no rejection takes no share (Tarone, 1990).
+    can_pass = F.pow(1 - max_false_rejection, "size") <= 1 - confidence
+    n_strata, n_tests = good.agg(F.count("*"), F.count_if(can_pass)).first()
+    significance = (1 - confidence) / max(n_tests, 1)
 
     def choose(counts: pa.Table) -> pa.Table:
         return _chosen(counts, max_false_rejection, significance)
 
-    pooled = (
-        lookup(tally, large, "stratum")
-        .groupBy(F.when(F.isnotnull("size"), F.col("stratum")).alias("stratum"), "rule", "rung")
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    )
     columns = "stratum string, n_good long, certified_rung long, rungs array<long>"
-    chosen = stored(
-        pooled.groupBy("stratum").applyInArrow(choose, f"{columns}, cutoffs array<double>")
-    )
-    pool = chosen.where("stratum IS NULL").first()
-    pooled_rungs = pool.rungs if pool else [0] * len(RULES)
-    return Calibration(stratum, chosen.where("stratum IS NOT NULL"), n_strata, pooled_rungs)
+    chosen = tally.groupBy("stratum").applyInArrow(choose, f"{columns}, cutoffs array<double>")
+    return Calibration(stratum, stored(chosen), n_strata)
 
 
 def judge(measured: DataFrame, calibration: Calibration) -> DataFrame:
     """Add base_failed, the names of the failed_rules, and kept, which is true if nothing failed.
 
-    A null or empty text fails the base rules. A null or unknown stratum is judged as pooled. Each
-    row is judged on its own, and the new columns replace those of the same name.
+    A null or empty text fails the base rules, and in a stratum without labels only those apply.
+    Each row is judged on its own, repeats included, no rows give no rows, and the new columns
+    replace those of the same name.
     """
     stratum, own_rungs = unused_name(), unused_name()
     strata = calibration.strata.select("stratum", "rungs").toDF(stratum, own_rungs)
-    same_stratum = F.col(calibration.column).cast("string") == F.col(stratum)
+    same_stratum = _stratum(measured, calibration.column).eqNullSafe(F.col(stratum))
     rows = measured.join(broadcast_if_small(strata, calibration.n_strata), same_stratum, "left")
-    rungs = F.coalesce(own_rungs, F.lit(calibration.pooled_rungs))
+    rungs = F.col(own_rungs)
     failures = [
         F.when(rule.last_rung_passed() < rungs[index], rule.name)
         for index, rule in enumerate(RULES)
@@ -146,8 +136,8 @@ def judge(measured: DataFrame, calibration: Calibration) -> DataFrame:
 
 def drop_rule_failures(docs: DataFrame, calibration: Calibration) -> DataFrame:
     """The documents that judge keeps, with their columns unchanged."""
-    row = unused_name()
-    rows = docs.select(F.struct("*").alias(row), "text", calibration.column)
+    row, stratum = unused_name(), _stratum(docs, calibration.column)
+    rows = docs.select(F.struct("*").alias(row), "text", stratum.alias(calibration.column))
     return judge(measure(rows), calibration).where("kept").select(f"{row}.*")
 
 
@@ -177,11 +167,15 @@ def certified_rung(rejected: np.ndarray, n_good: int, risk: float, significance:
     return next((rung for rung, doubt in enumerate(doubtful) if doubt), len(rejected))
 
 
+def _stratum(rows: DataFrame, column: str) -> Column:
+    return text_or_null(rows, column).cast("string")
+
+
 def _tally(measured: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
     """Good and bad documents by stratum, rule and last rung passed. Rule 0 is all rules at once."""
     passed = measured.where(~base_failed()).select(
         "doc_id",
-        F.col(stratum).cast("string").alias("stratum"),
+        _stratum(measured, stratum).alias("stratum"),
         F.array(*[rule.last_rung_passed() for rule in RULES]).alias("passed"),
     )
     each_rule = F.posexplode(F.array_prepend("passed", F.array_min("passed")))

@@ -86,8 +86,11 @@ def test_quality_scores(spark, small, docs, quality):
     assert np.mean([row.predicted == quality[row.doc_id] for row in tested]) >= 0.97
 
 
-def test_rule_verdicts(spark, small, quality):
-    judged = [row for row in jobs.rule_verdicts(spark, small).collect() if not row.base_failed]
+def test_rule_verdicts(spark, samples):
+    """Only in the largest sample has every language enough labels to prove its cutoffs."""
+    folder = str(samples / "sf0.1")
+    quality = dict(tuples(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id", "quality"))
+    judged = [row for row in jobs.rule_verdicts(spark, folder).collect() if not row.base_failed]
     bad, good = ([row.kept for row in judged if quality.get(row.doc_id) == n] for n in (0, 1))
     assert np.mean(good) >= 0.95 and np.mean(bad) <= 0.1
 

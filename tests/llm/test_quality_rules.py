@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -94,7 +95,7 @@ def calibration(spark):
     rows = [(prose(n), "aa", 1) for n in range(200)]
     rows += [(spam(4 * n + 1), "aa", 0) for n in range(30)]
     rows += [(spam(4 * n + 1), "tables", 1) for n in range(200)]
-    rows += [(prose(n), [None, "rare", "rarer"][n % 3], 1) for n in range(120)]
+    rows += [(prose(n), [None, None, None, "rare"][n % 4], 1) for n in range(160)]
     docs = documents(spark, [(n, text, lang) for n, (text, lang, _) in enumerate(rows)])
     labels = frame(spark, LABELS, [(n, quality) for n, (*_, quality) in enumerate(rows)])
     return calibrate(measure(docs), labels)
@@ -102,7 +103,8 @@ def calibration(spark):
 
 def test_each_stratum_gets_the_cutoffs_that_its_labels_prove(spark, calibration):
     strata = {row.stratum: row for row in calibration.strata.collect()}
-    assert strata.keys() == {"aa", "tables"}
+    assert strata.keys() == {"aa", "tables", "rare", None}
+    assert strata["rare"].certified_rung == 0
     # Rungs 2 to 12 all tell the bars from the prose, and 7 is their middle.
     assert (strata["aa"].n_good, strata["aa"].rungs[0]) == (200, 7)
     # A table has 59 bars in 119 words, which passes the first rung's 0.5 and no other.
@@ -111,10 +113,61 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_prove(spark, calibration)
     langs = ["aa", "tables", "rare", "unseen", None]
     docs = documents(spark, [(n, spam(1001), lang) for n, lang in enumerate(langs)])
     assert tuples(judge(measure(docs), calibration), "doc_id", "failed_rules") == [
-        (n, [] if lang == "tables" else ["symbols"]) for n, lang in enumerate(langs)
+        (n, ["symbols"] if lang in ("aa", None) else []) for n, lang in enumerate(langs)
     ]
 
 
+def searched_cutoffs(labelled: list[tuple[dict, int]], significance: float) -> list:
+    """One stratum's cutoffs, by trying each rung on each labelled document."""
+
+    def rejects(rules, rung: int, quality: int) -> int:
+        def fails(rule, counts: dict) -> bool:
+            excess = counts[rule.count] / max(counts[rule.per], 1) - rule.cutoffs[rung]
+            return excess > 0 if rule.lenient > rule.strict else excess < 0
+
+        return sum(any(fails(rule, c) for rule in rules) for c, own in labelled if own == quality)
+
+    def is_proven(rung: int) -> bool:
+        n, few = sum(own for _, own in labelled), range(rejects(RULES, rung, 1) + 1)
+        return sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in few) <= significance
+
+    proven, cutoffs = list(takewhile(is_proven, range(12))), []
+    for rule in RULES:
+        gains = [rejects([rule], rung, 0) - rejects([rule], rung, 1) for rung in proven]
+        best = [rule.cutoffs[rung] for rung in proven if gains[rung] == max(gains)] or [None]
+        cutoffs.append(best[(len(best) - 1) // 2])
+    return cutoffs
+
+
+def test_small_strata_keep_their_own_guarantee_and_cutoffs_equal_a_search(spark):
+    dice = random.Random(0)
+
+    def with_symbols(seed: int, share: float) -> str:
+        return " ".join(word + "#" * (dice.random() < share) for word in prose(seed).split())
+
+    rows = [(spam(4 * n + 1), "tables", 1) for n in range(149)]
+    rows += [(prose(n), f"small {n % 30}", 1) for n in range(600)]
+    rows += [(spam(4 * n + 1), f"small {n % 30}", 0) for n in range(300)]
+    rows += [(with_symbols(n, 0.1), "mixed", 1) for n in range(400)]
+    rows += [(with_symbols(n, 0.25), "mixed", 0) for n in range(100)]
+    measured = measure(documents(spark, [(n, *row[:2]) for n, row in enumerate(rows)]))
+    labels = frame(spark, LABELS, [(n, row[2]) for n, row in enumerate(rows)])
+    calibration = calibrate(measured, labels)
+    counted = [(dict(zip(STATISTICS, plain_statistics(text))), *rest) for text, *rest in rows]
+    for stratum, cutoffs in tuples(calibration.strata, "stratum", "cutoffs"):
+        own = [(counts, quality) for counts, lang, quality in counted if lang == stratum]
+        assert cutoffs == searched_cutoffs(own, 0.05 / 2)
+    assert judge(measured, calibration).where("lang = 'tables' AND NOT kept").isEmpty()
+
+
+def test_without_the_stratum_column_all_documents_are_one_stratum(spark):
+    texts = [prose(n) if n < 100 else spam(n) for n in range(120)]
+    docs = documents(spark, enumerate(texts)).drop("lang")
+    labels = frame(spark, LABELS, [(n, int(n < 100)) for n in range(120)])
+    kept = drop_rule_failures(docs, calibrate(measure(docs), labels))
+    assert (kept.columns, values(kept, "doc_id")) == (docs.columns, list(range(100)))
+
+
 def test_new_spam_goes_and_new_prose_stays(spark, calibration):
     rows = [(n, prose(n), "aa") for n in range(1000, 1100)]
     rows += [(-n, spam(n), "aa") for n in range(40)]
