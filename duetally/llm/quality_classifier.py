@@ -6,49 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetally.llm.batches import annotated
-from duetally.llm.documents import broadcast_if_small, text_of, unused_name
+from duetally.llm.documents import broadcast_if_small, constant, stored, text_of, unused_name
 from duetally.llm.labels import quality_labels
-from duetally.llm.quality_network import CHUNK, Network, chunks_of, trained
-from duetally.llm.ragged import packed, unpacked
+from duetally.llm.quality_network import Network, chunks_of, trained
 
 
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     max_texts: int = 8000,
-    max_chunks: int = 8,
+    max_bytes: int = 64 << 20,
     steps: int = 400,
     seed: int = 0,
 ) -> Network:
-    """Fit the network to the texts of labelled documents; nothing but the text is an input.
+    """Fit the network to the whole texts of labelled documents; nothing else is an input.
 
-    It learns from a repeatable random sample of at most max_texts documents and max_chunks chunks
-    of each, spread over the whole text, which is 8 MB by default. Labels without a document are
-    ignored. With one label or none, every text scores the labels' smoothed mean.
+    It learns from a repeatable random sample: documents are drawn until there are max_texts, and
+    one that does not fit into what is left of max_bytes is passed over. No text is ever cut. Labels
+    without a document are ignored. With one label or none, every text scores their smoothed mean.
     """
     labelled = quality_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     lot = F.xxhash64("doc_id", F.lit(seed))
     drawn = broadcast_if_small(labelled.orderBy(lot, "doc_id").limit(max_texts), max_texts)
+    texts = docs.select("doc_id", text_of().alias("text")).join(drawn, "doc_id")
+    examples = stored(texts.withColumn("lot", F.xxhash64(lot, "text")).distinct())
 
-    def describe(texts: pa.Array) -> list:
-        chunks, bounds = chunks_of(texts, max_chunks)
-        return [packed(chunks.ravel(), bounds * CHUNK)]
-
-    texts = docs.select("doc_id", "text").join(drawn, "doc_id")
-    examples = annotated(texts, text_of(), describe, "chunks binary")
-    # An id may be repeated among the documents, so the bound is applied once more.
-    ordered = examples.select(lot.alias("lot"), "chunks", "quality").orderBy("lot", "chunks")
-    sample = ordered.limit(max_texts).toArrow()
-    content, bounds = unpacked(sample["chunks"])
-    chunks = content.reshape(-1, CHUNK)
-    return trained(chunks, bounds // CHUNK, sample["quality"].to_numpy(), steps, seed)
+    # An id may have several texts, so the bound on their number is applied once more.
+    fitting = []
+    for own_lot, size in examples.select("lot", F.octet_length("text")).sort("lot").take(max_texts):
+        if size <= max_bytes:
+            fitting.append(own_lot)
+            max_bytes -= size
+    chosen = examples.where(F.array_contains(constant(fitting, "array<long>"), F.col("lot")))
+    sample = chosen.toArrow().sort_by("lot")
+    return trained(*chunks_of(sample["text"]), sample["quality"].to_numpy(), steps, seed)
 
 
 def score_quality(docs: DataFrame, network: Network, column: str = "score") -> DataFrame:
     """Add the probability, to six places, that each whole text is good.
 
-    A null text is scored as an empty one. Each row is scored on its own, whatever its doc_id, and
-    the new column replaces one of the same name.
+    A null text is scored as an empty one. Each row is scored on its own, whatever its doc_id, no
+    rows give no rows, and the new column replaces one of the same name.
     """
 
     def describe(texts: pa.Array) -> list:

@@ -35,19 +35,14 @@ _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.015
 
 
-def chunks_of(texts: pa.Array, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The padded chunks of all texts, at least one each, and each text's bounds among them.
-
-    With `most`, a longer text gives only that many, evenly spaced from its start to its end.
-    """
+def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The padded chunks of all texts, at least one each, and each text's bounds among them."""
     utf8, bounds = unpacked(texts)
     counts = np.maximum(-(-np.diff(bounds) // STRIDE), 1)
-    taken = counts if most is None else np.minimum(counts, most)
-    numbers = (2 * ranges(0, taken) + 1) * np.repeat(counts, taken) // np.repeat(2 * taken, taken)
-    starts = np.repeat(bounds[:-1], taken) + numbers * STRIDE
+    starts = np.repeat(bounds[:-1], counts) + ranges(0, counts) * STRIDE
     chunks = sliding_window_view(np.pad(utf8, (0, CHUNK)), CHUNK)[starts]
-    chunks[np.arange(CHUNK) >= (np.repeat(bounds[1:], taken) - starts)[:, None]] = PADDING
-    return chunks, bounds_of(taken)
+    chunks[np.arange(CHUNK) >= (np.repeat(bounds[1:], counts) - starts)[:, None]] = PADDING
+    return chunks, bounds_of(counts)
 
 
 class Network(NamedTuple):
@@ -75,15 +70,13 @@ class Network(NamedTuple):
 
     def probabilities(self, chunks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each text."""
-        blocks = (chunks[at : at + _BLOCK] for at in range(0, len(chunks), _BLOCK))
-        pooled = np.concatenate([_pooled(self._responses(block).max(0)) for block in blocks])
-        return self._combined(pooled, bounds)[-1]
+        pooled = [_pooled(self._responses(block).max(0)) for block in _blocks(chunks)]
+        return self._combined(np.concatenate(pooled), bounds)[-1]
 
     def gradients(self, chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> "Network":
         """The gradient of the texts' mean cross-entropy."""
-        responses = self._responses(chunks)
-        stretches = responses.max(0)
-        pooled = _pooled(stretches)
+        pooled, peaks = zip(*map(self._pooled_with_peaks, _blocks(chunks)))
+        pooled = np.concatenate(pooled)
         hidden, means, probabilities = self._combined(pooled, bounds)
 
         counts = np.diff(bounds)
@@ -94,12 +87,7 @@ class Network(NamedTuple):
         d_peaks = np.stack([d_second, d_strongest - d_second], axis=1)
 
         # Pooling passes a filter's gradient only to the bytes under its two peaks.
-        chunk, stretch = np.arange(len(chunks))[:, None, None], stretches.argsort(1)[:, -2:]
-        peaks = stretch * WIDTH + responses[:, chunk, stretch, np.arange(FILTERS)].argmax(0)
-        seen = chunks[chunk[..., None], peaks[..., None] + np.arange(WIDTH)]
-        cells = np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH) * 256 + seen
-        d_seen = np.bincount(cells.ravel(), np.repeat(d_peaks, WIDTH), FILTERS * WIDTH * 256)
-        d_seen = d_seen.reshape(FILTERS * WIDTH, 256)
+        d_seen = sum(map(_byte_gradients, _blocks(chunks), peaks, _blocks(d_peaks)))
         return Network(
             embedding=d_seen.T @ self.filters.T.reshape(-1, EMBEDDING),
             filters=(d_seen @ self.embedding).reshape(FILTERS, -1).T,
@@ -109,6 +97,19 @@ class Network(NamedTuple):
             output_bias=d_logits.sum(keepdims=True),
         )
 
+    def _pooled_with_peaks(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pooled features, and per chunk the places of each filter's second and first peak."""
+        responses = self._responses(chunks)
+        stretches = responses.max(0)
+        chunk, own = np.arange(len(chunks))[:, None, None], np.arange(FILTERS)
+        pooled, strongest = _pooled(stretches), stretches.argmax(1, keepdims=True)
+        phases = np.zeros(stretches.shape, np.uint8)
+        for phase in range(1, WIDTH):
+            np.maximum(phases, (responses[phase] == stretches).view(np.uint8) * phase, out=phases)
+        stretches[chunk, strongest, own] = -np.inf
+        stretch = np.hstack([stretches.argmax(1, keepdims=True), strongest])
+        return pooled, chunk * CHUNK + stretch * WIDTH + phases[chunk, stretch, own]
+
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """Indexed by phase, chunk, stretch and filter; the position is stretch * WIDTH + phase.
 
@@ -128,6 +129,18 @@ class Network(NamedTuple):
         return hidden, means, (1 + np.tanh((means @ self.output + self.output_bias) / 2)) / 2
 
 
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[at : at + _BLOCK] for at in range(0, len(rows), _BLOCK)]
+
+
+def _byte_gradients(chunks: np.ndarray, peaks: np.ndarray, d_peaks: np.ndarray) -> np.ndarray:
+    """The gradient at the peaks, summed by filter, offset in the window and the byte seen there."""
+    first_cells, weights = np.arange(FILTERS) * 256, d_peaks.ravel()
+    cells = (first_cells + chunks.ravel()[offset:].take(peaks) for offset in range(WIDTH))
+    sums = [np.bincount(own.ravel(), weights, FILTERS * 256).reshape(FILTERS, 256) for own in cells]
+    return np.hstack(sums).reshape(FILTERS * WIDTH, 256)
+
+
 def _pooled(stretches: np.ndarray) -> np.ndarray:
     """Per chunk, the strongest response of each filter, and then the echo of each."""
     strongest = second = np.full_like(stretches[:, 0], -np.inf)

@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from duetally.llm import quality_classifier
 from duetally.llm.labels import quality_labels
 from duetally.llm.quality_classifier import drop_low_quality, fit_quality, score_quality
-from duetally.llm.quality_network import PADDING, WIDTH, Network, chunks_of
+from duetally.llm.quality_network import ECHO_SHARPNESS, PADDING, STRIDE, WIDTH, Network, chunks_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, spam
 from tests.support import frame, tuples, values
 
@@ -54,6 +55,49 @@ def test_gradients_agree_with_finite_differences():
         assert (gradient * nudge).sum() == pytest.approx(measured, rel=1e-4, abs=0)
 
 
+def plain_probability(network: Network, text: str) -> float:
+    content, states = text.encode(), []
+    for start in range(0, max(len(content), 1), STRIDE):
+        chunk = content[start:].ljust(STRIDE + WIDTH, bytes([PADDING]))
+        windows = [network.embedding[list(chunk[at : at + WIDTH])].ravel() for at in range(STRIDE)]
+        strongest, echoes = [], []
+        for weights in network.filters.T:
+            responses = [window @ weights for window in windows]
+            *_, second, first = sorted(map(max, np.reshape(responses, (-1, WIDTH))))
+            strongest.append(first)
+            echoes.append(np.exp(ECHO_SHARPNESS * (second - first)))
+        states.append(np.tanh(np.array(strongest + echoes) @ network.hidden + network.hidden_bias))
+    return 1 / (1 + np.exp(-np.mean(states, axis=0) @ network.output - network.output_bias[0]))
+
+
+def test_the_forward_pass_equals_plain_loops():
+    random = np.random.default_rng(2)
+    network = Network(*(random.normal(0, 0.3, w.shape) for w in Network.untrained(random)))
+    texts = ["", "é", prose(1, 70), spam(3), "x" * 240]
+    expected = [plain_probability(network, text) for text in texts]
+    assert network.probabilities(*chunks_of(pa.array(texts))) == pytest.approx(expected)
+
+
+def test_a_fault_in_one_passage_of_a_long_text_is_learnt(spark):
+    def article(n: int) -> tuple[int, str]:
+        passages = [prose((n, at), 15) for at in range(20)]
+        passages[n % 19] = passages[n % 19] if n % 2 else spam(4 * n, 15)
+        return n, " ".join(passages)
+
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(1000)])
+    network = fit_quality(documents(spark, map(article, range(1000))), labels, steps=200)
+    scored = score_quality(documents(spark, map(article, range(1000, 1200))), network)
+    right = [(score >= 0.5) == n % 2 for n, score in tuples(scored, "doc_id", "score")]
+    assert np.mean(right) >= 0.97
+
+
+def test_the_byte_bound_leaves_out_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "trained", lambda chunks, bounds, *_: np.diff(bounds))
+    docs = documents(spark, [(0, LONG_TEXT), *[(n, "x" * 20 * STRIDE) for n in range(1, 9)]])
+    labels = frame(spark, LABELS, [(n, 1) for n in range(9)])
+    assert fit_quality(docs, labels, max_bytes=70 * STRIDE).tolist() == [20] * 3
+
+
 def test_held_out_texts_are_told_apart(spark, network):
     scored = score_quality(documents(spark, map(example, range(1000, 1400))), network)
     right = [(score >= 0.5) == (n % 5 > 0) for n, score in tuples(scored, "doc_id", "score")]
