@@ -2,34 +2,46 @@
 
 A configuration is a multiset of lengths that fits one sequence. The linear program of Gilmore and
 Gomory (1961) asks for the fewest configurations, fractions allowed, that cover the histogram. It
-is solved by multiplicative weights (Garg and Könemann, 2007): every length has a price, a knapsack
-finds the dearest configuration, a little of that is taken, and its lengths become cheaper by a
-factor. The fractions are then rounded, and the pieces that rounding leaves go where they fit best.
+is solved by multiplicative weights (Young, 1995; Garg and Könemann, 2007): every length has a
+price, a knapsack finds the dearest configuration, a little of that is taken, and its lengths become
+cheaper by a factor. The histogram is covered many times over and the configurations are averaged.
+
+Any prices also prove a lower bound: the histogram's worth over that of the dearest configuration.
+Ever longer runs, each from the best prices so far, go on until a solution is close to that bound.
+The fractions are then rounded, and the pieces that rounding leaves go where they fit best.
 
 Time and memory depend on the capacity, not on the number of pieces.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from math import ceil, exp
+from collections.abc import Iterator
+from math import ceil, exp, inf
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
+# Per run: how often the histogram is covered, and the rate at which one cover lowers a price.
+SCHEDULE = ((1, 0.005), (8, 0.1), (32, 0.05), (128, 0.03), (512, 0.015))
+
+# A solution is good enough within this share of the lower bound, and one sequence.
+GAP = 0.003
+
+# No run is begun that would cover more lengths than this in all, which bounds the time.
+MAX_LENGTH_COVERS = 50_000
+
 # The largest share of a length's pieces that one step covers, unless that is less than one piece.
 STEP = 0.25
 
-# By the time a length is covered, its price has fallen by the factor exp(-DECAY).
-DECAY = 0.005
-
-# A configuration is taken if it is worth this share of the knapsack's optimum.
-NEARLY_BEST = 0.999
+# A configuration may fall short of the knapsack's optimum by this share of the rate of decay.
+SLACK = 0.2
 
 # A price starts this much above proportion for the longest length, so that long pieces go first.
 LONG_FIRST = 0.04
 
-_TRIES_PER_TABLE = 64
+# An old table gets so many tries before it is filled anew, unless few lengths make that cheap.
+_TRIES_PER_TABLE = 8
 
 
 def plan_packing(histogram: np.ndarray) -> Counter[Configuration]:
@@ -38,25 +50,51 @@ def plan_packing(histogram: np.ndarray) -> Counter[Configuration]:
     histogram[n] is the number of pieces of length n, from 0 to the capacity. Empty pieces are not
     planned.
     """
-    return rounded(solve_fractionally(histogram), histogram)
+    return min((rounded(amounts, histogram) for amounts in _runs(histogram)), key=Counter.total)
 
 
 def solve_fractionally(histogram: np.ndarray) -> dict[Configuration, float]:
     """Amounts of configurations that cover the histogram with a nearly minimal total."""
-    knapsack = _Knapsack(histogram)
-    uncovered = knapsack.uncovered
-    amounts = defaultdict(float)
-    while configuration := knapsack.dearest():
+    return min(_runs(histogram), key=lambda amounts: sum(amounts.values()))
+
+
+def _runs(histogram: np.ndarray) -> Iterator[dict[Configuration, float]]:
+    """The solution of each run of the schedule, until one is provably close to the optimum."""
+    shares = np.arange(len(histogram)) / (len(histogram) - 1)
+    prices = np.where(histogram > 0, shares * (1 + LONG_FIRST * shares), 0.0)
+    fewest, bound = inf, shares @ histogram
+    for covers, decay in SCHEDULE:
+        if covers > 1 and covers * np.count_nonzero(histogram) > MAX_LENGTH_COVERS:
+            return
+        knapsack = _Knapsack(histogram, prices, covers)
+        amounts = _covered(knapsack, covers, decay)
+        yield amounts
+        fewest = min(fewest, sum(amounts.values()))
+        if knapsack.bound > bound:
+            # A length that has become free must keep some price, or it would never be taken.
+            bound, prices = knapsack.bound, np.maximum(knapsack.proof, prices / 20)
+        if fewest <= (1 + GAP) * bound + 1:
+            return
+
+
+def _covered(knapsack: "_Knapsack", covers: int, decay: float) -> dict[Configuration, float]:
+    """One run of multiplicative weights: the mean amounts over so many covers."""
+    histogram, uncovered = knapsack.histogram.tolist(), knapsack.uncovered
+    amounts, since_proof = defaultdict(float), 0.0
+    while configuration := knapsack.dearest(SLACK * decay):
         copies = Counter(configuration)
         amount = min(
             min(max(STEP * histogram[length] / times, 1), uncovered[length] / times)
             for length, times in copies.items()
         )
-        amounts[configuration] += amount
+        amounts[configuration] += amount / covers
         for length, times in copies.items():
             uncovered[length] -= amount * times
-            factor = exp(-DECAY * amount * times / histogram[length])
+            factor = exp(-decay * amount * times / histogram[length])
             knapsack.prices[length] *= factor if uncovered[length] > 1e-3 else 0
+        if (since_proof := since_proof + amount) > knapsack.bound:
+            knapsack.fill_table()
+            since_proof = 0.0
     return dict(amounts)
 
 
@@ -64,45 +102,56 @@ class _Knapsack:
     """The pricing problem. best[room] is the value of the dearest way to fill that much room.
 
     Prices only fall, so a table from earlier prices is an upper bound. It is reused for as long as
-    it leads to configurations that nearly reach it (Fleischer, 2000).
+    it leads to configurations that nearly reach it (Fleischer, 2000). Each fresh table proves a
+    lower bound on the number of sequences; `bound` is the best, and `proof` has its prices.
     """
 
-    def __init__(self, histogram: np.ndarray):
+    def __init__(self, histogram: np.ndarray, prices: np.ndarray, covers: int):
         self.capacity = len(histogram) - 1
-        shares = np.arange(self.capacity + 1) / self.capacity
-        self.prices = np.where(histogram > 0, shares * (1 + LONG_FIRST * shares), 0.0)
-        self.uncovered = histogram.astype(float).tolist()
+        self.histogram = histogram
+        self.prices = prices.copy()
+        self.uncovered = (histogram * float(covers)).tolist()
+        self.bound, self.proof = 0.0, prices
+        self._lengths = np.flatnonzero(prices)
+        self._fitting = np.cumsum(prices > 0).tolist()
         self._best = np.zeros(self.capacity + 1)
-        self._fill_table()
+        self.fill_table()
 
-    def dearest(self) -> Configuration:
-        """A configuration of nearly the greatest price; empty once all lengths are covered."""
-        for _ in range(_TRIES_PER_TABLE):
+    def dearest(self, slack: float) -> Configuration:
+        """A configuration within a share of the greatest price; empty once all are covered."""
+        for _ in range(min(len(self._lengths) // 8, _TRIES_PER_TABLE)):
             configuration, value = self._trace()
-            if value >= NEARLY_BEST * self._best[self.capacity]:
+            if value >= (1 - slack) * self._best[self.capacity]:
                 return configuration
-        self._fill_table()
+        self.fill_table()
         return self._trace()[0]
 
-    def _values(self, room: int) -> np.ndarray:
-        """For each length from 1, its price plus the best value of the room that it leaves."""
-        return self.prices[1 : room + 1] + self._best[room - 1 :: -1]
-
-    def _fill_table(self) -> None:
-        for room in range(1, self.capacity + 1):
-            self._best[room] = self._values(room).max()
+    def fill_table(self) -> None:
+        """Offer 1, 2, 4 and so on pieces of each length that shorter ones cannot match."""
+        best = self._best
+        best[:] = 0
+        for length in np.flatnonzero(self.prices).tolist():
+            size, price = length, self.prices[length]
+            while size <= self.capacity and price > best[size]:
+                np.maximum(best[size:], best[:-size] + price, out=best[size:])
+                size, price = 2 * size, 2 * price
+        if self.prices @ self.histogram > self.bound * best[-1]:
+            self.proof = self.prices / best[-1]
+            self.bound = self.proof @ self.histogram
 
     def _trace(self) -> tuple[Configuration, float]:
         """Walk down the table at today's prices, tightening the entries that it passes."""
-        lengths, room, available = [], self.capacity, self.prices[1:] > 0
-        while room:
-            values = self._values(room) * available[:room]
-            length = int(values.argmax()) + 1
-            self._best[room] = values[length - 1]
-            if not available[length - 1]:
+        lengths, room, offered = [], self.capacity, self.prices[self._lengths]
+        offered[offered == 0] = -inf
+        while fitting := self._fitting[room]:
+            values = offered[:fitting] + self._best[room - self._lengths[:fitting]]
+            choice = values.argmax()
+            self._best[room] = max(values[choice], 0)
+            if values[choice] < 0:
                 break
-            lengths.append(length)
-            available[length - 1] = lengths.count(length) < self.uncovered[length]
+            lengths.append(length := int(self._lengths[choice]))
+            if lengths.count(length) >= min(self.uncovered[length], self.histogram[length]):
+                offered[choice] = -inf
             room -= length
         return tuple(sorted(lengths, reverse=True)), self.prices[lengths].sum()
 

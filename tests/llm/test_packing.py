@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from duetally.errors import SpecError
+from duetally.llm import packing_plan
 from duetally.llm.packing import assemble, pack
 from duetally.llm.packing_plan import best_fit, plan_packing, solve_fractionally
 from duetally.llm.token_pieces import token_pieces
@@ -55,6 +56,45 @@ def test_the_program_finds_the_optimum_that_best_fit_alone_misses():
     assert planned(counts) == 900
 
 
+def exact_optimum(counts: dict[int, int], capacity: int = 4096) -> float:
+    """The linear program's value, by the simplex method on its dual over all configurations."""
+    fillings = [((), capacity)]
+    for length in counts:
+        fillings = [
+            ((*copies, n), room - n * length)
+            for copies, room in fillings
+            for n in range(room // length + 1)
+        ]
+    rows = [[*copies, 1] for copies, room in fillings if room < min(counts)]
+    table = np.array([*rows, [*(-n for n in counts.values()), 0]], float)
+    while table[-1, column := table[-1, :-1].argmin()] < -1e-7:
+        limiting = np.flatnonzero(table[:-1, column] > 1e-9)
+        row = limiting[(table[limiting, -1] / table[limiting, column]).argmin()]
+        pivot, own_row, own_column = table[row, column], table[row].copy(), table[:, column].copy()
+        table -= np.outer(own_column, own_row) / pivot
+        table[row], table[:, column] = own_row / pivot, -own_column / pivot
+        table[row, column] = 1 / pivot
+    return table[-1, -1]
+
+
+@pytest.mark.parametrize(
+    ("counts", "optimum"), [({1200: 8000, 2200: 6000}, 6667), ({1000: 3000, 2400: 2000}, 2250)]
+)
+def test_it_takes_moving_prices_to_beat_the_fullest_configuration(monkeypatch, counts, optimum):
+    assert round(exact_optimum(counts)) == optimum
+    assert sum(solve_fractionally(histogram(4096, counts)).values()) <= 1.005 * optimum
+    assert planned(histogram(4096, counts)) <= 1.005 * optimum
+    monkeypatch.setattr(packing_plan, "SCHEDULE", [(128, 0)])
+    assert planned(histogram(4096, counts)) > 1.1 * optimum
+
+
+@pytest.mark.parametrize("seed", range(25))
+def test_random_histograms_come_within_a_percent_of_an_exact_solver(seed):
+    dice = random.Random(seed)
+    counts = {dice.randint(200, 3000): dice.randint(500, 9000) for _ in range(dice.randint(2, 7))}
+    assert -1e-6 <= planned(histogram(4096, counts)) / exact_optimum(counts) - 1 <= 0.01
+
+
 def test_billions_of_pieces_are_packed_within_a_thousandth_of_the_bound():
     lengths = np.random.default_rng(0).lognormal(6.4, 1, 100_000).astype(int).clip(1, 4096)
     counts = np.bincount(lengths, minlength=4097) * 50_000
