@@ -26,8 +26,13 @@ SURGE_SHARE = 0.25
 # A stretch unrelated to the page's largest is kept if it surges and has this share of its text.
 MASS_SHARE = 0.6
 
-# Text that the page declares to be its article or main part counts this many times.
-DECLARED_WEIGHT = 100
+# The markup's hints choose only between stretches of comparable size: one that is declared to be
+# the content counts this many times, and a doubtful one this many times less.
+HINT_WEIGHT = 3
+
+# So many characters are added to every stretch first, which makes all short ones comparable. A
+# doubtful stretch needs as many of its own to be the article.
+SUBSTANCE = 200
 
 # Outside an article, a line with more than this share inside links is a menu and has no length.
 MAX_LINK_SHARE = 0.6
@@ -39,7 +44,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. One <br> is white space and two end a block. The text is empty for
     null html and for a page without content. Broken markup is read as far as it makes sense. Each
-    row is read on its own, and the new columns replace those of the same name.
+    row is read on its own, no rows give no rows, and the new columns replace those of their name.
     """
 
     def describe(sources: pa.Array) -> list:
@@ -51,8 +56,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    lines = list(_with_blank_lines(page_lines(html)))
-    lengths = [_length(line) if line else 0 for line in lines]
+    lines, lengths = _distribution(_without_furniture(page_lines(html)))
     kept = (lines[stretch] for stretch in _article_stretches(lines, lengths))
     return "\n\n".join(line.text for stretch in kept for line in stretch if line)
 
@@ -74,11 +78,39 @@ def surges_and_dives(lengths: list[int], share: float = SURGE_SHARE) -> Iterator
         surged = surged or height >= threshold
 
 
+def _distribution(found: list[Line]) -> tuple[list[Line | None], list[int]]:
+    lines = list(_with_blank_lines(found))
+    return lines, [_length(line) if line else 0 for line in lines]
+
+
+def _without_furniture(found: list[Line]) -> list[Line]:
+    """Drop the doubtful elements, except those that wrap the page's weightiest stretch."""
+    if not any(line.element.doubt for line in found):
+        return found
+    lines, lengths = _distribution(found)
+
+    def weight(stretch: slice) -> float:
+        inside, mass = lines[stretch.start].element, sum(lengths[stretch])
+        return _weight(inside, mass) * ((mass >= SUBSTANCE) / HINT_WEIGHT if inside.doubt else 1)
+
+    best = max(surges_and_dives(lengths, share=0), key=weight, default=None)
+    wrappers = [lines[best.start].element.doubt if best and weight(best) else None]
+    while wrappers[-1]:
+        wrappers.append(wrappers[-1].parent)
+    cleared = set(wrappers)
+    return [line for line in found if line.element.doubt in cleared]
+
+
+def _weight(inside: Element, mass: int) -> int:
+    return (mass + SUBSTANCE) * (HINT_WEIGHT if inside.declared else 1)
+
+
 def _article_stretches(lines: list[Line | None], lengths: list[int]) -> list[slice]:
     """The stretches that make up the main text. Each stands where its longest line does.
 
     Those in the declared main part or in the largest one's container stay however short they are.
-    Those beside that container stay if they surge or are named as part of an article.
+    Those beside that container stay if they are named as part of an article, if they surge, or if
+    they share its wrapper and hold their text as it does.
     """
     stretches = list(surges_and_dives(lengths, share=0))
     if len(stretches) < 2:
@@ -91,7 +123,8 @@ def _article_stretches(lines: list[Line | None], lengths: list[int]) -> list[sli
         return max(range(stretch.start, stretch.stop), key=lengths.__getitem__)
 
     surging = {stretch.start: stretch for stretch in surges_and_dives(lengths)}
-    largest = max(surging.values(), key=mass)
+    rivals = [own for own in stretches if own.start in surging or lines[own.start].element.declared]
+    largest = max(rivals, key=lambda own: _weight(lines[own.start].element, mass(own)))
     least, core = MASS_SHARE * mass(largest), lines[longest(largest)].element
     spans = _spans(lines)
     home = parent = core.container
@@ -102,18 +135,18 @@ def _article_stretches(lines: list[Line | None], lengths: list[int]) -> list[sli
     def belongs(stretch: slice) -> bool:
         at, surges = longest(stretch), stretch.start in surging
         inside = lines[at].element
-        if surges and mass(stretch) >= least:
-            return True
         if core.declared and not inside.declared:
             return False
+        if stretch == largest or surges and mass(stretch) >= least:
+            return True
         if at in spans[home] and not home.layout:
             return True
         if inside.declared:
             # Another article that does not even surge is a teaser.
             return surges or not inside.in_article
         alike = inside.container is home or inside.place is core.place and inside.bare == core.bare
-        related = inside.container.named or surges and (alike or not parent.layout)
-        return at in spans[parent] and related
+        goes_on = surges and alike if parent.layout else surges or inside.bare == core.bare
+        return at in spans[parent] and (inside.container.named or goes_on)
 
     return list(filter(belongs, stretches))
 
@@ -135,7 +168,7 @@ def _length(line: Line) -> int:
     may_be_links = inside.in_article or inside.heading and inside.declared
     if line.link_share > MAX_LINK_SHARE and not may_be_links:
         return 0
-    return len(line.text) * (DECLARED_WEIGHT if inside.declared else 1)
+    return len(line.text)
 
 
 def _with_blank_lines(lines: list[Line]) -> Iterator[Line | None]:
@@ -150,7 +183,7 @@ def _blank_lines(before: Element, after: Element) -> int:
     A heading stays with what follows. Siblings of one kind are as good as one container if they
     hold their text alike, as when a page wraps each of its paragraphs.
     """
-    if before.declared != after.declared:
+    if before.declared != after.declared or before.doubt is not after.doubt:
         return WINDOW_LINES
     if before.heading or before.container is after.container:
         return 0

@@ -1,8 +1,9 @@
 """Strip the markup from a web page, leaving one line per block of text.
 
-Elements that the page itself marks as something other than content, by tag, role, class or id, are
-stripped together with their text. Each line remembers the containers that it stood in, because the
-markup between two blocks is what becomes blank lines in the line-block distribution.
+Elements that are plainly something other than content, by tag, role, class or id, are stripped
+together with their text. A form or a container that merely sounds like furniture may turn out to
+wrap the article, so its lines stay, with a doubt on them. Each line remembers the containers that
+it stood in, because the markup between two blocks becomes blank lines in the distribution.
 """
 
 import re
@@ -23,7 +24,7 @@ _TEXT_BLOCKS = _names(
 )
 _CONTAINERS = _names("html body main article section div center table td")
 _FURNITURE_BLOCKS = _names("nav header footer aside form menu dialog fieldset")
-_FURNITURE = _FURNITURE_BLOCKS | _names(
+_FURNITURE = _FURNITURE_BLOCKS - {"form"} | _names(
     "button select label noscript template iframe object svg canvas audio video"
 )
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS | _FURNITURE_BLOCKS
@@ -31,18 +32,30 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _CLOSED_BY_SIBLING = _names("a li dt dd td th tr")
 
-# Words in a class, id or role that mark furniture, and words that take such a mark back.
-_FURNITURE_WORDS = _names(
-    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner"
-    " nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar search"
-    " header masthead footer foot contentinfo copyright side sidebar aside complementary widget"
-    " cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup"
-    " share sharing social related recommended tags comment comments reply replies disqus"
+# Words in a class, id or role for what is never content, and for the furniture around content.
+_CLUTTER_WORDS = _names(
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo cookie cookies"
+    " consent gdpr popup modal dialog newsletter subscribe signup breadcrumb breadcrumbs pagination"
+    " pager copyright contentinfo related recommended comment comments reply replies disqus"
+)
+_FURNITURE_WORDS = _CLUTTER_WORDS | _names(
+    "banner nav navbar navigation menu toolbar topbar search header masthead footer foot side"
+    " sidebar aside complementary widget notice alert share sharing social tags"
+)
+
+# Words that only say which piece of furniture is meant, and words that take such a mark back.
+_QUALIFIER_WORDS = _names(
+    "left right top bottom upper lower main primary secondary site page global mobile sticky inline"
+    " inner outer wrap wrapper container area section block box bar panel column col slot unit"
+    " list item items link links button buttons icons form body text title user reader"
+    " post posts entry article articles stories"
 )
 _LAYOUT_WORDS = _names("has with without no")
 
 # Words in a class or id that name an article or a part of one.
-_ARTICLE_WORDS = _names("article post story entry lead lede intro standfirst summary abstract")
+_ARTICLE_WORDS = _names(
+    "article post story entry content lead lede intro standfirst summary abstract"
+)
 
 # Containers that arrange a page, so that what stands side by side in them need not be related.
 _LAYOUT_TAGS = _names("html body table")
@@ -94,13 +107,19 @@ class Container:
     layout: bool = True
     named: bool = False
 
-    def child(self, tag: str, attributes: dict[str, str]) -> "Container":
+    def child(self, tag: str, names: list[set[str]]) -> "Container":
         """A new container inside this one."""
         if tag in _LAYOUT_TAGS:
             return Container(self, True, self.named)
-        words = _WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        named = self.named or not _ARTICLE_WORDS.isdisjoint(map(str.lower, words))
-        return Container(self, False, named)
+        own = any(name & _ARTICLE_WORDS and not name & _FURNITURE_WORDS for name in names)
+        return Container(self, False, self.named or own)
+
+
+@dataclass(eq=False)
+class Doubt:
+    """An element that may be furniture, and the next such element around it."""
+
+    parent: "Doubt | None"
 
 
 class Element(NamedTuple):
@@ -115,9 +134,12 @@ class Element(NamedTuple):
     container: Container
     bare: bool = True
     furniture: bool = False
+    doubt: Doubt | None = None
     side_story: bool = False
     declared: bool = False
     in_article: bool = False
+    in_section_header: bool = False
+    in_code: bool = False
     in_link: bool = False
     heading: bool = False
 
@@ -199,37 +221,59 @@ def _entered(parent: Element, tag: str, attribute_text: str) -> Element:
     attributes = {
         name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)
     }
-    marks = _marks(attributes) if attributes and tag not in ("html", "body") else set()
+    names = _names_of(parent, tag, attributes)
+    hints = [name for name in names if name & _FURNITURE_WORDS and not name & _LAYOUT_WORDS]
+    # Only a name that says nothing else marks its element: 'related-posts', but not 'related-work'.
+    marks = set().union(*(name for name in hints if name - _FURNITURE_WORDS <= _QUALIFIER_WORDS))
     side_story = parent.side_story or tag in _SIDE_STORIES or not marks.isdisjoint(_SIDE_STORIES)
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     is_content = (is_article or "main" in (tag, attributes.get("role"))) and not side_story
-    is_title = tag == "h1" and parent.in_article and not side_story
-    furniture = parent.furniture or tag in _FURNITURE or bool(marks)
 
     contains = tag in _CONTAINERS and not parent.in_article
+    container = parent.container.child(tag, names) if contains else parent.container
+    may_wrap = (contains or tag == "form") and marks.isdisjoint(_CLUTTER_WORDS)
+    in_content = parent.declared or container.named
+    is_doubtful = may_wrap and (tag == "form" or marks or hints and not in_content)
+    is_furniture = tag in _FURNITURE or bool(marks) and not may_wrap
+
+    opens_section = (tag == "header" or "header" in marks) and in_content and not parent.furniture
+    in_section_header = opens_section or parent.in_section_header and not is_furniture
+    is_title = in_section_header and tag in _HEADINGS or tag == "h1" and parent.in_article
+    is_spared = is_content or is_title and not side_story
+
     kind = attributes.get("class") or attributes.get("id", "")
+    furniture = (parent.furniture or is_furniture or opens_section) and not is_spared
+    doubt = Doubt(parent.doubt) if is_doubtful and not opens_section else parent.doubt
     return Element(
         tag,
         place=parent.place.child(tag, kind) if contains else parent.place,
-        container=parent.container.child(tag, attributes) if contains else parent.container,
+        container=container,
         bare=contains or parent.bare and tag not in _TEXT_BLOCKS,
-        furniture=_is_hidden(attributes) or furniture and not (is_content or is_title),
+        furniture=furniture or _is_hidden(attributes),
+        doubt=None if is_content else doubt,
         side_story=side_story,
         declared=parent.declared or is_content,
         in_article=parent.in_article or is_article,
+        in_section_header=in_section_header,
+        in_code=parent.in_code or tag in ("pre", "code"),
         in_link="href" in attributes or parent.in_link and tag != "p",
         heading=parent.heading or tag in _HEADINGS,
     )
 
 
-def _marks(attributes: dict[str, str]) -> set[str]:
-    """The furniture words in an element's class, id and role."""
-    marks = set()
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        words = {word.lower() for word in _WORD.findall(name)}
-        if words.isdisjoint(_LAYOUT_WORDS):
-            marks |= words & _FURNITURE_WORDS
-    return marks
+def _names_of(parent: Element, tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each class, role and id that says what an element is.
+
+    Classes in code name its syntax, and the id of a heading or of an article's section its topic.
+    """
+    if not attributes or parent.in_code or tag in ("html", "body"):
+        return []
+    own_id = attributes.get("id", "")
+    is_topic = tag in _HEADINGS or tag == "section" and parent.in_article
+    if is_topic and own_id.lower() not in _SIDE_STORIES:
+        own_id = ""
+    names = f"{attributes.get('class', '')} {attributes.get('role', '')} {own_id}".split()
+    return [{word.lower() for word in _WORD.findall(name)} for name in names]
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -33,6 +33,13 @@ LAYOUTS = {
     "wrapped blocks": "".join(f"<div class=row><div><p>{block}</div></div>" for block in BLOCKS),
     "breaks": f"<div class=post>{'<br> <br/>'.join(BLOCKS)}</div><div class=z>Thanks</div>",
     "inside a form": f"<form><input name=q><label>Find</label><main>{ARTICLE}</main></form>",
+    "no main in a form": f"<body><form><div id=content>{ARTICLE}</div></form><form>Log in</form>",
+    "category in its class": f"<div class='post category-social'>{ARTICLE}</div>",
+    "sidebar's wrapper": f"<div class=content-sidebar-wrap><div>{ARTICLE}</div>"
+    f"<div class=sidebar-second>{ASIDE * 3}</div></div><div>Contact us</div>",
+    "wrapper named like furniture": f"<div class=sidebar-left><div>{ARTICLE}</div></div>",
+    "teaser": f"<div>{ARTICLE}</div><article><p>{prose('teaser', 7)}</article>",
+    "form inside": ARTICLE.replace("<p>No.", f"<form>{ASIDE}</form><p>No."),
     "advert inside": ARTICLE.replace("<p>No.", "<div><div class=ad-slot>Sale</div></div><p>No."),
     "article header": f"<article><header><h1>Title</h1><p>By A. Writer</header>{ARTICLE[14:]}"
     "<footer>Filed under tests</footer></article>",
@@ -63,6 +70,27 @@ def test_text_within_blocks(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section id=social-history><p>{}</section>",
+        "<section id=related-work><p>{}</section>",
+        "<section id=navigation><p>{}</section>",
+        "<h2 id=binary-search>{}</h2>",
+        "<h2 id=side-effects>{}</h2>",
+        "<h2 id=cookies>{}</h2>",
+        "<p><span class=hljs-comment>{}</span>",
+        "<pre><span class='token comment'>{}</span></pre>",
+        "<section><header><h2>{}</h2><p>Two minutes to read</header></section>",
+        "<p>{}<div class=related-posts><header><h2>More</h2></header></div>",
+        "<p>{}<div class=share-buttons>Share</div><section id=comments>First!</section>",
+    ],
+)
+def test_a_word_in_a_name_does_not_condemn_a_part_of_the_article(part):
+    page = f"<article>{ARTICLE}{part.format('Kept.')}</article>"
+    assert main_text(page).split("\n\n") == [*BLOCKS, "Kept."]
+
+
 def test_a_list_of_links_does_not_cut_an_article_short():
     sources = "<ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul>"
     page = f"<ul>{MENU}</ul><article>{ARTICLE}{sources}<p>Last words.</article>"
@@ -78,6 +106,8 @@ def test_a_list_of_links_does_not_cut_an_article_short():
         "<div class=post><p>{long}</p>{links}<p>{short}</p></div>",
         "<div><p>{short}</p>{links}<p>{long}</p></div>",
         "<div><p>{long}</p><div class=a><div class=b><p>{short}</div></div></div>",
+        "<div id=content><div class=a>{long}</div><div class=b>{short}</div></div>",
+        "<div><div class=a><p>{long}</div><div class=b><p>{short}</div></div>",
         "<div class=lead>{short}</div><div class=body><p>{long}</div>",
         "<div class=post><div class=a>{short}</div><div class=b><div><p>{long}</div></div></div>",
     ],
@@ -115,6 +145,18 @@ def test_a_stretch_runs_from_the_foot_of_a_surge_to_the_dive():
     assert list(surges_and_dives([])) == []
 
 
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 9, 40, 200])))
+@settings(max_examples=300, deadline=None, database=None)
+def test_surges_and_dives_equal_a_naive_search(lengths):
+    def peak(start: int, stop: int) -> int:
+        return max((sum(lengths[at : at + 2]) for at in range(start, stop)), default=0)
+
+    shape = "".join("x" if length else " " for length in lengths)
+    runs = [found.span() for found in re.finditer("x( ?x)*", shape)]
+    expected = [slice(*run) for run in runs if 4 * peak(*run) >= peak(0, len(lengths))]
+    assert list(surges_and_dives(lengths)) == expected
+
+
 @given(st.lists(st.sampled_from("< > / = \" ' & # x p a div nav script !-- article br".split())))
 @settings(max_examples=300, deadline=None, database=None)
 def test_any_markup_gives_tidy_text(parts):
