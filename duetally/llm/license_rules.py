@@ -2,6 +2,9 @@
 
 Patterns are written for normalised sentences: lower case, 'license' in American spelling, and one
 space between runs of letters and digits, so that "CC BY-NC 4.0" reads "cc by nc 4 0".
+
+A licence's name counts only where it is STATED: after a granting phrase, with a version, in a URL
+or as a notice line of its own. Anywhere else it is a mere mention.
 """
 
 from dataclasses import dataclass
@@ -26,6 +29,7 @@ CUES = (
 CUELESS_PHRASES = (
     "cc attribution", "software is provided", "work is provided", "advertising materials",
     "software developed by", "endorse or promote", "be misrepresented",
+    "released under", "distributed under", "available under",
     *(
         f"{negation} {verb}"
         for negation in ("not", "never", "no longer")
@@ -63,21 +67,62 @@ def _creative_commons(conditions: str) -> str:
     return f"(?:cc|creative ?commons(?: org licenses)?) {spelled}"
 
 
-def _named(name: str) -> str:
-    """A short name that counts only next to the word for a licence."""
-    return f"{name} (?:software )?license|(?:licensed under(?: the)?|identifier|license) {name}"
-
-
 def _version(version: str) -> str:
     major, minor = version.split(".")
     bare = rf"|(?:version |v ?){major}(?! [0-9]\b)"
     return f"(?:version |v ?)?{major} {minor}" + (bare if minor == "0" else "")
 
 
+def _any(*patterns: str) -> str:
+    return f"(?:{'|'.join(patterns)})"
+
+
+# Names that also mean other things, and names that cannot.
+_SHORT_NAMES = {
+    "MIT": "mit",
+    "ISC": "isc",
+    "BSD_3": "bsd 3 clause|3 clause bsd|new bsd|modified bsd",
+    "BSD_2": "bsd 2 clause|2 clause bsd|simplified bsd",
+    "BSD": "bsd(?: style)?",
+    "APACHE": "apache",
+    "MPL": "mpl|mozilla public",
+    "GFDL": "gfdl|gnu free documentation",
+}
+_FULL_NAMES = {
+    **_GNU_NAMES,
+    "CC0": "cc0|creative commons zero|creativecommons org publicdomain zero",
+    **{f"CC-{conditions}": _creative_commons(conditions) for conditions in _CC_LICENSES},
+}
+_VERSIONS = {f"V{number}": _version(number) for number in "1.0 2.0 2.1 2.5 3.0 4.0".split()}
+
+_VERSION, _SHORT_NAME = _any(*_VERSIONS.values()), _any(*_SHORT_NAMES.values())
+_LICENSE_WORD = " (?:software )?licenses?"
+NAME = _any(*_FULL_NAMES.values(), _SHORT_NAME)
+UNMISTAKABLE_NAME = _any(*_FULL_NAMES.values(), f"{_SHORT_NAME}(?: {_VERSION})?{_LICENSE_WORD}")
+
+# The word that is put after a name which stood on a notice line.
+NOTICED = "noticeline"
+
+_NAMED = rf"{NAME}\b(?:(?:{_LICENSE_WORD}| {_VERSION}| only| or later| {NOTICED})\b)*+"
+_NAMES = f"{_NAMED}(?:(?: (?:or|and|nor|the|gnu)){{0,4}} {_NAMED})*+"
+_TERMS_OF = rf"(?: (?:the|an?|terms|and|conditions|of|either|gnu|{_VERSION})\b){{0,9}} "
+_CLEAR_GRANT = "(?:licensed|released|distributed|available) under|licenses?(?: identifier| is)?"
+_LOOSE_GRANT = "under|subject to|(?:covered|governed) by|(?:licensed|distributed) as|has|carries"
+
+STATED = (
+    _any(
+        f"(?:{_CLEAR_GRANT}){_TERMS_OF}",
+        rf"(?:{_LOOSE_GRANT}){_TERMS_OF}(?={UNMISTAKABLE_NAME}\b)",
+        rf"(?={UNMISTAKABLE_NAME}(?:{_LICENSE_WORD})? (?:{_VERSION}|{NOTICED})\b)",
+        f"(?={NAME}(?: {_VERSION})? licensed|creativecommons org)",
+    )
+    + _NAMES
+)
+
 # Identifier and pattern of each known sentence or clause. The first that fits a passage names it.
 SENTENCES = {
     "DENIAL": "(?:not|never|no longer) (?:licensed|released|distributed|available|covered|placed)"
-    " (?:under|by|in) .*|not in the public domain",
+    f" (?:under|by|in)(?:{_TERMS_OF}{_NAMES}| the public domain)?|not in the public domain",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy of",
     "MIT_NOTICE": "the above copyright notice and this permission notice .{0,40}shall be included",
     "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any"
@@ -94,19 +139,9 @@ SENTENCES = {
     "UNLICENSE": "this is free and unencumbered software released into the public domain"
     "|(?:the|identifier) unlicense",
     "NO_WARRANTY": "(?:software|work) is provided .{0,80}?as is|without any warranty",
-    "MIT": _named("mit"),
-    "ISC": _named("isc"),
-    "BSD_3": _named("(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
-    "BSD_2": _named("(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    "BSD": _named("bsd(?: style)?"),
-    "APACHE": _named("apache"),
-    "APACHE_2": "apache v?2 (?:0 )?license",
-    "MPL": "mozilla public license|" + _named("mpl"),
-    "GFDL": "gnu free documentation license|" + _named("gfdl"),
-    **_GNU_NAMES,
-    "CC0": "cc0|creative commons zero|creativecommons org publicdomain zero",
-    **{f"CC-{conditions}": _creative_commons(conditions) for conditions in _CC_LICENSES},
-    **{f"V{version}": _version(version) for version in ("1.0", "2.0", "2.1", "2.5", "3.0", "4.0")},
+    **_SHORT_NAMES,
+    **_FULL_NAMES,
+    **_VERSIONS,
     "OR_LATER": "any later version|or later",
     "PUBLIC_DOMAIN": "(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain",
     "RIGHTS_RESERVED": "all rights reserved",
@@ -114,7 +149,7 @@ SENTENCES = {
 }
 
 # Identifiers that mean something only after a licence's name in the same sentence.
-QUALIFIERS = tuple(name for name in SENTENCES if name.startswith("V")) + ("OR_LATER",)
+QUALIFIERS = (*_VERSIONS, "OR_LATER")
 
 
 @dataclass(frozen=True)
@@ -148,7 +183,6 @@ RULES = (
     LicenseRule("BSD", "permissive", "BSD"),
     LicenseRule("Zlib", "permissive", "ZLIB_GRANT ZLIB_ORIGIN"),
     LicenseRule("Apache-2.0", "permissive", "APACHE V2.0"),
-    LicenseRule("Apache-2.0", "permissive", "APACHE_2"),
     LicenseRule("Apache", "permissive", "APACHE"),
     LicenseRule("MPL-2.0", "copyleft", "MPL V2.0"),
     LicenseRule("MPL", "copyleft", "MPL"),

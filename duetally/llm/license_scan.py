@@ -18,9 +18,13 @@ from duetally.llm.license_rules import (
     CATEGORIES,
     CUELESS_PHRASES,
     CUES,
+    NAME,
+    NOTICED,
     QUALIFIERS,
     RULES,
     SENTENCES,
+    STATED,
+    UNMISTAKABLE_NAME,
     LicenseRule,
 )
 
@@ -32,6 +36,12 @@ PROSE = "PROSE"
 _SENTENCE_END = r"[.!?](?=\s)(?<!\b(?:[a-z]|inc|ltd|co|ver)\.)|\n\s*\n"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 _CUE = "|".join(cue.replace(" ", _NOT_A_WORD) for cue in CUES)
+_KNOWN_CLAUSE = rf"\b(?:{'|'.join(SENTENCES.values())})\b"
+
+# A name that fills a line, a pair of brackets or what follows a colon, before normalisation.
+_PADDING = r"[^\p{L}\p{N}\n]{0,8}"
+_AS_WRITTEN = f"(?:the )?{UNMISTAKABLE_NAME}(?: license)?".replace(" ", f"(?:{_NOT_A_WORD})")
+_NOTICE_LINE = rf"(?m)(?:^|[:(\[]){_PADDING}{_AS_WRITTEN}(?={_PADDING}(?:$|[)\]]))"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -41,7 +51,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     the rules make of them. license is the most restrictive of those, the first by name on a tie,
     and null if there is none. license_category is its category; without a licence it is 'unknown'
     if there is a legal sentence and 'none' if not, as for a null or empty text. "All rights
-    reserved" counts only where no licence is granted. Each row is scanned on its own, and the new
+    reserved" counts only where no licence is granted. A licence that is only mentioned, or is
+    denied, is not granted. Each row is scanned on its own, no rows give no rows, and the new
     columns replace those of the same name.
     """
     sentences = F.col("license_sentences")
@@ -67,9 +78,9 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _identifiers(lower: Column) -> Column:
     """The identifiers of all sentences; none if no sentence can be a legal one."""
-    normalised = F.transform(F.split(lower, _SENTENCE_END), _normalised)
+    sentences = F.split(F.replace(lower, F.lit("licence"), F.lit("license")), _SENTENCE_END)
     # The numbers of a list's items are cut off as if they were sentences.
-    worded = F.filter(normalised, lambda sentence: sentence.rlike(r"\p{L}"))
+    worded = F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}"))
     identifiers = F.flatten(F.transform(worded, _sentence_identifiers))
     return F.when(_may_be_legal(lower), identifiers).otherwise(F.array().cast("array<string>"))
 
@@ -88,13 +99,22 @@ def _may_be_legal(lower: Column) -> Column:
 
 def _normalised(sentence: Column) -> Column:
     spaced = F.trim(F.regexp_replace(sentence, _NOT_A_WORD, " "))
-    versioned = F.regexp_replace(spaced, "gpl ?v?(?=[1-3]\\b)", "gpl v")
-    return F.replace(versioned, F.lit("licence"), F.lit("license"))
+    return F.regexp_replace(spaced, "gpl ?v?(?=[1-3]\\b)", "gpl v")
+
+
+def _without_mentions(sentence: Column) -> Column:
+    """The normalised sentence without the licences that it names but does not state.
+
+    What only layout and signs express, which normalising erases, is put into words first.
+    """
+    worded = F.regexp_replace(sentence, _NOTICE_LINE, f"$0 {NOTICED}")
+    worded = F.regexp_replace(worded, r"(gpl\W?v?[1-3](?:\.[01])?)\+", "$1 or later")
+    return F.regexp_replace(_normalised(worded), rf"\b(?:({STATED})|{NAME})\b", "$1")
 
 
 def _sentence_identifiers(sentence: Column) -> Column:
     """The known clauses of a sentence in order, or else UNKNOWN or PROSE."""
-    clauses = F.regexp_extract_all(sentence, F.lit(rf"\b(?:{'|'.join(SENTENCES.values())})\b"), 0)
+    clauses = F.regexp_extract_all(_without_mentions(sentence), F.lit(_KNOWN_CLAUSE), 0)
     unknown = F.array(F.when(sentence.rlike(_CUE), UNKNOWN).otherwise(PROSE))
 
     def identifier(clause: Column) -> Column:
@@ -105,7 +125,8 @@ def _sentence_identifiers(sentence: Column) -> Column:
         is_known = F.exists(names, lambda name: ~name.isin(*QUALIFIERS))
         return F.when(is_known, names).otherwise(unknown)
 
-    return _with(F.transform(clauses, identifier), unless_only_qualifiers)
+    known = _with(F.transform(clauses, identifier), unless_only_qualifiers)
+    return F.when(_normalised(sentence).rlike(_KNOWN_CLAUSE), known).otherwise(unknown)
 
 
 def _licenses(identifiers: Column) -> Column:

@@ -1,5 +1,7 @@
 """Licence notices in their customary wording, around made-up holders and prose."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,14 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "Creative Commons Attribution-ShareAlike 3.0 Unported": ["CC-BY-SA-3.0"],
     "See https://creativecommons.org/licenses/by-nc-nd/4.0/": ["CC-BY-NC-ND-4.0"],
+    "Copyright 2020 X. All rights reserved. It grew to 1600 cc by 1970.": ["all-rights-reserved"],
+    "The GPL is a popular topic among lawyers, and so is the MIT License.": [],
+    "Images not covered by this notice\nText: CC BY-NC 4.0\nAll rights reserved": ["CC-BY-NC-4.0"],
+    "It is not covered by the MIT License but is licensed under the GNU General Public License,"
+    " version 3.": ["GPL-3.0-only"],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache-2.0", "MIT"],
+    "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+    "# The MIT Licence": ["MIT"],
     "Photo: CC-BY": ["CC-BY"],
     "Waived under CC0 1.0.": ["CC0-1.0"],
     "This is free and unencumbered software released into the public domain.": ["Unlicense"],
@@ -72,6 +82,36 @@ def test_notices(found, notice):
     assert found[notice].licenses == NOTICES[notice]
 
 
+def test_generated_notices_give_the_licences_that_they_grant(spark):
+    names = {
+        "the MIT License": "MIT",
+        "the ISC licence": "ISC",
+        "the 3-clause BSD license": "BSD-3-Clause",
+        "the Apache License, Version 2.0": "Apache-2.0",
+        "the Mozilla Public License 2.0": "MPL-2.0",
+        "the GNU Free Documentation License": "GFDL",
+        "GPLv3+": "GPL-3.0-or-later",
+        "the GNU LGPL": "LGPL",
+        "CC BY-ND": "CC-BY-ND",
+        "CC0": "CC0-1.0",
+    }
+    clauses = {
+        "it is released under {}": [0],
+        "use is subject to the terms of {} or {}": [0, 1],
+        "it is no longer distributed under {}, but under {}": [1],
+        "it is not licensed under {} or {}": [],
+        "we had lunch": [],
+    }
+    dice, texts, expected = random.Random(0), [], []
+    for _ in range(150):
+        parts = [(c, dice.sample(list(names), 2)) for c in dice.choices(list(clauses), k=3)]
+        text = dice.choice([". ", "; ", "\n"]).join(c.format(*own) for c, own in parts)
+        texts.append(dice.choice([text, text.upper(), text.replace("the ", "the\n * ")]))
+        expected.append({names[own[at]] for clause, own in parts for at in clauses[clause]})
+    found = tuples(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "licenses")
+    assert [(texts[n], own) for n, own in found if set(own) != expected[n]] == []
+
+
 def test_sentences_become_identifiers_in_order(found):
     assert found[BSD_2].license_sentences == [
         *["COPYRIGHT", "RIGHTS_RESERVED"],
