@@ -20,7 +20,7 @@ from duetally.errors import SpecError
 from duetally.llm.batches import annotated, slices
 from duetally.llm.documents import text_of
 from duetally.llm.pretokenise import LETTER, character_classes
-from duetally.llm.ragged import listed, owners, row_sums, run_starts
+from duetally.llm.ragged import bounds_of, listed, owners, ranges, row_sums, run_starts
 from duetally.llm.spelling import FEATURE_BITS, LONGEST_GRAM, N_SCRIPTS, Spellings
 from duetally.llm.viterbi import best_labels
 from duetally.llm.words import Words
@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 # A model takes half a megabyte per language, and goes to every task.
 MAX_LANGUAGES = 256
 
-# A language is written in a script if this share of its words is.
+# A language is written in a script if this share of its letters is.
 MIN_SCRIPT_SHARE = 0.02
 
 SMOOTHING = 0.1
@@ -90,29 +90,39 @@ def identify_languages(
 ) -> DataFrame:
     """Add lang_pred, its score from 0 to 1, and the `spans` of each whole text.
 
-    A span has first_word (from 0, between ASCII white space), n_words and lang. lang_pred is the
-    language with the most letters, the first in the alphabet on a tie. Its score is the share of
-    the letters in it, each weighted by the probability of its span's label.
+    A word ends at ASCII white space and wherever the script changes, so unspaced text has words
+    too. A span has first_word (from 0), n_words and lang. lang_pred is the language with the most
+    letters, the first in the alphabet on a tie. Its score is the share of the letters in it, each
+    weighted by the probability of its span's label.
 
     A text that is null or has no letter is 'und' with score 0 and no spans, as is every text if
     the model has no language. In a script that no language uses, all are equally likely. Each row
-    is judged by its text alone, and the new columns replace those of the same name.
+    is judged by its text alone, no rows give no rows, and the new columns replace those of the same
+    name.
     """
     is_letter = character_classes() == LETTER
 
     def describe(texts: pa.Array) -> list:
         if not model.languages:
             return [[value] * len(texts) for value in (UNDETERMINED, 0.0, [])]
-        words = Words.of(texts)
-        spellings = Spellings.of(words.vocabulary, is_letter)
-        scores = _word_scores(spellings, model).take(words.codes, axis=0)
-        labels = best_labels(scores, words.bounds, round(switch_penalty * _UNITS_PER_NAT))
-        letters = spellings.lengths[words.codes]
-        return _verdicts(labels, scores, letters, words.bounds, model.languages)
+        spellings, codes, bounds = _spelled_words(texts, is_letter)
+        scores = _word_scores(spellings, model).take(codes, axis=0)
+        labels = best_labels(scores, bounds, round(switch_penalty * _UNITS_PER_NAT))
+        return _verdicts(labels, scores, spellings.lengths[codes], bounds, model.languages)
 
     return annotated(docs, text_of(), describe, _COLUMNS)
 
 
+def _spelled_words(
+    texts: pa.Array, is_letter: np.ndarray
+) -> tuple[Spellings, np.ndarray, np.ndarray]:
+    """The distinct spellings, each in one script, which of them each word is, and text bounds."""
+    words = Words.of(texts)
+    spellings, parts = Spellings.of(words.vocabulary, is_letter).cut_by_script()
+    counts = np.diff(parts)[words.codes]
+    return spellings, ranges(parts[words.codes], counts), bounds_of(counts)[words.bounds]
+
+
 def _task_counts(batches: Iterator[pa.RecordBatch], is_letter: np.ndarray) -> Iterator:
     """A task's counts per language and cell; the cells are the n-grams and then the scripts."""
     totals = defaultdict(lambda: np.zeros(_N_FEATURES + N_SCRIPTS))
@@ -120,21 +130,21 @@ def _task_counts(batches: Iterator[pa.RecordBatch], is_letter: np.ndarray) -> It
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for part in slices(texts):
-                totals[lang.as_py()] += _counts(Words.of(texts[part]), is_letter)
+                totals[lang.as_py()] += _counts(texts[part], is_letter)
     for lang, counts in totals.items():
         cells = np.flatnonzero(counts)
         columns = [pa.repeat(lang, len(cells)), cells, counts[cells].astype(np.int64)]
         yield pa.record_batch(columns, names=["lang", "cell", "count"])
 
 
-def _counts(words: Words, is_letter: np.ndarray) -> np.ndarray:
-    spellings = Spellings.of(words.vocabulary, is_letter)
-    uses = np.bincount(words.codes) * (spellings.lengths > 0)
+def _counts(texts: pa.Array, is_letter: np.ndarray) -> np.ndarray:
+    spellings, codes, _ = _spelled_words(texts, is_letter)
+    uses = np.bincount(codes)
     grams = sum(
         np.bincount(features, np.repeat(uses, np.diff(bounds)), _N_FEATURES)
         for features, bounds in spellings.features()
     )
-    return np.append(grams, np.bincount(spellings.scripts(), uses, N_SCRIPTS))
+    return np.append(grams, np.bincount(spellings.scripts(), uses * spellings.lengths, N_SCRIPTS))
 
 
 def _word_scores(spellings: Spellings, model: LanguageModel) -> np.ndarray:

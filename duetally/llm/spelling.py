@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from duetally.llm.ragged import bounds_of, code_points, owners, unpacked
+from duetally.llm.ragged import bounds_of, code_points, owners, run_starts, unpacked
 
 # The main Unicode blocks of each script. Letters in none of them count as one further script.
 SCRIPT_RANGES = {
@@ -71,9 +71,16 @@ class Spellings:
         """The number of letters in each word."""
         return np.diff(self.bounds)
 
+    def cut_by_script(self) -> tuple["Spellings", np.ndarray]:
+        """The words cut wherever the script changes, and each word's bounds among the parts."""
+        word = owners(self.bounds)
+        cuts = np.flatnonzero(run_starts(script_of(self.letters)) & ~run_starts(word))
+        parts = bounds_of(np.bincount(word[cuts], minlength=len(self.lengths)) + 1)
+        return Spellings(self.letters, np.insert(self.bounds, word[cuts] + 1, cuts)), parts
+
     def scripts(self) -> np.ndarray:
-        """The script of each word's middle letter; arbitrary for a word without letters."""
-        return script_of(np.append(self.letters, ord("a"))[self.bounds[:-1] + self.lengths // 2])
+        """The script of each word's first letter; arbitrary for a word without letters."""
+        return script_of(np.append(self.letters, ord("a"))[self.bounds[:-1]])
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each n, the hashed n-grams of all words between spaces, and the words' bounds."""

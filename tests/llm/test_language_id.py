@@ -62,6 +62,14 @@ def test_one_foreign_word_makes_a_span_only_in_another_script(spark, model):
     assert [span.lang for span in quoted.spans] == ["aa", "dd", "aa"]
 
 
+def test_a_latin_word_does_not_decide_an_unspaced_text(spark):
+    han = "山水火木金土日月人口" * 10
+    model = fit_languages(documents(spark, [(1, prose(1, 200), "aa"), (2, han * 9, "zz")]))
+    (row,) = identified(spark, model, f"{han}USB{han}")
+    assert row.spans == [(0, 1, "zz"), (1, 1, "aa"), (2, 1, "zz")]
+    assert (row.lang_pred, row.score) == ("zz", round(200 / 203, 6))
+
+
 def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     digits, unknown = identified(spark, model, "12 + 3 = \U0001f600", "한국어")
     assert (digits.lang_pred, digits.score, digits.spans) == ("und", 0, [])
