@@ -48,7 +48,7 @@ def encode(
     `offsets` adds the byte at which each token starts in the UTF-8 text, so that any run of tokens
     maps back to its passage. `decoded` adds the bytes that the ids decode to, in the same pass.
     A null text counts as empty and has no tokens. Each row is encoded on its own, whatever its
-    doc_id, and new columns replace those of the same name.
+    doc_id, no rows give no rows, and new columns replace those of the same name.
     """
     own_codec = per_worker(docs.sparkSession, partial(Codec, ranks))
 

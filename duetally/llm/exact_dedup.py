@@ -45,7 +45,8 @@ def exact_duplicates(
 
     Texts are equal if they are identical after lower-casing A-Z; null counts as empty. Of equal
     texts exactly one row is kept, the one with the largest doc_id, even if that row is repeated.
-    A null doc_id ranks below all others. Other columns are ignored, and no rows give no rows.
+    A null doc_id ranks below all others. Texts of any length are compared whole. Other columns are
+    ignored, and no rows give no rows.
 
     page_bytes is the capacity of a bucket, by default a few per task and at most 64 MB. Fewer
     key_bits make longer chains but never another result.

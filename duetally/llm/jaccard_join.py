@@ -42,7 +42,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     is one shingle. Two documents link if their Jaccard similarity is at least the threshold, and
     component_id is the smallest doc_id that links lead to. A text that is null or has no words
     links with nothing. Nor does a row without a doc_id, whose component_id is null. Repeated rows
-    get the same result, other columns are ignored, and no rows give no rows.
+    get the same result, texts of any length count whole, other columns are ignored, and no rows
+    give no rows.
     """
     join = _SelfJoin.of(docs, threshold, width)
     classes = join.labelled(connected_components(join.spanning_links()))
