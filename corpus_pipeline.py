@@ -24,12 +24,18 @@ from duetally.sources.tables import read_table
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the network, trained on the folder's labelled documents, scores 0.5 or more."""
+    """Keep what the network, trained on the folder's labelled documents, scores 0.5 or more.
+
+    Repeated rows all stay or all go.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what passes the rules, calibrated on the labelled ones among these very documents."""
+    """Keep what passes the rules, calibrated on the labelled ones among these very documents.
+
+    Each lang is a stratum; without that column there is just one. Repeated rows all stay or all go.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return drop_rule_failures(docs, calibrate(measure(labelled_documents(docs, labels)), labels))
 
