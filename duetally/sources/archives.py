@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from duetally.functions.logic import ColumnOrName
 from duetally.functions.text import matches_any, single_spaced, unaccented
-from duetally.sources import unpacking
+from duetally.sources import unpacking, zip_cipher
 from duetally.sources.text_lines import split_delimited
 from duetally.sources.unpacking import Chooser, Dialect
 
 cloudpickle.register_pickle_by_value(unpacking)
+cloudpickle.register_pickle_by_value(zip_cipher)
 
 STANDARD_DIALECT = Dialect()
 

@@ -1,11 +1,11 @@
 """The one step that Spark has no function for: opening ZIP archives and CSV bytes in a task.
 
 Only the chosen members are inflated. They leave as blocks of whole records, whose fields Spark
-splits afterwards, in other tasks. This module uses only the standard library and Arrow and is sent
-to executors by value.
+splits afterwards, in other tasks. This module needs no Spark and is sent to executors by value.
 """
 
 import codecs
+import copy
 import io
 import lzma
 import re
@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import chain
@@ -20,10 +21,12 @@ from typing import IO, NamedTuple
 
 import pyarrow as pa
 
+from duetally.sources.zip_cipher import Cipher
+
 BLOCK_CHARS = 1 << 20
 
 # No record may leave before its whole member is known to be sound. Members up to this size wait in
-# memory meanwhile; larger ones are streamed twice, so that memory does not grow with a member.
+# memory meanwhile; larger ones are inflated twice, so that memory does not grow with a member.
 BUFFERED_BYTES = 128 << 20
 
 BROKEN, NO_MEMBER, UNDECODABLE = "broken_archive", "no_data_member", "member_not_utf8"
@@ -41,6 +44,9 @@ _DAMAGE = (
     ValueError,
 )
 
+# Flags of a ZIP entry, and the random bytes before a locked member, the last of which is known.
+_IS_LOCKED, _HAS_DESCRIPTOR, _LOCK_HEADER = 1, 8, 12
+
 # Takes the names of an archive's members in stored order and returns the positions to read.
 Chooser = Callable[[list[str]], list[int]]
 
@@ -110,8 +116,9 @@ def block_batches(
     for batch in files:
         carried = batch.drop_columns(["content", "zipped"])
         waiting, size = [], 0
-        for index, (content, zipped) in enumerate(zip(batch["content"], batch["zipped"])):
-            for block in blocks_of(content.as_py(), zipped.as_py(), choose, dialect):
+        contents = zip(batch["content"].to_pylist(), batch["zipped"].to_pylist())
+        for index, members in enumerate(_opened(contents, choose, dialect)):
+            for block in _member_blocks(members, dialect):
                 if with_records or not block.first_no:
                     waiting.append((index, block if with_records else block._replace(records=())))
                 size += sum(map(len, block.records))
@@ -137,11 +144,56 @@ def blocks_of(
 
     A file that is no archive is its own member, without a name.
     """
-    if content is None:
+    (members,) = _opened([(content, zipped)], choose, dialect)
+    return _member_blocks(members, dialect)
+
+
+@dataclass
+class _Locked:
+    """A locked member's bytes. Once they have been decrypted, calling it opens the member."""
+
+    entry: zipfile.ZipInfo
+    data: bytes
+
+    @classmethod
+    def of(cls, archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> "_Locked":
+        """Take the bytes out of the archive as if they were a plain, uncompressed member."""
+        raw = copy.copy(entry)
+        raw.flag_bits, raw.compress_type = entry.flag_bits ^ _IS_LOCKED, zipfile.ZIP_STORED
+        raw.file_size, raw.CRC = entry.compress_size, None
+        return cls(entry, archive.read(raw))
+
+    def __call__(self) -> IO[bytes]:
+        entry, (*_, hour, minute, _) = copy.copy(self.entry), self.entry.date_time
+        known = hour << 3 | minute >> 3 if entry.flag_bits & _HAS_DESCRIPTOR else entry.CRC >> 24
+        data = io.BytesIO(self.data)
+        if data.read(_LOCK_HEADER)[_LOCK_HEADER - 1 :] != bytes([known]):
+            raise zipfile.BadZipFile("the password is wrong")
+        entry.compress_size -= _LOCK_HEADER
+        return zipfile.ZipExtFile(data, "r", entry)
+
+
+def _opened(files: Iterable[tuple], choose: Chooser, dialect: Dialect) -> list[list[tuple] | None]:
+    """The _members of each file, or None if it is damaged. Locked ones are decrypted together."""
+    opened = []
+    for content, zipped in files:
+        opened.append(None)
+        if content is not None:
+            with suppress(*_DAMAGE):
+                opened[-1] = _members(content, zipped, choose, dialect)
+    openers = (opener for members in filter(None, opened) for _, opener, _ in members)
+    if locked := [opener for opener in openers if isinstance(opener, _Locked)]:
+        plains = Cipher(dialect.password.encode()).decrypt([member.data for member in locked])
+        for member, plain in zip(locked, plains):
+            member.data = plain
+    return opened
+
+
+def _member_blocks(members: list[tuple] | None, dialect: Dialect) -> Iterable[Block]:
+    if members is None:
         return [Block(None, BROKEN)]
+    buffered = sum(size for *_, size in members) <= BUFFERED_BYTES
     try:
-        members = _members(content, zipped, choose, dialect)
-        buffered = sum(size for *_, size in members) <= BUFFERED_BYTES
         checked = [_checked(name, opener, dialect, buffered) for name, opener, _ in members]
     except _DAMAGE:
         return [Block(None, BROKEN)]
@@ -149,13 +201,17 @@ def blocks_of(
 
 
 def _members(content: bytes, zipped: bool, choose: Chooser, dialect: Dialect) -> list[tuple]:
-    """The name, opener and size of each chosen member, from the archive's directory alone."""
+    """The name, opener and size of each chosen member. Nothing is inflated yet."""
     if not zipped:
         return [(None, partial(io.BytesIO, content), len(content))]
     archive = zipfile.ZipFile(io.BytesIO(content))
-    archive.setpassword(dialect.password.encode() if dialect.password else None)
+
+    def opener(entry: zipfile.ZipInfo) -> Callable[[], IO[bytes]]:
+        can_unlock = entry.flag_bits & _IS_LOCKED and dialect.password
+        return _Locked.of(archive, entry) if can_unlock else partial(archive.open, entry)
+
     chosen = [archive.infolist()[number] for number in choose(archive.namelist())]
-    return [(entry.filename, partial(archive.open, entry), entry.file_size) for entry in chosen]
+    return [(entry.filename, opener(entry), entry.file_size) for entry in chosen]
 
 
 def _checked(
