@@ -57,9 +57,14 @@ def clean(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     )
 
 
+def has_data(rows: DataFrame, ignoring: Sequence[str] = ("row_id",)) -> Column:
+    """False for a row that is null in every column but the ignored ones."""
+    return any_of(F.isnotnull(named(c)) for c in rows.columns if c not in ignoring)
+
+
 def without_empty_rows(rows: DataFrame, ignoring: Sequence[str] = ("row_id",)) -> DataFrame:
     """Drop the rows that are null in every column but the ignored ones."""
-    return rows.where(any_of(F.isnotnull(named(c)) for c in rows.columns if c not in ignoring))
+    return rows.where(has_data(rows, ignoring))
 
 
 def fallback_key(rows: DataFrame, preferred: str, groups: Sequence[Sequence[str]]) -> Column:

@@ -12,15 +12,24 @@ from duetally.functions.keys import NUMERIC_KEY, composite_key
 from duetally.functions.logic import all_labels, holds
 from duetally.operators import rules
 from duetally.operators.cleaning import ColumnRoles, clean, without_empty_rows
-from duetally.operators.columns import first_present, named, require_columns, text_or_null
+from duetally.operators.columns import first_present, named, present, require_columns, text_or_null
 from duetally.operators.dedupe import first_per_key
-from duetally.operators.joins import intersect, minus, spread_lookup
+from duetally.operators.joins import intersect, lookup, minus
 from duetally.operators.summaries import labelled
 from duetally.plans.common import counts_by
 from duetally.plans.creditors import REALTY
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage
-from duetally.plans.specs import ROW_MARK, RunSpec, Step, compile_spec, reason_of
+from duetally.plans.specs import (
+    GOES,
+    KEPT_ID,
+    ORIGIN,
+    ROW_MARK,
+    RunSpec,
+    Step,
+    compile_spec,
+    reason_of,
+)
 from duetally.session import materialised
 
 # A reject is named by the first of these that its source has, or else by a number of the run's.
@@ -99,58 +108,67 @@ class Hooks:
 
 
 def _screened(keyed: DataFrame, chain: rules.Chain) -> DataFrame:
-    """All rows, stored with a mark, the first _step they fail and the fields it found blank."""
+    """All rows, stored, with mark and origin, the first _step they fail and the fields it missed.
+
+    The columns are read out of the origin rather than put into it, because Catalyst's constraints
+    on a struct of columns double with each of them that a later stage renames.
+    """
     failed = rules.failed_step(chain)
     blank_fields = [
         F.when(failed == step, all_labels(rule.blanks(keyed), ","))
         for step, rule in chain.items()
         if isinstance(rule, rules.Required)
     ]
-    return materialised(
+    stored = materialised(
         rules.screen(keyed, chain).select(
-            *map(named, keyed.columns),
+            F.struct(*map(named, keyed.columns)).alias(ORIGIN),
             F.monotonically_increasing_id().alias(ROW_MARK),
             failed.alias("_step"),
             F.coalesce(*blank_fields, F.lit("")).alias("_missing"),
         )
-    )
+    ).select(f"{ORIGIN}.*", "*")
+    row_id = named(first_present(stored, [*ID_COLUMNS, ROW_MARK]))
+    return stored.withColumn(ORIGIN, F.struct(row_id.alias("id"), F.col(ORIGIN).alias("row")))
 
 
 def _through_steps(
-    rows: DataFrame, steps: Mapping[str, Step], run: Run
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The rows after the steps, and the marks that each step dropped, with the one it kept."""
-    dropped = []
+    screened: DataFrame, steps: Mapping[str, Step], run: Run
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are left after the steps, and the ORIGIN of each other with its _step."""
+    no_id = F.when(F.lit(False), F.col(ORIGIN)["id"]).alias(KEPT_ID)
+    dropped = screened.where("_step IS NOT NULL").select(ORIGIN, "_step", "_missing", no_id)
+    rows = screened.where("_step IS NULL").drop("_step", "_missing")
     for name, step in steps.items():
-        before, rows = rows, step.apply(rows, run)
         if step.drops_rows:
-            require_columns(rows, [ROW_MARK], f"the result of {name}")
-            rows = materialised(rows)
-            gone = minus(before.select(ROW_MARK, "chave"), rows, ROW_MARK)
-            if step.one_per_key:
-                kept = rows.select("chave", F.col(ROW_MARK).alias("_kept"))
-                gone = spread_lookup(gone, kept, "chave", ROW_MARK)
-            dropped.append(gone.drop("chave").withColumn("_step", F.lit(name)))
-    return rows, dropped
-
-
-def _rejects(screened: DataFrame, dropped: Sequence[DataFrame]) -> DataFrame:
+            rows, gone = _by_subtraction(rows, step.apply(rows.drop(ORIGIN), run), name)
+        elif step.marks_rows:
+            marked = step.apply(rows, run)
+            rows = marked.where(~F.col(GOES)).drop(GOES, KEPT_ID)
+            gone = present(marked.where(GOES), ORIGIN, KEPT_ID)
+        else:
+            rows = step.apply(rows, run)
+            continue
+        gone = gone.withColumns({"_step": F.lit(name), "_missing": F.lit("")})
+        dropped = dropped.unionByName(gone, allowMissingColumns=True)
+    return rows.drop(ORIGIN), dropped
+
+
+def _by_subtraction(before: DataFrame, after: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """What user code returned, stored under new marks, and the ORIGIN of the rows that it lost."""
+    require_columns(after, [ROW_MARK], f"the result of {name}")
+    origins = before.select(ROW_MARK, ORIGIN)
+    marks = {"_old_mark": F.col(ROW_MARK), ROW_MARK: F.monotonically_increasing_id()}
+    rows = materialised(lookup(after, origins, ROW_MARK).withColumns(marks))
+    return rows.drop("_old_mark"), minus(origins, rows, ROW_MARK, "_old_mark").select(ORIGIN)
+
+
+def _rejects(dropped: DataFrame, source: Sequence[str]) -> DataFrame:
     """The rows that a validator or a stage dropped, as they were loaded, behind REJECT_COLUMNS."""
-    source = screened.drop(ROW_MARK, "_step", "_missing").columns
-    id_field = screened.schema[first_present(screened, [*ID_COLUMNS, ROW_MARK])]
-    row_id, no_id = named(id_field.name), F.lit(None).cast(id_field.dataType)
-    rejects = screened.where("_step IS NOT NULL").withColumn("_kept_id", no_id)
-    for marks in dropped:
-        if "_kept" in marks.columns:
-            ids = screened.select(F.col(ROW_MARK).alias("_kept"), row_id.alias("_kept_id"))
-            marks = spread_lookup(marks, ids, "_kept", ROW_MARK)
-        gone = screened.drop("_step").join(marks, ROW_MARK)
-        rejects = rejects.unionByName(gone, allowMissingColumns=True)
-    reason = F.regexp_replace("_step", "^[0-9]+_", "")
-    leading = zip([reason, F.col("_missing"), row_id, F.col("_kept_id")], REJECT_COLUMNS)
-    return rejects.select(
+    reason, origin = F.regexp_replace("_step", "^[0-9]+_", ""), F.col(ORIGIN)
+    leading = zip([reason, F.col("_missing"), origin["id"], F.col(KEPT_ID)], REJECT_COLUMNS)
+    return dropped.select(
         *[value.alias(name) for value, name in leading],
-        *[named(c).alias(f"source_{c}" if c in REJECT_COLUMNS else c) for c in source],
+        *[origin["row"][c].alias(f"source_{c}" if c in REJECT_COLUMNS else c) for c in source],
     )
 
 
@@ -165,10 +183,9 @@ def _prepare(name: str, spec: RunSpec, hooks: Hooks, run: Run, out: Output) -> D
         steps["0_after_hook"] = Step(lambda rows, run: hooks.after(rows, name), drops_rows=True)
 
     screened = _screened(keyed, chain)
-    valid = screened.where("_step IS NULL").drop("_step", "_missing")
-    rows, dropped = _through_steps(valid, steps, run)
+    rows, dropped = _through_steps(screened, steps, run)
     require_columns(rows, spec.export.columns, f"the {name} side")
-    rejects = out.cached(_rejects(screened, dropped))
+    rejects = out.cached(_rejects(dropped, keyed.columns))
     out.table(f"rejects/{name}", rejects)
 
     counts = {"before_filters": F.count("*")}
@@ -176,7 +193,8 @@ def _prepare(name: str, spec: RunSpec, hooks: Hooks, run: Run, out: Output) -> D
         counts[f"after_{step}"] = F.count_if(~holds(F.col("_step").isin(*list(chain)[:applied])))
         if isinstance(chain[step], rules.Required):
             counts |= {f"blank_{c}": F.count_if(b) for c, b in chain[step].blanks(screened).items()}
-    reasons = map(reason_of, [*chain, *(step for step in steps if steps[step].drops_rows)])
+    dropping = [label for label, step in steps.items() if step.marks_rows or step.drops_rows]
+    reasons = map(reason_of, [*chain, *dropping])
     by_reason = {f"rejected_{r}": F.count_if(F.col("motivo") == r) for r in reasons}
     tallies = (screened, counts), (rejects, by_reason), (rows, {"after_stages": F.count("*")})
     for table, aggregates in tallies:

@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 
 from duetally.errors import SpecError, require_choice
 from duetally.functions import keys
+from duetally.functions.logic import holds
 from duetally.functions.text import MATCH_MODES, matches_pattern
 from duetally.operators import cleaning, rules, segments
-from duetally.operators.dedupe import first_per_key
+from duetally.operators.columns import named
+from duetally.operators.dedupe import with_copies
+from duetally.operators.summaries import aliased
 from duetally.plans import mailbox
 from duetally.plans.agency import select_titles
 from duetally.plans.creditors import creditor_named
@@ -56,20 +59,23 @@ Validator = Callable[[Run], rules.Rule]
 
 PRESENCES = ("creditor_only", "agency_only", "both")
 
-# The column by which a run follows each row through the stages.
-ROW_MARK = "_row_mark"
+# The columns by which a run follows each row through the stages: a number, and the row as it was
+# loaded, with its `id`. A stage of the library tells which rows go, and which id stays instead.
+ROW_MARK, ORIGIN = "_row_mark", "_origin"
+GOES, KEPT_ID = "_goes", "_kept_id"
 
 
 @dataclass(frozen=True)
 class Step:
-    """A stage of a side: what it does, whether that can drop rows, and the columns it renames.
+    """A stage of a side: what it does, how it gets rid of rows, and the columns it renames.
 
-    A step that leaves one row per key names, for each row it drops, the one that stays.
+    One that marks_rows returns them all, with GOES and perhaps KEPT_ID. One that drops_rows by
+    itself leaves the run to find out which.
     """
 
     apply: Callable[[DataFrame, Run], DataFrame]
+    marks_rows: bool = False
     drops_rows: bool = False
-    one_per_key: bool = False
     renames: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -293,24 +299,29 @@ def _clean(**roles) -> Step:
     return Step(lambda rows, run: cleaning.clean(rows, described), renames=described.rename)
 
 
+def _rejecting(passes: Callable[[DataFrame], Column]) -> Step:
+    return Step(lambda rows, run: rows.withColumn(GOES, ~passes(rows)), marks_rows=True)
+
+
 def _drop_empty(ignoring: Sequence[str] = ("row_id",)) -> Step:
-    not_data = ["chave", ROW_MARK, *ignoring]
-    return Step(lambda rows, run: cleaning.without_empty_rows(rows, not_data), drops_rows=True)
+    return _rejecting(lambda rows: cleaning.has_data(rows, ["chave", ROW_MARK, ORIGIN, *ignoring]))
 
 
 def _dedupe(order_by: str = "row_id") -> Step:
     def apply(rows: DataFrame, run: Run) -> DataFrame:
-        return first_per_key(rows, ["chave"], [order_by])
+        first = F.min(F.struct(F.col(order_by).alias("place"), ROW_MARK, f"{ORIGIN}.id"))
+        verdict = {GOES: holds(F.expr(f"_first.{ROW_MARK} != {ROW_MARK}")), KEPT_ID: "_first.id"}
+        counted = with_copies(rows, "chave", ROW_MARK, _first=first)
+        return counted.select(*map(named, rows.columns), *aliased(verdict))
 
-    return Step(apply, drops_rows=True, one_per_key=True)
+    return Step(apply, marks_rows=True)
 
 
 def _line_breaks(action: str, columns: Sequence[str] | None = None) -> Step:
     require_choice("action", action, rules.LINE_BREAK_ACTIONS)
-    return Step(
-        lambda rows, run: rules.handle_line_breaks(rows, action, columns),
-        drops_rows=action == "exclude",
-    )
+    if action == "exclude":
+        return _rejecting(rules.NoLineBreaks(columns).passes)
+    return Step(lambda rows, run: rules.handle_line_breaks(rows, action, columns))
 
 
 def _split_by_terms(

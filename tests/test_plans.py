@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from duetally.plans import builder, daily, verification
+from duetally.plans import builder, configured, daily, verification
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run
 from tests.support import settings
@@ -66,3 +66,11 @@ def test_a_job_treats_each_ledger_once(spark, tiny, monkeypatch, job):
     # table is scanned for its titles, their keys, and the litigation list.
     assert 0 < scans["builder_ledger.parquet"] + scans["realty_ledger.parquet"] <= 3
     assert 0 < scans["agency_titles.parquet"] <= 3
+
+
+def test_built_in_steps_store_each_side_once_and_subtract_nothing(spark, tiny, monkeypatch):
+    stored, store = [], configured.materialised
+    monkeypatch.setattr(configured, "materialised", lambda rows: stored.append(1) or store(rows))
+    monkeypatch.delattr(configured, "_by_subtraction")
+    assert not configured.configured_rejects(spark, tiny).where("motivo = 'duplicate'").isEmpty()
+    assert len(stored) == 2
