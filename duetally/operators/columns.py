@@ -1,7 +1,7 @@
 """Choices made from a table's column names and types. Nothing here runs a job."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,16 @@ def plain_name(header: str) -> str:
     return "_".join(re.findall(r"[^\W_]+", strip_accents(header).lower()))
 
 
+def distinct_names(headers: Iterable[str], taken: Collection[str] = ()) -> list[str]:
+    """Plain names for the headers; one that is empty, repeated or taken gains its position."""
+    names = []
+    for position, name in enumerate(map(plain_name, headers), 1):
+        while not name or name in names or name in taken:
+            name = f"{name or 'column'}_{position}"
+        names.append(name)
+    return names
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Fail, naming them all, if any of the columns is missing."""
     missing = [column for column in columns if column not in rows.columns]

@@ -4,17 +4,17 @@ A ledger comes back as text under plain column names, with a row_id that ascends
 because "the first copy of a key" must mean the same however the files are split over tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duetally.errors import MissingInputError
 from duetally.functions.text import or_null
-from duetally.operators.columns import are_synonyms, plain_name
+from duetally.operators.columns import are_synonyms, distinct_names
 from duetally.operators.joins import lookup
 from duetally.session import materialised
-from duetally.sources import archives
+from duetally.sources import archives, large_csv
 from duetally.sources.archives import STANDARD_DIALECT
 from duetally.sources.unpacking import Dialect, first_csv
 
@@ -25,15 +25,21 @@ MAX_LAYOUTS = 1000
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a folder or glob pattern in the shape of the mail_files table.
+    """The files under a folder or glob pattern, as_attachments."""
+    return as_attachments(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
 
-    The id is a hash of the file's path, the sender is the name of its folder, and the file's name
-    doubles as the subject.
+
+def as_attachments(files: DataFrame, id_pattern: str | None = None) -> DataFrame:
+    """Binary files in the shape of the mail_files table, with their path.
+
+    The id is the number that the first group of id_pattern finds in the path, or else a hash of the
+    path. The sender is the name of the file's folder, and its own name doubles as the subject.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    name = F.substring_index("path", "/", -1)
+    name, number = F.substring_index("path", "/", -1), F.xxhash64("path")
+    if id_pattern:
+        number = F.coalesce(F.regexp_extract("path", id_pattern, 1).try_cast("bigint"), number)
     return files.select(
-        F.xxhash64("path").alias("attachment_id"),
+        number.alias("attachment_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.element_at(F.split("path", "/"), -2).alias("sender"),
         name.alias("subject"),
@@ -76,10 +82,32 @@ def read_ledger_files(
 ) -> DataFrame:
     """Read a ledger from a file, folder or glob pattern: ZIP archives if it ends in .zip, else CSV.
 
-    Set multiline to False if no field holds a line break; Spark then splits large CSV files.
+    A ledger that has a row_id of its own keeps it. See read_csv_records for multiline.
     """
     if path.lower().endswith(".zip"):
-        return _read_archives(spark, path, dialect)
+        rows = _read_archives(spark, path, dialect)
+    else:
+        rows = read_csv_records(spark, path, dialect, multiline)
+    number = rows.columns[0]
+    if "row_id" in rows.columns:
+        return rows.withColumn("row_id", F.col("row_id").cast("bigint")).drop(number)
+    return rows.withColumnRenamed(number, "row_id")
+
+
+def read_csv_records(
+    spark: SparkSession,
+    path: str,
+    dialect: Dialect = STANDARD_DIALECT,
+    multiline: bool = True,
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The records of CSV files, led by a record_no from 1, stored by default in scratch space.
+
+    Large files are read by many tasks. Set multiline to False if no field holds a line break,
+    which saves a scan. Otherwise a file in UTF-16, where lines cannot be found, takes one task.
+    """
+    if multiline and large_csv.can_split(dialect):
+        return large_csv.read_large_csv(spark, path, dialect, store or materialised)
     rows = spark.read.csv(
         path,
         sep=dialect.separator,
@@ -96,8 +124,9 @@ def read_ledger_files(
             "_serial": F.monotonically_increasing_id(),
         }
     )
-    names = _column_names(rows.columns)
-    return _with_row_id(placed.toDF(*names, "_file", "_block", "_serial"), ["_file", "_block"])
+    names = [*distinct_names(rows.columns, taken=["record_no"]), "_file", "_block", "_serial"]
+    records = _numbered(placed.toDF(*names), ["_file", "_block"], "record_no")
+    return store(records) if store else records
 
 
 def _read_archives(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
@@ -116,12 +145,12 @@ def _read_archives(spark: SparkSession, path: str, dialect: Dialect) -> DataFram
         raise MissingInputError(f"{path} must match archives with 1 to {MAX_LAYOUTS} headers")
     if unreadable := [layout.example for layout in layouts if layout.header is None]:
         raise MissingInputError(f"no readable CSV member in {unreadable[0]}")
-    names, places = _united([_column_names(layout.fields) for layout in layouts])
+    names, places = _united([distinct_names(layout.fields) for layout in layouts])
     by_header = F.map_from_arrays(F.lit([layout.header for layout in layouts]), F.lit(places))
     records = archives.read_records(blocks, by_header[F.col("header")], ["_file"], names)
     values = [or_null(name).alias(name) for name in names]
     placed = records.select(*values, "_file", F.col("record_no").alias("_serial"))
-    return _with_row_id(placed.where("_serial IS NOT NULL"), ["_file"])
+    return _numbered(placed.where("_serial IS NOT NULL"), ["_file"], "_number")
 
 
 def _united(layouts: Sequence[Sequence[str]]) -> tuple[list[str], list[list[int]]]:
@@ -142,25 +171,15 @@ def _united(layouts: Sequence[Sequence[str]]) -> tuple[list[str], list[list[int]
     return names, [[positions.get(name, 0) for name in names] for positions in placed]
 
 
-def _column_names(headers: Sequence[str]) -> list[str]:
-    """Plain names for the headers; an empty or repeated one gains its position."""
-    names = []
-    for position, name in enumerate(map(plain_name, headers), 1):
-        names.append(name if name and name not in names else f"{name or 'column'}_{position}")
-    return names
-
-
-def _with_row_id(rows: DataFrame, piece: Sequence[str]) -> DataFrame:
+def _numbered(rows: DataFrame, piece: Sequence[str], number: str) -> DataFrame:
     """Number rows from 1, given a _serial that is consecutive within each ordered piece of input.
 
     The parsed rows are stored first, so the files are read once however often the ledger is. Only
     one row per file or file split goes through the window.
     """
     rows = materialised(rows)
-    if "row_id" in rows.columns:
-        return rows.withColumn("row_id", F.col("row_id").cast("bigint")).drop(*piece, "_serial")
     pieces = rows.groupBy(*piece).agg(F.max("_serial").alias("last"), F.count("*").alias("size"))
     shift = F.sum("size").over(Window.orderBy(*piece)) - F.col("last")
     shifted = lookup(rows, pieces.select(*piece, shift.alias("_shift")), piece)
-    numbered = shifted.select(F.expr("_serial + _shift AS row_id"), "*")
+    numbered = shifted.select(F.expr("_serial + _shift").alias(number), "*")
     return numbered.drop(*piece, "_serial", "_shift")

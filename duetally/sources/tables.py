@@ -1,5 +1,6 @@
 """The input tables: their declared columns, and how they are read."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,8 +105,11 @@ SCHEMAS = {
 }
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Bring delivered rows to a table's names and types. Further columns stay."""
+def conform(rows: DataFrame, name: str, needs: Sequence[str] = ()) -> DataFrame:
+    """Bring delivered rows to a table's names and types. Further columns stay.
+
+    `needs` names columns that the caller cannot do without, although other jobs can.
+    """
     if name not in SCHEMAS:
         return rows
     schema = SCHEMAS[name]
@@ -114,7 +118,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     for column in (COLUMN_SYNONYMS.keys() & schema.columns.keys()).difference(rows.columns):
         if found := [other for other in rows.columns if other in COLUMN_SYNONYMS[column]]:
             rows = rows.withColumnRenamed(found[0], column)
-    require_columns(rows, schema.required, name)
+    require_columns(rows, (*schema.required, *needs), name)
     delivered = dict(rows.dtypes)
     changes = {
         column: (F.col(column) if column in delivered else F.lit(None)).cast(kind)
@@ -127,7 +131,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame:
     """Read the file or folder <name>.parquet, or else <name>.csv or <name>.zip, as delivered.
 
-    Set multiline to False if no CSV field holds a line break; Spark then splits large files.
+    Set multiline to False if no CSV field holds a line break, which saves a scan.
     """
     files, stem = FileSystem(spark, folder), f"{folder}/{name}"
     if files.exists(f"{stem}.parquet"):

@@ -34,6 +34,12 @@ def split_delimited(line: Column, separator: Column | str = ";") -> Column:
     return F.when(line.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(line, between))
 
 
+def ends_in_quote(line: Column, separator: str = ";") -> Column:
+    """Whether the start of a record stops inside a quoted field, so that the next line goes on."""
+    closed = f'(?:"{_QUOTED}"|(?!"))[^\\{separator}]*+\\{separator}'
+    return line.rlike(f'\\A(?:{closed})*+"{_QUOTED}\\z')
+
+
 def field_edges(header: Column, names: Sequence[str]) -> Column:
     """Where each field starts and the last ends, if the header has all the names and no ';'."""
     edges = F.array(*[F.instr(header, name) for name in names], F.length(header) + 1)
