@@ -16,6 +16,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same to any reader."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder does not exist."""
         if not self.exists(folder):

@@ -6,14 +6,23 @@ The input has a row per call: response_id, pull_id, page_no, page_size, http_sta
 from collections.abc import Sequence
 from functools import reduce
 from operator import getitem
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from duetally.errors import MissingInputError, require_list
+from duetally.filesystem import FileSystem
 from duetally.functions.logic import first_label
 from duetally.functions.money import MONEY, parse_amount
 from duetally.operators.dedupe import first_per_key
 from duetally.operators.joins import lookup
+from duetally.session import borrowed_settings, materialised
+from duetally.sources import stored_pages
+
+cloudpickle.register_pickle_by_value(stored_pages)
 
 ITEM = "map<string, string>"
 
@@ -25,6 +34,30 @@ _NUMBER_MARK = chr(0xFDD0)
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 
+def read_stored_pages(
+    spark: SparkSession, folder: str, pulls: Sequence[int] | None = None
+) -> DataFrame:
+    """The calls in a folder laid out as stored_pages describes, of all pulls or of those given.
+
+    The rows are stored, so that each small file is opened once. That also matters because Spark 4.1
+    keeps the filters that it pushed to a Python source for later scans of the same DataFrame.
+    """
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise MissingInputError(f"there is no folder {folder} of stored answers")
+    spark.dataSource.register(stored_pages.StoredPages)
+    with borrowed_settings(spark, {"spark.sql.python.filterPushdown.enabled": "true"}):
+        calls = spark.read.load(
+            quote(files.qualified(folder), safe="/:@"),
+            stored_pages.StoredPages.name(),
+            from_arrow_schema(stored_pages.COLUMNS, prefer_timestamp_ntz=True),
+            tasks=spark.sparkContext.defaultParallelism,
+        )
+        if pulls is not None:
+            calls = calls.where(F.col("pull_id").isin(list(require_list("pulls", pulls))))
+        return materialised(calls)
+
+
 def _value_at(document: Column, path: Sequence[str], kind: str) -> Column:
     """The value at a path of field names if it has the given type, else null.
 
@@ -71,36 +104,39 @@ def answered_pages(responses: DataFrame, item_path: str = "data.items") -> DataF
 
 
 def pull_outcomes(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per pull: its last_page, the first that is not full, and its `failure`, if any.
+    """One row per pull: the last_page, at which it ends or fails, and its `failure`, if any.
 
     A pull fails with 'missing_page' or 'invalid_json' if it meets one on the way to a short page.
+    Its first missing page is page 1 or follows an answered one, so only those are looked for.
     """
-    sizes = pages.select("pull_id", "page_no", "page_size", F.array_size("items").alias("size"))
-    ends = (
-        sizes.where("size IS NULL OR size < page_size")
-        .groupBy("pull_id")
-        .agg(F.min("page_no").alias("last_page"))
+    answered = pages.selectExpr(
+        "pull_id", "page_no", "true AS answered", "array_size(items) >= page_size AS is_full"
     )
-    reached = (
-        lookup(sizes, ends, "pull_id", "inner")
-        .where("page_no <= last_page")
-        .groupBy("pull_id", "last_page")
-        .agg(F.count("*").alias("answered"), F.count("size").alias("readable"))
+    expected = pages.selectExpr("pull_id", "page_no + 1L AS page_no").union(
+        responses.selectExpr("pull_id", "1L")
     )
-    failure = first_label(
-        {
-            "missing_page": F.expr("last_page IS NULL OR answered < last_page"),
-            "invalid_json": F.expr("readable < last_page"),
-        }
+    stops = (
+        answered.unionByName(expected, allowMissingColumns=True)
+        .groupBy("pull_id", "page_no")
+        .agg(F.max("answered").alias("answered"), F.max("is_full").alias("is_full"))
+        .where("is_full IS NOT TRUE")
     )
-    pulls = lookup(responses.select("pull_id").distinct(), reached, "pull_id")
-    return pulls.select("pull_id", "last_page", failure.alias("failure"))
+    faults = {"missing_page": F.isnull("answered"), "invalid_json": F.isnull("is_full")}
+    return stops.groupBy("pull_id").agg(
+        F.min("page_no").cast("int").alias("last_page"),
+        F.min_by(first_label(faults), "page_no").alias("failure"),
+    )
+
+
+def counted_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The pages, up to the last, of the pulls that succeeded."""
+    complete = outcomes.where("failure IS NULL").select("pull_id", "last_page")
+    return lookup(pages, complete, "pull_id", "inner").where("page_no <= last_page")
 
 
 def pulled_items(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per item of the pulls that succeeded: pull_id, page_no, item_no and item."""
-    complete = outcomes.where("failure IS NULL").select("pull_id", "last_page")
-    counted = lookup(pages, complete, "pull_id", "inner").where("page_no <= last_page")
+    counted = counted_pages(pages, outcomes)
     items = counted.select("pull_id", "page_no", F.posexplode("items").alias("item_no", "item"))
     return items.withColumns({"item_no": F.col("item_no") + 1, "item": F.from_json("item", ITEM)})
 

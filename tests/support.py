@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from duetally.sources.stored_pages import path_of
 from duetally.sources.tables import SCHEMAS
 
 _NUMBERED = ("row_id", "movimentacoes_id", "pasta_id", "response_id", "attachment_id")
@@ -53,6 +54,38 @@ def write_inputs(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def write_file(path: Path, content: str | bytes) -> None:
+    """Write exactly these bytes, or this text as UTF-8, making the folders on the way."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
+def csv_text(records, delimiter: str = ";") -> str:
+    """Records as CSV with CRLF, quoted only where needed."""
+    buffer = io.StringIO(newline="")
+    csv.writer(buffer, delimiter=delimiter).writerows(records)
+    return buffer.getvalue()
+
+
+def with_raw_files(data_dir: str) -> str:
+    """Add to an input folder its ledger as a CSV file, and its mail and API answers as files."""
+    folder, names = Path(data_dir), list(SCHEMAS["builder_ledger"].columns)[1:]
+
+    def rows_of(table: str) -> list[dict]:
+        return pq.read_table(folder / f"{table}.parquet").to_pylist()
+
+    records = ([row[name] for name in names] for row in rows_of("builder_ledger"))
+    write_file(folder / "builder_ledger.csv", csv_text([names, *records]))
+    for name in ("drop", "answers"):
+        (folder / name).mkdir()
+    for file in rows_of("mail_files"):
+        path = folder / "drop" / str(file["attachment_id"]) / str(file["file_name"])
+        write_file(path, file["content"] or b"")
+    for call in rows_of("realty_pages"):
+        write_file(folder / "answers" / path_of(call), call["body"] or "")
+    return data_dir
+
+
 def tuples(rows: DataFrame, *columns) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls last."""
     collected = map(tuple, (rows.select(*columns) if columns else rows).collect())
