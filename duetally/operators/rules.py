@@ -22,6 +22,7 @@ from duetally.functions.logic import all_labels, any_of, first_label, holds
 from duetally.operators.columns import amount_in, date_in, named, require_columns, text_columns
 from duetally.operators.dedupe import flag_all_copies
 from duetally.operators.joins import flag_matches
+from duetally.operators.membership import flag_listed
 
 
 class Rule(ABC):
@@ -238,7 +239,8 @@ class Listed(Rule):
     """The value is in an outside list (mode 'include') or is not in it (mode 'exclude').
 
     Values compare by their 'digits', as folded 'text' or in 'exact' form. Empty is in no list.
-    `unique` promises that no two entries compare equal, which saves a shuffle.
+    Exact values are taken for another ledger's keys, most of which match, so they are not sifted
+    first. `unique` promises that none of those repeats, which saves a shuffle.
     """
 
     column: str
@@ -255,7 +257,10 @@ class Listed(Rule):
     def judge(self, rows, verdict, among=None):
         clean = LIST_COMPARISONS[self.compare]
         entries = self.entries.select(clean(self.entry_column)).toDF("entry").where("entry != ''")
-        listed = flag_matches(rows, entries, verdict, clean(self.column), "entry", self.unique)
+        if self.compare == "exact":
+            listed = flag_matches(rows, entries, verdict, self.column, "entry", self.unique)
+        else:
+            listed = flag_listed(rows, entries, verdict, clean(self.column))
         return listed if self.mode == "include" else listed.withColumn(verdict, ~F.col(verdict))
 
 
@@ -263,7 +268,7 @@ class Listed(Rule):
 class OverdueDebtor(Rule):
     """The row has a due date, and its debtor has a title that is min_days or more overdue."""
 
-    debtor: str
+    debtor: str | Column
     due: str
     run_day: date
     min_days: int = 90

@@ -9,6 +9,7 @@ from duetally.functions.identity import DOCUMENT_DIGITS, has_length
 from duetally.functions.logic import ColumnOrName, as_column, first_label
 from duetally.functions.text import digits, folded, folds_to, matches_any, or_empty
 from duetally.operators.joins import flag_matches
+from duetally.operators.membership import flag_listed
 
 OVERFLOW = "__overflow__"
 
@@ -66,7 +67,7 @@ def portfolio_by_list(
         return rows.withColumn(into, _portfolio(F.lit(False)))
     if lengths is not None:
         litigation = litigation.where(has_length("documento", lengths))
-    listed = flag_matches(rows, litigation, into, digits(document), "documento")
+    listed = flag_listed(rows, litigation.select("documento"), into, digits(document))
     return listed.withColumn(into, _portfolio(into))
 
 

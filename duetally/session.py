@@ -92,6 +92,12 @@ def materialised(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def outgrows_broadcast(rows: DataFrame) -> bool:
+    """Whether broadcasts are on, and Spark's estimate of the rows' size rules one out."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return 0 <= limit < int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions together and return their results in order.
 
