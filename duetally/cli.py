@@ -61,8 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--single-line",
         action="store_true",
-        help="no field of a CSV input holds a line break, so large files can be split",
+        help="no field of a CSV input holds a line break, which saves a scan",
     )
+    shared.add_argument("--key-buckets", type=int, help="store treatments in so many key buckets")
 
     parser = argparse.ArgumentParser(prog="duetally", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -119,6 +120,7 @@ def _run_options(spark: SparkSession, given: argparse.Namespace) -> dict:
         "policy": read_policy(given.policy) if given.policy else STANDARD_POLICY,
         "byte_order_mark": given.byte_order_mark,
         "multiline": multiline,
+        "key_buckets": given.key_buckets,
     }
 
 

@@ -83,7 +83,9 @@ def _probe(
     known = other.select(key if other_key is None else other_key).toDF("_match")
     if not isinstance(key, str):
         rows, key = rows.withColumn("_key", key), "_key"
-    return rows.join(known if unique else known.distinct(), _same_key([key], ["_match"]), how)
+    if unique:
+        return rows.join(known, F.expr(f"`{key}` = _match"), how)
+    return rows.join(known.distinct(), _same_key([key], ["_match"]), how)
 
 
 def flag_matches(
@@ -97,7 +99,8 @@ def flag_matches(
     """Add a boolean column that tells whether a row's key occurs in the other table.
 
     Repeats in the other table never repeat a row. If it is known to have none, say `unique` to
-    save the shuffle that removes them; the same goes for minus and intersect.
+    save the shuffle that removes them, and to use any partitioning by the key that either side
+    has. The same goes for minus and intersect.
     """
     probed = _probe(rows, other, key, other_key, unique, "left")
     return probed.withColumn(flag, F.expr("_match IS NOT NULL")).drop("_key", "_match")

@@ -169,7 +169,8 @@ def open_agreements(movements: DataFrame, creditor: Creditor) -> DataFrame:
 @stage("agency_treat_builder", "builder/agency_treat", amount="valor")
 def builder_titles_stage(run: Run, out: Output) -> DataFrame:
     """Store the agency's treated and rejected titles of the builder."""
-    return store_treatment(out, treat_for_builder(run.rows(EXTRACTS[BUILDER]), run.policy))
+    titles = treat_for_builder(run.rows(EXTRACTS[BUILDER]), run.policy)
+    return store_treatment(out, titles, unique=True)
 
 
 @stage("agency_treat_realty", "realty/agency_treat", amount="valor")
@@ -177,7 +178,7 @@ def realty_titles_stage(run: Run, out: Output) -> DataFrame:
     """Store the agency's treated and rejected titles of the realty."""
     # The treatment reads its titles twice, and merging their reimports is a costly shuffle.
     with run.holding({EXTRACTS[REALTY]: run.rows(EXTRACTS[REALTY]).columns}):
-        return store_treatment(out, treat_for_realty(run.rows(EXTRACTS[REALTY])))
+        return store_treatment(out, treat_for_realty(run.rows(EXTRACTS[REALTY])), unique=True)
 
 
 @stage("agency_treat_notary", "notary/agency_treat", amount="valor")

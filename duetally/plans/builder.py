@@ -4,7 +4,7 @@ The builder sends its full ledger, paid titles included. Collectable titles that
 are added, paid ones that it still holds open are settled, and its other open titles are returned.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +61,9 @@ OPEN_AT_AGENCY = ("ABERTO", "EM ABERTO")
 # The phone columns, in the order in which a debtor's main phone is chosen.
 PREFERRED_PHONES = ("tel_residencial", "tel_comercial", "tel_celular")
 
+# The reasons for which a row is rejected.
+BLANK_DUE_DATE = "VENCIMENTO_INVALIDO;"
+BLANK_DOCUMENT = "CPF/CNPJ nulo ou vazio;"
 REPEATED_KEY = "CHAVE_DUPLICADA"
 
 # What the filters and every import layout need of a treated row.
@@ -105,30 +108,38 @@ def has_whole_key() -> Column:
 def row_faults() -> Column:
     """Why a raw row cannot be used, whatever the other rows hold; null if it can."""
     faults = {
-        "VENCIMENTO_INVALIDO;": is_blank("vencimento"),
-        "CPF/CNPJ nulo ou vazio;": is_blank("cpfcnpj_cliente", "NAN", "NONE"),
+        BLANK_DUE_DATE: is_blank("vencimento"),
+        BLANK_DOCUMENT: is_blank("cpfcnpj_cliente", "NAN", "NONE"),
     }
     return or_null(all_labels(faults, ""))
 
 
-def treat(ledger: DataFrame, run_day: date, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def treat(
+    ledger: DataFrame, run_day: date, policy: Policy = STANDARD_POLICY, per: str | None = None
+) -> DataFrame:
     """Key and type the raw ledger, rejecting faulty rows and all but the first copy of a key.
 
-    data_base becomes the ledger's reference day, on every row.
+    data_base becomes the ledger's reference day, on every row. With `per`, each value of that
+    column is a ledger of its own, which is dated by its arrival unless the policy names a day.
     """
     keyed = ledger.withColumns({"chave": ledger_key(), "motivo": row_faults()})
-    marked = flag_later_copies(keyed, "chave", "row_id", "_copy", among=F.isnull("motivo"))
+    if per:
+        keyed, title = keyed.withColumn("_title", F.struct(per, "chave")), "_title"
+        day = F.coalesce(F.lit(policy.reference_day), F.to_date("received_at"))
+    else:
+        title, day = "chave", reference_day(ledger, run_day, policy)
+    marked = flag_later_copies(keyed, title, "row_id", "_copy", among=F.isnull("motivo"))
     phones = {f"{c}_limpo": digits(c) for c in (*PREFERRED_PHONES, *phone_columns(ledger))}
     cleaned = marked.withColumns(
         {
             "motivo": F.when(F.col("_copy"), REPEATED_KEY).otherwise(F.col("motivo")),
             "cpfcnpj_cliente": trimmed("cpfcnpj_cliente"),
             "cpfcnpj_limpo": digits("cpfcnpj_cliente"),
-            "data_base": reference_day(ledger, run_day, policy),
+            "data_base": day,
             **phones,
         }
     ).withColumn("telefone_limpo", first_non_empty(*phones))
-    return retyped(cleaned.drop("_copy"), vencimento=parse_date, valor=parse_amount)
+    return retyped(cleaned.drop("_copy", "_title"), vencimento=parse_date, valor=parse_amount)
 
 
 def ledger_label(rows: DataFrame, policy: Policy = STANDARD_POLICY) -> Column:
@@ -140,17 +151,25 @@ def ledger_label(rows: DataFrame, policy: Policy = STANDARD_POLICY) -> Column:
 
 
 def inclusion_chain(
-    blocked: DataFrame, run_day: date, policy: Policy = STANDARD_POLICY, skip: Collection[str] = ()
+    blocked: DataFrame,
+    run_day: date,
+    policy: Policy = STANDARD_POLICY,
+    skip: Collection[str] = (),
+    per: str | None = None,
 ) -> rules.Chain:
-    """The filters that a title must pass to be collected, less those that are switched off."""
+    """The filters that a title must pass to be collected, less those that are switched off.
+
+    With `per`, each value of that column is a ledger of its own.
+    """
     for step in skip:
         require_choice("a filter", step, BUILDER_FILTERS)
-    debtor = "cpfcnpj_cliente"
+    document = "cpfcnpj_cliente"
+    debtor = F.struct(per, document) if per else document
     chain = {
         "status": rules.Terms("status_titulo", [OPEN]),
         "kind": rules.Terms("tipo_parcela", policy.builder_kinds),
         "overdue": rules.OverdueDebtor(debtor, "vencimento", run_day, policy.builder_min_days),
-        "blocked": rules.Listed(debtor, blocked),
+        "blocked": rules.Listed(document, blocked),
     }
     switched_off = {*skip, *policy.builder_filters_off}
     return {step: rule for step, rule in chain.items() if step not in switched_off}
@@ -170,7 +189,9 @@ def held_open(held: DataFrame) -> DataFrame:
     return held.where(folds_to("status_titulo", *OPEN_AT_AGENCY))
 
 
-def find_additions(eligible: DataFrame, held: DataFrame, litigation: DataFrame) -> DataFrame:
+def find_additions(
+    eligible: DataFrame, held: DataFrame, litigation: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """The eligible titles that the agency does not hold, in any status, with their portfolio.
 
     Only natural persons are imported into the litigation portfolio.
@@ -188,6 +209,7 @@ def find_additions(eligible: DataFrame, held: DataFrame, litigation: DataFrame)
         "empreendimento",
         folded(text_or_null(eligible, "tipo_parcela")).alias("tipo_parcela"),
         F.lit(BUILDER.tax_id).alias("cnpj_credor"),
+        *carry,
     )
 
 
@@ -210,7 +232,7 @@ def find_contacts(additions: DataFrame, treated: DataFrame, note: Column) -> Dat
 
 
 def find_settlements(
-    paid: DataFrame, held: DataFrame, litigation: DataFrame | None = None
+    paid: DataFrame, held: DataFrame, litigation: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The paid titles that the agency still holds open, with the builder's payment data."""
     still_charged = intersect(paid, held_open(held), unique=True)
@@ -225,6 +247,7 @@ def find_settlements(
         F.lit(SETTLED_STATUS).alias("status_acordo"),
         parse_date("data_baixa").alias("dt_pagamento"),
         parse_amount("valor_recebido").alias("valor_recebido"),
+        *carry,
     )
 
 
@@ -260,7 +283,8 @@ def eligible_titles(run: Run, skip: Collection[str] = ()) -> DataFrame:
 def treat_stage(run: Run, out: Output) -> DataFrame:
     """Store the builder's treated and rejected rows."""
     rows = treat(run.table("builder_ledger"), run.day, run.policy)
-    return store_treatment(out, rows, duplicates=F.count_if(F.col("motivo") == REPEATED_KEY))
+    duplicates = F.count_if(F.col("motivo") == REPEATED_KEY)
+    return store_treatment(out, rows, unique=True, duplicates=duplicates)
 
 
 # What additions, settlements and returns together read of the two treatments.

@@ -5,6 +5,7 @@ A treatment keeps every input row and adds `motivo`: the reason it is rejected,
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +29,20 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where("motivo IS NOT NULL")
 
 
-def store_treatment(out: Output, rows: DataFrame, **counts: Column) -> DataFrame:
-    """Store treated and rejected rows apart in one pass, reason first, and record their counts."""
+def store_treatment(
+    out: Output, rows: DataFrame, unique: bool = False, **counts: Column
+) -> DataFrame:
+    """Store treated and rejected rows apart in one pass, reason first, and record their counts.
+
+    `unique` promises that no key is treated twice, which lets the rows be bucketed by it.
+    """
     outcome = first_label({"treated": F.isnull("motivo")}, "rejected")
     others = [f"`{column}`" for column in rows.columns if column != "motivo"]
     arranged = rows.selectExpr("motivo", *others).withColumn("outcome", outcome)
     treated = F.count_if(F.isnull("motivo"))
-    return out.store(
+    store = out.store_by_key if unique else partial(out.store, split_by="outcome")
+    return store(
         arranged,
-        split_by="outcome",
         rows_in=F.count("*"),
         rows_rejected=F.count("motivo"),
         rows_out=treated,

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.functions.logic import first_label
-from duetally.functions.money import or_zero
-from duetally.functions.text import digits, folded, is_blank
+from duetally.functions.money import or_zero, parse_amount
+from duetally.functions.text import digits, folded, is_blank, trimmed
+from duetally.operators.membership import SiftedList
 from duetally.operators.summaries import labelled
-from duetally.plans.agency import CANCELLED
+from duetally.plans.agency import CANCELLED, OPEN
 from duetally.plans.creditors import BUILDER, REALTY, Creditor, creditor_named
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage, stage
@@ -130,3 +131,22 @@ def blocklist_union(
     if folder:
         run.tables["blocked_docs"] = read_document_sheets(spark, folder)
     return _united_block_list(run, run.policy.always_blocked if inline is None else inline)
+
+
+def blocked_open_titles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """List the titles, of any creditor, that are still open although their debtor is blocked.
+
+    The united block list grows with the agency's ledger, so the titles are sifted through its Bloom
+    filter, and only the possible hits are shuffled to it.
+    """
+    run = Run(spark, data_dir, **options)
+    blocked = SiftedList(_united_block_list(run, run.policy.always_blocked).select("documento"))
+    movements = run.table("agency_titles", needs=["cpfcnpj_cliente", "parcela", "valor"])
+    titles = movements.where(F.col("cod_status") == OPEN).select(
+        "movimentacoes_id",
+        "cod_credor",
+        trimmed("parcela").alias("chave"),
+        digits("cpfcnpj_cliente").alias("documento"),
+        parse_amount("valor").alias("valor"),
+    )
+    return blocked.flagged(titles, "documento", "blocked").where("blocked").drop("blocked")

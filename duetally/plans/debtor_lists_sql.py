@@ -1,6 +1,6 @@
 """What the debtor-list jobs return, in DuckDB SQL."""
 
-from duetally.functions.values_sql import among, blank, digits, fold
+from duetally.functions.values_sql import among, amount, blank, digits, fold, trim
 
 LITIGATION_LIST = f"""
 WITH creditors(cod_credor, name) AS (VALUES (1, 'CONSTRUTORA'), (2, 'IMOBILIARIA')),
@@ -29,6 +29,13 @@ SELECT {digits("entry")} AS documento, bool_or(source = 'inline') AS in_inline,
 FROM entries WHERE documento <> '' GROUP BY 1
 """
 
+BLOCKED_OPEN_TITLES = f"""
+SELECT movimentacoes_id, cod_credor, {trim("parcela")} AS chave,
+    {digits("cpfcnpj_cliente")} AS documento, {amount("valor")} AS valor
+FROM agency_titles
+WHERE cod_status = 0 AND documento IN (SELECT b.documento FROM ({BLOCKLIST_UNION}) b)
+"""
+
 
 def portfolio(creditor: int, lengths: str | None = "11, 14") -> str:
     """The portfolio of the digits in a column `doc`, by a creditor's litigation list."""

@@ -5,12 +5,13 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
 
 from duetally.errors import CheckFailedError
+from duetally.operators.joins import flag_matches
 from duetally.operators.overlap import memberships
 from duetally.operators.summaries import aliased
 from duetally.session import concurrently
+from duetally.sinks.buckets import read_bucketed_treatment, write_bucketed_treatment
 from duetally.sinks.layouts import Layout
 from duetally.sinks.versions import Version
 from duetally.sinks.writers import read_written_table, write_import_files, write_table
@@ -28,13 +29,18 @@ class Output:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, byte_order_mark: bool = False
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        byte_order_mark: bool = False,
+        key_buckets: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.byte_order_mark = byte_order_mark
+        self.key_buckets = key_buckets
         self.metrics: dict[str, object] = {}
-        self.schema: StructType | None = None
+        self.layout: dict[str, object] = {"schema": None}
         self._actions: list[Callable[[], object]] = []
         self._cached: list[DataFrame] = []
 
@@ -44,6 +50,17 @@ class Output:
             self._cached.append(rows.persist())
         return rows
 
+    def observed(self, rows: DataFrame, /, **counts: Column) -> DataFrame:
+        """Note aggregates of rows as metrics, worked out by a write that the rows go into.
+
+        No shuffle may lie between the two, or a retried task would count twice.
+        """
+        if not (self.folder and counts):
+            return rows
+        observation = Observation()
+        self._actions.append(lambda: self.metrics.update(observation.get))
+        return rows.observe(observation, *aliased(counts))
+
     def store(self, rows: DataFrame, split_by: str | None = None, **counts: Column) -> DataFrame:
         """Write the stage's result as Parquet, a folder per value of split_by, and read it back.
 
@@ -51,12 +68,19 @@ class Output:
         """
         if not self.folder:
             return rows
-        self.schema, observation = rows.schema, Observation()
-        counted = rows.observe(observation, *aliased(counts)) if counts else rows
-        write_table(counted, f"{self.folder}/rows", split_by)
-        if counts:
-            self.metrics.update(observation.get)
-        return read_written_table(self.spark, f"{self.folder}/rows", self.schema)
+        write_table(self.observed(rows, **counts), f"{self.folder}/rows", split_by)
+        self.layout = {"schema": rows.schema.toDDL()}
+        return _rows_in(self.spark, self.folder, self.layout)
+
+    def store_by_key(self, rows: DataFrame, **counts: Column) -> DataFrame:
+        """Store a treatment whose treated rows are unique by key, in buckets if there are any."""
+        if not self.key_buckets:
+            return self.store(rows, "outcome", **counts)
+        write_bucketed_treatment(rows, f"{self.folder}/rows", self.key_buckets)
+        self.layout = {"schema": rows.schema.toNullable().toDDL(), "buckets": self.key_buckets}
+        stored = _rows_in(self.spark, self.folder, self.layout)
+        self.record(stored, **counts)
+        return stored
 
     def table(self, name: str, rows: DataFrame) -> None:
         """Write a further Parquet table beside the result."""
@@ -86,18 +110,25 @@ class Output:
         keys: DataFrame,
         within: Mapping[str, DataFrame] | None = None,
         outside: Mapping[str, DataFrame] | None = None,
+        unique: bool = False,
     ) -> None:
         """Fail the stage unless every key is within some tables and outside others.
 
         All tables have a single column, and are named by the problem that they reveal. They meet in
-        one shuffle.
+        one shuffle. If none repeats a key, say `unique`: they are then joined, so that bucketed
+        ones stay where they are.
         """
         within, outside = within or {}, outside or {}
-        faults = {problem: f"`{problem}` = 0" for problem in within}
-        faults |= {problem: f"`{problem}` > 0" for problem in outside}
+        faults = {problem: f"NOT boolean(`{problem}`)" for problem in within}
+        faults |= {problem: f"boolean(`{problem}`)" for problem in outside}
 
         def check() -> None:
-            counted = memberships({"ours": keys, **within, **outside}).where("ours > 0")
+            if unique:
+                counted = keys.toDF("key")
+                for problem, table in {**within, **outside}.items():
+                    counted = flag_matches(counted, table.toDF("key"), problem, "key", unique=True)
+            else:
+                counted = memberships({"ours": keys, **within, **outside}).where("ours > 0")
             if not counted.where(" OR ".join(faults.values())).isEmpty():
                 for problem, fault in faults.items():
                     _fail_on_any(counted.where(fault), problem)
@@ -131,7 +162,13 @@ class Output:
 
 def stored_rows(spark: SparkSession, version: Version) -> DataFrame:
     """The result that a stage stored in a committed version."""
-    return read_written_table(spark, f"{version.folder}/rows", version.facts["schema"])
+    return _rows_in(spark, version.folder, version.facts)
+
+
+def _rows_in(spark: SparkSession, folder: str, layout: Mapping) -> DataFrame:
+    if buckets := layout.get("buckets"):
+        return read_bucketed_treatment(spark, f"{folder}/rows", layout["schema"], buckets)
+    return read_written_table(spark, f"{folder}/rows", layout["schema"])
 
 
 def _fail_on_any(offenders: DataFrame, problem: str) -> None:

@@ -26,6 +26,7 @@ from duetally.operators.columns import (
 from duetally.operators.dedupe import flag_all_copies
 from duetally.operators.joins import fan_out, intersect, minus
 from duetally.operators.segments import portfolio_by_list
+from duetally.operators.summaries import labelled
 from duetally.plans.agency import EXTRACTS, agreements_stage, realty_titles_stage
 from duetally.plans.common import (
     accepted,
@@ -68,6 +69,19 @@ LEDGER_NAMES = {
 REQUIRED_COLUMNS = ("contrato", "parcela", "cpf_cnpj", "data_vencimento", "valor_parcela")
 PAYMENT_COLUMNS = ("chave", "data_recebimento", "valor_recebido")
 
+# What settlements and returns read of the agency's titles.
+HELD_COLUMNS = (
+    "chave",
+    "campanha",
+    "status_titulo",
+    "cnpj_credor",
+    "cpfcnpj_cliente",
+    "nome_razao_social",
+    "vencimento",
+    "valor",
+    "tipo_parcela",
+)
+
 # The headers that the agency's importer expects for the realty's new titles.
 ADDITIONS_LAYOUT = {
     "CPFCNPJ CLIENTE": "cpfcnpj_cliente",
@@ -116,6 +130,20 @@ def fee_earning_payments(feed: DataFrame) -> DataFrame:
     )
 
 
+def due_instalments(pages: DataFrame, outcomes: DataFrame, first: date, last: date) -> DataFrame:
+    """The items of the complete pulls that fall due between two days, inclusive, as ledger rows."""
+    texts = ("NUM_VENDA", "ID_PARCELA", "CLIENTE", "CPF", "TIPO_PAGTO")
+    instalments = paged_json.pulled_items(pages, outcomes).select(
+        "pull_id",
+        "page_no",
+        "item_no",
+        *[paged_json.text_field(name).alias(name.lower()) for name in texts],
+        parse_date(paged_json.text_field("VENCIMENTO")).alias("vencimento"),
+        paged_json.amount_field("VALOR_ORIGINAL").alias("valor_original"),
+    )
+    return instalments.where(F.col("vencimento").between(first, last))
+
+
 def treat(ledger: DataFrame) -> DataFrame:
     """Rename, trim and key the ledger, rejecting incomplete rows and every copy of a key."""
     tidy = with_text_trimmed(renamed(ledger, LEDGER_NAMES))
@@ -200,10 +228,11 @@ def return_chain(
     still_open: DataFrame, payments: DataFrame, policy: Policy = STANDARD_POLICY
 ) -> rules.Chain:
     """The filters that an agency title must pass to be returned."""
+    paid = payments.select("chave").distinct()
     return {
         **returnable(OPEN_STATUSES, [REALTY.group], policy),
         "ledger": rules.Listed("chave", still_open, "chave", compare="exact", unique=True),
-        "payments": rules.Listed("chave", payments, "chave", compare="exact"),
+        "payments": rules.Listed("chave", paid, "chave", compare="exact", unique=True),
     }
 
 
@@ -214,17 +243,7 @@ def treated_ledger(run: Run) -> DataFrame:
 
 def held_titles(run: Run) -> DataFrame:
     """The agency's treated titles of the realty in this run, unique by key."""
-    return accepted(run.rows(realty_titles_stage)).select(
-        "chave",
-        "campanha",
-        "status_titulo",
-        "cnpj_credor",
-        "cpfcnpj_cliente",
-        "nome_razao_social",
-        "vencimento",
-        "valor",
-        "tipo_parcela",
-    )
+    return accepted(run.rows(realty_titles_stage)).select(*HELD_COLUMNS)
 
 
 @stage("realty_payments_extract", "realty/payments", amount="valor_recebido")
@@ -240,21 +259,12 @@ def api_stage(
 
     def build(run: Run, out: Output) -> DataFrame:
         responses = run.table("realty_pages")
-        texts = ("NUM_VENDA", "ID_PARCELA", "CLIENTE", "CPF", "TIPO_PAGTO")
         pages = out.cached(paged_json.answered_pages(responses, item_path))
         outcomes = out.cached(paged_json.pull_outcomes(responses, pages))
-        instalments = paged_json.pulled_items(pages, outcomes).select(
-            "pull_id",
-            "page_no",
-            "item_no",
-            *[paged_json.text_field(name).alias(name.lower()) for name in texts],
-            parse_date(paged_json.text_field("VENCIMENTO")).alias("vencimento"),
-            paged_json.amount_field("VALOR_ORIGINAL").alias("valor_original"),
-        )
-        in_window = F.col("vencimento").between(due_from, due_to or run.day - GRACE)
         out.export("failed_pulls", outcomes.where("failure IS NOT NULL"))
         out.record(outcomes, pulls=F.count("*"), failed_pulls=F.count("failure"))
-        return out.store(instalments.where(in_window), rows_out=F.count("*"))
+        instalments = due_instalments(pages, outcomes, due_from, due_to or run.day - GRACE)
+        return out.store(instalments, rows_out=F.count("*"))
 
     return Stage("realty_api_extract", "realty/api_extract", build, "valor_original")
 
@@ -262,7 +272,7 @@ def api_stage(
 @stage("realty_treat", "realty/treat", amount="valor_parcela")
 def treat_stage(run: Run, out: Output) -> DataFrame:
     """Store the realty's treated and rejected rows."""
-    return store_treatment(out, treat(run.table("realty_ledger")))
+    return store_treatment(out, treat(run.table("realty_ledger")), unique=True)
 
 
 @stage("realty_additions", "realty/additions", amount="valor")
@@ -294,22 +304,28 @@ def settlements_stage(run: Run, out: Output) -> DataFrame:
 @stage("realty_returns", "realty/returns", amount="valor")
 def returns_stage(run: Run, out: Output) -> DataFrame:
     """Write the titles to return, per portfolio, and verify them against both ledgers."""
-    still_open = out.cached(open_instalments(treated_ledger(run)).select("chave"))
-    chain = return_chain(still_open, run.rows(payments_stage), run.policy)
-    screened = out.cached(rules.screen(held_titles(run), chain))
-    titles = portfolio_by_list(rules.survivors(screened, chain), run.rows(LITIGATION[REALTY]))
     day = run.day
     if run.policy.returns_on_reference_day:
         day = reference_day(run.rows(treat_stage), run.day, run.policy)
-    rows = out.store(as_returns(titles, REALTY, day), **counts_by("carteira", PORTFOLIOS))
+    needed = {
+        treat_stage: ("motivo", "chave", "dsc_sit_venda"),
+        realty_titles_stage: ("motivo", *HELD_COLUMNS),
+    }
+    with run.holding(needed):
+        still_open, held = open_instalments(treated_ledger(run)).select("chave"), held_titles(run)
+    chain = return_chain(still_open, run.rows(payments_stage), run.policy)
+    screened = portfolio_by_list(rules.screen(held, chain), run.rows(LITIGATION[REALTY]))
+    paid = F.count_if(rules.failed_step(chain) == "payments")
+    screened = out.observed(screened, removed_as_paid=paid, **rules.step_counts(chain))
+    titles = as_returns(rules.survivors(screened, chain), REALTY, day)
+    rows = out.store(titles, **counts_by("carteira", PORTFOLIOS))
     out.require_keys(
         rows.select("parcela"),
-        within={"returns are not at the agency": screened.select("chave")},
+        within={"returns are not at the agency": held.select("chave")},
         outside={"returns are still open at the realty": still_open},
+        unique=True,
     )
     out.export("import", rows, RETURNS_LAYOUT, split_by="carteira")
-    paid = F.count_if(rules.failed_step(chain) == "payments")
-    out.record(screened, removed_as_paid=paid, **rules.step_counts(chain))
     return rows
 
 
@@ -408,3 +424,24 @@ def realty_full_run(
 ) -> DataFrame:
     """Publish the realty's stages, from extraction to contacts, and summarise them."""
     return DAILY_RUN.publish(Run(spark, data_dir, **options), only, skip_extraction)
+
+
+def realty_bucketed_run(
+    spark: SparkSession, data_dir: str, key_buckets: int | None = None, **options
+) -> DataFrame:
+    """List the day's additions, settlements and returns, from treatments bucketed by title key.
+
+    Both ledgers are dealt into buckets once, by default one per shuffle partition, and the three
+    stages join them in place. segmento is a title's portfolio, or for a settlement its group.
+    """
+    buckets = key_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run = Run(spark, data_dir, key_buckets=buckets, **options)
+    run.publish_all(DAILY_RUN.extraction, TREATMENT, ACTIONS)
+    added, settled, returned = map(run.rows, ACTIONS)
+    actions = {
+        "inclusao": added.select("parcela", "carteira", "cpfcnpj_cliente", "valor"),
+        "baixa": settled.select("numero_doc", "grupo", "cpfcnpj_cliente", "valor_parcela"),
+        "devolucao": returned.select("parcela", "carteira", "cpfcnpj_cliente", "valor"),
+    }
+    names = ("chave", "segmento", "cpfcnpj_cliente", "valor")
+    return labelled({action: rows.toDF(*names) for action, rows in actions.items()}, "acao")

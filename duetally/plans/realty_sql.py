@@ -10,17 +10,20 @@ COLLECTED_KIND = f"coalesce({fold('tipo_pagto')}, '') NOT IN ('PERMUTA', 'FINANC
 OPEN = "('ABERTO', 'EM ABERTO', 'VENCIDO', 'A VENCER')"
 _PLAIN = r"'^-?\d+(\.\d+)?$'"
 
-REALTY_API_EXTRACT = f"""
+ANSWERED_PAGES = """
 WITH answers AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS parsed
     FROM realty_pages WHERE http_status = 200 AND page_no >= 1
     QUALIFY row_number() OVER (PARTITION BY pull_id, page_no ORDER BY response_id) = 1
-), pages AS (
-    SELECT *, CASE json_type(parsed, '$.data.items')
-        WHEN 'ARRAY' THEN json_extract(parsed, '$.data.items[*]')
-        WHEN 'OBJECT' THEN [json_extract(parsed, '$.data.items')] ELSE [] END AS items
-    FROM answers
-), counted AS (
+)
+SELECT *, CASE json_type(parsed, '$.data.items')
+    WHEN 'ARRAY' THEN json_extract(parsed, '$.data.items[*]')
+    WHEN 'OBJECT' THEN [json_extract(parsed, '$.data.items')] ELSE [] END AS items
+FROM answers
+"""
+
+REALTY_API_EXTRACT = f"""
+WITH pages AS ({ANSWERED_PAGES}), counted AS (
     SELECT *, min(page_no) FILTER (len(items) < page_size) OVER (PARTITION BY pull_id) AS last_page
     FROM pages QUALIFY page_no <= last_page
 ), complete AS (
@@ -124,3 +127,11 @@ UNION ALL {summary_line("realty_settlements", REALTY_SETTLEMENTS, "valor_parcela
 UNION ALL {summary_line("realty_returns", REALTY_RETURNS, "valor")}
 UNION ALL {summary_line("realty_contacts", REALTY_CONTACTS, "0")}
 """
+
+REALTY_BUCKETED_RUN = f"""
+SELECT 'inclusao' AS acao, parcela AS chave, carteira AS segmento, cpfcnpj_cliente, valor
+FROM ({REALTY_ADDITIONS})
+UNION ALL SELECT 'baixa', numero_doc, grupo, cpfcnpj_cliente, valor_parcela
+FROM ({REALTY_SETTLEMENTS})
+UNION ALL SELECT 'devolucao', parcela, carteira, cpfcnpj_cliente, valor FROM ({REALTY_RETURNS})
+"""

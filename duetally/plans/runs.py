@@ -4,7 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cache, partial
@@ -76,7 +76,10 @@ class Run:
     tables: DataFrames, or stages, that stand in for tables of the input folder.
     policy: the business settings, if they differ from the standard ones.
     byte_order_mark: start every CSV file that is written with one.
-    multiline: False promises that no field of a CSV input holds a line break, so large ones split.
+    multiline: False promises that no field of a CSV input holds a line break, which saves a scan.
+    key_buckets: store the builder's and realty's treatments in so many buckets of the title key.
+        That costs each one shuffle, and spares it one in every later join on the key. Spark keeps
+        to the buckets if there are at least as many as shuffle partitions.
     """
 
     def __init__(
@@ -91,6 +94,7 @@ class Run:
         policy: Policy = STANDARD_POLICY,
         byte_order_mark: bool = False,
         multiline: bool = True,
+        key_buckets: int | None = None,
     ):
         self.spark = spark
         self.data_dir = str(data_dir)
@@ -100,21 +104,22 @@ class Run:
         self.id = run_id or uuid.uuid4().hex
         self.reuse_outputs = reuse_outputs
         self.tables = dict(tables or {})
+        self.multiline = multiline
         self._byte_order_mark = byte_order_mark
-        self._multiline = multiline
+        self._key_buckets = key_buckets
         self._stored: dict[str, DataFrame] = {}
         self._planned: dict[str, DataFrame] = {}
 
     def delivered(self, name: str) -> DataFrame:
         """An input table with just the columns that it came with."""
         if name not in self.tables:
-            self.tables[name] = read_table(self.spark, self.data_dir, name, self._multiline)
+            self.tables[name] = read_table(self.spark, self.data_dir, name, self.multiline)
         table = self.tables[name]
         return self.rows(table) if isinstance(table, Stage) else table
 
-    def table(self, name: str) -> DataFrame:
-        """An input table in its declared schema. Fails if a required column is missing."""
-        return conform(self.delivered(name), name)
+    def table(self, name: str, needs: Sequence[str] = ()) -> DataFrame:
+        """An input table in its declared schema. Fails without a required or a needed column."""
+        return conform(self.delivered(name), name, needs)
 
     def rows(self, stage: Stage) -> DataFrame:
         """A stage's result: what is stored of it, or else a lazy plan that publishes nothing."""
@@ -187,12 +192,15 @@ class Run:
         finally:
             outcome.cancel()
 
-    @contextmanager
-    def output(self, folder: str) -> Iterator[Output]:
+    def output(self, folder: str) -> AbstractContextManager[Output]:
         """A new version of an output folder, which replaces the last only if all goes well."""
-        versions, facts = self._versions(folder), {"run_id": self.id, "run_day": self.day}
-        version = versions.begin()
-        out = Output(self.spark, version.folder, self._byte_order_mark)
+        return self.writing(self._versions(folder))
+
+    @contextmanager
+    def writing(self, versions: VersionedFolder, number: int | None = None) -> Iterator[Output]:
+        """The output of one version, by default the next, which is committed if all goes well."""
+        version, facts = versions.begin(number), {"run_id": self.id, "run_day": self.day}
+        out = Output(self.spark, version.folder, self._byte_order_mark, self._key_buckets)
         try:
             with borrowed_settings(self.spark, PLAN_SETTINGS):
                 yield out
@@ -203,9 +211,8 @@ class Run:
         finally:
             out.release()
         metrics = dict(sorted(out.metrics.items()))
-        schema = out.schema.toDDL() if out.schema else None
         now = datetime.now(UTC).isoformat(timespec="microseconds")
-        versions.commit(version, **facts, committed_at=now, metrics=metrics, schema=schema)
+        versions.commit(version, **facts, committed_at=now, metrics=metrics, **out.layout)
         log.info("published %s %s", version.folder, metrics)
 
     def latest(self, folder: str) -> Version | None:
