@@ -154,7 +154,7 @@ def notary_mail_run(
 
 def _pulled_ledger_stage(extract: Stage) -> Stage:
     def build(run: Run, out: Output) -> DataFrame:
-        responses = run.table("realty_pages")
+        responses = run.table("realty_pages", needs=["fetched_at"])
         pulls = responses.groupBy("pull_id").agg(F.max("fetched_at").alias("received_at"))
         items = out.cached(lookup(run.rows(extract), pulls, "pull_id"))
         keyed = with_newest_first_ids(items, "received_at", "pull_id", "item_no", ["page_no"])

@@ -199,3 +199,9 @@ def test_every_pulled_item_is_accounted_for(spark, tmp_path):
 def test_a_run_without_ledger_rows_fails(spark, tmp_path, job):
     with pytest.raises(StageFailedError, match="no ledger row is left"):
         job(spark, write_inputs(tmp_path))
+
+
+def test_pulls_cannot_be_ranked_without_their_times(spark, tiny):
+    pages = spark.read.parquet(f"{tiny}/realty_pages.parquet").drop("fetched_at")
+    with pytest.raises(StageFailedError, match="lacks required columns: fetched_at"):
+        raw_runs.realty_api_run(spark, tiny, tables={"realty_pages": pages})
