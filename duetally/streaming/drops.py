@@ -4,7 +4,7 @@ Lines land twice, lists come late and lists are resent. No job drops a row for b
 result depends on batch boundaries, arrival order or restarts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.functions.dates import parse_date
@@ -12,10 +12,11 @@ from duetally.functions.money import parse_amount
 from duetally.functions.text import digits, folded, folds_to, trimmed
 from duetally.operators.columns import retyped
 from duetally.operators.dedupe import first_per_key, last_per_key
-from duetally.operators.joins import minus
+from duetally.operators.summaries import labelled
 from duetally.plans import builder
 from duetally.plans.common import accepted, rejected
 from duetally.streaming.feeds import Feed
+from duetally.streaming.metrics import BatchCounts, counted
 from duetally.streaming.tables import AppendTable, FirstSightings, MergedTable
 
 
@@ -31,34 +32,69 @@ def treat_lines(lines: DataFrame) -> DataFrame:
     return retyped(judged, vencimento=parse_date, valor=parse_amount)
 
 
-def _landed_lines(feed: Feed) -> FirstSightings:
-    folder = f"{feed.folder}/landed"
-    return FirstSightings(feed.run.spark, folder, feed.rows.schema, "received_at", ["row_id"])
+def _line_counts() -> dict[str, Column]:
+    """Aggregates over every landed line and, marked `fresh`, once more over its first landing."""
+    fresh, motivo = F.col("fresh"), F.col("motivo")
+    return {
+        "rows_in": F.count_if(~fresh),
+        "repeated": F.count_if(~fresh) - F.count_if(fresh),
+        "rejected": F.count_if(fresh & motivo.isNotNull()),
+        "kept": F.count_if(fresh & motivo.isNull()),
+        "bad_due": F.count_if(fresh & motivo.contains(builder.BLANK_DUE_DATE)),
+        "bad_document": F.count_if(fresh & motivo.contains(builder.BLANK_DOCUMENT)),
+    }
 
 
-def stream_drop_treat(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Treat lines as they land into a valid and a rejected table, and return the two together."""
+def _treat_landed_lines(
+    spark: SparkSession, data_dir: str, options: dict
+) -> tuple[DataFrame, BatchCounts]:
+    """Run the stream that treats lines; return its two tables together, and its counts per list."""
     feed = Feed(spark, data_dir, "builder_drops", "drop_treat", **options)
-    landed = _landed_lines(feed)
-    schema = treat_lines(feed.rows).schema
-    valid = AppendTable(spark, f"{feed.folder}/valid", schema)
-    rejects = AppendTable(spark, f"{feed.folder}/rejected", schema)
+    landed = FirstSightings(
+        spark, f"{feed.folder}/landed", feed.rows.schema, "received_at", ["row_id"]
+    )
+    shape = treat_lines(feed.rows)
+    valid = AppendTable(spark, f"{feed.folder}/valid", shape.schema)
+    rejects = AppendTable(spark, f"{feed.folder}/rejected", shape.schema)
+    marked = labelled({True: shape}, "fresh")
+    counts = BatchCounts(f"{feed.folder}/counts", marked, ["filial", "data_base"], **_line_counts())
 
     def handle(batch_id: int, lines: DataFrame) -> None:
         with landed.admitted(batch_id, lines) as fresh:
             treated = treat_lines(fresh)
-            valid.append(batch_id, accepted(treated))
-            rejects.append(batch_id, rejected(treated))
+            both = labelled({False: treat_lines(lines), True: treated}, "fresh")
+            with counts.counting(batch_id, both):
+                valid.append(batch_id, accepted(treated))
+                rejects.append(batch_id, rejected(treated))
 
     feed.drain(feed.rows, handle)
-    lines = valid.read().unionByName(rejects.read())
+    return valid.read().unionByName(rejects.read()), counts
+
+
+def stream_run_metrics(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Count, per branch and list, the lines that landed, were repeats, were rejected and were kept.
+
+    This is the stream of stream_drop_treat, and either job goes on where the other stopped. The
+    counts are those that its batches stored, added up.
+    """
+    _, counts = _treat_landed_lines(spark, data_dir, options)
+    return counts.totals().withColumn("usage_pct", F.expr("100 * kept / rows_in"))
+
+
+def stream_drop_treat(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Treat lines as they land into a valid and a rejected table, and return the two together."""
+    lines, _ = _treat_landed_lines(spark, data_dir, options)
     return lines.select(
         "row_id", "filial", "data_base", "chave", "motivo", "cpfcnpj_limpo", "vencimento", "valor"
     )
 
 
 def stream_new_titles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Append the delivered open titles that the agency's ledger, as of the job's start, lacks."""
+    """Append the delivered open titles that the agency's ledger, as of the job's start, lacks.
+
+    It is one streaming plan: a stream-static anti join, a stateful deduplication and a file sink.
+    A line may land again at any time, so the state keeps the id of every line that was appended.
+    """
     feed = Feed(spark, data_dir, "builder_drops", "new_titles", **options)
     is_open = builder.has_whole_key() & folds_to("status_titulo", builder.OPEN)
     offered = feed.rows.where(is_open).select(
@@ -69,19 +105,16 @@ def stream_new_titles(spark: SparkSession, data_dir: str, **options) -> DataFram
         trimmed("cpfcnpj_cliente").alias("cpfcnpj_cliente"),
         parse_amount("valor").alias("valor"),
     )
-    landed = _landed_lines(feed)
-    new_titles = AppendTable(spark, f"{feed.folder}/titles", offered.schema)
-    held = builder.held_titles(feed.run).select("chave").persist()
-
-    def handle(batch_id: int, titles: DataFrame) -> None:
-        with landed.admitted(batch_id, titles) as fresh:
-            new_titles.append(batch_id, minus(fresh, held, unique=True))
-
+    # Dealt out by key once, the agency's titles are not shuffled again for every batch.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    held = builder.held_titles(feed.run).select("chave").repartition(tasks, "chave")
+    held = held.sortWithinPartitions("chave").persist()
     try:
-        feed.drain(offered, handle)
+        held.count()
+        lacking = counted(offered.join(held, "chave", "left_anti"), "rows_lacking")
+        return feed.append(lacking.dropDuplicates(["row_id"]).select(offered.columns), "titles")
     finally:
         held.unpersist()
-    return new_titles.read()
 
 
 def _first_arrivals(titles: DataFrame) -> DataFrame:

@@ -32,3 +32,13 @@ FROM ({KEYED_LINES})
 QUALIFY row_number() OVER (
     PARTITION BY chave ORDER BY data_base DESC, received_at DESC, row_id DESC) = 1
 """
+
+STREAM_RUN_METRICS = f"""
+SELECT filial, data_base, count(*) AS rows_in, count(*) - count(DISTINCT row_id) AS repeated,
+    count(DISTINCT row_id) FILTER (motivo IS NOT NULL) AS rejected,
+    count(DISTINCT row_id) FILTER (motivo IS NULL) AS kept,
+    count(DISTINCT row_id) FILTER (motivo LIKE '%VENCIMENTO%') AS bad_due,
+    count(DISTINCT row_id) FILTER (motivo LIKE '%CPF%') AS bad_document,
+    100 * kept / rows_in AS usage_pct
+FROM (SELECT *, {ROW_FAULTS} AS motivo FROM builder_drops) GROUP BY filial, data_base
+"""

@@ -1,15 +1,34 @@
-"""Follow an input table as its files land."""
+"""Follow an input table, or a folder of raw files, as its files land."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from duetally.errors import MissingInputError
+from duetally.filesystem import FileSystem
 from duetally.plans.runs import Run
+from duetally.session import PLAN_SETTINGS, borrowed_settings
 from duetally.sources.tables import stream_table
+from duetally.streaming.metrics import ProgressLog, counted
+
+_STATE = "spark.sql.streaming.stateStore"
+
+# State lives on the executors' disks, not their heaps, and a batch uploads only what it changed.
+STREAM_SETTINGS = PLAN_SETTINGS | {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+PROGRESS_EVERY_SECONDS = 5
 
 
 class Feed:
-    """One streaming job's source, checkpoint and output folder.
+    """One streaming job's source, checkpoint, progress log and output folder.
 
     Besides the options of a Run, every streaming job takes:
 
@@ -22,7 +41,7 @@ class Feed:
         self,
         spark: SparkSession,
         data_dir: str,
-        table: str,
+        source: str,
         job: str,
         files_per_batch: int | None = None,
         poll_every: str | None = None,
@@ -30,15 +49,86 @@ class Feed:
     ):
         self.run = Run(spark, data_dir, **options)
         self.folder = f"{self.run.output_dir}/streams/{job}"
-        self.rows = stream_table(spark, self.run.data_dir, table, files_per_batch)
+        self.checkpoint = f"{self.folder}/checkpoint"
+        self.progress = ProgressLog(spark, f"{self.folder}/progress")
+        self.rows = counted(self._follow(source, files_per_batch), "rows_in")
         self._trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
 
     def drain(self, rows: DataFrame, handle: Callable[[int, DataFrame], None]) -> None:
-        """Hand each micro-batch of the rows, with its id, to the handler until the job ends."""
-        writer = rows.writeStream.foreachBatch(lambda batch, batch_id: handle(batch_id, batch))
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        query = writer.trigger(**self._trigger).start()
+        """Hand each micro-batch of the rows, cached, to the handler until the job ends."""
+
+        def handle_cached(batch: DataFrame, batch_id: int) -> None:
+            try:
+                # A replayed batch may write nothing, but its state is only kept if it is computed.
+                batch.persist().count()
+                handle(batch_id, batch)
+            finally:
+                batch.unpersist()
+
+        self._run(rows.writeStream.foreachBatch(handle_cached))
+
+    def append(self, rows: DataFrame, table: str) -> DataFrame:
+        """Append the rows to a table through Spark's file sink until the job ends, and read it."""
+        path = f"{self.folder}/{table}"
+        self._run(counted(rows, "rows_out").writeStream.format("parquet").option("path", path))
+        return self.run.spark.read.schema(rows.schema).parquet(path)
+
+    def _follow(self, table: str, files_per_batch: int | None) -> DataFrame:
+        return stream_table(self.run.spark, self.run.data_dir, table, files_per_batch)
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**self._trigger)
+        # A query copies the session's settings when it starts.
+        with borrowed_settings(self.run.spark, STREAM_SETTINGS):
+            query = writer.start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(PROGRESS_EVERY_SECONDS):
+                self.progress.update(query)
         finally:
             query.stop()
+            self.progress.update(query)
+
+
+class FolderFeed(Feed):
+    """A feed of the files at any depth under a folder, as path, modificationTime and content.
+
+    A file is taken once, when it is first seen and however old it is. It must therefore appear
+    whole: write it under a name that starts with '.' or '_', and then rename it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str, names: str, job: str, **options
+    ):
+        self._names = names
+        super().__init__(spark, data_dir, folder, job, **options)
+
+    def with_empty_files(self, batch_id: int, files: DataFrame) -> DataFrame:
+        """A batch with its empty files, which Spark logs in the checkpoint but never scans."""
+        first, last = self._last_log_entry(batch_id - 1) + 1, self._last_log_entry(batch_id)
+        names = ",".join(f"{entry},{entry}.compact" for entry in range(first, last + 1))
+        reader = files.sparkSession.read.schema("path string, timestamp long, batchId long")
+        logged = reader.json(f"{self.checkpoint}/sources/0/{{{names}}}")
+        path = "regexp_replace(url_decode(replace(path, '+', '%2B')), '^([^/]+):///', '$1:/')"
+        taken = logged.where(F.col("batchId").between(first, last)).selectExpr(
+            f"{path} AS path", "timestamp_millis(timestamp) AS modificationTime", "X'' AS content"
+        )
+        return files.unionByName(taken.distinct().join(files, "path", "left_anti"))
+
+    def _last_log_entry(self, batch_id: int) -> int:
+        if batch_id < 0:
+            return -1
+        files = FileSystem(self.run.spark, self.checkpoint)
+        offsets = files.read_text(f"{self.checkpoint}/offsets/{batch_id}")
+        return json.loads(offsets.splitlines()[-1])["logOffset"]
+
+    def _follow(self, folder: str, files_per_batch: int | None) -> DataFrame:
+        spark = self.run.spark
+        if not FileSystem(spark, folder).exists(folder):
+            raise MissingInputError(f"there is no folder {folder} to follow")
+        # Spark would otherwise pass over a file that is moved in with a week-old timestamp.
+        reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        columns = "path string, modificationTime timestamp, length long, content binary"
+        reader = reader.schema(columns).options(recursiveFileLookup=True)
+        return reader.load(folder, pathGlobFilter=self._names).drop("length")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from duetally.errors import MissingInputError
 from duetally.sinks.versions import VersionedFolder
-from duetally.streaming import drops, mail, payments
+from duetally.streaming import drops, mail, payments, quarantine
 from duetally.streaming.tables import AppendTable, FirstSightings, MergedTable
 from tests.support import bag, frame, manifests, settings, tuples
 
 FEEDS = {
     drops.stream_drop_treat: "builder_drops",
+    drops.stream_run_metrics: "builder_drops",
     drops.stream_new_titles: "builder_drops",
+    quarantine.stream_late_quarantine: "builder_drops",
     drops.stream_first_arrival: "builder_drops",
     drops.stream_ledger_upsert: "builder_drops",
     payments.stream_payment_matches: "realty_payments",
@@ -25,6 +27,13 @@ FEEDS = {
 }
 
 
+def undo_commits_of_second_batch(folder, stop: str) -> None:
+    """Leave the logs of a stream into Spark's file sink as a crash around its commit would."""
+    for log in ["checkpoint/commits", "titles/_spark_metadata"][: 1 + (stop == "before_commit")]:
+        (folder / log / "1").unlink()
+        (folder / log / ".1.crc").unlink()
+
+
 @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
 @pytest.mark.parametrize("stop", ["before_commit", "after_commit"])
 def test_shuffled_files_and_a_crash_give_the_result_of_one_batch(
@@ -53,9 +62,13 @@ def test_shuffled_files_and_a_crash_give_the_result_of_one_batch(
 
     land(0)
     land(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is gone"):
-        patch.setattr(VersionedFolder, "commit", crash_in_second_batch)
+    if job is drops.stream_new_titles:
         run()
+        undo_commits_of_second_batch(tmp_path / "out/streams/new_titles", stop)
+    else:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="gone"):
+            patch.setattr(VersionedFolder, "commit", crash_in_second_batch)
+            run()
     land(2)
     assert bag(run().collect()) == bag(job(spark, tiny).collect())
 
