@@ -81,6 +81,11 @@ def verdicts(judged: DataFrame) -> DataFrame:
     return archives.members(judged).select(*REFUSAL_COLUMNS, "snapshot_date")
 
 
+def verdict_counts() -> dict[str, Column]:
+    """Aggregates: the number of deliveries with each verdict."""
+    return {f"files_{verdict}": F.count_if(F.col("verdict") == verdict) for verdict in VERDICTS}
+
+
 def refused_files(judged: DataFrame, files: DataFrame) -> DataFrame:
     """The deliveries that the gate refuses, with their verdict and their bytes."""
     refused = verdicts(judged).where("verdict != 'ok'").select(*REFUSAL_COLUMNS)
@@ -146,8 +151,7 @@ def ingest_stage(min_bytes: int = MIN_LEDGER_BYTES, folder: str | None = None) -
         files = attachments(run, folder)
         judged = materialised(judge_deliveries(files, min_bytes))
         out.table("refused", refused_files(judged, files))
-        by_verdict = {verdict: F.count_if(F.col("verdict") == verdict) for verdict in VERDICTS}
-        out.record(verdicts(judged), **{f"files_{name}": n for name, n in by_verdict.items()})
+        out.record(verdicts(judged), **verdict_counts())
         return out.store(ledger_records(judged), rows_out=F.count("*"))
 
     return Stage("mailed_ledger_ingest", "mailbox/ledgers", build)

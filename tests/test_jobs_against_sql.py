@@ -9,7 +9,7 @@ import pytest
 from duetally.catalog import jobs
 from duetally.plans import raw_runs
 from tests.scrambling import scrambled_copy
-from tests.support import assert_matches_sql, write_inputs
+from tests.support import assert_matches_sql, with_raw_files, write_inputs
 
 
 def statement_of(job) -> str | None:
@@ -33,8 +33,8 @@ def cases(names, inputs: list[str]) -> list[tuple[str, str]]:
 def inputs(spark, small, tmp_path_factory):
     return {
         "sample": small,
-        "scrambled": scrambled_copy(small, tmp_path_factory.mktemp("scrambled")),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
+        "scrambled": with_raw_files(scrambled_copy(small, tmp_path_factory.mktemp("scrambled"))),
+        "empty": with_raw_files(write_inputs(tmp_path_factory.mktemp("empty"))),
     }
 
 
