@@ -12,8 +12,9 @@ paired with the earliest holder of each of its seeds: the shortest runs that are
 block, one from each line on and one up to it. Every line of a block lies in a seed within that
 block, so the same lines go as if the document were compared with all earlier ones.
 
-Only the lines that a pair has in common are gathered to align it. The shorter document asks the
-longer for them, so an anthology or a word list costs each of its many partners little.
+A pair is aligned on just the lines and seeds that made it, whose places in both documents are known
+by then. A line has one earliest holder and lies in few seeds, so the work is linear in the lines
+however many partners a document has.
 """
 
 from bisect import bisect_left, bisect_right
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from duetally.llm.documents import row_key, stored, text_of, unused_name
 from duetally.llm.patience import patience_matches, with_moves
-from duetally.operators.joins import spread_lookup, with_key_facts
+from duetally.operators.joins import with_key_facts
 
 _LINE = ["hash", "check"]
 _BLOCKS = "array<struct<first_line: int, n_lines: int>>"
@@ -48,7 +49,8 @@ def drop_repeated_blocks(docs: DataFrame, min_chars: int = 30, rare_up_to: int =
 
     A null text stays null, and a whole copy becomes empty. Repeats within a document, and between
     rows of one doc_id, are left alone, as are rows without a doc_id. Repeated rows get the same
-    result. Other columns stay, but for those named like the new ones.
+    result. Texts may have any length, and no rows give no rows. Other columns stay, but for those
+    named like the new ones.
     """
     key = unused_name()
     blocks = repeated_blocks(docs, min_chars, rare_up_to)
@@ -87,7 +89,7 @@ def repeated_blocks(docs: DataFrame, min_chars: int = 30, rare_up_to: int = 20)
         return pa.array(blocks, _BLOCKS_IN_ARROW)
 
     shared = stored(_shared_lines(stored(_lines(docs)), rare_up_to))
-    pairs = _with_common_lines(stored(_overlapping_pairs(shared, min_chars)), shared)
+    pairs = _with_common_lines(shared, stored(_seeds(shared, min_chars)), min_chars)
     blocks = F.arrow_udf(align, _BLOCKS).asNondeterministic()("lines").alias("blocks")
     return pairs.select("row_key", "source_id", blocks).select(
         "row_key", "source_id", F.inline("blocks")
@@ -104,7 +106,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         lambda line, at: F.struct(F.btrim(line, F.lit(" \t\r\f\v")).alias("line"), at.alias("at")),
     )
     filled = F.posexplode(F.filter(trimmed, lambda entry: entry.line != ""))
-    holder = F.struct("doc_id", row_key().alias("row_key"), F.octet_length("text").alias("size"))
+    holder = F.struct("doc_id", row_key().alias("row_key"))
     named = docs.where("doc_id IS NOT NULL").select("text", holder.alias("holder"))
     return named.select("holder", filled.alias("rank", "entry")).selectExpr(
         "holder",
@@ -116,90 +118,73 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _shared_lines(lines: DataFrame, rare_up_to: int) -> DataFrame:
-    """A row per holder of each line that several doc_ids have, with the line's places in it.
-
-    `source` is the line's earliest holder. No other lines can align.
-    """
-    shared = _with_source(lines, rare=F.count("*") <= rare_up_to)
-    return shared.groupBy("holder", *_LINE, "chars", "source", "rare").agg(
-        F.collect_set("place").alias("places")
-    )
+    """The lines that several doc_ids have, with their source. No other lines can align."""
+    return _with_source(lines, rare=F.count("*") <= rare_up_to).distinct()
 
 
 def _with_source(hashed: DataFrame, **facts: Column) -> DataFrame:
-    """The rows whose hash several doc_ids have, with its earliest holder and any further facts."""
+    """The rows whose hash several doc_ids have, with its `source`: the first holder and rank."""
+    source = F.min(F.struct("holder.doc_id", "holder.row_key", "place.rank"))
     return with_key_facts(
         hashed,
         _LINE,
         "holder",
-        {"source": F.min("holder"), "last_id": F.max("holder.doc_id"), **facts},
-        refine=lambda counted: counted.where("source.doc_id < last_id"),
+        {"source": source, "last_id": F.max("holder.doc_id"), **facts},
+        refine=lambda counted: counted.where("source.doc_id < last_id").drop("last_id"),
         how="inner",
     )
 
 
 def _seeds(shared: DataFrame, min_chars: int) -> DataFrame:
-    """The holder and a 96-bit hash of each seed that consists of several shared lines.
+    """The holder, place, 96-bit hash and `run` of each seed that consists of several shared lines.
 
     A seed of one line needs no row, because that line makes the same pair by itself.
     """
     document, reach = Window.partitionBy("holder"), max(min_chars - 1, 0)
-    lines = F.collect_list(F.struct("rank", "chars", F.struct(*_LINE).alias("line")))
+    lines = F.collect_list(F.struct("place", *_LINE, "chars"))
     onward = lines.over(document.orderBy(F.expr("stop - chars")).rangeBetween(0, reach))
     backward = lines.over(document.orderBy("stop").rangeBetween(-reach, 0))
     return (
-        shared.select("holder", *_LINE, "chars", F.explode("places.rank").alias("rank"))
-        .withColumn("stop", F.sum("chars").over(document.orderBy("rank")))
+        shared.withColumn("stop", F.sum("chars").over(document.orderBy("place.rank")))
         .select("holder", F.array(onward, backward).alias("runs"))
         .select("holder", F.explode(F.array_distinct("runs")).alias("run"))
-        .where("size(run) > 1 AND array_max(run.rank) - array_min(run.rank) + 1 = size(run)")
+        .where("size(run) > 1")
+        .where("array_max(run.place.rank) - array_min(run.place.rank) + 1 = size(run)")
         .where(F.expr("aggregate(run.chars, 0L, (total, chars) -> total + chars)") >= min_chars)
-        .selectExpr("holder", "xxhash64(run.line) AS hash", "hash(run.line) AS check")
-    )
-
-
-def _overlapping_pairs(shared: DataFrame, min_chars: int) -> DataFrame:
-    """The later row_key and the source_id of each pair, and the row_keys shorter and longer."""
-    chars = F.sum(F.col("chars").cast("long") * F.size("places"))
-    by_seed = _with_source(stored(_seeds(shared, min_chars))).where("source.doc_id < holder.doc_id")
-    return (
-        shared.where("source.doc_id < holder.doc_id")
-        .groupBy("holder", "source")
-        .agg((F.bool_or("rare") | (chars >= min_chars)).alias("overlap"))
-        .where("overlap")
-        .select("holder", "source")
-        .union(by_seed.select("holder", "source"))
-        .distinct()
         .selectExpr(
-            "holder.row_key",
-            "source.doc_id AS source_id",
-            "IF(holder.size <= source.size, holder, source).row_key AS shorter",
-            "IF(holder.size <= source.size, source, holder).row_key AS longer",
+            "*", "run[0].place AS place", "xxhash64(run.hash) AS hash", "hash(run.check) AS check"
         )
     )
 
 
-def _with_common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each pair's `lines`: the chars of every line that both have, and its places in each."""
-    own = shared.selectExpr("holder.row_key AS shorter", *_LINE, "chars", "places")
-    asked = stored(spread_lookup(pairs, own, "shorter", "longer", "inner"))
-    held = shared.selectExpr("holder.row_key AS longer", *_LINE, "places AS found")
-    line = F.struct(
-        "chars",
-        F.expr("IF(row_key = shorter, places, found) AS ours"),
-        F.expr("IF(row_key = shorter, found, places).rank AS theirs"),
+def _with_common_lines(shared: DataFrame, seeds: DataFrame, min_chars: int) -> DataFrame:
+    """The later row_key and the source_id of each pair, and the `lines` on which they meet.
+
+    A line has its place in the later document, its hash and chars, and its rank in the source.
+    """
+    is_later = "source.doc_id < holder.doc_id"
+    alone = shared.where(is_later).withColumn("shift", F.lit(0))
+    in_seeds = (
+        _with_source(seeds)
+        .where(is_later)
+        .select("holder", "source", F.posexplode("run").alias("shift", "line"))
+        .selectExpr("holder", "source", "shift", "line.*", "true AS rare")
     )
+    line = F.expr("struct(place.rank, place.line_no, hash, chars, source.rank + shift AS theirs)")
+    overlap = F.bool_or("rare") | (F.sum("chars") >= min_chars)
+    source = F.expr("source.doc_id AS source_id"), F.expr("source.row_key AS source_key")
     return (
-        spread_lookup(asked, held, ["longer", *_LINE], "shorter", "inner")
-        .groupBy(*pairs.columns)
-        .agg(F.collect_list(line).alias("lines"))
+        alone.unionByName(in_seeds)
+        .groupBy("holder.row_key", *source)
+        .agg(overlap.alias("overlap"), F.collect_set(line).alias("lines"))
+        .where("overlap")
     )
 
 
 def _common_blocks(lines: list[dict], min_chars: int) -> Iterator[tuple[int, int]]:
     """The first line and the number of lines of each long enough block that a pair shares."""
-    ours = sorted((*place.values(), n) for n, line in enumerate(lines) for place in line["ours"])
-    theirs = sorted((rank, n) for n, line in enumerate(lines) for rank in line["theirs"])
+    ours = sorted({(line["rank"], line["line_no"], line["hash"]) for line in lines})
+    theirs = sorted({(line["theirs"], line["hash"]) for line in lines})
     (ranks, line_numbers, items), (their_ranks, their_items) = zip(*ours), zip(*theirs)
     matches = with_moves(items, their_items, patience_matches(items, their_items))
     # Within a block, a match's number and its ranks on both sides all rise by one.
@@ -207,7 +192,7 @@ def _common_blocks(lines: list[dict], min_chars: int) -> Iterator[tuple[int, int
         ((ranks[here] - number, their_ranks[there] - number), here)
         for number, (here, there) in enumerate(matches)
     )
-    chars = [line["chars"] for line in lines]
+    chars = {line["hash"]: line["chars"] for line in lines}
     runs = ([here for _, here in run] for _, run in groupby(drifts, key=lambda drift: drift[0]))
     blocks = [run for run in runs if sum(chars[items[here]] for here in run) >= min_chars]
     left = set(range(len(items))).difference(*blocks)
@@ -218,7 +203,7 @@ def _common_blocks(lines: list[dict], min_chars: int) -> Iterator[tuple[int, int
 
 
 def _unaligned_blocks(
-    ours: _Outline, theirs: _Outline, left: set[int], chars: list[int], min_chars: int
+    ours: _Outline, theirs: _Outline, left: set[int], chars: dict[int, int], min_chars: int
 ) -> Iterator[range]:
     """The common blocks that hold positions which the alignment has left.
 
@@ -239,7 +224,7 @@ def _unaligned_blocks(
             yield range(seed.start, stop)
 
 
-def _seeds_in(outline: _Outline, chars: list[int], min_chars: int) -> list[tuple[tuple, range]]:
+def _seeds_in(outline: _Outline, chars: dict, min_chars: int) -> list[tuple[tuple, range]]:
     """The items and the positions of each seed of one document, in order."""
     ranks, items = zip(*outline)
     before = list(accumulate((chars[item] for item in items), initial=0))

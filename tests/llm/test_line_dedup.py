@@ -101,18 +101,34 @@ def test_a_passage_in_thousands_of_documents_stays_only_in_the_first(spark):
     assert cleaned(spark, *texts) == [texts[0], *[lines[:1] for lines in texts[1:]]]
 
 
-@pytest.mark.parametrize("anthology_first", [True, False])
-def test_a_long_document_costs_each_partner_only_their_common_lines(
-    spark, monkeypatch, anthology_first
-):
-    with_common_lines, gathered = line_dedup._with_common_lines, []
+@pytest.fixture
+def gathered(monkeypatch) -> list[int]:
+    """How many lines each run has gathered to align all its pairs."""
+    with_common_lines, sizes = line_dedup._with_common_lines, []
 
     def counting(*tables):
         pairs = with_common_lines(*tables)
-        gathered.append(pairs.selectExpr("sum(size(lines))").first()[0])
+        sizes.append(pairs.selectExpr("sum(size(lines))").first()[0])
         return pairs
 
     monkeypatch.setattr(line_dedup, "_with_common_lines", counting)
+    return sizes
+
+
+def test_documents_with_a_partner_for_every_line_cost_no_more_than_their_lines(spark, gathered):
+    lines = [f"entry number {n} of a list that comes twice" for n in range(10_000)] * 2
+    random.Random(0).shuffle(lines)
+    texts = [lines[at : at + 100] for at in range(0, len(lines), 100)]
+    first_holders = {line: n for n, text in reversed([*enumerate(texts)]) for line in text}
+    expected = [[line for line in text if first_holders[line] == n] for n, text in enumerate(texts)]
+    assert cleaned(spark, *texts) == [own or [""] for own in expected]
+    assert gathered[0] <= len(lines) / 2
+
+
+@pytest.mark.parametrize("anthology_first", [True, False])
+def test_a_long_document_costs_each_partner_only_their_common_lines(
+    spark, gathered, anthology_first
+):
     anthology = [prose(n, 12) for n in range(3000)]
     quoting = [[f"own {n}", line] for n, line in enumerate(anthology)]
     if anthology_first:
