@@ -26,6 +26,9 @@ FEEDS = {
     mail.stream_mail_ingest: "mail_files",
 }
 
+# These jobs report repeated lines, so the repeats that a test adds are part of their result.
+COUNTING_REPEATS = (drops.stream_run_metrics, quarantine.stream_late_quarantine)
+
 
 def undo_commits_of_second_batch(folder, stop: str) -> None:
     """Leave the logs of a stream into Spark's file sink as a crash around its commit would."""
@@ -70,7 +73,8 @@ def test_shuffled_files_and_a_crash_give_the_result_of_one_batch(
             patch.setattr(VersionedFolder, "commit", crash_in_second_batch)
             run()
     land(2)
-    assert bag(run().collect()) == bag(job(spark, tiny).collect())
+    in_one_batch = job(spark, str(tmp_path / "in") if job in COUNTING_REPEATS else tiny)
+    assert bag(run().collect()) == bag(in_one_batch.collect())
 
 
 def test_a_merged_table_compacts_and_ignores_replays(spark, tmp_path):
