@@ -163,11 +163,15 @@ class _Locked:
         raw.file_size, raw.CRC = entry.compress_size, None
         return cls(entry, archive.read(raw))
 
-    def __call__(self) -> IO[bytes]:
-        entry, (*_, hour, minute, _) = copy.copy(self.entry), self.entry.date_time
+    def accepts(self, header: bytes) -> bool:
+        """Whether the decrypted header ends as it must under the right password."""
+        entry, (*_, hour, minute, _) = self.entry, self.entry.date_time
         known = hour << 3 | minute >> 3 if entry.flag_bits & _HAS_DESCRIPTOR else entry.CRC >> 24
-        data = io.BytesIO(self.data)
-        if data.read(_LOCK_HEADER)[_LOCK_HEADER - 1 :] != bytes([known]):
+        return header[_LOCK_HEADER - 1 :] == bytes([known])
+
+    def __call__(self) -> IO[bytes]:
+        entry, data = copy.copy(self.entry), io.BytesIO(self.data)
+        if not self.accepts(data.read(_LOCK_HEADER)):
             raise zipfile.BadZipFile("the password is wrong")
         entry.compress_size -= _LOCK_HEADER
         return zipfile.ZipExtFile(data, "r", entry)
@@ -183,12 +187,18 @@ def _opened(files: Iterable[tuple], choose: Chooser, dialect: Dialect) -> list[l
                 opened[-1] = _members(content, zipped, choose, dialect)
     openers = (opener for members in filter(None, opened) for _, opener, _ in members)
     if locked := [opener for opener in openers if isinstance(opener, _Locked)]:
-        plains = Cipher(dialect.password.encode()).decrypt([member.data for member in locked])
-        for member, plain in zip(locked, plains):
-            member.data = plain
+        _unlock(locked, Cipher(dialect.password.encode()))
     return opened
 
 
+def _unlock(locked: Sequence[_Locked], cipher: Cipher) -> None:
+    """Decrypt members in place. One whose header shows another password is left empty."""
+    headers = cipher.decrypt([member.data[:_LOCK_HEADER] for member in locked])
+    wanted = [member.data if member.accepts(head) else b"" for member, head in zip(locked, headers)]
+    for member, plain in zip(locked, cipher.decrypt(wanted)):
+        member.data = plain
+
+
 def _member_blocks(members: list[tuple] | None, dialect: Dialect) -> Iterable[Block]:
     if members is None:
         return [Block(None, BROKEN)]

@@ -35,6 +35,19 @@ def test_members_of_any_lengths(count):
     ]
 
 
+def test_under_another_password_only_the_header_is_decrypted(monkeypatch):
+    decrypt, sizes = zip_cipher.Cipher.decrypt, []
+
+    def measured(cipher, members):
+        sizes.extend(map(len, members))
+        return decrypt(cipher, members)
+
+    monkeypatch.setattr(zip_cipher.Cipher, "decrypt", measured)
+    archive = locked("l.txt", random.Random(0).randbytes(5000), b"another")
+    assert first_lines([archive], "sésamo") == [(unpacking.BROKEN, [])]
+    assert sum(sizes) == 12
+
+
 def test_the_sample_archives_open_exactly_where_zipfile_opens_them(small):
     def unlocked(content: bytes | None) -> bytes | None:
         try:
