@@ -82,9 +82,7 @@ def builder_mail_run(
 def _desk_lists_stage(opened: Stage) -> Stage:
     def build(run: Run, out: Output) -> DataFrame:
         protests = run.rows(opened)
-        mails = stored_archives.notary_archives(run.table("notary_mail")).select(
-            "attachment_id", "received_at", F.lower(trimmed("sender")).alias("sender")
-        )
+        mails = stored_archives.desk_mails(run.table("notary_mail"))
         arrival = F.struct("received_at", "attachment_id")
         desks = out.cached(
             flag_matches(mails, protests, "usable", "attachment_id")
@@ -125,14 +123,15 @@ def notary_mail_run(
 ) -> DataFrame:
     """Go from each notary desk's newest usable archive to additions, co-debtors and settlements.
 
-    A desk whose newest archive cannot be used is reported, and its last good list stands. With
-    from_text_files the ledger is the rows of notary_extract instead.
+    A desk whose newest archive cannot be used is reported, and its last good list stands. The older
+    archives of other desks stay unopened. With from_text_files the ledger is the rows of
+    notary_extract instead.
     """
     run = _own_run(spark, data_dir, "notary_mail", skip_extraction, options)
     if from_text_files:
         opened, ledger = notary_files.extract_stage, text_ledger_stage
     else:
-        opened = stored_archives.notary_archive_stage(["notary_mail"], password)
+        opened = stored_archives.notary_archive_stage(["notary_mail"], password, newest_first=True)
         ledger = _desk_lists_stage(opened)
     run.tables["notary_ledger"] = ledger
     if not skip_extraction:

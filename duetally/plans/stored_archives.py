@@ -5,7 +5,7 @@ Each job reads the mail_files table, or the files under `folder` if one is given
 
 import os
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +15,16 @@ from duetally.functions.dates import subject_date
 from duetally.functions.logic import first_label
 from duetally.functions.money import parse_amount
 from duetally.functions.text import digits, or_empty, trimmed
+from duetally.operators.joins import minus
+from duetally.operators.membership import flag_listed
 from duetally.operators.rules import Listed
-from duetally.operators.summaries import labelled
 from duetally.plans import builder, notary_files
 from duetally.plans.common import counts_by, rejected
 from duetally.plans.creditors import PORTFOLIOS
-from duetally.plans.mailbox import attachments
+from duetally.plans.mailbox import attachments, last_to_arrive
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage
-from duetally.session import materialised
+from duetally.session import concurrently, materialised
 from duetally.sources import archives, unpacking
 from duetally.sources.files import read_folder
 from duetally.sources.text_lines import field_edges
@@ -34,6 +35,9 @@ BATCH_HEADERS = {"cpfcnpj_cliente": "CPFCNPJ CLIENTE", "parcela": "PARCELA", "va
 # The tables in which the notary's archives arrive.
 NOTARY_SOURCES = ("mail_files", "notary_mail")
 
+_ARCHIVE = ("source", "attachment_id")
+_CARRIED = (*_ARCHIVE, "subject")
+
 _notary_member = partial(unpacking.best_text, keyword="cartorio")
 
 
@@ -88,6 +92,12 @@ def notary_archives(files: DataFrame) -> DataFrame:
     return archives.files_named(files, "cobranca_", ".zip")
 
 
+def desk_mails(files: DataFrame) -> DataFrame:
+    """When each of the notary's lists arrived, and its desk: the sender, trimmed, in lower case."""
+    sender = F.lower(trimmed("sender")).alias("sender")
+    return notary_archives(files).select("attachment_id", "received_at", sender)
+
+
 def archive_member_choice(
     spark: SparkSession,
     data_dir: str,
@@ -105,31 +115,60 @@ def archive_member_choice(
     )
 
 
-def notary_archive_stage(sources: Sequence[str], password: str | None = None) -> Stage:
-    """The stage that stores the protests in the archives of some tables of attachments."""
+def notary_archive_stage(
+    sources: Sequence[str], password: str | None = None, newest_first: bool = False
+) -> Stage:
+    """The stage that stores the protests in the archives of some tables of attachments.
+
+    With newest_first, a desk's older archives are opened only if its newest yields no protest.
+    """
     password = password or os.environ.get("NOTARY_ARCHIVE_PASSWORD", defaults.ARCHIVE_PASSWORD)
     dialect = Dialect(password=password, fixed_width_names=notary_files.FIELD_NAMES)
-    archive = ["source", "attachment_id"]
+    opened = _opened_newest_first if newest_first else _opened
 
     def build(run: Run, out: Output) -> DataFrame:
-        needed = ["attachment_id", "subject", "file_name", "content"]
-        files = labelled({name: run.table(name).select(needed) for name in sources}, "source")
-        carried = [*archive, "subject"]
-        blocks = archives.unpacked(notary_archives(files), carried, _notary_member, dialect)
-        undated = first_label({"no_date": subject_date("subject").isNull()})
-        blocks = materialised(blocks.withColumn("problem", F.coalesce("problem", undated)))
-        parsed = notary_files.parse_lines(_as_lines(blocks.where("problem IS NULL"), carried))
+        tables = (run.table(name).withColumn("source", F.lit(name)) for name in sources)
+        openings = [partial(opened, notary_archives(files), dialect) for files in tables]
+        blocks = reduce(DataFrame.unionByName, concurrently(run.spark, openings))
+        parsed = _parsed(blocks)
         refused = archives.members(blocks).where("problem IS NOT NULL")
-        out.export("refused_files", refused.select(*carried, "problem"))
-        bad_records = rejected(parsed).select("motivo", *archive, "record_no", "line_text")
+        out.export("refused_files", refused.select(*_CARRIED, "problem"))
+        bad_records = rejected(parsed).select("motivo", *_ARCHIVE, "record_no", "line_text")
         out.export("rejected", bad_records)
         out.record(archives.members(blocks), archives=F.count("*"), refused=F.count("problem"))
-        ledger = notary_files.as_ledger(parsed, *archive, "record_no")
+        ledger = notary_files.as_ledger(parsed, *_ARCHIVE, "record_no")
         return out.store(ledger, rows_out=F.count("*"))
 
     return Stage("notary_archive_ledger", "mailbox/notary_ledgers", build)
 
 
+def _opened(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """The stored blocks of each archive's data file. A subject without a date is a problem too."""
+    blocks = archives.unpacked(files, _CARRIED, _notary_member, dialect)
+    undated = first_label({"no_date": subject_date("subject").isNull()})
+    return materialised(blocks.withColumn("problem", F.coalesce("problem", undated)))
+
+
+def _opened_newest_first(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """The blocks of each desk's newest archive, and of the others where that one is unusable."""
+
+    def blocks_of(chosen: DataFrame) -> DataFrame:
+        flagged = flag_listed(files, chosen.select("attachment_id"), "chosen", "attachment_id")
+        return _opened(flagged.where("chosen"), dialect)
+
+    mails = desk_mails(files)
+    newest = mails.groupBy("sender").agg(last_to_arrive().alias("attachment_id"))
+    blocks = blocks_of(newest)
+    protests = notary_files.as_ledger(_parsed(blocks), "attachment_id")
+    failed = minus(newest, protests, "attachment_id").toDF("desk", "tried")
+    older = mails.join(failed, F.expr("sender <=> desk AND attachment_id != tried"))
+    return blocks.unionByName(blocks_of(older))
+
+
+def _parsed(blocks: DataFrame) -> DataFrame:
+    return notary_files.parse_lines(_as_lines(blocks.where("problem IS NULL"), _CARRIED))
+
+
 def _as_lines(blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Whole records as the lines of a text file. record_no counts from 1 after any header."""
     header = F.col("header")

@@ -10,6 +10,8 @@ from duetally.errors import StageFailedError
 from duetally.plans import notary, raw_runs
 from duetally.plans.notary_files import FIELD_NAMES
 from duetally.plans.policy import Policy
+from duetally.plans.runs import Run
+from duetally.plans.stored_archives import notary_archive_stage
 from tests.support import csv_rows, current, manifests, metrics, tuples, write_inputs, zipped
 from tests.test_creditors import ANA, BRUNO, CARLA, FIRM, held, held_protest
 from tests.test_mailbox import locked
@@ -125,6 +127,24 @@ def test_each_desks_newest_usable_list_makes_the_ledger(spark, notary_mail, tmp_
     ]
 
 
+def test_older_archives_are_opened_only_where_the_newest_yields_no_protest(spark, tmp_path):
+    weekly = [mailed_list("north@x.test", day, (f"1{day}", ANA)) for day in (3, 10, 17, 17)]
+    inputs = write_inputs(
+        tmp_path / "in",
+        notary_mail=[
+            *weekly,
+            mailed_list("south@x.test", 4, ("20", CARLA)),
+            mailed_list("SOUTH@x.test", 11, ("30", CARLA)) | {"subject": "no day"},
+            mailed_list("south@x.test", 18),
+            mailed_list("west@x.test", 18) | {"content": None},
+        ],
+    )
+    run = Run(spark, inputs, tmp_path / "out")
+    rows = run.publish(notary_archive_stage(["notary_mail"], "made up", newest_first=True))
+    assert tuples(rows, "attachment_id", "protocolo") == [(4, "117"), (5, "20")]
+    assert metrics(tmp_path / "out/mailbox/notary_ledgers")["archives"] == 5
+
+
 def test_text_files_can_be_the_ledger(spark, notary_mail):
     rows = raw_runs.notary_mail_run(spark, notary_mail, from_text_files=True)
     assert tuples(rows, "acao", "chave", "dt_pagamento") == [
