@@ -1,6 +1,7 @@
 """Licence notices in their customary wording, around made-up holders and prose."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,66 @@ def test_generated_notices_give_the_licences_that_they_grant(spark):
     assert [(texts[n], own) for n, own in found if set(own) != expected[n]] == []
 
 
+def plain_identifiers(sentence: str) -> list[str]:
+    """The known clauses of a sentence that states every licence it names, read word by word."""
+    rest, names = " ".join(re.findall("[a-z0-9]+", sentence.lower())), []
+    while rest:
+        fits = ((name, re.match(rf"(?:{known})\b", rest)) for name, known in SENTENCES.items())
+        name, match = next((fit for fit in fits if fit[1]), (None, re.match(r"\w+", rest)))
+        names, rest = [*names, name], rest[match.end() + 1 :]
+    return [*filter(None, names)] or ["PROSE"]
+
+
+def plain_licenses(sentences: list[str]) -> set[str]:
+    """What the rules make of the sentences, each rule tried at each place of a list."""
+    names, matched = [name for sentence in sentences for name in plain_identifiers(sentence)], []
+    for rule in RULES:
+        for start in range(len(names)):
+            end = start
+            for wanted in rule.sequence.split():
+                if names[end : end + 1] == [wanted.removesuffix("?")]:
+                    end += 1
+                elif not wanted.endswith("?"):
+                    break
+            else:
+                names[start:end] = [None] * (end - start)
+                matched.append(rule)
+    granted = {rule.license for rule in matched if not rule.fallback}
+    vague = {name for name in granted for other in granted if re.match(rf"{name}-\d", other)}
+    return granted - vague or {rule.license for rule in matched}
+
+
+def test_shuffled_sentences_give_what_a_plain_matcher_gives(spark):
+    sentences = [
+        "Copyright (c) 2020 Example",
+        "All rights reserved",
+        "Redistribution and use in source and binary forms, with or without modification, are"
+        " permitted",
+        "Redistributions of source code must retain the above copyright notice",
+        "Redistributions in binary form must reproduce the above copyright notice",
+        "All advertising materials mentioning features or use of this software must say so",
+        "Our name may not be used to endorse or promote products derived from this software",
+        "We had lunch",
+        "It is released under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of it",
+        "The software is provided 'as is'",
+        "Permission is granted to anyone to use this software for any purpose",
+        "The origin of this software must not be misrepresented",
+        "It is licensed under the GNU General Public License",
+        "It is licensed under the GNU General Public License, version 2 or any later version",
+        "It is not covered by the Apache License but is available under CC BY-NC 4.0",
+        "This text is in the public domain",
+    ]
+    dice, notices = random.Random(1), []
+    for _ in range(200):
+        starts = dice.choices(range(len(sentences)), k=dice.randint(1, 3))
+        runs = [sentences[start : start + dice.randint(1, 7)] for start in starts]
+        notices.append([sentence for run in runs for sentence in run if dice.random() < 0.85])
+    texts = [dice.choice([". ", ".\n * ", "\n\n"]).join(notice) for notice in notices]
+    found = tuples(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "licenses")
+    assert [set(licenses) for _, licenses in found] == [*map(plain_licenses, notices)]
+
+
 def test_sentences_become_identifiers_in_order(found):
     assert found[BSD_2].license_sentences == [
         *["COPYRIGHT", "RIGHTS_RESERVED"],
