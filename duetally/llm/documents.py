@@ -8,15 +8,16 @@ import json
 import uuid
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duetally.operators.membership import flag_listed
 from duetally.session import PLAN_SETTINGS, borrowed_settings, materialised
 
 # Tables of a few numbers per row are broadcast up to this many rows, and shuffled beyond it.
 BROADCAST_ROWS = 1 << 20
 
-_STEP_SETTINGS = PLAN_SETTINGS | {
+STEP_SETTINGS = PLAN_SETTINGS | {
     # Once a step's table is written, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of texts is held several times over, outside the JVM's heap and in Python.
@@ -47,12 +48,22 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def rows_named(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose row_key is among the chosen, with all columns; a repeated row once."""
-    key, copy = unused_name(), unused_name()
-    named = docs.withColumn(key, row_key()).join(chosen.select("row_key").toDF(key).distinct(), key)
-    numbered = named.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that are kept, with all columns; a repeated row once.
+
+    verdicts has a row_key and `kept` for every document. Only the keys that go or repeat are looked
+    up, by broadcast or else through a Bloom filter, so the other texts are not shuffled. The copies
+    of a row are merged within each task first, however many they are.
+    """
+    tally = verdicts.groupBy("row_key").agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS n"))
+    unusual = stored(tally.where("NOT kept OR n > 1"))
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
+    kept = flag_listed(rows, unusual.select("row_key"), "listed", "row_key").where("NOT listed")
+    repeated = unusual.where("kept").select("row_key")
+    if not repeated.isEmpty():
+        copies = flag_listed(rows, repeated, "listed", "row_key").where("listed")
+        kept = kept.unionByName(copies.dropDuplicates(["row_key"]))
+    return kept.select("row.*")
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
@@ -72,5 +83,5 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared scratch folder, and free the shuffles that led to it."""
-    with borrowed_settings(rows.sparkSession, _STEP_SETTINGS):
+    with borrowed_settings(rows.sparkSession, STEP_SETTINGS):
         return materialised(rows)

@@ -20,9 +20,9 @@ from duetally.llm.documents import (
     ascii_lower,
     broadcast_if_small,
     row_key,
-    rows_named,
     shuffle_partitions,
     stored,
+    surviving_rows,
     text_of,
 )
 from duetally.operators.joins import lookup, with_key_facts
@@ -68,7 +68,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that exact_duplicates keeps, with all their columns."""
-    return rows_named(docs, exact_duplicates(docs).where("kept"))
+    return surviving_rows(docs, exact_duplicates(docs))
 
 
 @dataclass(frozen=True)

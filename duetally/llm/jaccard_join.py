@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from duetally.errors import SpecError
 from duetally.llm.batches import SLICE_BYTES, slices
 from duetally.llm.candidates import OpenLists, anchor_candidates
-from duetally.llm.documents import rows_named, stored
+from duetally.llm.documents import stored, surviving_rows
 from duetally.llm.prefixes import profiles
 from duetally.llm.shingles import overlaps
 from duetally.operators.components import connected_components
@@ -55,7 +55,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """Of each group the document with the smallest doc_id, with all its columns."""
     groups = near_duplicate_groups(docs, threshold, width)
-    return rows_named(docs, stored(groups.where("doc_id <=> component_id").select("row_key")))
+    return surviving_rows(docs, groups.selectExpr("row_key", "doc_id <=> component_id AS kept"))
 
 
 def similar_pairs(
