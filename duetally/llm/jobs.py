@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.errors import SpecError
+from duetally.filesystem import FileSystem
 from duetally.llm import bpe, quality_rules
 from duetally.llm.conversations import repaired_turns
 from duetally.llm.documents import stored
@@ -21,7 +22,8 @@ from duetally.llm.quality_classifier import fit_quality, score_quality
 from duetally.llm.quality_network import Network
 from duetally.llm.text_statistics import STATISTICS, measure
 from duetally.llm.token_pieces import token_pieces
-from duetally.llm.url_filter import UNWANTED_PATTERNS, judge_urls, rule_table
+from duetally.llm.url_filter import UNWANTED_PATTERNS, drop_blocked, judge_urls, rule_table
+from duetally.llm.url_lists import read_rules
 from duetally.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -156,6 +158,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def allowed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that pass the general patterns and the folder's own lists of sites, if it has any.
+
+    The lists are text files under url_lists/block and url_lists/allow; the latter always win.
+    """
+    rules = rule_table(spark, [(pattern, "block", 0) for pattern in UNWANTED_PATTERNS])
+    for priority, verdict in enumerate(("block", "allow")):
+        lists = f"{data_dir}/url_lists/{verdict}"
+        if FileSystem(spark, data_dir).exists(lists):
+            rules = rules.unionByName(read_rules(spark, lists, verdict, priority))
+    return drop_blocked(read_table(spark, data_dir, "pages"), rules)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of the doc_id's text has this remainder; false without a doc_id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
