@@ -18,6 +18,7 @@ from duetally.llm.labels import labelled_documents
 from duetally.llm.packing import assemble, pack
 from duetally.llm.quality_classifier import drop_low_quality
 from duetally.llm.quality_rules import calibrate, drop_rule_failures
+from duetally.llm.resuming import resumed
 from duetally.llm.text_statistics import measure
 from duetally.session import build_session
 from duetally.sources.tables import read_table
@@ -72,13 +73,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like run, but keep the stages' tables in work_dir and skip those that are already there."""
+    return resumed(spark, STAGES, sf_dir, work_dir, side_tables=["labels"])
+
+
 def main() -> None:
     """Run the pipeline and write one Parquet row per training sequence."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences")
-    given = parser.parse_args()
-    assemble(run(build_session(), given.input)).write.parquet(given.output)
+    parser.add_argument("--work", help="shared folder from which a stopped run can go on")
+    given, spark = parser.parse_args(), build_session()
+    pieces = resume(spark, given.input, given.work) if given.work else run(spark, given.input)
+    assemble(pieces).write.parquet(given.output)
 
 
 if __name__ == "__main__":
