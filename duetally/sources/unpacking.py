@@ -21,7 +21,7 @@ from typing import IO, NamedTuple
 
 import pyarrow as pa
 
-from duetally.sources.zip_cipher import Cipher
+from duetally.sources.zip_cipher import HEADER_BYTES, Cipher
 
 BLOCK_CHARS = 1 << 20
 
@@ -44,8 +44,8 @@ _DAMAGE = (
     ValueError,
 )
 
-# Flags of a ZIP entry, and the random bytes before a locked member, the last of which is known.
-_IS_LOCKED, _HAS_DESCRIPTOR, _LOCK_HEADER = 1, 8, 12
+# Flags of a ZIP entry.
+_IS_LOCKED, _HAS_DESCRIPTOR = 1, 8
 
 # Takes the names of an archive's members in stored order and returns the positions to read.
 Chooser = Callable[[list[str]], list[int]]
@@ -167,13 +167,13 @@ class _Locked:
         """Whether the decrypted header ends as it must under the right password."""
         entry, (*_, hour, minute, _) = self.entry, self.entry.date_time
         known = hour << 3 | minute >> 3 if entry.flag_bits & _HAS_DESCRIPTOR else entry.CRC >> 24
-        return header[_LOCK_HEADER - 1 :] == bytes([known])
+        return header[HEADER_BYTES - 1 :] == bytes([known])
 
     def __call__(self) -> IO[bytes]:
         entry, data = copy.copy(self.entry), io.BytesIO(self.data)
-        if not self.accepts(data.read(_LOCK_HEADER)):
+        if not self.accepts(data.read(HEADER_BYTES)):
             raise zipfile.BadZipFile("the password is wrong")
-        entry.compress_size -= _LOCK_HEADER
+        entry.compress_size -= HEADER_BYTES
         return zipfile.ZipExtFile(data, "r", entry)
 
 
@@ -193,7 +193,7 @@ def _opened(files: Iterable[tuple], choose: Chooser, dialect: Dialect) -> list[l
 
 def _unlock(locked: Sequence[_Locked], cipher: Cipher) -> None:
     """Decrypt members in place. One whose header shows another password is left empty."""
-    headers = cipher.decrypt([member.data[:_LOCK_HEADER] for member in locked])
+    headers = cipher.decrypt([member.data[:HEADER_BYTES] for member in locked])
     wanted = [member.data if member.accepts(head) else b"" for member, head in zip(locked, headers)]
     for member, plain in zip(locked, cipher.decrypt(wanted)):
         member.data = plain

@@ -2,9 +2,15 @@
 
 Each byte's key depends on the plain byte before it, so one member cannot be vectorised. Different
 members are independent, though: numpy advances them all by a byte per step, and only the ends of
-the few longest are left to a plain loop. This module is sent to executors by value.
+the few longest are left to a plain loop. On a Linux executor that has the unzip program, a long
+member goes through that instead, to the same result. This module is sent to executors by value.
 """
 
+import os
+import re
+import shutil
+import struct
+import subprocess
 import zlib
 from collections.abc import Sequence
 
@@ -17,6 +23,12 @@ _MULTIPLIER = 134775813
 # With fewer members than this, a step of numpy takes longer than the plain loop over them.
 MIN_LANES = 32
 
+# From this length on, starting a process for a member takes less time than either loop.
+MIN_NATIVE_BYTES = 32 << 10
+
+# The random bytes before a locked member. The last is known, and so tests the password.
+HEADER_BYTES = 12
+
 _CRC_STEPS = [zlib.crc32(bytes([byte]), 0xFFFFFFFF) ^ 0xFFFFFFFF for byte in range(256)]
 
 
@@ -24,6 +36,10 @@ class Cipher:
     """The cipher under one password."""
 
     def __init__(self, password: bytes):
+        self._password = password
+        # unzip misreads a password that starts like an option or has a quote or backslash.
+        is_usable = hasattr(os, "memfd_create") and not re.search(rb'^-|["\\]', password)
+        self._unzip = shutil.which("unzip") if is_usable else None
         low = np.arange(1 << 16, dtype=np.uint32) | 2
         self._masks = (low * (low ^ 1) >> 8).astype(np.uint8).tobytes()
         # A password is absorbed like plain text, which is cipher text under masks of zero.
@@ -31,6 +47,23 @@ class Cipher:
 
     def decrypt(self, members: Sequence[bytes]) -> list[bytes]:
         """The plain bytes of each member."""
+        plains = [self._natively(member) for member in members]
+        others = iter(self._in_python([m for m, plain in zip(members, plains) if plain is None]))
+        return [next(others) if plain is None else plain for plain in plains]
+
+    def _natively(self, member: bytes) -> bytes | None:
+        """A long member's plain bytes, unless unzip is missing or does not give what it should."""
+        if not self._unzip or len(member) < MIN_NATIVE_BYTES:
+            return None
+        start = _in_turn(member[: 4 * HEADER_BYTES], self._keys, self._masks)[0]
+        header = start[:HEADER_BYTES]
+        try:
+            plain = header + _unzipped(self._unzip, _as_archive(member, header[-1]), self._password)
+        except (OSError, ValueError):
+            return None
+        return plain if len(plain) == len(member) and plain.startswith(start) else None
+
+    def _in_python(self, members: Sequence[bytes]) -> list[bytes]:
         lengths = sorted(map(len, members), reverse=True)
         shared = lengths[MIN_LANES - 1] if len(members) >= MIN_LANES else 0
         heads, keys = self._in_step([member[:shared] for member in members])
@@ -57,6 +90,33 @@ class Cipher:
         return plains, keys.T[order.argsort()].tolist()
 
 
+def _as_archive(member: bytes, check: int) -> list[bytes]:
+    """The parts of an archive that holds a locked member as if it were not compressed.
+
+    Of its checksum only the byte that tests the password is right. The true one is verified later,
+    when the member is inflated.
+    """
+    sizes = len(member), len(member) - HEADER_BYTES
+    # Version 2.0, locked, stored, no time or date; then the lengths of the name and of no extras.
+    facts = struct.pack("<5H3L2H", 20, 1, 0, 0, 0, check << 24, *sizes, 1, 0)
+    local = b"PK\3\4" + facts + b"m"
+    listing = b"PK\1\2" + struct.pack("<H", 20) + facts + bytes(14) + b"m"
+    end = b"PK\5\6" + struct.pack("<4H2LH", 0, 0, 1, 1, len(listing), len(local) + len(member), 0)
+    return [local, member, listing, end]
+
+
+def _unzipped(program: str, archive: Sequence[bytes], password: bytes) -> bytes:
+    """What unzip prints of an archive, which stays in memory.
+
+    The password goes through the environment, since any user of a machine can see a command line.
+    """
+    with open(os.memfd_create("locked"), "w+b") as file:
+        file.writelines(archive)
+        file.seek(0)
+        command, environment = [program, "-p", "/dev/stdin"], {b"UNZIP": b'-P "%b"' % password}
+        return subprocess.run(command, stdin=file, env=environment, capture_output=True).stdout
+
+
 def _in_turn(member: bytes, keys: Sequence[int], masks: bytes) -> tuple[bytes, tuple[int, ...]]:
     (first, second, third), plain = keys, bytearray()
     for byte in member:

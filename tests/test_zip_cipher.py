@@ -2,6 +2,8 @@
 
 import io
 import random
+import shutil
+import sys
 import zipfile
 import zlib
 
@@ -48,6 +50,37 @@ def test_under_another_password_only_the_header_is_decrypted(monkeypatch):
     assert sum(sizes) == 12
 
 
+@pytest.mark.skipif(sys.platform != "linux" or not shutil.which("unzip"), reason="needs unzip")
+@pytest.mark.parametrize("password", ["sésamo", "two -x $words'"])
+def test_a_long_member_is_decrypted_outside_python(monkeypatch, password):
+    in_turn, sizes = zip_cipher._in_turn, []
+    monkeypatch.setattr(zip_cipher, "_in_turn", lambda *a: sizes.append(len(a[0])) or in_turn(*a))
+    text = random.Random(0).randbytes(zip_cipher.MIN_NATIVE_BYTES).hex()
+    long, short = (locked("l.txt", own.encode(), password.encode()) for own in (text, "a;b"))
+    damaged = long[:9000] + bytes([long[9000] ^ 1]) + long[9001:]
+    assert first_lines([long, short, damaged], password) == [
+        (None, [text]),
+        (None, ["a;b"]),
+        (unpacking.BROKEN, []),
+    ]
+    assert sum(sizes) < 200
+
+
+@pytest.mark.parametrize("program", [None, "/no/such/unzip", shutil.which("echo")])
+def test_without_a_working_unzip_a_long_member_reads_the_same(monkeypatch, program):
+    monkeypatch.setattr(shutil, "which", lambda name: program)
+    text = random.Random(0).randbytes(zip_cipher.MIN_NATIVE_BYTES).hex()
+    assert first_lines([locked("l.txt", text.encode(), b"open")], "open") == [(None, [text])]
+
+
+@pytest.mark.parametrize("password", ["-x", 'a" -d "b', "a\\"])
+def test_a_password_that_unzip_could_misread_never_reaches_it(monkeypatch, password):
+    monkeypatch.delattr(zip_cipher, "_unzipped")
+    text = "a" * zip_cipher.MIN_NATIVE_BYTES
+    archive = locked("l.txt", text.encode(), password.encode())
+    assert first_lines([archive], password) == [(None, [text])]
+
+
 def test_the_sample_archives_open_exactly_where_zipfile_opens_them(small):
     def unlocked(content: bytes | None) -> bytes | None:
         try:
