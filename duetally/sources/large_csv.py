@@ -10,8 +10,12 @@ The text never leaves the JVM, and only the lines of records that have several a
 
 import codecs
 import csv
+import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby
+from operator import attrgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duetally.errors import CheckFailedError, MissingInputError
-from duetally.functions.text import or_null
+from duetally.functions.text import or_empty, or_null
 from duetally.operators.columns import distinct_names
 from duetally.session import borrowed_settings, materialised
 from duetally.sources import quote_scan
@@ -57,16 +61,10 @@ def read_large_csv(
     empty or missing and otherwise exactly as written; surplus fields are ignored. A quote counts
     only at the start of a field.
     """
-    # Both scans must see the same splits, even if executors come or go between them.
-    even_splits = {
-        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "512k",
-    }
-    with borrowed_settings(spark, even_splits):
+    with _even_splits(spark):
         lines = _lines(spark, path, dialect)
         header = _header(lines, path, dialect.separator)
-        summaries = lines.drop("line").mapInArrow(quote_scan.split_summaries, quote_scan.SUMMARY)
-        records = _records(lines, split_starts(summaries.collect()))
+        records = _records(_placed(lines, split_starts(_summaries(lines))))
 
         fields = split_delimited(F.col("record"), dialect.separator)
         is_header = _bare(fields) == _bare(F.lit(header))
@@ -78,6 +76,41 @@ def read_large_csv(
         return store(split.select("record_no", *values))
 
 
+def read_each_csv(
+    spark: SparkSession, paths: Sequence[str], dialect: Dialect
+) -> tuple[DataFrame, DataFrame]:
+    """Read files with headers of their own in the same two scans; a faulty one spoils no other.
+
+    The paths are whole and literal, as Spark lists them. The first result has a row per file: its
+    path, a number `file` and its unsplit `header`, which is null if a byte cannot be decoded or a
+    quote is never closed. The second, stored, has file, record_no from 1 and each unsplit `record`.
+    """
+    starts, names, unclosed, file_of = {}, {}, [], attrgetter("file")
+    with _even_splits(spark):
+        lines = _lines(spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths], dialect)
+        for file, group in groupby(sorted(_summaries(lines), key=file_of), file_of):
+            splits = sorted(group, key=attrgetter("start"))
+            names[file] = unquote(splits[0].path).replace(":///", ":/", 1)
+            try:
+                starts |= split_starts(splits)
+            except CheckFailedError:
+                starts |= {split.split: Position(1, 0) for split in splits}
+                unclosed.append(file)
+        placed = _placed(lines, starts).where(~F.col("file").isin(unclosed))
+        records = materialised(_records(placed))
+
+    listed = {"file": pa.array(names, pa.int64()), "path": pa.array(names.values(), pa.string())}
+    found = records.where("record_no < 0 OR garbled").groupBy("file").agg(
+        F.min_by("record", "record_no").alias("header"), F.bool_or("garbled").alias("garbled")
+    )
+    is_sound = F.expr("garbled IS NOT TRUE") & ~F.col("file").isin(unclosed)
+    files = spark.createDataFrame(pa.table(listed)).join(found, "file", "left")
+    return (
+        files.select("path", "file", F.when(is_sound, or_empty("header")).alias("header")),
+        records.where("record_no > 0").drop("garbled"),
+    )
+
+
 def split_starts(summaries: Sequence[Row]) -> dict[int, Position]:
     """The prefix scan: where a reader of the whole input would stand at the start of each split."""
     paths = {split.file: split.path for split in summaries if split.start == 0}
@@ -96,6 +129,20 @@ def split_starts(summaries: Sequence[Row]) -> dict[int, Position]:
     return starts
 
 
+def _even_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block whose scans all see the same splits, even if executors come or go between them."""
+    settings = {
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    return borrowed_settings(spark, settings)
+
+
+def _summaries(lines: DataFrame) -> list[Row]:
+    """The first scan, which gives one row per split."""
+    return lines.drop("line").mapInArrow(quote_scan.split_summaries, quote_scan.SUMMARY).collect()
+
+
 def _is_utf8(dialect: Dialect) -> bool:
     return codecs.lookup(dialect.encoding).name in ("utf-8", "utf-8-sig")
 
@@ -117,7 +164,7 @@ def _header(lines: DataFrame, path: str, separator: str) -> list[str]:
         raise MissingInputError(f"{path} has no header that ends in LF or CRLF") from None
 
 
-def _lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+def _lines(spark: SparkSession, path: str | list[str], dialect: Dialect) -> DataFrame:
     """Each physical line, with any final CR, its kind and the split that it lies in."""
     line = F.col("value")
     if not _is_utf8(dialect):
@@ -141,8 +188,8 @@ def _lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, starts: dict[int, Position]) -> DataFrame:
-    """Each record's text, without its line ending, and its record_no; a header's is negative."""
+def _placed(lines: DataFrame, starts: dict[int, Position]) -> DataFrame:
+    """The second scan: each line with its `place`, which is its record and whether it is whole."""
     shared = lines.sparkSession.sparkContext.broadcast({n: tuple(at) for n, at in starts.items()})
 
     def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -150,19 +197,30 @@ def _records(lines: DataFrame, starts: dict[int, Position]) -> DataFrame:
 
     # The function remembers earlier lines, so Catalyst must neither copy it nor filter before it.
     placing = F.arrow_udf(place, "record_no long, whole boolean").asNondeterministic()
-    placed = lines.select(
+    return lines.select(
+        "file",
         "line",
         "start",
         F.monotonically_increasing_id().alias("serial"),
         placing("split", "kind").alias("place"),
     )
+
+
+def _records(placed: DataFrame) -> DataFrame:
+    """Each record's file, text without line ending and record_no, which is negative for a header.
+
+    A record is `garbled` if bytes that are not UTF-8 had to be replaced by U+FFFD.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("start", "serial", "line")))["line"]
     joined = (
         placed.where("NOT place.whole AND place.record_no != 0")
-        .groupBy("place.record_no")
+        .groupBy("file", "place.record_no")
         .agg(F.array_join(in_order, "\n"))
     )
-    records = placed.where("place.whole").select("place.record_no", "line").union(joined)
-    return records.selectExpr(
-        "record_no", r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+    records = placed.where("place.whole").select("file", "place.record_no", "line").union(joined)
+    return records.withColumn("text", F.make_valid_utf8("line")).selectExpr(
+        "file",
+        "record_no",
+        r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record",
+        "text != line AS garbled",
     )

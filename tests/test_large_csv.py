@@ -14,7 +14,7 @@ from duetally.errors import CheckFailedError, MissingInputError
 from duetally.plans.csv_ledgers import large_csv_ingest
 from duetally.sources import large_csv, quote_scan
 from duetally.sources.files import read_csv_records, read_ledger_files
-from duetally.sources.unpacking import Dialect
+from duetally.sources.unpacking import Dialect, blocks_of, first_csv
 from tests.support import csv_text, current, manifests, metrics, settings, tuples, write_file
 
 
@@ -88,6 +88,29 @@ def test_other_encodings_and_separators(spark, tmp_path, encoding, separator):
     assert tuples(rows, "row_id", "razao", "nota") == [(1, "João €", "two\nlines"), (2, "Zé", ";")]
 
 
+def test_a_byte_that_is_not_utf8_takes_no_neighbour_with_it(spark, tmp_path):
+    write_file(tmp_path / "l.csv", "id;name\r\n1;Inês\r\n2;Zé\r\n".encode("cp1252"))
+    rows = read_csv_records(spark, str(tmp_path))
+    assert tuples(rows) == [(1, "1", "In\ufffds"), (2, "2", "Z\ufffd")]
+
+
+@pytest.mark.parametrize("lengths", [(), (900, 0, 40, 400)])
+def test_files_read_each_on_its_own_have_the_records_of_a_single_task(spark, tmp_path, lengths):
+    dice, expected = random.Random(1), {}
+    parts = ["a", "é ", ";", '"', '""', ';"', '";', "\n", "\r\n"]
+    for number, length in enumerate(lengths):
+        content = ("".join(dice.choices(parts, k=length)) + "z").encode()
+        write_file(tmp_path / f"{number}.csv", content)
+        (block,) = blocks_of(content, False, first_csv, Dialect())
+        expected[f"file:{tmp_path}/{number}.csv"] = list(enumerate(block.records))
+    with settings(spark, splits_of(60)):
+        files, records = large_csv.read_each_csv(spark, list(expected), Dialect())
+    found = {path: [(0, header)] for path, header in tuples(files, "path", "header")}
+    for path, *record in tuples(files.join(records, "file"), "path", "record_no", "record"):
+        found[path].append(tuple(record))
+    assert found == expected
+
+
 def test_faulty_files_fail_by_name(spark, tmp_path, monkeypatch):
     write_file(tmp_path / "empty.csv", "")
     with pytest.raises(MissingInputError, match="no header"):
