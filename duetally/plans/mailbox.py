@@ -14,12 +14,12 @@ from duetally.functions.logic import first_label
 from duetally.functions.money import or_zero, parse_amount, total
 from duetally.functions.text import or_null, trimmed
 from duetally.operators.columns import COLUMN_SYNONYMS
-from duetally.operators.joins import intersect
+from duetally.operators.joins import intersect, lookup
 from duetally.plans.common import counts_by
 from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage
 from duetally.session import materialised
-from duetally.sources import archives
+from duetally.sources import archives, large_csv
 from duetally.sources.files import read_folder
 from duetally.sources.unpacking import first_csv
 
@@ -50,30 +50,55 @@ def judge_deliveries(
 
     `positions` tells where the LEDGER_COLUMNS are. A file that is too small is not even opened.
     """
+    size = or_zero(F.octet_length("content")).cast("bigint")
+    sized = mailed_ledgers(files).withColumns(
+        {
+            "size_bytes": size,
+            "snapshot_date": subject_date("subject"),
+            "content": F.when(size >= min_bytes, F.col("content")),
+        }
+    )
+    carried = [*REFUSAL_COLUMNS[:-1], "snapshot_date"]
+    blocks = archives.unpacked(sized, carried, first_csv, with_records=with_records)
+    return _with_verdict(blocks, min_bytes)
+
+
+def judge_large_deliveries(files: DataFrame, min_bytes: int = MIN_LEDGER_BYTES) -> DataFrame:
+    """Like judge_deliveries, for files that come with a path and size_bytes but without content.
+
+    CSV files are read where they lie, each by many tasks. Only their paths are collected, and every
+    record is a block of its own. An archive cannot be split and counts as unreadable.
+    """
+    files, dialect = mailed_ledgers(files), archives.STANDARD_DIALECT
+    plain = files.where(archives.has_extension("file_name", ".csv")).select("path").collect()
+    headers, records = large_csv.read_each_csv(files.sparkSession, [f.path for f in plain], dialect)
+    opened = files.join(headers, "path", "left").select(
+        *REFUSAL_COLUMNS[:-1],
+        subject_date("subject").alias("snapshot_date"),
+        F.lit(dialect.separator).alias("separator"),
+        "header",
+        "file",
+    )
+    heads = materialised(_with_verdict(opened, min_bytes))
+    blocks = records.selectExpr("file", "int(record_no) AS first_no", "array(record) AS records")
+    bodies = lookup(blocks.where("first_no != 0"), heads, "file", "inner")
+    return bodies.unionByName(heads.withColumn("first_no", F.lit(0)), True).drop("file")
+
+
+def _with_verdict(blocks: DataFrame, min_bytes: int) -> DataFrame:
     spellings = [
         [name.upper().replace("_", " ") for name in (column, *COLUMN_SYNONYMS.get(column, ()))]
         for column in LEDGER_COLUMNS
     ]
-    size, positions = or_zero(F.octet_length("content")).cast("bigint"), F.col("positions")
+    positions = F.col("positions")
     required = [positions[i] for i, c in enumerate(LEDGER_COLUMNS) if c not in OPTIONAL_COLUMNS]
     faults = {
         "too_small": F.col("size_bytes") < min_bytes,
         "unreadable": F.isnull("header"),
         "missing_columns": F.least(*required) == 0,
     }
-    sized = mailed_ledgers(files).withColumns(
-        {
-            "size_bytes": size,
-            "snapshot_date": subject_date("subject"),
-            "content": F.when(size >= min_bytes, F.col("content")),
-        }
-    )
-    carried = [*REFUSAL_COLUMNS[:-1], "snapshot_date"]
-    return (
-        archives.unpacked(sized, carried, first_csv, with_records=with_records)
-        .withColumn("positions", archives.positions_by_name(spellings))
-        .withColumn("verdict", first_label(faults, "ok"))
-    )
+    placed = blocks.withColumn("positions", archives.positions_by_name(spellings))
+    return placed.withColumn("verdict", first_label(faults, "ok"))
 
 
 def verdicts(judged: DataFrame) -> DataFrame:

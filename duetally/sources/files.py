@@ -23,14 +23,31 @@ ANY_SEPARATOR = Dialect(separator=None)
 # More different headers than this among one ledger's archives mean that they are not one ledger.
 MAX_LAYOUTS = 1000
 
+# A CSV file above this size is worth the second scan that lets many tasks read it.
+WHOLE_CSV_BYTES = 64 << 20
+
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files under a folder or glob pattern, as_attachments."""
     return as_attachments(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
 
 
+def without_large_contents(files: DataFrame, csv_bytes: int = WHOLE_CSV_BYTES) -> DataFrame:
+    """A scan or stream of binary files in which the large ones stay unread, with a null content.
+
+    These are the CSV files above csv_bytes, and any file that Spark could not hold as one value.
+    """
+    most = int(files.sparkSession.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    is_csv = archives.has_extension("_metadata.file_name", ".csv")
+    # A condition on metadata alone is applied to the listing, before any file is opened.
+    is_large = F.col("_metadata.file_size") > F.when(is_csv, min(csv_bytes, most)).otherwise(most)
+    marked = files.withColumn("large", is_large)
+    unread = marked.where("large").withColumn("content", F.lit(None).cast("binary"))
+    return marked.where("NOT large").unionByName(unread).drop("large")
+
+
 def as_attachments(files: DataFrame, id_pattern: str | None = None) -> DataFrame:
-    """Binary files in the shape of the mail_files table, with their path.
+    """Binary files in the shape of the mail_files table, with their path and size_bytes.
 
     The id is the number that the first group of id_pattern finds in the path, or else a hash of the
     path. The sender is the name of the file's folder, and its own name doubles as the subject.
@@ -46,6 +63,7 @@ def as_attachments(files: DataFrame, id_pattern: str | None = None) -> DataFrame
         name.alias("file_name"),
         "content",
         "path",
+        F.col("length").alias("size_bytes"),
     )
 
 

@@ -22,7 +22,7 @@ from duetally.plans.runs import Run
 from duetally.session import concurrently, materialised
 from duetally.sinks.layouts import SETTLEMENTS_LAYOUT
 from duetally.sinks.versions import VersionedFolder
-from duetally.sources.files import as_attachments
+from duetally.sources.files import WHOLE_CSV_BYTES, as_attachments
 from duetally.streaming.feeds import FolderFeed
 from duetally.streaming.tables import AppendTable
 
@@ -80,6 +80,7 @@ def stream_folder_run(
     folder: str | None = None,
     min_bytes: int = mailbox.MIN_LEDGER_BYTES,
     id_pattern: str | None = None,
+    whole_csv_bytes: int = WHOLE_CSV_BYTES,
     **options,
 ) -> DataFrame:
     """Reconcile each CSV or ZIP ledger that lands in a folder, and account for every record.
@@ -89,16 +90,25 @@ def stream_folder_run(
     hash of the path. A refused file is set aside with its verdict and stops nothing. The files are
     excerpts, so no title is returned.
 
+    A CSV file above whole_csv_bytes is read by many tasks and may have any size. An archive above
+    2 GB is refused as unreadable. Of large files, `refused` keeps the verdict but not the bytes.
+
     Each batch appends to the tables deliveries, refused, treated and rejected. It then commits,
     under imports/, its import files with its counts of files and outcomes.
     """
     folder = folder or f"{data_dir}/drop"
-    feed = FolderFeed(spark, data_dir, folder, LEDGER_NAMES, "folder_run", **options)
+    feed = FolderFeed(
+        spark, data_dir, folder, LEDGER_NAMES, "folder_run", whole_csv_bytes, **options
+    )
     run, standing = feed.run, Standing.of(feed.run)
 
     def sorted_out(out: Output, landed: DataFrame) -> dict[str, DataFrame]:
         files = as_attachments(landed, id_pattern)
-        judged = out.cached(mailbox.judge_deliveries(files, min_bytes))
+        loaded, large = files.where("content IS NOT NULL"), files.where("content IS NULL")
+        judged = out.cached(mailbox.judge_deliveries(loaded, min_bytes))
+        if out.folder and not large.isEmpty():
+            split = mailbox.judge_large_deliveries(large, min_bytes)
+            judged = judged.unionByName(split, allowMissingColumns=True)
         deliveries = mailbox.verdicts(judged)
         records = reconcile_files(run, out, mailbox.ledger_records(judged), standing)
         out.record(deliveries, **mailbox.verdict_counts())

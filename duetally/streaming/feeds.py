@@ -11,6 +11,7 @@ from duetally.errors import MissingInputError
 from duetally.filesystem import FileSystem
 from duetally.plans.runs import Run
 from duetally.session import PLAN_SETTINGS, borrowed_settings
+from duetally.sources.files import WHOLE_CSV_BYTES, without_large_contents
 from duetally.sources.tables import stream_table
 from duetally.streaming.metrics import ProgressLog, counted
 
@@ -90,16 +91,25 @@ class Feed:
 
 
 class FolderFeed(Feed):
-    """A feed of the files at any depth under a folder, as path, modificationTime and content.
+    """A feed of the files at any depth under a folder: path, modificationTime, length and content.
 
     A file is taken once, when it is first seen and however old it is. It must therefore appear
-    whole: write it under a name that starts with '.' or '_', and then rename it.
+    whole: write it under a name that starts with '.' or '_', and then rename it. A large file comes
+    without its content; see without_large_contents.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, folder: str, names: str, job: str, **options
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        folder: str,
+        names: str,
+        job: str,
+        whole_csv_bytes: int = WHOLE_CSV_BYTES,
+        **options,
     ):
         self._names = names
+        self._whole_csv_bytes = whole_csv_bytes
         super().__init__(spark, data_dir, folder, job, **options)
 
     def with_empty_files(self, batch_id: int, files: DataFrame) -> DataFrame:
@@ -110,7 +120,10 @@ class FolderFeed(Feed):
         logged = reader.json(f"{self.checkpoint}/sources/0/{{{names}}}")
         path = "regexp_replace(url_decode(replace(path, '+', '%2B')), '^([^/]+):///', '$1:/')"
         taken = logged.where(F.col("batchId").between(first, last)).selectExpr(
-            f"{path} AS path", "timestamp_millis(timestamp) AS modificationTime", "X'' AS content"
+            f"{path} AS path",
+            "timestamp_millis(timestamp) AS modificationTime",
+            "0L AS length",
+            "X'' AS content",
         )
         return files.unionByName(taken.distinct().join(files, "path", "left_anti"))
 
@@ -131,4 +144,5 @@ class FolderFeed(Feed):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         columns = "path string, modificationTime timestamp, length long, content binary"
         reader = reader.schema(columns).options(recursiveFileLookup=True)
-        return reader.load(folder, pathGlobFilter=self._names).drop("length")
+        files = reader.load(folder, pathGlobFilter=self._names)
+        return without_large_contents(files, self._whole_csv_bytes)

@@ -1,6 +1,7 @@
 """Ledger files that land in a folder are each reconciled once, alone. The ledgers are made up."""
 
 import os
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -12,8 +13,19 @@ from duetally.errors import MissingInputError
 from duetally.plans import builder_sql
 from duetally.plans.debtor_lists_sql import portfolio
 from duetally.sinks.versions import VersionedFolder
+from duetally.sources import large_csv
 from duetally.streaming.drop_folder import OUTCOMES, stream_folder_run
-from tests.support import bag, csv_rows, manifests, tuples, write_file, write_inputs, zipped
+from tests.support import (
+    bag,
+    csv_rows,
+    csv_text,
+    manifests,
+    settings,
+    tuples,
+    write_file,
+    write_inputs,
+    zipped,
+)
 from tests.test_mail_runs_against_sql import newest_first, stated
 from tests.test_mailbox import read_ledger
 
@@ -130,6 +142,47 @@ def test_each_file_is_a_ledger_of_its_own_and_faulty_ones_are_set_aside(spark, t
     assert (counts["files_ok"], counts["files_too_small"], counts["outcome=added"]) == (2, 1, 3)
 
 
+def test_files_too_large_to_load_are_split_or_set_aside(spark, tmp_path, monkeypatch):
+    names, numbers = HEADER.strip().split(";"), range(1, 201)
+    titles = [["11111111111", n % 150, "01", "01/01/2025", n, "EM ABERTO", "ITBI"] for n in numbers]
+    noted = csv_text([[*names, "Nota"], *[[*title, 'a "b";\r\nc\n\n'] for title in titles]])
+    for name, content in {
+        "a b+%41/[x]{y}/BASE_1.CSV": "\N{BYTE ORDER MARK}" + noted,
+        "é/base_2.csv": csv_text(record[::-1] for record in [names, *titles]),
+        "base_3.csv": csv_text([names, *titles[:3]]),
+        "base_4.csv": noted.encode() + b"Jos\xe9\r\n",
+        "base_5.csv": HEADER + '"' + csv_text(titles),
+        "base_6.csv": csv_text(titles),
+        "base_7.csv": "\n" * 5000,
+        "base_8.zip": zipped({"l.csv": noted, "padding": random.Random(0).randbytes(5000)}),
+    }.items():
+        write_file(tmp_path / "drop" / name, content)
+
+    # Spark's limits are scaled down, so that loading any of these files but the third would fail.
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 4000)
+    limits = {
+        "spark.sql.sources.binaryFile.maxLength": "4000",
+        "spark.sql.files.maxPartitionBytes": "1500",
+        "spark.sql.files.maxPartitionNum": "6",
+    }
+    options = {"min_bytes": 1, "id_pattern": r"_(\d)\.", "output_dir": tmp_path}
+    with settings(spark, limits):
+        rows = stream_folder_run(spark, write_inputs(tmp_path), **options)
+    assert tuples(rows, "attachment_id", "record_no", "chave", "outcome", "valor") == [
+        (file, n, f"{n % 150}-01", "added" if n <= 150 else "rejected", n)
+        for file, own in {1: numbers, 2: numbers, 3: numbers[:3]}.items()
+        for n in own
+    ]
+    (refused,) = committed(tmp_path / "streams/folder_run/refused")
+    assert tuples(spark.read.parquet(str(refused)), "attachment_id", "verdict", "content") == [
+        (4, "unreadable", None),
+        (5, "unreadable", None),
+        (6, "missing_columns", None),
+        (7, "missing_columns", None),
+        (8, "unreadable", None),
+    ]
+
+
 def test_a_missing_folder_fails_instead_of_waiting(spark, tiny):
     with pytest.raises(MissingInputError, match="no folder"):
         stream_folder_run(spark, tiny)
