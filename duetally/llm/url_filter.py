@@ -17,6 +17,7 @@ from duetally.errors import SpecError, require_choice
 from duetally.llm import url_patterns as patterns
 from duetally.llm.batches import annotated
 from duetally.llm.documents import stored, text_of
+from duetally.llm.url_spellings import canonical_address, canonical_pattern
 from duetally.operators.joins import spread_lookup
 
 VERDICTS = ("allow", "block")
@@ -58,6 +59,7 @@ def judge_urls(
     rules: DataFrame,
     default: str = "allow",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    canonical: bool = False,
 ) -> DataFrame:
     """Add the host and path of each `url`, and the rule, priority and verdict that decide on it.
 
@@ -65,11 +67,13 @@ def judge_urls(
     longest pattern, then 'block', then the pattern that sorts last. Without one, rule and priority
     are null and the verdict is the default. A rule with a null or an unknown verdict is refused.
 
+    URLs and patterns are taken as written, or if `canonical`, in the one spelling of url_spellings.
+
     A null URL, or one without ://, has an empty host and path. URLs may have any length. Each row
     is judged on its own, repeats included, no rows give no rows, and the new columns replace those
     of the same name.
     """
-    decided = _decided(pages, rules, default, max_broadcast_bytes)
+    decided = _decided(pages, rules, default, max_broadcast_bytes, canonical)
     host, path, _ = patterns.parts_of(F.col("address"))
     added = [host.alias("host"), path.alias("path"), "rule", "priority", "verdict"]
     taken = decided.select(added).columns
@@ -78,8 +82,8 @@ def judge_urls(
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """The pages that judge_urls allows, with their columns unchanged."""
-    decided = _decided(pages, rules, default, MAX_BROADCAST_BYTES)
+    """The pages whose canonical URL judge_urls allows, with their columns unchanged."""
+    decided = _decided(pages, rules, default, MAX_BROADCAST_BYTES, canonical=True)
     return decided.where("verdict = 'allow'").select("page.*")
 
 
@@ -113,10 +117,16 @@ def rule_index(
     return usable.select("rarest.token", regex, "rule", "priority", "verdict")
 
 
-def _decided(pages: DataFrame, rules: DataFrame, default: str, max_bytes: int) -> DataFrame:
+def _decided(
+    pages: DataFrame, rules: DataFrame, default: str, max_bytes: int, canonical: bool
+) -> DataFrame:
     """Each `page`, as a struct, with its address and the decision on it."""
     require_choice("the default verdict", default, VERDICTS)
-    address = patterns.address_of(text_of("url"))
+    address = (canonical_address if canonical else patterns.address_of)(text_of("url"))
+    if canonical:
+        # A pattern of which nothing would be left stays as it is, and so fits nothing.
+        respelt = F.nullif(canonical_pattern(F.col("pattern")), F.lit(""))
+        rules = rules.withColumn("pattern", F.coalesce(respelt, "pattern"))
     rows = pages.select(F.struct("*").alias("page"), address.alias("address"))
     index = stored(rule_index(rows, rules, max_bytes))
     is_small = index.agg(_bytes_of("token", "regex", "rule")).first()[0] <= max_bytes
