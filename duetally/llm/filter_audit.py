@@ -4,12 +4,13 @@ A document's verdicts do not depend on the order, so they are taken once, as a b
 are counted per part of the corpus, and all orders are worked out on those few counts.
 """
 
+from collections.abc import Mapping
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duetally.errors import SpecError
@@ -46,9 +47,26 @@ def failure_masks(docs: DataFrame, part: str = "lang") -> DataFrame:
     """
     texts = docs.select("doc_id", text_of(part).alias("part"), text_of().alias("text"))
     judged = annotated(texts, F.col("text"), _own_failures, "mask int")
+    return _with_copies(judged, FILTERS.index("E"))
+
+
+def masks_of(docs: DataFrame, failures: Mapping[str, Column], part: str = "lang") -> DataFrame:
+    """Like failure_masks, for filters of one's own: a letter and the condition on which it fails.
+
+    The bits follow the order of the mapping, and one more is set for a copy, as by filter E. So the
+    masks of {"Q": ..., "L": ...} are audited as "QLE". A condition that is null does not fail.
+    """
+    bits = (holds(fails).cast("int") * (1 << bit) for bit, fails in enumerate(failures.values()))
+    mask = sum(bits, F.lit(0)).alias("mask")
+    judged = docs.select("doc_id", text_of(part).alias("part"), "text", mask)
+    return _with_copies(judged, len(failures))
+
+
+def _with_copies(judged: DataFrame, bit: int) -> DataFrame:
+    """doc_id, part and mask, with this bit set where a smaller doc_id has the same text."""
     is_copy = holds(F.expr("first_id < doc_id")).cast("int")
     return with_first_ids(judged, ["part", "mask"]).select(
-        "doc_id", "part", (F.col("mask") + F.shiftleft(is_copy, FILTERS.index("E"))).alias("mask")
+        "doc_id", "part", (F.col("mask") + F.shiftleft(is_copy, bit)).alias("mask")
     )
 
 
@@ -96,6 +114,18 @@ def audit_orders(masks: DataFrame, labels: DataFrame, filters: str = FILTERS) ->
     return report.withColumn("shapley", shapley).drop("own")
 
 
+def order_costs(report: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per filter_order of a report, the `cost` of running the chain so, over all parts together.
+
+    Every order keeps the same documents, so the cheapest is the one to run. costs has what each
+    filter spends on a document that reaches it; one that is not named is free. Unlike a ranking by
+    each filter's own yield, this allows for filters that fail the same documents.
+    """
+    prices = constant(dict(costs), "map<string, double>")
+    price = F.coalesce(prices[F.expr("substr(filter_order, step, 1)")], F.lit(0.0))
+    return report.groupBy("filter_order").agg(F.sum(F.expr("kept + removed") * price).alias("cost"))
+
+
 def _steps(filters: str) -> list[dict]:
     """Every step of every order, with the bit of its own filter and those of the earlier ones."""
     steps = []

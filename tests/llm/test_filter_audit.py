@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from duetally.errors import SpecError
 from duetally.llm import text_tries
-from duetally.llm.filter_audit import audit_orders, failure_masks
+from duetally.llm.filter_audit import audit_orders, failure_masks, masks_of, order_costs
 from duetally.llm.text_tries import Node, prefix_cuts, with_first_ids
 from tests import support
 from tests.llm.corpus import ODD_ROWS, documents, prose, spam, words_of
@@ -161,3 +161,23 @@ def test_masks_of_other_filters_can_be_audited(spark):
     ]
     with pytest.raises(SpecError):
         audit_orders(masks, labels, "xx")
+
+
+def test_ones_own_filters_are_audited_and_every_order_is_costed(spark):
+    rows = [(n, "ab"[n % 2], "x" * (n % 12), None if n % 7 == 0 else n % 4) for n in range(30)]
+    docs = frame(spark, "doc_id long, source string, text string, mask int", rows)
+    masks = masks_of(docs, {"Q": F.col("mask") < 2, "L": F.length("text") < 3}, "source")
+    report = audit_orders(masks, frame(spark, LABELS, []), "QLE")
+
+    failing = {
+        "Q": {n for n, _, _, score in rows if score in (0, 1)},
+        "L": {n for n, _, text, _ in rows if len(text) < 3},
+        "E": set(range(12, 30)),
+    }
+    prices, expected = {"Q": 10, "E": 2.5}, {}
+    for order in map("".join, permutations("QLE")):
+        left, expected[order] = set(range(30)), 0
+        for letter in order:
+            expected[order] += len(left) * prices.get(letter, 0)
+            left -= failing[letter]
+    assert dict(tuples(order_costs(report, prices))) == expected
