@@ -20,6 +20,7 @@ from duetally.llm import turn_grammar as grammar
 from duetally.llm.chunk_scan import scanned
 from duetally.llm.documents import constant, stored, text_of
 from duetally.llm.ragged import bounds_of
+from duetally.operators.ordering import with_position
 
 CHUNK_TURNS = 256
 FAULTS = ("blank", "duplicate", "truncated")
@@ -29,6 +30,8 @@ SENTENCE_ENDS = ".!?"
 # monotonically_increasing_id keeps the partition's number above this many bits of row number.
 _SERIAL_BITS = 33
 
+_MOST_STEPS = max(map(len, grammar.EDITS))
+
 
 def repair_edits(turns: DataFrame, chunk_turns: int = CHUNK_TURNS) -> DataFrame:
     """The cheapest edits that make each conversation well formed, one row per edit.
@@ -83,9 +86,22 @@ def repair_edits(turns: DataFrame, chunk_turns: int = CHUNK_TURNS) -> DataFrame:
 
 
 def repaired_turns(turns: DataFrame, chunk_turns: int = CHUNK_TURNS) -> DataFrame:
-    """The conversations after repair_edits: conv_id, role and text, ordered by place and step."""
-    edits = repair_edits(turns, chunk_turns)
-    return edits.where("edit != 'D'").select("conv_id", "place", "step", "role", "text")
+    """The conversations after repair_edits, in the input's shape: conv_id, turn, role and text.
+
+    Turns count from 0 without gaps. source_turn is the one that a row came with. `learn` marks the
+    assistant turns that are fit to train on: kept as they were, whole, and after no inserted turn.
+    """
+    rows = repair_edits(turns, chunk_turns).where("edit != 'D'").selectExpr(
+        "struct(conv_id) AS conversation",
+        f"place * {_MOST_STEPS} + step AS serial",
+        "role",
+        "text",
+        "turn AS source_turn",
+        "edit = 'K' AND step = 0 AND fault IS NULL AND startswith(role, 'a') AS learn",
+    )
+    return with_position(stored(rows), ["conversation"], "serial", "position").selectExpr(
+        "conversation.conv_id", "position - 1 AS turn", "role", "text", "source_turn", "learn"
+    )
 
 
 def repair_reports(turns: DataFrame, chunk_turns: int = CHUNK_TURNS) -> DataFrame:

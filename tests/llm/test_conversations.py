@@ -59,6 +59,28 @@ def test_a_repair_worked_out_by_hand(spark):
     ]
 
 
+def test_repaired_turns_are_renumbered_and_only_sound_answers_are_learnt(spark):
+    chat = [
+        (3, "assistant", "Hello!"),
+        (5, "user", "Far?"),
+        (5, "user", "Far?"),
+        (6, "assistant", "Not very."),
+        (7, "user", "How far?"),
+        (9, "assistant", "About"),
+    ]
+    rows = [(conv_id, *row) for conv_id in (1, None) for row in chat] + [(2, 0, "user", " ")]
+    repaired = [
+        (0, "user", "", None, False),
+        (1, "assistant", "Hello!", 3, False),
+        (2, "user", "Far?", 5, False),
+        (3, "assistant", "Not very.", 6, True),
+        (4, "user", "How far?", 7, False),
+        (5, "assistant", "About", 9, False),
+    ]
+    found = repaired_turns(frame(spark, TURNS, rows), chunk_turns=4)
+    assert tuples(found) == [(conv_id, *row) for conv_id in (1, None) for row in repaired]
+
+
 def test_every_short_conversation_settles_by_fix_up_alone(spark, doublings):
     kinds = [*product(ROLES, ("{}.", "{}")), ("user", "")]
     shapes = [shape for length in range(1, 5) for shape in product(kinds, repeat=length)]
