@@ -3,6 +3,7 @@
 Each job reads the mail_files table, or the files under `folder` if one is given.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,13 +64,27 @@ def judge_deliveries(
     return _with_verdict(blocks, min_bytes)
 
 
-def judge_large_deliveries(files: DataFrame, min_bytes: int = MIN_LEDGER_BYTES) -> DataFrame:
-    """Like judge_deliveries, for files that come with a path and size_bytes but without content.
+def judge_files(
+    files: DataFrame,
+    min_bytes: int = MIN_LEDGER_BYTES,
+    keep: Callable[[DataFrame], DataFrame] = materialised,
+    with_records: bool = True,
+) -> DataFrame:
+    """Like judge_deliveries, but kept for several uses, and also for without_large_contents."""
+    is_large = F.col("_large") if "_large" in files.columns else F.lit(False)
+    judged = keep(judge_deliveries(files.where(~is_large), min_bytes, with_records))
+    if (large := mailed_ledgers(files.where(is_large))).isEmpty():
+        return judged
+    return judged.unionByName(_judge_large(large, min_bytes), allowMissingColumns=True)
+
+
+def _judge_large(files: DataFrame, min_bytes: int) -> DataFrame:
+    """The judged blocks of ledgers that come with a path and size_bytes but without content.
 
     CSV files are read where they lie, each by many tasks. Only their paths are collected, and every
     record is a block of its own. An archive cannot be split and counts as unreadable.
     """
-    files, dialect = mailed_ledgers(files), archives.STANDARD_DIALECT
+    dialect = archives.STANDARD_DIALECT
     plain = files.where(archives.has_extension("file_name", ".csv")).select("path").collect()
     headers, records = large_csv.read_each_csv(files.sparkSession, [f.path for f in plain], dialect)
     opened = files.join(headers, "path", "left").select(
@@ -81,6 +96,7 @@ def judge_large_deliveries(files: DataFrame, min_bytes: int = MIN_LEDGER_BYTES)
     )
     heads = materialised(_with_verdict(opened, min_bytes))
     blocks = records.selectExpr("file", "int(record_no) AS first_no", "array(record) AS records")
+    # The filter drops nothing, but lets Catalyst skip the records where only verdicts are wanted.
     bodies = lookup(blocks.where("first_no != 0"), heads, "file", "inner")
     return bodies.unionByName(heads.withColumn("first_no", F.lit(0)), True).drop("file")
 
@@ -164,17 +180,17 @@ def newest_ledger(candidates: DataFrame, min_bytes: int = MIN_LEDGER_BYTES) -> D
     return materialised(dated.withColumnRenamed("record_no", "row_id"))
 
 
-def attachments(run: Run, folder: str | None) -> DataFrame:
+def attachments(run: Run, folder: str | None, load_large: bool = True) -> DataFrame:
     """The files under the folder, or without one the run's mail_files table."""
-    return read_folder(run.spark, folder) if folder else run.table("mail_files")
+    return read_folder(run.spark, folder, load_large) if folder else run.table("mail_files")
 
 
 def ingest_stage(min_bytes: int = MIN_LEDGER_BYTES, folder: str | None = None) -> Stage:
     """The stage that stores the records of the good ledgers and sets the refused files aside."""
 
     def build(run: Run, out: Output) -> DataFrame:
-        files = attachments(run, folder)
-        judged = materialised(judge_deliveries(files, min_bytes))
+        files = attachments(run, folder, load_large=False)
+        judged = judge_files(files, min_bytes)
         out.table("refused", refused_files(judged, files))
         out.record(verdicts(judged), **verdict_counts())
         return out.store(ledger_records(judged), rows_out=F.count("*"))
@@ -195,7 +211,8 @@ def delivery_gate(
     """
     run = Run(spark, data_dir, **options)
     with run.output("mailbox/delivery_gate") as out:
-        judged = judge_deliveries(attachments(run, folder), min_bytes, with_records=False)
+        files = attachments(run, folder, load_large=False)
+        judged = judge_files(files, min_bytes, out.cached, with_records=False)
         rows = out.store(verdicts(judged), **counts_by("verdict", VERDICTS))
         out.export("refused", rows.where("verdict != 'ok'"))
     return rows.select("attachment_id", "size_bytes", "verdict", "snapshot_date")

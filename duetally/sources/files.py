@@ -27,13 +27,14 @@ MAX_LAYOUTS = 1000
 WHOLE_CSV_BYTES = 64 << 20
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a folder or glob pattern, as_attachments."""
-    return as_attachments(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+def read_folder(spark: SparkSession, path: str, load_large: bool = True) -> DataFrame:
+    """The files under a folder or glob pattern, as_attachments; see without_large_contents."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return as_attachments(files if load_large else without_large_contents(files))
 
 
 def without_large_contents(files: DataFrame, csv_bytes: int = WHOLE_CSV_BYTES) -> DataFrame:
-    """A scan or stream of binary files in which the large ones stay unread, with a null content.
+    """A scan or stream of binary files in which the `_large` ones stay unread, without content.
 
     These are the CSV files above csv_bytes, and any file that Spark could not hold as one value.
     """
@@ -41,9 +42,9 @@ def without_large_contents(files: DataFrame, csv_bytes: int = WHOLE_CSV_BYTES) -
     is_csv = archives.has_extension("_metadata.file_name", ".csv")
     # A condition on metadata alone is applied to the listing, before any file is opened.
     is_large = F.col("_metadata.file_size") > F.when(is_csv, min(csv_bytes, most)).otherwise(most)
-    marked = files.withColumn("large", is_large)
-    unread = marked.where("large").withColumn("content", F.lit(None).cast("binary"))
-    return marked.where("NOT large").unionByName(unread).drop("large")
+    marked = files.withColumn("_large", is_large)
+    unread = marked.where("_large").withColumn("content", F.lit(None).cast("binary"))
+    return marked.where("NOT _large").unionByName(unread)
 
 
 def as_attachments(files: DataFrame, id_pattern: str | None = None) -> DataFrame:
@@ -55,16 +56,15 @@ def as_attachments(files: DataFrame, id_pattern: str | None = None) -> DataFrame
     name, number = F.substring_index("path", "/", -1), F.xxhash64("path")
     if id_pattern:
         number = F.coalesce(F.regexp_extract("path", id_pattern, 1).try_cast("bigint"), number)
-    return files.select(
+    described = files.select(
         number.alias("attachment_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.element_at(F.split("path", "/"), -2).alias("sender"),
         name.alias("subject"),
         name.alias("file_name"),
-        "content",
-        "path",
-        F.col("length").alias("size_bytes"),
+        "*",
     )
+    return described.drop("modificationTime").withColumnRenamed("length", "size_bytes")
 
 
 def newest_file(spark: SparkSession, pattern: str) -> str:

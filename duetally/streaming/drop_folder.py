@@ -104,11 +104,7 @@ def stream_folder_run(
 
     def sorted_out(out: Output, landed: DataFrame) -> dict[str, DataFrame]:
         files = as_attachments(landed, id_pattern)
-        loaded, large = files.where("content IS NOT NULL"), files.where("content IS NULL")
-        judged = out.cached(mailbox.judge_deliveries(loaded, min_bytes))
-        if out.folder and not large.isEmpty():
-            split = mailbox.judge_large_deliveries(large, min_bytes)
-            judged = judged.unionByName(split, allowMissingColumns=True)
+        judged = mailbox.judge_files(files, min_bytes, out.cached)
         deliveries = mailbox.verdicts(judged)
         records = reconcile_files(run, out, mailbox.ledger_records(judged), standing)
         out.record(deliveries, **mailbox.verdict_counts())
@@ -120,7 +116,7 @@ def stream_folder_run(
             "rejected": rejected(records),
         }
 
-    shapes = sorted_out(Output(spark), spark.createDataFrame([], feed.rows.schema))
+    shapes = sorted_out(Output(spark), spark.createDataFrame([], feed.rows.schema).limit(0))
     tables = {n: AppendTable(spark, f"{feed.folder}/{n}", shapes[n].schema) for n in shapes}
     imports = VersionedFolder(spark, f"{feed.folder}/imports")
     last_committed = max(imports.numbers(), default=-1)

@@ -124,6 +124,7 @@ class FolderFeed(Feed):
             "timestamp_millis(timestamp) AS modificationTime",
             "0L AS length",
             "X'' AS content",
+            "false AS _large",
         )
         return files.unionByName(taken.distinct().join(files, "path", "left_anti"))
 

@@ -33,7 +33,7 @@ def plainly_spelt(url: str) -> str:
 
 def test_random_spellings(spark):
     dice = random.Random(0)
-    pieces = [*"aB7é..////\\@:?#%+ \t", "..", "/../", "/./", "%2e", "%2E", "%41", "%2F", "%25", ":80"]
+    pieces = [*"aB7é..////\\@:?#%+ \t", *".. /../ /./ %2e %2E %41 %2F %25 :80".split()]
     urls = ["http://" + "".join(dice.choices(pieces, k=dice.randint(0, 14))) for _ in range(3000)]
     urls += [f"x://a/%{code:02x}%{code:02X}" for code in range(256)]
     spelt = frame(spark, PAGES, enumerate(urls)).withColumn("url", canonical_address(F.col("url")))

@@ -16,7 +16,16 @@ from duetally.plans import mailbox, stored_archives
 from duetally.plans.notary_files import FIELD_NAMES
 from duetally.streaming.mail import stream_mail_ingest
 from tests.plain import amount
-from tests.support import bag, csv_rows, current, tuples, write_inputs, zipped
+from tests.support import (
+    bag,
+    csv_rows,
+    current,
+    settings,
+    tuples,
+    write_file,
+    write_inputs,
+    zipped,
+)
 
 HEADERS = {
     "cpfcnpj_cliente": {"CPF CNPJ", "CPFCNPJ", "CPFCNPJ CLIENTE"},
@@ -157,6 +166,23 @@ def test_ingest(spark, inputs, ledgers):
     assert bag(mailbox.mailed_ledger_ingest(spark, inputs).collect()) == bag(expected)
 
 
+def test_a_folders_large_csv_files_are_gated_and_ingested_without_being_loaded(spark, tmp_path):
+    header = "CPF/CNPJ;Numero Contrato;Parcela;Vencimento;Valor;Status\n"
+    long, short = (header + "".join(f'1;{n};"0\n1";;;\n' for n in range(k)) for k in (90, 2))
+    for name, text in {"base_1.csv": long, "base_2.csv": short, "base_3.csv": long[9:]}.items():
+        write_file(tmp_path / name, text)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "500"}):
+        gated = mailbox.delivery_gate(spark, "", 1, str(tmp_path))
+        rows = mailbox.mailed_ledger_ingest(spark, "", 1, str(tmp_path))
+    assert tuples(gated, "size_bytes", "verdict") == [
+        (len(short), "ok"),
+        (len(long) - 9, "missing_columns"),
+        (len(long), "ok"),
+    ]
+    expected = sorted((n + 1, str(n), "0\n1") for n in [*range(90), *range(2)])
+    assert tuples(rows, "record_no", "numero_contrato", "parcela") == expected
+
+
 def test_ingest_from_a_folder_sets_refused_files_aside(spark, tmp_path):
     (tmp_path / "in").mkdir()
     header = "CPFCNPJ;NUMERO CONTRATO;PARCELA;VENCIMENTO;VALOR;STATUS\n"
