@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from duetally.functions.logic import ColumnOrName, holds
 from duetally.operators.columns import named
 from duetally.operators.joins import with_key_facts
+from duetally.operators.membership import sparse_lookup
 
 
 def first_per_key(
@@ -67,11 +68,12 @@ def with_copies(
     """Give the rows of each repeated key their number of `copies` and further aggregates.
 
     Only rows that meet among count as copies. The rows of other keys get nulls, or are left out if
-    how is 'inner'.
+    how is 'inner'. Of those rows only the keys are shuffled.
     """
     copies = {"copies": F.count("*") if among is None else F.count_if(among)}
+    facts = copies | aggregates
     return with_key_facts(
-        rows, [key], row_id, copies | aggregates, lambda keys: keys.where("copies > 1"), how
+        rows, [key], row_id, facts, lambda keys: keys.where("copies > 1"), how, sparse_lookup
     )
 
 

@@ -41,13 +41,14 @@ def with_key_facts(
     aggregates: Mapping[str, Column],
     refine: Callable[[DataFrame], DataFrame] = lambda facts: facts,
     how: str = "left",
+    join: Callable[..., DataFrame] = lookup,
 ) -> DataFrame:
     """Attach aggregates over a key's rows to each of them, like a window but without its hot task.
 
     refine may filter or extend the one row per key first; the fewer remain, the cheaper the join.
     Rows are salted 64 ways by their id. The aggregate notes in a bit mask which salts a key has,
     and its facts are copied to just those. Copies of one key compress too well to leave the split
-    to adaptive execution alone, which goes by bytes.
+    to adaptive execution alone, which goes by bytes. `join` is the kind of lookup to attach them by.
     """
     salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(`{row_id}`), 64))"))
     facts = salted.groupBy(*keys).agg(
@@ -56,7 +57,7 @@ def with_key_facts(
     )
     each_salt = F.expr("explode(filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1))")
     spread = refine(facts).withColumn("_salt", each_salt).drop("_salts")
-    return lookup(salted, spread, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, spread, [*keys, "_salt"], how).drop("_salt")
 
 
 def spread_lookup(

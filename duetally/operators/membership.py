@@ -5,12 +5,15 @@ not, at a byte and a half per entry. Rows that the filter rules out stay where t
 hits and about 1% of the others are shuffled to the list itself, so the answer stays exact.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetally.functions.logic import ColumnOrName, as_column, holds
-from duetally.operators.joins import flag_matches
-from duetally.session import materialised, outgrows_broadcast
+from duetally.operators.columns import named
+from duetally.operators.joins import flag_matches, lookup
+from duetally.session import materialised, outgrows_broadcast, with_known_size
 
 BITS_PER_ENTRY = 12
 MAX_FILTER_BYTES = 128 << 20
@@ -78,3 +81,18 @@ def flag_listed(rows: DataFrame, entries: DataFrame, flag: str, key: ColumnOrNam
     if outgrows_broadcast(listed.entries):
         return listed.flagged(rows, key, flag)
     return flag_matches(rows, listed.entries, flag, key, "entry", unique=True)
+
+
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A 'left' or 'inner' lookup that few rows find a match in. The others are not shuffled."""
+    keys, table = [on] if isinstance(on, str) else list(on), with_known_size(table)
+    if not outgrows_broadcast(table):
+        return lookup(rows, table, keys, how)
+    key = F.xxhash64(*map(named, keys)).cast("string")
+    sifted = SiftedList(table.select(key)).sifted(rows, key, "_may_match")
+    found = lookup(sifted.where("_may_match"), table, keys, how)
+    if how != "inner":
+        found = found.unionByName(sifted.where("NOT _may_match"), allowMissingColumns=True)
+    return found.drop("_may_match")

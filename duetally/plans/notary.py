@@ -25,6 +25,7 @@ from duetally.functions.text import (
 from duetally.operators.columns import column_with_words, require_columns, retyped
 from duetally.operators.dedupe import last_per_key, reversed_id, with_copies
 from duetally.operators.joins import fan_out, flag_matches, spread_minus, with_key_facts
+from duetally.operators.membership import sparse_lookup
 from duetally.operators.summaries import first_value
 from duetally.plans.agency import EARLIEST_PLAUSIBLE_DAY, EXTRACTS, notary_titles_stage
 from duetally.plans.common import accepted, counts_by, rejected, store_treatment
@@ -119,7 +120,9 @@ def with_campaign(rows: DataFrame, recent_days: int) -> DataFrame:
     """
     is_recent = F.col("aging") <= recent_days
     mixed = {"misto": F.min(is_recent) != F.max(is_recent)}
-    marked = with_key_facts(rows, ["chave"], "row_id", mixed, lambda keys: keys.where("misto"))
+    marked = with_key_facts(
+        rows, ["chave"], "row_id", mixed, lambda keys: keys.where("misto"), join=sparse_lookup
+    )
     by_age = first_label({RECENT_CAMPAIGN: is_recent | F.col("misto")}, OLD_CAMPAIGN)
     campaign = F.when(F.isnotnull("aging"), by_age)
     return marked.withColumns({"misto": holds("misto"), "campanha": campaign})

@@ -98,6 +98,15 @@ def outgrows_broadcast(rows: DataFrame) -> bool:
     return 0 <= limit < int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """The rows, stored if Spark's estimate rules a broadcast out, which shows their true size.
+
+    Estimates ignore what filters and aggregates remove. Adaptive execution corrects them only once
+    it has begun to shuffle the other side of the join as well.
+    """
+    return materialised(rows) if outgrows_broadcast(rows) else rows
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions together and return their results in order.
 

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from duetally.errors import StageFailedError
-from duetally.operators import rules, segments
+from duetally.operators import dedupe, rules, segments
 from duetally.operators.joins import minus
 from duetally.operators.membership import SiftedList
-from duetally.plans import builder, builder_sql, realty
+from duetally.plans import builder, builder_sql, notary, realty
 from duetally.plans.common import accepted, rejected, store_treatment
 from duetally.plans.runs import Run, Stage
 from tests.support import assert_matches_sql, bag, current, frame, metrics, settings, tuples
@@ -113,3 +113,34 @@ def test_the_filter_never_misses_an_entry_however_full_it_is(spark, max_bytes, l
     shares = sifted.groupBy(F.col("id") < 5000).agg(F.avg(F.col("maybe").cast("int")))
     (_, of_others), (_, of_listed) = tuples(shares)
     assert of_listed == 1 and let_through / 4 < of_others <= let_through
+
+
+def assert_rows_stay_in_place(spark, build, broadcasts=TINY_BROADCASTS) -> None:
+    """The result is that of plain shuffled joins, for less than a fifth of the shuffled bytes."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with settings(spark, NO_BROADCASTS):
+            expected, before = shuffled_bytes(build())
+        with settings(spark, broadcasts):
+            found, after = shuffled_bytes(build())
+    assert expected and bag(found) == bag(expected)
+    assert after < before / 5
+
+
+@pytest.mark.parametrize(
+    "mark",
+    [
+        lambda rows: dedupe.flag_all_copies(rows, "chave", "row_id", "copy"),
+        lambda rows: dedupe.flag_later_copies(rows, "chave", "row_id", "copy", F.expr("aging > 0")),
+        lambda rows: dedupe.with_copies(rows, "chave", "row_id", how="inner"),
+        lambda rows: notary.with_campaign(rows, 3),
+    ],
+    ids=["all copies", "later copies", "only copies", "mixed ages"],
+)
+def test_only_the_rows_of_repeated_keys_are_shuffled(spark, mark):
+    rows = spark.range(20_000).selectExpr(
+        "id AS row_id",
+        "nullif(string(IF(id < 600, id div 3, id)), '1') AS chave",
+        "id % 7 AS aging",
+        "sha2(string(id), 512) AS note",
+    )
+    assert_rows_stay_in_place(spark, lambda: mark(rows))
