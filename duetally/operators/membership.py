@@ -5,7 +5,7 @@ not, at a byte and a half per entry. Rows that the filter rules out stay where t
 hits and about 1% of the others are shuffled to the list itself, so the answer stays exact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,3 +96,19 @@ def sparse_lookup(
     if how != "inner":
         found = found.unionByName(sifted.where("NOT _may_match"), allowMissingColumns=True)
     return found.drop("_may_match")
+
+
+def keys_first(
+    choose: Callable[..., DataFrame], rows: DataFrame, other: DataFrame, key: str = "chave"
+) -> DataFrame:
+    """Apply minus or intersect where that leaves few of many wide rows. `other` is unique by key.
+
+    If its keys are too many to broadcast, they meet just the rows' keys, and the rows of the keys
+    that remain are fetched afterwards. The rows are then read twice.
+    """
+    if not outgrows_broadcast(other.select(key)):
+        return choose(rows, other, key, unique=True)
+    # Inside a struct a null key equals itself, so the rows that have one are fetched too.
+    wrapped = F.struct(key).alias("_chosen")
+    chosen = choose(rows.select(key), other, key, unique=True).distinct().select(wrapped)
+    return sparse_lookup(rows.select("*", wrapped), chosen, "_chosen", "inner").drop("_chosen")

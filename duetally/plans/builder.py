@@ -29,6 +29,7 @@ from duetally.operators import contacts, rules
 from duetally.operators.columns import phone_columns, present, retyped, text_or_null
 from duetally.operators.dedupe import flag_later_copies, repeated_keys
 from duetally.operators.joins import flag_matches, intersect, lookup, minus
+from duetally.operators.membership import keys_first, sparse_lookup
 from duetally.operators.segments import (
     LITIGATION_MARKS,
     litigation_marks,
@@ -196,7 +197,7 @@ def find_additions(
 
     Only natural persons are imported into the litigation portfolio.
     """
-    lacking = minus(eligible, held, unique=True)
+    lacking = keys_first(minus, eligible, held)
     return portfolio_by_list(lacking, litigation, [PERSON_DIGITS]).select(
         F.col("chave").alias("parcela"),
         "carteira",
@@ -221,7 +222,8 @@ def find_contacts(additions: DataFrame, treated: DataFrame, note: Column) -> Dat
     """
     debtors = additions.select("cpfcnpj_cliente").distinct()
     debtors = debtors.withColumn("cpfcnpj_limpo", or_null(digits("cpfcnpj_cliente")))
-    sources = intersect(treated, debtors, "cpfcnpj_limpo")
+    documents = debtors.select("cpfcnpj_limpo").distinct()
+    sources = sparse_lookup(treated, documents, "cpfcnpj_limpo", "inner")
     phones = phone_columns(treated)
     offers = contacts.contact_offers(
         sources, "cpfcnpj_limpo", "nome_razao_social", phones, ["email"], PHONE_DIGITS
@@ -235,7 +237,7 @@ def find_settlements(
     paid: DataFrame, held: DataFrame, litigation: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The paid titles that the agency still holds open, with the builder's payment data."""
-    still_charged = intersect(paid, held_open(held), unique=True)
+    still_charged = keys_first(intersect, paid, held_open(held))
     return portfolio_by_precedence(still_charged, litigation).select(
         F.col("chave").alias("numero_doc"),
         "carteira",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from duetally.errors import StageFailedError
 from duetally.operators import dedupe, rules, segments
-from duetally.operators.joins import minus
-from duetally.operators.membership import SiftedList
+from duetally.operators.joins import intersect, minus
+from duetally.operators.membership import SiftedList, keys_first
 from duetally.plans import builder, builder_sql, notary, realty
 from duetally.plans.common import accepted, rejected, store_treatment
 from duetally.plans.runs import Run, Stage
@@ -144,3 +144,28 @@ def test_only_the_rows_of_repeated_keys_are_shuffled(spark, mark):
         "sha2(string(id), 512) AS note",
     )
     assert_rows_stay_in_place(spark, lambda: mark(rows))
+
+
+@pytest.mark.parametrize("output", ["additions", "settlements", "contacts"])
+def test_only_the_titles_that_an_output_needs_are_shuffled(spark, output):
+    texts = (*builder.ADDITION_COLUMNS, *builder.PAYMENT_COLUMNS, "cpfcnpj_limpo")
+    titles = spark.range(10_000).toDF("row_id")
+    titles = titles.withColumns(
+        dict.fromkeys(texts, F.expr("string(row_id)"))
+        | dict.fromkeys(["nome_razao_social", "email"], F.expr("sha2(string(row_id), 512) || '@'"))
+    )
+    held = titles.selectExpr("chave", "IF(row_id < 200, 'Aberto', 'Pago') AS status_titulo")
+    builds = {
+        "additions": lambda: builder.find_additions(titles, held.where("chave >= '11'"), None),
+        "settlements": lambda: builder.find_settlements(titles, held),
+        "contacts": lambda: builder.find_contacts(titles.where("row_id < 200"), titles, F.lit("")),
+    }
+    assert_rows_stay_in_place(spark, builds[output])
+
+
+@pytest.mark.parametrize(("choose", "kept"), [(minus, [1, 2, 4, 5]), (intersect, [3, 6])])
+def test_comparing_keys_first_keeps_repeated_and_null_keys(spark, choose, kept):
+    rows = frame(spark, "id int, chave string", enumerate(["a", "a", "b", None, None, "b"], 1))
+    other = frame(spark, "chave string", ["b", "z", None])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert sorted(row.id for row in keys_first(choose, rows, other).collect()) == kept
