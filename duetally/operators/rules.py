@@ -23,6 +23,7 @@ from duetally.operators.columns import amount_in, date_in, named, require_column
 from duetally.operators.dedupe import flag_all_copies
 from duetally.operators.joins import flag_matches
 from duetally.operators.membership import flag_listed
+from duetally.session import with_known_size
 
 
 class Rule(ABC):
@@ -277,7 +278,8 @@ class OverdueDebtor(Rule):
         due = date_in(rows, self.due)
         late = days_overdue(due, self.run_day) >= self.min_days
         late_titles = rows.where(late if among is None else among & late)
-        flagged = flag_matches(rows, late_titles, verdict, self.debtor)
+        debtors = with_known_size(late_titles.select(self.debtor).toDF("debtor").distinct())
+        flagged = flag_matches(rows, debtors, verdict, self.debtor, "debtor")
         return flagged.withColumn(verdict, F.col(verdict) & due.isNotNull())
 
 

@@ -1,6 +1,7 @@
 """Bucketed treatments and sifted lists give the same rows as plain joins, and move fewer."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -169,3 +170,14 @@ def test_comparing_keys_first_keeps_repeated_and_null_keys(spark, choose, kept):
     other = frame(spark, "chave string", ["b", "z", None])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert sorted(row.id for row in keys_first(choose, rows, other).collect()) == kept
+
+
+def test_a_large_ledger_of_few_late_debtors_is_not_shuffled_by_debtor(spark):
+    titles = spark.range(20_000).selectExpr(
+        "nullif(string(id % 50), '1') AS debtor",
+        "DATE '2025-01-01' - nullif(int(id % 100), 95) AS due",
+        "sha2(string(id), 512) AS note",
+    )
+    rule = rules.OverdueDebtor("debtor", "due", date(2025, 1, 1))
+    broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "20k"}
+    assert_rows_stay_in_place(spark, lambda: rule.judge(titles, "late"), broadcasts)
