@@ -143,7 +143,9 @@ def agency_ledger_merge(spark: SparkSession, data_dir: str, **options) -> DataFr
         with run.output(MIRROR_FOLDER) as out:
             ledger = out.store(held)
     outputs = (builder.additions_stage, builder.settlements_stage, builder.returns_stage)
-    changes = ledger_changes(*map(run.rows, outputs), run.day)
+    # The returns depend on the settlements too.
+    with run.holding({builder.settlements_stage: ["numero_doc", "dt_pagamento", "valor_recebido"]}):
+        changes = ledger_changes(*map(run.rows, outputs), run.day)
     with run.output(MIRROR_FOLDER) as out:
         merged = out.store(merge_changes(ledger, changes))
         out.require_none(repeated_keys(merged, "chave"), "titles have several changes")

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from duetally.errors import MissingInputError, StageFailedError
@@ -427,3 +428,26 @@ def test_fee_columns_are_found_by_the_words_in_their_names(spark):
     report = frame(spark, "a string, b string, c string", [("7", "1,00", "2,00")])
     report = report.toDF("protocolo", "Vr. Pago Cancelamento", "Custas (pago)")
     assert tuples(notary.paid_fees(report)) == [("7", 2, 1, 3)]
+
+
+@pytest.fixture
+def settlement_passes(monkeypatch) -> list[int]:
+    """Per table that is written, how many times its plan works the builder's settlements out."""
+    passes, find, write = [], builder.find_settlements, DataFrameWriter.parquet
+
+    def marked(*inputs):
+        return find(*inputs).where("numero_doc != 'no such title'")
+
+    def counting(writer, path):
+        passes.append(writer._df._jdf.queryExecution().analyzed().toString().count("no such title"))
+        write(writer, path)
+
+    monkeypatch.setattr(builder, "find_settlements", marked)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return passes
+
+
+def test_a_merge_finds_the_settlements_once(spark, builder_inputs, settlement_passes):
+    merged = daily.agency_ledger_merge(spark, builder_inputs)
+    assert values(merged.where("situacao = 'baixado'"), "chave") == ["2-2"]
+    assert sum(settlement_passes) == 1
