@@ -27,6 +27,10 @@ STREAM_SETTINGS = PLAN_SETTINGS | {
 
 PROGRESS_EVERY_SECONDS = 5
 
+# Opening a delivered file counts as reading so much, which lets a task take about 1,000 small ones.
+FILE_OPEN_COST = "128k"
+LISTING_TASKS_PER_CORE = 2
+
 
 class Feed:
     """One streaming job's source, checkpoint, progress log and output folder.
@@ -96,6 +100,9 @@ class FolderFeed(Feed):
     A file is taken once, when it is first seen and however old it is. It must therefore appear
     whole: write it under a name that starts with '.' or '_', and then rename it. A large file comes
     without its content; see without_large_contents.
+
+    Small files are listed and read many to a task. Spark would start a task for each folder that it
+    lists and for every 32 files, and each task of each later step reports back to the driver.
     """
 
     def __init__(
@@ -110,7 +117,13 @@ class FolderFeed(Feed):
     ):
         self._names = names
         self._whole_csv_bytes = whole_csv_bytes
-        super().__init__(spark, data_dir, folder, job, **options)
+        listing_tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        self._settings = {
+            "spark.sql.files.openCostInBytes": FILE_OPEN_COST,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        }
+        with borrowed_settings(spark, self._settings):
+            super().__init__(spark, data_dir, folder, job, **options)
 
     def with_empty_files(self, batch_id: int, files: DataFrame) -> DataFrame:
         """A batch with its empty files, which Spark logs in the checkpoint but never scans."""
@@ -128,6 +141,11 @@ class FolderFeed(Feed):
         )
         return files.unionByName(taken.distinct().join(files, "path", "left_anti"))
 
+    def _run(self, writer: DataStreamWriter) -> None:
+        # A file source lists and splits every batch by the settings of the session that made it.
+        with borrowed_settings(self.run.spark, self._settings):
+            super()._run(writer)
+
     def _last_log_entry(self, batch_id: int) -> int:
         if batch_id < 0:
             return -1

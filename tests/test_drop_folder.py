@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from duetally.errors import MissingInputError
@@ -15,6 +16,7 @@ from duetally.plans.debtor_lists_sql import portfolio
 from duetally.sinks.versions import VersionedFolder
 from duetally.sources import large_csv
 from duetally.streaming.drop_folder import OUTCOMES, stream_folder_run
+from duetally.streaming.feeds import FolderFeed
 from tests.support import (
     bag,
     csv_rows,
@@ -186,3 +188,22 @@ def test_files_too_large_to_load_are_split_or_set_aside(spark, tmp_path, monkeyp
 def test_a_missing_folder_fails_instead_of_waiting(spark, tiny):
     with pytest.raises(MissingInputError, match="no folder"):
         stream_folder_run(spark, tiny)
+
+
+def test_many_small_files_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    most_tasks, tracker = 2 * context.defaultParallelism + 2, context.statusTracker()
+    landed, taken = 40 * most_tasks, []
+    for number in range(landed):
+        write_file(tmp_path / f"drop/{number}/base_1.csv", HEADER)
+
+    def next_stage() -> int:
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first = next_stage()
+    feed = FolderFeed(spark, str(tmp_path), f"{tmp_path}/drop", "base_*", "count")
+    feed.drain(feed.rows, lambda batch_id, files: taken.append(files.count()))
+    stages = filter(None, map(tracker.getStageInfo, range(first, next_stage())))
+    assert taken == [landed]
+    assert 1 < max(stage.numTasks for stage in stages) <= most_tasks
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
