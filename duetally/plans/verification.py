@@ -150,7 +150,8 @@ def run_comparison(
     with ExitStack() as shared:
         if not (current_dir and legacy_dir):
             shared.enter_context(run.holding(builder.RECONCILED))
-            shared.enter_context(run.holding({builder.additions_stage: ["parcela"]}))
+            keys = {builder.additions_stage: ["parcela"], builder.settlements_stage: ["numero_doc"]}
+            shared.enter_context(run.holding(keys))
         current = datasets(current_dir, builder.hybrid_returns_stage)
         legacy = datasets(legacy_dir, builder.returns_stage)
     with run.output("verification/run_comparison") as out:

@@ -451,3 +451,9 @@ def test_a_merge_finds_the_settlements_once(spark, builder_inputs, settlement_pa
     merged = daily.agency_ledger_merge(spark, builder_inputs)
     assert values(merged.where("situacao = 'baixado'"), "chave") == ["2-2"]
     assert sum(settlement_passes) == 1
+
+
+def test_a_comparison_finds_the_settlements_once(spark, builder_inputs, settlement_passes):
+    report = verification.run_comparison(spark, builder_inputs)
+    assert values(report, "dataset") == ["devolucao", "inclusao"]
+    assert sum(settlement_passes) == 1
