@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duetally.functions.logic import first_label
 from duetally.operators import rules
-from duetally.operators.joins import lookup
+from duetally.operators.membership import sparse_lookup
 from duetally.operators.summaries import labelled
 from duetally.plans import builder, mailbox
 from duetally.plans.common import accepted, counts_by, rejected
@@ -70,7 +70,7 @@ def reconcile_files(run: Run, out: Output, records: DataFrame, standing: Standin
     placed = [*RECORD, "carteira"]
     acted = labelled({"added": added.select(placed), "settled": settled.select(placed)}, "outcome")
     otherwise = first_label({"rejected": F.isnotnull("motivo")}, "no_action")
-    outcomes = lookup(treated.drop("row_id"), acted, RECORD)
+    outcomes = sparse_lookup(treated.drop("row_id"), acted, RECORD)
     return out.cached(outcomes.withColumn("outcome", F.coalesce("outcome", otherwise)))
 
 

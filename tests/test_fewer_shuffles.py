@@ -1,6 +1,7 @@
 """Bucketed treatments and sifted lists give the same rows as plain joins, and move fewer."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -13,7 +14,10 @@ from duetally.operators.joins import intersect, minus
 from duetally.operators.membership import SiftedList, keys_first
 from duetally.plans import builder, builder_sql, notary, realty
 from duetally.plans.common import accepted, rejected, store_treatment
+from duetally.plans.outputs import Output
 from duetally.plans.runs import Run, Stage
+from duetally.session import materialised
+from duetally.streaming.drop_folder import Standing, reconcile_files
 from tests.support import assert_matches_sql, bag, current, frame, metrics, settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -164,6 +168,35 @@ def test_only_the_titles_that_an_output_needs_are_shuffled(spark, output):
     assert_rows_stay_in_place(spark, builds[output])
 
 
+def test_a_landed_ledger_is_not_shuffled_to_attach_its_outcomes(spark, tmp_path):
+    # The ledger is made up: two files with the same titles, of which the agency lacks the first 50.
+    records = spark.range(6000, numPartitions=2).selectExpr(
+        "id div 3000 AS attachment_id",
+        "int(id % 3000 + 1) AS record_no",
+        "TIMESTAMP_NTZ '2025-10-30' AS received_at",
+        "string(record_no % 10) AS cpfcnpj_cliente",
+        "sha2(string(id), 512) || sha2(string(-id), 512) AS nome_razao_social",
+        "string(least(record_no, 2990)) AS numero_contrato",
+        "'1' AS parcela",
+        "IF(record_no = 100, NULL, '01/01/2025') AS vencimento",
+        "'10,00' AS valor",
+        "IF(record_no BETWEEN 51 AND 70, 'BAIXADO', 'EM ABERTO') AS status_titulo",
+        "'ITBI' AS tipo_parcela",
+        "'Parque' AS empreendimento",
+    )
+    held = spark.range(51, 3000).selectExpr("id || '-1' AS chave", "'Aberto' AS status_titulo")
+    nobody = frame(spark, "documento string", []).limit(0)
+    out, steps = Output(spark), []
+    out.cached = lambda rows: steps.append(rows) or materialised(rows)
+    with settings(spark, TINY_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        standing = Standing(held, nobody, nobody)
+        reconcile_files(Run(spark, tmp_path), out, materialised(records), standing)
+        rows, moved = shuffled_bytes(steps[-1])
+    outcomes = Counter(row.outcome for row in rows)
+    assert outcomes == {"added": 100, "settled": 40, "rejected": 22, "no_action": 5838}
+    assert moved < sum(len(row.nome_razao_social) for row in rows) / 10
+
+
 @pytest.mark.parametrize(("choose", "kept"), [(minus, [1, 2, 4, 5]), (intersect, [3, 6])])
 def test_comparing_keys_first_keeps_repeated_and_null_keys(spark, choose, kept):
     rows = frame(spark, "id int, chave string", enumerate(["a", "a", "b", None, None, "b"], 1))
